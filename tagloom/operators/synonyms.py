@@ -1,7 +1,7 @@
 """Finding the synonyms that editors have not listed yet, by learning from those they have."""
 
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -88,6 +88,7 @@ def _with_score(labelled: DataFrame, seed: int) -> DataFrame:
     if labelled.where(F.col("label") == 1).isEmpty():
         return labelled.withColumn("score", F.lit(0.0))
     examples = labelled.withColumn("features", array_to_vector("features"))
-    forest = RandomForestClassifier(numTrees=24, maxDepth=7, minInstancesPerNode=3, seed=seed)
-    scored = forest.fit(examples).transform(examples)
-    return scored.withColumn("score", vector_to_array(F.col("probability"))[1])
+    forest = RandomForestRegressor(
+        numTrees=24, maxDepth=7, minInstancesPerNode=3, seed=seed, predictionCol="score"
+    )
+    return forest.fit(examples).transform(examples)

@@ -57,7 +57,7 @@ def tag_dictionary_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dictionary that grew quarter by quarter, with the quarter that brought each tag."""
     data = Catalogue(spark, data_dir)
     store = DictionaryStore(spark, data.output("dictionary"))
-    for quarter, in_load in _quarterly_loads(data.table("tag_events"), since=date.min):
+    for quarter, in_load in _quarterly_loads(data.table("tag_events")):
         store.apply(quarter, data.occurrences.where(in_load))
     return store.entries.read()
 
@@ -71,9 +71,10 @@ def mapping_release_upsert(spark: SparkSession, data_dir: str, cutoff: date = CU
     return store.publish(2, new)
 
 
-def _quarterly_loads(rows: DataFrame, since: date) -> Iterator[tuple[date, Column]]:
+def _quarterly_loads(rows: DataFrame, since: date | None = None) -> Iterator[tuple[date, Column]]:
     """Each quarter with rows since a day, and a date range for it that a scan can skip by."""
     load_date = F.col("load_date")
-    for quarter in quarters_of(rows.where(load_date >= since)):
+    is_new = load_date >= since if since else F.lit(True)
+    for quarter in quarters_of(rows.where(is_new)):
         next_quarter = F.add_months(F.lit(quarter), 3)
-        yield quarter, (load_date >= max(quarter, since)) & (load_date < next_quarter)
+        yield quarter, is_new & (load_date >= quarter) & (load_date < next_quarter)
