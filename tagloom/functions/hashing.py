@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DEFAULT_SEED = 42
+MAX_BANDS = 100_000
 
 
 def percent_bucket(seed: int, *ids: str) -> Column:
@@ -17,6 +18,16 @@ def uniform(seed: int, *columns: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 11) / float(2**53)
 
 
+def count_bands(n_rows: str, band_rows: int) -> Column:
+    """How many bands a group of ``n_rows`` needs for each to hold about ``band_rows``."""
+    return F.least(F.ceil(F.col(n_rows) / band_rows), F.lit(MAX_BANDS)).cast("int")
+
+
+def every_band(n_bands: Column) -> Column:
+    """Generator: one row for each band number."""
+    return F.explode(F.sequence(F.lit(0), n_bands - 1))
+
+
 def band_of(n_bands: Column, *columns: str) -> Column:
     """Which of ``n_bands`` bands, numbered from 0, the column values fall in."""
     return F.pmod(F.xxhash64(*columns), n_bands).cast("int")

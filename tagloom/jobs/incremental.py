@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from tagloom.functions.calendar import load_quarter
 from tagloom.operators.dictionary import build_dictionary
 from tagloom.operators.profiles import rated_item_tags
-from tagloom.operators.ratings import rated_items
 from tagloom.operators.similarity import DEFAULT_THRESHOLD, SimilarityGraph
 from tagloom.operators.vocabulary import count_item_tags
 from tagloom.sources import files
@@ -82,11 +81,11 @@ class ProfileStore:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._item_tags = _item_tags_table(spark, folder)
-        self._rated = UpsertTable(
+        self._rating_sums = UpsertTable(
             spark,
-            files.join(folder, "rated_items"),
-            "user_id bigint, item_id bigint, rating_sum double, n_ratings bigint",
-            summing(["user_id", "item_id"], ["rating_sum", "n_ratings"]),
+            files.join(folder, "rating_sums"),
+            "user_id bigint, item_id bigint, rating double",
+            summing(["user_id", "item_id"], ["rating"]),
         )
         self.weights = UpsertTable(
             spark,
@@ -99,18 +98,21 @@ class ProfileStore:
         """Add new ratings times all tags, and earlier ratings times new tags, to the weights."""
         if self.weights.has(load):
             return
-        self._rated.upsert(load, rated_items(ratings))
+        self._rating_sums.upsert(load, self._rating_sums.fold(ratings))
         self._item_tags.upsert(load, count_item_tags(occurrences))
+        with scratch_scope(ratings.sparkSession):
+            self.weights.upsert(load, self._weight_changes(load))
+
+    def _weight_changes(self, load: int) -> DataFrame:
         # The product is linear in both factors, so their stored parts need no folding first.
         from_new_ratings = rated_item_tags(
-            self._rated.changes(load), self._item_tags.read_unfolded(before=load + 1)
+            self._rating_sums.changes(load), self._item_tags.read_unfolded(before=load + 1)
         )
         from_new_tags = rated_item_tags(
-            self._rated.read_unfolded(before=load), self._item_tags.changes(load)
+            self._rating_sums.read_unfolded(before=load), self._item_tags.changes(load)
         )
         contributions = from_new_ratings.unionByName(from_new_tags)
-        changes = contributions.groupBy("user_id", "tag").agg(F.sum("contribution").alias("weight"))
-        self.weights.upsert(load, changes)
+        return self.weights.fold(contributions.withColumnRenamed("contribution", "weight"))
 
 
 class DictionaryStore:

@@ -9,7 +9,6 @@ from tagloom.jobs.stages import Stages, files_fingerprint, table_fingerprint
 from tagloom.operators.cleaning import clean_tags
 from tagloom.operators.merging import merge_tags
 from tagloom.operators.profiles import WEIGHT_COLUMNS, user_tag_weights
-from tagloom.operators.ratings import rated_items
 from tagloom.operators.similarity import DEFAULT_THRESHOLD, SimilarityGraph
 from tagloom.operators.vocabulary import canonicalize_tags, count_item_tags
 from tagloom.sources import feeds
@@ -58,8 +57,8 @@ def build_tag_profiles(
         ITEM_TAGS.write(merged, folder)
 
     def write_user_tags(folder: str) -> None:
-        rated = materialize(rated_items(read_ingested(spark, feeds.RATINGS, ratings)))
-        weights = user_tag_weights(rated, ITEM_TAGS.read(spark, item_tags))
+        accepted = read_ingested(spark, feeds.RATINGS, ratings)
+        weights = user_tag_weights(accepted, ITEM_TAGS.read(spark, item_tags))
         USER_TAGS.write(weights.select(*WEIGHT_COLUMNS), folder)
 
     with scratch_scope(spark):

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.operators.evaluation import error_summary
+from tagloom.operators.ratings import rated_items
 from tagloom.operators.skew import Anchored, anchored, lookup
 from tagloom.sources.scratch import materialize
 
@@ -41,13 +42,14 @@ class BiasModel:
     items: DataFrame
 
 
-def fit_biases(rated: DataFrame, damping: float = 10.0, sweeps: int = 10) -> BiasModel:
+def fit_biases(ratings: DataFrame, damping: float = 10.0, sweeps: int = 10) -> BiasModel:
     """Separate item quality from user generosity by alternating averages of the residuals.
 
     ``damping`` is added to every count, which pulls thinly supported biases towards zero.
     """
     if sweeps < 1:
         raise ValueError("at least one sweep is needed")
+    rated = materialize(rated_items(ratings))
     mean = rated.agg(F.sum("rating_sum") / F.sum("n_ratings")).first()[0] or 0.0
     residual = F.col("rating_sum") - F.col("n_ratings") * (mean + F.col("bias"))
     damped_mean = (F.sum(residual) / (F.sum("n_ratings") + damping)).alias("bias")

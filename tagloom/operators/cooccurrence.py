@@ -1,5 +1,7 @@
 """Which tags appear on the same items, and what follows from that."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,6 @@ from tagloom.functions.text import oriented, simplicity
 from tagloom.operators.overlap import SetIndex, both_ways, crowded_prefixes, nominate, share_of_size
 from tagloom.operators.ranking import first_per_group
 from tagloom.operators.skew import lookup, tiled_join
-from tagloom.operators.vocabulary import count_items
 from tagloom.sources.scratch import materialize
 
 
@@ -59,11 +60,15 @@ def frequent_pairs(item_tags: DataFrame, min_support: float = 0.002) -> DataFram
 
     Only tags that are this frequent on their own are paired, which leaves out the long tail.
     """
-    min_items = min_support * count_items(item_tags) * (1 - 1e-9)
     index = SetIndex(item_tags, "tag", "item_id")
+    min_items = math.ceil(min_support * index.n_members * (1 - 1e-12))
+
+    def by_prefixes(tags: DataFrame) -> DataFrame:
+        offers = crowded_prefixes(tags, F.lit(min_items))
+        return nominate(offers, offers)
+
     frequent = index.sets.where(F.col("size") >= min_items)
-    offers = crowded_prefixes(frequent, F.ceil(F.lit(min_items)))
-    pairs = index.overlaps(frequent, nominate(offers, offers), lambda a, b, both: both >= min_items)
+    pairs = index.overlaps(frequent, by_prefixes, lambda _, __, n_both: n_both >= min_items)
     return pairs.select(*oriented("one", "other"), "n_both")
 
 
@@ -73,12 +78,15 @@ def association_rules(item_tags: DataFrame, min_items: int, min_confidence: floa
     def holds_one_way(n_one: Column, n_other: Column, n_both: Column) -> Column:
         return (n_both >= min_items) & (n_both / F.least(n_one, n_other) >= min_confidence)
 
+    def by_prefixes(tags: DataFrame) -> DataFrame:
+        needed_by_known = F.greatest(share_of_size(min_confidence), F.lit(min_items))
+        as_known = crowded_prefixes(tags, needed_by_known)
+        return nominate(as_known, crowded_prefixes(tags, F.lit(min_items)))
+
     index = SetIndex(item_tags, "tag", "item_id")
-    tags = index.sets.where(F.col("size") >= min_items)
-    as_known = crowded_prefixes(tags, F.greatest(share_of_size(min_confidence), F.lit(min_items)))
-    as_implied = crowded_prefixes(tags, F.lit(min_items))
+    supported = index.sets.where(F.col("size") >= min_items)
     return (
-        both_ways(index.overlaps(tags, nominate(as_known, as_implied), holds_one_way))
+        both_ways(index.overlaps(supported, by_prefixes, holds_one_way))
         .select(
             F.col("one").alias("known"),
             F.col("other").alias("implied"),

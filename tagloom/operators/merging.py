@@ -1,27 +1,17 @@
 """Folding similar tags into canonical tags without letting long chains drift in meaning.
 
-A tag can merge only along its strongest edge, into its *parent*. It does so if its *activity*
-times the edge's similarity reaches the threshold, and then *offers* that product to the parent.
-A tag's activity is the lowest offer it gets, or 1. So similarity decays along a chain until the
-chain is cut, and a new one starts above the cut.
-
-Settling one level at a time would take a Spark job per link of the longest chain. Instead the
-forest is contracted (Miller and Reif, 1985) in a logarithmic number of passes. An offer that is
-not yet known is held as a *response*: a function of the activity of some ``source`` tag further
-down. A response is a struct of
-
-* ``cuts``: for each place where the chain may be cut, the ``factor`` by which activity has
-  decayed up to there, and the ``offer`` that results if the first cut falls there;
-* ``ceiling``: what side branches limit the offer to if no cut falls.
+A tag can merge only along its strongest edge, into its *parent*. ``chains`` decides which of these
+edges hold, and a tag's canonical tag is where the edges that hold end.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.functions.scores import comparable
-from tagloom.operators.graph import follow_to_roots, repeat_until, strongest_edges
+from tagloom.operators.chains import uncut_edges
+from tagloom.operators.graph import follow_to_roots, strongest_edges
 from tagloom.operators.similarity import DEFAULT_THRESHOLD, SimilarityGraph, check_threshold
 from tagloom.operators.spelling import fuzzy_pairs
 from tagloom.sources.scratch import materialize
@@ -39,112 +29,11 @@ def merge_tags(edges: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFr
 
 def _merge_into_parents(parents: DataFrame) -> DataFrame:
     """Merge along strongest edges, separately for each value in their ``threshold`` column."""
-    parents = parents.select("threshold", "src", "dst", "sim")
-    parents = materialize(parents.where(_holds(F.col("sim"))))
-    merged = materialize(
-        parents.join(_activities(parents), ["threshold", "src"], "left")
-        .where(_holds(F.coalesce("activity", F.lit(1.0)) * F.col("sim")))
-        .drop("activity")
-    )
-    paths = follow_to_roots(merged, ["threshold"])
+    paths = follow_to_roots(uncut_edges(parents), ["threshold"])
     named = paths.withColumnsRenamed({"src": "tag", "dst": "parent", "root": "canonical_tag"})
     return named.select("threshold", "tag", "parent", "canonical_tag", "hops", "strength")
 
 
-def _holds(strength: Column) -> Column:
-    return comparable(strength) >= F.col("threshold")
-
-
-def _cut(factor: Column, offer: Column) -> Column:
-    return F.struct(factor.alias("factor"), offer.alias("offer"))
-
-
-def _response(cuts: Column, ceiling: Column) -> Column:
-    return F.struct(cuts.alias("cuts"), ceiling.alias("ceiling"))
-
-
-def _full_decay(response: Column) -> Column:
-    return F.element_at(response["cuts"], -1)["factor"]
-
-
-def _uncut_offer(response: Column, activity: Column) -> Column:
-    return F.least(activity * _full_decay(response), response["ceiling"])
-
-
-def _respond(response: Column, activity: Column) -> Column:
-    """The offer that a response makes once the activity of its source is known."""
-    fallen = F.filter(response["cuts"], lambda cut: ~_holds(activity * cut["factor"]))
-    return F.coalesce(F.get(fallen, 0)["offer"], _uncut_offer(response, activity))
-
-
-def _chain(lower: Column, side_offer: Column, upper: Column) -> Column:
-    """One response for two that meet at a tag whose other children offer ``side_offer``."""
-    ceiling = F.least(lower["ceiling"], side_offer)
-
-    def continued_above(cut: Column) -> Column:
-        return _cut(cut["factor"], _respond(upper, F.least(cut["offer"], side_offer)))
-
-    def reached_from_below(cut: Column) -> Column:
-        may_hold = _holds(ceiling * cut["factor"])
-        return _cut(F.when(may_hold, _full_decay(lower) * cut["factor"]).otherwise(0.0), cut["offer"])
-
-    lower_cuts = F.transform(lower["cuts"], continued_above)
-    upper_cuts = F.transform(upper["cuts"], reached_from_below)
-    return _response(F.concat(lower_cuts, upper_cuts), _uncut_offer(upper, ceiling))
-
-
-def _pruned(response: Column) -> Column:
-    """Drop the cuts that can never be the first to fall, which keeps responses short."""
-
-    def can_be_first(cut: Column, index: Column) -> Column:
-        before = F.get(response["cuts"], index - 1)["factor"]
-        return (index == 0) | (_holds(before) & (cut["factor"] < before))
-
-    return _response(F.filter(response["cuts"], can_be_first), response["ceiling"])
-
-
-def _activities(parents: DataFrame) -> DataFrame:
-    """``threshold, src, activity`` of every tag that has a child."""
-    response, side_offer = F.col("response"), F.coalesce("side_offer", F.lit(1.0))
-    is_known, is_in_chain = F.coalesce("n_open", F.lit(0)) == 0, F.col("n_open") == 1
-    chained = _chain(F.col("below.response"), side_offer, response)
-    advanced = {
-        "offer": F.when(is_known, _respond(response, side_offer)),
-        "source": F.when(is_in_chain, F.col("below.source")).otherwise(F.col("source")),
-        "response": F.when(is_in_chain, chained).otherwise(response),
-    }
-    pruned = _pruned(response)
-    is_open = F.isnull("offer")
-
-    def contract(offers: DataFrame) -> DataFrame:
-        received = offers.groupBy("threshold", F.col("dst").alias("source")).agg(
-            F.min("offer").alias("side_offer"),
-            F.count_if(is_open).alias("n_open"),
-            F.first(F.when(is_open, F.struct("source", "response")), True).alias("below"),
-        )
-        return offers.where(~is_open).union(
-            offers.where(is_open)
-            .join(received, ["threshold", "source"], "left")
-            .withColumns(advanced)
-            .withColumn("response", pruned)
-            .select(*offers.columns)
-        )
-
-    one = F.lit(1.0)
-    offers = parents.select(
-        "threshold",
-        "dst",
-        F.lit(None).cast("double").alias("offer"),
-        F.col("src").alias("source"),
-        _response(F.array(_cut(F.col("sim"), one)), one).alias("response"),
-    )
-    return (
-        repeat_until(offers, contract, ~is_open)
-        .groupBy("threshold", F.col("dst").alias("src"))
-        .agg(F.min("offer").alias("activity"))
-    )
-
-
 def merge_by_usage(item_tags: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """The ``tag, canonical_tag`` mapping of tags that are used on the same items."""
     edges = SimilarityGraph(item_tags, threshold).merge_edges()

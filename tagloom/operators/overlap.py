@@ -21,11 +21,14 @@ from pyspark.sql import functions as F
 from tagloom.functions.hashing import set_fingerprint
 from tagloom.operators.skew import HotKeys, fan_out_join, tiled_join
 from tagloom.sources.scratch import materialize
-from tagloom.tuning import CROWD_SIZE
+from tagloom.tuning import CROWD_SIZE, TILE_ROWS
 
 # Given the sizes of two sets and their overlap, is the pair wanted? More overlap must never hurt.
 PairTest = Callable[[Column, Column, Column], Column]
 
+# Given the sets, the pairs ``one, other`` of their summaries to count on crowded members.
+Nomination = Callable[[DataFrame], DataFrame]
+
 
 def every_pair(size: Column, other_size: Column, n_both: Column) -> Column:
     """The ``PairTest`` that accepts any overlap."""
@@ -74,7 +77,16 @@ class SetIndex:
 
     def __init__(self, postings: DataFrame, set_column: str, member_column: str):
         postings = postings.select(set_column, member_column).toDF("set_id", "member")
-        self._crowds = HotKeys(postings, ["member"], CROWD_SIZE.of(postings))
+        crowd_size, n_sets = CROWD_SIZE.of(postings), F.col("count")
+        crowd_pairs = F.sum(F.when(n_sets > crowd_size, F.pow(n_sets, 2)))
+        self.n_members, n_crowd_pairs = (
+            postings.groupBy("member").count().agg(F.count("*"), crowd_pairs).first()
+        )
+        # Crowds that together fill no more than one tile are cheaper to pair than to prune.
+        if (n_crowd_pairs or 0) > TILE_ROWS.of(postings) ** 2:
+            self._crowds = HotKeys.find(postings, ["member"], crowd_size)
+        else:
+            self._crowds = HotKeys(["member"], crowd_size)
         self.quiet_postings = self._crowds.cold(postings)
         self.sets = materialize(
             self._crowds.with_heat(postings)
@@ -86,41 +98,37 @@ class SetIndex:
             )
         )
 
-    def overlaps(self, sets: DataFrame, nominated: DataFrame, wanted: PairTest) -> DataFrame:
+    @property
+    def has_crowds(self) -> bool:
+        """Whether any member is treated as crowded."""
+        return bool(self._crowds)
+
+    def overlaps(self, sets: DataFrame, nomination: Nomination, wanted: PairTest) -> DataFrame:
         """Count the wanted pairs of ``sets`` that share a quiet member or are nominated.
 
         Returns ``one, other, n_one, n_other, n_both``, each pair once with ``one < other``.
         """
-        n_one, n_other = F.col("one.size"), F.col("other.size")
-        in_order = nominated.select(
-            F.least("one", "other").alias("one"), F.greatest("one", "other").alias("other")
-        )
-        meetings = (
-            self._quiet_meetings(sets)
-            .withColumn("n_quiet", F.lit(1))
-            .union(in_order.withColumn("n_quiet", F.lit(0)))
-            .where(F.col("one.set_id") < F.col("other.set_id"))
-            .where(wanted(n_one, n_other, F.least(n_one, n_other)))
-        )
-        counted = meetings.groupBy(
-            F.col("one.set_id").alias("one"),
-            F.col("other.set_id").alias("other"),
-            n_one.alias("n_one"),
-            n_other.alias("n_other"),
-            F.least("one.n_crowded", "other.n_crowded").alias("max_crowded"),
-        ).agg(F.sum("n_quiet").alias("n_quiet"))
-
-        sizes = F.col("n_one"), F.col("n_other")
-        crowded = sets.where(F.size("crowded") > 0).select("set_id", "crowded")
-        n_crowded = F.array_size(F.array_intersect("one_crowded", "other_crowded"))
-        return (
-            counted.where(wanted(*sizes, F.col("n_quiet") + F.col("max_crowded")))
-            .join(crowded.toDF("one", "one_crowded"), "one", "left")
-            .join(crowded.toDF("other", "other_crowded"), "other", "left")
-            .withColumn("n_both", F.col("n_quiet") + F.coalesce(n_crowded, F.lit(0)))
-            .where(wanted(*sizes, F.col("n_both")))
-            .select("one", "other", "n_one", "n_other", "n_both")
+        meetings = self._quiet_meetings(sets).withColumn("n_quiet", F.lit(1))
+        if self.has_crowds:
+            in_order = F.least("one", "other"), F.greatest("one", "other")
+            meetings = meetings.union(nomination(sets).select(*in_order, F.lit(0)))
+
+        sizes, n_both = (F.col("n_one"), F.col("n_other")), F.col("n_both")
+        pair = ["one", "other", "n_one", "n_other"]
+        max_crowded = F.least("one.n_crowded", "other.n_crowded")
+        counted = (
+            meetings.select(
+                "one.set_id", "other.set_id", "one.size", "other.size", max_crowded, "n_quiet"
+            )
+            .toDF(*pair, "max_crowded", "n_quiet")
+            .where((F.col("one") < F.col("other")) & wanted(*sizes, F.least(*sizes)))
+            .groupBy(*pair, "max_crowded")
+            .agg(F.sum("n_quiet").alias("n_both"))
+            .where(wanted(*sizes, F.least(n_both + F.col("max_crowded"), *sizes)))
         )
+        if self.has_crowds:
+            counted = _add_crowded_overlap(counted, sets).where(wanted(*sizes, n_both))
+        return counted.select(*pair, "n_both")
 
     def _quiet_meetings(self, sets: DataFrame) -> DataFrame:
         summaries = sets.select("set_id", summary().alias("set"))
@@ -130,3 +138,13 @@ class SetIndex:
             return nominate(offers, offers)
         one, other = offers.toDF("member", "one"), offers.toDF("member", "other")
         return fan_out_join(one, other, ["member"]).drop("member")
+
+
+def _add_crowded_overlap(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    crowded = sets.where(F.size("crowded") > 0).select("set_id", "crowded")
+    n_crowded = F.array_size(F.array_intersect("one_crowded", "other_crowded"))
+    return (
+        pairs.join(crowded.toDF("one", "one_crowded"), "one", "left")
+        .join(crowded.toDF("other", "other_crowded"), "other", "left")
+        .withColumn("n_both", F.col("n_both") + F.coalesce(n_crowded, F.lit(0)))
+    )

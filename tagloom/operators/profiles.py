@@ -1,32 +1,46 @@
 """What users are interested in: tags weighted by their ratings of the tagged items.
 
-``rated`` is the result of ``ratings.rated_items`` and ``weights`` that of ``user_tag_weights``.
+``ratings`` are usable ratings, and ``weights`` the result of ``user_tag_weights``.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagloom.operators.ranking import first_per_group, number_in_group, number_rows, top_per_group
-from tagloom.operators.skew import lookup, repeat_rows, tiled_join
+from tagloom.operators.ratings import rated_items
+from tagloom.operators.skew import HotKeys, fits_broadcast, lookup, repeat_rows, tiled_join
 from tagloom.sources.scratch import materialize
+from tagloom.tuning import PARTITIONS
 
 WEIGHT_COLUMNS = ("user_id", "tag", "weight")
 
+_ITEM_TAG_OVERHEAD_BYTES = 48
 
-def rated_item_tags(rated: DataFrame, item_tags: DataFrame) -> DataFrame:
-    """One row per user, rated item and tag of that item, with its ``contribution`` to the weight."""
-    joined = tiled_join(rated, item_tags, "item_id", ("user_id", "tag"))
+
+def rated_item_tags(ratings: DataFrame, item_tags: DataFrame) -> DataFrame:
+    """One row per user, rated item and tag of that item, with its ``contribution`` to the weight.
+
+    This is the largest table of the tag workflow. If the catalogue is small enough to broadcast,
+    the table arises where its users are and is never shuffled, and no user has more rows in it
+    than the catalogue has. A larger catalogue is joined in tiles.
+    """
+    rated, item_tags = rated_items(ratings), item_tags.select("item_id", "tag", "freq")
+    if fits_broadcast(item_tags, F.octet_length("tag") + _ITEM_TAG_OVERHEAD_BYTES):
+        by_user = rated.repartition(PARTITIONS.of(rated), "user_id")
+        joined = by_user.join(F.broadcast(item_tags), "item_id")
+    else:
+        joined = tiled_join(materialize(rated), item_tags, "item_id", ("user_id", "tag"))
     return joined.withColumn("contribution", F.col("rating_sum") * F.col("freq"))
 
 
-def user_tag_weights(rated: DataFrame, item_tags: DataFrame) -> DataFrame:
+def user_tag_weights(ratings: DataFrame, item_tags: DataFrame) -> DataFrame:
     """Per user and tag, ``weight``: the sum of rating times ``freq`` over the user's ratings.
 
     Nothing is centred or divided. ``exposure`` is the same sum without the rating, and
     ``n_ratings`` and ``n_items`` count what contributed. Spark computes only what is selected.
     """
     return (
-        rated_item_tags(rated, item_tags)
+        rated_item_tags(ratings, item_tags)
         .groupBy("user_id", "tag")
         .agg(
             F.sum("contribution").alias("weight"),
@@ -86,13 +100,14 @@ def normalize_profiles(weights: DataFrame) -> DataFrame:
     )
 
 
-def explain_strongest_tags(rated: DataFrame, item_tags: DataFrame) -> DataFrame:
+def explain_strongest_tags(ratings: DataFrame, item_tags: DataFrame) -> DataFrame:
     """The rated items behind each user's strongest tag, with what each contributes."""
     strongest = materialize(
-        strongest_tags(user_tag_weights(rated, item_tags)).select("user_id", "tag")
+        strongest_tags(user_tag_weights(ratings, item_tags)).select("user_id", "tag")
     )
     return (
-        lookup(rated, strongest, ["user_id"])
+        HotKeys.find(ratings, ["user_id"])
+        .lookup(rated_items(ratings), strongest)
         .join(item_tags, ["item_id", "tag"])
         .withColumn("contribution", F.col("rating_sum") * F.col("freq"))
         .select("user_id", "item_id", "tag", "freq", "n_ratings", "contribution")
@@ -138,17 +153,17 @@ def compare_profiles(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
-def recommend_by_strongest_tag(rated: DataFrame, item_tags: DataFrame, k: int = 10) -> DataFrame:
+def recommend_by_strongest_tag(ratings: DataFrame, item_tags: DataFrame, k: int = 10) -> DataFrame:
     """For each user, the ``k`` unrated items on which their strongest tag is most frequent.
 
     A user who rated ``n`` of a tag's items finds the answer among its first ``k + n`` items, so
     nobody is paired with the rest of a popular tag's list.
     """
-    strongest = strongest_tags(user_tag_weights(rated, item_tags))
+    strongest = strongest_tags(user_tag_weights(ratings, item_tags))
     depths = materialize(strongest.select("user_id", "tag", (F.col("n_items") + k).alias("depth")))
     ranked = number_in_group(item_tags, ["tag"], [F.desc("freq"), "item_id"])
     ranked = ranked.select("tag", F.col("pos").alias("place"), "item_id", "freq")
     candidates = lookup(repeat_rows(depths, "depth", "place"), ranked, ["tag", "place"])
-    unrated = candidates.join(rated, ["user_id", "item_id"], "left_anti")
+    unrated = candidates.join(rated_items(ratings), ["user_id", "item_id"], "left_anti")
     best = top_per_group(unrated, ["user_id"], ["place"], k)
     return best.select("user_id", "pos", "item_id", "tag", "freq")

@@ -38,7 +38,7 @@ def number_in_group(rows: DataFrame, keys: Sequence[str], order: Order) -> DataF
 
 def running_total(rows: DataFrame, keys: Sequence[str], order: Order, amount: Column) -> DataFrame:
     """Add the group's sum of ``amount`` up to each row as ``running``, and in all as ``total``."""
-    hot_keys = HotKeys(rows, keys)
+    hot_keys = HotKeys.find(rows, keys)
     totals = hot_keys.cold(rows).withColumns(_window_sums(keys, order, amount))
     if not hot_keys:
         return totals

@@ -49,8 +49,8 @@ class RatingRows:
 
     def __init__(self, rows: DataFrame):
         self._rows = rows
-        self._hot_users = HotKeys(rows, ["user_id"])
-        self._hot_items = HotKeys(rows, ["item_id"])
+        self._hot_users = HotKeys.find(rows, ["user_id"])
+        self._hot_items = HotKeys.find(rows, ["item_id"])
 
     def join(self, per_user: DataFrame, per_item: DataFrame, how: str = "inner") -> DataFrame:
         """Join a table keyed by ``user_id`` and one keyed by ``item_id``."""

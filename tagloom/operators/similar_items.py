@@ -27,15 +27,15 @@ def similar_items(item_tags: DataFrame, k: int = 10, min_jaccard: float = 0.5) -
     """
 
     def is_similar(n_one: Column, n_other: Column, n_both: Column) -> Column:
-        return jaccard(n_one, n_other, F.least(n_both, n_one, n_other)) >= min_jaccard
+        return jaccard(n_one, n_other, n_both) >= min_jaccard
+
+    def by_common_tags(items: DataFrame) -> DataFrame:
+        min_overlap = share_of_size(min_jaccard)
+        items = items.where(F.size("crowded") >= min_overlap)
+        return _subset_matches(items, min_overlap, k).union(_prefix_matches(items, min_overlap, k))
 
     index = SetIndex(item_tags, "item_id", "tag")
-    min_overlap = share_of_size(min_jaccard)
-    mostly_common = index.sets.where(F.size("crowded") >= min_overlap)
-    nominated = _subset_matches(mostly_common, min_overlap, k).union(
-        _prefix_matches(mostly_common, min_overlap, k)
-    )
-    matches = both_ways(index.overlaps(index.sets, nominated, is_similar)).select(
+    matches = both_ways(index.overlaps(index.sets, by_common_tags, is_similar)).select(
         F.col("one").alias("item_id"),
         F.col("other").alias("other_item_id"),
         F.col("n_both").alias("n_shared"),

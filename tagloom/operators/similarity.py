@@ -10,6 +10,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tagloom.functions.hashing import band_of, count_bands, every_band
 from tagloom.functions.scores import comparable, one_cell_nmi
 from tagloom.functions.text import oriented, simplest
 from tagloom.operators.cooccurrence import count_common_items
@@ -24,9 +25,9 @@ from tagloom.operators.overlap import (
     summary,
 )
 from tagloom.operators.ranking import top_per_group
-from tagloom.operators.skew import tiled_join
-from tagloom.operators.vocabulary import count_items
+from tagloom.operators.skew import fan_out_join
 from tagloom.sources.scratch import materialize
+from tagloom.tuning import CROWD_SIZE
 
 DEFAULT_THRESHOLD = 0.6
 
@@ -58,8 +59,8 @@ class SimilarityGraph:
         check_threshold(threshold)
         self.threshold = threshold
         self._item_tags = item_tags
-        self._n_items = count_items(item_tags)
         self._index = SetIndex(item_tags, "tag", "item_id")
+        self._n_items = self._index.n_members
         self._leaders = materialize(
             self._index.sets.groupBy("fingerprint", "size", "crowded").agg(
                 simplest("set_id").alias("set_id"), F.count("*").alias("n_twins")
@@ -67,12 +68,26 @@ class SimilarityGraph:
         )
 
     def edges(self) -> DataFrame:
-        """Every similar pair as ``src, dst, sim``, pointing at the simpler tag."""
-        twins = materialize(self._twins().select("leader", "tag"))
-        group_edges = materialize(self._group_edges())
-        half = tiled_join(group_edges, twins.toDF("src", "one"), "src", ("dst", "one"))
+        """Every similar pair as ``src, dst, sim``, pointing at the simpler tag.
+
+        Groups are cut into bands, so that many tasks share the edges of a large one.
+        """
+        band_rows = CROWD_SIZE.of(self._leaders)
+        bands = (
+            self._twins()
+            .groupBy("leader", band_of(count_bands("n_twins", band_rows), "tag"))
+            .agg(F.collect_list("tag"))
+        )
+        from_bands = (
+            self._sized_group_edges()
+            .withColumn("src_band", every_band(count_bands("n_src", band_rows)))
+            .join(bands.toDF("src", "src_band", "ones"), ["src", "src_band"])
+            .withColumn("dst_band", every_band(count_bands("n_dst", band_rows)))
+        )
         return (
-            tiled_join(materialize(half), twins.toDF("dst", "other"), "dst", ("one", "other"))
+            fan_out_join(from_bands, bands.toDF("dst", "dst_band", "others"), ["dst", "dst_band"])
+            .withColumn("one", F.explode("ones"))
+            .withColumn("other", F.explode("others"))
             .where((F.col("src") != F.col("dst")) | (F.col("one") < F.col("other")))
             .select(*oriented("one", "other"), "sim")
         )
@@ -104,11 +119,8 @@ class SimilarityGraph:
         n_src, n_dst = F.col("n_src"), F.col("n_dst")
         within_group = F.shiftright(n_src * (n_src - 1), 1)
         n_edges = F.when(F.col("src") == F.col("dst"), within_group).otherwise(n_src * n_dst)
-        sizes = self._leaders.select("set_id", "n_twins")
         return (
-            self._group_edges()
-            .join(sizes.toDF("src", "n_src"), "src")
-            .join(sizes.toDF("dst", "n_dst"), "dst")
+            self._sized_group_edges()
             .withColumn("threshold", F.explode(F.lit(list(thresholds))))
             .where(comparable("sim") > F.col("threshold"))
             .groupBy("threshold")
@@ -126,17 +138,17 @@ class SimilarityGraph:
 
     def _leader_overlaps(self) -> DataFrame:
         wanted = _dice_reaches(self.threshold)
-        return self._index.overlaps(self._leaders, self._crowded_candidates(), wanted)
+        return self._index.overlaps(self._leaders, self._by_prefixes, wanted)
 
-    def _crowded_candidates(self) -> DataFrame:
+    def _by_prefixes(self, tags: DataFrame) -> DataFrame:
         share_of_larger = self.threshold / (2 - self.threshold)
-        as_smaller = crowded_prefixes(self._leaders, share_of_size(self.threshold))
-        as_larger = crowded_prefixes(self._leaders, share_of_size(share_of_larger))
+        as_smaller = crowded_prefixes(tags, share_of_size(self.threshold))
+        as_larger = crowded_prefixes(tags, share_of_size(share_of_larger))
         return nominate(as_smaller, as_larger)
 
     def _twins(self) -> DataFrame:
-        """Every ``tag`` with its ``leader`` and their number of items."""
-        leaders = self._leaders.select("fingerprint", "size", F.col("set_id").alias("leader"))
+        """Every ``tag`` with its ``leader``, their ``size`` in items and the group's ``n_twins``."""
+        leaders = self._leaders.drop("crowded").withColumnRenamed("set_id", "leader")
         tags = self._index.sets.select("fingerprint", "size", F.col("set_id").alias("tag"))
         return tags.join(leaders, ["fingerprint", "size"])
 
@@ -150,6 +162,12 @@ class SimilarityGraph:
         groups = self._leaders.where(F.col("n_twins") > 1)
         return self._leader_edges.union(self._twin_edges(groups, "set_id", "set_id"))
 
+    def _sized_group_edges(self) -> DataFrame:
+        """The same with the numbers of twins at both ends, as ``n_src`` and ``n_dst``."""
+        sizes = self._leaders.select("set_id", "n_twins")
+        edges = self._group_edges().join(sizes.toDF("src", "n_src"), "src")
+        return edges.join(sizes.toDF("dst", "n_dst"), "dst")
+
 
 class SketchedSimilarityGraph(SimilarityGraph):
     """Nearly all of the same graph, from a fixed number of MinHash keys per tag.
@@ -173,10 +191,11 @@ class SketchedSimilarityGraph(SimilarityGraph):
         one, other = F.least("one", "other"), F.greatest("one", "other")
         sizes = F.col("n_one"), F.col("n_other")
         offers = materialize(self._minhash_offers())
+        nominated = nominate(offers, offers)
+        if self._index.has_crowds:
+            nominated = nominated.union(self._by_prefixes(self._leaders))
         candidates = materialize(
-            nominate(offers, offers)
-            .union(self._crowded_candidates())
-            .select(one["set_id"], other["set_id"], one["size"], other["size"])
+            nominated.select(one["set_id"], other["set_id"], one["size"], other["size"])
             .toDF("src", "dst", "n_one", "n_other")
             .where(F.col("src") != F.col("dst"))
             .where(_dice_reaches(self.threshold)(*sizes, F.least(*sizes)))
@@ -206,17 +225,18 @@ def related_tags(item_tags: DataFrame, k: int = 10) -> DataFrame:
     strength of those items alone. The argument needs a positive score, which is certain when both
     tags have fewer than the square root of all items; commoner tags are compared in full.
     """
-    n_items = count_items(item_tags)
     index = SetIndex(item_tags, "tag", "item_id")
-    in_crowds = index.sets.where(F.size("crowded") > 0)
-    is_common = F.col("size") >= n_items**0.5
-    rarest = top_per_group(in_crowds.where(~is_common), ["crowded"], ["size", "set_id"], k + 1)
-    contenders = materialize(rarest.drop("pos").union(in_crowds.where(is_common)))
-    nominated = nominate(*[crowded_prefixes(tags, F.lit(1)) for tags in (in_crowds, contenders)])
+
+    def with_contenders(tags: DataFrame) -> DataFrame:
+        tags = tags.where(F.size("crowded") > 0)
+        is_common = F.col("size") >= index.n_members**0.5
+        rarest = top_per_group(tags.where(~is_common), ["crowded"], ["size", "set_id"], k + 1)
+        contenders = materialize(rarest.drop("pos").union(tags.where(is_common)))
+        return nominate(crowded_prefixes(tags, F.lit(1)), crowded_prefixes(contenders, F.lit(1)))
 
     partners = (
-        both_ways(index.overlaps(index.sets, nominated, every_pair))
-        .select("one", "other", _score(n_items), "n_both")
+        both_ways(index.overlaps(index.sets, with_contenders, every_pair))
+        .select("one", "other", _score(index.n_members), "n_both")
         .withColumnsRenamed({"one": "tag", "other": "related_tag"})
         .where(F.isnotnull("sim"))
     )

@@ -17,47 +17,39 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagloom.functions.hashing import band_of
-from tagloom.tuning import HOT_KEY_ROWS, PARTITIONS, TILE_ROWS
+from tagloom.functions.hashing import band_of, count_bands, every_band
+from tagloom.tuning import BROADCAST_BYTES, HOT_KEY_ROWS, MAX_HOT_KEYS, PARTITIONS, TILE_ROWS
 
-MAX_HOT_KEYS = 100_000
-MAX_BANDS = 100_000
 
-
-def _heaviest(counts: DataFrame, load: Column) -> tuple[DataFrame | None, int]:
-    """The top rows by ``load`` as a broadcast table, and their number; ``heat`` 0 is the top."""
-    top = counts.orderBy(load.desc()).limit(MAX_HOT_KEYS).toArrow()
+def _heaviest(counts: DataFrame, load: Column) -> tuple[DataFrame | None, bool]:
+    """The top rows by ``load``, ranked by ``heat`` and marked for broadcast; and if that is all."""
+    limit = MAX_HOT_KEYS.of(counts)
+    top = counts.orderBy(load.desc()).limit(limit).toArrow()
     if not top.num_rows:
-        return None, 0
+        return None, True
     ranked = top.append_column("heat", pa.array(range(top.num_rows), pa.int32()))
-    return F.broadcast(counts.sparkSession.createDataFrame(ranked)), top.num_rows
-
-
-def _bands_for(n_rows: str, band_rows: int) -> Column:
-    return F.least(F.ceil(F.col(n_rows) / band_rows), F.lit(MAX_BANDS)).cast("int")
-
-
-def _every_band(n_bands: str) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.col(n_bands) - 1))
+    return F.broadcast(counts.sparkSession.createDataFrame(ranked)), top.num_rows < limit
 
 
+@dataclass(frozen=True)
 class HotKeys:
-    """The keys of a table with more than ``min_rows`` rows; false if there are none."""
+    """The values of ``keys`` that have more than ``min_rows`` rows; false if there are none."""
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], min_rows: int | None = None):
-        self.keys = list(keys)
-        self.min_rows = min_rows or HOT_KEY_ROWS.of(rows)
-        counts = rows.groupBy(*keys).agg(F.count("*").alias("n_rows"))
-        hot = counts.where(F.col("n_rows") > self.min_rows)
-        self.table, self._count = _heaviest(hot, F.col("n_rows"))
+    keys: list[str]
+    min_rows: int
+    table: DataFrame | None = None
+    is_complete: bool = True
 
-    def __len__(self) -> int:
-        return self._count
+    @staticmethod
+    def find(rows: DataFrame, keys: Sequence[str], min_rows: int | None = None) -> "HotKeys":
+        """Count the rows of each key. ``is_complete`` tells whether all hot keys were listed."""
+        min_rows = min_rows or HOT_KEY_ROWS.of(rows)
+        counts = rows.groupBy(*keys).agg(F.count("*").alias("n_rows"))
+        hot = counts.where(F.col("n_rows") > min_rows)
+        return HotKeys(list(keys), min_rows, *_heaviest(hot, F.col("n_rows")))
 
-    @property
-    def is_complete(self) -> bool:
-        """Whether every key with more than ``min_rows`` rows found room on the list."""
-        return self._count < MAX_HOT_KEYS
+    def __bool__(self) -> bool:
+        return self.table is not None
 
     def hot(self, rows: DataFrame) -> DataFrame:
         """The rows that have a hot key."""
@@ -87,19 +79,19 @@ class HotKeys:
 
     def replicate(self, table: DataFrame) -> DataFrame:
         """Repeat each row for every ``band`` that ``spread`` gives its key."""
-        banded = self._with_band_count(table).withColumn("band", _every_band("n_bands"))
+        banded = self._with_band_count(table).withColumn("band", every_band(F.col("n_bands")))
         return banded.drop("n_bands")
 
     def _with_band_count(self, rows: DataFrame) -> DataFrame:
         if not self:
             return rows.withColumn("n_bands", F.lit(1))
-        counts = self.table.select(*self.keys, _bands_for("n_rows", self.min_rows).alias("n_bands"))
+        counts = self.table.select(*self.keys, count_bands("n_rows", self.min_rows).alias("n_bands"))
         return rows.join(counts, self.keys, "left").fillna(1, "n_bands")
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Inner, left, semi or anti join of skewed ``rows`` with a table of one row per key."""
-    return HotKeys(rows, keys).lookup(rows, table, how)
+    return HotKeys.find(rows, keys).lookup(rows, table, how)
 
 
 @dataclass(frozen=True)
@@ -117,7 +109,7 @@ class Anchored:
 @contextmanager
 def anchored(rows: DataFrame, key: str, spread_by: str) -> Iterator[Anchored]:
     """Partition and cache ``rows`` for an iteration. A lost partition is rebuilt from ``rows``."""
-    hot_keys = HotKeys(rows, [key])
+    hot_keys = HotKeys.find(rows, [key])
     cached = hot_keys.spread(rows, spread_by).sortWithinPartitions(key, "band").persist()
     try:
         yield Anchored(cached, hot_keys)
@@ -125,6 +117,13 @@ def anchored(rows: DataFrame, key: str, spread_by: str) -> Iterator[Anchored]:
         cached.unpersist()
 
 
+def fits_broadcast(rows: DataFrame, row_bytes: Column) -> bool:
+    """Measure a table against the broadcast limit. A session that forbids broadcasts is obeyed."""
+    if rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return False
+    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES.of(rows)
+
+
 def fan_out_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner join with far more output than input, run at full width however small its input."""
     width = PARTITIONS.of(left)
@@ -153,8 +152,8 @@ def cut_into_tiles(
 
     band_counts = heavy.select(
         key,
-        _bands_for("n_left", tile_rows).alias("left_bands"),
-        _bands_for("n_right", tile_rows).alias("right_bands"),
+        count_bands("n_left", tile_rows).alias("left_bands"),
+        count_bands("n_right", tile_rows).alias("right_bands"),
     )
 
     def banded(rows: DataFrame, row_id: str, own: str, other: str) -> DataFrame:
@@ -162,7 +161,7 @@ def cut_into_tiles(
             rows.join(band_counts, key, "left")
             .fillna(1, ["left_bands", "right_bands"])
             .withColumn(f"{own}_band", band_of(F.col(f"{own}_bands"), row_id))
-            .withColumn(f"{other}_band", _every_band(f"{other}_bands"))
+            .withColumn(f"{other}_band", every_band(F.col(f"{other}_bands")))
             .drop("left_bands", "right_bands")
         )
 

@@ -105,7 +105,7 @@ def typo_pairs(
     while True:
         rows = materialize(_move_segment_to_key(rows, max_edits))
         divisible = rows.where(F.col("as_src") & (F.col("span") > max_edits))
-        crowds = HotKeys(divisible, ["key"], CROWD_SIZE.of(rows))
+        crowds = HotKeys.find(divisible, ["key"], CROWD_SIZE.of(rows))
         settled.append(crowds.cold(rows))
         if not crowds:
             return _confirmed_pairs(reduce(DataFrame.unionByName, settled), F.lit(max_edits))

@@ -5,19 +5,19 @@ from pyspark.sql import functions as F
 
 from tagloom.operators.baselines import fit_biases
 from tagloom.operators.profiles import user_tag_weights
-from tagloom.operators.ratings import RatingRows, rated_items
+from tagloom.operators.ratings import RatingRows
 from tagloom.operators.skew import lookup, tiled_join
 from tagloom.sources.scratch import materialize
 
 PAIR = ["user_id", "item_id"]
 
 
-def _with_tag_match(rows: DataFrame, rated: DataFrame, item_tags: DataFrame) -> DataFrame:
+def _with_tag_match(rows: DataFrame, train: DataFrame, item_tags: DataFrame) -> DataFrame:
     """Add how each row's item matches its user's profile, over the ``n_tags`` that they share.
 
     ``weight`` and ``exposure`` are the profile's, multiplied by the item's ``freq`` and summed.
     """
-    profiles = materialize(user_tag_weights(rated, item_tags).drop("n_ratings", "n_items"))
+    profiles = materialize(user_tag_weights(train, item_tags).drop("n_ratings", "n_items"))
     pairs = materialize(rows.select(*PAIR).distinct())
     matches = (
         tiled_join(pairs, item_tags, "item_id", ("user_id", "tag"))
@@ -37,7 +37,7 @@ def predict_from_profiles(train: DataFrame, test: DataFrame, item_tags: DataFram
 
     Every test row is kept; ``prediction`` is null where ``n_tags`` is 0.
     """
-    matched = _with_tag_match(test, materialize(rated_items(train)), item_tags)
+    matched = _with_tag_match(test, train, item_tags)
     prediction = F.col("weight") / F.col("exposure")
     return matched.withColumn("prediction", prediction).drop("weight", "exposure")
 
@@ -56,15 +56,14 @@ def predict_new_items(
     A part without evidence is zero.
     """
     # Repeated votes say no more about taste than one does.
-    mean_vote = {"rating_sum": F.col("rating_sum") / F.col("n_ratings"), "n_ratings": F.lit(1)}
-    votes = materialize(rated_items(train).withColumns(mean_vote))
+    votes = materialize(train.groupBy(*PAIR).agg(F.avg("rating").alias("rating")))
     biases = fit_biases(votes, bias_damping, sweeps=2)
     generosity = biases.users.select("user_id", F.col("bias").alias("generosity"))
     quality = biases.items.select("item_id", F.col("bias").alias("quality"))
     features = materialize(_unit_features(item_tags))
 
-    surprise = F.col("rating_sum") - biases.mean - F.col("generosity") - F.col("quality")
-    surprises = RatingRows(votes).join(generosity, quality).withColumn("rating_sum", surprise)
+    surprise = F.col("rating") - biases.mean - F.col("generosity") - F.col("quality")
+    surprises = RatingRows(votes).join(generosity, quality).withColumn("rating", surprise)
     matched = _with_tag_match(wanted, materialize(surprises.select(*votes.columns)), features)
 
     taste = F.col("weight") / (F.col("exposure") + taste_damping)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tagloom.operators.cleaning import clean_tags
 from tagloom.operators.merging import merge_by_usage
 from tagloom.operators.profiles import WEIGHT_COLUMNS, user_tag_weights
-from tagloom.operators.ratings import keyed_split, rated_items, train_and_test, usable_ratings
+from tagloom.operators.ratings import keyed_split, train_and_test, usable_ratings
 from tagloom.operators.vocabulary import canonicalize_tags, count_item_tags
 from tagloom.sources import files
 from tagloom.sources.lines import restore_files
@@ -75,11 +75,6 @@ class Catalogue:
         """The usable ratings."""
         return usable_ratings(self.table("ratings"))
 
-    @cached_property
-    def rated(self) -> DataFrame:
-        """The stored rating totals per user and item."""
-        return materialize(rated_items(self.ratings))
-
     @cached_property
     def train_and_test(self) -> tuple[DataFrame, DataFrame]:
         """Both sides of the keyed split, stored so that each row is hashed once."""
@@ -89,4 +84,4 @@ class Catalogue:
     @cached_property
     def weights(self) -> DataFrame:
         """Every user's tag weights, without merging. Not stored."""
-        return user_tag_weights(self.rated, self.item_tags).select(*WEIGHT_COLUMNS)
+        return user_tag_weights(self.ratings, self.item_tags).select(*WEIGHT_COLUMNS)

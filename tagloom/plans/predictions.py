@@ -47,7 +47,7 @@ def baseline_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rating_bias_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's mean rating corrected for who rated it, and each user's for what they rated."""
-    model = fit_biases(Catalogue(spark, data_dir).rated)
+    model = fit_biases(Catalogue(spark, data_dir).ratings)
 
     def side(name: str, biases: DataFrame) -> DataFrame:
         rows = biases.select(F.lit(name), f"{name}_id", "n_ratings", F.col("bias") + model.mean)

@@ -12,7 +12,7 @@ from tagloom.sources.scratch import materialize, write_table
 def rated_item_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every rated item contributes to each of its tags in the user's profile."""
     data = Catalogue(spark, data_dir)
-    contributions = profiles.rated_item_tags(data.rated, data.item_tags)
+    contributions = profiles.rated_item_tags(data.ratings, data.item_tags)
     return contributions.select("user_id", "item_id", "tag", "contribution")
 
 
@@ -24,13 +24,13 @@ def user_tag_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def merged_user_tag_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same over the merged vocabulary: the whole tag workflow, on the typed tables."""
     data = Catalogue(spark, data_dir)
-    return profiles.user_tag_weights(data.rated, data.merged_item_tags).select(*WEIGHT_COLUMNS)
+    return profiles.user_tag_weights(data.ratings, data.merged_item_tags).select(*WEIGHT_COLUMNS)
 
 
 def merge_effect_on_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and strongest tag of each user's profile before and after tag merging."""
     data = Catalogue(spark, data_dir)
-    merged = profiles.user_tag_weights(data.rated, data.merged_item_tags)
+    merged = profiles.user_tag_weights(data.ratings, data.merged_item_tags)
     return profiles.compare_profiles(data.weights, merged)
 
 
@@ -58,14 +58,14 @@ def tag_cloud_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def normalized_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profiles that compare across users, and that tell meeting a tag often from liking it."""
     data = Catalogue(spark, data_dir)
-    weights = profiles.user_tag_weights(data.rated, data.item_tags)
+    weights = profiles.user_tag_weights(data.ratings, data.item_tags)
     return profiles.normalize_profiles(materialize(weights.select(*WEIGHT_COLUMNS, "exposure")))
 
 
 def profile_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rated items that make up the weight of each user's strongest tag."""
     data = Catalogue(spark, data_dir)
-    return profiles.explain_strongest_tags(data.rated, data.item_tags)
+    return profiles.explain_strongest_tags(data.ratings, data.item_tags)
 
 
 def distinctive_user_tags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +76,7 @@ def distinctive_user_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_tag_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each user, the ten unrated items that carry their strongest tag most often."""
     data = Catalogue(spark, data_dir)
-    return profiles.recommend_by_strongest_tag(data.rated, data.item_tags)
+    return profiles.recommend_by_strongest_tag(data.ratings, data.item_tags)
 
 
 def similar_users_by_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tagloom.operators.factorization import fit_factors
 from tagloom.plans.catalogue import CUTOFF, Catalogue
+from tagloom.sources.scratch import new_folder
 from tagloom.streaming.matches import TagRatingMatches
 from tagloom.streaming.ratings import CurrentRatings, PredictionError, UserTagWeights
 from tagloom.streaming.replay import replay_files, replay_tables
@@ -16,43 +17,49 @@ from tagloom.streaming.tag_counts import ItemTagCounts, WeeklyTagCounts
 def stream_item_tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count and latest time of each item's tags, kept current as raw tag files arrive."""
     data = Catalogue(spark, data_dir)
-    job = ItemTagCounts(spark, data.output("inbox"), data.output(), data.table("stop_words"))
-    return replay_files(job, data.table("tag_lines"), data.output("inbox"))
+    inbox = new_folder(spark, "inbox")
+    job = ItemTagCounts(spark, inbox, new_folder(spark, "stream"), data.table("stop_words"))
+    return replay_files(job, data.table("tag_lines"), inbox)
 
 
 def stream_weekly_tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tag use per week of event time, without copies and late events."""
     data = Catalogue(spark, data_dir)
-    job = WeeklyTagCounts(spark, data.output("inbox"), data.output(), data.table("stop_words"))
-    return replay_tables(job, {data.output("inbox"): data.table("tag_events")})
+    inbox = new_folder(spark, "inbox")
+    job = WeeklyTagCounts(spark, inbox, new_folder(spark, "stream"), data.table("stop_words"))
+    return replay_tables(job, {inbox: data.table("tag_events")})
 
 
 def stream_user_tag_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's tag weights, kept current as ratings arrive."""
     data = Catalogue(spark, data_dir)
-    job = UserTagWeights(spark, data.output("inbox"), data.output(), data.item_tags)
-    return replay_tables(job, {data.output("inbox"): data.table("ratings")})
+    inbox = new_folder(spark, "inbox")
+    job = UserTagWeights(spark, inbox, new_folder(spark, "stream"), data.item_tags)
+    return replay_tables(job, {inbox: data.table("ratings")})
 
 
 def stream_current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's current rating of each item, despite changes, copies and late rows."""
     data = Catalogue(spark, data_dir)
-    job = CurrentRatings(spark, data.output("inbox"), data.output())
-    return replay_tables(job, {data.output("inbox"): data.table("ratings")})
+    inbox = new_folder(spark, "inbox")
+    job = CurrentRatings(spark, inbox, new_folder(spark, "stream"))
+    return replay_tables(job, {inbox: data.table("ratings")})
 
 
 def stream_tag_rating_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tags paired with the ratings that the same user gave the same item within an hour."""
     data = Catalogue(spark, data_dir)
-    tags, ratings = data.output("tags_inbox"), data.output("ratings_inbox")
-    job = TagRatingMatches(spark, tags, ratings, data.output())
+    tags, ratings = new_folder(spark, "inbox"), new_folder(spark, "inbox")
+    job = TagRatingMatches(spark, tags, ratings, new_folder(spark, "stream"))
     return replay_tables(job, {tags: data.table("tag_events"), ratings: data.table("ratings")})
 
 
-def stream_prediction_error(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
+def stream_prediction_error(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = CUTOFF
+) -> DataFrame:
     """Daily coverage and error of the model from before the cutoff on the ratings after it."""
-    data = Catalogue(spark, data_dir)
+    data = Catalogue(spark, data_dir, output_dir)
     model = fit_factors(data.as_of(cutoff).ratings).save(data.output("model"))
-    job = PredictionError(spark, data.output("inbox"), data.output(), model)
-    later = data.table("ratings").where(F.col("load_date") >= cutoff)
-    return replay_tables(job, {data.output("inbox"): later})
+    inbox = new_folder(spark, "inbox")
+    job = PredictionError(spark, inbox, new_folder(spark, "stream"), model)
+    return replay_tables(job, {inbox: data.table("ratings").where(F.col("load_date") >= cutoff)})

@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
+from tagloom.session import overridden
 from tagloom.sources import files
 from tagloom.sources.lines import named_lines
 from tagloom.sources.scratch import scratch_scope
@@ -51,10 +52,12 @@ class StreamJob(ABC):
         return files.join(self._output_dir, *names)
 
     def _start(self, **trigger: str | bool) -> list[StreamingQuery]:
-        return [
-            writer.trigger(**trigger).start(checkpointLocation=self.folder("checkpoints", name))
-            for name, writer in self.writers().items()
-        ]
+        # No result here waits for a watermark, so old state can as well go with the next data.
+        with overridden(self.spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
+            return [
+                writer.trigger(**trigger).start(checkpointLocation=self.folder("checkpoints", name))
+                for name, writer in self.writers().items()
+            ]
 
     def _arriving_rows(self, inbox: str, schema: str) -> DataFrame:
         return self._reader(inbox).schema(schema).parquet(inbox)

@@ -13,13 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tagloom.functions.scores import squared_error
 from tagloom.operators.factorization import FactorModel
 from tagloom.operators.profiles import user_tag_weights
-from tagloom.operators.ratings import (
-    RatingRows,
-    current_ratings,
-    is_usable,
-    rated_items,
-    usable_ratings,
-)
+from tagloom.operators.ratings import RatingRows, current_ratings, is_usable, usable_ratings
 from tagloom.sources.tables import RATINGS_SCHEMA
 from tagloom.sources.upserts import UpsertTable, summing
 from tagloom.streaming.job import StreamJob
@@ -75,7 +69,7 @@ class UserTagWeights(_RatingStream):
         )
 
     def _changes(self, ratings: DataFrame) -> DataFrame:
-        return user_tag_weights(rated_items(ratings), self._item_tags)
+        return user_tag_weights(ratings, self._item_tags)
 
 
 class PredictionError(_RatingStream):

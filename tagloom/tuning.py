@@ -22,6 +22,12 @@ PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)
 # A key with more rows than this is never shuffled to one task.
 HOT_KEY_ROWS = Setting("spark.tagloom.hotKeyRows", 50_000)
 
+# The longest list of hot keys that is collected and broadcast.
+MAX_HOT_KEYS = Setting("spark.tagloom.maxHotKeys", 100_000)
+
+# The item-by-tag counts are sent to every executor only if they measure at most this.
+BROADCAST_BYTES = Setting("spark.tagloom.broadcastBytes", 64 * 2**20)
+
 # Rows from each side in one tile of a many-to-many join.
 TILE_ROWS = Setting("spark.tagloom.tileRows", 1024)
 

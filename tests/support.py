@@ -92,3 +92,11 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: Iterable) -> None:
     for got, wanted in zip(actual, expected):
         assert _is_close(got, wanted), f"got {got}, expected {wanted}"
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
+
+
+class Crash(Exception):
+    """A failure that a test injects."""
+
+
+def crash(*_args: object, **_options: object) -> None:
+    raise Crash("injected by the test")
