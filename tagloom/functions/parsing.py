@@ -26,6 +26,14 @@ def parse_number(field: Column) -> Column:
     return F.when(field.rlike(_NUMBER) & is_finite(value), value)
 
 
+def split_fields(line: str, separator: str) -> Column:
+    """The fields of a line, empty ones included.
+
+    Splitting on one character avoids compiling a pattern per row, and no line holds a line feed.
+    """
+    return F.split(F.replace(line, F.lit(separator), F.lit("\n")), "\n")
+
+
 def quoted_fields(line: Column) -> Column:
     """The comma-separated fields of a line, still in their quotes; null if quoting is broken."""
     fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CSV_FIELD}),"), 1)

@@ -3,12 +3,14 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SCORE_DECIMALS = 12
 
+def comparable(score: Column | str, decimals: int = 12) -> Column:
+    """A score without its floating-point noise, for thresholds and for breaking ties.
 
-def comparable(score: Column | str) -> Column:
-    """A score without its floating-point noise, for thresholds and for breaking ties."""
-    return F.round(score, SCORE_DECIMALS)
+    Spark's ``round`` goes through decimal numbers and is many times slower.
+    """
+    scale = 10.0**decimals
+    return F.rint((F.col(score) if isinstance(score, str) else score) * scale) / scale
 
 
 def one_cell_nmi(n_one: Column, n_other: Column, n_both: Column, n_items: int) -> Column:

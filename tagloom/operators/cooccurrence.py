@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tagloom.functions.text import oriented, simplicity
 from tagloom.operators.overlap import SetIndex, both_ways, crowded_prefixes, nominate, share_of_size
 from tagloom.operators.ranking import first_per_group
-from tagloom.operators.skew import lookup, tiled_join
+from tagloom.operators.skew import tiled_join, with_group_totals
 from tagloom.sources.scratch import materialize
 
 
@@ -18,8 +18,7 @@ def pair_counts(item_tags: DataFrame) -> DataFrame:
     The result itself is quadratic in the tags of an item, so a heavily tagged item is shared
     between tasks. Operators that need only some of the pairs do not build this table.
     """
-    sizes = item_tags.groupBy("tag").count()
-    sized = materialize(lookup(item_tags, sizes, ["tag"]).select("item_id", "tag", "count"))
+    sized = materialize(with_group_totals(item_tags, "tag").select("item_id", "tag", "n_rows"))
     src, dst = sized.toDF("item_id", "src", "n_src"), sized.toDF("item_id", "dst", "n_dst")
     return (
         tiled_join(src, dst, "item_id", ("src", "dst"))

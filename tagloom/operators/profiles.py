@@ -6,9 +6,17 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tagloom.functions.scores import comparable
 from tagloom.operators.ranking import first_per_group, number_in_group, number_rows, top_per_group
 from tagloom.operators.ratings import rated_items
-from tagloom.operators.skew import HotKeys, fits_broadcast, lookup, repeat_rows, tiled_join
+from tagloom.operators.skew import (
+    HotKeys,
+    fits_broadcast,
+    lookup,
+    repeat_rows,
+    tiled_join,
+    with_group_totals,
+)
 from tagloom.sources.scratch import materialize
 from tagloom.tuning import PARTITIONS
 
@@ -90,8 +98,7 @@ def tag_clouds(weights: DataFrame, k: int = 200) -> DataFrame:
 
 def normalize_profiles(weights: DataFrame) -> DataFrame:
     """Split each weight into ``exposure`` and ``mean_rating``, and give its ``share`` of the user."""
-    totals = weights.groupBy("user_id").agg(F.sum("weight").alias("total_weight"))
-    return lookup(weights, totals, ["user_id"]).select(
+    return with_group_totals(weights, "user_id", F.sum("weight").alias("total_weight")).select(
         "user_id",
         "tag",
         "exposure",
@@ -114,17 +121,12 @@ def explain_strongest_tags(ratings: DataFrame, item_tags: DataFrame) -> DataFram
     )
 
 
-def _audience_sizes(weights: DataFrame) -> DataFrame:
-    return weights.groupBy("tag").agg(F.count("*").alias("n_users"))
-
-
 def distinctive_tags(weights: DataFrame, k: int = 10) -> DataFrame:
     """Each user's ``k`` best tags by weight times inverse user frequency."""
     all_users = weights.select("user_id").distinct().count()
-    scored = lookup(weights, _audience_sizes(weights), ["tag"]).withColumn(
-        "score", F.col("weight") * F.log(all_users / F.col("n_users"))
-    )
-    best = top_per_group(scored, ["user_id"], [F.round("score", 6).desc(), "tag"], k)
+    counted = with_group_totals(weights, "tag").withColumnRenamed("n_rows", "n_users")
+    scored = counted.withColumn("score", F.col("weight") * F.log(all_users / F.col("n_users")))
+    best = top_per_group(scored, ["user_id"], [comparable("score", decimals=6).desc(), "tag"], k)
     return best.select("user_id", "pos", "tag", "n_users", "score")
 
 
@@ -132,7 +134,7 @@ def tag_audiences(weights: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` users most drawn to each tag, and ``n_users``, the size of its whole audience."""
     return (
         top_per_group(weights, ["tag"], [F.desc("weight"), "user_id"], k)
-        .join(_audience_sizes(weights), "tag")
+        .join(weights.groupBy("tag").agg(F.count("*").alias("n_users")), "tag")
         .select("tag", "pos", "user_id", "weight", "n_users")
     )
 

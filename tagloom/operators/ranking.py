@@ -86,11 +86,11 @@ def number_rows(rows: DataFrame, order: Order, name: str, start: int = 1) -> Dat
 
 
 def number_lines(text: DataFrame, name: str) -> DataFrame:
-    """Number the lines of a text scan from 1, continuing through its files in name order."""
-    located = text.select("*", "_metadata.file_path", "_metadata.file_block_start")
-    # Part numbers outgrow their padding, so a longer path is a later one.
-    located = located.withColumn("path_length", F.length("file_path"))
-    return _number_runs(located, ["path_length", "file_path", "file_block_start"], name, 1)
+    """Number the lines of a scanned folder from 1, continuing through its files in name order."""
+    located = text.select("*", "_metadata.file_name", "_metadata.file_block_start")
+    # Part numbers outgrow their padding, so a longer name is a later one.
+    located = located.withColumn("name_length", F.octet_length("file_name"))
+    return _number_runs(located, ["name_length", "file_name", "file_block_start"], name, 1)
 
 
 def _number_runs(rows: DataFrame, run: list[str], name: str, start: int) -> DataFrame:

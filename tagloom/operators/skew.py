@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.functions.hashing import band_of, count_bands, every_band
+from tagloom.sources.scratch import materialize
 from tagloom.tuning import BROADCAST_BYTES, HOT_KEY_ROWS, MAX_HOT_KEYS, PARTITIONS, TILE_ROWS
 
 
@@ -43,9 +44,14 @@ class HotKeys:
     @staticmethod
     def find(rows: DataFrame, keys: Sequence[str], min_rows: int | None = None) -> "HotKeys":
         """Count the rows of each key. ``is_complete`` tells whether all hot keys were listed."""
-        min_rows = min_rows or HOT_KEY_ROWS.of(rows)
         counts = rows.groupBy(*keys).agg(F.count("*").alias("n_rows"))
-        hot = counts.where(F.col("n_rows") > min_rows)
+        return HotKeys.from_counts(counts, keys, min_rows)
+
+    @staticmethod
+    def from_counts(counts: DataFrame, keys: Sequence[str], min_rows: int | None = None) -> "HotKeys":
+        """The same from a table that already has each key's ``n_rows``."""
+        min_rows = min_rows or HOT_KEY_ROWS.of(counts)
+        hot = counts.select(*keys, "n_rows").where(F.col("n_rows") > min_rows)
         return HotKeys(list(keys), min_rows, *_heaviest(hot, F.col("n_rows")))
 
     def __bool__(self) -> bool:
@@ -94,6 +100,12 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return HotKeys.find(rows, keys).lookup(rows, table, how)
 
 
+def with_group_totals(rows: DataFrame, key: str, *totals: Column) -> DataFrame:
+    """Give each row its group's ``n_rows`` and other aggregates, without a window over the group."""
+    groups = materialize(rows.groupBy(key).agg(F.count("*").alias("n_rows"), *totals))
+    return HotKeys.from_counts(groups, [key]).lookup(rows, groups)
+
+
 @dataclass(frozen=True)
 class Anchored:
     """A large table that stays in place while changing tables of one row per key are joined."""

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tagloom.operators.baselines import fit_biases
 from tagloom.operators.profiles import user_tag_weights
 from tagloom.operators.ratings import RatingRows
-from tagloom.operators.skew import lookup, tiled_join
+from tagloom.operators.skew import lookup, tiled_join, with_group_totals
 from tagloom.sources.scratch import materialize
 
 PAIR = ["user_id", "item_id"]
@@ -17,7 +17,7 @@ def _with_tag_match(rows: DataFrame, train: DataFrame, item_tags: DataFrame) ->
 
     ``weight`` and ``exposure`` are the profile's, multiplied by the item's ``freq`` and summed.
     """
-    profiles = materialize(user_tag_weights(train, item_tags).drop("n_ratings", "n_items"))
+    profiles = user_tag_weights(train, item_tags)
     pairs = materialize(rows.select(*PAIR).distinct())
     matches = (
         tiled_join(pairs, item_tags, "item_id", ("user_id", "tag"))
@@ -78,9 +78,8 @@ def predict_new_items(
 
 def _unit_features(item_tags: DataFrame) -> DataFrame:
     """Replace ``freq`` by its square root, scaled so that each item's vector has length 1."""
-    totals = item_tags.groupBy("item_id").agg(F.sum("freq").alias("total"))
-    feature = F.sqrt(F.col("freq") / F.col("total")).alias("freq")
-    return lookup(item_tags, totals, ["item_id"]).select("item_id", "tag", feature)
+    totalled = with_group_totals(item_tags, "item_id", F.sum("freq").alias("total"))
+    return totalled.select("item_id", "tag", F.sqrt(F.col("freq") / F.col("total")).alias("freq"))
 
 
 def _quality_by_tags(quality: DataFrame, features: DataFrame, damping: float) -> DataFrame:

@@ -46,7 +46,8 @@ def user_profile_lookup(
 ) -> DataFrame:
     """One user's profile, from weights stored in user order so that the scan skips the rest."""
     data = Catalogue(spark, data_dir, output_dir)
-    by_user = data.weights.repartitionByRange("user_id", "tag").sortWithinPartitions("user_id")
+    ranges = materialize(data.weights).repartitionByRange("user_id", "tag")
+    by_user = ranges.sortWithinPartitions("user_id")
     return profiles.profile_of(write_table(by_user, data.output("weights")), user_id)
 
 

@@ -1,6 +1,6 @@
 """What the vocabulary queries return, as DuckDB SQL."""
 
-from tagloom.plans.catalogue_sql import IS_STOP_TERM, ITEM_TAGS, OCCURRENCES, TOKENS, terms_of
+from tagloom.plans.catalogue_sql import IS_STOP_TERM, OCCURRENCES, TOKENS, terms_of
 
 TOKENIZE_TAGS = f"""
 SELECT item_id, lower(tag) AS tag, {TOKENS} AS tokens
