@@ -84,7 +84,7 @@ def build_parser() -> argparse.ArgumentParser:
     tags = "file or folder of user,item,tag,ts lines"
 
     sub = command("tag-profiles", _tag_profiles, tags=tags, ratings=ratings)
-    sub.add_argument("--stop-words", help="file of one word per line (default: Spark's English list)")
+    sub.add_argument("--stop-words", help="one word per line (default: Spark's English list)")
     sub.add_argument("--threshold", type=float, default=DEFAULT_THRESHOLD)
 
     sub = command("split-ratings", _split_ratings, ratings=ratings)

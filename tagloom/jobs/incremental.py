@@ -125,13 +125,14 @@ class DictionaryStore:
 
     def apply(self, load_day: date, tags: DataFrame) -> None:
         """Give the load's unseen tags the next free ids, in code-point order."""
-        if self.entries.has(load_number(load_day)):
+        load = load_number(load_day)
+        if self.entries.has(load):
             return
         known = self.entries.read()
         with scratch_scope(self._spark):
             unseen = materialize(tags.select("tag").distinct()).join(known, "tag", "left_anti")
             added = build_dictionary(unseen, first_id=known.count())
-            self.entries.upsert(load_number(load_day), added.withColumn("first_load", F.lit(load_day)))
+            self.entries.upsert(load, added.withColumn("first_load", F.lit(load_day)))
 
 
 def mapping_changes(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Choosing, checking and releasing a factor model. All splits use the buckets of ``keyed_split``."""
+"""Choosing, checking and releasing a factor model, on the buckets of ``keyed_split``."""
 
 import math
 from collections.abc import Sequence

@@ -1,6 +1,7 @@
 """Splitting raw rating files into a train and a test folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tagloom.functions.hashing import DEFAULT_SEED
 from tagloom.operators.ratings import TEST, TRAIN, random_line_split
@@ -29,6 +30,10 @@ def split_rating_files(
     split = random_line_split(read_lines(spark, input_path), train / (train + test), seed)
     writer = split.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy("split").text(folder)
-    for side in (TRAIN, TEST):
-        files.make_folder(spark, files.join(folder, f"split={side}"))
-    return spark.read.schema("line string, split string").text(folder)
+
+    def written(side: str) -> DataFrame:
+        side_folder = files.join(folder, f"split={side}")
+        files.make_folder(spark, side_folder)
+        return spark.read.text(side_folder).select("value", F.lit(side)).toDF("line", "split")
+
+    return written(TRAIN).union(written(TEST))

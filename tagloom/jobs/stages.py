@@ -3,6 +3,7 @@
 import hashlib
 import logging
 from collections.abc import Callable
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,6 +24,14 @@ def files_fingerprint(spark: SparkSession, path: str) -> str:
     return table_fingerprint(listing.drop("content"))
 
 
+@dataclass(frozen=True)
+class Finished:
+    """A finished stage. As an input of a later stage it stands for all that it was made from."""
+
+    folder: str = field(repr=False)
+    digest: str
+
+
 class Stages:
     """The output folders of a job, each marked with the inputs for which it was finished.
 
@@ -30,7 +39,7 @@ class Stages:
     """
 
     def __init__(self, spark: SparkSession, output_dir: str):
-        self._spark = spark
+        self.spark = spark
         self._output_dir = output_dir
 
     def folder(self, name: str) -> str:
@@ -39,18 +48,18 @@ class Stages:
 
     def is_finished(self, name: str, inputs: object) -> bool:
         """Whether the stage ran to its end on ``inputs``: anything with a telling ``repr``."""
-        return files.read_note(self._spark, self._marker(name)) == _digest(inputs)
+        return files.read_note(self.spark, self._marker(name)) == _digest(inputs)
 
-    def run(self, name: str, inputs: object, write: Callable[[str], object]) -> str:
-        """Return the stage's folder, after letting ``write`` replace it unless it is finished."""
+    def run(self, name: str, inputs: object, write: Callable[[str], object]) -> Finished:
+        """Let ``write`` replace the stage's folder, unless the stage is finished already."""
         if self.is_finished(name, inputs):
             _log.info("stage %s is already finished", name)
         else:
             _log.info("running stage %s", name)
-            files.write_note(self._spark, self._marker(name), "")
+            files.write_note(self.spark, self._marker(name), "")
             write(self.folder(name))
-            files.write_note(self._spark, self._marker(name), _digest(inputs))
-        return self.folder(name)
+            files.write_note(self.spark, self._marker(name), _digest(inputs))
+        return Finished(self.folder(name), _digest(inputs))
 
     def _marker(self, name: str) -> str:
         return files.join(self._output_dir, "_finished", name)

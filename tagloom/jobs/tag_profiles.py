@@ -5,12 +5,13 @@ from functools import cache, partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tagloom.jobs.ingest import ingest_afresh, read_ingested
-from tagloom.jobs.stages import Stages, files_fingerprint, table_fingerprint
+from tagloom.jobs.stages import Finished, Stages, files_fingerprint, table_fingerprint
 from tagloom.operators.cleaning import clean_tags
 from tagloom.operators.merging import merge_tags
 from tagloom.operators.profiles import WEIGHT_COLUMNS, user_tag_weights
 from tagloom.operators.similarity import DEFAULT_THRESHOLD, SimilarityGraph
 from tagloom.operators.vocabulary import canonicalize_tags, count_item_tags
+from tagloom.parallel import run_together
 from tagloom.sources import feeds
 from tagloom.sources.exchange import ITEM_TAGS, SIMILARITY_EDGES, TAG_MAPPING, USER_TAGS
 from tagloom.sources.scratch import materialize, scratch_scope
@@ -38,35 +39,53 @@ def build_tag_profiles(
     ==============  ==================================================
     """
     stages = Stages(spark, output_dir)
-    tag_files, rating_files = [files_fingerprint(spark, path) for path in (tags_path, ratings_path)]
-    tag_inputs = (tag_files, table_fingerprint(stop_words), threshold)
+    with scratch_scope(spark):
+        item_tags, ratings = run_together(
+            spark,
+            lambda: _merge_item_tags(stages, tags_path, stop_words, threshold),
+            lambda: _load(stages, feeds.RATINGS, ratings_path),
+        )
+
+        def write_user_tags(folder: str) -> None:
+            accepted = read_ingested(spark, feeds.RATINGS, ratings.folder)
+            weights = user_tag_weights(accepted, ITEM_TAGS.read(spark, item_tags.folder))
+            USER_TAGS.write(weights.select(*WEIGHT_COLUMNS), folder)
+
+        user_tags = stages.run("user_tags", (item_tags, ratings), write_user_tags)
+    return USER_TAGS.read(spark, user_tags.folder)
+
+
+def _load(stages: Stages, feed: feeds.Feed, path: str) -> Finished:
+    load = partial(ingest_afresh, stages.spark, feed, path)
+    return stages.run(feed.name, files_fingerprint(stages.spark, path), load)
+
+
+def _merge_item_tags(
+    stages: Stages, tags_path: str, stop_words: DataFrame, threshold: float
+) -> Finished:
+    """The stages that need no ratings."""
+    spark = stages.spark
+    tags = _load(stages, feeds.TAGS, tags_path)
 
     @cache
-    def unmerged_item_tags() -> DataFrame:
-        events = read_ingested(spark, feeds.TAGS, tags)
+    def unmerged() -> DataFrame:
+        events = read_ingested(spark, feeds.TAGS, tags.folder)
         return materialize(count_item_tags(clean_tags(events, stop_words)))
 
     def write_similarity(folder: str) -> None:
-        SIMILARITY_EDGES.write(SimilarityGraph(unmerged_item_tags(), threshold).edges(), folder)
+        SIMILARITY_EDGES.write(SimilarityGraph(unmerged(), threshold).edges(), folder)
+
+    parameters = (table_fingerprint(stop_words), threshold)
+    similarity = stages.run("similarity", (tags, parameters), write_similarity)
 
     def write_mapping(folder: str) -> None:
-        TAG_MAPPING.write(merge_tags(SIMILARITY_EDGES.read(spark, similarity), threshold), folder)
+        edges = SIMILARITY_EDGES.read(spark, similarity.folder)
+        TAG_MAPPING.write(merge_tags(edges, threshold), folder)
 
-    def write_item_tags(folder: str) -> None:
-        merged = canonicalize_tags(unmerged_item_tags(), TAG_MAPPING.read(spark, mapping))
-        ITEM_TAGS.write(merged, folder)
+    mapping = stages.run("mapping", similarity, write_mapping)
 
-    def write_user_tags(folder: str) -> None:
-        accepted = read_ingested(spark, feeds.RATINGS, ratings)
-        weights = user_tag_weights(accepted, ITEM_TAGS.read(spark, item_tags))
-        USER_TAGS.write(weights.select(*WEIGHT_COLUMNS), folder)
+    def write_item_tags(folder: str) -> None:
+        canonical = TAG_MAPPING.read(spark, mapping.folder)
+        ITEM_TAGS.write(canonicalize_tags(unmerged(), canonical), folder)
 
-    with scratch_scope(spark):
-        load = partial(ingest_afresh, spark)
-        tags = stages.run("tags", tag_files, partial(load, feeds.TAGS, tags_path))
-        ratings = stages.run("ratings", rating_files, partial(load, feeds.RATINGS, ratings_path))
-        similarity = stages.run("similarity", tag_inputs, write_similarity)
-        mapping = stages.run("mapping", tag_inputs, write_mapping)
-        item_tags = stages.run("item_tags", tag_inputs, write_item_tags)
-        user_tags = stages.run("user_tags", (tag_inputs, rating_files), write_user_tags)
-    return USER_TAGS.read(spark, user_tags)
+    return stages.run("item_tags", mapping, write_item_tags)

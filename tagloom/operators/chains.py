@@ -32,12 +32,14 @@ _NO_OFFER = 2.0
 
 
 def uncut_edges(parents: DataFrame) -> DataFrame:
-    """The edges that hold, of rows ``threshold, src, dst, sim`` with one per threshold and source."""
+    """Those of the edges ``threshold, src, dst, sim`` that hold. Each threshold is a forest."""
     edge = ["threshold", "src", "dst", "sim"]
     parents = materialize(parents.select(*edge).where(_holds(F.col("sim"))))
     own_response = _response(F.array(_cut(F.col("sim"), F.lit(_NO_OFFER))), F.lit(1.0))
-    unknown = {"offer": F.lit(None).cast("double"), "source": F.col("src"), "response": own_response}
-    settled = repeat_until(parents.withColumns(unknown), _contraction(), F.isnotnull("offer"))
+    unsettled = parents.withColumns(
+        {"offer": F.lit(None).cast("double"), "source": F.col("src"), "response": own_response}
+    )
+    settled = repeat_until(unsettled, _contraction(), F.isnotnull("offer"))
     return settled.where(F.col("offer") < _NO_OFFER).select(*edge)
 
 
@@ -105,8 +107,9 @@ def _chain(lower: Column, side_offer: Column, upper: Column) -> Column:
         return _cut(cut["factor"], _respond(upper, F.least(cut["offer"], side_offer)))
 
     def reached_from_below(cut: Column) -> Column:
-        may_hold = _holds(ceiling * cut["factor"])
-        return _cut(F.when(may_hold, _full_decay(lower) * cut["factor"]).otherwise(0.0), cut["offer"])
+        factor = F.when(_holds(ceiling * cut["factor"]), _full_decay(lower) * cut["factor"])
+        # Where the side branches alone bring a cut about, it falls whatever the activity.
+        return _cut(factor.otherwise(0.0), cut["offer"])
 
     lower_cuts = F.transform(lower["cuts"], continued_above)
     upper_cuts = F.transform(upper["cuts"], reached_from_below)

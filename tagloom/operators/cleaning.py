@@ -3,12 +3,13 @@
 Every step keeps the event's other columns, and works on batches and streams alike.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.functions.text import is_ascii_character, tokens
 
 MAX_PHRASE_TOKENS = 3
+MAX_LITERAL_STOP_WORDS = 5000
 
 # Terms that say nothing about a film, dropped in addition to the caller's stop words.
 CATALOGUE_STOP_TERMS = (
@@ -33,7 +34,8 @@ def phrase_or_words(events: DataFrame, max_phrase_tokens: int = MAX_PHRASE_TOKEN
     A short tag is a name or a phrase and stays one term. A longer one is a sentence, and each of
     its tokens becomes a term. ``is_whole`` tells which, and ``term_pos`` counts an event's terms.
     """
-    terms = F.when(F.col("is_whole"), F.array(F.array_join("tokens", " "))).otherwise(F.col("tokens"))
+    phrase = F.array_join("tokens", " ")
+    terms = F.when(F.col("is_whole"), F.array(phrase)).otherwise(F.col("tokens"))
     return (
         tokenize_tags(events)
         .drop("tag")
@@ -43,14 +45,23 @@ def phrase_or_words(events: DataFrame, max_phrase_tokens: int = MAX_PHRASE_TOKEN
     )
 
 
-def _is_built_in_stop_term() -> Column:
-    return is_ascii_character("tag") | F.col("tag").isin(CATALOGUE_STOP_TERMS)
+def mark_stop_terms(terms: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """Add ``is_stop``: whether the term as a whole equals a ``word`` or a built-in stop term.
+
+    A stop list of ordinary length becomes a literal, so that cleaning needs no join.
+    """
+    is_built_in = is_ascii_character("tag") | F.col("tag").isin(CATALOGUE_STOP_TERMS)
+    stop_words = stop_words.select("word").dropna()
+    words = [row.word for row in stop_words.take(MAX_LITERAL_STOP_WORDS + 1)]
+    if len(words) <= MAX_LITERAL_STOP_WORDS:
+        return terms.withColumn("is_stop", is_built_in | F.col("tag").isin(words))
+    listed = terms.join(stop_words.distinct(), F.col("tag") == F.col("word"), "left")
+    return listed.withColumn("is_stop", is_built_in | F.isnotnull("word")).drop("word")
 
 
 def remove_stop_terms(terms: DataFrame, stop_words: DataFrame) -> DataFrame:
-    """Drop the terms that equal a stop entry as a whole. Stop words inside a phrase stay."""
-    listed = F.col("tag") == F.col("word")
-    return terms.where(~_is_built_in_stop_term()).join(stop_words, listed, "left_anti")
+    """Drop the stop terms. Stop words inside a phrase stay."""
+    return mark_stop_terms(terms, stop_words).where(~F.col("is_stop")).drop("is_stop")
 
 
 def clean_tags(
@@ -63,9 +74,8 @@ def clean_tags(
 def stop_term_hits(events: DataFrame, stop_words: DataFrame) -> DataFrame:
     """What ``clean_tags`` drops, per stop term."""
     return (
-        phrase_or_words(events)
-        .join(stop_words.distinct(), F.col("tag") == F.col("word"), "left")
-        .where(F.isnotnull("word") | _is_built_in_stop_term())
+        mark_stop_terms(phrase_or_words(events), stop_words)
+        .where("is_stop")
         .groupBy(F.col("tag").alias("term"))
         .agg(
             F.count("*").alias("n_dropped"),

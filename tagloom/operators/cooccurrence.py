@@ -47,10 +47,11 @@ def count_common_items(pairs: DataFrame, item_tags: DataFrame) -> DataFrame:
 
 def shared_items(pairs: DataFrame, item_tags: DataFrame) -> DataFrame:
     """The sorted items that carry both tags of each pair that has any."""
+    item_ids = F.sort_array(F.collect_list("item_id"))
     return (
         common_items(pairs.select("src", "dst"), item_tags)
         .groupBy("src", "dst")
-        .agg(F.count("*").alias("n_both"), F.sort_array(F.collect_list("item_id")).alias("item_ids"))
+        .agg(F.count("*").alias("n_both"), item_ids.alias("item_ids"))
     )
 
 
@@ -96,7 +97,9 @@ def association_rules(item_tags: DataFrame, min_items: int, min_confidence: floa
     )
 
 
-def suggest_tags(item_tags: DataFrame, min_items: int = 2, min_confidence: float = 0.5) -> DataFrame:
+def suggest_tags(
+    item_tags: DataFrame, min_items: int = 2, min_confidence: float = 0.5
+) -> DataFrame:
     """Tags that an item lacks although its other tags imply them, each with its best rule."""
     rules = materialize(association_rules(item_tags, min_items, min_confidence))
     carried = item_tags.select("item_id", F.col("tag").alias("known"))

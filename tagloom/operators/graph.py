@@ -14,7 +14,9 @@ from tagloom.sources.scratch import materialize
 MAX_PASSES = 128
 
 
-def repeat_until(state: DataFrame, step: Callable[[DataFrame], DataFrame], done: Column) -> DataFrame:
+def repeat_until(
+    state: DataFrame, step: Callable[[DataFrame], DataFrame], done: Column
+) -> DataFrame:
     """Apply ``step``, storing the state after each pass, until ``done`` holds for every row."""
     for _ in range(MAX_PASSES):
         state = materialize(step(state))

@@ -48,11 +48,12 @@ def merge_by_usage_and_spelling(
     spelling = materialize(fuzzy_pairs(item_tags).select("src", "dst", "sim"))
     merged = merge_tags(usage.merge_edges().union(spelling), threshold)
     own_edges = merged.withColumnsRenamed({"tag": "src", "parent": "dst"})
-    evidence = F.when(F.isnull("sim"), "usage").when(F.col("by_usage"), "both").otherwise("spelling")
+    evidence = F.when(F.isnull("sim"), "usage").when(F.col("by_usage"), "both")
     return (
         usage.has_edge(own_edges, "by_usage")
         .join(spelling, ["src", "dst"], "left")
-        .select(F.col("src").alias("tag"), "canonical_tag", evidence.alias("evidence"))
+        .select("src", "canonical_tag", evidence.otherwise("spelling"))
+        .toDF("tag", "canonical_tag", "evidence")
     )
 
 

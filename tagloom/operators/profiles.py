@@ -18,7 +18,7 @@ from tagloom.operators.skew import (
     with_group_totals,
 )
 from tagloom.sources.scratch import materialize
-from tagloom.tuning import PARTITIONS
+from tagloom.tuning import at_full_width
 
 WEIGHT_COLUMNS = ("user_id", "tag", "weight")
 
@@ -34,7 +34,7 @@ def rated_item_tags(ratings: DataFrame, item_tags: DataFrame) -> DataFrame:
     """
     rated, item_tags = rated_items(ratings), item_tags.select("item_id", "tag", "freq")
     if fits_broadcast(item_tags, F.octet_length("tag") + _ITEM_TAG_OVERHEAD_BYTES):
-        by_user = rated.repartition(PARTITIONS.of(rated), "user_id")
+        by_user = at_full_width(rated, "user_id")
         joined = by_user.join(F.broadcast(item_tags), "item_id")
     else:
         joined = tiled_join(materialize(rated), item_tags, "item_id", ("user_id", "tag"))
@@ -78,7 +78,8 @@ def gather_profiles(weights: DataFrame) -> DataFrame:
             F.sort_array(F.collect_list(F.struct("weight", "tag"))).alias("by_weight"),
         )
         .withColumn("profile", entries.cast("array<struct<tag:string,weight:double>>"))
-        .select("user_id", "n_tags", "profile", F.map_from_entries("profile").alias("weight_by_tag"))
+        .withColumn("weight_by_tag", F.map_from_entries("profile"))
+        .drop("by_weight")
     )
 
 
@@ -97,7 +98,7 @@ def tag_clouds(weights: DataFrame, k: int = 200) -> DataFrame:
 
 
 def normalize_profiles(weights: DataFrame) -> DataFrame:
-    """Split each weight into ``exposure`` and ``mean_rating``, and give its ``share`` of the user."""
+    """Each weight as ``exposure`` times ``mean_rating``, and as a ``share`` of the profile."""
     return with_group_totals(weights, "user_id", F.sum("weight").alias("total_weight")).select(
         "user_id",
         "tag",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tagloom.operators.skew import HotKeys
 from tagloom.sources.scratch import materialize
-from tagloom.tuning import PARTITIONS, Setting
+from tagloom.tuning import Setting, shuffle_width
 
 Order = Sequence[Column | str]
 
@@ -61,7 +61,8 @@ def _sliced_running_total(
     the slice number after it, so that a retried task cannot see different values.
     """
     serialised = materialize(rows.withColumn("serial", F.monotonically_increasing_id()))
-    ranged = serialised.repartitionByRange(PARTITIONS.of(rows), *keys, *order, "serial")
+    n_slices = shuffle_width(rows.sparkSession)
+    ranged = serialised.repartitionByRange(n_slices, *keys, *order, "serial")
     sliced = materialize(ranged.drop("serial").withColumn("slice", F.spark_partition_id()))
 
     # At most one row per hot key and one more per slice.

@@ -7,6 +7,7 @@ from tagloom.functions.hashing import DEFAULT_SEED, percent_bucket, uniform
 from tagloom.functions.parsing import is_finite
 from tagloom.operators.ranking import number_in_group
 from tagloom.operators.skew import HotKeys, repeat_rows
+from tagloom.parallel import map_concurrently
 
 TRAIN = "train"
 TEST = "test"
@@ -49,8 +50,9 @@ class RatingRows:
 
     def __init__(self, rows: DataFrame):
         self._rows = rows
-        self._hot_users = HotKeys.find(rows, ["user_id"])
-        self._hot_items = HotKeys.find(rows, ["item_id"])
+        self._hot_users, self._hot_items = map_concurrently(
+            rows.sparkSession, lambda key: HotKeys.find(rows, [key]), ["user_id", "item_id"]
+        )
 
     def join(self, per_user: DataFrame, per_item: DataFrame, how: str = "inner") -> DataFrame:
         """Join a table keyed by ``user_id`` and one keyed by ``item_id``."""

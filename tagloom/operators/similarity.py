@@ -21,7 +21,6 @@ from tagloom.operators.overlap import (
     crowded_prefixes,
     every_pair,
     nominate,
-    share_of_size,
     summary,
 )
 from tagloom.operators.ranking import top_per_group
@@ -38,8 +37,12 @@ def check_threshold(threshold: float) -> None:
         raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
 
 
-def _dice_reaches(threshold: float) -> PairTest:
-    return lambda n_one, n_other, n_both: 2 * n_both >= (n_one + n_other) * (threshold - 1e-9)
+def _dice_exceeds(threshold: float) -> PairTest:
+    return lambda n_one, n_other, n_both: 2 * n_both > (n_one + n_other) * threshold
+
+
+def _overlap_exceeding(share: float) -> Column:
+    return F.floor(F.col("size") * share) + 1
 
 
 def _score(n_items: int) -> Column:
@@ -137,17 +140,17 @@ class SimilarityGraph:
         return materialize(scored.where(comparable("sim") > self.threshold))
 
     def _leader_overlaps(self) -> DataFrame:
-        wanted = _dice_reaches(self.threshold)
+        wanted = _dice_exceeds(self.threshold)
         return self._index.overlaps(self._leaders, self._by_prefixes, wanted)
 
     def _by_prefixes(self, tags: DataFrame) -> DataFrame:
         share_of_larger = self.threshold / (2 - self.threshold)
-        as_smaller = crowded_prefixes(tags, share_of_size(self.threshold))
-        as_larger = crowded_prefixes(tags, share_of_size(share_of_larger))
+        as_smaller = crowded_prefixes(tags, _overlap_exceeding(self.threshold))
+        as_larger = crowded_prefixes(tags, _overlap_exceeding(share_of_larger))
         return nominate(as_smaller, as_larger)
 
     def _twins(self) -> DataFrame:
-        """Every ``tag`` with its ``leader``, their ``size`` in items and the group's ``n_twins``."""
+        """Every ``tag`` with its ``leader``, and the ``size`` and ``n_twins`` of their group."""
         leaders = self._leaders.drop("crowded").withColumnRenamed("set_id", "leader")
         tags = self._index.sets.select("fingerprint", "size", F.col("set_id").alias("tag"))
         return tags.join(leaders, ["fingerprint", "size"])
@@ -198,7 +201,7 @@ class SketchedSimilarityGraph(SimilarityGraph):
             nominated.select(one["set_id"], other["set_id"], one["size"], other["size"])
             .toDF("src", "dst", "n_one", "n_other")
             .where(F.col("src") != F.col("dst"))
-            .where(_dice_reaches(self.threshold)(*sizes, F.least(*sizes)))
+            .where(_dice_exceeds(self.threshold)(*sizes, F.least(*sizes)))
             .distinct()
         )
         counted = count_common_items(candidates, self._item_tags)

@@ -16,10 +16,11 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tagloom.functions.hashing import band_of, count_bands, every_band
 from tagloom.sources.scratch import materialize
-from tagloom.tuning import BROADCAST_BYTES, HOT_KEY_ROWS, MAX_HOT_KEYS, PARTITIONS, TILE_ROWS
+from tagloom.tuning import BROADCAST_BYTES, HOT_KEY_ROWS, MAX_HOT_KEYS, TILE_ROWS, at_full_width
 
 
 def _heaviest(counts: DataFrame, load: Column) -> tuple[DataFrame | None, bool]:
@@ -48,7 +49,9 @@ class HotKeys:
         return HotKeys.from_counts(counts, keys, min_rows)
 
     @staticmethod
-    def from_counts(counts: DataFrame, keys: Sequence[str], min_rows: int | None = None) -> "HotKeys":
+    def from_counts(
+        counts: DataFrame, keys: Sequence[str], min_rows: int | None = None
+    ) -> "HotKeys":
         """The same from a table that already has each key's ``n_rows``."""
         min_rows = min_rows or HOT_KEY_ROWS.of(counts)
         hot = counts.select(*keys, "n_rows").where(F.col("n_rows") > min_rows)
@@ -81,7 +84,7 @@ class HotKeys:
     def spread(self, rows: DataFrame, by: str) -> DataFrame:
         """Partition by key and ``band``. A hot key is dealt into many bands by a second column."""
         banded = self._with_band_count(rows).withColumn("band", band_of(F.col("n_bands"), by))
-        return banded.drop("n_bands").repartition(PARTITIONS.of(rows), *self.keys, "band")
+        return at_full_width(banded.drop("n_bands"), *self.keys, "band")
 
     def replicate(self, table: DataFrame) -> DataFrame:
         """Repeat each row for every ``band`` that ``spread`` gives its key."""
@@ -91,7 +94,8 @@ class HotKeys:
     def _with_band_count(self, rows: DataFrame) -> DataFrame:
         if not self:
             return rows.withColumn("n_bands", F.lit(1))
-        counts = self.table.select(*self.keys, count_bands("n_rows", self.min_rows).alias("n_bands"))
+        n_bands = count_bands("n_rows", self.min_rows).alias("n_bands")
+        counts = self.table.select(*self.keys, n_bands)
         return rows.join(counts, self.keys, "left").fillna(1, "n_bands")
 
 
@@ -101,7 +105,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 
 
 def with_group_totals(rows: DataFrame, key: str, *totals: Column) -> DataFrame:
-    """Give each row its group's ``n_rows`` and other aggregates, without a window over the group."""
+    """Give each row its group's ``n_rows`` and other aggregates, without a window."""
     groups = materialize(rows.groupBy(key).agg(F.count("*").alias("n_rows"), *totals))
     return HotKeys.from_counts(groups, [key]).lookup(rows, groups)
 
@@ -138,9 +142,7 @@ def fits_broadcast(rows: DataFrame, row_bytes: Column) -> bool:
 
 def fan_out_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner join with far more output than input, run at full width however small its input."""
-    width = PARTITIONS.of(left)
-    right = right.repartition(width, *keys).hint("merge")
-    return left.repartition(width, *keys).join(right, list(keys))
+    return at_full_width(left, *keys).join(at_full_width(right, *keys).hint("merge"), list(keys))
 
 
 def cut_into_tiles(
@@ -198,11 +200,24 @@ def repeat_rows(rows: DataFrame, times: str, counter: str) -> DataFrame:
     """
     chunk = HOT_KEY_ROWS.of(rows)
     later_starts = F.sequence(F.lit(chunk + 1).cast("bigint"), F.col(times), F.lit(chunk))
-    later_chunks = (
-        rows.where(F.col(times) > chunk)
-        .withColumn("chunk_start", F.explode(later_starts))
-        .repartition(PARTITIONS.of(rows), "chunk_start", times)
-    )
-    chunks = rows.withColumn("chunk_start", F.lit(1).cast("bigint")).union(later_chunks)
+    first = rows.withColumn("chunk_start", F.lit(1).cast("bigint"))
+    later = rows.where(F.col(times) > chunk).withColumn("chunk_start", F.explode(later_starts))
+    chunks = first.union(at_full_width(later, "chunk_start", times))
     numbers = F.sequence("chunk_start", F.least(times, F.col("chunk_start") + (chunk - 1)))
     return chunks.withColumn(counter, F.explode(numbers)).drop("chunk_start")
+
+
+def count_copies_locally(rows: DataFrame, name: str) -> DataFrame:
+    """Collapse the identical rows of each Arrow batch into one row with their number.
+
+    Stateful streaming operators have no map-side aggregation, so a flood of copies would otherwise
+    travel to one task row by row. Copies in different batches stay apart.
+    """
+    columns = rows.columns
+
+    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counted = pa.table(batch).group_by(columns).aggregate([([], "count_all")])
+            yield from counted.rename_columns([*columns, name]).to_batches()
+
+    return rows.mapInArrow(collapse, StructType(list(rows.schema)).add(name, "long"))

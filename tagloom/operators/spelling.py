@@ -13,14 +13,14 @@ from tagloom.operators.ranking import first_per_group
 from tagloom.operators.skew import HotKeys, tiled_join
 from tagloom.operators.vocabulary import tag_totals
 from tagloom.sources.scratch import materialize
-from tagloom.tuning import CROWD_SIZE, PARTITIONS
+from tagloom.tuning import CROWD_SIZE, at_full_width
 
 MAX_SHORT_LENGTH = 10
 MAX_EDIT_RATIO = 0.4
 
 
 def _distinct_tags(tags: DataFrame) -> DataFrame:
-    return tags.select("tag").distinct().repartition(PARTITIONS.of(tags), F.xxhash64("tag"))
+    return at_full_width(tags.select("tag").distinct(), F.xxhash64("tag"))
 
 
 def short_vocabulary(tags: DataFrame, max_length: int = MAX_SHORT_LENGTH) -> DataFrame:
@@ -138,7 +138,9 @@ def _move_segment_to_key(rows: DataFrame, max_edits: int) -> DataFrame:
 def spelling_corrections(item_tags: DataFrame) -> DataFrame:
     """For each short tag, the closest spelling that is used more often, and their shared items."""
     totals = materialize(tag_totals(item_tags).select("tag", "n_occurrences"))
-    src, dst = [F.struct(F.col(f"n_{end}").alias("n"), F.col(end).alias("tag")) for end in ("src", "dst")]
+    src, dst = [
+        F.struct(F.col(f"n_{end}").alias("n"), F.col(end).alias("tag")) for end in ("src", "dst")
+    ]
     rarer, commoner = F.least(src, dst), F.greatest(src, dst)
     candidates = (
         fuzzy_pairs(totals)

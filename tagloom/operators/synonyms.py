@@ -37,7 +37,8 @@ def rank_synonym_candidates(
     unlisted = _with_score(labelled, seed).where(F.col("label") == 0)
     columns = [*PAIR, "score", "distance", "n_both", "usage_sim"]
     best_first = [F.desc("score"), F.desc("n_both"), "distance", *PAIR]
-    return number_rows(materialize(unlisted.select(*columns)), best_first, "pos").select("pos", *columns)
+    ranked = number_rows(materialize(unlisted.select(*columns)), best_first, "pos")
+    return ranked.select("pos", *columns)
 
 
 def _listed_pairs(synonyms: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ def _with_tag_match(rows: DataFrame, train: DataFrame, item_tags: DataFrame) ->
 
 
 def predict_from_profiles(train: DataFrame, test: DataFrame, item_tags: DataFrame) -> DataFrame:
-    """Predict the mean of the user's own ratings, each weighted by the tags it shares with the item.
+    """Predict the mean of the user's ratings, each weighted by the tags shared with the item.
 
     Every test row is kept; ``prediction`` is null where ``n_tags`` is 0.
     """

@@ -1,27 +1,27 @@
-"""Broad themes of the catalogue, by latent Dirichlet allocation over the item-by-tag counts."""
+"""Broad themes of the catalogue, by non-negative factorisation of the item-by-tag counts.
+
+Counts are taken as confidence that a tag applies (Hu, Koren and Volinsky, 2008). With only a
+handful of tags per item this gives more coherent themes than latent Dirichlet allocation, and no
+task has to hold the whole vocabulary.
+"""
 
 from dataclasses import dataclass
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagloom.functions.hashing import DEFAULT_SEED, band_of
-from tagloom.functions.vectors import sparse_vector
-from tagloom.operators.ranking import number_rows
-from tagloom.operators.skew import lookup
-from tagloom.operators.vocabulary import tag_totals
+from tagloom.functions.hashing import DEFAULT_SEED
+from tagloom.operators.factorization import count_blocks
+from tagloom.operators.ranking import number_rows, top_per_group
+from tagloom.operators.skew import HotKeys
 from tagloom.sources.scratch import materialize
 from tagloom.sources.tables import empty_table
-from tagloom.tuning import PARTITIONS
+from tagloom.tuning import BLOCK_RATINGS
 
 _TAGS_SCHEMA = "topic int, pos int, tag string, weight double"
 _ITEMS_SCHEMA = "item_id bigint, topic int, share double"
 
-# Each update of the online optimiser learns from about this many items.
-_BATCH_ITEMS = 500_000
-
 
 @dataclass(frozen=True)
 class Topics:
@@ -35,55 +35,69 @@ def learn_topics(
     item_tags: DataFrame,
     n_topics: int = 12,
     n_leading_tags: int = 10,
-    max_terms: int = 100_000,
-    iterations: int = 30,
+    confidence: float = 5.0,
+    reg_param: float = 0.05,
     seed: int = DEFAULT_SEED,
 ) -> Topics:
     """Learn ``n_topics`` themes and describe every tagged item as a mix of them.
 
-    Every task holds the theme-by-term matrix, so it is limited to ``max_terms`` columns. In a
-    larger vocabulary the most widespread tags have a term each, and the others share the rarer
-    half of the terms by hash.
+    A theme's tag weights add up to 1 over the vocabulary, and so do an item's shares. An item that
+    no theme explains gets equal shares.
     """
-    if item_tags.isEmpty():
-        spark = item_tags.sparkSession
+    spark, n_postings = item_tags.sparkSession, item_tags.count()
+    if not n_postings:
         return Topics(empty_table(spark, _TAGS_SCHEMA), empty_table(spark, _ITEMS_SCHEMA))
 
-    ranked = number_rows(tag_totals(item_tags), [F.desc("n_items"), "tag"], "term", start=0)
-    vocabulary = ranked.select("tag", "term")
-    documents = _documents(item_tags, vocabulary, min(vocabulary.count(), max_terms))
-    model = LDA(
-        k=n_topics,
-        maxIter=iterations,
+    matrix, rows = _number_side(item_tags, "item_id", "tag", "row")
+    matrix, columns = _number_side(matrix, "tag", "item_id", "column")
+    factorizer = ALS(
+        rank=n_topics,
+        implicitPrefs=True,
+        nonnegative=True,
+        alpha=confidence,
+        regParam=reg_param,
         seed=seed,
-        subsamplingRate=min(1.0, _BATCH_ITEMS / documents.count()),
-        learningOffset=1.0,
-    ).fit(documents)
-
-    leading_terms = F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("index", "entry")
-    tags = (
-        model.describeTopics(n_leading_tags)
-        .select("topic", leading_terms)
-        .join(vocabulary, F.col("entry.termIndices") == F.col("term"))
-        .select("topic", F.col("index") + 1, "tag", "entry.termWeights")
-        .toDF("topic", "pos", "tag", "weight")
+        userCol="row",
+        itemCol="column",
+    ).setNumBlocks(count_blocks(matrix, n_postings))
+    # Counts are damped, or a much-tagged item would be a theme of its own.
+    model = factorizer.fit(matrix.withColumn("rating", 1 + F.log("freq")))
+
+    tag_loadings = materialize(_loadings(model.itemFactors, columns, "tag"))
+    masses = F.broadcast(tag_loadings.groupBy("topic").agg(F.sum("loading").alias("mass")))
+    present = tag_loadings.where(F.col("loading") > 0)
+    leading = (
+        top_per_group(present, ["topic"], [F.desc("loading"), "tag"], n_leading_tags)
+        .join(masses, "topic")
+        .select("topic", "pos", "tag", (F.col("loading") / F.col("mass")).alias("weight"))
     )
-    shares = F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("topic", "share")
-    return Topics(tags, model.transform(documents).select("item_id", shares))
-
-
-def _documents(item_tags: DataFrame, vocabulary: DataFrame, n_terms: int) -> DataFrame:
-    """One vector per item. Counts are damped, or one much-tagged item would be a theme of its own."""
-    shared_term = n_terms - 1 - band_of(F.lit(max(n_terms // 2, 1)), "tag")
-    term = F.when(F.col("term") < n_terms, F.col("term")).otherwise(shared_term)
-    entries = F.col("entries")
-    features = sparse_vector(n_terms, entries["term"], entries["weight"]).alias("features")
-    return materialize(
-        lookup(item_tags, vocabulary, ["tag"])
-        .groupBy("item_id", term.alias("term"))
-        .agg((1 + F.log(F.sum("freq"))).alias("weight"))
-        .repartition(PARTITIONS.of(item_tags), "item_id")
-        .groupBy("item_id")
-        .agg(F.sort_array(F.collect_list(F.struct("term", "weight"))).alias("entries"))
-        .select("item_id", features)
+
+    explained = F.col("loading") * F.col("mass")
+    share = F.try_divide(explained, F.sum(explained).over(Window.partitionBy("item_id")))
+    mixes = (
+        _loadings(model.userFactors, rows, "item_id")
+        .join(masses, "topic")
+        .select("item_id", "topic", F.coalesce(share, F.lit(1 / n_topics)).alias("share"))
+    )
+    return Topics(leading, mixes)
+
+
+def _number_side(matrix: DataFrame, key: str, other: str, name: str) -> tuple[DataFrame, DataFrame]:
+    """Give one side of the matrix the dense numbers that ALS needs; return it and the numbering.
+
+    A key with more entries than one task may hold is split, and each part gets a number.
+    """
+    parts = HotKeys.find(matrix, [key], BLOCK_RATINGS.of(matrix)).spread(matrix, other)
+    numbering = number_rows(parts.select(key, "band").distinct(), [key, "band"], "id", start=0)
+    numbered = parts.join(numbering, [key, "band"]).withColumnRenamed("id", name).drop("band")
+    return materialize(numbered), numbering
+
+
+def _loadings(factors: DataFrame, numbering: DataFrame, key: str) -> DataFrame:
+    """Rows of ``key, topic, loading``, with the parts of a split key added up again."""
+    return (
+        numbering.join(factors, "id")
+        .select(key, F.posexplode("features").alias("topic", "loading"))
+        .groupBy(key, "topic")
+        .agg(F.sum("loading").alias("loading"))
     )

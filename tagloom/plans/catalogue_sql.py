@@ -1,4 +1,4 @@
-"""The rules that several queries share, as DuckDB SQL. Each function wraps the queries it is given."""
+"""The rules that several queries share, as DuckDB SQL. Each function wraps its arguments."""
 
 _TOKEN = r"[\p{L}\p{N}_]+|[^\p{L}\p{N}_\p{Z}\t-\r\x1c-\x1f\x85]+"
 TOKENS = f"regexp_extract_all(lower(tag), '{_TOKEN}')"

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tagloom.functions.scores import squared_error
 from tagloom.operators.baselines import baseline_errors, fit_biases, predict_by_mean
 from tagloom.operators.evaluation import cold_start_counts
-from tagloom.operators.ratings import TEST, TRAIN, keyed_split, latest_holdout, train_and_test
+from tagloom.operators.ratings import keyed_split, latest_holdout, train_and_test
 from tagloom.operators.tag_predictions import predict_from_profiles, predict_new_items
 from tagloom.plans.catalogue import Catalogue
 from tagloom.sources.scratch import materialize, write_table
@@ -15,10 +15,9 @@ from tagloom.sources.scratch import materialize, write_table
 def keyed_rating_split(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """A repeatable 80 to 20 split by a hash of user and item, written as two tables."""
+    """A repeatable 80 to 20 split by a hash of user and item, written as a table per side."""
     data = Catalogue(spark, data_dir, output_dir)
-    train, test = train_and_test(keyed_split(data.ratings))
-    stored = write_table(train, data.output(TRAIN)).union(write_table(test, data.output(TEST)))
+    stored = write_table(keyed_split(data.ratings), data.output("ratings"), partition_by="split")
     return stored.drop("load_date")
 
 

@@ -97,4 +97,4 @@ def tag_topics(spark: SparkSession, data_dir: str, output_dir: str | None = None
     leading_tags = F.sort_array(F.collect_list(F.struct("pos", "tag")))["tag"].alias("leading_tags")
     labels = write_table(topics.tags, data.output("topic_tags")).groupBy("topic").agg(leading_tags)
     mixes = write_table(topics.items, data.output("item_topics"))
-    return mixes.join(F.broadcast(labels), "topic").select(*mixes.columns, "leading_tags")
+    return mixes.join(F.broadcast(labels), "topic", "left").select(*mixes.columns, "leading_tags")

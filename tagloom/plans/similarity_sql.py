@@ -13,7 +13,8 @@ def _spelled_alike(lengths: str, close_enough: str) -> str:
     compared AS (
         SELECT a.tag AS src, b.tag AS dst,
                if(strlen(src || dst) = length(src || dst), '',
-                  array_to_string(list_distinct(regexp_extract_all(src || dst, '.')), '')) AS letters
+                  array_to_string(list_distinct(regexp_extract_all(src || dst, '.')), ''))
+                   AS letters
         FROM tags a JOIN tags b ON {lengths}
         WHERE (length(a.tag), a.tag) > (length(b.tag), b.tag)
     ),

@@ -8,7 +8,7 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagloom.tuning import PARTITIONS
+from tagloom.tuning import shuffle_width
 
 _PARTED_FILE = r"/file_name=([^/]+)/[^/]+$"
 
@@ -29,7 +29,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def restore_files(archive: DataFrame, folder: str) -> str:
     """Write an archive table of ``line_id, file_name, line`` out as the files it was made from."""
     (
-        archive.repartitionByRange(PARTITIONS.of(archive), "file_name", "line_id")
+        archive.repartitionByRange(shuffle_width(archive.sparkSession), "file_name", "line_id")
         .sortWithinPartitions("file_name", "line_id")
         .select("file_name", "line")
         .write.mode("append")

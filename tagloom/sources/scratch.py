@@ -37,9 +37,10 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return files.join(parent, f"{label}-{uuid.uuid4().hex}")
 
 
-def write_table(rows: DataFrame, folder: str) -> DataFrame:
-    """Write a Parquet table, replacing an earlier one, and return a scan of it."""
-    rows.write.mode("overwrite").parquet(folder)
+def write_table(rows: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:
+    """Write a Parquet table, replacing all of an earlier one, and return a scan of it."""
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.parquet(folder, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
@@ -10,6 +11,9 @@ from tagloom.session import overridden
 from tagloom.sources import files
 from tagloom.sources.lines import named_lines
 from tagloom.sources.scratch import scratch_scope
+from tagloom.tuning import SHUFFLE_PARTITIONS, shuffle_width
+
+_starting = Lock()
 
 
 class StreamJob(ABC):
@@ -52,8 +56,13 @@ class StreamJob(ABC):
         return files.join(self._output_dir, *names)
 
     def _start(self, **trigger: str | bool) -> list[StreamingQuery]:
-        # No result here waits for a watermark, so old state can as well go with the next data.
-        with overridden(self.spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
+        settings = {
+            # No result here waits for a watermark, so old state can as well go with the next data.
+            "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+            SHUFFLE_PARTITIONS: str(shuffle_width(self.spark)),
+        }
+        # A query copies the session's settings as it starts.
+        with _starting, overridden(self.spark, settings):
             return [
                 writer.trigger(**trigger).start(checkpointLocation=self.folder("checkpoints", name))
                 for name, writer in self.writers().items()

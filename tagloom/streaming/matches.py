@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tagloom.functions.calendar import ON_TIME_WATERMARK, is_on_time
 from tagloom.operators.ratings import usable_ratings
+from tagloom.operators.skew import count_copies_locally
 from tagloom.sources import files
 from tagloom.sources.tables import RATINGS_SCHEMA, TAG_EVENTS_SCHEMA
 from tagloom.streaming.job import StreamJob
@@ -63,16 +64,20 @@ class TagRatingMatches(StreamJob):
         interval = F.expr(f"INTERVAL {gap} SECONDS")
         in_range = ratings.rating_time.between(tags.tag_time - interval, tags.tag_time + interval)
         same_key = [tags[key] == ratings[key] for key in ("user_id", "item_id", "slot")]
-        return tags.join(ratings, [*same_key, in_range]).select(
-            tags.user_id, tags.item_id, "tag", "tag_ts", "rating", "rating_ts"
+        return (
+            tags.join(ratings, [*same_key, in_range])
+            .withColumn("tag_copy", F.explode(F.sequence(F.lit(1), "tag_copies")))
+            .withColumn("rating_copy", F.explode(F.sequence(F.lit(1), "rating_copies")))
+            .select(tags.user_id, tags.item_id, "tag", "tag_ts", "rating", "rating_ts")
         )
 
 
 def _timed(events: DataFrame, value: str) -> DataFrame:
-    """The on-time rows with their time as ``<value>_ts`` and, watermarked, as ``<value>_time``."""
+    """On-time rows with ``<value>_copies``, ``<value>_ts`` and a watermarked ``<value>_time``."""
+    on_time = events.where(is_on_time()).select("user_id", "item_id", value, "ts")
     return (
-        events.where(is_on_time())
-        .select("user_id", "item_id", value, F.col("ts").alias(f"{value}_ts"))
-        .withColumn(f"{value}_time", F.timestamp_seconds(f"{value}_ts"))
+        count_copies_locally(on_time, f"{value}_copies")
+        .withColumn(f"{value}_time", F.timestamp_seconds("ts"))
+        .withColumnRenamed("ts", f"{value}_ts")
         .withWatermark(f"{value}_time", ON_TIME_WATERMARK)
     )

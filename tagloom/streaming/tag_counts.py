@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tagloom.functions.calendar import ON_TIME_WATERMARK, SECONDS_PER_DAY, event_week, is_on_time
 from tagloom.operators.cleaning import clean_tags
+from tagloom.operators.skew import count_copies_locally
 from tagloom.sources.feeds import TAGS
 from tagloom.sources.tables import TAG_EVENTS_SCHEMA
 from tagloom.sources.upserts import UpsertTable, latest
@@ -25,7 +26,12 @@ class ItemTagCounts(StreamJob):
     """
 
     def __init__(
-        self, spark: SparkSession, inbox: str, output_dir: str, stop_words: DataFrame, **options: int
+        self,
+        spark: SparkSession,
+        inbox: str,
+        output_dir: str,
+        stop_words: DataFrame,
+        **options: int,
     ):
         super().__init__(spark, output_dir, **options)
         self._inbox = inbox
@@ -54,7 +60,12 @@ class WeeklyTagCounts(StreamJob):
     """
 
     def __init__(
-        self, spark: SparkSession, inbox: str, output_dir: str, stop_words: DataFrame, **options: int
+        self,
+        spark: SparkSession,
+        inbox: str,
+        output_dir: str,
+        stop_words: DataFrame,
+        **options: int,
     ):
         super().__init__(spark, output_dir, **options)
         self._inbox = inbox
@@ -68,7 +79,7 @@ class WeeklyTagCounts(StreamJob):
 
     def writers(self) -> dict[str, DataStreamWriter]:
         events = self._arriving_rows(self._inbox, TAG_EVENTS_SCHEMA)
-        counts = self._weekly_counts(events.where(is_on_time()))
+        counts = self._weekly_counts(count_copies_locally(events.where(is_on_time()), "copies"))
         off_time = events.where(~is_on_time()).writeStream.format("parquet")
         return {
             "weekly_counts": self._each_batch(counts, self._apply).outputMode("update"),

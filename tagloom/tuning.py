@@ -2,7 +2,9 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 @dataclass(frozen=True)
@@ -17,8 +19,6 @@ class Setting:
         return int(rows.sparkSession.conf.get(self.key, str(self.default)))
 
 
-PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)
-
 # A key with more rows than this is never shuffled to one task.
 HOT_KEY_ROWS = Setting("spark.tagloom.hotKeyRows", 50_000)
 
@@ -29,7 +29,7 @@ MAX_HOT_KEYS = Setting("spark.tagloom.maxHotKeys", 100_000)
 BROADCAST_BYTES = Setting("spark.tagloom.broadcastBytes", 64 * 2**20)
 
 # Rows from each side in one tile of a many-to-many join.
-TILE_ROWS = Setting("spark.tagloom.tileRows", 1024)
+TILE_ROWS = Setting("spark.tagloom.tileRows", 512)
 
 # Similarity searches compare everything within a group up to this size, and prune larger groups.
 CROWD_SIZE = Setting("spark.tagloom.crowdSize", 128)
@@ -39,3 +39,21 @@ CELL_VECTORS = Setting("spark.tagloom.cellVectors", 1024)
 
 # Ratings that one task may hold in memory while a factor model is fitted.
 BLOCK_RATINGS = Setting("spark.tagloom.blockRatings", 20_000_000)
+
+
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of partitions for shuffles that adaptive execution must not, or cannot, resize.
+
+    It is the session's own number. If none is set, a local session gets one partition per core.
+    """
+    if configured := spark.conf.get(SHUFFLE_PARTITIONS, None):
+        return int(configured)
+    context = spark.sparkContext
+    if context.master.startswith("local"):
+        return context.defaultParallelism
+    return max(context.defaultParallelism, int(spark.conf.get(SHUFFLE_PARTITIONS)))
+
+
+def at_full_width(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Partition by the keys for a step whose work is far greater than its input suggests."""
+    return rows.repartition(shuffle_width(rows.sparkSession), *keys)

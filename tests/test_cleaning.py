@@ -1,6 +1,11 @@
 import pytest
 
-from tagloom.operators.cleaning import clean_tags, phrase_or_words, stop_term_hits
+from tagloom.operators.cleaning import (
+    MAX_LITERAL_STOP_WORDS,
+    clean_tags,
+    phrase_or_words,
+    stop_term_hits,
+)
 from tagloom.operators.vocabulary import corpus_stats, count_item_tags
 from tests.support import assert_same_rows, frame, tuples
 
@@ -56,6 +61,14 @@ def test_a_pasted_text_is_cleaned_to_its_end(spark, stop_words):
     assert_same_rows(counts, [(1, "fog", 50_000), (1, "x" * 200_000, 1)])
 
 
+def test_a_very_long_stop_list_is_used_in_full(spark):
+    words = [(f"w{n}",) for n in range(MAX_LITERAL_STOP_WORDS + 10)]
+    stop_words = frame(spark, [(None,), *words, *words], "word string")
+    events = frame(spark, [(1, words[-1][0]), (2, "fog")], EVENTS)
+    assert tuples(clean_tags(events, stop_words).select("tag")) == [("fog",)]
+    assert tuples(stop_term_hits(events, stop_words)) == [(*words[-1], 1, 1, 1)]
+
+
 def test_phrase_length_is_a_parameter(spark, stop_words):
     events = frame(spark, [(1, "the dark sea")], EVENTS)
     terms = clean_tags(events, stop_words, max_phrase_tokens=2).select("tag")

@@ -147,9 +147,8 @@ def test_command_line_runs_jobs_and_queries(spark, small_tables, tmp_path, monke
     assert tuples(spark.read.parquet(f"{tmp_path}/tags/table").select("tag")) == [("a, b",)]
 
     cli.main(f"query keyed_rating_split --data {small_tables} --output {tmp_path}/split".split())
-    train, test, result = [
-        spark.read.parquet(f"{tmp_path}/split/{name}") for name in ("train", "test", "result")
-    ]
+    folders = ("ratings/split=train", "ratings/split=test", "result")
+    train, test, result = [spark.read.parquet(f"{tmp_path}/split/{name}") for name in folders]
     assert "load_date" in train.columns
     assert train.count() + test.count() == result.count() > 0
 

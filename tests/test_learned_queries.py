@@ -274,7 +274,8 @@ def test_approx_weight_quantiles(result, weights):
 
 def test_approx_similarity_edges(result, sql):
     exact = sql(similarity_sql.TAG_SIMILARITY_EDGES)
-    assert_same_rows(rows_of(result), rows_of(exact.merge(result[["src", "dst"]].drop_duplicates())))
+    found = exact.merge(result[["src", "dst"]].drop_duplicates())
+    assert_same_rows(rows_of(result), rows_of(found))
     assert (result.sim < 0.8).sum() >= 0.95 * (exact.sim < 0.8).sum()
 
 

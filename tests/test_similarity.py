@@ -97,8 +97,8 @@ def test_edges_equal_all_pairs(spark, tiny_limits, postings, item_tags, threshol
         assert_same_rows(graph.edges(), expected)
 
     all_edges = frame(spark, expected, "src string, dst string, sim double")
-    strongest = [strongest_edges(edges).drop("n_edges") for edges in (graph.merge_edges(), all_edges)]
-    assert_same_rows(strongest[0], tuples(strongest[1]))
+    strongest = tuples(strongest_edges(all_edges).drop("n_edges"))
+    assert_same_rows(strongest_edges(graph.merge_edges()).drop("n_edges"), strongest)
 
 
 def test_merging_a_crowded_item_needs_one_edge_per_tag(spark):

@@ -15,6 +15,7 @@ from tests.support import assert_same_rows, frame, tuples, write_lines, write_pa
 
 LINES = "file_name string, line string"
 COUNTS = "name string, n bigint"
+AWKWARD_TEXT = st.text(':%3A25"\\ \n\r\ufeffé')
 
 
 def test_strict_integers_and_numbers(spark):
@@ -69,7 +70,7 @@ def test_stop_words_come_from_a_file_or_from_spark(spark, tmp_path):
 
 
 @settings(max_examples=4, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.tuples(st.text(':%3A25"\\ \n\r\ufeffé'), st.text(), st.floats(0, 1)), min_size=60))
+@given(st.lists(st.tuples(AWKWARD_TEXT, st.text(), st.floats(0, 1)), min_size=60))
 def test_exchange_files_read_back_unchanged(spark, tmp_path_factory, edges):
     layout = exchange.SIMILARITY_EDGES
     edges = [("\ufeff:", "null", 1e-300), *edges]

@@ -40,7 +40,11 @@ def misspelled(rng: random.Random, text: str) -> str:
 
 def test_fuzzy_examples(spark):
     tags = "zombies zombie good god café cafe dream drama superheroes superhero form from".split()
-    expected = [("zombies", "zombie", 1, 6 / 7), ("good", "god", 1, 0.75), ("café", "cafe", 1, 0.75)]
+    expected = [
+        ("zombies", "zombie", 1, 6 / 7),
+        ("good", "god", 1, 0.75),
+        ("café", "cafe", 1, 0.75),
+    ]
     assert_same_rows(fuzzy_pairs(tag_frame(spark, [*tags, "good", "", None])), expected)
 
 
