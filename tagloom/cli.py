@@ -3,6 +3,8 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import fields
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -12,19 +14,26 @@ from tagloom.jobs.ingest import ingest_files
 from tagloom.jobs.rating_split import DEFAULT_SHARES, split_rating_files
 from tagloom.jobs.rmse_curves import build_rmse_curves
 from tagloom.jobs.tag_profiles import build_tag_profiles
-from tagloom.operators.factorization import settings_grid
+from tagloom.operators.factorization import FactorModel, settings_grid
 from tagloom.operators.similarity import DEFAULT_THRESHOLD
 from tagloom.operators.tuning_logs import CHARTED_REG_PARAMS
 from tagloom.parallel import DEFAULT_PARALLELISM
 from tagloom.plans.directory import all_queries, run_query
 from tagloom.session import build_session
 from tagloom.sources import files
+from tagloom.sources.exchange import ITEM_TAGS
 from tagloom.sources.feeds import FEEDS
 from tagloom.sources.lines import read_stop_words
 from tagloom.sources.scratch import scratch_scope, write_table
+from tagloom.streaming.job import StreamJob
+from tagloom.streaming.matches import TagRatingMatches
+from tagloom.streaming.ratings import CurrentRatings, PredictionError, UserTagWeights
+from tagloom.streaming.tag_counts import ItemTagCounts, WeeklyTagCounts
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
+_STOP_WORDS_HELP = "file of one word per line (default: Spark's English list)"
+
 
 def _tag_profiles(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build merged tags, item tag counts and user tag profiles from raw files."""
@@ -59,53 +68,109 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     write_table(rows, files.join(args.output, "result"))
 
 
+def _stream(job_type: type[StreamJob], spark: SparkSession, args: argparse.Namespace) -> None:
+    """Build a streaming job from the options that are named like its fields, and run it."""
+    readers = {
+        "stop_words": read_stop_words,
+        "item_tags": ITEM_TAGS.read,
+        "model": FactorModel.load,
+    }
+    options = {
+        name: readers[name](spark, value) if name in readers else value
+        for name, value in vars(args).items()
+        if name in {field.name for field in fields(job_type)}
+    }
+    job = job_type(spark, output_dir=args.output, **options)
+    if args.every:
+        job.start(args.every)
+        spark.streams.awaitAnyTermination()
+    else:
+        job.catch_up()
+
+
+def _setting(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"expected KEY=VALUE, not {text!r}")
+    return key, value
+
+
 def _describe_queries() -> str:
     lines = [f"  {name}\n      {query.__doc__}" for name, query in sorted(all_queries().items())]
     return "queries:\n" + "\n".join(lines)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The command line. The parsed arguments carry the chosen ``Command`` as ``run``."""
-    parser = argparse.ArgumentParser(prog="tagloom", description=__doc__)
-    parser.add_argument("--master", help="Spark master URL, unless spark-submit supplies it")
-    parser.add_argument(
-        "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
-    )
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+def _add_command(
+    commands: argparse.Action, name: str, run: Command, summary: str = "", **paths: str
+) -> argparse.ArgumentParser:
+    """Add a command with a required option for each of its input paths and for its output."""
+    summary = summary or run.__doc__
+    sub = commands.add_parser(name, help=summary, description=summary)
+    for option, meaning in {**paths, "output": "folder to write to"}.items():
+        sub.add_argument(f"--{option.replace('_', '-')}", required=True, help=meaning)
+    sub.set_defaults(run=run)
+    return sub
 
-    def command(name: str, run: Command, **paths: str) -> argparse.ArgumentParser:
-        sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        for option, meaning in {**paths, "output": "folder to write to"}.items():
-            sub.add_argument(f"--{option}", required=True, help=meaning)
-        sub.set_defaults(run=run)
-        return sub
 
+def _add_batch_commands(commands: argparse.Action) -> None:
     ratings = "file or folder of user::item::rating lines"
     tags = "file or folder of user,item,tag,ts lines"
 
-    sub = command("tag-profiles", _tag_profiles, tags=tags, ratings=ratings)
-    sub.add_argument("--stop-words", help="one word per line (default: Spark's English list)")
+    sub = _add_command(commands, "tag-profiles", _tag_profiles, tags=tags, ratings=ratings)
+    sub.add_argument("--stop-words", help=_STOP_WORDS_HELP)
     sub.add_argument("--threshold", type=float, default=DEFAULT_THRESHOLD)
 
-    sub = command("split-ratings", _split_ratings, ratings=ratings)
+    sub = _add_command(commands, "split-ratings", _split_ratings, ratings=ratings)
     sub.add_argument("--shares", type=float, nargs=2, default=DEFAULT_SHARES)
     sub.add_argument("--seed", type=int, default=DEFAULT_SEED)
 
-    sub = command("search-grid", _search_grid, ratings=ratings)
+    sub = _add_command(commands, "search-grid", _search_grid, ratings=ratings)
     sub.add_argument("--ranks", type=int, nargs="+", default=DEFAULT_RANKS)
     sub.add_argument("--reg-params", type=float, nargs="+", default=DEFAULT_REG_PARAMS)
     sub.add_argument("--seed", type=int, default=DEFAULT_SEED, help="seed of the split")
     sub.add_argument("--parallelism", type=int, default=DEFAULT_PARALLELISM, help="fits at a time")
 
-    sub = command("rmse-curves", _rmse_curves, logs="file or folder of tuning logs")
+    sub = _add_command(commands, "rmse-curves", _rmse_curves, logs="file or folder of tuning logs")
     sub.add_argument("--reg-params", type=float, nargs="+", default=CHARTED_REG_PARAMS)
 
-    sub = command("ingest", _ingest, input="file or folder of raw lines")
+    sub = _add_command(commands, "ingest", _ingest, input="file or folder of raw lines")
     sub.add_argument("feed", choices=sorted(FEEDS))
 
-    sub = command("query", _query, data="folder of NAME.parquet tables")
+    sub = _add_command(commands, "query", _query, data="folder of NAME.parquet tables")
     sub.add_argument("name", choices=sorted(all_queries()), metavar="NAME")
     sub.epilog, sub.formatter_class = _describe_queries(), argparse.RawDescriptionHelpFormatter
+
+
+def _add_stream_commands(commands: argparse.Action) -> None:
+    def add(name: str, job_type: type[StreamJob], **paths: str) -> argparse.ArgumentParser:
+        summary = job_type.__doc__.splitlines()[0]
+        sub = _add_command(commands, f"stream-{name}", partial(_stream, job_type), summary, **paths)
+        sub.add_argument("--every", help="keep running, e.g. '1 minute' (default: catch up, stop)")
+        sub.add_argument("--max-files-per-batch", type=int, default=job_type.max_files_per_batch)
+        return sub
+
+    ratings, tags = "folder of Parquet ratings", "folder of Parquet tag events"
+    for sub in (
+        add("item-tags", ItemTagCounts, inbox="folder of raw tag files"),
+        add("weekly-tags", WeeklyTagCounts, inbox=tags),
+    ):
+        sub.add_argument("--stop-words", help=_STOP_WORDS_HELP)
+    add("current-ratings", CurrentRatings, inbox=ratings)
+    add("user-tags", UserTagWeights, inbox=ratings, item_tags="folder of item::tag::freq lines")
+    add("prediction-error", PredictionError, inbox=ratings, model="folder of a stored model")
+    add("matches", TagRatingMatches, tags_inbox=tags, ratings_inbox=ratings)
+
+
+def build_parser() -> argparse.ArgumentParser:
+    """The command line. The parsed arguments carry the chosen ``Command`` as ``run``."""
+    parser = argparse.ArgumentParser(prog="tagloom", description=__doc__)
+    parser.add_argument("--master", help="Spark master URL, unless spark-submit supplies it")
+    parser.add_argument(
+        "--conf", type=_setting, action="append", default=[], help="a Spark setting as KEY=VALUE"
+    )
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    _add_batch_commands(commands)
+    _add_stream_commands(commands)
     return parser
 
 
@@ -114,7 +179,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tagloom").setLevel(logging.INFO)
-    settings = dict(setting.split("=", 1) for setting in args.conf)
-    spark = build_session(master=args.master, settings=settings)
+    spark = build_session(master=args.master, settings=dict(args.conf))
     with scratch_scope(spark):
         args.run(spark, args)

@@ -54,8 +54,9 @@ class SimilarityStore:
 
     def publish(self, release: str) -> DataFrame:
         """Write the edges of the current state to ``edges/<release>`` and return them."""
+        self.item_tags.compact()
         with scratch_scope(self._spark):
-            graph = SimilarityGraph(materialize(self.item_tags.read()), self._threshold)
+            graph = SimilarityGraph(self.item_tags.read(), self._threshold)
             return write_table(graph.edges(), self._edges_folder(release))
 
     def published(self, release: str) -> DataFrame:
@@ -147,7 +148,7 @@ def mapping_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 class MappingStore:
-    """The published tag mapping. A release stores only its changes, a delete as a null entry."""
+    """The published tag mapping. A release is applied as its changes, a delete as a null entry."""
 
     def __init__(self, spark: SparkSession, folder: str):
         fold = latest(["tag"], ["canonical_tag"])
@@ -162,4 +163,5 @@ class MappingStore:
         previous = self.read(before=release)
         changes = mapping_changes(previous, mapping)
         self._entries.upsert(release, changes.withColumnRenamed("new_canonical", "canonical_tag"))
+        self._entries.compact()
         return mapping_changes(previous, self.read(before=release + 1))

@@ -49,6 +49,7 @@ def incremental_profile_refresh(
     for quarter, in_load in _quarterly_loads(arrivals, since=cutoff):
         ratings, occurrences = data.ratings.where(in_load), data.occurrences.where(in_load)
         store.apply(load_number(quarter), ratings, occurrences)
+    store.weights.compact()
     both = store.weights.read().join(old, ["user_id", "tag"], "left")
     return both.select("user_id", "tag", "old_weight", "weight")
 

@@ -17,41 +17,37 @@ from tagloom.streaming.tag_counts import ItemTagCounts, WeeklyTagCounts
 def stream_item_tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count and latest time of each item's tags, kept current as raw tag files arrive."""
     data = Catalogue(spark, data_dir)
-    inbox = new_folder(spark, "inbox")
-    job = ItemTagCounts(spark, inbox, new_folder(spark, "stream"), data.table("stop_words"))
-    return replay_files(job, data.table("tag_lines"), inbox)
+    job = ItemTagCounts(spark, stop_words=data.table("stop_words"), **_new_folders(spark, "inbox"))
+    return replay_files(job, data.table("tag_lines"))
 
 
 def stream_weekly_tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tag use per week of event time, without copies and late events."""
     data = Catalogue(spark, data_dir)
-    inbox = new_folder(spark, "inbox")
-    job = WeeklyTagCounts(spark, inbox, new_folder(spark, "stream"), data.table("stop_words"))
-    return replay_tables(job, {inbox: data.table("tag_events")})
+    stop_words = data.table("stop_words")
+    job = WeeklyTagCounts(spark, stop_words=stop_words, **_new_folders(spark, "inbox"))
+    return replay_tables(job, {job.inbox: data.table("tag_events")})
 
 
 def stream_user_tag_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's tag weights, kept current as ratings arrive."""
     data = Catalogue(spark, data_dir)
-    inbox = new_folder(spark, "inbox")
-    job = UserTagWeights(spark, inbox, new_folder(spark, "stream"), data.item_tags)
-    return replay_tables(job, {inbox: data.table("ratings")})
+    job = UserTagWeights(spark, item_tags=data.item_tags, **_new_folders(spark, "inbox"))
+    return replay_tables(job, {job.inbox: data.table("ratings")})
 
 
 def stream_current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's current rating of each item, despite changes, copies and late rows."""
-    data = Catalogue(spark, data_dir)
-    inbox = new_folder(spark, "inbox")
-    job = CurrentRatings(spark, inbox, new_folder(spark, "stream"))
-    return replay_tables(job, {inbox: data.table("ratings")})
+    job = CurrentRatings(spark, **_new_folders(spark, "inbox"))
+    return replay_tables(job, {job.inbox: Catalogue(spark, data_dir).table("ratings")})
 
 
 def stream_tag_rating_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tags paired with the ratings that the same user gave the same item within an hour."""
     data = Catalogue(spark, data_dir)
-    tags, ratings = new_folder(spark, "inbox"), new_folder(spark, "inbox")
-    job = TagRatingMatches(spark, tags, ratings, new_folder(spark, "stream"))
-    return replay_tables(job, {tags: data.table("tag_events"), ratings: data.table("ratings")})
+    job = TagRatingMatches(spark, **_new_folders(spark, "tags_inbox", "ratings_inbox"))
+    tables = {job.tags_inbox: data.table("tag_events"), job.ratings_inbox: data.table("ratings")}
+    return replay_tables(job, tables)
 
 
 def stream_prediction_error(
@@ -60,6 +56,11 @@ def stream_prediction_error(
     """Daily coverage and error of the model from before the cutoff on the ratings after it."""
     data = Catalogue(spark, data_dir, output_dir)
     model = fit_factors(data.as_of(cutoff).ratings).save(data.output("model"))
-    inbox = new_folder(spark, "inbox")
-    job = PredictionError(spark, inbox, new_folder(spark, "stream"), model)
-    return replay_tables(job, {inbox: data.table("ratings").where(F.col("load_date") >= cutoff)})
+    job = PredictionError(spark, model=model, **_new_folders(spark, "inbox"))
+    later = data.table("ratings").where(F.col("load_date") >= cutoff)
+    return replay_tables(job, {job.inbox: later})
+
+
+def _new_folders(spark: SparkSession, *inboxes: str) -> dict[str, str]:
+    """A backfill must start from empty inboxes and without a checkpoint."""
+    return {name: new_folder(spark, name) for name in (*inboxes, "output_dir")}

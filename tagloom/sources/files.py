@@ -2,7 +2,9 @@
 
 import posixpath
 import time
-from contextlib import closing
+import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -50,7 +52,18 @@ def set_modified_now(spark: SparkSession, path: str) -> None:
     system.setTimes(location, time.time_ns() // 1_000_000, -1)
 
 
-def remove_tree(spark: SparkSession, folder: str) -> None:
-    """Delete a folder. Only for scratch folders that this run created."""
+def unused_path(parent: str, label: str) -> str:
+    """A path inside ``parent`` that nobody else has."""
+    return join(parent, f"{label}-{uuid.uuid4().hex}")
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Create a new folder inside ``parent``, and remove that folder after the block."""
+    folder = unused_path(parent, "temporary")
     system, location = _resolve(spark, folder)
-    system.delete(location, True)
+    system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        system.delete(location, True)

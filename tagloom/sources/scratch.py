@@ -3,7 +3,6 @@
 import atexit
 import shutil
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -33,8 +32,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path under the shared folder."""
-    parent = _scope_folder.get() or shared_folder(spark)
-    return files.join(parent, f"{label}-{uuid.uuid4().hex}")
+    return files.unused_path(_scope_folder.get() or shared_folder(spark), label)
 
 
 def write_table(rows: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:
@@ -56,10 +54,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Keep the block's intermediate tables in a new folder, and remove that folder afterwards."""
-    folder = new_folder(spark, "scope")
-    token = _scope_folder.set(folder)
-    try:
-        yield
-    finally:
-        _scope_folder.reset(token)
-        files.remove_tree(spark, folder)
+    with files.temporary_folder(spark, shared_folder(spark)) as folder:
+        token = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(token)

@@ -1,7 +1,7 @@
 """What all streaming jobs share: file sources, checkpoints and the two ways to run."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from dataclasses import KW_ONLY, dataclass
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,23 +11,25 @@ from tagloom.session import overridden
 from tagloom.sources import files
 from tagloom.sources.lines import named_lines
 from tagloom.sources.scratch import scratch_scope
+from tagloom.sources.upserts import UpsertTable
 from tagloom.tuning import SHUFFLE_PARTITIONS, shuffle_width
 
 _starting = Lock()
 
 
+@dataclass
 class StreamJob(ABC):
-    """Streaming queries that read inbox folders and keep results and checkpoints in one folder.
+    """Streaming queries that read inbox folders and keep results and checkpoints in ``output_dir``.
 
     Files must appear in an inbox atomically. ``max_files_per_batch`` bounds the work of one batch,
     which matters when a job starts on a backlog. Every sink is keyed by the batch number, so a
     batch that is repeated after a crash has no second effect.
     """
 
-    def __init__(self, spark: SparkSession, output_dir: str, max_files_per_batch: int = 1000):
-        self.spark = spark
-        self._output_dir = output_dir
-        self._max_files_per_batch = max_files_per_batch
+    spark: SparkSession
+    _: KW_ONLY
+    output_dir: str
+    max_files_per_batch: int = 1000
 
     @abstractmethod
     def writers(self) -> dict[str, DataStreamWriter]:
@@ -37,6 +39,10 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The stored result as of the last finished batch."""
 
+    def final_result(self) -> DataFrame:
+        """The result of a stopped job, rewritten first if that makes it cheaper to read."""
+        return self.result()
+
     def start(self, every: str = "1 minute") -> list[StreamingQuery]:
         """Run until the returned queries are stopped."""
         return self._start(processingTime=every)
@@ -53,9 +59,10 @@ class StreamJob(ABC):
 
     def folder(self, *names: str) -> str:
         """A path inside the job's output folder."""
-        return files.join(self._output_dir, *names)
+        return files.join(self.output_dir, *names)
 
     def _start(self, **trigger: str | bool) -> list[StreamingQuery]:
+        writers = self.writers()
         settings = {
             # No result here waits for a watermark, so old state can as well go with the next data.
             "spark.sql.streaming.noDataMicroBatches.enabled": "false",
@@ -65,7 +72,7 @@ class StreamJob(ABC):
         with _starting, overridden(self.spark, settings):
             return [
                 writer.trigger(**trigger).start(checkpointLocation=self.folder("checkpoints", name))
-                for name, writer in self.writers().items()
+                for name, writer in writers.items()
             ]
 
     def _arriving_rows(self, inbox: str, schema: str) -> DataFrame:
@@ -77,17 +84,35 @@ class StreamJob(ABC):
     def _reader(self, inbox: str) -> DataStreamReader:
         files.make_folder(self.spark, inbox)
         return self.spark.readStream.options(
-            recursiveFileLookup=True, maxFilesPerTrigger=self._max_files_per_batch
+            recursiveFileLookup=True, maxFilesPerTrigger=self.max_files_per_batch
         )
 
-    def _each_batch(
-        self, stream: DataFrame, apply: Callable[[DataFrame, int], None]
-    ) -> DataStreamWriter:
-        """Hand each batch and its number to ``apply``, cleaning up intermediate tables after it."""
 
+@dataclass(kw_only=True)
+class UpsertJob(StreamJob):
+    """A job that merges each batch from one ``inbox`` into a table."""
+
+    inbox: str
+
+    @abstractmethod
+    def table(self) -> UpsertTable:
+        """The stored table."""
+
+    @abstractmethod
+    def _apply(self, batch: DataFrame, number: int) -> None:
+        """Merge one batch into the table."""
+
+    def result(self) -> DataFrame:
+        return self.table().read()
+
+    def final_result(self) -> DataFrame:
+        self.table().compact()
+        return self.result()
+
+    def _upserting(self, stream: DataFrame) -> DataStreamWriter:
         def apply_in_scope(batch: DataFrame, number: int) -> None:
             with scratch_scope(self.spark):
-                apply(batch, number)
+                self._apply(batch, number)
 
         return stream.writeStream.foreachBatch(apply_in_scope)
 

@@ -1,6 +1,8 @@
 """Pairing tags with the ratings that were given at about the same time."""
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -16,30 +18,22 @@ _MATCHES_SCHEMA = (
 )
 
 
+@dataclass(kw_only=True)
 class TagRatingMatches(StreamJob):
-    """Appends to ``matches`` every tag and rating of one user and item within ``max_gap`` seconds.
+    """Append every pair of a tag and a rating that one user gave one item close in time.
 
-    Each stream must arrive in ``load_date`` order, and only its on-time rows count. Either stream
-    may run ahead: rows wait in the join's state until the slower one has passed them.
+    Close means within ``max_gap`` seconds. Each stream must arrive in ``load_date`` order, and only
+    its on-time rows count. Either stream may run ahead: rows wait in the join's state until the
+    slower one has passed them.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        tags_inbox: str,
-        ratings_inbox: str,
-        output_dir: str,
-        max_gap: int = 3600,
-        **options: int,
-    ):
-        super().__init__(spark, output_dir, **options)
-        self._tags_inbox = tags_inbox
-        self._ratings_inbox = ratings_inbox
-        self._max_gap = max_gap
+    tags_inbox: str
+    ratings_inbox: str
+    max_gap: int = 3600
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        tags = self._arriving_rows(self._tags_inbox, TAG_EVENTS_SCHEMA)
-        ratings = self._arriving_rows(self._ratings_inbox, RATINGS_SCHEMA)
+        tags = self._arriving_rows(self.tags_inbox, TAG_EVENTS_SCHEMA)
+        ratings = self._arriving_rows(self.ratings_inbox, RATINGS_SCHEMA)
         matches = self._match(
             _timed(tags.dropna(subset=["user_id", "item_id", "tag"]), "tag"),
             _timed(usable_ratings(ratings), "rating"),
@@ -56,7 +50,7 @@ class TagRatingMatches(StreamJob):
 
         A tag is offered in the at most two slots that its time range touches.
         """
-        gap, width = self._max_gap, 2 * self._max_gap + 1
+        gap, width = self.max_gap, 2 * self.max_gap + 1
         first, last = [F.floor((F.col("tag_ts") + shift) / width) for shift in (-gap, gap)]
         tags = tags.withColumn("slot", F.explode(F.sequence(first, last)))
         ratings = ratings.withColumn("slot", F.floor(F.col("rating_ts") / width))

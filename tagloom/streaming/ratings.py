@@ -5,8 +5,9 @@ batch is reduced by the batch operators and merged in. Unusable rows go to ``qua
 """
 
 from abc import abstractmethod
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -16,79 +17,67 @@ from tagloom.operators.profiles import user_tag_weights
 from tagloom.operators.ratings import RatingRows, current_ratings, is_usable, usable_ratings
 from tagloom.sources.tables import RATINGS_SCHEMA
 from tagloom.sources.upserts import UpsertTable, summing
-from tagloom.streaming.job import StreamJob
+from tagloom.streaming.job import UpsertJob
 
 
-class _RatingStream(StreamJob):
-    table: UpsertTable
-
-    def __init__(self, spark: SparkSession, inbox: str, output_dir: str, **options: int):
-        super().__init__(spark, output_dir, **options)
-        self._inbox = inbox
-
+class _RatingJob(UpsertJob):
     def writers(self) -> dict[str, DataStreamWriter]:
-        ratings = self._arriving_rows(self._inbox, RATINGS_SCHEMA)
-        return {"ratings": self._each_batch(ratings, self._apply)}
-
-    def result(self) -> DataFrame:
-        return self.table.read()
+        return {"ratings": self._upserting(self._arriving_rows(self.inbox, RATINGS_SCHEMA))}
 
-    def _apply(self, ratings: DataFrame, number: int) -> None:
-        self._quarantine(ratings.where(~is_usable()), number)
-        self.table.upsert(number, self._changes(usable_ratings(ratings)))
+    def _apply(self, batch: DataFrame, number: int) -> None:
+        self._quarantine(batch.where(~is_usable()), number)
+        self.table().upsert(number, self._changes(usable_ratings(batch)))
 
     @abstractmethod
     def _changes(self, ratings: DataFrame) -> DataFrame:
         """What a batch of usable ratings contributes to the table."""
 
 
-class CurrentRatings(_RatingStream):
-    """Each user's current rating of each item. An older rating that arrives late never wins."""
+class CurrentRatings(_RatingJob):
+    """Keep each user's current rating of each item. An older rating that comes late never wins."""
 
-    def __init__(self, spark: SparkSession, inbox: str, output_dir: str, **options: int):
-        super().__init__(spark, inbox, output_dir, **options)
-        self.table = UpsertTable(spark, self.folder("current"), RATINGS_SCHEMA, current_ratings)
+    def table(self) -> UpsertTable:
+        return UpsertTable(self.spark, self.folder("current"), RATINGS_SCHEMA, current_ratings)
 
     def _changes(self, ratings: DataFrame) -> DataFrame:
         return current_ratings(ratings)
 
 
-class UserTagWeights(_RatingStream):
-    """Every user's tag weights under fixed ``item_tags``, with the ratings that contributed."""
+@dataclass(kw_only=True)
+class UserTagWeights(_RatingJob):
+    """Keep every user's tag weights current, under fixed item tag counts."""
+
+    item_tags: DataFrame
 
-    def __init__(
-        self, spark: SparkSession, inbox: str, output_dir: str, item_tags: DataFrame, **options: int
-    ):
-        super().__init__(spark, inbox, output_dir, **options)
-        self._item_tags = item_tags
-        self.table = UpsertTable(
-            spark,
+    def table(self) -> UpsertTable:
+        return UpsertTable(
+            self.spark,
             self.folder("weights"),
             "user_id bigint, tag string, weight double, n_ratings bigint",
             summing(["user_id", "tag"], ["weight", "n_ratings"]),
         )
 
     def _changes(self, ratings: DataFrame) -> DataFrame:
-        return user_tag_weights(ratings, self._item_tags)
+        return user_tag_weights(ratings, self.item_tags)
+
 
+@dataclass(kw_only=True)
+class PredictionError(_RatingJob):
+    """Track a fixed model's coverage and error per load date, to show when it needs refitting."""
 
-class PredictionError(_RatingStream):
-    """A fixed model's coverage and error per load date, to show when it needs refitting."""
+    model: FactorModel
 
-    def __init__(
-        self, spark: SparkSession, inbox: str, output_dir: str, model: FactorModel, **options: int
-    ):
-        super().__init__(spark, inbox, output_dir, **options)
-        self._model = model
-        self.table = UpsertTable(
-            spark,
+    def table(self) -> UpsertTable:
+        return UpsertTable(
+            self.spark,
             self.folder("daily_errors"),
             "load_date date, n_rows bigint, n_scored bigint, baseline_sse double, sse double",
             summing(["load_date"], ["n_rows", "n_scored", "baseline_sse", "sse"]),
         )
 
     def result(self) -> DataFrame:
-        return self.table.read().select(
+        sums = self.table().read()
+        return sums.select(
             "load_date",
             "n_rows",
             "n_scored",
@@ -97,7 +86,7 @@ class PredictionError(_RatingStream):
         )
 
     def _changes(self, ratings: DataFrame) -> DataFrame:
-        scored = self._model.predict(RatingRows(ratings), keep_unknown=True)
+        scored = self.model.predict(RatingRows(ratings), keep_unknown=True)
         return scored.groupBy("load_date").agg(
             F.count("*").alias("n_rows"),
             F.count("prediction").alias("n_scored"),

@@ -4,7 +4,6 @@ After each delivery the job is started from its checkpoint, catches up and stops
 """
 
 import time
-import uuid
 from collections.abc import Mapping
 from datetime import timedelta
 from functools import reduce
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 from tagloom.functions.hashing import band_of
 from tagloom.sources import files
 from tagloom.sources.lines import restore_files
-from tagloom.streaming.job import StreamJob
+from tagloom.streaming.job import StreamJob, UpsertJob
 
 DEFAULT_DELIVERIES = 3
 
@@ -31,17 +30,18 @@ def replay_tables(
         for inbox, table in tables_by_inbox.items():
             _deliver_in_date_order(table.where(in_span), inbox)
         job.catch_up()
-    return job.result()
+    return job.final_result()
 
 
 def replay_files(
-    job: StreamJob, archive: DataFrame, inbox: str, deliveries: int = DEFAULT_DELIVERIES
+    job: UpsertJob, archive: DataFrame, deliveries: int = DEFAULT_DELIVERIES
 ) -> DataFrame:
     """Deliver every file of a line archive, a share at a time, and return the job's result."""
     for delivery in range(deliveries):
-        restore_files(archive.where(band_of(F.lit(deliveries), "file_name") == delivery), inbox)
+        share = archive.where(band_of(F.lit(deliveries), "file_name") == delivery)
+        restore_files(share, job.inbox)
         job.catch_up()
-    return job.result()
+    return job.final_result()
 
 
 def _date_spans(tables: list[DataFrame], n_spans: int) -> list[Column]:
@@ -64,7 +64,7 @@ def _deliver_in_date_order(rows: DataFrame, inbox: str) -> None:
     A file source takes the oldest files first. Watermarks then hold whatever the batch size.
     """
     spark = rows.sparkSession
-    folder = files.join(inbox, f"delivery-{uuid.uuid4().hex}")
+    folder = files.unused_path(inbox, "delivery")
     rows.repartitionByRange("load_date", F.xxhash64(*rows.columns)).write.parquet(folder)
     for name in files.list_names(spark, folder):
         time.sleep(_CLOCK_TICK_SECONDS)

@@ -1,6 +1,8 @@
 """Tag counts that follow the arriving tags."""
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -10,7 +12,7 @@ from tagloom.operators.skew import count_copies_locally
 from tagloom.sources.feeds import TAGS
 from tagloom.sources.tables import TAG_EVENTS_SCHEMA
 from tagloom.sources.upserts import UpsertTable, latest
-from tagloom.streaming.job import StreamJob
+from tagloom.streaming.job import UpsertJob
 
 
 def _fold_item_tags(rows: DataFrame) -> DataFrame:
@@ -19,82 +21,63 @@ def _fold_item_tags(rows: DataFrame) -> DataFrame:
     )
 
 
-class ItemTagCounts(StreamJob):
-    """The count and latest time of each item's tags, from raw tag files in any order.
+@dataclass(kw_only=True)
+class ItemTagCounts(UpsertJob):
+    """Keep the count and latest time of each item's tags, from raw tag files in any order.
 
-    The counts never expire, so they live in the table ``item_tags`` and not in streaming state.
+    The counts never expire, so they live in the table and not in streaming state. Rejected lines
+    go to ``quarantine``.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        inbox: str,
-        output_dir: str,
-        stop_words: DataFrame,
-        **options: int,
-    ):
-        super().__init__(spark, output_dir, **options)
-        self._inbox = inbox
-        self._stop_words = stop_words
+    stop_words: DataFrame
+
+    def table(self) -> UpsertTable:
         schema = "item_id bigint, tag string, freq bigint, last_ts bigint"
-        self.table = UpsertTable(spark, self.folder("item_tags"), schema, _fold_item_tags)
+        return UpsertTable(self.spark, self.folder("item_tags"), schema, _fold_item_tags)
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        return {"item_tags": self._each_batch(self._arriving_lines(self._inbox), self._apply)}
-
-    def result(self) -> DataFrame:
-        return self.table.read()
+        return {"item_tags": self._upserting(self._arriving_lines(self.inbox))}
 
-    def _apply(self, lines: DataFrame, number: int) -> None:
-        self._quarantine(TAGS.rejected(lines), number)
-        occurrences = clean_tags(TAGS.accepted(lines), self._stop_words)
+    def _apply(self, batch: DataFrame, number: int) -> None:
+        self._quarantine(TAGS.rejected(batch), number)
+        occurrences = clean_tags(TAGS.accepted(batch), self.stop_words)
         singles = occurrences.withColumns({"freq": F.lit(1), "last_ts": F.col("ts")})
-        self.table.upsert(number, _fold_item_tags(singles))
+        self.table().upsert(number, _fold_item_tags(singles))
 
 
-class WeeklyTagCounts(StreamJob):
-    """Occurrences and distinct items per tag and week of event time.
+@dataclass(kw_only=True)
+class WeeklyTagCounts(UpsertJob):
+    """Count occurrences and distinct items per tag and week of event time.
 
     Events must arrive in ``load_date`` order. Those that are not on time go to ``off_time``, and
     copies of the others are dropped. A week's state is released once nothing more can join it.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        inbox: str,
-        output_dir: str,
-        stop_words: DataFrame,
-        **options: int,
-    ):
-        super().__init__(spark, output_dir, **options)
-        self._inbox = inbox
-        self._stop_words = stop_words
-        self.table = UpsertTable(
-            spark,
+    stop_words: DataFrame
+
+    def table(self) -> UpsertTable:
+        return UpsertTable(
+            self.spark,
             self.folder("weekly_counts"),
             "week_start date, tag string, n_occurrences bigint, n_items bigint",
             latest(["week_start", "tag"], ["n_occurrences", "n_items"]),
         )
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        events = self._arriving_rows(self._inbox, TAG_EVENTS_SCHEMA)
-        counts = self._weekly_counts(count_copies_locally(events.where(is_on_time()), "copies"))
+        events = self._arriving_rows(self.inbox, TAG_EVENTS_SCHEMA)
+        on_time = count_copies_locally(events.where(is_on_time()), "copies")
         off_time = events.where(~is_on_time()).writeStream.format("parquet")
         return {
-            "weekly_counts": self._each_batch(counts, self._apply).outputMode("update"),
+            "weekly_counts": self._upserting(self._weekly_counts(on_time)).outputMode("update"),
             "off_time": off_time.option("path", self.folder("off_time")),
         }
 
-    def result(self) -> DataFrame:
-        return self.table.read()
-
-    def _apply(self, counts: DataFrame, number: int) -> None:
-        if self.table.has(number):
+    def _apply(self, batch: DataFrame, number: int) -> None:
+        if self.table().has(number):
             # Streaming state advances only when a batch is computed, also a repeated one.
-            counts.write.format("noop").mode("overwrite").save()
+            batch.write.format("noop").mode("overwrite").save()
         else:
-            self.table.upsert(number, counts)
+            self.table().upsert(number, batch)
 
     def _weekly_counts(self, events: DataFrame) -> DataFrame:
         """Count distinct occurrences and distinct items with a single deduplication.
@@ -106,7 +89,7 @@ class WeeklyTagCounts(StreamJob):
         facts = F.array(F.concat_ws("/", "event", "term_pos"), F.lit("item"))
         week_start = F.date_from_unix_date((F.unix_seconds("week") / SECONDS_PER_DAY).cast("int"))
         return (
-            clean_tags(events.withColumns({"event": event, "week": week}), self._stop_words)
+            clean_tags(events.withColumns({"event": event, "week": week}), self.stop_words)
             .select("week", "tag", "item_id", F.explode(facts).alias("fact"))
             .withWatermark("week", ON_TIME_WATERMARK)
             .dropDuplicates()

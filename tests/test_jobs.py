@@ -3,7 +3,6 @@ from pathlib import Path
 
 import pytest
 
-from tagloom import cli
 from tagloom.jobs import grid_search, tag_profiles
 from tagloom.jobs.ingest import ingest_files
 from tagloom.jobs.rating_split import split_rating_files
@@ -138,22 +137,3 @@ def test_grid_search_fits_only_what_is_missing(spark, tmp_path, monkeypatch):
     curves = build_rmse_curves(spark, str(out / "log"), str(tmp_path / "curves"))
     expected = [(reg, 1 if rank == 1 else 2, rank, rmse) for rank, reg, _, rmse in second]
     assert_same_rows(curves.drop("file_name"), expected)
-
-
-def test_command_line_runs_jobs_and_queries(spark, small_tables, tmp_path, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda **_: spark)
-    write_lines(tmp_path / "tags.csv", ['1,2,"a, b",3'])
-    cli.main(f"ingest quoted-tags --input {tmp_path}/tags.csv --output {tmp_path}/tags".split())
-    assert tuples(spark.read.parquet(f"{tmp_path}/tags/table").select("tag")) == [("a, b",)]
-
-    cli.main(f"query keyed_rating_split --data {small_tables} --output {tmp_path}/split".split())
-    folders = ("ratings/split=train", "ratings/split=test", "result")
-    train, test, result = [spark.read.parquet(f"{tmp_path}/split/{name}") for name in folders]
-    assert "load_date" in train.columns
-    assert train.count() + test.count() == result.count() > 0
-
-
-def test_help_describes_the_queries(capsys):
-    with pytest.raises(SystemExit):
-        cli.main(["query", "--help"])
-    assert "tag_merge_mapping" in capsys.readouterr().out

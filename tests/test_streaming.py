@@ -57,12 +57,12 @@ def inbox(tmp_path) -> Path:
 
 
 @pytest.fixture
-def out(tmp_path) -> str:
-    return str(tmp_path / "out")
+def folders(tmp_path, inbox) -> dict[str, str]:
+    return {"inbox": str(inbox), "output_dir": str(tmp_path / "out")}
 
 
-def test_item_tag_counts_survive_a_crash(spark, stop_words, inbox, out, monkeypatch):
-    job = ItemTagCounts(spark, str(inbox), out, stop_words, max_files_per_batch=1)
+def test_item_tag_counts_survive_a_crash(spark, stop_words, inbox, folders, monkeypatch):
+    job = ItemTagCounts(spark, **folders, stop_words=stop_words, max_files_per_batch=1)
     assert job.result().count() == 0
     write_lines(inbox / "a.csv", ["header", "1,5,Fog,30", "1,5,Fog,30", "1,6,sun,never"])
     with crashing_after_upsert(monkeypatch):
@@ -73,9 +73,9 @@ def test_item_tag_counts_survive_a_crash(spark, stop_words, inbox, out, monkeypa
     assert tuples(spark.read.parquet(job.folder("quarantine")).select("line")) == [("header",)]
 
 
-def test_user_tag_weights_count_a_repeated_batch_once(spark, inbox, out, monkeypatch):
+def test_user_tag_weights_count_a_repeated_batch_once(spark, inbox, folders, monkeypatch):
     item_tags = frame(spark, [(5, "fog", 2)], "item_id bigint, tag string, freq bigint")
-    job = UserTagWeights(spark, str(inbox), out, item_tags)
+    job = UserTagWeights(spark, **folders, item_tags=item_tags)
     deliver(inbox, [(1, 5, 4.0, 0, MONDAY)] * 2 + [(1, 6, 4.0, 0, MONDAY)], RATINGS_SCHEMA)
     with crashing_after_upsert(monkeypatch):
         job.catch_up()
@@ -84,12 +84,12 @@ def test_user_tag_weights_count_a_repeated_batch_once(spark, inbox, out, monkeyp
     assert_same_rows(job.result(), [(1, "fog", 17.0, 3)])
 
 
-def test_a_late_older_rating_never_replaces_a_newer_one(spark, inbox, out):
+def test_a_late_older_rating_never_replaces_a_newer_one(spark, inbox, folders):
     deliver(inbox, [(1, 5, 2.0, 100, day(0)), (1, 6, 1.0, 7, day(0))], RATINGS_SCHEMA)
     late = [(1, 5, 5.0, 50, day(9)), (1, 5, 5.0, None, day(9)), (1, 6, 0.5, 7, day(9))]
     unusable = [(1, 5, float("nan"), 999, day(9)), (1, 5, None, 999, day(9))]
     deliver(inbox, late + unusable, RATINGS_SCHEMA)
-    job = CurrentRatings(spark, str(inbox), out, max_files_per_batch=1)
+    job = CurrentRatings(spark, **folders, max_files_per_batch=1)
     (query,) = job.start(every="0 seconds")
     query.processAllAvailable()
     query.stop()
@@ -97,8 +97,8 @@ def test_a_late_older_rating_never_replaces_a_newer_one(spark, inbox, out):
     assert spark.read.parquet(job.folder("quarantine")).count() == 2
 
 
-def test_weekly_counts_keep_every_on_time_event_once(spark, stop_words, inbox, out, monkeypatch):
-    job = WeeklyTagCounts(spark, str(inbox), out, stop_words, max_files_per_batch=1)
+def test_weekly_counts_keep_each_on_time_event_once(spark, stop_words, inbox, folders, monkeypatch):
+    job = WeeklyTagCounts(spark, **folders, stop_words=stop_words, max_files_per_batch=1)
     sunday_event = (None, 5, "Fog", at(6))
     deliver(inbox, [(*sunday_event, day(6)), (1, 5, "fog", at(900), day(6))], TAG_EVENTS_SCHEMA)
     with crashing_after_upsert(monkeypatch):
@@ -113,9 +113,11 @@ def test_weekly_counts_keep_every_on_time_event_once(spark, stop_words, inbox, o
     assert spark.read.parquet(job.folder("off_time")).count() == 4
 
 
-def test_matches_wait_for_the_slower_stream(spark, tmp_path, out):
+def test_matches_wait_for_the_slower_stream(spark, tmp_path):
     tags, ratings = tmp_path / "tags", tmp_path / "ratings"
-    job = TagRatingMatches(spark, str(tags), str(ratings), out)
+    job = TagRatingMatches(
+        spark, tags_inbox=str(tags), ratings_inbox=str(ratings), output_dir=str(tmp_path / "out")
+    )
     noon = at(0, 43_200)
     deliver(tags, [(1, 5, "Fog", noon, day(0))] * 2, TAG_EVENTS_SCHEMA)
     deliver(tags, [(9, 9, "far ahead", at(60), day(60))], TAG_EVENTS_SCHEMA)
@@ -129,7 +131,7 @@ def test_matches_wait_for_the_slower_stream(spark, tmp_path, out):
     assert_same_rows(job.result(), expected * 2)
 
 
-def test_daily_errors_add_up_over_batches(spark, inbox, out):
+def test_daily_errors_add_up_over_batches(spark, inbox, folders):
     model = FactorModel(
         FactorSettings(rank=2),
         frame(spark, [(1, 9, 3.0, [1.0, 2.0])], USER_VECTORS_SCHEMA),
@@ -137,6 +139,6 @@ def test_daily_errors_add_up_over_batches(spark, inbox, out):
     )
     deliver(inbox, [(1, 5, 5.0, 0, day(0)), (2, 5, 1.0, 0, day(0))], RATINGS_SCHEMA)
     deliver(inbox, [(1, 5, 1.0, 0, day(0)), (1, 6, 1.0, 0, day(1))], RATINGS_SCHEMA)
-    job = PredictionError(spark, str(inbox), out, model, max_files_per_batch=1)
+    job = PredictionError(spark, **folders, model=model, max_files_per_batch=1)
     job.catch_up()
     assert_same_rows(job.result(), [(day(0), 3, 2, 5**0.5, 5**0.5), (day(1), 1, 0, None, None)])
