@@ -25,7 +25,7 @@ _CLOCK_TICK_SECONDS = 0.001
 def replay_tables(
     job: StreamJob, tables_by_inbox: Mapping[str, DataFrame], deliveries: int = DEFAULT_DELIVERIES
 ) -> DataFrame:
-    """Deliver every row in consecutive spans of ``load_date`` and return the job's result."""
+    """Deliver table scans in consecutive spans of ``load_date`` and return the job's result."""
     for in_span in _date_spans(list(tables_by_inbox.values()), deliveries):
         for inbox, table in tables_by_inbox.items():
             _deliver_in_date_order(table.where(in_span), inbox)
@@ -65,7 +65,9 @@ def _deliver_in_date_order(rows: DataFrame, inbox: str) -> None:
     """
     spark = rows.sparkSession
     folder = files.unused_path(inbox, "delivery")
-    rows.repartitionByRange("load_date", F.xxhash64(*rows.columns)).write.parquet(folder)
+    # The position in the scan, which a retried task repeats, lets one day span many files.
+    positioned = rows.withColumn("position", F.monotonically_increasing_id())
+    positioned.repartitionByRange("load_date", "position").drop("position").write.parquet(folder)
     for name in files.list_names(spark, folder):
         time.sleep(_CLOCK_TICK_SECONDS)
         files.set_modified_now(spark, files.join(folder, name))
