@@ -77,6 +77,12 @@ def edge_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+def _of_same_items(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """The stored rows that a load touches, so that only those are shuffled."""
+    touched = materialize(changes.select("item_id").distinct())
+    return stored.join(touched, "item_id", "left_semi")
+
+
 class ProfileStore:
     """User tag weights over all loads so far, with the two matrices whose product they are."""
 
@@ -105,14 +111,13 @@ class ProfileStore:
             self.weights.upsert(load, self._weight_changes(load))
 
     def _weight_changes(self, load: int) -> DataFrame:
+        new_ratings, new_tags = self._rating_sums.changes(load), self._item_tags.changes(load)
         # The product is linear in both factors, so their stored parts need no folding first.
-        from_new_ratings = rated_item_tags(
-            self._rating_sums.changes(load), self._item_tags.read_unfolded(before=load + 1)
-        )
-        from_new_tags = rated_item_tags(
-            self._rating_sums.read_unfolded(before=load), self._item_tags.changes(load)
+        all_tags = _of_same_items(self._item_tags.read_unfolded(before=load + 1), new_ratings)
+        old_ratings = _of_same_items(self._rating_sums.read_unfolded(before=load), new_tags)
+        contributions = rated_item_tags(new_ratings, all_tags).unionByName(
+            rated_item_tags(old_ratings, new_tags)
         )
-        contributions = from_new_ratings.unionByName(from_new_tags)
         return self.weights.fold(contributions.withColumnRenamed("contribution", "weight"))
 
 

@@ -60,7 +60,7 @@ def release_model(
         + (tested.n_scored, tested.rmse if settings == chosen else None)
         for settings, error in errors.items()
     ]
-    rows = spark.createDataFrame(report, _REPORT_SCHEMA).coalesce(1)
+    rows = spark.createDataFrame(report, _REPORT_SCHEMA)
     return write_table(rows, files.join(output_dir, "report"))
 
 

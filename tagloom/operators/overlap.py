@@ -10,7 +10,7 @@ million different tags, or the tag that is on a third of the catalogue. So the t
   Srikant (2007).
 
 Every set carries the list of its crowded members, whose length is bounded by the list of hot
-keys, and intersecting two such lists completes the count of a pair.
+keys, and comparing two such lists completes the count of a pair.
 """
 
 from collections.abc import Callable
@@ -29,6 +29,8 @@ PairTest = Callable[[Column, Column, Column], Column]
 # Given the sets, the pairs ``one, other`` of their summaries to count on crowded members.
 Nomination = Callable[[DataFrame], DataFrame]
 
+_PAIR = ["one", "other", "n_one", "n_other"]
+
 
 def every_pair(size: Column, other_size: Column, n_both: Column) -> Column:
     """The ``PairTest`` that accepts any overlap."""
@@ -114,21 +116,20 @@ class SetIndex:
             meetings = meetings.union(nomination(sets).select(*in_order, F.lit(0)))
 
         sizes, n_both = (F.col("n_one"), F.col("n_other")), F.col("n_both")
-        pair = ["one", "other", "n_one", "n_other"]
-        max_crowded = F.least("one.n_crowded", "other.n_crowded")
+        flat = ["one.set_id", "other.set_id", "one.size", "other.size"]
+        flat += ["one.n_crowded", "other.n_crowded"]
+        crowd_counts = ["one_crowded", "other_crowded"]
         counted = (
-            meetings.select(
-                "one.set_id", "other.set_id", "one.size", "other.size", max_crowded, "n_quiet"
-            )
-            .toDF(*pair, "max_crowded", "n_quiet")
+            meetings.select(*flat, "n_quiet")
+            .toDF(*_PAIR, *crowd_counts, "n_quiet")
             .where((F.col("one") < F.col("other")) & wanted(*sizes, F.least(*sizes)))
-            .groupBy(*pair, "max_crowded")
+            .groupBy(*_PAIR, *crowd_counts)
             .agg(F.sum("n_quiet").alias("n_both"))
-            .where(wanted(*sizes, F.least(n_both + F.col("max_crowded"), *sizes)))
+            .where(wanted(*sizes, F.least(n_both + F.least(*crowd_counts), *sizes)))
         )
         if self.has_crowds:
             counted = _add_crowded_overlap(counted, sets).where(wanted(*sizes, n_both))
-        return counted.select(*pair, "n_both")
+        return counted.select(*_PAIR, "n_both")
 
     def _quiet_meetings(self, sets: DataFrame) -> DataFrame:
         summaries = sets.select("set_id", summary().alias("set"))
@@ -141,10 +142,16 @@ class SetIndex:
 
 
 def _add_crowded_overlap(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    crowded = sets.where(F.size("crowded") > 0).select("set_id", "crowded")
-    n_crowded = F.array_size(F.array_intersect("one_crowded", "other_crowded"))
+    """Look up each entry of a pair's shorter ``crowded`` list in its longer one."""
+    lists = sets.where(F.size("crowded") > 0).select("set_id", "crowded")
+    entries = lists.select("set_id", F.explode("crowded"), F.lit(True))
+    one_is_shorter = F.col("one_crowded") <= F.col("other_crowded")
     return (
-        pairs.join(crowded.toDF("one", "one_crowded"), "one", "left")
-        .join(crowded.toDF("other", "other_crowded"), "other", "left")
-        .withColumn("n_both", F.col("n_both") + F.coalesce(n_crowded, F.lit(0)))
+        pairs.withColumn("shorter", F.when(one_is_shorter, F.col("one")).otherwise(F.col("other")))
+        .withColumn("longer", F.when(one_is_shorter, F.col("other")).otherwise(F.col("one")))
+        .join(lists.toDF("shorter", "crowded"), "shorter", "left")
+        .withColumn("place", F.explode_outer("crowded"))
+        .join(entries.toDF("longer", "place", "found"), ["longer", "place"], "left")
+        .groupBy(*_PAIR)
+        .agg((F.max("n_both") + F.count("found")).alias("n_both"))
     )

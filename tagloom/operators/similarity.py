@@ -5,7 +5,7 @@ of the two item sets. A pair above a threshold therefore overlaps in a known sha
 """
 
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -221,24 +221,11 @@ class SketchedSimilarityGraph(SimilarityGraph):
 
 
 def related_tags(item_tags: DataFrame, k: int = 10) -> DataFrame:
-    """Each tag's ``k`` best partners by score, however low: exact, without all the pairs.
-
-    A positive score rises with the overlap and falls with the partner's number of items. So among
-    tags on the same crowded items, only the ``k + 1`` rarest can be anyone's best partner on the
-    strength of those items alone. The argument needs a positive score, which is certain when both
-    tags have fewer than the square root of all items; commoner tags are compared in full.
-    """
+    """Each tag's ``k`` best partners by score, however low: exact, without all the pairs."""
     index = SetIndex(item_tags, "tag", "item_id")
-
-    def with_contenders(tags: DataFrame) -> DataFrame:
-        tags = tags.where(F.size("crowded") > 0)
-        is_common = F.col("size") >= index.n_members**0.5
-        rarest = top_per_group(tags.where(~is_common), ["crowded"], ["size", "set_id"], k + 1)
-        contenders = materialize(rarest.drop("pos").union(tags.where(is_common)))
-        return nominate(crowded_prefixes(tags, F.lit(1)), crowded_prefixes(contenders, F.lit(1)))
-
+    nomination = partial(_possible_best_partners, k=k, n_items=index.n_members)
     partners = (
-        both_ways(index.overlaps(index.sets, with_contenders, every_pair))
+        both_ways(index.overlaps(index.sets, nomination, every_pair))
         .select("one", "other", _score(index.n_members), "n_both")
         .withColumnsRenamed({"one": "tag", "other": "related_tag"})
         .where(F.isnotnull("sim"))
@@ -246,3 +233,25 @@ def related_tags(item_tags: DataFrame, k: int = 10) -> DataFrame:
     best_first = [comparable("sim").desc(), F.desc("n_both"), "related_tag"]
     best = top_per_group(partners, ["tag"], best_first, k)
     return best.select("tag", "pos", "related_tag", "sim", "n_both")
+
+
+def _possible_best_partners(tags: DataFrame, k: int, n_items: int) -> DataFrame:
+    """Nominate the pairs that can reach a top ``k`` on the strength of crowded items alone.
+
+    A positive score rises with the overlap and falls with the partner's number of items. So on one
+    shared item, only that item's ``k + 1`` rarest tags have a chance. On several, only the
+    ``k + 1`` rarest of the tags with the same crowded items do. A score is certain to be positive
+    if both tags have fewer than the square root of all items; commoner tags are compared in full.
+    """
+    tags = tags.where(F.size("crowded") > 0)
+    rare = tags.where(F.col("size") < n_items**0.5)
+    everywhere = crowded_prefixes(tags, F.lit(1))
+    common = everywhere.where(F.col("set.size") >= n_items**0.5)
+
+    rarest_of_item = top_per_group(
+        crowded_prefixes(rare, F.lit(1)), ["place"], ["set.size", "set.set_id"], k + 1
+    )
+    on_one_item = nominate(everywhere, materialize(rarest_of_item.drop("pos").union(common)))
+    rarest_of_kind = materialize(top_per_group(rare, ["crowded"], ["size", "set_id"], k + 1))
+    on_several = nominate(*[crowded_prefixes(side, F.lit(2)) for side in (rare, rarest_of_kind)])
+    return on_one_item.union(on_several)

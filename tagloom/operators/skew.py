@@ -128,6 +128,8 @@ def anchored(rows: DataFrame, key: str, spread_by: str) -> Iterator[Anchored]:
     hot_keys = HotKeys.find(rows, [key])
     cached = hot_keys.spread(rows, spread_by).sortWithinPartitions(key, "band").persist()
     try:
+        # Later plans see the partitioning of a cache only once it is filled.
+        cached.count()
         yield Anchored(cached, hot_keys)
     finally:
         cached.unpersist()

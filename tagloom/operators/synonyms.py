@@ -48,17 +48,32 @@ def _listed_pairs(synonyms: DataFrame) -> DataFrame:
     return tidy.where(F.col("one") != F.col("other")).select(*oriented("one", "other")).distinct()
 
 
-def _candidate_evidence(item_tags: DataFrame) -> DataFrame:
-    """Candidate pairs with their ``distance``, ``n_both``, ``usage_sim`` and model ``features``."""
+def _with_totals(pairs: DataFrame, totals: DataFrame) -> DataFrame:
+    """Add the items and the occurrences of both tags, as ``n_*`` and ``uses_*``."""
+    for end in PAIR:
+        pairs = pairs.join(totals.toDF(end, f"n_{end}", f"uses_{end}"), end)
+    return pairs
+
+
+def _candidates(item_tags: DataFrame, totals: DataFrame) -> DataFrame:
+    """The oriented pairs that are spelled alike or related, with ``n_both``."""
     fuzzy, typos, related = map_concurrently(
         item_tags.sparkSession,
         lambda search: materialize(search(item_tags)),
         [fuzzy_pairs, typo_pairs, related_tags],
     )
-    spelled_alike = count_common_items(fuzzy.union(typos).select(*PAIR), item_tags)
-    used_alike = related.select(*oriented("tag", "related_tag"), "n_both")
-    totals = materialize(tag_totals(item_tags))
+    ends = [F.struct(F.col(f"n_{end}").alias("n"), F.col(end).alias("tag")) for end in PAIR]
+    rarer_first = _with_totals(fuzzy.union(typos), totals).select(
+        F.least(*ends)["tag"].alias("src"), F.greatest(*ends)["tag"].alias("dst")
+    )
+    spelled_alike = count_common_items(materialize(rarer_first), item_tags)
+    used_alike = related.select("tag", "related_tag", "n_both")
+    return spelled_alike.union(used_alike).select(*oriented(*PAIR), "n_both").distinct()
+
 
+def _candidate_evidence(item_tags: DataFrame) -> DataFrame:
+    """Candidate pairs with their ``distance``, ``n_both``, ``usage_sim`` and model ``features``."""
+    totals = materialize(tag_totals(item_tags))
     n_src, n_dst, n_both = F.col("n_src"), F.col("n_dst"), F.col("n_both")
     usage_sim = F.when(n_both > 0, one_cell_nmi(n_src, n_dst, n_both, count_items(item_tags)))
     rarer, commoner = F.least("uses_src", "uses_dst"), F.greatest("uses_src", "uses_dst")
@@ -75,10 +90,7 @@ def _candidate_evidence(item_tags: DataFrame) -> DataFrame:
         rarer / commoner,
     ]
     return (
-        spelled_alike.union(used_alike)
-        .distinct()
-        .join(totals.toDF("src", "n_src", "uses_src"), "src")
-        .join(totals.toDF("dst", "n_dst", "uses_dst"), "dst")
+        _with_totals(_candidates(item_tags, totals), totals)
         .withColumn("distance", F.levenshtein("src", "dst"))
         .withColumn("usage_sim", F.coalesce(usage_sim, F.lit(0.0)))
         .withColumn("features", F.array(*features))

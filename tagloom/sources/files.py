@@ -21,7 +21,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     system, location = _resolve(spark, folder)
     if not system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+    # Joined in the JVM, because fetching the names one by one is slow for a large folder.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
+    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+    return sorted(map(posixpath.basename, listing.splitlines()))
+
+
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files under a folder."""
+    system, location = _resolve(spark, folder)
+    return system.getContentSummary(location).getLength()
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:

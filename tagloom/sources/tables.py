@@ -27,6 +27,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(files.join(data_dir, f"{name}.parquet"))
 
 
+def column_names(schema: str) -> list[str]:
+    """The names in a schema string."""
+    return StructType.fromDDL(schema).fieldNames()
+
+
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows that the optimizer knows to be empty."""
     fields = StructType.fromDDL(schema)

@@ -1,7 +1,8 @@
 """A Parquet table that takes numbered upserts exactly once.
 
 An upsert writes only its own rows, so its cost follows the batch and not the table. Reading folds
-the rows of each key together, and from time to time the folded table is written as a snapshot::
+the rows of each key together, and once enough changes have gathered the folded table is written
+as a snapshot::
 
     snapshot-000000000015/    one row per key, up to and including version 15
     changes-000000000016/     the rows of version 16
@@ -13,10 +14,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tagloom.sources import files
-from tagloom.sources.tables import empty_table
+from tagloom.sources.tables import column_names, empty_table
 
 Fold = Callable[[DataFrame], DataFrame]
 
@@ -24,6 +24,9 @@ _CHANGES = "changes"
 _SNAPSHOT = "snapshot"
 _COMMITS = "_commits"
 
+# A snapshot is rewritten only for changes of this share of its size, which bounds extra writing.
+_MIN_CHANGED_SHARE = 0.1
+
 
 def summing(keys: Sequence[str], measures: Sequence[str]) -> Fold:
     """A fold that adds up the measures of each key."""
@@ -42,7 +45,8 @@ class UpsertTable:
     """A stored table with a single writer.
 
     ``fold`` reduces rows of ``schema``, each with its ``version``, to one row per key. It must
-    give the same result when some of its input has been folded before.
+    give the same result when some of its input has been folded before. A new snapshot is
+    considered after every ``snapshot_every`` upserts.
     """
 
     spark: SparkSession
@@ -63,14 +67,14 @@ class UpsertTable:
         if applied and version < applied[-1]:
             raise ValueError(f"version {version} arrived after {applied[-1]} in {self.folder}")
         self._commit(_CHANGES, version, rows)
-        if len(self._parts()) > self.snapshot_every:
+        if self._is_snapshot_due():
             self.compact()
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before a version."""
         parts = self._parts(before)
         rows = self._scan(parts)
-        return (self.fold(rows) if len(parts) > 1 else rows).select(*self._columns())
+        return (self.fold(rows) if len(parts) > 1 else rows).select(*column_names(self.schema))
 
     def read_unfolded(self, before: int | None = None) -> DataFrame:
         """The same without the shuffle that folds them, so a key may have several rows."""
@@ -78,21 +82,28 @@ class UpsertTable:
 
     def changes(self, version: int) -> DataFrame:
         """The rows that one applied version brought."""
-        return self._scan([(_CHANGES, version)]).drop("version")
+        return self._scan([self._path(_CHANGES, version)]).drop("version")
 
     def compact(self) -> None:
         """Write the current rows as a snapshot, unless they are in one folder already."""
-        parts = self._parts()
-        if len(parts) > 1:
-            _, latest = parts[-1]
-            self._commit(_SNAPSHOT, latest, self.read())
-
-    def _parts(self, before: int | None = None) -> list[tuple[str, int]]:
-        """The newest snapshot and the changes after it."""
-        parts = [(_SNAPSHOT, version) for version in self._committed(_SNAPSHOT, before)[-1:]]
-        changes = self._committed(_CHANGES, before)
-        newer = [version for version in changes if not parts or version > parts[0][1]]
-        return parts + [(_CHANGES, version) for version in newer]
+        if len(self._parts()) > 1:
+            self._commit(_SNAPSHOT, self._committed(_CHANGES)[-1], self.read())
+
+    def _is_snapshot_due(self) -> bool:
+        base, *changes = self._parts()
+        if not changes or len(changes) % self.snapshot_every:
+            return False
+        changed = sum(files.total_bytes(self.spark, part) for part in changes)
+        return changed >= _MIN_CHANGED_SHARE * files.total_bytes(self.spark, base)
+
+    def _parts(self, before: int | None = None) -> list[str]:
+        """The folders of the newest snapshot and of the changes after it."""
+        snapshot = self._committed(_SNAPSHOT, before)[-1:]
+        return [self._path(_SNAPSHOT, version) for version in snapshot] + [
+            self._path(_CHANGES, version)
+            for version in self._committed(_CHANGES, before)
+            if not snapshot or version > snapshot[0]
+        ]
 
     def _committed(self, kind: str, before: int | None = None) -> list[int]:
         names = files.list_names(self.spark, files.join(self.folder, _COMMITS))
@@ -100,21 +111,16 @@ class UpsertTable:
         return [version for version in versions if before is None or version < before]
 
     def _commit(self, kind: str, version: int, rows: DataFrame) -> None:
-        name = _part_name(kind, version)
-        rows.select(*self._columns()).write.mode("overwrite").parquet(files.join(self.folder, name))
-        files.write_note(self.spark, files.join(self.folder, _COMMITS, name), "")
-
-    def _scan(self, parts: list[tuple[str, int]]) -> DataFrame:
-        rows = empty_table(self.spark, f"{self.schema}, version bigint")
-        for kind, version in parts:
-            path = files.join(self.folder, _part_name(kind, version))
-            part = self.spark.read.schema(self.schema).parquet(path)
-            rows = rows.union(part.withColumn("version", F.lit(version)))
-        return rows
-
-    def _columns(self) -> list[str]:
-        return StructType.fromDDL(self.schema).fieldNames()
-
-
-def _part_name(kind: str, version: int) -> str:
-    return f"{kind}-{version:012d}"
+        stamp = F.lit(version).cast("bigint").alias("version")
+        stamped = rows.select(*column_names(self.schema), stamp)
+        stamped.write.mode("overwrite").parquet(self._path(kind, version))
+        files.write_note(self.spark, self._path(kind, version, _COMMITS), "")
+
+    def _scan(self, parts: list[str]) -> DataFrame:
+        schema = f"{self.schema}, version bigint"
+        if not parts:
+            return empty_table(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*parts)
+
+    def _path(self, kind: str, version: int, *inside: str) -> str:
+        return files.join(self.folder, *inside, f"{kind}-{version:012d}")

@@ -1,5 +1,6 @@
 """What all streaming jobs share: file sources, checkpoints and the two ways to run."""
 
+import logging
 from abc import ABC, abstractmethod
 from dataclasses import KW_ONLY, dataclass
 from threading import Lock
@@ -14,9 +15,16 @@ from tagloom.sources.scratch import scratch_scope
 from tagloom.sources.upserts import UpsertTable
 from tagloom.tuning import SHUFFLE_PARTITIONS, shuffle_width
 
+_log = logging.getLogger(__name__)
 _starting = Lock()
 
 
+def _warn_of_dropped_rows(query: StreamingQuery) -> None:
+    states = [state for batch in query.recentProgress for state in batch.stateOperators]
+    if n_dropped := sum(state.numRowsDroppedByWatermark for state in states):
+        _log.warning("%d rows were dropped because files came out of load_date order", n_dropped)
+
+
 @dataclass
 class StreamJob(ABC):
     """Streaming queries that read inbox folders and keep results and checkpoints in ``output_dir``.
@@ -53,6 +61,7 @@ class StreamJob(ABC):
         try:
             for query in queries:
                 query.awaitTermination()
+                _warn_of_dropped_rows(query)
         finally:
             for query in queries:
                 query.stop()

@@ -61,7 +61,8 @@ def _date_spans(tables: list[DataFrame], n_spans: int) -> list[Column]:
 def _deliver_in_date_order(rows: DataFrame, inbox: str) -> None:
     """Add files to an inbox that is not being read, their times rising with ``load_date``.
 
-    A file source takes the oldest files first. Watermarks then hold whatever the batch size.
+    A file source takes the oldest files first. Watermarks then hold whatever the batch size. An
+    object store cannot set file times, so there a job's batch must be able to hold a delivery.
     """
     spark = rows.sparkSession
     folder = files.unused_path(inbox, "delivery")

@@ -27,7 +27,8 @@ def test_query_command_writes_the_result_beside_the_query_files(spark, run, smal
 def test_stream_command_catches_up_and_stops(spark, run, tmp_path):
     write_lines(tmp_path / "inbox" / "tags.csv", ["1,2,Fog,3", "1,2,The,3"])
     run(f"stream-item-tags --inbox {tmp_path}/inbox --output {tmp_path}/out")
-    assert tuples(spark.read.parquet(f"{tmp_path}/out/item_tags/changes-*")) == [(2, "fog", 1, 3)]
+    changes = spark.read.parquet(f"{tmp_path}/out/item_tags/changes-*")
+    assert tuples(changes.drop("version")) == [(2, "fog", 1, 3)]
     assert not spark.streams.active
 
 

@@ -103,6 +103,14 @@ def test_upserts_apply_once_and_survive_compaction(spark, tmp_path):
         table.upsert(3, frame(spark, [], COUNTS))
 
 
+def test_small_changes_do_not_rewrite_a_large_table(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), COUNTS, summing(["name"], ["n"]), snapshot_every=1)
+    table.upsert(1, spark.range(20_000).select(F.md5(F.hex("id")), "id").toDF("name", "n"))
+    table.upsert(2, frame(spark, [("a", 1)], COUNTS))
+    assert not list(tmp_path.glob("snapshot-*"))
+    assert table.read().count() == 20_001
+
+
 def test_a_half_written_upsert_is_invisible_and_then_replaced(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), COUNTS, latest(["name"], ["n"]))
     table.upsert(1, frame(spark, [("a", 1)], COUNTS))

@@ -113,6 +113,13 @@ def test_weekly_counts_keep_each_on_time_event_once(spark, stop_words, inbox, fo
     assert spark.read.parquet(job.folder("off_time")).count() == 4
 
 
+def test_files_out_of_order_are_reported(spark, stop_words, inbox, folders, caplog):
+    for number in (70, 70, 0):
+        deliver(inbox, [(1, 5, "fog", at(number), day(number))], TAG_EVENTS_SCHEMA)
+    WeeklyTagCounts(spark, **folders, stop_words=stop_words, max_files_per_batch=1).catch_up()
+    assert "out of load_date order" in caplog.text
+
+
 def test_matches_wait_for_the_slower_stream(spark, tmp_path):
     tags, ratings = tmp_path / "tags", tmp_path / "ratings"
     job = TagRatingMatches(
