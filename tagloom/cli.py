@@ -32,7 +32,7 @@ from tagloom.streaming.tag_counts import ItemTagCounts, WeeklyTagCounts
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
-_STOP_WORDS_HELP = "file of one word per line (default: Spark's English list)"
+_STOP_WORDS_HELP = "file of one word per line (default: a standard English list)"
 
 
 def _tag_profiles(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -6,29 +6,27 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagloom.operators.evaluation import error_summary
+from tagloom.operators.evaluation import error_summary, prediction_errors
 from tagloom.operators.ratings import rated_items
-from tagloom.operators.skew import Anchored, anchored, lookup
+from tagloom.operators.skew import Anchored, anchored
 from tagloom.sources.scratch import materialize
 
 
-def predict_by_mean(train: DataFrame, test: DataFrame, key: str | None) -> DataFrame:
-    """Add the mean training rating of the row's ``key``, or of everything, as ``prediction``.
-
-    Test rows with nothing to average are left out.
-    """
-    mean = F.avg("rating").alias("prediction")
-    if key:
-        return lookup(test, train.groupBy(key).agg(mean), [key])
-    return test.withColumn("prediction", train.agg(mean).scalar()).where(F.isnotnull("prediction"))
+def mean_ratings(train: DataFrame, *keys: str) -> DataFrame:
+    """The mean rating per key, or of everything, as a ``prediction``."""
+    return train.groupBy(*keys).agg(F.avg("rating").alias("prediction"))
 
 
 def baseline_errors(train: DataFrame, test: DataFrame) -> DataFrame:
     """The held-out error of the global, the per-user and the per-item mean."""
-    models = {"global_mean": None, "user_mean": "user_id", "item_mean": "item_id"}
+    predictions = {
+        "global_mean": test.withColumn("prediction", mean_ratings(train).scalar()),
+        "user_mean": prediction_errors(mean_ratings(train, "user_id"), test),
+        "item_mean": prediction_errors(mean_ratings(train, "item_id"), test),
+    }
     errors = [
-        error_summary(predict_by_mean(train, test, key)).select(F.lit(model).alias("model"), "*")
-        for model, key in models.items()
+        error_summary(predicted).select(F.lit(model).alias("model"), "*")
+        for model, predicted in predictions.items()
     ]
     return reduce(DataFrame.union, errors)
 

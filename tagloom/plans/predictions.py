@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagloom.functions.scores import squared_error
-from tagloom.operators.baselines import baseline_errors, fit_biases, predict_by_mean
-from tagloom.operators.evaluation import cold_start_counts
+from tagloom.operators.baselines import baseline_errors, fit_biases, mean_ratings
+from tagloom.operators.evaluation import cold_start_counts, prediction_errors
 from tagloom.operators.ratings import keyed_split, latest_holdout, train_and_test
 from tagloom.operators.tag_predictions import predict_from_profiles, predict_new_items
 from tagloom.plans.catalogue import Catalogue
@@ -34,9 +33,9 @@ def cold_start_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def baseline_prediction_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every held-out rating of a known item, with the item's mean and its squared error."""
-    predicted = predict_by_mean(*Catalogue(spark, data_dir).train_and_test, "item_id")
-    error = squared_error().alias("sq_error")
-    return predicted.select("user_id", "item_id", "rating", "prediction", error)
+    train, test = Catalogue(spark, data_dir).train_and_test
+    errors = prediction_errors(mean_ratings(train, "item_id"), test)
+    return errors.select("user_id", "item_id", "rating", "prediction", "sq_error")
 
 
 def baseline_rmse(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,14 @@ from tagloom.tuning import shuffle_width
 
 _PARTED_FILE = r"/file_name=([^/]+)/[^/]+$"
 
+# Changes to Spark's English stop words: what is left of contractions once they are tokenized, and
+# the modal verbs that are kept as terms.
+_CONTRACTION_PARTS = (
+    "ain aren couldn didn doesn hadn hasn haven isn ll ma mightn mustn needn re shan shouldn ve "
+    "wasn weren won wouldn"
+).split()
+_MEANINGFUL_MODALS = "cannot could ought would".split()
+
 
 def named_lines(text: DataFrame) -> DataFrame:
     """Label each line of a batch or streaming text scan with the delivered file it came from."""
@@ -40,8 +48,9 @@ def restore_files(archive: DataFrame, folder: str) -> str:
 
 
 def read_stop_words(spark: SparkSession, path: str | None) -> DataFrame:
-    """A stop list of one ``word`` per line; Spark's English list when there is no path."""
+    """A stop list of one ``word`` per line; a standard English list when there is no path."""
     if path:
         return spark.read.text(path).select(F.trim("value").alias("word"))
-    words = StopWordsRemover.loadDefaultStopWords("english")
-    return spark.range(1).select(F.explode(F.lit(words)).alias("word"))
+    words = set(StopWordsRemover.loadDefaultStopWords("english"))
+    words = words.union(_CONTRACTION_PARTS).difference(_MEANINGFUL_MODALS)
+    return spark.range(1).select(F.explode(F.lit(sorted(words))).alias("word"))

@@ -34,7 +34,7 @@ TILE_ROWS = Setting("spark.tagloom.tileRows", 512)
 # Similarity searches compare everything within a group up to this size, and prune larger groups.
 CROWD_SIZE = Setting("spark.tagloom.crowdSize", 128)
 
-# Average number of vectors in one cell of the nearest-neighbour index.
+# Average number of queries in one cell of a vector search.
 CELL_VECTORS = Setting("spark.tagloom.cellVectors", 1024)
 
 # Ratings that one task may hold in memory while a factor model is fitted.

@@ -11,6 +11,7 @@ from tagloom.operators.evaluation import (
     cold_start_counts,
     error_by_activity,
     error_summary,
+    prediction_errors,
     ranking_quality,
 )
 from tagloom.operators.factorization import FactorModel, FactorSettings, settings_grid
@@ -46,6 +47,12 @@ def test_rows_without_a_prediction_do_not_count(spark):
     assert_same_rows(errors, [(3, math.sqrt(5 / 3), 1.0)])
 
 
+def test_a_repeated_test_row_is_matched_once_each_time(spark):
+    predictions = frame(spark, [(1, 1, 3.0)], "user_id bigint, item_id bigint, prediction double")
+    test = frame(spark, [(1, 1, 5.0)] * 3 + [(1, 2, 5.0)], RATINGS)
+    assert tuples(prediction_errors(predictions, test)) == [(1, 1, 5.0, 3.0, 4.0)] * 3
+
+
 def test_reports_keep_their_rows_without_training_data(spark):
     train, test = frame(spark, [], RATINGS), frame(spark, [(1, 1, 3.0)] * 2, RATINGS)
     models = ("global_mean", "user_mean", "item_mean")

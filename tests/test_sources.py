@@ -66,7 +66,7 @@ def test_lines_know_their_file(spark, tmp_path):
 def test_stop_words_come_from_a_file_or_from_spark(spark, tmp_path):
     write_lines(tmp_path / "stop.txt", [" und "])
     assert tuples(read_stop_words(spark, str(tmp_path / "stop.txt"))) == [("und",)]
-    assert ("the",) in tuples(read_stop_words(spark, None))
+    assert {("the",), ("isn",)} < set(tuples(read_stop_words(spark, None)))
 
 
 @settings(max_examples=4, deadline=None, database=None, derandomize=True)
