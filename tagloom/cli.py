@@ -15,13 +15,14 @@ from tagloom.jobs.rating_split import DEFAULT_SHARES, split_rating_files
 from tagloom.jobs.rmse_curves import build_rmse_curves
 from tagloom.jobs.tag_profiles import build_tag_profiles
 from tagloom.operators.factorization import FactorModel, settings_grid
+from tagloom.operators.profiles import CLOUD_SIZE, tag_clouds
 from tagloom.operators.similarity import DEFAULT_THRESHOLD
 from tagloom.operators.tuning_logs import CHARTED_REG_PARAMS
 from tagloom.parallel import DEFAULT_PARALLELISM
 from tagloom.plans.directory import all_queries, run_query
 from tagloom.session import build_session
 from tagloom.sources import files
-from tagloom.sources.exchange import ITEM_TAGS
+from tagloom.sources.exchange import ITEM_TAGS, USER_TAGS
 from tagloom.sources.feeds import FEEDS
 from tagloom.sources.lines import read_stop_words
 from tagloom.sources.scratch import scratch_scope, write_table
@@ -41,6 +42,14 @@ def _tag_profiles(spark: SparkSession, args: argparse.Namespace) -> None:
     build_tag_profiles(spark, args.tags, args.ratings, args.output, stop_words, args.threshold)
 
 
+def _tag_clouds(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the table behind users' word clouds to OUTPUT/clouds."""
+    weights = USER_TAGS.read(spark, args.weights)
+    if args.users:
+        weights = weights.where(weights.user_id.isin(args.users))
+    write_table(tag_clouds(weights, args.size), files.join(args.output, "clouds"))
+
+
 def _split_ratings(spark: SparkSession, args: argparse.Namespace) -> None:
     """Split raw rating files at random into train and test files."""
     split_rating_files(spark, args.ratings, args.output, tuple(args.shares), args.seed)
@@ -49,7 +58,7 @@ def _split_ratings(spark: SparkSession, args: argparse.Namespace) -> None:
 def _search_grid(spark: SparkSession, args: argparse.Namespace) -> None:
     """Log the held-out error of a factor model for every rank and regularisation value."""
     grid = settings_grid(args.ranks, args.reg_params)
-    search_grid(spark, args.ratings, args.output, grid, args.seed, args.parallelism)
+    search_grid(spark, args.ratings, args.output, grid, args.seed, args.parallelism, args.test)
 
 
 def _rmse_curves(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -120,11 +129,17 @@ def _add_batch_commands(commands: argparse.Action) -> None:
     sub.add_argument("--stop-words", help=_STOP_WORDS_HELP)
     sub.add_argument("--threshold", type=float, default=DEFAULT_THRESHOLD)
 
+    weights = "file or folder of user::tag::weight lines"
+    sub = _add_command(commands, "tag-clouds", _tag_clouds, weights=weights)
+    sub.add_argument("--users", type=int, nargs="+", help="user ids (default: everyone)")
+    sub.add_argument("--size", type=int, default=CLOUD_SIZE, help="tags per cloud")
+
     sub = _add_command(commands, "split-ratings", _split_ratings, ratings=ratings)
     sub.add_argument("--shares", type=float, nargs=2, default=DEFAULT_SHARES)
     sub.add_argument("--seed", type=int, default=DEFAULT_SEED)
 
     sub = _add_command(commands, "search-grid", _search_grid, ratings=ratings)
+    sub.add_argument("--test", help="held-out rating files (default: split --ratings by key)")
     sub.add_argument("--ranks", type=int, nargs="+", default=DEFAULT_RANKS)
     sub.add_argument("--reg-params", type=float, nargs="+", default=DEFAULT_REG_PARAMS)
     sub.add_argument("--seed", type=int, default=DEFAULT_SEED, help="seed of the split")

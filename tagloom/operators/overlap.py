@@ -1,6 +1,6 @@
 """Exact overlap between sets without pairing everything that meets in a popular place.
 
-A set is a tag and its members are items, or the other way round. Pairing the sets of each member
+A set is a tag and its members are items, or vice versa. Pairing the sets of each member
 is cheap for almost all members, and quadratic for a few *crowded* ones: the blockbuster with a
 million different tags, or the tag that is on a third of the catalogue. So the two are kept apart:
 

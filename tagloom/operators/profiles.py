@@ -21,6 +21,7 @@ from tagloom.sources.scratch import materialize
 from tagloom.tuning import at_full_width
 
 WEIGHT_COLUMNS = ("user_id", "tag", "weight")
+CLOUD_SIZE = 200
 
 _ITEM_TAG_OVERHEAD_BYTES = 48
 
@@ -89,7 +90,7 @@ def profile_of(weights: DataFrame, user_id: int) -> DataFrame:
     return number_rows(own, ["weight", "tag"], "pos").select("pos", "tag", "weight")
 
 
-def tag_clouds(weights: DataFrame, k: int = 200) -> DataFrame:
+def tag_clouds(weights: DataFrame, k: int = CLOUD_SIZE) -> DataFrame:
     """Each user's ``k`` strongest tags, with ``rel_weight`` scaled to a positive largest weight."""
     largest = F.first("weight").over(Window.partitionBy("user_id").orderBy(*_strongest_first()))
     top = top_per_group(weights, ["user_id"], _strongest_first(), k).withColumn("largest", largest)

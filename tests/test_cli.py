@@ -1,7 +1,7 @@
 import pytest
 
 from tagloom import cli
-from tests.support import tuples, write_lines
+from tests.support import tuples, write_lines, written_lines
 
 
 @pytest.fixture
@@ -16,6 +16,26 @@ def test_ingest_command(spark, run, tmp_path):
     assert tuples(spark.read.parquet(f"{tmp_path}/tags/table").select("tag")) == [("a, b",)]
 
 
+def test_tag_clouds_of_chosen_users(spark, run, tmp_path):
+    write_lines(tmp_path / "weights", ["1::fog::4.0", "1::sun::1.0", "1::sea::2.0", "2::fog::9.0"])
+    run(f"tag-clouds --weights {tmp_path}/weights --users 1 --size 2 --output {tmp_path}")
+    clouds = spark.read.parquet(f"{tmp_path}/clouds")
+    assert sorted(tuples(clouds)) == [(1, 1, "fog", 4.0, 1.0), (1, 2, "sea", 2.0, 0.5)]
+
+
+def test_split_files_feed_the_grid_search_and_its_log_the_curves(spark, run, tmp_path):
+    lines = [f"{u}::{i}::{1 + (u % 5) * (i % 5) / 4}" for u in range(60) for i in range(40)]
+    write_lines(tmp_path / "ratings.dat", lines)
+    run(f"split-ratings --ratings {tmp_path}/ratings.dat --output {tmp_path}")
+    sides = f"--ratings {tmp_path}/lines/split=train --test {tmp_path}/lines/split=test"
+    run(f"search-grid {sides} --ranks 3 --reg-params 0.01 --output {tmp_path}/grid")
+    run(f"rmse-curves --logs {tmp_path}/grid/log --output {tmp_path}")
+
+    result = spark.read.parquet(f"{tmp_path}/grid/results/*").first()
+    assert result.n_scored == len(written_lines(tmp_path / "lines" / "split=test"))
+    assert spark.read.parquet(f"{tmp_path}/curves").first().rmse == result.rmse < 0.1
+
+
 def test_query_command_writes_the_result_beside_the_query_files(spark, run, small_tables, tmp_path):
     run(f"query keyed_rating_split --data {small_tables} --output {tmp_path}")
     folders = ("ratings/split=train", "ratings/split=test", "result")
