@@ -32,7 +32,8 @@ def similar_items(item_tags: DataFrame, k: int = 10, min_jaccard: float = 0.5) -
     def by_common_tags(items: DataFrame) -> DataFrame:
         min_overlap = share_of_size(min_jaccard)
         items = items.where(F.size("crowded") >= min_overlap)
-        return _subset_matches(items, min_overlap, k).union(_prefix_matches(items, min_overlap, k))
+        large = items.where(F.col("size") > min_jaccard * MAX_SUBSET_TAGS)
+        return _subset_matches(items, min_overlap, k).union(_prefix_matches(large, min_overlap, k))
 
     index = SetIndex(item_tags, "item_id", "tag")
     matches = both_ways(index.overlaps(index.sets, by_common_tags, is_similar)).select(

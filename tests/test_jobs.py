@@ -9,8 +9,10 @@ from tagloom.jobs.rating_split import split_rating_files
 from tagloom.jobs.rmse_curves import build_rmse_curves
 from tagloom.jobs.stages import Stages
 from tagloom.operators.factorization import settings_grid
+from tagloom.plans.files import rating_split_job
 from tagloom.session import overridden
 from tagloom.sources import feeds
+from tests.odd_tables import odd_tables, write_tables
 from tests.support import Crash, assert_same_rows, crash, tuples, write_lines, written_lines
 
 RAW_TAGS = {
@@ -115,6 +117,12 @@ def test_line_split_is_complete_fair_and_repeatable(spark, tiny_limits, tmp_path
     assert split(shares=(1, 0)) == Counter((line, "train") for line in lines)
 
 
+def test_archived_lines_survive_the_split_unchanged(spark, tmp_path):
+    tables = odd_tables()
+    split = rating_split_job(spark, write_tables(tmp_path, tables))
+    assert_same_rows(split.select("line"), [row[2:] for row in tables["rating_lines"]])
+
+
 def test_grid_search_fits_only_what_is_missing(spark, tmp_path, monkeypatch):
     ratings, out = tmp_path / "ratings.dat", tmp_path / "out"
     lines = [f"{u}::{i}::{1 + (u % 5) * (i % 5) / 4}" for u in range(60) for i in range(40)]

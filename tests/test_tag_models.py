@@ -31,6 +31,20 @@ def test_topics_separate_planted_themes(spark):
     assert all((topic, themes[item % 3]) in theme_of for item, topic in main_topics)
 
 
+def test_synonyms_are_learned_from_an_untidy_list(spark):
+    rng = random.Random(11)
+    words = ["".join(rng.choices("abcdefghijklmnop", k=rng.choice([7, 14]))) for _ in range(40)]
+    rows = {(item, word, 5) for word in words for item in rng.sample(range(60), 4)}
+    rows |= {(min(i for i, tag, _ in rows if tag == word), f"{word}é", 1) for word in words}
+    listed = [(f" {word.upper()}É", word) for word in words[:25]] * 2
+    listed += [(words[0], f"{words[0]}é"), (None, words[1]), (words[2], words[2]), ("old", "gone")]
+
+    synonyms = frame(spark, listed, "tag string, preferred_tag string")
+    ranked = rank_synonym_candidates(frame(spark, rows, ITEM_TAGS), synonyms)
+    top = ranked.where(F.col("pos") <= 15).select("src", "dst")
+    assert_same_rows(top, [(f"{word}é", word) for word in words[25:]])
+
+
 def test_withheld_synonyms_rank_near_the_top(spark, medium_tables):
     data = Catalogue(spark, medium_tables)
     vocabulary = {tag for (tag,) in tuples(data.item_tags.select("tag"))}
