@@ -103,8 +103,11 @@ class ProfileStore:
 
     def apply(self, load: int, ratings: DataFrame, occurrences: DataFrame) -> None:
         """Add new ratings times all tags, and earlier ratings times new tags, to the weights."""
-        if self.weights.has(load):
+        finished = self.weights.versions()
+        if load in finished:
             return
+        if interrupted := set(self._rating_sums.versions()) - {*finished, load}:
+            raise ValueError(f"load {min(interrupted)} was interrupted and must be applied first")
         self._rating_sums.upsert(load, self._rating_sums.fold(ratings))
         self._item_tags.upsert(load, count_item_tags(occurrences))
         with scratch_scope(ratings.sparkSession):
@@ -132,7 +135,7 @@ class DictionaryStore:
     def apply(self, load_day: date, tags: DataFrame) -> None:
         """Give the load's unseen tags the next free ids, in code-point order."""
         load = load_number(load_day)
-        if self.entries.has(load):
+        if load in self.entries.versions():
             return
         known = self.entries.read()
         with scratch_scope(self._spark):

@@ -101,7 +101,9 @@ def suggest_tags(
     item_tags: DataFrame, min_items: int = 2, min_confidence: float = 0.5
 ) -> DataFrame:
     """Tags that an item lacks although its other tags imply them, each with its best rule."""
-    rules = materialize(association_rules(item_tags, min_items, min_confidence))
+    rules = association_rules(item_tags, min_items, min_confidence)
+    # A rule without exceptions leaves no item to suggest anything to.
+    rules = materialize(rules.where(F.col("confidence") < 1))
     carried = item_tags.select("item_id", F.col("tag").alias("known"))
     missing = (
         tiled_join(carried, rules, "known", ("item_id", "implied"))

@@ -55,13 +55,13 @@ class UpsertTable:
     fold: Fold
     snapshot_every: int = 16
 
-    def has(self, version: int) -> bool:
-        """Whether this version has been applied."""
-        return version in self._committed(_CHANGES)
+    def versions(self) -> list[int]:
+        """The versions that have been applied, in order."""
+        return self._committed(_CHANGES)
 
     def upsert(self, version: int, rows: DataFrame) -> None:
         """Merge in rows with distinct keys. A version that was applied before changes nothing."""
-        applied = self._committed(_CHANGES)
+        applied = self.versions()
         if version in applied:
             return
         if applied and version < applied[-1]:
@@ -87,7 +87,7 @@ class UpsertTable:
     def compact(self) -> None:
         """Write the current rows as a snapshot, unless they are in one folder already."""
         if len(self._parts()) > 1:
-            self._commit(_SNAPSHOT, self._committed(_CHANGES)[-1], self.read())
+            self._commit(_SNAPSHOT, self.versions()[-1], self.read())
 
     def _is_snapshot_due(self) -> bool:
         base, *changes = self._parts()

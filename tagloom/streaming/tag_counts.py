@@ -73,7 +73,7 @@ class WeeklyTagCounts(UpsertJob):
         }
 
     def _apply(self, batch: DataFrame, number: int) -> None:
-        if self.table().has(number):
+        if number in self.table().versions():
             # Streaming state advances only when a batch is computed, also a repeated one.
             batch.write.format("noop").mode("overwrite").save()
         else:

@@ -30,6 +30,8 @@ def test_profile_load_counts_once_after_a_crash_and_a_repeat(spark, tmp_path, mo
         patch.setattr(incremental, "rated_item_tags", crash)
         store.apply(2, ratings, tags)
     assert_same_rows(store.weights.read(), [(1, "a", 4.0)])
+    with pytest.raises(ValueError, match="load 2 was interrupted"):
+        store.apply(3, ratings, tags)
     for _ in range(2):
         ProfileStore(spark, str(tmp_path)).apply(2, ratings, tags)
     expected = [(1, "a", 10.0), (1, "b", 5.0), (2, "a", 6.0), (2, "b", 3.0)]
