@@ -13,7 +13,9 @@ from tagloom.functions.calendar import load_quarter
 from tagloom.operators.dictionary import build_dictionary
 from tagloom.operators.profiles import rated_item_tags
 from tagloom.operators.similarity import DEFAULT_THRESHOLD, SimilarityGraph
+from tagloom.operators.skew import lookup
 from tagloom.operators.vocabulary import count_item_tags
+from tagloom.parallel import run_together
 from tagloom.sources import files
 from tagloom.sources.exchange import ITEM_TAGS, SIMILARITY_EDGES, TAG_MAPPING, USER_TAGS
 from tagloom.sources.scratch import materialize, scratch_scope, write_table
@@ -80,7 +82,7 @@ def edge_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 def _of_same_items(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """The stored rows that a load touches, so that only those are shuffled."""
     touched = materialize(changes.select("item_id").distinct())
-    return stored.join(touched, "item_id", "left_semi")
+    return lookup(stored, touched, ["item_id"], "left_semi")
 
 
 class ProfileStore:
@@ -116,11 +118,14 @@ class ProfileStore:
     def _weight_changes(self, load: int) -> DataFrame:
         new_ratings, new_tags = self._rating_sums.changes(load), self._item_tags.changes(load)
         # The product is linear in both factors, so their stored parts need no folding first.
-        all_tags = _of_same_items(self._item_tags.read_unfolded(before=load + 1), new_ratings)
-        old_ratings = _of_same_items(self._rating_sums.read_unfolded(before=load), new_tags)
-        contributions = rated_item_tags(new_ratings, all_tags).unionByName(
-            rated_item_tags(old_ratings, new_tags)
+        all_tags = self._item_tags.read_unfolded(before=load + 1)
+        old_ratings = self._rating_sums.read_unfolded(before=load)
+        of_new_ratings, of_new_tags = run_together(
+            new_ratings.sparkSession,
+            lambda: rated_item_tags(new_ratings, _of_same_items(all_tags, new_ratings)),
+            lambda: rated_item_tags(_of_same_items(old_ratings, new_tags), new_tags),
         )
+        contributions = of_new_ratings.unionByName(of_new_tags)
         return self.weights.fold(contributions.withColumnRenamed("contribution", "weight"))
 
 

@@ -105,11 +105,11 @@ def suggest_tags(
     # A rule without exceptions leaves no item to suggest anything to.
     rules = materialize(rules.where(F.col("confidence") < 1))
     carried = item_tags.select("item_id", F.col("tag").alias("known"))
-    missing = (
-        tiled_join(carried, rules, "known", ("item_id", "implied"))
+    implied = tiled_join(carried, rules, "known", ("item_id", "implied"))
+    best_rule = [F.desc("confidence"), F.desc("n_both"), "known"]
+    return (
+        first_per_group(implied, ["item_id", "implied"], best_rule)
         .withColumnsRenamed({"implied": "tag", "known": "because_of"})
         .join(item_tags, ["item_id", "tag"], "left_anti")
+        .select("item_id", "tag", "because_of", "n_both", "confidence")
     )
-    best_rule = [F.desc("confidence"), F.desc("n_both"), "because_of"]
-    best = first_per_group(missing, ["item_id", "tag"], best_rule)
-    return best.select("item_id", "tag", "because_of", "n_both", "confidence")

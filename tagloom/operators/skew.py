@@ -1,8 +1,9 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-Adaptive execution splits a skewed join only if both sides come straight from a shuffle, and it
-judges by input size alone. That suffices for a join of two stored tables. The joins here cover
-the rest: a side that was aggregated on the join key, and keys whose output dwarfs their input.
+Adaptive execution splits a skewed join only if both sides come straight from a shuffle and no later
+step reuses the join's partitioning, and it judges by input size alone. That usually suffices for a
+join of two stored tables. The joins here cover the rest: an aggregate on the join key before or
+after the join, and keys whose output dwarfs their input.
 
 Each starts by counting rows per key and listing the heaviest keys. The list has a fixed maximum
 length, which bounds everything that is broadcast. Keys that are not on it are joined in the

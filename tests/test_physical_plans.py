@@ -5,7 +5,6 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tagloom.operators.profiles import tag_audiences
 from tagloom.operators.skew import anchored, count_copies_locally
 from tagloom.plans.directory import all_queries
 from tagloom.session import overridden
@@ -47,9 +46,9 @@ def test_no_cross_join_and_no_python(query, plan_of, name):
     assert not re.search("Cartesian|NestedLoop|EvalPython|InArrow", plan_of(query(name)))
 
 
-def test_top_rows_are_chosen_before_the_shuffle(spark, plan_of):
-    weights = spark.range(900).select("id", F.col("id") % 2, "id").toDF("user_id", "tag", "weight")
-    assert re.search("WindowGroupLimit .* Partial", plan_of(tag_audiences(weights)))
+@pytest.mark.parametrize("name", ["tag_audiences", "item_tag_suggestions"])
+def test_top_rows_are_chosen_before_the_shuffle(tiny_limits, query, plan_of, name):
+    assert re.search("WindowGroupLimit .* Partial", plan_of(query(name)))
 
 
 def test_an_anchored_table_is_neither_shuffled_nor_sorted_again(spark, tiny_limits, plan_of):
