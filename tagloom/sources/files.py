@@ -16,6 +16,12 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The path with its scheme, so that it means the same on every machine."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     system, location = _resolve(spark, folder)
@@ -66,13 +72,23 @@ def unused_path(parent: str, label: str) -> str:
     return join(parent, f"{label}-{uuid.uuid4().hex}")
 
 
+class OwnFolder:
+    """A new folder inside ``parent``. Only folders made this way are ever removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self.path = unused_path(parent, label)
+        self._system, self._location = _resolve(spark, self.path)
+        self._system.mkdirs(self._location)
+
+    def remove(self) -> None:
+        self._system.delete(self._location, True)
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Create a new folder inside ``parent``, and remove that folder after the block."""
-    folder = unused_path(parent, "temporary")
-    system, location = _resolve(spark, folder)
-    system.mkdirs(location)
+    folder = OwnFolder(spark, parent, "temporary")
     try:
-        yield folder
+        yield folder.path
     finally:
-        system.delete(location, True)
+        folder.remove()

@@ -3,16 +3,21 @@
 import atexit
 import shutil
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tagloom.session import overridden
 from tagloom.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Without this, the shuffle files of finished queries stay until the JVM next collects its garbage.
+_PROMPT_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
@@ -60,3 +65,33 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             yield
         finally:
             _scope_folder.reset(token)
+
+
+def keeps_only_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an operator store its result and remove the other tables that it wrote on the way."""
+
+    @wraps(operator)
+    def run(rows: DataFrame, *arguments: object, **options: object) -> DataFrame:
+        spark = rows.sparkSession
+        folder = new_folder(spark, "table")
+        with scratch_scope(spark), overridden(spark, _PROMPT_SHUFFLE_CLEANUP):
+            return write_table(operator(rows, *arguments, **options), folder)
+
+    return run
+
+
+class LatestTable:
+    """The state of a loop. Storing a pass removes the one before, so the space used stays flat."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._parent = _scope_folder.get() or shared_folder(spark)
+        self._folder: files.OwnFolder | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Write ``rows``, which may read the previous pass, and return a scan of them."""
+        previous, self._folder = self._folder, files.OwnFolder(self._spark, self._parent, "pass")
+        stored = write_table(rows, self._folder.path)
+        if previous:
+            previous.remove()
+        return stored
