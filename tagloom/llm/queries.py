@@ -7,14 +7,18 @@ from tagloom.llm.bpe import encode_and_decode
 from tagloom.llm.decontamination import find_contamination
 from tagloom.llm.language_id import fit_language_model, identify_languages
 from tagloom.llm.near_duplicates import near_duplicate_groups
+from tagloom.llm.pseudo_likelihood import fit_masked_model, score_documents
 from tagloom.llm.repeated_passages import cut_repeats
 from tagloom.llm.token_counts import count_tokens
 from tagloom.llm.token_files import read_token_files, write_token_files
+from tagloom.llm.toxicity import fit_toxicity_model, score_toxicity
+from tagloom.llm.vector_search import nearest_neighbours
 from tagloom.llm.vocabularies import BYTE_LEVEL_TOKENIZER, MULTILINGUAL_RANKS, tokenizer_file
 from tagloom.sources import files
 from tagloom.sources.scratch import new_folder
 
 CONTEXT_TOKENS = 512
+TOXIC_SCORE = 0.3
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -38,6 +42,12 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def pseudo_likelihood_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a masked language model on the corpus and score how typical each document is of it."""
+    docs = read_corpus_table(spark, data_dir)
+    return score_documents(docs, fit_masked_model(docs))
+
+
 def token_file_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the corpus as token files and read back each document's place and checksum."""
     folder = output_dir or new_folder(spark, "tokens")
@@ -74,6 +84,20 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("doc_id", "n_shingles", "component_id", kept)
 
 
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search all embeddings for the 20 nearest of each one whose id is a multiple of 20."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn toxicity from three quarters of the documents and their labels, and score all."""
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    model = fit_toxicity_model(docs.where(~is_held_out()), labels.where(~is_held_out()))
+    predicted = (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
+    return score_toxicity(docs, model).select("doc_id", is_held_out(), "score", predicted)
+
+
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut passages of 50 words that an earlier document has, with a digest of the words left."""
     words = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))

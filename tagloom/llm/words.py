@@ -61,12 +61,20 @@ def combine(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return mix(first * GOLDEN + second)
 
 
+def _eight_bytes_at(data: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    return np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))[positions]
+
+
+def leading_bytes(strings: Ragged, n: int) -> np.ndarray:
+    """The first ``n`` bytes of each string, up to eight, as a number; 0 if it has fewer."""
+    return (_eight_bytes_at(strings.values, strings.starts) & _LOW_BYTES[n]) * (strings.lengths >= n)
+
+
 def hash_strings(strings: Ragged) -> np.ndarray:
     """A 64-bit hash of each byte string, the same on every machine."""
-    padded = np.concatenate([strings.values, np.zeros(8, np.uint8)])
-    eight_bytes_at = np.ndarray(len(strings.values) + 1, "<u8", padded, strides=(1,))
     n_chunks = (strings.lengths + 7) >> 3
     positions = ranges(strings.starts, n_chunks, step=8)
     remaining = np.repeat(strings.ends, n_chunks) - positions
-    chunks = eight_bytes_at[positions] & _LOW_BYTES.take(remaining, mode="clip")
+    chunks = _eight_bytes_at(strings.values, positions) & _LOW_BYTES.take(remaining, mode="clip")
     return Ragged(combine(remaining.view(np.uint64), chunks), offsets_of(n_chunks)).sums()
