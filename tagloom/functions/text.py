@@ -7,6 +7,11 @@ from pyspark.sql import functions as F
 TOKEN_PATTERN = r"[\p{L}\p{N}_]+|[^\p{L}\p{N}_\p{Z}\t-\r\x1c-\x1f\x85]+"
 
 
+def lower_case(text: Column | str) -> Column:
+    """The text in lower case by Unicode's own rules. Plain ``lower`` follows the JVM's locale."""
+    return F.lower(F.collate(text, "UNICODE")).cast("string")
+
+
 def tokens(text: str) -> Column:
     """The words and punctuation runs of a text column, in order."""
     return F.regexp_extract_all(text, F.lit(TOKEN_PATTERN), 0)

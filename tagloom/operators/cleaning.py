@@ -6,7 +6,7 @@ Every step keeps the event's other columns, and works on batches and streams ali
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagloom.functions.text import is_ascii_character, tokens
+from tagloom.functions.text import is_ascii_character, lower_case, tokens
 
 MAX_PHRASE_TOKENS = 3
 MAX_LITERAL_STOP_WORDS = 5000
@@ -20,7 +20,7 @@ CATALOGUE_STOP_TERMS = (
 def lowercase_tags(events: DataFrame) -> DataFrame:
     """The events that have an item and a tag, with the tag in lower case."""
     complete = events.where(F.isnotnull("item_id") & F.isnotnull("tag"))
-    return complete.withColumn("tag", F.lower("tag"))
+    return complete.withColumn("tag", lower_case("tag"))
 
 
 def tokenize_tags(events: DataFrame) -> DataFrame:

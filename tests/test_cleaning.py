@@ -3,6 +3,7 @@ import pytest
 from tagloom.operators.cleaning import (
     MAX_LITERAL_STOP_WORDS,
     clean_tags,
+    lowercase_tags,
     phrase_or_words,
     stop_term_hits,
 )
@@ -78,3 +79,15 @@ def test_phrase_length_is_a_parameter(spark, stop_words):
 def test_corpus_without_occurrences_counts_zero(spark, stop_words):
     item_tags = count_item_tags(clean_tags(frame(spark, [(1, "the")], EVENTS), stop_words))
     assert tuples(corpus_stats(item_tags)) == [(0, 0, 0, 0)]
+
+
+def test_lower_case_ignores_a_turkish_locale(spark):
+    locale, original = spark._jvm.java.util.Locale, spark._jvm.java.util.Locale.getDefault()
+    locale.setDefault(locale.forLanguageTag("tr-TR"))
+    try:
+        tags = ["CAFÉ NOIR", "İSTANBUL", "ΟΔΥΣΣΕΥΣ"]
+        lowered = lowercase_tags(frame(spark, enumerate(tags), "item_id bigint, tag string"))
+        assert_same_rows(lowered, enumerate(map(str.lower, tags)))
+        assert lowered.dtypes[1] == ("tag", "string")
+    finally:
+        locale.setDefault(original)
