@@ -8,10 +8,6 @@ SECONDS_PER_DAY = 86_400
 # An event that is loaded more than this many days after it happened is late.
 MAX_DELAY_DAYS = 7
 
-# In load order, an on-time event is always less than this much older than any on-time event
-# before it. So is the start of its week.
-ON_TIME_WATERMARK = f"{MAX_DELAY_DAYS + 1} days"
-
 
 def _event_day() -> Column:
     return F.floor(F.col("ts") / SECONDS_PER_DAY)

@@ -4,7 +4,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DEFAULT_SEED = 42
-MAX_BANDS = 100_000
 
 
 def percent_bucket(seed: int, *ids: str) -> Column:
@@ -20,7 +19,7 @@ def uniform(seed: int, *columns: Column | str) -> Column:
 
 def count_bands(n_rows: str, band_rows: int) -> Column:
     """How many bands a group of ``n_rows`` needs for each to hold about ``band_rows``."""
-    return F.least(F.ceil(F.col(n_rows) / band_rows), F.lit(MAX_BANDS)).cast("int")
+    return F.ceil(F.col(n_rows) / band_rows).cast("int")
 
 
 def every_band(n_bands: Column) -> Column:
@@ -33,7 +32,8 @@ def band_of(n_bands: Column, *columns: str) -> Column:
     return F.pmod(F.xxhash64(*columns), n_bands).cast("int")
 
 
-def set_fingerprint(*columns: str) -> Column:
+def set_fingerprint(*columns: str, only: Column | None = None) -> Column:
     """Aggregate: 128 bits that identify a group's set of distinct rows without gathering it."""
-    halves = [F.bit_xor(F.xxhash64(F.lit(half), *columns)) for half in ("high", "low")]
+    hashes = [F.xxhash64(F.lit(half), *columns) for half in ("high", "low")]
+    halves = [F.bit_xor(half if only is None else F.when(only, half)) for half in hashes]
     return F.concat_ws("-", *map(F.hex, halves))

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Sequence
 from functools import reduce
+from itertools import chain
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from tagloom.operators.evaluation import error_summary, errors_against_baseline
 from tagloom.operators.factorization import (
     DEFAULT_SETTINGS,
     FactorSettings,
+    families,
     fit_factors,
     settings_grid,
     trainer_for,
@@ -39,8 +41,9 @@ def release_model(
     """
     spark = ratings.sparkSession
 
-    def validate(settings: FactorSettings) -> Row:
-        return error_summary(trainer.fit(settings).predict(validation)).first()
+    def validate(family: Sequence[FactorSettings]) -> list[tuple[FactorSettings, Row]]:
+        models = trainer.fit(family)
+        return [(one.settings, error_summary(one.predict(validation)).first()) for one in models]
 
     def preference(settings: FactorSettings) -> tuple:
         error = errors[settings].rmse
@@ -48,9 +51,9 @@ def release_model(
 
     with scratch_scope(spark):
         train, test = train_and_test(_bucketed(ratings))
-        trainer = trainer_for(train.where(F.col("bucket") < FIT_PERCENT))
         validation = RatingRows(train.where(F.col("bucket") >= FIT_PERCENT))
-        errors = dict(zip(grid, map_concurrently(spark, validate, grid)))
+        with trainer_for(train.where(F.col("bucket") < FIT_PERCENT)) as trainer:
+            errors = dict(chain(*map_concurrently(spark, validate, families(grid))))
         chosen = min(grid, key=preference)
         stored = fit_factors(train, chosen).save(files.join(output_dir, "model"))
         tested = error_summary(stored.predict(RatingRows(test))).first()

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tagloom.functions.hashing import set_fingerprint
 from tagloom.sources import files
+from tagloom.sources.lines import require_visible
 
 _log = logging.getLogger(__name__)
 
@@ -20,6 +21,7 @@ def table_fingerprint(rows: DataFrame) -> str:
 
 def files_fingerprint(spark: SparkSession, path: str) -> str:
     """The same for the names, sizes and times of the files under a path. No content is read."""
+    require_visible(spark, path)
     listing = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
     return table_fingerprint(listing.drop("content"))
 

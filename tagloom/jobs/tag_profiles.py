@@ -14,7 +14,7 @@ from tagloom.operators.vocabulary import canonicalize_tags, count_item_tags
 from tagloom.parallel import run_together
 from tagloom.sources import feeds
 from tagloom.sources.exchange import ITEM_TAGS, SIMILARITY_EDGES, TAG_MAPPING, USER_TAGS
-from tagloom.sources.scratch import materialize, scratch_scope
+from tagloom.sources.scratch import materialize, scratch_scope, write_table
 
 
 def build_tag_profiles(
@@ -36,6 +36,7 @@ def build_tag_profiles(
     ``mapping``     ``tag::canonical_tag`` for the merged tags
     ``item_tags``   ``item::tag::freq`` over the merged vocabulary
     ``user_tags``   ``user::tag::weight``, ordered by user id and tag
+    ``tables``      Parquet tables that one stage hands to the next
     ==============  ==================================================
     """
     check_threshold(threshold)
@@ -49,13 +50,18 @@ def build_tag_profiles(
 
         def write_user_tags(folder: str) -> None:
             accepted = read_ingested(spark, feeds.RATINGS, ratings.folder)
-            weights = user_tag_weights(accepted, ITEM_TAGS.read(spark, item_tags.folder))
+            weights = user_tag_weights(accepted, _handed_over(stages, "item_tags"))
             USER_TAGS.write(weights.select(*WEIGHT_COLUMNS), folder)
 
         user_tags = stages.run("user_tags", (item_tags, ratings), write_user_tags)
     return USER_TAGS.read(spark, user_tags.folder)
 
 
+def _handed_over(stages: Stages, name: str) -> DataFrame:
+    schema = {"merge_edges": SIMILARITY_EDGES, "item_tags": ITEM_TAGS}[name].schema
+    return stages.spark.read.schema(schema).parquet(stages.folder(f"tables/{name}"))
+
+
 def _load(stages: Stages, feed: feeds.Feed, path: str) -> Finished:
     load = partial(ingest_afresh, stages.spark, feed, path)
     return stages.run(feed.name, files_fingerprint(stages.spark, path), load)
@@ -74,19 +80,24 @@ def _merge_item_tags(
         return materialize(count_item_tags(clean_tags(events, stop_words)))
 
     def write_similarity(folder: str) -> None:
-        SIMILARITY_EDGES.write(SimilarityGraph(unmerged(), threshold).edges(), folder)
+        graph = SimilarityGraph(unmerged(), threshold)
+        merge_edges = graph.merge_edges()
+        run_together(
+            spark,
+            lambda: SIMILARITY_EDGES.write(graph.edges(), folder),
+            lambda: write_table(merge_edges, stages.folder("tables/merge_edges")),
+        )
 
     parameters = (table_fingerprint(stop_words), threshold)
     similarity = stages.run("similarity", (tags, parameters), write_similarity)
 
     def write_mapping(folder: str) -> None:
-        edges = SIMILARITY_EDGES.read(spark, similarity.folder)
-        TAG_MAPPING.write(merge_tags(edges, threshold), folder)
+        TAG_MAPPING.write(merge_tags(_handed_over(stages, "merge_edges"), threshold), folder)
 
     mapping = stages.run("mapping", similarity, write_mapping)
 
     def write_item_tags(folder: str) -> None:
-        canonical = TAG_MAPPING.read(spark, mapping.folder)
-        ITEM_TAGS.write(canonicalize_tags(unmerged(), canonical), folder)
+        merged = canonicalize_tags(unmerged(), TAG_MAPPING.read(spark, mapping.folder))
+        ITEM_TAGS.write(write_table(merged, stages.folder("tables/item_tags")), folder)
 
     return stages.run("item_tags", mapping, write_item_tags)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tagloom.operators.evaluation import error_summary, prediction_errors
 from tagloom.operators.ratings import rated_items
 from tagloom.operators.skew import Anchored, anchored
-from tagloom.sources.scratch import materialize
+from tagloom.sources.scratch import LatestTable, materialize
 
 
 def mean_ratings(train: DataFrame, *keys: str) -> DataFrame:
@@ -63,6 +63,7 @@ def fit_biases(ratings: DataFrame, damping: float = 10.0, sweeps: int = 10) -> B
         anchored(rated, "item_id", spread_by="user_id") as by_item,
     ):
         items = average(rated.withColumn("bias", F.lit(0.0)), "item_id")
+        passes = LatestTable(ratings.sparkSession)
         for _ in range(sweeps - 1):
-            items = materialize(refit(by_user, refit(by_item, items, "user_id"), "item_id"))
+            items = passes.store(refit(by_user, refit(by_item, items, "user_id"), "item_id"))
         return BiasModel(mean, materialize(refit(by_item, items, "user_id")), items)

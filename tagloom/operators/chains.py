@@ -43,7 +43,7 @@ def uncut_edges(parents: DataFrame) -> DataFrame:
     return settled.where(F.col("offer") < _NO_OFFER).select(*edge)
 
 
-def _contraction() -> Callable[[DataFrame], DataFrame]:
+def _contraction() -> Callable[[DataFrame, float], DataFrame]:
     """One pass over the edges and their ``offer``, ``source`` and ``response``."""
     response, side_offer = F.col("response"), F.least("side_offer", F.lit(1.0))
     is_known, is_in_chain = F.coalesce("n_open", F.lit(0)) == 0, F.col("n_open") == 1
@@ -56,7 +56,7 @@ def _contraction() -> Callable[[DataFrame], DataFrame]:
     pruned = _pruned(response)
     is_open = F.isnull("offer")
 
-    def contract(edges: DataFrame) -> DataFrame:
+    def contract(edges: DataFrame, _n_open: float) -> DataFrame:
         received = edges.groupBy("threshold", F.col("dst").alias("source")).agg(
             F.min("offer").alias("side_offer"),
             F.count_if(is_open).alias("n_open"),

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.functions.text import oriented, simplicity
-from tagloom.operators.overlap import SetIndex, both_ways, crowded_prefixes, nominate, share_of_size
+from tagloom.operators.overlap import SetIndex, both_ways, nominate, share_of_size
 from tagloom.operators.ranking import first_per_group
 from tagloom.operators.skew import tiled_join, with_group_totals
 from tagloom.sources.scratch import materialize
@@ -64,7 +64,7 @@ def frequent_pairs(item_tags: DataFrame, min_support: float = 0.002) -> DataFram
     min_items = math.ceil(min_support * index.n_members * (1 - 1e-12))
 
     def by_prefixes(tags: DataFrame) -> DataFrame:
-        offers = crowded_prefixes(tags, F.lit(min_items))
+        offers = index.crowded_prefixes(tags, F.lit(min_items))
         return nominate(offers, offers)
 
     frequent = index.sets.where(F.col("size") >= min_items)
@@ -80,8 +80,8 @@ def association_rules(item_tags: DataFrame, min_items: int, min_confidence: floa
 
     def by_prefixes(tags: DataFrame) -> DataFrame:
         needed_by_known = F.greatest(share_of_size(min_confidence), F.lit(min_items))
-        as_known = crowded_prefixes(tags, needed_by_known)
-        return nominate(as_known, crowded_prefixes(tags, F.lit(min_items)))
+        as_known = index.crowded_prefixes(tags, needed_by_known)
+        return nominate(as_known, index.crowded_prefixes(tags, F.lit(min_items)))
 
     index = SetIndex(item_tags, "tag", "item_id")
     supported = index.sets.where(F.col("size") >= min_items)

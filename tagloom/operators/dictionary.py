@@ -1,12 +1,10 @@
-"""Dense integer ids for tags, for consumers that cannot work with text.
-
-Pass the dictionary as a stored table, so that Spark can split the join partition of a hub tag.
-"""
+"""Dense integer ids for tags, for consumers that cannot work with text."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.operators.ranking import number_rows
+from tagloom.operators.skew import lookup_each
 
 
 def build_dictionary(tags: DataFrame, first_id: int = 0) -> DataFrame:
@@ -20,11 +18,8 @@ def _entries(dictionary: DataFrame, tag: str, tag_id: str) -> DataFrame:
 
 def encode_edges(edges: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Turn ``src, dst, sim`` into ``src_id, dst_id, sim``."""
-    return (
-        edges.join(_entries(dictionary, "src", "src_id"), "src")
-        .join(_entries(dictionary, "dst", "dst_id"), "dst")
-        .select("src_id", "dst_id", "sim")
-    )
+    ids = {end: _entries(dictionary, end, f"{end}_id") for end in ("src", "dst")}
+    return lookup_each(edges, ids).select("src_id", "dst_id", "sim")
 
 
 def encode_clusters(mapping: DataFrame, dictionary: DataFrame) -> DataFrame:

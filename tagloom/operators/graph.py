@@ -1,5 +1,6 @@
 """Tag graphs: tidying supplied links, following parents and finding families."""
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -7,20 +8,34 @@ from pyspark.sql import functions as F
 
 from tagloom.functions.scores import comparable
 from tagloom.functions.text import oriented, simplest, simplicity
-from tagloom.operators.skew import lookup
-from tagloom.sources.scratch import materialize
+from tagloom.operators.skew import HotKeys, lookup
+from tagloom.sources.scratch import (
+    LatestTable,
+    keeps_only_result,
+    materialize,
+    materialize_counted,
+    materialize_observed,
+    scratch_scope,
+)
+from tagloom.sources.tables import empty_table
 
 # Every pass removes a fixed share of the remaining work, so only a cycle can use up this many.
 MAX_PASSES = 128
 
 
 def repeat_until(
-    state: DataFrame, step: Callable[[DataFrame], DataFrame], done: Column
+    state: DataFrame, step: Callable[[DataFrame, float], DataFrame], done: Column
 ) -> DataFrame:
-    """Apply ``step``, storing the state after each pass, until ``done`` holds for every row."""
+    """Apply ``step`` until ``done`` holds for every row. Only the latest state stays stored.
+
+    The step is also told for at most how many rows ``done`` does not hold yet.
+    """
+    passes, n_open = LatestTable(state.sparkSession), math.inf
     for _ in range(MAX_PASSES):
-        state = materialize(step(state))
-        if state.where(~done).isEmpty():
+        with scratch_scope(state.sparkSession):
+            stepped = step(state, n_open)
+            state, (n_open,) = materialize_observed(stepped, F.count_if(~done), store=passes.store)
+        if not n_open:
             return state
     raise ValueError(f"unfinished after {MAX_PASSES} passes: the edges contain a cycle")
 
@@ -52,7 +67,7 @@ def follow_to_roots(parents: DataFrame, forest: Sequence[str] = ()) -> DataFrame
     independent graphs apart.
     """
 
-    def jump(paths: DataFrame) -> DataFrame:
+    def jump(paths: DataFrame, n_moving: float) -> DataFrame:
         onward = F.struct("root", "hops", "strength", "arrived").alias("onward")
         continuations = paths.select(*forest, F.col("src").alias("root"), onward)
         extended = {
@@ -61,7 +76,9 @@ def follow_to_roots(parents: DataFrame, forest: Sequence[str] = ()) -> DataFrame
             "strength": F.col("strength") * F.coalesce("onward.strength", F.lit(1.0)),
             "arrived": F.coalesce("onward.arrived", F.lit(True)),
         }
-        moving = paths.where(~F.col("arrived")).join(continuations, [*forest, "root"], "left")
+        moving = paths.where(~F.col("arrived"))
+        hubs = HotKeys.among(moving, n_moving, [*forest, "root"])
+        moving = hubs.lookup(moving, continuations, "left")
         return paths.where("arrived").unionByName(moving.withColumns(extended).drop("onward"))
 
     start = {"root": F.col("dst"), "hops": F.lit(1), "strength": F.col("sim")}
@@ -75,24 +92,28 @@ def tag_families(edges: DataFrame) -> DataFrame:
     Every tag is hooked to its simplest neighbour and the resulting trees are contracted to their
     roots, until no edge is left. Two such steps at least halve the number of tags.
     """
-    edges = materialize(edges.select("src", "dst"))
-    hooks = edges.limit(0)
-    while not edges.isEmpty():
-        roots = _roots(materialize(edges.groupBy("src").agg(simplest("dst").alias("dst"))))
+    passes = LatestTable(edges.sparkSession)
+    edges, n_edges = materialize_counted(edges.select("src", "dst"), passes.store)
+    hooks = empty_table(edges.sparkSession, "src string, dst string")
+    while n_edges:
+        roots = _roots(edges.groupBy("src").agg(simplest("dst").alias("dst")))
         hooks = hooks.union(roots)
-        edges = materialize(
-            edges.join(roots.toDF("src", "one"), "src")
-            .join(roots.toDF("dst", "dst_root"), "dst", "left")
-            .withColumn("other", F.coalesce("dst_root", "dst"))
-            .where(F.col("one") != F.col("other"))
-            .select(*oriented("one", "other"))
-            .distinct()
-        )
+        with scratch_scope(edges.sparkSession):
+            sources, targets = (HotKeys.among(edges, n_edges, [end]) for end in ("src", "dst"))
+            from_roots = sources.lookup(edges, roots.toDF("src", "one"))
+            contracted = (
+                targets.lookup(from_roots, roots.toDF("dst", "dst_root"), "left")
+                .withColumn("other", F.coalesce("dst_root", "dst"))
+                .where(F.col("one") != F.col("other"))
+                .select(*oriented("one", "other"))
+            )
+            edges, n_edges = materialize_counted(contracted.distinct(), passes.store)
     members = _roots(hooks).toDF("tag", "family")
     sizes = members.groupBy("family").agg((F.count("*") + 1).alias("family_size"))
     heads = sizes.select(F.col("family").alias("tag"), "family", "family_size")
     return heads.unionByName(lookup(members, sizes, ["family"]))
 
 
+@keeps_only_result
 def _roots(hooks: DataFrame) -> DataFrame:
-    return follow_to_roots(hooks.withColumn("sim", F.lit(1.0))).select("src", "root")
+    return follow_to_roots(materialize(hooks).withColumn("sim", F.lit(1.0))).select("src", "root")

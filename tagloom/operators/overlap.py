@@ -9,8 +9,8 @@ million different tags, or the tag that is on a third of the catalogue. So the t
   nominates few pairs and misses none that it needs, such as the prefix filter of Bayardo, Ma and
   Srikant (2007).
 
-Every set carries the list of its crowded members, whose length is bounded by the list of hot
-keys, and comparing two such lists completes the count of a pair.
+The crowded members of all sets are a table of their own, however many they are. Looking up one
+set's among the other's completes the count of a pair.
 """
 
 from collections.abc import Callable
@@ -19,9 +19,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.functions.hashing import set_fingerprint
-from tagloom.operators.skew import HotKeys, fan_out_join, tiled_join
-from tagloom.sources.scratch import materialize
-from tagloom.tuning import CROWD_SIZE, TILE_ROWS
+from tagloom.operators.ranking import number_in_group
+from tagloom.operators.skew import HotKeys, fan_out_join, lookup, store_groups, tiled_join
+from tagloom.sources.scratch import materialize, materialize_observed
+from tagloom.tuning import CROWD_SIZE, HOT_KEY_ROWS, TILE_ROWS
 
 # Given the sizes of two sets and their overlap, is the pair wanted? More overlap must never hurt.
 PairTest = Callable[[Column, Column, Column], Column]
@@ -44,17 +45,7 @@ def share_of_size(share: float) -> Column:
 
 def summary() -> Column:
     """What a pair needs to know about a row of ``SetIndex.sets`` until its count is complete."""
-    return F.struct("set_id", "size", F.size("crowded").alias("n_crowded"))
-
-
-def crowded_prefixes(sets: DataFrame, min_overlap: Column) -> DataFrame:
-    """Offer each set at its crowded members, except the ``min_overlap - 1`` most crowded.
-
-    Two sets that share that many crowded members are both offered at the least crowded of them.
-    """
-    length = F.greatest(F.size("crowded") - min_overlap + 1, F.lit(0)).cast("int")
-    places = F.explode(F.slice("crowded", 1, length))
-    return sets.select(places.alias("place"), summary().alias("set"))
+    return F.struct("set_id", "size", "n_crowded")
 
 
 def nominate(offers: DataFrame, other_offers: DataFrame) -> DataFrame:
@@ -73,38 +64,60 @@ def both_ways(overlaps: DataFrame) -> DataFrame:
 class SetIndex:
     """Sets given as distinct rows of a set column and a member column.
 
-    ``sets`` has one row per set: ``set_id``, ``size``, a ``fingerprint`` that equal sets share,
-    and ``crowded``, a number for each crowded member with the least crowded first.
+    ``sets`` has one row per set: ``set_id``, ``size``, a ``fingerprint`` that equal sets share, and
+    the same for its crowded members alone, as ``n_crowded`` and ``crowded_fingerprint``.
     """
 
     def __init__(self, postings: DataFrame, set_column: str, member_column: str):
         postings = postings.select(set_column, member_column).toDF("set_id", "member")
-        crowd_size, n_sets = CROWD_SIZE.of(postings), F.col("count")
-        crowd_pairs = F.sum(F.when(n_sets > crowd_size, F.pow(n_sets, 2)))
-        self.n_members, n_crowd_pairs = (
-            postings.groupBy("member").count().agg(F.count("*"), crowd_pairs).first()
+        crowd_size, n_sets = CROWD_SIZE.of(postings), F.col("n_rows")
+        members, (self.n_members, n_crowd_pairs) = materialize_observed(
+            postings.groupBy("member").agg(F.count("*").alias("n_rows")),
+            F.count("*"),
+            F.sum(F.when(n_sets > crowd_size, F.pow(n_sets, 2))),
         )
         # Crowds that together fill no more than one tile are cheaper to pair than to prune.
         if (n_crowd_pairs or 0) > TILE_ROWS.of(postings) ** 2:
-            self._crowds = HotKeys.find(postings, ["member"], crowd_size)
+            self._crowds = HotKeys.from_counts(members, ["member"], crowd_size)
+            marked = self._crowds.join(postings, "left", n_sets.alias("crowd"))
         else:
             self._crowds = HotKeys(["member"], crowd_size)
+            marked = postings.withColumn("crowd", F.lit(None).cast("bigint"))
         self.quiet_postings = self._crowds.cold(postings)
-        self.sets = materialize(
-            self._crowds.with_heat(postings)
-            .groupBy("set_id")
-            .agg(
-                F.count("*").alias("size"),
-                set_fingerprint("member").alias("fingerprint"),
-                F.sort_array(F.collect_list("heat"), asc=False).alias("crowded"),
-            )
+
+        is_crowded = F.isnotnull("crowd")
+        sets = marked.groupBy("set_id").agg(
+            F.count("*").alias("n_rows"),
+            set_fingerprint("member").alias("fingerprint"),
+            F.count_if(is_crowded).alias("n_crowded"),
+            set_fingerprint("member", only=is_crowded).alias("crowded_fingerprint"),
         )
+        sets, self._large_sets = store_groups(sets, ["set_id"])
+        self.sets = sets.withColumnRenamed("n_rows", "size")
+        if self._crowds:
+            order = ["crowd", "member"]
+            ranked = number_in_group(marked.where(is_crowded), ["set_id"], order, self._large_sets)
+            self._crowded_postings = materialize(ranked.select("set_id", "member", "pos"))
 
     @property
     def has_crowds(self) -> bool:
         """Whether any member is treated as crowded."""
         return bool(self._crowds)
 
+    def crowded_members(self, sets: DataFrame) -> DataFrame:
+        """Repeat each set for every crowded ``member``, with its ``pos`` from the least crowded."""
+        sizes = sets.select("set_id", "size", "n_crowded").where(F.col("n_crowded") > 0)
+        return self._large_sets.lookup(self._crowded_postings, sizes)
+
+    def crowded_prefixes(self, sets: DataFrame, min_overlap: Column) -> DataFrame:
+        """Offer each set at its crowded members, except the ``min_overlap - 1`` most crowded.
+
+        Two sets that share that many crowded members are both offered at the least crowded one.
+        """
+        members = self.crowded_members(sets)
+        prefixes = members.where(F.col("pos") <= F.col("n_crowded") - min_overlap + 1)
+        return prefixes.select(F.col("member").alias("place"), summary().alias("set"))
+
     def overlaps(self, sets: DataFrame, nomination: Nomination, wanted: PairTest) -> DataFrame:
         """Count the wanted pairs of ``sets`` that share a quiet member or are nominated.
 
@@ -128,30 +141,30 @@ class SetIndex:
             .where(wanted(*sizes, F.least(n_both + F.least(*crowd_counts), *sizes)))
         )
         if self.has_crowds:
-            counted = _add_crowded_overlap(counted, sets).where(wanted(*sizes, n_both))
+            counted = self._add_crowded_overlap(counted).where(wanted(*sizes, n_both))
         return counted.select(*_PAIR, "n_both")
 
     def _quiet_meetings(self, sets: DataFrame) -> DataFrame:
         summaries = sets.select("set_id", summary().alias("set"))
-        offers = self.quiet_postings.join(summaries, "set_id").select("member", "set")
-        if not self._crowds.is_complete:
-            offers = materialize(offers)
-            return nominate(offers, offers)
+        offers = self._large_sets.lookup(self.quiet_postings, summaries).select("member", "set")
         one, other = offers.toDF("member", "one"), offers.toDF("member", "other")
         return fan_out_join(one, other, ["member"]).drop("member")
 
-
-def _add_crowded_overlap(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Look up each entry of a pair's shorter ``crowded`` list in its longer one."""
-    lists = sets.where(F.size("crowded") > 0).select("set_id", "crowded")
-    entries = lists.select("set_id", F.explode("crowded"), F.lit(True))
-    one_is_shorter = F.col("one_crowded") <= F.col("other_crowded")
-    return (
-        pairs.withColumn("shorter", F.when(one_is_shorter, F.col("one")).otherwise(F.col("other")))
-        .withColumn("longer", F.when(one_is_shorter, F.col("other")).otherwise(F.col("one")))
-        .join(lists.toDF("shorter", "crowded"), "shorter", "left")
-        .withColumn("place", F.explode_outer("crowded"))
-        .join(entries.toDF("longer", "place", "found"), ["longer", "place"], "left")
-        .groupBy(*_PAIR)
-        .agg((F.max("n_both") + F.count("found")).alias("n_both"))
-    )
+    def _add_crowded_overlap(self, pairs: DataFrame) -> DataFrame:
+        """Look up the crowded members of the set that has fewer among those of the other."""
+        one_has_fewer = F.col("one_crowded") <= F.col("other_crowded")
+        roles = {
+            "shorter": F.when(one_has_fewer, F.col("one")).otherwise(F.col("other")),
+            "longer": F.when(one_has_fewer, F.col("other")).otherwise(F.col("one")),
+        }
+        n_probes = F.least("one_crowded", "other_crowded")
+        pairs, (n_all,) = materialize_observed(pairs.withColumns(roles), F.sum(n_probes))
+        wanted = self._crowded_postings.toDF("shorter", "member", "pos")
+        held = self._crowded_postings.toDF("longer", "member", "at")
+        if (n_all or 0) > HOT_KEY_ROWS.of(pairs):
+            probes = materialize(tiled_join(pairs, wanted, "shorter", ("longer", "member")))
+            probed = lookup(probes, held, ["longer", "member"], "left")
+        else:
+            probed = pairs.join(wanted, "shorter").join(held, ["longer", "member"], "left")
+        completed = probed.groupBy(*_PAIR).agg((F.max("n_both") + F.count("at")).alias("n_both"))
+        return completed.union(pairs.where(n_probes == 0).select(*completed.columns))

@@ -3,6 +3,8 @@
 ``ratings`` are usable ratings, and ``weights`` the result of ``user_tag_weights``.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,19 +29,8 @@ _ITEM_TAG_OVERHEAD_BYTES = 48
 
 
 def rated_item_tags(ratings: DataFrame, item_tags: DataFrame) -> DataFrame:
-    """One row per user, rated item and tag of that item, with its ``contribution`` to the weight.
-
-    This is the largest table of the tag workflow. If the catalogue is small enough to broadcast,
-    the table arises where its users are and is never shuffled, and no user has more rows in it
-    than the catalogue has. A larger catalogue is joined in tiles.
-    """
-    rated, item_tags = rated_items(ratings), item_tags.select("item_id", "tag", "freq")
-    if fits_broadcast(item_tags, F.octet_length("tag") + _ITEM_TAG_OVERHEAD_BYTES):
-        by_user = at_full_width(rated, "user_id")
-        joined = by_user.join(F.broadcast(item_tags), "item_id")
-    else:
-        joined = tiled_join(materialize(rated), item_tags, "item_id", ("user_id", "tag"))
-    return joined.withColumn("contribution", F.col("rating_sum") * F.col("freq"))
+    """One row per user, rated item and tag of that item, with its ``contribution``."""
+    return reduce(DataFrame.unionByName, _contributions(ratings, item_tags))
 
 
 def user_tag_weights(ratings: DataFrame, item_tags: DataFrame) -> DataFrame:
@@ -48,16 +39,34 @@ def user_tag_weights(ratings: DataFrame, item_tags: DataFrame) -> DataFrame:
     Nothing is centred or divided. ``exposure`` is the same sum without the rating, and
     ``n_ratings`` and ``n_items`` count what contributed. Spark computes only what is selected.
     """
-    return (
-        rated_item_tags(ratings, item_tags)
-        .groupBy("user_id", "tag")
-        .agg(
-            F.sum("contribution").alias("weight"),
-            F.sum(F.col("n_ratings") * F.col("freq")).alias("exposure"),
-            F.sum("n_ratings").alias("n_ratings"),
-            F.count("*").alias("n_items"),
-        )
-    )
+    sums = [
+        F.sum("contribution").alias("weight"),
+        F.sum(F.col("n_ratings") * F.col("freq")).alias("exposure"),
+        F.sum("n_ratings").alias("n_ratings"),
+        F.count("*").alias("n_items"),
+    ]
+    parts = _contributions(ratings, item_tags)
+    return reduce(DataFrame.union, [part.groupBy("user_id", "tag").agg(*sums) for part in parts])
+
+
+def _contributions(ratings: DataFrame, item_tags: DataFrame) -> list[DataFrame]:
+    """The largest table of the tag workflow, in parts that have no user in common.
+
+    If the catalogue is small enough to broadcast, an ordinary user's rows arise in one task and are
+    summed there without a shuffle, and a hot user's are spread over all tasks by item. A larger
+    catalogue is joined in tiles, which spreads every user by item.
+    """
+    item_tags = item_tags.select("item_id", "tag", "freq")
+    if fits_broadcast(item_tags, F.octet_length("tag") + _ITEM_TAG_OVERHEAD_BYTES):
+        hot_users = HotKeys.find(ratings, ["user_id"])
+        placed = [rated_items(at_full_width(hot_users.cold(ratings), "user_id"))]
+        if hot_users:
+            placed.append(at_full_width(rated_items(hot_users.hot(ratings)), "user_id", "item_id"))
+        parts = [rated.join(F.broadcast(item_tags), "item_id") for rated in placed]
+    else:
+        rated = materialize(rated_items(ratings))
+        parts = [tiled_join(rated, item_tags, "item_id", ("user_id", "tag"))]
+    return [part.withColumn("contribution", F.col("rating_sum") * F.col("freq")) for part in parts]
 
 
 def _strongest_first() -> list[Column | str]:

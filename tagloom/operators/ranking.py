@@ -30,15 +30,23 @@ def first_per_group(rows: DataFrame, keys: Sequence[str], order: Order) -> DataF
     return top_per_group(rows, keys, order, 1).drop("pos")
 
 
-def number_in_group(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+def number_in_group(
+    rows: DataFrame, keys: Sequence[str], order: Order, hot_keys: HotKeys | None = None
+) -> DataFrame:
     """Add ``pos`` from 1 and ``group_size``. Rows that tie take consecutive positions."""
-    totals = running_total(rows, keys, order, F.lit(1))
+    totals = running_total(rows, keys, order, F.lit(1), hot_keys)
     return totals.withColumnsRenamed({"running": "pos", "total": "group_size"})
 
 
-def running_total(rows: DataFrame, keys: Sequence[str], order: Order, amount: Column) -> DataFrame:
+def running_total(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Order,
+    amount: Column,
+    hot_keys: HotKeys | None = None,
+) -> DataFrame:
     """Add the group's sum of ``amount`` up to each row as ``running``, and in all as ``total``."""
-    hot_keys = HotKeys.find(rows, keys)
+    hot_keys = HotKeys.find(rows, keys) if hot_keys is None else hot_keys
     totals = hot_keys.cold(rows).withColumns(_window_sums(keys, order, amount))
     if not hot_keys:
         return totals
@@ -65,8 +73,7 @@ def _sliced_running_total(
     ranged = serialised.repartitionByRange(n_slices, *keys, *order, "serial")
     sliced = materialize(ranged.drop("serial").withColumn("slice", F.spark_partition_id()))
 
-    # At most one row per hot key and one more per slice.
-    carried = (
+    carried = materialize(
         sliced.groupBy(*keys, "slice")
         .agg(F.sum(amount).alias("own"))
         .withColumns(_window_sums(keys, ["slice"], F.col("own")))
@@ -74,7 +81,7 @@ def _sliced_running_total(
     )
     within_slice = _window_sums([*keys, "slice"], order, amount)["running"]
     return (
-        sliced.join(F.broadcast(carried), [*keys, "slice"])
+        sliced.join(carried, [*keys, "slice"])
         .withColumn("running", F.col("carried") + within_slice)
         .drop("slice", "carried")
     )

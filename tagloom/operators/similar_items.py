@@ -4,14 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.functions.scores import jaccard
-from tagloom.operators.overlap import (
-    SetIndex,
-    both_ways,
-    crowded_prefixes,
-    nominate,
-    share_of_size,
-    summary,
-)
+from tagloom.operators.overlap import SetIndex, both_ways, nominate, share_of_size, summary
 from tagloom.operators.ranking import top_per_group
 from tagloom.sources.scratch import materialize
 
@@ -31,9 +24,10 @@ def similar_items(item_tags: DataFrame, k: int = 10, min_jaccard: float = 0.5) -
 
     def by_common_tags(items: DataFrame) -> DataFrame:
         min_overlap = share_of_size(min_jaccard)
-        items = items.where(F.size("crowded") >= min_overlap)
+        items = items.where(F.col("n_crowded") >= min_overlap)
         large = items.where(F.col("size") > min_jaccard * MAX_SUBSET_TAGS)
-        return _subset_matches(items, min_overlap, k).union(_prefix_matches(large, min_overlap, k))
+        by_subsets = _subset_matches(index, items, min_overlap, k)
+        return by_subsets.union(_prefix_matches(index, large, min_overlap, k))
 
     index = SetIndex(item_tags, "item_id", "tag")
     matches = both_ways(index.overlaps(index.sets, by_common_tags, is_similar)).select(
@@ -47,7 +41,7 @@ def similar_items(item_tags: DataFrame, k: int = 10, min_jaccard: float = 0.5) -
     return best.select("item_id", "pos", "other_item_id", "n_shared", "jaccard")
 
 
-def _subset_matches(items: DataFrame, min_overlap: Column, k: int) -> DataFrame:
+def _subset_matches(index: SetIndex, items: DataFrame, min_overlap: Column, k: int) -> DataFrame:
     """Nominate among items with few common tags.
 
     Of all items that contain a given subset of tags, the ``k + 1`` with the fewest tags beat any
@@ -55,24 +49,26 @@ def _subset_matches(items: DataFrame, min_overlap: Column, k: int) -> DataFrame:
     """
     chosen = F.filter("crowded", lambda _, position: F.bit_get("mask", position) == 1)
     subsets = materialize(
-        items.where(F.size("crowded") <= MAX_SUBSET_TAGS)
+        index.crowded_members(items.where(F.col("n_crowded") <= MAX_SUBSET_TAGS))
+        .groupBy("set_id", "size", "n_crowded")
+        .agg(F.sort_array(F.collect_list("member")).alias("crowded"))
         .withColumn("mask", F.explode(F.expr("sequence(1, shiftleft(1, size(crowded)) - 1)")))
         .where(F.bit_count("mask") >= min_overlap)
-        .select(chosen.cast("string").alias("place"), summary().alias("set"))
+        .select(F.to_json(chosen).alias("place"), summary().alias("set"))
     )
     smallest = top_per_group(subsets, ["place"], ["set.size", "set.set_id"], k + 1)
     return nominate(subsets, materialize(smallest.drop("pos")))
 
 
-def _prefix_matches(items: DataFrame, min_overlap: Column, k: int) -> DataFrame:
+def _prefix_matches(index: SetIndex, items: DataFrame, min_overlap: Column, k: int) -> DataFrame:
     """Nominate the pairs in which an item has too many common tags to list their subsets.
 
     Of items with identical tags only the first ``k + 1`` can be chosen as a match.
     """
     has_many = F.col("set.n_crowded") > MAX_SUBSET_TAGS
     first_copies = top_per_group(items, ["fingerprint"], ["set_id"], k + 1)
-    seekers = crowded_prefixes(items, min_overlap)
-    choices = materialize(crowded_prefixes(first_copies, min_overlap))
+    seekers = index.crowded_prefixes(items, min_overlap)
+    choices = materialize(index.crowded_prefixes(first_copies, min_overlap))
     return nominate(seekers.where(has_many), choices).union(
         nominate(seekers.where(~has_many), choices.where(has_many))
     )

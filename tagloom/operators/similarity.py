@@ -14,17 +14,9 @@ from tagloom.functions.hashing import band_of, count_bands, every_band
 from tagloom.functions.scores import comparable, one_cell_nmi
 from tagloom.functions.text import oriented, simplest
 from tagloom.operators.cooccurrence import count_common_items
-from tagloom.operators.overlap import (
-    PairTest,
-    SetIndex,
-    both_ways,
-    crowded_prefixes,
-    every_pair,
-    nominate,
-    summary,
-)
+from tagloom.operators.overlap import PairTest, SetIndex, both_ways, every_pair, nominate, summary
 from tagloom.operators.ranking import top_per_group
-from tagloom.operators.skew import fan_out_join
+from tagloom.operators.skew import fan_out_join, lookup_each, store_groups
 from tagloom.sources.scratch import materialize
 from tagloom.tuning import CROWD_SIZE
 
@@ -64,11 +56,11 @@ class SimilarityGraph:
         self._item_tags = item_tags
         self._index = SetIndex(item_tags, "tag", "item_id")
         self._n_items = self._index.n_members
-        self._leaders = materialize(
-            self._index.sets.groupBy("fingerprint", "size", "crowded").agg(
-                simplest("set_id").alias("set_id"), F.count("*").alias("n_twins")
-            )
+        groups = self._index.sets.groupBy("fingerprint", "size", "n_crowded").agg(
+            simplest("set_id").alias("set_id"), F.count("*").alias("n_rows")
         )
+        groups, self._large_groups = store_groups(groups, ["fingerprint", "size"])
+        self._leaders = groups.withColumnRenamed("n_rows", "n_twins")
 
     def edges(self) -> DataFrame:
         """Every similar pair as ``src, dst, sim``, pointing at the simpler tag.
@@ -109,13 +101,11 @@ class SimilarityGraph:
         group_edges = self._group_edges().select(
             F.struct("src", "dst").alias("groups"), F.lit(True).alias(name)
         )
-        return (
-            pairs.join(twins.toDF("src", "src_leader"), "src", "left")
-            .join(twins.toDF("dst", "dst_leader"), "dst", "left")
-            .withColumn("groups", F.struct(*oriented("src_leader", "dst_leader")))
-            .join(group_edges, "groups", "left")
-            .select(*pairs.columns, F.isnotnull(name).alias(name))
-        )
+        leaders = {end: twins.toDF(end, f"{end}_leader") for end in ("src", "dst")}
+        groups = F.struct(*oriented("src_leader", "dst_leader"))
+        grouped = lookup_each(pairs, leaders, "left").withColumn("groups", groups)
+        found = lookup_each(grouped, {"groups": group_edges}, "left")
+        return found.select(*pairs.columns, F.isnotnull(name).alias(name))
 
     def count_edges(self, thresholds: Sequence[float]) -> DataFrame:
         """``threshold, n_edges`` for stricter thresholds that leave any, without listing edges."""
@@ -145,15 +135,15 @@ class SimilarityGraph:
 
     def _by_prefixes(self, tags: DataFrame) -> DataFrame:
         share_of_larger = self.threshold / (2 - self.threshold)
-        as_smaller = crowded_prefixes(tags, _overlap_exceeding(self.threshold))
-        as_larger = crowded_prefixes(tags, _overlap_exceeding(share_of_larger))
+        as_smaller = self._index.crowded_prefixes(tags, _overlap_exceeding(self.threshold))
+        as_larger = self._index.crowded_prefixes(tags, _overlap_exceeding(share_of_larger))
         return nominate(as_smaller, as_larger)
 
     def _twins(self) -> DataFrame:
         """Every ``tag`` with its ``leader``, and the ``size`` and ``n_twins`` of their group."""
-        leaders = self._leaders.drop("crowded").withColumnRenamed("set_id", "leader")
+        leaders = self._leaders.drop("n_crowded").withColumnRenamed("set_id", "leader")
         tags = self._index.sets.select("fingerprint", "size", F.col("set_id").alias("tag"))
-        return tags.join(leaders, ["fingerprint", "size"])
+        return self._large_groups.lookup(tags, leaders)
 
     def _twin_edges(self, rows: DataFrame, src: str, dst: str) -> DataFrame:
         size = F.col("size")
@@ -168,8 +158,8 @@ class SimilarityGraph:
     def _sized_group_edges(self) -> DataFrame:
         """The same with the numbers of twins at both ends, as ``n_src`` and ``n_dst``."""
         sizes = self._leaders.select("set_id", "n_twins")
-        edges = self._group_edges().join(sizes.toDF("src", "n_src"), "src")
-        return edges.join(sizes.toDF("dst", "n_dst"), "dst")
+        of_ends = {end: sizes.toDF(end, f"n_{end}") for end in ("src", "dst")}
+        return lookup_each(self._group_edges(), of_ends)
 
 
 class SketchedSimilarityGraph(SimilarityGraph):
@@ -223,7 +213,7 @@ class SketchedSimilarityGraph(SimilarityGraph):
 def related_tags(item_tags: DataFrame, k: int = 10) -> DataFrame:
     """Each tag's ``k`` best partners by score, however low: exact, without all the pairs."""
     index = SetIndex(item_tags, "tag", "item_id")
-    nomination = partial(_possible_best_partners, k=k, n_items=index.n_members)
+    nomination = partial(_possible_best_partners, index, k=k)
     partners = (
         both_ways(index.overlaps(index.sets, nomination, every_pair))
         .select("one", "other", _score(index.n_members), "n_both")
@@ -235,7 +225,7 @@ def related_tags(item_tags: DataFrame, k: int = 10) -> DataFrame:
     return best.select("tag", "pos", "related_tag", "sim", "n_both")
 
 
-def _possible_best_partners(tags: DataFrame, k: int, n_items: int) -> DataFrame:
+def _possible_best_partners(index: SetIndex, tags: DataFrame, k: int) -> DataFrame:
     """Nominate the pairs that can reach a top ``k`` on the strength of crowded items alone.
 
     A positive score rises with the overlap and falls with the partner's number of items. So on one
@@ -243,15 +233,16 @@ def _possible_best_partners(tags: DataFrame, k: int, n_items: int) -> DataFrame:
     ``k + 1`` rarest of the tags with the same crowded items do. A score is certain to be positive
     if both tags have fewer than the square root of all items; commoner tags are compared in full.
     """
-    tags = tags.where(F.size("crowded") > 0)
+    tags, n_items = tags.where(F.col("n_crowded") > 0), index.n_members
     rare = tags.where(F.col("size") < n_items**0.5)
-    everywhere = crowded_prefixes(tags, F.lit(1))
+    everywhere = index.crowded_prefixes(tags, F.lit(1))
     common = everywhere.where(F.col("set.size") >= n_items**0.5)
 
     rarest_of_item = top_per_group(
-        crowded_prefixes(rare, F.lit(1)), ["place"], ["set.size", "set.set_id"], k + 1
+        index.crowded_prefixes(rare, F.lit(1)), ["place"], ["set.size", "set.set_id"], k + 1
     )
     on_one_item = nominate(everywhere, materialize(rarest_of_item.drop("pos").union(common)))
-    rarest_of_kind = materialize(top_per_group(rare, ["crowded"], ["size", "set_id"], k + 1))
-    on_several = nominate(*[crowded_prefixes(side, F.lit(2)) for side in (rare, rarest_of_kind)])
+    rarest_of_kind = top_per_group(rare, ["crowded_fingerprint"], ["size", "set_id"], k + 1)
+    sides = rare, materialize(rarest_of_kind)
+    on_several = nominate(*[index.crowded_prefixes(side, F.lit(2)) for side in sides])
     return on_one_item.union(on_several)

@@ -5,99 +5,116 @@ step reuses the join's partitioning, and it judges by input size alone. That usu
 join of two stored tables. The joins here cover the rest: an aggregate on the join key before or
 after the join, and keys whose output dwarfs their input.
 
-Each starts by counting rows per key and listing the heaviest keys. The list has a fixed maximum
-length, which bounds everything that is broadcast. Keys that are not on it are joined in the
-ordinary way, so the list affects speed and never results.
+Each starts by counting rows per key. The heaviest keys are broadcast as a list of bounded size, so
+that their rows can stay where they are. If there are more hot keys than that, all of them are kept
+as a stored table as well, and are split or tiled just the same.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tagloom.functions.hashing import band_of, count_bands, every_band
-from tagloom.sources.scratch import materialize
+from tagloom.sources.scratch import Store, materialize, materialize_counted, materialize_observed
 from tagloom.tuning import BROADCAST_BYTES, HOT_KEY_ROWS, MAX_HOT_KEYS, TILE_ROWS, at_full_width
 
 
-def _heaviest(counts: DataFrame, load: Column) -> tuple[DataFrame | None, bool]:
-    """The top rows by ``load``, ranked by ``heat`` and marked for broadcast; and if that is all."""
-    limit = MAX_HOT_KEYS.of(counts)
-    top = counts.orderBy(load.desc()).limit(limit).toArrow()
-    if not top.num_rows:
-        return None, True
-    ranked = top.append_column("heat", pa.array(range(top.num_rows), pa.int32()))
-    return F.broadcast(counts.sparkSession.createDataFrame(ranked)), top.num_rows < limit
-
-
 @dataclass(frozen=True)
 class HotKeys:
-    """The values of ``keys`` that have more than ``min_rows`` rows; false if there are none."""
+    """The values of ``keys`` that have more than ``min_rows`` rows; false if there are none.
+
+    ``listed`` has the heaviest of them, and ``stored`` all of them if that is more.
+    """
 
     keys: list[str]
     min_rows: int
-    table: DataFrame | None = None
-    is_complete: bool = True
+    listed: DataFrame | None = None
+    stored: DataFrame | None = None
 
     @staticmethod
     def find(rows: DataFrame, keys: Sequence[str], min_rows: int | None = None) -> "HotKeys":
-        """Count the rows of each key. ``is_complete`` tells whether all hot keys were listed."""
+        """Count the rows of each key."""
         counts = rows.groupBy(*keys).agg(F.count("*").alias("n_rows"))
         return HotKeys.from_counts(counts, keys, min_rows)
 
+    @staticmethod
+    def among(rows: DataFrame, n_rows: float, keys: Sequence[str]) -> "HotKeys":
+        """The same where the number of rows is known, and may rule out any hot key."""
+        limit = HOT_KEY_ROWS.of(rows)
+        return HotKeys.find(rows, keys) if n_rows > limit else HotKeys(list(keys), limit)
+
     @staticmethod
     def from_counts(
-        counts: DataFrame, keys: Sequence[str], min_rows: int | None = None
+        counts: DataFrame, keys: Sequence[str], min_rows: int | None = None, *facts: str
     ) -> "HotKeys":
-        """The same from a table that already has each key's ``n_rows``."""
-        min_rows = min_rows or HOT_KEY_ROWS.of(counts)
-        hot = counts.select(*keys, "n_rows").where(F.col("n_rows") > min_rows)
-        return HotKeys(list(keys), min_rows, *_heaviest(hot, F.col("n_rows")))
+        """The same from a table that already has each key's ``n_rows``, and other ``facts``."""
+        min_rows, limit = min_rows or HOT_KEY_ROWS.of(counts), MAX_HOT_KEYS.of(counts)
+        hot = counts.select(*keys, "n_rows", *facts).where(F.col("n_rows") > min_rows)
+        top = hot.orderBy(F.desc("n_rows")).limit(limit + 1).toArrow()
+        if not len(top):
+            return HotKeys(list(keys), min_rows)
+        while limit > 1 and top[:limit].nbytes > BROADCAST_BYTES.of(counts):
+            limit //= 2
+        listed = F.broadcast(counts.sparkSession.createDataFrame(top[:limit]))
+        return HotKeys(list(keys), min_rows, listed, materialize(hot) if len(top) > limit else None)
 
     def __bool__(self) -> bool:
-        return self.table is not None
+        return self.listed is not None
 
     def hot(self, rows: DataFrame) -> DataFrame:
         """The rows that have a hot key."""
-        return rows.join(self.table, self.keys, "left_semi") if self else rows.limit(0)
+        return self.join(rows, "left_semi") if self else rows.limit(0)
 
     def cold(self, rows: DataFrame) -> DataFrame:
         """All other rows."""
-        return rows.join(self.table, self.keys, "left_anti") if self else rows
-
-    def with_heat(self, rows: DataFrame) -> DataFrame:
-        """Add ``heat``: 0 for the hottest key, 1 for the next and so on, null for cold keys."""
-        if not self:
-            return rows.withColumn("heat", F.lit(None).cast("int"))
-        return rows.join(self.table.select(*self.keys, "heat"), self.keys, "left")
+        return self.join(rows, "left_anti") if self else rows
+
+    def join(self, rows: DataFrame, how: str, *columns: Column) -> DataFrame:
+        """Join the hot keys, of which there must be some, with ``columns`` made of their facts."""
+        if self.stored is None:
+            return rows.join(self.listed.select(*self.keys, *columns), self.keys, how)
+        return self._join_apart(
+            rows, *(side.select(*self.keys, *columns) for side in (self.stored, self.listed)), how
+        )
 
     def lookup(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
-        """Join a table with one row per key. Hot rows stay where they are; their match travels."""
-        joined = self.cold(rows).join(table, self.keys, how)
-        if not self:
-            return joined
-        return joined.unionByName(self.hot(rows).join(F.broadcast(self.hot(table)), self.keys, how))
+        """Join a table with one row per key. Hot rows stay where they are; their match travels.
 
-    def spread(self, rows: DataFrame, by: str) -> DataFrame:
-        """Partition by key and ``band``. A hot key is dealt into many bands by a second column."""
-        banded = self._with_band_count(rows).withColumn("band", band_of(F.col("n_bands"), by))
+        Matches that measure too much for a broadcast are repeated for every band of their key.
+        """
+        if not self:
+            return rows.join(table, self.keys, how)
+        matches = materialize(table.join(self.listed, self.keys, "left_semi"))
+        if _measure(matches, F.octet_length(F.to_json(F.struct("*")))) <= BROADCAST_BYTES.of(rows):
+            return self._join_apart(rows, table, F.broadcast(matches), how)
+        banded = self.spread(rows, *rows.columns)
+        return banded.join(self.replicate(table), [*self.keys, "band"], how).drop("band")
+
+    def spread(self, rows: DataFrame, *by: str) -> DataFrame:
+        """Partition by key and ``band``. A hot key is dealt into many bands by other columns."""
+        banded = self.with_band_count(rows).withColumn("band", band_of(F.col("n_bands"), *by))
         return at_full_width(banded.drop("n_bands"), *self.keys, "band")
 
     def replicate(self, table: DataFrame) -> DataFrame:
         """Repeat each row for every ``band`` that ``spread`` gives its key."""
-        banded = self._with_band_count(table).withColumn("band", every_band(F.col("n_bands")))
+        banded = self.with_band_count(table).withColumn("band", every_band(F.col("n_bands")))
         return banded.drop("n_bands")
 
-    def _with_band_count(self, rows: DataFrame) -> DataFrame:
+    def with_band_count(self, rows: DataFrame) -> DataFrame:
+        """Add ``n_bands``: into how many parts of about ``min_rows`` a row's key is to be cut."""
         if not self:
             return rows.withColumn("n_bands", F.lit(1))
         n_bands = count_bands("n_rows", self.min_rows).alias("n_bands")
-        counts = self.table.select(*self.keys, n_bands)
-        return rows.join(counts, self.keys, "left").fillna(1, "n_bands")
+        return self.join(rows, "left", n_bands).fillna(1, "n_bands")
+
+    def _join_apart(self, rows: DataFrame, table: DataFrame, few: DataFrame, how: str) -> DataFrame:
+        """Join the listed keys with ``few``. Any other key has only a sliver of all rows."""
+        others = rows.join(self.listed, self.keys, "left_anti").join(table, self.keys, how)
+        staying = rows.join(self.listed, self.keys, "left_semi").join(few, self.keys, how)
+        return others.unionByName(staying)
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -105,10 +122,29 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return HotKeys.find(rows, keys).lookup(rows, table, how)
 
 
+def lookup_each(rows: DataFrame, tables: Mapping[str, DataFrame], how: str = "inner") -> DataFrame:
+    """Store ``rows`` and look up several of their columns, such as both ends of edges."""
+    joined, n_rows = materialize_counted(rows)
+    hot_keys = [HotKeys.among(joined, n_rows, [key]) for key in tables]
+    for hot, table in zip(hot_keys, tables.values()):
+        joined = hot.lookup(joined, table, how)
+    return joined
+
+
 def with_group_totals(rows: DataFrame, key: str, *totals: Column) -> DataFrame:
     """Give each row its group's ``n_rows`` and other aggregates, without a window."""
-    groups = materialize(rows.groupBy(key).agg(F.count("*").alias("n_rows"), *totals))
-    return HotKeys.from_counts(groups, [key]).lookup(rows, groups)
+    groups = rows.groupBy(key).agg(F.count("*").alias("n_rows"), *totals)
+    groups, hot_keys = store_groups(groups, [key])
+    return hot_keys.lookup(rows, groups)
+
+
+def store_groups(
+    groups: DataFrame, keys: Sequence[str], store: Store = materialize
+) -> tuple[DataFrame, HotKeys]:
+    """Store a table that has each key's ``n_rows``, and tell its hot keys."""
+    limit = HOT_KEY_ROWS.of(groups)
+    groups, (n_hot,) = materialize_observed(groups, F.count_if(groups.n_rows > limit), store=store)
+    return groups, HotKeys.from_counts(groups, keys) if n_hot else HotKeys(list(keys), limit)
 
 
 @dataclass(frozen=True)
@@ -140,7 +176,11 @@ def fits_broadcast(rows: DataFrame, row_bytes: Column) -> bool:
     """Measure a table against the broadcast limit. A session that forbids broadcasts is obeyed."""
     if rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return False
-    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES.of(rows)
+    return _measure(rows, row_bytes) <= BROADCAST_BYTES.of(rows)
+
+
+def _measure(rows: DataFrame, row_bytes: Column) -> int:
+    return rows.agg(F.sum(row_bytes)).first()[0] or 0
 
 
 def fan_out_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -161,21 +201,17 @@ def cut_into_tiles(
     sizes = sides.groupBy(key).agg(
         F.count_if("is_left").alias("n_left"), F.count_if(~F.col("is_left")).alias("n_right")
     )
-    n_pairs = F.col("n_left").cast("double") * F.col("n_right")
-    too_large = (F.greatest("n_left", "n_right") > tile_rows) & (n_pairs > 0)
-    heavy, _ = _heaviest(sizes.where(too_large), n_pairs)
-    if heavy is None:
+    sizes = sizes.where(F.least("n_left", "n_right") > 0)
+    sizes = sizes.withColumn("n_rows", F.greatest("n_left", "n_right"))
+    heavy = HotKeys.from_counts(sizes, [key], tile_rows, "n_left", "n_right")
+    if not heavy:
         return left, right, [key]
 
-    band_counts = heavy.select(
-        key,
-        count_bands("n_left", tile_rows).alias("left_bands"),
-        count_bands("n_right", tile_rows).alias("right_bands"),
-    )
+    band_counts = [count_bands(f"n_{s}", tile_rows).alias(f"{s}_bands") for s in ("left", "right")]
 
     def banded(rows: DataFrame, row_id: str, own: str, other: str) -> DataFrame:
         return (
-            rows.join(band_counts, key, "left")
+            heavy.join(rows, "left", *band_counts)
             .fillna(1, ["left_bands", "right_bands"])
             .withColumn(f"{own}_band", band_of(F.col(f"{own}_bands"), row_id))
             .withColumn(f"{other}_band", every_band(F.col(f"{other}_bands")))
@@ -208,19 +244,3 @@ def repeat_rows(rows: DataFrame, times: str, counter: str) -> DataFrame:
     chunks = first.union(at_full_width(later, "chunk_start", times))
     numbers = F.sequence("chunk_start", F.least(times, F.col("chunk_start") + (chunk - 1)))
     return chunks.withColumn(counter, F.explode(numbers)).drop("chunk_start")
-
-
-def count_copies_locally(rows: DataFrame, name: str) -> DataFrame:
-    """Collapse the identical rows of each Arrow batch into one row with their number.
-
-    Stateful streaming operators have no map-side aggregation, so a flood of copies would otherwise
-    travel to one task row by row. Copies in different batches stay apart.
-    """
-    columns = rows.columns
-
-    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counted = pa.table(batch).group_by(columns).aggregate([([], "count_all")])
-            yield from counted.rename_columns([*columns, name]).to_batches()
-
-    return rows.mapInArrow(collapse, StructType(list(rows.schema)).add(name, "long"))

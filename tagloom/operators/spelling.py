@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tagloom.functions.text import simplicity
 from tagloom.operators.cooccurrence import count_common_items
 from tagloom.operators.ranking import first_per_group
-from tagloom.operators.skew import HotKeys, tiled_join
+from tagloom.operators.skew import HotKeys, lookup_each, tiled_join
 from tagloom.operators.vocabulary import tag_totals
 from tagloom.sources.scratch import materialize
 from tagloom.tuning import CROWD_SIZE, at_full_width
@@ -142,10 +142,9 @@ def spelling_corrections(item_tags: DataFrame) -> DataFrame:
         F.struct(F.col(f"n_{end}").alias("n"), F.col(end).alias("tag")) for end in ("src", "dst")
     ]
     rarer, commoner = F.least(src, dst), F.greatest(src, dst)
+    uses = {end: totals.toDF(end, f"n_{end}") for end in ("src", "dst")}
     candidates = (
-        fuzzy_pairs(totals)
-        .join(totals.toDF("src", "n_src"), "src")
-        .join(totals.toDF("dst", "n_dst"), "dst")
+        lookup_each(fuzzy_pairs(totals), uses)
         .where(F.col("n_src") != F.col("n_dst"))
         .select(rarer["tag"], commoner["tag"], "distance", rarer["n"], commoner["n"])
         .toDF("src", "dst", "distance", "n_tag", "n_suggestion")

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tagloom.functions.hashing import DEFAULT_SEED
 from tagloom.functions.scores import one_cell_nmi
-from tagloom.functions.text import oriented, tokens
+from tagloom.functions.text import lower_case, oriented, tokens
 from tagloom.operators.cooccurrence import count_common_items
 from tagloom.operators.ranking import number_rows
 from tagloom.operators.similarity import related_tags
+from tagloom.operators.skew import lookup_each
 from tagloom.operators.spelling import fuzzy_pairs, typo_pairs
 from tagloom.operators.vocabulary import count_items, tag_totals
 from tagloom.parallel import map_concurrently
@@ -43,16 +44,14 @@ def rank_synonym_candidates(
 
 def _listed_pairs(synonyms: DataFrame) -> DataFrame:
     """The editors' pairs in either direction, forgiving stray capitals and spaces."""
-    lowered = synonyms.select(F.lower("tag").alias("one"), F.lower("preferred_tag").alias("other"))
+    lowered = synonyms.select(lower_case("tag"), lower_case("preferred_tag")).toDF("one", "other")
     tidy = lowered.select(*[F.array_join(tokens(end), " ").alias(end) for end in lowered.columns])
     return tidy.where(F.col("one") != F.col("other")).select(*oriented("one", "other")).distinct()
 
 
 def _with_totals(pairs: DataFrame, totals: DataFrame) -> DataFrame:
     """Add the items and the occurrences of both tags, as ``n_*`` and ``uses_*``."""
-    for end in PAIR:
-        pairs = pairs.join(totals.toDF(end, f"n_{end}", f"uses_{end}"), end)
-    return pairs
+    return lookup_each(pairs, {end: totals.toDF(end, f"n_{end}", f"uses_{end}") for end in PAIR})
 
 
 def _candidates(item_tags: DataFrame, totals: DataFrame) -> DataFrame:

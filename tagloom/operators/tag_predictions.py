@@ -19,9 +19,9 @@ def _with_tag_match(rows: DataFrame, train: DataFrame, item_tags: DataFrame) ->
     """
     profiles = user_tag_weights(train, item_tags)
     pairs = materialize(rows.select(*PAIR).distinct())
+    asked = materialize(tiled_join(pairs, item_tags, "item_id", ("user_id", "tag")))
     matches = (
-        tiled_join(pairs, item_tags, "item_id", ("user_id", "tag"))
-        .join(profiles.hint("merge"), ["user_id", "tag"])
+        lookup(asked, profiles, ["user_id", "tag"])
         .groupBy(*PAIR)
         .agg(
             F.count("*").alias("n_tags"),

@@ -7,20 +7,16 @@ task has to hold the whole vocabulary.
 
 from dataclasses import dataclass
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagloom.functions.hashing import DEFAULT_SEED
-from tagloom.operators.factorization import count_blocks
-from tagloom.operators.ranking import number_rows, top_per_group
-from tagloom.operators.skew import HotKeys
+from tagloom.functions.least_squares import Objective
+from tagloom.operators.alternation import SparseMatrix
+from tagloom.operators.dictionary import build_dictionary
+from tagloom.operators.ranking import top_per_group
+from tagloom.operators.skew import lookup
 from tagloom.sources.scratch import materialize
-from tagloom.sources.tables import empty_table
-from tagloom.tuning import BLOCK_RATINGS
-
-_TAGS_SCHEMA = "topic int, pos int, tag string, weight double"
-_ITEMS_SCHEMA = "item_id bigint, topic int, share double"
 
 
 @dataclass(frozen=True)
@@ -37,6 +33,7 @@ def learn_topics(
     n_leading_tags: int = 10,
     confidence: float = 5.0,
     reg_param: float = 0.05,
+    iterations: int = 10,
     seed: int = DEFAULT_SEED,
 ) -> Topics:
     """Learn ``n_topics`` themes and describe every tagged item as a mix of them.
@@ -44,26 +41,19 @@ def learn_topics(
     A theme's tag weights add up to 1 over the vocabulary, and so do an item's shares. An item that
     no theme explains gets equal shares.
     """
-    spark, n_postings = item_tags.sparkSession, item_tags.count()
-    if not n_postings:
-        return Topics(empty_table(spark, _TAGS_SCHEMA), empty_table(spark, _ITEMS_SCHEMA))
-
-    matrix, rows = _number_side(item_tags, "item_id", "tag", "row")
-    matrix, columns = _number_side(matrix, "tag", "item_id", "column")
-    factorizer = ALS(
-        rank=n_topics,
-        implicitPrefs=True,
-        nonnegative=True,
-        alpha=confidence,
-        regParam=reg_param,
-        seed=seed,
-        userCol="row",
-        itemCol="column",
-    ).setNumBlocks(count_blocks(matrix, n_postings))
+    dictionary = materialize(build_dictionary(item_tags))
     # Counts are damped, or a much-tagged item would be a theme of its own.
-    model = factorizer.fit(matrix.withColumn("rating", 1 + F.log("freq")))
-
-    tag_loadings = materialize(_loadings(model.itemFactors, columns, "tag"))
+    weight = confidence * (1 + F.log("freq"))
+    entries = lookup(item_tags, dictionary, ["tag"])
+    entries = entries.select("item_id", "tag_id", F.lit(1), weight, 1 + weight)
+    objective = Objective(n_topics, (reg_param,), seed, nonnegative=True)
+    with SparseMatrix(entries.toDF("row", "column", "n", "weight", "target")).in_blocks() as matrix:
+        items, tags = matrix.fit(objective, iterations, implicit=True)
+
+    loadings = F.posexplode(F.col("vector").cast("array<double>")).alias("topic", "loading")
+    named = tags.withColumnRenamed("id", "tag_id").join(dictionary, "tag_id")
+    tag_loadings = materialize(named.select("tag", loadings))
+    # One row per theme.
     masses = F.broadcast(tag_loadings.groupBy("topic").agg(F.sum("loading").alias("mass")))
     present = tag_loadings.where(F.col("loading") > 0)
     leading = (
@@ -75,29 +65,8 @@ def learn_topics(
     explained = F.col("loading") * F.col("mass")
     share = F.try_divide(explained, F.sum(explained).over(Window.partitionBy("item_id")))
     mixes = (
-        _loadings(model.userFactors, rows, "item_id")
+        items.select(F.col("id").alias("item_id"), loadings)
         .join(masses, "topic")
         .select("item_id", "topic", F.coalesce(share, F.lit(1 / n_topics)).alias("share"))
     )
     return Topics(leading, mixes)
-
-
-def _number_side(matrix: DataFrame, key: str, other: str, name: str) -> tuple[DataFrame, DataFrame]:
-    """Give one side of the matrix the dense numbers that ALS needs; return it and the numbering.
-
-    A key with more entries than one task may hold is split, and each part gets a number.
-    """
-    parts = HotKeys.find(matrix, [key], BLOCK_RATINGS.of(matrix)).spread(matrix, other)
-    numbering = number_rows(parts.select(key, "band").distinct(), [key, "band"], "id", start=0)
-    numbered = parts.join(numbering, [key, "band"]).withColumnRenamed("id", name).drop("band")
-    return materialize(numbered), numbering
-
-
-def _loadings(factors: DataFrame, numbering: DataFrame, key: str) -> DataFrame:
-    """Rows of ``key, topic, loading``, with the parts of a split key added up again."""
-    return (
-        numbering.join(factors, "id")
-        .select(key, F.posexplode("features").alias("topic", "loading"))
-        .groupBy(key, "topic")
-        .agg(F.sum("loading").alias("loading"))
-    )

@@ -2,11 +2,13 @@
 
 from dataclasses import dataclass, replace
 from datetime import date
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagloom.functions.hashing import set_fingerprint
+from tagloom.jobs.stages import Stages
 from tagloom.operators.cleaning import clean_tags
 from tagloom.operators.merging import merge_by_usage
 from tagloom.operators.profiles import WEIGHT_COLUMNS, user_tag_weights
@@ -42,8 +44,16 @@ class Catalogue:
         return rows
 
     def raw_files(self, archive: str) -> str:
-        """Restore a line archive as text files and return their folder."""
-        return restore_files(self.table(archive), new_folder(self.spark, archive))
+        """Restore a line archive as text files and return their folder.
+
+        With an ``output_dir`` this is a stage there, so a repeated job finds the same files.
+        """
+        lines = self.table(archive)
+        if not self.output_dir:
+            return restore_files(lines, new_folder(self.spark, archive))
+        restore = partial(restore_files, lines, mode="overwrite")
+        content = lines.agg(set_fingerprint(*lines.columns)).first()[0]
+        return Stages(self.spark, self.output_dir).run(f"raw/{archive}", content, restore).folder
 
     def output(self, *names: str) -> str:
         """The run's output folder, or a path inside it."""

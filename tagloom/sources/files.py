@@ -1,7 +1,6 @@
 """The few file operations that DataFrame readers and writers lack, on any Hadoop file system."""
 
 import posixpath
-import time
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
@@ -27,10 +26,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     system, location = _resolve(spark, folder)
     if not system.exists(location):
         return []
-    # Joined in the JVM, because fetching the names one by one is slow for a large folder.
-    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
-    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
-    return sorted(map(posixpath.basename, listing.splitlines()))
+    return sorted(map(posixpath.basename, _paths(spark, system.listStatus(location))))
+
+
+def _paths(spark: SparkSession, statuses: object) -> list[str]:
+    # Joined in the JVM, because fetching the paths one by one is slow for a large folder.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses)
+    return spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n").splitlines()
 
 
 def total_bytes(spark: SparkSession, folder: str) -> int:
@@ -61,10 +63,15 @@ def read_note(spark: SparkSession, path: str) -> str | None:
         return stream.readAllBytes().decode()
 
 
-def set_modified_now(spark: SparkSession, path: str) -> None:
-    """Set a file's modification time to the present."""
-    system, location = _resolve(spark, path)
-    system.setTimes(location, time.time_ns() // 1_000_000, -1)
+def hidden_paths(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """What Spark's readers skip at or under a path: names that start with ``_`` or ``.``."""
+    system, location = _resolve(spark, pattern)
+    for root in system.globStatus(location) or []:
+        if root.isFile() and root.getPath().getName().startswith(("_", ".")):
+            yield root.getPath().toString()
+    while system.globStatus(_resolve(spark, pattern)[1]):
+        yield from _paths(spark, system.globStatus(_resolve(spark, join(pattern, "[_.]*"))[1]))
+        pattern = join(pattern, "[^_.]*")
 
 
 def unused_path(parent: str, label: str) -> str:
@@ -72,22 +79,23 @@ def unused_path(parent: str, label: str) -> str:
     return join(parent, f"{label}-{uuid.uuid4().hex}")
 
 
-class OwnFolder:
-    """A new folder inside ``parent``. Only folders made this way are ever removed."""
+class OwnPath:
+    """A path that is about to be written. It can be removed only if nothing was there before."""
 
-    def __init__(self, spark: SparkSession, parent: str, label: str):
-        self.path = unused_path(parent, label)
-        self._system, self._location = _resolve(spark, self.path)
-        self._system.mkdirs(self._location)
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path
+        self._system, self._location = _resolve(spark, path)
+        self.is_new = not self._system.exists(self._location)
 
     def remove(self) -> None:
-        self._system.delete(self._location, True)
+        if self.is_new:
+            self._system.delete(self._location, True)
 
 
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """Create a new folder inside ``parent``, and remove that folder after the block."""
-    folder = OwnFolder(spark, parent, "temporary")
+    """Name a new folder inside ``parent``, and remove that folder after the block."""
+    folder = OwnPath(spark, unused_path(parent, "temporary"))
     try:
         yield folder.path
     finally:

@@ -4,13 +4,20 @@ A delivered file is either a plain file or a folder ``file_name=<name>`` of part
 lets many tasks write one large file.
 """
 
+import re
+
+import pyarrow as pa
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagloom.sources import files
 from tagloom.tuning import shuffle_width
 
-_PARTED_FILE = r"/file_name=([^/]+)/[^/]+$"
+_PARTED = "file_name="
+
+# What Spark's and Hadoop's writers leave beside the files that they write.
+_MARKER = re.compile(r"/(_SUCCESS|_temporary|_spark_metadata|\.spark-staging-[^/]+|\.[^/]+\.crc)$")
 
 # Changes to Spark's English stop words: what is left of contractions once they are tokenized, and
 # the modal verbs that are kept as terms.
@@ -21,26 +28,54 @@ _CONTRACTION_PARTS = (
 _MEANINGFUL_MODALS = "cannot could ought would".split()
 
 
+def _delivered_name(uri: Column) -> Column:
+    folder = F.substring_index(F.substring_index(uri, "/", -2), "/", 1)
+    parted_name = F.when(folder.startswith(_PARTED), F.substr(folder, F.lit(len(_PARTED) + 1)))
+    return _decoded(F.coalesce(parted_name, F.substring_index(uri, "/", -1))).alias("file_name")
+
+
+def _decoded(uri: Column) -> Column:
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
+def scanned_folder() -> Column:
+    """The folder of the file that a scanned row came from."""
+    return _decoded(F.regexp_replace("_metadata.file_path", "/[^/]+$", "")).alias("folder")
+
+
 def named_lines(text: DataFrame) -> DataFrame:
     """Label each line of a batch or streaming text scan with the delivered file it came from."""
-    parted_name = F.nullif(F.regexp_extract("_metadata.file_path", _PARTED_FILE, 1), F.lit(""))
-    name_in_uri = F.coalesce(parted_name, "_metadata.file_name")
-    name = F.url_decode(F.replace(name_in_uri, F.lit("+"), F.lit("%2B")))
-    return text.select(name.alias("file_name"), F.col("value").alias("line"))
+    return text.select(_delivered_name(F.col("_metadata.file_path")), F.col("value").alias("line"))
+
+
+def require_visible(spark: SparkSession, path: str) -> None:
+    """Refuse a delivery with a file or folder that Spark would skip without a word."""
+    for hidden in files.hidden_paths(spark, path):
+        if not _MARKER.search(hidden):
+            raise ValueError(f"Spark cannot read {hidden}: rename it to start with neither _ nor .")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line of a text file, or of all files under a folder."""
+    require_visible(spark, path)
     return named_lines(spark.read.text(path, recursiveFileLookup=True))
 
 
-def restore_files(archive: DataFrame, folder: str) -> str:
+def delivered_names(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file_name`` of every file under a path, also of those without a line."""
+    uris = spark.read.text(path, recursiveFileLookup=True).inputFiles()
+    listing = spark.createDataFrame(pa.table({"uri": pa.array(uris, pa.string())}))
+    return listing.select(_delivered_name(F.col("uri"))).distinct()
+
+
+def restore_files(archive: DataFrame, folder: str, mode: str = "append") -> str:
     """Write an archive table of ``line_id, file_name, line`` out as the files it was made from."""
     (
         archive.repartitionByRange(shuffle_width(archive.sparkSession), "file_name", "line_id")
         .sortWithinPartitions("file_name", "line_id")
         .select("file_name", "line")
-        .write.mode("append")
+        .write.mode(mode)
+        .option("partitionOverwriteMode", "static")
         .partitionBy("file_name")
         .text(folder)
     )

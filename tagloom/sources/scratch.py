@@ -8,7 +8,8 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import wraps
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tagloom.session import overridden
 from tagloom.sources import files
@@ -18,6 +19,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # Without this, the shuffle files of finished queries stay until the JVM next collects its garbage.
 _PROMPT_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+Store = Callable[[DataFrame], DataFrame]
+
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
@@ -56,6 +59,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_table(rows, new_folder(rows.sparkSession, "table"))
 
 
+def materialize_observed(
+    rows: DataFrame, *totals: Column, store: Store = materialize
+) -> tuple[DataFrame, list]:
+    """Store ``rows``, and compute aggregates of them on the way instead of in another job."""
+    seen = Observation()
+    named = {f"total_{number}": total for number, total in enumerate(totals)}
+    stored = store(rows.observe(seen, *[total.alias(name) for name, total in named.items()]))
+    values = seen.get
+    return stored, [values[name] for name in named]
+
+
+def materialize_counted(rows: DataFrame, store: Store = materialize) -> tuple[DataFrame, int]:
+    """Store ``rows`` and tell how many they are."""
+    stored, (n_rows,) = materialize_observed(rows, F.count("*"), store=store)
+    return stored, n_rows
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Keep the block's intermediate tables in a new folder, and remove that folder afterwards."""
@@ -86,11 +106,12 @@ class LatestTable:
     def __init__(self, spark: SparkSession):
         self._spark = spark
         self._parent = _scope_folder.get() or shared_folder(spark)
-        self._folder: files.OwnFolder | None = None
+        self._folder: files.OwnPath | None = None
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Write ``rows``, which may read the previous pass, and return a scan of them."""
-        previous, self._folder = self._folder, files.OwnFolder(self._spark, self._parent, "pass")
+        previous = self._folder
+        self._folder = files.OwnPath(self._spark, files.unused_path(self._parent, "pass"))
         stored = write_table(rows, self._folder.path)
         if previous:
             previous.remove()

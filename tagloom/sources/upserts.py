@@ -10,7 +10,8 @@ as a snapshot::
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from math import inf
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +41,11 @@ def latest(keys: Sequence[str], values: Sequence[str]) -> Fold:
     )
 
 
+def appending(*order: str) -> Fold:
+    """A fold that keeps every row, and sorts snapshots so that a range of rows is cheap to read."""
+    return lambda rows: rows.orderBy(*order) if order else rows
+
+
 @dataclass(frozen=True)
 class UpsertTable:
     """A stored table with a single writer.
@@ -47,6 +53,10 @@ class UpsertTable:
     ``fold`` reduces rows of ``schema``, each with its ``version``, to one row per key. It must
     give the same result when some of its input has been folded before. A new snapshot is
     considered after every ``snapshot_every`` upserts.
+
+    With ``keep_snapshots``, at least 2, whatever precedes that many snapshots has expired and can
+    no longer be read. The table removes the expired folders that this same object wrote. Those of
+    earlier runs are listed by ``expired``, for their owner to remove.
     """
 
     spark: SparkSession
@@ -54,15 +64,21 @@ class UpsertTable:
     schema: str
     fold: Fold
     snapshot_every: int = 16
+    keep_snapshots: int | None = None
+    _written: dict[str, list[files.OwnPath]] = field(default_factory=dict, init=False, repr=False)
+
+    def __post_init__(self) -> None:
+        if self.keep_snapshots is not None and self.keep_snapshots < 2:
+            raise ValueError("repeating the latest upsert needs the snapshot before it")
 
     def versions(self) -> list[int]:
-        """The versions that have been applied, in order."""
+        """The versions that have been applied and have not been removed, in order."""
         return self._committed(_CHANGES)
 
     def upsert(self, version: int, rows: DataFrame) -> None:
         """Merge in rows with distinct keys. A version that was applied before changes nothing."""
         applied = self.versions()
-        if version in applied:
+        if version in applied or version < self._horizon():
             return
         if applied and version < applied[-1]:
             raise ValueError(f"version {version} arrived after {applied[-1]} in {self.folder}")
@@ -87,7 +103,22 @@ class UpsertTable:
     def compact(self) -> None:
         """Write the current rows as a snapshot, unless they are in one folder already."""
         if len(self._parts()) > 1:
-            self._commit(_SNAPSHOT, self.versions()[-1], self.read())
+            self._commit(_SNAPSHOT, self.versions()[-1], self.fold(self._scan(self._parts())))
+            for folder in self.expired():
+                for path in self._written.pop(folder, []):
+                    path.remove()
+
+    def expired(self) -> list[str]:
+        """The folders that no read needs any more."""
+        horizon = self._horizon()
+        kinds = (_CHANGES, _SNAPSHOT)
+        return [self._path(kind, old) for kind in kinds for old in self._committed(kind, horizon)]
+
+    def _horizon(self) -> float:
+        """The version of the oldest snapshot that is kept."""
+        if self.keep_snapshots and len(kept := self._committed(_SNAPSHOT)) >= self.keep_snapshots:
+            return kept[-self.keep_snapshots]
+        return -inf
 
     def _is_snapshot_due(self) -> bool:
         base, *changes = self._parts()
@@ -98,6 +129,8 @@ class UpsertTable:
 
     def _parts(self, before: int | None = None) -> list[str]:
         """The folders of the newest snapshot and of the changes after it."""
+        if before is not None and before <= self._horizon():
+            raise ValueError(f"the rows before version {before} have expired in {self.folder}")
         snapshot = self._committed(_SNAPSHOT, before)[-1:]
         return [self._path(_SNAPSHOT, version) for version in snapshot] + [
             self._path(_CHANGES, version)
@@ -105,7 +138,7 @@ class UpsertTable:
             if not snapshot or version > snapshot[0]
         ]
 
-    def _committed(self, kind: str, before: int | None = None) -> list[int]:
+    def _committed(self, kind: str, before: float | None = None) -> list[int]:
         names = files.list_names(self.spark, files.join(self.folder, _COMMITS))
         versions = sorted(int(name.partition("-")[2]) for name in names if name.startswith(kind))
         return [version for version in versions if before is None or version < before]
@@ -113,8 +146,12 @@ class UpsertTable:
     def _commit(self, kind: str, version: int, rows: DataFrame) -> None:
         stamp = F.lit(version).cast("bigint").alias("version")
         stamped = rows.select(*column_names(self.schema), stamp)
-        stamped.write.mode("overwrite").parquet(self._path(kind, version))
-        files.write_note(self.spark, self._path(kind, version, _COMMITS), "")
+        marker, folder = self._path(kind, version, _COMMITS), self._path(kind, version)
+        if self.keep_snapshots:
+            own = [files.OwnPath(self.spark, path) for path in (marker, folder)]
+            self._written[folder] = own if all(path.is_new for path in own) else []
+        stamped.write.mode("overwrite").parquet(folder)
+        files.write_note(self.spark, marker, "")
 
     def _scan(self, parts: list[str]) -> DataFrame:
         schema = f"{self.schema}, version bigint"

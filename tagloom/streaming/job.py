@@ -1,8 +1,11 @@
-"""What all streaming jobs share: file sources, checkpoints and the two ways to run."""
+"""What all streaming jobs share: file sources, checkpoints and the two ways to run.
+
+Whatever a job must remember lives in stored tables. None keeps streaming state or a watermark, so
+no result depends on the order in which files arrive or on how they are cut into batches.
+"""
 
-import logging
 from abc import ABC, abstractmethod
-from dataclasses import KW_ONLY, dataclass
+from dataclasses import KW_ONLY, dataclass, field
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,43 +15,49 @@ from tagloom.session import overridden
 from tagloom.sources import files
 from tagloom.sources.lines import named_lines
 from tagloom.sources.scratch import scratch_scope
-from tagloom.sources.upserts import UpsertTable
+from tagloom.sources.upserts import Fold, UpsertTable
 from tagloom.tuning import SHUFFLE_PARTITIONS, shuffle_width
 
-_log = logging.getLogger(__name__)
 _starting = Lock()
 
 
-def _warn_of_dropped_rows(query: StreamingQuery) -> None:
-    states = [state for batch in query.recentProgress for state in batch.stateOperators]
-    if n_dropped := sum(state.numRowsDroppedByWatermark for state in states):
-        _log.warning("%d rows were dropped because files came out of load_date order", n_dropped)
-
-
 @dataclass
 class StreamJob(ABC):
     """Streaming queries that read inbox folders and keep results and checkpoints in ``output_dir``.
 
     Files must appear in an inbox atomically. ``max_files_per_batch`` bounds the work of one batch,
     which matters when a job starts on a backlog. Every sink is keyed by the batch number, so a
-    batch that is repeated after a crash has no second effect.
+    batch that is repeated after a crash has no second effect. ``snapshot_every`` and
+    ``keep_snapshots`` are those of ``UpsertTable``.
     """
 
     spark: SparkSession
     _: KW_ONLY
     output_dir: str
     max_files_per_batch: int = 1000
+    snapshot_every: int = 16
+    keep_snapshots: int | None = 2
+    _tables: dict[str, UpsertTable] = field(default_factory=dict, init=False, repr=False)
 
     @abstractmethod
     def writers(self) -> dict[str, DataStreamWriter]:
         """The job's queries, each under the name of its checkpoint."""
 
     @abstractmethod
+    def table(self) -> UpsertTable:
+        """The stored table."""
+
+    @abstractmethod
+    def _apply(self, batch: DataFrame, number: int) -> None:
+        """Merge one batch into the table."""
+
     def result(self) -> DataFrame:
         """The stored result as of the last finished batch."""
+        return self.table().read()
 
     def final_result(self) -> DataFrame:
-        """The result of a stopped job, rewritten first if that makes it cheaper to read."""
+        """The result of a stopped job, rewritten first to make it cheaper to read."""
+        self.table().compact()
         return self.result()
 
     def start(self, every: str = "1 minute") -> list[StreamingQuery]:
@@ -61,7 +70,6 @@ class StreamJob(ABC):
         try:
             for query in queries:
                 query.awaitTermination()
-                _warn_of_dropped_rows(query)
         finally:
             for query in queries:
                 query.stop()
@@ -71,12 +79,7 @@ class StreamJob(ABC):
         return files.join(self.output_dir, *names)
 
     def _start(self, **trigger: str | bool) -> list[StreamingQuery]:
-        writers = self.writers()
-        settings = {
-            # No result here waits for a watermark, so old state can as well go with the next data.
-            "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-            SHUFFLE_PARTITIONS: str(shuffle_width(self.spark)),
-        }
+        writers, settings = self.writers(), {SHUFFLE_PARTITIONS: str(shuffle_width(self.spark))}
         # A query copies the session's settings as it starts.
         with _starting, overridden(self.spark, settings):
             return [
@@ -84,6 +87,22 @@ class StreamJob(ABC):
                 for name, writer in writers.items()
             ]
 
+    def _table(self, name: str, schema: str, fold: Fold) -> UpsertTable:
+        """The same object for every batch, since it remembers which folders it may remove."""
+        retention = self.snapshot_every, self.keep_snapshots
+        table = UpsertTable(self.spark, self.folder(name), schema, fold, *retention)
+        return self._tables.setdefault(name, table)
+
+    def _applying(self, stream: DataFrame) -> DataStreamWriter:
+        def apply_in_scope(batch: DataFrame, number: int) -> None:
+            with scratch_scope(self.spark):
+                self._apply(batch, number)
+
+        return stream.writeStream.foreachBatch(apply_in_scope)
+
+    def _set_aside(self, rows: DataFrame, number: int, table: str = "quarantine") -> None:
+        rows.write.mode("overwrite").parquet(self.folder(table, f"batch={number}"))
+
     def _arriving_rows(self, inbox: str, schema: str) -> DataFrame:
         return self._reader(inbox).schema(schema).parquet(inbox)
 
@@ -99,31 +118,6 @@ class StreamJob(ABC):
 
 @dataclass(kw_only=True)
 class UpsertJob(StreamJob):
-    """A job that merges each batch from one ``inbox`` into a table."""
+    """A job that reads one ``inbox``."""
 
     inbox: str
-
-    @abstractmethod
-    def table(self) -> UpsertTable:
-        """The stored table."""
-
-    @abstractmethod
-    def _apply(self, batch: DataFrame, number: int) -> None:
-        """Merge one batch into the table."""
-
-    def result(self) -> DataFrame:
-        return self.table().read()
-
-    def final_result(self) -> DataFrame:
-        self.table().compact()
-        return self.result()
-
-    def _upserting(self, stream: DataFrame) -> DataStreamWriter:
-        def apply_in_scope(batch: DataFrame, number: int) -> None:
-            with scratch_scope(self.spark):
-                self._apply(batch, number)
-
-        return stream.writeStream.foreachBatch(apply_in_scope)
-
-    def _quarantine(self, rows: DataFrame, number: int) -> None:
-        rows.write.mode("overwrite").parquet(self.folder("quarantine", f"batch={number}"))

@@ -6,13 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tagloom.functions.calendar import ON_TIME_WATERMARK, is_on_time
+from tagloom.functions.calendar import is_on_time
 from tagloom.operators.ratings import usable_ratings
-from tagloom.operators.skew import count_copies_locally
-from tagloom.sources import files
+from tagloom.operators.skew import lookup, repeat_rows, tiled_join
+from tagloom.sources.scratch import materialize, materialize_observed
 from tagloom.sources.tables import RATINGS_SCHEMA, TAG_EVENTS_SCHEMA
+from tagloom.sources.upserts import UpsertTable, appending
 from tagloom.streaming.job import StreamJob
 
+_PAIR = ["user_id", "item_id"]
+_EVENTS_SCHEMA = (
+    "user_id bigint, item_id bigint, tag string, rating double, ts bigint, count bigint"
+)
 _MATCHES_SCHEMA = (
     "user_id bigint, item_id bigint, tag string, tag_ts bigint, rating double, rating_ts bigint"
 )
@@ -22,56 +27,53 @@ _MATCHES_SCHEMA = (
 class TagRatingMatches(StreamJob):
     """Append every pair of a tag and a rating that one user gave one item close in time.
 
-    Close means within ``max_gap`` seconds. Each stream must arrive in ``load_date`` order, and only
-    its on-time rows count. Either stream may run ahead: rows wait in the join's state until the
-    slower one has passed them.
+    Close means within ``max_gap`` seconds, and only on-time rows count. Either stream may run ahead
+    by any distance: rows wait in ``events``, of which a batch reads only the times that it touches.
     """
 
     tags_inbox: str
     ratings_inbox: str
     max_gap: int = 3600
 
+    def table(self) -> UpsertTable:
+        return self._table("matches", _MATCHES_SCHEMA, appending())
+
     def writers(self) -> dict[str, DataStreamWriter]:
         tags = self._arriving_rows(self.tags_inbox, TAG_EVENTS_SCHEMA)
-        ratings = self._arriving_rows(self.ratings_inbox, RATINGS_SCHEMA)
-        matches = self._match(
-            _timed(tags.dropna(subset=["user_id", "item_id", "tag"]), "tag"),
-            _timed(usable_ratings(ratings), "rating"),
-        )
-        sink = matches.writeStream.format("parquet").option("path", self.folder("matches"))
-        return {"matches": sink}
+        tags = tags.dropna(subset=[*_PAIR, "tag"])
+        ratings = usable_ratings(self._arriving_rows(self.ratings_inbox, RATINGS_SCHEMA))
+        both = tags.unionByName(ratings, allowMissingColumns=True).where(is_on_time())
+        return {"matches": self._applying(both)}
 
-    def result(self) -> DataFrame:
-        files.make_folder(self.spark, self.folder("matches"))
-        return self.spark.read.schema(_MATCHES_SCHEMA).parquet(self.folder("matches"))
+    def _apply(self, batch: DataFrame, number: int) -> None:
+        counted = batch.groupBy(*_PAIR, "tag", "rating", "ts").count()
+        reach = F.min("ts") - self.max_gap, F.max("ts") + self.max_gap
+        new, (first, last) = materialize_observed(counted, *reach)
+        events = self._table("events", _EVENTS_SCHEMA, appending("ts", *_PAIR))
+        events.upsert(number, new)
 
-    def _match(self, tags: DataFrame, ratings: DataFrame) -> DataFrame:
-        """Join on a time slot too, so that a pair with very many rows is not one state key.
+        in_reach = events.read_unfolded(before=number).where(F.col("ts").between(first, last))
+        old = lookup(in_reach, new.select(*_PAIR).distinct(), _PAIR, "left_semi")
+        new, old = new.withColumn("is_new", F.lit(True)), old.withColumn("is_new", F.lit(False))
+        self.table().upsert(number, self._new_matches(materialize(new.unionByName(old))))
 
-        A tag is offered in the at most two slots that its time range touches.
-        """
+    def _new_matches(self, events: DataFrame) -> DataFrame:
+        """Join on a time slot too. A tag is offered in the one or two slots within its reach."""
         gap, width = self.max_gap, 2 * self.max_gap + 1
-        first, last = [F.floor((F.col("tag_ts") + shift) / width) for shift in (-gap, gap)]
-        tags = tags.withColumn("slot", F.explode(F.sequence(first, last)))
-        ratings = ratings.withColumn("slot", F.floor(F.col("rating_ts") / width))
-
-        interval = F.expr(f"INTERVAL {gap} SECONDS")
-        in_range = ratings.rating_time.between(tags.tag_time - interval, tags.tag_time + interval)
-        same_key = [tags[key] == ratings[key] for key in ("user_id", "item_id", "slot")]
-        return (
-            tags.join(ratings, [*same_key, in_range])
-            .withColumn("tag_copy", F.explode(F.sequence(F.lit(1), "tag_copies")))
-            .withColumn("rating_copy", F.explode(F.sequence(F.lit(1), "rating_copies")))
-            .select(tags.user_id, tags.item_id, "tag", "tag_ts", "rating", "rating_ts")
-        )
 
+        def side(value: str, reach: int) -> DataFrame:
+            first, last = (F.floor((F.col("ts") + shift) / width) for shift in (-reach, reach))
+            slot = F.explode(F.sequence(first, last))
+            slotted = events.where(F.isnotnull(value)).withColumn("slot", slot)
+            own = [F.col(name).alias(f"{value}_{name}") for name in ("ts", "count", "is_new")]
+            identity = F.struct(value, "ts").alias(f"{value}_row")
+            return slotted.select(F.struct(*_PAIR, "slot").alias("place"), value, identity, *own)
 
-def _timed(events: DataFrame, value: str) -> DataFrame:
-    """On-time rows with ``<value>_copies``, ``<value>_ts`` and a watermarked ``<value>_time``."""
-    on_time = events.where(is_on_time()).select("user_id", "item_id", value, "ts")
-    return (
-        count_copies_locally(on_time, f"{value}_copies")
-        .withColumn(f"{value}_time", F.timestamp_seconds("ts"))
-        .withColumnRenamed("ts", f"{value}_ts")
-        .withWatermark(f"{value}_time", ON_TIME_WATERMARK)
-    )
+        matches = materialize(
+            tiled_join(side("tag", gap), side("rating", 0), "place", ("tag_row", "rating_row"))
+            .where(F.col("tag_is_new") | F.col("rating_is_new"))
+            .where(F.abs(F.col("tag_ts") - F.col("rating_ts")) <= gap)
+            .withColumn("n_copies", F.col("tag_count") * F.col("rating_count"))
+            .select("place.*", "tag", "tag_ts", "rating", "rating_ts", "n_copies")
+        )
+        return repeat_rows(matches, "n_copies", "copy")

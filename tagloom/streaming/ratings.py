@@ -1,7 +1,6 @@
 """Tables that follow the arriving ratings, in any order.
 
-Their keys never expire, so the totals live in the stored tables and not in streaming state. Each
-batch is reduced by the batch operators and merged in. Unusable rows go to ``quarantine``.
+Each batch is reduced by the batch operators and merged in. Unusable rows go to ``quarantine``.
 """
 
 from abc import abstractmethod
@@ -22,10 +21,10 @@ from tagloom.streaming.job import UpsertJob
 
 class _RatingJob(UpsertJob):
     def writers(self) -> dict[str, DataStreamWriter]:
-        return {"ratings": self._upserting(self._arriving_rows(self.inbox, RATINGS_SCHEMA))}
+        return {"ratings": self._applying(self._arriving_rows(self.inbox, RATINGS_SCHEMA))}
 
     def _apply(self, batch: DataFrame, number: int) -> None:
-        self._quarantine(batch.where(~is_usable()), number)
+        self._set_aside(batch.where(~is_usable()), number)
         self.table().upsert(number, self._changes(usable_ratings(batch)))
 
     @abstractmethod
@@ -37,7 +36,7 @@ class CurrentRatings(_RatingJob):
     """Keep each user's current rating of each item. An older rating that comes late never wins."""
 
     def table(self) -> UpsertTable:
-        return UpsertTable(self.spark, self.folder("current"), RATINGS_SCHEMA, current_ratings)
+        return self._table("current", RATINGS_SCHEMA, current_ratings)
 
     def _changes(self, ratings: DataFrame) -> DataFrame:
         return current_ratings(ratings)
@@ -50,9 +49,8 @@ class UserTagWeights(_RatingJob):
     item_tags: DataFrame
 
     def table(self) -> UpsertTable:
-        return UpsertTable(
-            self.spark,
-            self.folder("weights"),
+        return self._table(
+            "weights",
             "user_id bigint, tag string, weight double, n_ratings bigint",
             summing(["user_id", "tag"], ["weight", "n_ratings"]),
         )
@@ -68,9 +66,8 @@ class PredictionError(_RatingJob):
     model: FactorModel
 
     def table(self) -> UpsertTable:
-        return UpsertTable(
-            self.spark,
-            self.folder("daily_errors"),
+        return self._table(
+            "daily_errors",
             "load_date date, n_rows bigint, n_scored bigint, baseline_sse double, sse double",
             summing(["load_date"], ["n_rows", "n_scored", "baseline_sse", "sse"]),
         )

@@ -3,7 +3,6 @@
 After each delivery the job is started from its checkpoint, catches up and stops.
 """
 
-import time
 from collections.abc import Mapping
 from datetime import timedelta
 from functools import reduce
@@ -19,8 +18,6 @@ from tagloom.streaming.job import StreamJob, UpsertJob
 
 DEFAULT_DELIVERIES = 3
 
-_CLOCK_TICK_SECONDS = 0.001
-
 
 def replay_tables(
     job: StreamJob, tables_by_inbox: Mapping[str, DataFrame], deliveries: int = DEFAULT_DELIVERIES
@@ -28,7 +25,7 @@ def replay_tables(
     """Deliver table scans in consecutive spans of ``load_date`` and return the job's result."""
     for in_span in _date_spans(list(tables_by_inbox.values()), deliveries):
         for inbox, table in tables_by_inbox.items():
-            _deliver_in_date_order(table.where(in_span), inbox)
+            table.where(in_span).write.parquet(files.unused_path(inbox, "delivery"))
         job.catch_up()
     return job.final_result()
 
@@ -56,19 +53,3 @@ def _date_spans(tables: list[DataFrame], n_spans: int) -> list[Column]:
         F.col("load_date").between(first + timedelta(start), first + timedelta(end - 1))
         for start, end in pairwise(cuts)
     ]
-
-
-def _deliver_in_date_order(rows: DataFrame, inbox: str) -> None:
-    """Add files to an inbox that is not being read, their times rising with ``load_date``.
-
-    A file source takes the oldest files first. Watermarks then hold whatever the batch size. An
-    object store cannot set file times, so there a job's batch must be able to hold a delivery.
-    """
-    spark = rows.sparkSession
-    folder = files.unused_path(inbox, "delivery")
-    # The position in the scan, which a retried task repeats, lets one day span many files.
-    positioned = rows.withColumn("position", F.monotonically_increasing_id())
-    positioned.repartitionByRange("load_date", "position").drop("position").write.parquet(folder)
-    for name in files.list_names(spark, folder):
-        time.sleep(_CLOCK_TICK_SECONDS)
-        files.set_modified_now(spark, files.join(folder, name))

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tagloom.functions.calendar import ON_TIME_WATERMARK, SECONDS_PER_DAY, event_week, is_on_time
+from tagloom.functions.calendar import event_week, is_on_time
 from tagloom.operators.cleaning import clean_tags
-from tagloom.operators.skew import count_copies_locally
 from tagloom.sources.feeds import TAGS
+from tagloom.sources.scratch import materialize_observed
 from tagloom.sources.tables import TAG_EVENTS_SCHEMA
-from tagloom.sources.upserts import UpsertTable, latest
+from tagloom.sources.upserts import UpsertTable, appending, summing
 from tagloom.streaming.job import UpsertJob
 
 
@@ -25,22 +25,22 @@ def _fold_item_tags(rows: DataFrame) -> DataFrame:
 class ItemTagCounts(UpsertJob):
     """Keep the count and latest time of each item's tags, from raw tag files in any order.
 
-    The counts never expire, so they live in the table and not in streaming state. Rejected lines
-    go to ``quarantine``.
+    Rejected lines go to ``quarantine``.
     """
 
     stop_words: DataFrame
 
     def table(self) -> UpsertTable:
         schema = "item_id bigint, tag string, freq bigint, last_ts bigint"
-        return UpsertTable(self.spark, self.folder("item_tags"), schema, _fold_item_tags)
+        return self._table("item_tags", schema, _fold_item_tags)
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        return {"item_tags": self._upserting(self._arriving_lines(self.inbox))}
+        return {"item_tags": self._applying(self._arriving_lines(self.inbox))}
 
     def _apply(self, batch: DataFrame, number: int) -> None:
-        self._quarantine(TAGS.rejected(batch), number)
-        occurrences = clean_tags(TAGS.accepted(batch), self.stop_words)
+        accepted, rejected = TAGS.sort_out(batch)
+        self._set_aside(rejected, number)
+        occurrences = clean_tags(accepted, self.stop_words)
         singles = occurrences.withColumns({"freq": F.lit(1), "last_ts": F.col("ts")})
         self.table().upsert(number, _fold_item_tags(singles))
 
@@ -49,54 +49,44 @@ class ItemTagCounts(UpsertJob):
 class WeeklyTagCounts(UpsertJob):
     """Count occurrences and distinct items per tag and week of event time.
 
-    Events must arrive in ``load_date`` order. Those that are not on time go to ``off_time``, and
-    copies of the others are dropped. A week's state is released once nothing more can join it.
+    Events that are not on time go to ``off_time``, and copies of the others are dropped. What has
+    been counted is kept in ``counted``, of which a batch reads only the weeks that it touches:
+    the last two or three, if events arrive in ``load_date`` order.
     """
 
     stop_words: DataFrame
 
     def table(self) -> UpsertTable:
-        return UpsertTable(
-            self.spark,
-            self.folder("weekly_counts"),
+        return self._table(
+            "weekly_counts",
             "week_start date, tag string, n_occurrences bigint, n_items bigint",
-            latest(["week_start", "tag"], ["n_occurrences", "n_items"]),
+            summing(["week_start", "tag"], ["n_occurrences", "n_items"]),
         )
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        events = self._arriving_rows(self.inbox, TAG_EVENTS_SCHEMA)
-        on_time = count_copies_locally(events.where(is_on_time()), "copies")
-        off_time = events.where(~is_on_time()).writeStream.format("parquet")
-        return {
-            "weekly_counts": self._upserting(self._weekly_counts(on_time)).outputMode("update"),
-            "off_time": off_time.option("path", self.folder("off_time")),
-        }
+        return {"weekly_counts": self._applying(self._arriving_rows(self.inbox, TAG_EVENTS_SCHEMA))}
 
     def _apply(self, batch: DataFrame, number: int) -> None:
-        if number in self.table().versions():
-            # Streaming state advances only when a batch is computed, also a repeated one.
-            batch.write.format("noop").mode("overwrite").save()
-        else:
-            self.table().upsert(number, batch)
-
-    def _weekly_counts(self, events: DataFrame) -> DataFrame:
-        """Count distinct occurrences and distinct items with a single deduplication.
-
-        Every term yields two facts: that this event has it, and that the item has it this week.
-        """
-        event = F.sha2(F.to_json(F.struct("user_id", "item_id", "tag", "ts")), 256)
-        week = F.timestamp_seconds(F.unix_date(event_week()).cast("bigint") * SECONDS_PER_DAY)
-        facts = F.array(F.concat_ws("/", "event", "term_pos"), F.lit("item"))
-        week_start = F.date_from_unix_date((F.unix_seconds("week") / SECONDS_PER_DAY).cast("int"))
-        return (
-            clean_tags(events.withColumns({"event": event, "week": week}), self.stop_words)
-            .select("week", "tag", "item_id", F.explode(facts).alias("fact"))
-            .withWatermark("week", ON_TIME_WATERMARK)
-            .dropDuplicates()
-            .groupBy("week", "tag")
-            .agg(
-                F.count_if(F.col("fact") != "item").alias("n_occurrences"),
-                F.count_if(F.col("fact") == "item").alias("n_items"),
-            )
-            .withColumn("week_start", week_start)
+        self._set_aside(batch.where(~is_on_time()), number, "off_time")
+        week = F.unix_date("week_start")
+        facts, weeks = materialize_observed(self._facts(batch), F.min(week), F.max(week))
+        first, last = (F.date_from_unix_date(F.lit(day).cast("int")) for day in weeks)
+
+        schema = "week_start date, tag string, item_id bigint, occurrence binary"
+        counted = self._table("counted", schema, appending(*facts.columns))
+        in_weeks = F.col("week_start").between(first, last)
+        counted.upsert(number, facts.subtract(counted.read_unfolded(before=number).where(in_weeks)))
+        increments = counted.changes(number).groupBy("week_start", "tag").agg(
+            F.count("occurrence").alias("n_occurrences"),
+            F.count_if(F.isnull("occurrence")).alias("n_items"),
         )
+        self.table().upsert(number, increments)
+
+    def _facts(self, events: DataFrame) -> DataFrame:
+        """Every term yields two: that this event has it, and, as null, that the item has it."""
+        origin = {"event": F.to_json(F.struct("user_id", "tag", "ts")), "week_start": event_week()}
+        on_time = events.where(is_on_time()).withColumns(origin)
+        occurrence = F.unhex(F.md5(F.concat_ws("/", "event", "term_pos")))
+        both = F.explode(F.array(occurrence, F.lit(None))).alias("occurrence")
+        terms = clean_tags(on_time, self.stop_words)
+        return terms.select("week_start", "tag", "item_id", both).distinct()

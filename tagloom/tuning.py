@@ -22,10 +22,10 @@ class Setting:
 # A key with more rows than this is never shuffled to one task.
 HOT_KEY_ROWS = Setting("spark.tagloom.hotKeyRows", 50_000)
 
-# The longest list of hot keys that is collected and broadcast.
+# The longest list of hot keys that is broadcast. A longer one is stored and joined.
 MAX_HOT_KEYS = Setting("spark.tagloom.maxHotKeys", 100_000)
 
-# The item-by-tag counts are sent to every executor only if they measure at most this.
+# A table is sent to every executor only if it measures at most this.
 BROADCAST_BYTES = Setting("spark.tagloom.broadcastBytes", 64 * 2**20)
 
 # Rows from each side in one tile of a many-to-many join.
@@ -34,11 +34,17 @@ TILE_ROWS = Setting("spark.tagloom.tileRows", 512)
 # Similarity searches compare everything within a group up to this size, and prune larger groups.
 CROWD_SIZE = Setting("spark.tagloom.crowdSize", 128)
 
-# Average number of queries in one cell of a vector search.
-CELL_VECTORS = Setting("spark.tagloom.cellVectors", 1024)
+# Average number of targets in one cell of a vector search.
+CELL_VECTORS = Setting("spark.tagloom.cellVectors", 256)
 
-# Ratings that one task may hold in memory while a factor model is fitted.
-BLOCK_RATINGS = Setting("spark.tagloom.blockRatings", 20_000_000)
+# Queries, and targets, that one task of a vector search holds in memory.
+TILE_VECTORS = Setting("spark.tagloom.tileVectors", 32_768)
+
+# Recall is measured on this many queries, or on the square root of their number if that is more.
+RECALL_QUERIES = Setting("spark.tagloom.recallQueries", 1000)
+
+# Ratings that one task holds in memory while a factor model is fitted.
+BLOCK_RATINGS = Setting("spark.tagloom.blockRatings", 1_000_000)
 
 
 def shuffle_width(spark: SparkSession) -> int:

@@ -19,6 +19,7 @@ TINY_LIMITS = {
     "spark.tagloom.tileRows": "6",
     "spark.tagloom.crowdSize": "4",
     "spark.tagloom.cellVectors": "16",
+    "spark.tagloom.tileVectors": "100",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
 

@@ -9,9 +9,9 @@ from tagloom.jobs.rating_split import split_rating_files
 from tagloom.jobs.rmse_curves import build_rmse_curves
 from tagloom.jobs.stages import Stages
 from tagloom.operators.factorization import settings_grid
-from tagloom.plans.files import rating_split_job
+from tagloom.plans.files import rating_split_job, tag_profile_job
 from tagloom.session import overridden
-from tagloom.sources import feeds
+from tagloom.sources import exchange, feeds, files
 from tests.odd_tables import odd_tables, write_tables
 from tests.support import Crash, assert_same_rows, crash, tuples, write_lines, written_lines
 
@@ -98,6 +98,44 @@ def test_loading_a_file_again_adds_no_rows(spark, tmp_path):
     assert tuples(spark.read.parquet(f"{out}/quarantine")) == [("bad", "field_count", "a.dat")]
 
 
+@pytest.mark.parametrize("name", ["a.dat", "a b+50%.dat"])
+def test_a_file_sent_again_replaces_both_its_rows_and_its_bad_lines(spark, tmp_path, name):
+    def load(file_name: str, lines: list[str]) -> tuple[list, list]:
+        write_lines(tmp_path / file_name, lines)
+        table = ingest_files(spark, feeds.RATINGS, str(tmp_path / file_name), str(tmp_path / "out"))
+        quarantine = spark.read.parquet(str(tmp_path / "out" / "quarantine"))
+        return sorted(tuples(table.select("rating"))), sorted(tuples(quarantine.select("line")))
+
+    load("other.dat", ["9::9::5", "other"])
+    assert load(name, ["1::2::3", "bad"]) == ([(3.0,), (5.0,)], [("bad",), ("other",)])
+    assert load(name, ["1::2::3", "1::3::4"]) == ([(3.0,), (4.0,), (5.0,)], [("other",)])
+    assert load(name, ["all bad"]) == ([(5.0,)], [("all bad",), ("other",)])
+    assert load(name, []) == ([(5.0,)], [("other",)])
+
+
+@pytest.mark.parametrize("hidden", ["_b.dat", "2024/.b.dat", "_late/b.dat"])
+def test_a_file_that_spark_would_skip_is_refused(spark, tmp_path, hidden):
+    for name in ("a.dat", "_SUCCESS", hidden):
+        write_lines(tmp_path / "in" / name, ["1::2::3"])
+    with pytest.raises(ValueError, match="cannot read .*(b.dat|_late)"):
+        ingest_files(spark, feeds.RATINGS, str(tmp_path / "in"), str(tmp_path / "out"))
+
+
+def test_the_ready_made_workflow_resumes_and_never_parses_its_edges(
+    spark, small_tables, tmp_path, monkeypatch
+):
+    read = exchange.TextLayout.read
+
+    def read_all_but_edges(layout, *arguments):
+        return crash() if layout is exchange.SIMILARITY_EDGES else read(layout, *arguments)
+
+    monkeypatch.setattr(exchange.TextLayout, "read", read_all_but_edges)
+    first = tuples(tag_profile_job(spark, small_tables, str(tmp_path)))
+    # A stage that runs first clears its marker.
+    monkeypatch.setattr(files, "write_note", crash)
+    assert_same_rows(tag_profile_job(spark, small_tables, str(tmp_path)), first)
+
+
 def test_line_split_is_complete_fair_and_repeatable(spark, tiny_limits, tmp_path):
     lines = ["1::47::5"] * 1000 + [f"{n}::1::3" for n in range(2000)] + ["", " padded\t", "bad"]
     write_lines(tmp_path / "in" / "a.dat", lines[::2])

@@ -8,9 +8,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tagloom.plans import catalogue_sql, predictions_sql, profiles_sql, similarity_sql
+from tagloom.plans import catalogue_sql, files_sql, predictions_sql, profiles_sql, similarity_sql
 from tagloom.plans.directory import all_queries, run_query
-from tests.support import assert_same_rows, run_sql
+from tagloom.sources import files
+from tests.support import assert_same_rows, crash, run_sql
 
 PAIR = ["user_id", "item_id"]
 RATING = [*PAIR, "rating"]
@@ -127,6 +128,23 @@ def test_als_factors(result, written, ratings):
     assert_users_minimise_the_loss(written, ratings)
 
 
+def test_als_grid_job(result, sql, spark, medium_tables, outputs, monkeypatch):
+    lines = f"WITH ratings AS ({files_sql.INGEST_RATING_FILES})"
+    split = sql(f"{lines} FROM ({predictions_sql.KEYED_RATING_SPLIT})")
+    train = split[split.bucket < 80]
+    scored = scorable(train, split[split.bucket >= 80])
+    ranks = (2, 4, 6, 8, 10, 12, 14, 16, 20, 25, 30)
+    expected = [(rank, reg, len(scored)) for rank in ranks for reg in (0.01, 0.1, 1.0)]
+    assert_same_rows(rows_of(result.drop(columns="rmse")), expected)
+    best = result.loc[result.rmse.idxmin()]
+    assert best.rmse < rmse(scored.rating - train.rating.mean()) and best.reg_param != 1.0
+
+    # A stage that runs first clears its marker.
+    monkeypatch.setattr(files, "write_note", crash)
+    again = run_query(spark, "als_grid_job", medium_tables, str(outputs / "als_grid_job"))
+    assert_same_rows(again, rows_of(result))
+
+
 def test_als_holdout_predictions(result, held_out):
     assert_same_rows(rows_of(result[RATING]), rows_of(held_out[RATING]))
     assert (result.groupby(PAIR).prediction.nunique() == 1).all()

@@ -1,11 +1,13 @@
 """Properties of the physical plans that large inputs depend on and small inputs would not show."""
 
 import re
+from statistics import median
 
 import pytest
 from pyspark.sql import functions as F
 
-from tagloom.operators.skew import anchored, count_copies_locally
+from tagloom.operators.profiles import rated_item_tags, user_tag_weights
+from tagloom.operators.skew import anchored
 from tagloom.plans.directory import all_queries
 from tagloom.session import overridden
 from tagloom.sources.scratch import materialize
@@ -34,7 +36,26 @@ def test_cleaning_reads_two_columns_and_tokenizes_once_without_a_shuffle(query,
     assert "Exchange" not in plan
 
 
-def test_contributions_of_a_small_catalogue_are_never_shuffled(query, plan_of):
+@pytest.mark.parametrize("broadcast_bytes", ["10000000", "0"])
+def test_a_user_with_a_third_of_the_ratings_is_spread_over_tasks(spark, broadcast_bytes):
+    user = "if(id % 3 = 0, -1, id % 4999) user_id"
+    ratings = spark.range(60_000).selectExpr(user, "id div 3 item_id", "2D rating")
+    item_tags = spark.range(40_000).selectExpr("id div 2 item_id", "hex(id % 7001) tag", "1 freq")
+    settings = {
+        "spark.tagloom.broadcastBytes": broadcast_bytes,
+        "spark.tagloom.hotKeyRows": "1000",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "32",
+    }
+    with overridden(spark, settings):
+        for operator, amount in (rated_item_tags, "contribution"), (user_tag_weights, "weight"):
+            placed = operator(ratings, item_tags).withColumn("task", F.spark_partition_id())
+            tasks = placed.groupBy("task").agg(F.count("*"), F.sum(amount))
+            _, sizes, totals = zip(*tuples(tasks))
+            assert max(sizes) <= 3 * median(sizes) and sum(totals) == 240_000
+
+
+def test_contributions_of_ordinary_users_are_not_shuffled(query, plan_of):
     above_the_join, _ = plan_of(query("tag_cloud_weights")).split("BroadcastHashJoin")
     assert "Exchange" not in above_the_join
 
@@ -71,10 +92,3 @@ def test_spark_splits_a_hot_key_in_a_join_of_stored_tables(spark, tiny_limits, p
     with overridden(spark, settings):
         joined.toArrow()
     assert "skew=true" in plan_of(joined)
-
-
-def test_copies_collapse_where_they_are(spark, plan_of):
-    copies = spark.range(9000, numPartitions=3).select(F.lit(None).cast("int").alias("value"))
-    collapsed = count_copies_locally(copies, "n")
-    assert tuples(collapsed) == [(None, 3000)] * 3
-    assert "Exchange" not in plan_of(collapsed)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tagloom.functions.scores import one_cell_nmi
 from tagloom.operators.cooccurrence import association_rules, frequent_pairs
 from tagloom.operators.graph import strongest_edges
+from tagloom.operators.overlap import SetIndex, every_pair, nominate, share_of_size
 from tagloom.operators.similar_items import similar_items
 from tagloom.operators.similarity import SimilarityGraph, SketchedSimilarityGraph, related_tags
 from tagloom.session import overridden
@@ -101,6 +102,21 @@ def test_edges_equal_all_pairs(spark, tiny_limits, postings, item_tags, threshol
     assert_same_rows(strongest_edges(graph.merge_edges()).drop("n_edges"), strongest)
 
 
+def test_crowds_beyond_the_hot_list_are_pruned_alike(spark, tiny_limits, postings, item_tags):
+    def count_candidates() -> int:
+        def by_prefixes(tags):
+            offers = index.crowded_prefixes(tags, share_of_size(0.9))
+            return nominate(offers, offers)
+
+        index = SetIndex(item_tags, "tag", "item_id")
+        return index.overlaps(index.sets, by_prefixes, every_pair).count()
+
+    n_candidates = count_candidates()
+    assert n_candidates < len(overlaps(postings)) / 2
+    with overridden(spark, {"spark.tagloom.maxHotKeys": "2"}):
+        assert count_candidates() == n_candidates
+
+
 def test_merging_a_crowded_item_needs_one_edge_per_tag(spark):
     one_off_tags = spark.range(20_000).select(F.lit(0).alias("item_id"), F.hex("id").alias("tag"))
     item_tags = one_off_tags.union(frame(spark, [(1, "elsewhere")], ITEM_TAGS))

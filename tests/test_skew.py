@@ -17,6 +17,7 @@ from tagloom.operators.ranking import (
 from tagloom.operators.skew import (
     HotKeys,
     anchored,
+    cut_into_tiles,
     fits_broadcast,
     lookup,
     repeat_rows,
@@ -59,11 +60,23 @@ def test_tiled_join_forms_every_pair_once_in_many_tasks(facts):
     assert largest_task_share(joined) < 0.3
 
 
-def test_keys_beyond_the_hot_list_are_still_joined(spark):
+def test_keys_beyond_the_hot_list_are_tiled_just_the_same(spark):
     rows = spark.range(100).select((F.col("id") % 5).alias("key"), "id")
+    sides = rows, rows.toDF("key", "other"), "key", ("id", "other")
+    tiles = tuples(cut_into_tiles(*sides, 6)[0])
     with overridden(spark, {"spark.tagloom.maxHotKeys": "2"}):
-        assert not HotKeys.find(rows, ["key"]).is_complete
-        assert tiled_join(rows, rows.toDF("key", "other"), "key", ("id", "other")).count() == 2000
+        hot_keys = HotKeys.find(rows, ["key"])
+        assert hot_keys.listed.count() == 2 and hot_keys.hot(rows).count() == 100
+        assert_same_rows(cut_into_tiles(*sides, 6)[0], tiles)
+        assert tiled_join(*sides).count() == 2000
+
+
+def test_matches_that_are_too_large_to_broadcast_are_joined_in_bands(spark, facts):
+    table = frame(spark, [(0, "x" * 5000), (7, "cold")], "key bigint, label string")
+    with overridden(spark, {"spark.tagloom.broadcastBytes": "1000"}):
+        joined = lookup(facts, table, ["key"], "left")
+    assert_same_rows(joined, tuples(facts.join(table, "key", "left")))
+    assert largest_task_share(joined) < 0.3
 
 
 def test_anchored_rows_are_spread_and_join_completely(facts):

@@ -7,9 +7,10 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tagloom.functions.parsing import parse_integer, parse_number
+from tagloom.operators.graph import repeat_until
 from tagloom.sources import exchange, feeds
 from tagloom.sources.lines import read_lines, read_stop_words
-from tagloom.sources.scratch import materialize, scratch_scope, shared_folder
+from tagloom.sources.scratch import materialize, materialize_observed, scratch_scope, shared_folder
 from tagloom.sources.upserts import UpsertTable, latest, summing
 from tests.support import assert_same_rows, frame, tuples, write_lines, write_parquet, written_lines
 
@@ -111,6 +112,38 @@ def test_small_changes_do_not_rewrite_a_large_table(spark, tmp_path):
     assert table.read().count() == 20_001
 
 
+def test_old_versions_expire_so_that_the_folders_stay_few(spark, tmp_path):
+    def open_table() -> UpsertTable:
+        fold = summing(["name"], ["n"])
+        return UpsertTable(spark, str(tmp_path), COUNTS, fold, snapshot_every=1, keep_snapshots=2)
+
+    one, table, n_paths = frame(spark, [("a", 1)], COUNTS), open_table(), []
+    open_table().upsert(0, one)
+    for version in (*range(1, 8), 2):
+        table.upsert(version, one)
+        n_paths.append(len([*tmp_path.iterdir(), *tmp_path.glob("_commits/[cs]*")]))
+    assert len(set(n_paths[2:])) == 1
+    assert_same_rows(table.read(), [("a", 8)])
+    assert_same_rows(table.read(before=7), [("a", 7)])
+    # What an earlier run wrote is only reported.
+    assert table.expired() == [str(tmp_path / "changes-000000000000")]
+    with pytest.raises(ValueError, match="expired"):
+        table.read(before=3)
+
+
+def test_a_loop_keeps_only_its_latest_pass(spark):
+    shared = Path(shared_folder(spark))
+    before = set(shared.iterdir())
+    done = F.col("id") == 6
+    state = repeat_until(spark.range(1), lambda rows, _: rows.selectExpr("id + 1 id"), done)
+    assert tuples(state) == [(6,)] and len(set(shared.iterdir()) - before) == 1
+
+
+def test_totals_are_observed_also_on_an_empty_table(spark):
+    for rows, expected in (spark.range(4), [4, 3]), (spark.range(4).limit(0), [0, None]):
+        assert materialize_observed(rows.distinct(), F.count("*"), F.max("id"))[1] == expected
+
+
 def test_a_half_written_upsert_is_invisible_and_then_replaced(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), COUNTS, latest(["name"], ["n"]))
     table.upsert(1, frame(spark, [("a", 1)], COUNTS))

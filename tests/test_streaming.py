@@ -113,11 +113,28 @@ def test_weekly_counts_keep_each_on_time_event_once(spark, stop_words, inbox, fo
     assert spark.read.parquet(job.folder("off_time")).count() == 4
 
 
-def test_files_out_of_order_are_reported(spark, stop_words, inbox, folders, caplog):
-    for number in (70, 70, 0):
-        deliver(inbox, [(1, 5, "fog", at(number), day(number))], TAG_EVENTS_SCHEMA)
-    WeeklyTagCounts(spark, **folders, stop_words=stop_words, max_files_per_batch=1).catch_up()
-    assert "out of load_date order" in caplog.text
+def test_weekly_counts_lose_nothing_to_scrambled_file_times(spark, stop_words, inbox, folders):
+    for item, number in (5, 70), (6, 70), (5, 0), (5, 70):
+        deliver(inbox, [(1, item, "fog", at(number), day(number))], TAG_EVENTS_SCHEMA)
+    job = WeeklyTagCounts(
+        spark, **folders, stop_words=stop_words, max_files_per_batch=1, snapshot_every=1
+    )
+    job.catch_up()
+    assert_same_rows(job.result(), [(day(0), "fog", 1, 1), (day(70), "fog", 2, 2)])
+
+
+def test_matches_lose_nothing_to_scrambled_file_times(spark, tmp_path, monkeypatch):
+    folders = {name: str(tmp_path / name) for name in ("tags_inbox", "ratings_inbox", "output_dir")}
+    for tagged, rated in (90, 40), (40, 0), (0, 90), (90, 90):
+        tag, rating = (1, 5, "Fog", at(tagged), day(tagged)), (1, 5, 4.0, at(rated, 9), day(rated))
+        deliver(tmp_path / "tags_inbox", [tag], TAG_EVENTS_SCHEMA)
+        deliver(tmp_path / "ratings_inbox", [rating], RATINGS_SCHEMA)
+    job = TagRatingMatches(spark, **folders, max_files_per_batch=1)
+    with crashing_after_upsert(monkeypatch):
+        job.catch_up()
+    job.catch_up()
+    expected = [(1, 5, "Fog", at(n), 4.0, at(n, 9)) for n in (0, 40, 90, 90, 90, 90)]
+    assert_same_rows(job.result(), expected)
 
 
 def test_matches_wait_for_the_slower_stream(spark, tmp_path):

@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tagloom.operators.synonyms import rank_synonym_candidates
@@ -9,12 +10,13 @@ from tagloom.operators.tag_predictions import predict_new_items
 from tagloom.operators.tastes import TasteSpace
 from tagloom.operators.topics import learn_topics
 from tagloom.plans.catalogue import Catalogue
-from tests.support import assert_same_rows, frame, tuples
+from tagloom.session import overridden
+from tests.support import TINY_LIMITS, assert_same_rows, frame, tuples
 
 ITEM_TAGS = "item_id bigint, tag string, freq bigint"
 
 
-def test_topics_separate_planted_themes(spark):
+def test_topics_separate_planted_themes_however_the_work_is_divided(spark):
     rng = random.Random(8)
     themes = ["sea", "space", "crime"]
     rows = [
@@ -30,6 +32,12 @@ def test_topics_separate_planted_themes(spark):
     main_topics = tuples(topics.items.groupBy("item_id").agg(F.max_by("topic", "share")))
     assert all((topic, themes[item % 3]) in theme_of for item, topic in main_topics)
 
+    with overridden(spark, TINY_LIMITS | {"spark.tagloom.blockRatings": "500"}):
+        divided = learn_topics(frame(spark, rows, ITEM_TAGS), n_topics=3, n_leading_tags=5)
+    assert_same_rows(divided.tags.drop("weight"), tuples(topics.tags.drop("weight")))
+    shares, divided_shares = ({r[:2]: r[2] for r in tuples(t.items)} for t in (topics, divided))
+    assert divided_shares == pytest.approx(shares, abs=1e-4)
+
 
 def test_synonyms_are_learned_from_an_untidy_list(spark):
     rng = random.Random(11)
