@@ -79,7 +79,8 @@ class CentroidGraph:
             seen[fresh] = True
             dots = paired_dots(points, fresh // n, self.centroids, fresh % n)
             measured = np.sqrt((2 - 2 * dots).clip(min=_LEAST_DISTANCE**2))
-            n_old, kept, distances = len(kept), np.append(kept, fresh), np.append(distances, measured)
+            n_old = len(kept)
+            kept, distances = np.append(kept, fresh), np.append(distances, measured)
 
             order = np.lexsort([distances, kept // n])
             runs = run_offsets(kept[order] // n)

@@ -52,8 +52,8 @@ class _Shard:
         words = _words(texts)
         known = pc.index_in(words.spellings.to_binary(), vocabulary).fill_null(-1).to_numpy() + 1
         self.n_words = words.positions.lengths
-        self.docs = Ragged(np.insert(known, words.positions.ends, STOP), offsets_of(self.n_words + 1))
-        self.index = SuffixArray(self.docs.values)
+        self.index = SuffixArray(np.insert(known, words.positions.ends, STOP))
+        self.docs = Ragged(self.index.ids, offsets_of(self.n_words + 1))
 
     def locate(self, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The document of each position, and the number of the word within it."""
@@ -80,7 +80,7 @@ class _Block:
         self.windows = Patterns(self.items.values, starts, window_lengths)
 
     def overlap(self, texts: Ragged) -> pa.Array:
-        """Per document, the words that lie in an occurrence of a window, and those windows' items."""
+        """Per document, the words inside an occurrence of a window, and those windows' items."""
         shard = _Shard(texts, self.vocabulary)
         matched, _ = shard.index.longest_matches(self.suffixes)
         occurring = np.flatnonzero(matched >= self.windows.lengths)
@@ -120,7 +120,7 @@ class _Block:
         places = np.array([order[first:end].min() for first, end in zip(firsts, ends)], np.int64)
         items = self.owners[starts]
         found_in, item_starts = doc_ids.take(by_id[places >> 32]), starts - self.items.starts[items]
-        return self.item_ids.take(items), matched[starts], found_in, places & 0xFFFFFFFF, item_starts
+        return self.item_ids.take(items), matched[starts], found_in, places % 2**32, item_starts
 
 
 def _distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

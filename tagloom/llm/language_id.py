@@ -99,7 +99,8 @@ def fit_language_model(
             for _ in range(iterations):
                 expected = _expected_piece_counts(counts, trie, log_probabilities)
                 log_probabilities = _smoothed(expected, smoothing)
-    return LanguageModel(languages, np.log(n_documents / n_documents.sum()), log_probabilities, trie)
+    log_priors = np.log(n_documents / n_documents.sum())
+    return LanguageModel(languages, log_priors, log_probabilities, trie)
 
 
 def _expected_piece_counts(counts: DataFrame, trie: PieceTrie, model: np.ndarray) -> np.ndarray:

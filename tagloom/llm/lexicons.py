@@ -1,7 +1,7 @@
 """Lists of words and word stems: finding them in texts, and learning them from labelled texts.
 
 Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z lowered. A term is a
-number that stands for a whole word, or for a stem: its first few bytes, which its inflections share.
+number that stands for a whole word, or for a stem: the first few bytes that inflections share.
 """
 
 from collections.abc import Sequence

@@ -98,7 +98,10 @@ def _link_tiles(
     def link_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch, offsets in _whole_tiles(batches):
             loaded = Ragged.from_arrow(batch["payload"])
-            roots = [a + _first_reachable(linked(loaded.between(a, b))) for a, b in pairwise(offsets)]
+            roots = [
+                first + _first_reachable(linked(loaded.between(first, end)))
+                for first, end in pairwise(offsets)
+            ]
             yield batch["group"], batch["node"], batch["node"].take(np.concatenate(roots))
 
     tiled = (

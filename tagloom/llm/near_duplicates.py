@@ -111,9 +111,13 @@ def _sketches(texts: DataFrame, hasher: MinHasher, shingle_words: int) -> DataFr
 
 def _likely_clusters(nodes: DataFrame, hasher: MinHasher) -> DataFrame:
     least = hasher.least_estimate
+
+    def may_be_similar(tile: Ragged) -> np.ndarray:
+        return hasher.estimates(tile) >= least
+
     buckets = nodes.select(F.explode("bands").alias("group"), "node", F.lit(1).alias("weight"))
     signatures = nodes.select("node", F.col("signature").alias("payload"))
-    return components_within_groups(buckets, signatures, lambda tile: hasher.estimates(tile) >= least)
+    return components_within_groups(buckets, signatures, may_be_similar)
 
 
 def _full_sets(texts: DataFrame, clustered: DataFrame, shingle_words: int) -> DataFrame:
@@ -123,7 +127,8 @@ def _full_sets(texts: DataFrame, clustered: DataFrame, shingle_words: int) -> Da
 
     wanted = clustered.select("key", "node", F.col("component").alias("group"))
     found = texts.join(wanted, "key").dropDuplicates(["node"])
-    return found.select("group", "node", column_function(shingle, "binary")("text").alias("payload"))
+    payload = column_function(shingle, "binary")("text")
+    return found.select("group", "node", payload.alias("payload"))
 
 
 def _confirmed_components(sets: DataFrame, threshold: float) -> DataFrame:

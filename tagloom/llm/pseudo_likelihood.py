@@ -52,7 +52,7 @@ class Design:
 
 
 class Vocabulary:
-    """Known tokens, the most frequent first, and after them one entry for all ``n_other`` others."""
+    """Known tokens, the most frequent first, and then one entry for all ``n_other`` others."""
 
     def __init__(self, tokens: pa.Array, counts: np.ndarray, n_other: int, design: Design):
         self.tokens, self.radius, self.splitter = tokens, design.radius, Splitter()
@@ -106,7 +106,7 @@ class MaskedModel:
         return Ragged(of_cells[stretch.counted] + in_cells, entries.offsets)
 
     def train(self, batches: Iterator[tuple]) -> Iterator[np.ndarray]:
-        """The state after one pass over some texts, times their number of tokens; and that number."""
+        """The state after a pass over some texts times their number of tokens, and that number."""
         weights, squares = state = self.state.copy()
         n_tokens = 0
         for (texts,) in batches:
@@ -159,8 +159,9 @@ def _count_vocabulary(texts: DataFrame, design: Design) -> Vocabulary:
 
 
 def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
-    """``doc_id, n_tokens, log_likelihood, perplexity`` for every row; low perplexity is typical text.
+    """``doc_id, n_tokens, log_likelihood, perplexity`` for every row.
 
+    High perplexity marks text that is unlike the corpus, and very low perplexity repetitive text.
     A null or empty text has no tokens, a log-likelihood of 0 and a perplexity of 1.
     """
 

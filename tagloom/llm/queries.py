@@ -48,7 +48,9 @@ def pseudo_likelihood_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_documents(docs, fit_masked_model(docs))
 
 
-def token_file_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def token_file_index(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write the corpus as token files and read back each document's place and checksum."""
     folder = output_dir or new_folder(spark, "tokens")
     docs = read_corpus_table(spark, data_dir)

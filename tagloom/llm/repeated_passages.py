@@ -28,6 +28,7 @@ from tagloom.operators.skew import HotKeys
 from tagloom.sources.scratch import keeps_only_result, materialize
 
 _PASSAGES = "anchor bigint, digest bigint, doc_id bigint, text_hash bigint, start int, end int"
+_CUT = "n_words bigint, n_removed bigint, text binary"
 
 # Recompression holds several numbers per word and level, so it takes small batches.
 _BATCH_BYTES = 2**19
@@ -136,7 +137,7 @@ def _cut(texts: Ragged, starts: Ragged, ends: Ragged) -> pa.Array:
 
 def _with_cut(rows: DataFrame, text: Column, spans: DataFrame) -> DataFrame:
     # Marked as not repeatable, so that a filter on the result does not cut a second time.
-    cut = column_function(_cut, "n_words bigint, n_removed bigint, text binary").asNondeterministic()
+    cut = column_function(_cut, _CUT).asNondeterministic()
     return rows.join(spans, "key", "left").withColumn("cut", cut(text, "starts", "ends"))
 
 

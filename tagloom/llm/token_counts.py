@@ -1,8 +1,8 @@
 """Counting BPE tokens by merging all pre-tokens of a batch in step.
 
 The distinct pre-tokens lie in one ragged array of symbols. In each round every sequence applies its
-own lowest-ranked pair, wherever that occurs in it. A sequence without a ranked pair leaves the array,
-and the symbols that it has left are its count. Nothing is shuffled.
+own lowest-ranked pair, wherever that occurs in it. A sequence without a ranked pair leaves the
+array, and the symbols that it has left are its count. Nothing is shuffled.
 """
 
 from pathlib import Path

@@ -118,7 +118,7 @@ def write_token_files(
 def read_token_files(spark: SparkSession, folder: str, packed: bool = False) -> DataFrame:
     """``doc_id, start, n_tokens, ids``, where ``start`` counts the ids of all earlier documents.
 
-    ``ids`` is a list, or with ``packed`` its little-endian 32-bit form. A damaged shard is an error.
+    ``ids`` is a list, or if ``packed`` its little-endian 32-bit form. A damaged shard is an error.
     """
     shard_folder = _shard_folder(spark, folder)
 

@@ -88,7 +88,7 @@ def _features(texts: Ragged, vocabulary: np.ndarray) -> tuple[Ragged, Ragged]:
     pairs, n_uses = np.unique(hits.owners() * len(vocabulary) + hits.values, return_counts=True)
     docs, terms = np.divmod(pairs, len(vocabulary))
     n_terms = np.bincount(docs, minlength=len(texts))
-    overall = [np.ones(len(texts)), np.log1p(_density(hits.lengths, n_words)), np.log1p(hits.lengths)]
+    overall = [np.ones(len(texts)), *np.log1p([_density(hits.lengths, n_words), hits.lengths])]
     before = offsets_of(n_terms)[:-1].repeat(len(overall))
     positions = np.insert(terms + len(overall), before, np.tile(range(len(overall)), len(texts)))
     values = np.insert(np.log1p(_density(n_uses, n_words[docs])), before, np.ravel(overall, "F"))
@@ -159,7 +159,8 @@ def _fit_label_model(
     def vote(batch: Ragged) -> pa.Array:
         return pa.array((cast_votes(batch, learned) << bits).sum(axis=1))
 
-    votes = materialize(texts.select("doc_id", column_function(vote, "bigint")("text").alias("votes")))
+    pattern = column_function(vote, "bigint")("text")
+    votes = materialize(texts.select("doc_id", pattern.alias("votes")))
     tallies = lookup(votes, known, ["doc_id"], "left").groupBy("votes", "label").count().toArrow()
     tallies = tallies.sort_by([("votes", "ascending"), ("label", "ascending")])
     patterns, labels, counts = (column.to_numpy() for column in tallies)
@@ -190,5 +191,6 @@ def _fit_weights(
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``doc_id, score`` for every row. A null or empty text scores like any without listed terms."""
-    return docs.select("doc_id", column_function(model.score, "double")(text_column()).alias("score"))
+    """``doc_id, score`` for every row. A null or empty text scores like any harmless one."""
+    score = column_function(model.score, "double")(text_column())
+    return docs.select("doc_id", score.alias("score"))

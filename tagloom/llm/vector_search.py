@@ -1,9 +1,9 @@
 """Nearest neighbours by inner product, from balanced posting lists.
 
 Centroids of equally large clusters are fitted to a sample and held in memory as a graph. Every
-vector is posted to its nearest centroid, and one near a boundary also to the next few. A query reads
-the lists whose centroids are within some ratio of its nearest one's distance. That ratio is widened
-until the recall, measured against brute force for a sample of the queries, is as high as wanted.
+vector is posted to its nearest centroid, and one near a boundary also to the next few. A query
+reads the lists whose centroids are within some ratio of its nearest one's distance. That ratio is
+widened until the recall, measured against brute force on a sample of the queries, is high enough.
 
 Vectors get one more coordinate that gives them all the same length, and queries a zero there. The
 nearest vector is then the one with the largest inner product, whatever the lengths were.
@@ -215,9 +215,9 @@ def _top(pairs: DataFrame, k: int) -> DataFrame:
 
 def _by_shard(rows: DataFrame, lists_per_shard: int) -> DataFrame:
     """Each row once per run of adjacent lists that it has any of, with its lists there."""
-    shards = F.array_distinct(F.transform("lists", lambda number: F.floor(number / lists_per_shard)))
+    shards = F.transform("lists", lambda number: F.floor(number / lists_per_shard))
     own = F.filter("lists", lambda number: F.floor(number / lists_per_shard) == F.col("shard"))
-    return rows.withColumn("shard", F.explode(shards)).withColumn("lists", own)
+    return rows.withColumn("shard", F.explode(F.array_distinct(shards))).withColumn("lists", own)
 
 
 def _rows_by_list(rows: pa.Table) -> dict[int, np.ndarray]:

@@ -29,8 +29,8 @@ class Stretch:
     def cut(self, size: int) -> Iterator["Stretch"]:
         margin = len(self.inputs) - len(self.cells)
         for start in range(0, len(self.cells), size):
-            own = slice(start, start + size)
-            yield Stretch(self.inputs[start : own.stop + margin], self.cells[own], self.counted[own])
+            own, with_margin = slice(start, start + size), slice(start, start + size + margin)
+            yield Stretch(self.inputs[with_margin], self.cells[own], self.counted[own])
 
 
 class WindowNetwork:

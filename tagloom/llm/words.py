@@ -68,7 +68,8 @@ def _eight_bytes_at(data: np.ndarray, positions: np.ndarray) -> np.ndarray:
 
 def leading_bytes(strings: Ragged, n: int) -> np.ndarray:
     """The first ``n`` bytes of each string, up to eight, as a number; 0 if it has fewer."""
-    return (_eight_bytes_at(strings.values, strings.starts) & _LOW_BYTES[n]) * (strings.lengths >= n)
+    leading = _eight_bytes_at(strings.values, strings.starts) & _LOW_BYTES[n]
+    return leading * (strings.lengths >= n)
 
 
 def hash_strings(strings: Ragged) -> np.ndarray:

@@ -15,7 +15,9 @@ from tests.support import assert_same_rows, frame
 
 
 def library_for(codec: TreeCodec) -> tiktoken.Encoding:
-    return tiktoken.Encoding("t", pat_str=SPLIT_PATTERN, mergeable_ranks=codec.ranks, special_tokens={})
+    return tiktoken.Encoding(
+        "test", pat_str=SPLIT_PATTERN, mergeable_ranks=codec.ranks, special_tokens={}
+    )
 
 
 @pytest.fixture(scope="module")

@@ -30,12 +30,14 @@ def test_the_gradient_matches_finite_differences():
     chance = np.random.default_rng(0)
     network = WindowNetwork(5, chance.uniform(1, 9, (3, 3)), radius=2, width=4)
     weights = chance.normal(0, 0.5, len(network.initial_weights(0)))
-    stretch = Stretch(chance.integers(5, size=24), chance.integers(9, size=20), np.arange(20) % 7 > 0)
+    inputs, cells = chance.integers(5, size=24), chance.integers(9, size=20)
+    stretch = Stretch(inputs, cells, counted=np.arange(20) % 7 > 0)
 
     def loss(at: np.ndarray) -> float:
         return -network.log_probabilities(at, stretch)[stretch.counted].sum()
 
-    slopes = [(loss(weights + step) - loss(weights - step)) / 2e-6 for step in np.eye(len(weights)) / 1e6]
+    steps = np.eye(len(weights)) * 1e-6
+    slopes = [(loss(weights + step) - loss(weights - step)) / 2e-6 for step in steps]
     assert network.gradient(weights, stretch) == pytest.approx(slopes, abs=1e-5)
 
 
@@ -58,8 +60,8 @@ def test_scores_are_sums_that_no_other_document_affects(spark, model):
     rows = [(1, rhyme(6000)), (2, " " + " ".join(random.Random(0).sample(words, len(words))))]
     scored = score_documents(documents(spark, rows).coalesce(1), model).orderBy("doc_id").collect()
     for (_, text), row in zip(rows, scored):
-        assert row.n_tokens == 200
-        assert row.log_likelihood == pytest.approx(model.token_scores(batch([text])).values.sum(), 1e-4)
+        alone = model.token_scores(batch([text])).values.sum()
+        assert row.n_tokens == 200 and row.log_likelihood == pytest.approx(alone, 1e-4)
     assert scored[0].perplexity < 1.2 and scored[1].perplexity > 24
 
 
@@ -67,8 +69,8 @@ def test_scores_are_sums_that_no_other_document_affects(spark, model):
 def test_odd_rows_and_an_empty_corpus(spark, corpus):
     model, rows = fit_masked_model(documents(spark, corpus), rounds=1), odd_documents()
     scored = records(score_documents(documents(spark, rows), model))
-    empty = [(r["doc_id"], r["log_likelihood"], r["perplexity"]) for r in scored if not r["n_tokens"]]
-    assert_same_rows(empty, [(doc_id, 0.0, 1.0) for doc_id, text in rows if not text])
+    empty = [tuple(row.values()) for row in scored if not row["n_tokens"]]
+    assert_same_rows(empty, [(doc_id, 0, 0.0, 1.0) for doc_id, text in rows if not text])
     assert len(scored) == len(rows) and all(1 <= r["perplexity"] < math.inf for r in scored)
     assert score_documents(documents(spark, []), model).collect() == []
 

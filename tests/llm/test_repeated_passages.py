@@ -58,7 +58,7 @@ def test_unrelated_texts_have_few_passages_and_no_anchor_in_common():
 @pytest.mark.parametrize("window", [4, 50])
 def test_patchwork_equals_brute_force(spark, tiny_limits, window):
     chance = random.Random(window)
-    sources = [prose(n, 200, vocabulary).split() for n, vocabulary in enumerate([2, 30, 5000, 5000])]
+    sources = [prose(n, 200, size).split() for n, size in enumerate([2, 30, 5000, 5000])]
     sources += [["la"] * 200, ["tick", "tock"] * 100, prose(9, 23).split() * 9]
     rows = []
     for doc_id in chance.sample(range(-50, 10**12), 80):
@@ -75,7 +75,8 @@ def test_odd_rows_and_the_exact_window(spark):
     passage, long_text = prose(1, 50), prose(0, 150_000)
     rows = odd_documents() + [(100, passage), (100, passage), (None, passage), (101, passage)]
     rows += [(101, passage), (101, f"x {passage} y"), (102, passage.rsplit(maxsplit=1)[0])]
-    rows += [(103, passage.upper()), (104, f"{prose(2, 60)} {prose(2, 60)}"), (105, long_text[-900:])]
+    rows += [(103, passage.upper()), (104, f"{prose(2, 60)} {prose(2, 60)}")]
+    rows += [(105, long_text[-900:])]
     assert_same_rows(cut(spark, rows, 50), brute_force(rows, 50))
     assert cut(spark, [], 50) == []
 

@@ -24,7 +24,8 @@ def by_text(spellings: Ragged, offsets: np.ndarray) -> list[list[str]]:
 @given(tricky_texts)
 @settings(max_examples=500, deadline=None)
 def test_pretokens_are_the_matches_of_the_pattern(texts):
-    pattern, found = pre_tokenizers.Split(Regex(SPLIT_PATTERN), "isolated"), SPLITTER.split(batch(texts))
+    pattern = pre_tokenizers.Split(Regex(SPLIT_PATTERN), "isolated")
+    found = SPLITTER.split(batch(texts))
     expected = [[piece for piece, _ in pattern.pre_tokenize_str(text)] for text in texts]
     assert by_text(found.spellings, found.offsets) == expected
 

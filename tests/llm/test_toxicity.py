@@ -49,14 +49,16 @@ def test_stems_of_an_unknown_language_are_learned_from_a_few_labels(spark):
     model = fit_toxicity_model(documents(spark, rows), frame(spark, labels, LABELS))
     texts = [f"{prose(900, 150)} Grobest groblin grobby", f"{prose(901, 30_000)} groba", "", None]
     texts.append(f"{prose(902, 30_000)} {'groba ' * 800}")
-    assert (model.score(batch(texts)).to_numpy() >= 0.3).tolist() == [True, False, False, False, True]
+    is_toxic = model.score(batch(texts)).to_numpy() >= 0.3
+    assert is_toxic.tolist() == [True, False, False, False, True]
 
 
 def test_without_labels_the_classifier_goes_beyond_its_voters(spark):
     insults = "idiot moron stupid pathetic scum trash bastard grobnak".split()
     rows = [(n, insulting(n, insults) if n % 8 == 0 else prose(n, 150)) for n in range(400)]
     model = fit_toxicity_model(documents(spark, rows), frame(spark, [], LABELS))
-    unlisted, clean = model.score(batch([prose(900, 100) + " grobnak" * 3, prose(901, 100)])).tolist()
+    texts = prose(900, 100) + " grobnak" * 3, prose(901, 100)
+    unlisted, clean = model.score(batch(texts)).tolist()
     assert unlisted > 0.5 and clean < 0.1
 
 
@@ -73,6 +75,6 @@ def test_odd_rows_and_an_empty_corpus(spark, corpus):
 def test_query_finds_held_out_toxic_documents(spark, medium_tables):
     truth = dict(table_rows(medium_tables, "labels", "doc_id", "toxic"))
     scored = records(queries.toxicity_scores(spark, medium_tables))
-    judged = [(truth[r["doc_id"]], r["predicted"]) for r in scored if r["held_out"] and r["doc_id"] in truth]
-    toxic, predicted = np.array(judged, bool).T
+    judged = [row for row in scored if row["held_out"] and row["doc_id"] in truth]
+    toxic, predicted = np.array([(truth[r["doc_id"]], r["predicted"]) for r in judged], bool).T
     assert predicted[toxic].mean() >= 0.8 and predicted[~toxic].mean() <= 0.05
