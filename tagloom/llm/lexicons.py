@@ -86,4 +86,14 @@ def learn_lexicon(
     evidence = marked * F.log(precision / base) + unmarked * F.log((1 - precision) / (1 - base))
     is_telling = (precision >= max(min_precision, base)) & (evidence >= min_evidence)
     chosen = totals.where(is_telling & (F.col("n_texts") > 1.5)).orderBy(evidence.desc(), "term")
-    return chosen.limit(max_terms).toArrow()["term"].to_numpy()
+    chosen = chosen.limit(max_terms).toArrow()
+    return _without_loose_stems(chosen["term"].to_numpy(), chosen["marked"].to_numpy())
+
+
+def _without_loose_stems(terms: np.ndarray, uses: np.ndarray) -> np.ndarray:
+    """Drop a stem if one longer stem has nearly all its uses: it would only match other words."""
+    of_longer = np.zeros(len(terms) + 1)
+    for n_bytes in _STEM_BYTES[:-1]:
+        stems = terms & (256**n_bytes - 1)
+        np.maximum.at(of_longer, pd.Index(terms).get_indexer(stems), uses * (stems != terms))
+    return terms[of_longer[:-1] < 0.9 * uses]

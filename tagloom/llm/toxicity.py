@@ -44,14 +44,15 @@ PATTERNS = {
     "shouting": r"(?:[A-Z]{3,} ){2}[A-Z]{3,}!",
 }
 
-# The learned lexicon is dealt out to this many voters. As a whole it also votes once for each of
-# these percentages of a text's words. Any other lexicon votes from the first of them.
-_LEARNED_PARTS, _DENSITIES = 4, (0.1, 0.4, 0.8)
+# A lexicon votes if it has this percentage of a text's words. The learned one is dealt out to
+# several such voters, and as a whole votes at each of these levels of hits and percentage.
+_VOTING_DENSITY, _LEARNED_PARTS = 0.1, 4
+_LEARNED_LEVELS = ((8, 0.2), (4, 0.4), (2, 0.8))
 
 VOTERS = (
     *WORD_LISTS,
     *(f"learned_part_{part}" for part in range(_LEARNED_PARTS)),
-    *(f"learned_at_{density}%" for density in _DENSITIES),
+    *(f"learned_at_{density}%" for _, density in _LEARNED_LEVELS),
     *PATTERNS,
 )
 
@@ -75,9 +76,9 @@ def cast_votes(texts: Ragged, learned: np.ndarray) -> np.ndarray:
     lexicons = [terms_of(words.split()) for words in WORD_LISTS.values()]
     lexicons += [learned[part::_LEARNED_PARTS] for part in range(_LEARNED_PARTS)]
     n_words, (*of_each, of_learned) = find_terms(texts, [*lexicons, learned])
-    votes = [_density(hits.lengths, n_words) >= _DENSITIES[0] for hits in of_each]
-    density = _density(of_learned.lengths, n_words) * (of_learned.lengths > 1)
-    votes += [density >= least for least in _DENSITIES]
+    votes = [_density(hits.lengths, n_words) >= _VOTING_DENSITY for hits in of_each]
+    n_hits, density = of_learned.lengths, _density(of_learned.lengths, n_words)
+    votes += [(n_hits >= n) & (density >= least) for n, least in _LEARNED_LEVELS]
     votes += [pc.match_substring_regex(texts.to_binary(), pattern) for pattern in PATTERNS.values()]
     return np.column_stack(votes).astype(np.int64)
 

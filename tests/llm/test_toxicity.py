@@ -48,9 +48,9 @@ def test_stems_of_an_unknown_language_are_learned_from_a_few_labels(spark):
     labels = [(n, int(n % 8 == 0)) for n in range(80)] + [(8, 1), (9, 1), (None, 1), (81, None)]
     model = fit_toxicity_model(documents(spark, rows), frame(spark, labels, LABELS))
     texts = [f"{prose(900, 150)} Grobest groblin grobby", f"{prose(901, 30_000)} groba", "", None]
-    texts.append(f"{prose(902, 30_000)} {'groba ' * 800}")
+    texts += [f"{prose(902, 30_000)} {'groba ' * 800}", "groups grow on good ground"]
     is_toxic = model.score(batch(texts)).to_numpy() >= 0.3
-    assert is_toxic.tolist() == [True, False, False, False, True]
+    assert is_toxic.tolist() == [True, False, False, False, True, False]
 
 
 def test_without_labels_the_classifier_goes_beyond_its_voters(spark):
