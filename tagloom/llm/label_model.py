@@ -26,16 +26,30 @@ class LabelModel:
     ) -> "LabelModel":
         """Learn from rows of 0/1 ``votes`` that occur ``counts`` times. Unknown classes are NaN.
 
-        The first guess is that each vote halves the chance of class 0.
+        Voters may agree because of the class or because they echo each other, and the iterations
+        keep to the explanation that they start with. So both starts are tried.
         """
-        guesses = np.where(np.isnan(known), 1 - 0.5 ** votes.sum(axis=1), known)
-        for _ in range(iterations):
-            model = LabelModel._from_weighted(votes, np.stack([1 - guesses, guesses]) * counts)
-            guesses = np.where(np.isnan(known), model.posteriors(votes), known)
-        return model
+
+        def iterate(n_without_tree: int) -> LabelModel:
+            guesses = np.where(np.isnan(known), 1 - 0.5 ** votes.sum(axis=1), known)
+            for iteration in range(iterations):
+                weights = np.stack([1 - guesses, guesses]) * counts
+                charge = np.inf if iteration < n_without_tree else price
+                model = LabelModel._from_weighted(votes, weights, charge)
+                guesses = np.where(np.isnan(known), model.posteriors(votes), known)
+            return model
+
+        def merit(model: LabelModel) -> float:
+            possible = np.where([known == 1, known == 0], -np.inf, model._log_joint(votes))
+            n_dependencies = np.count_nonzero(model.parents != np.arange(len(model.parents)))
+            return counts @ np.logaddexp(*possible) - price * n_dependencies
+
+        # A dependency adds two parameters, which the information criterion prices at this much.
+        price = np.log(2 + counts.sum())
+        return max(iterate(iterations // 2), iterate(0), key=merit)
 
     @staticmethod
-    def _from_weighted(votes: np.ndarray, weights: np.ndarray) -> "LabelModel":
+    def _from_weighted(votes: np.ndarray, weights: np.ndarray, price: float) -> "LabelModel":
         n_voters = votes.shape[1]
         cast = np.stack([1 - votes, votes], axis=2).reshape(len(votes), 2 * n_voters)
         tallies = np.stack([cast.T @ (cast * own[:, None]) for own in weights])
@@ -44,20 +58,21 @@ class LabelModel:
         priors, joint = sizes / sizes.sum(), tallies / sizes.reshape(2, 1, 1, 1, 1)
         apart = joint.sum(axis=4, keepdims=True) * joint.sum(axis=3, keepdims=True)
         evidence = (tallies * np.log(joint / apart)).sum(axis=(0, 3, 4))
-        # A dependency adds two parameters, which the information criterion prices at this much.
-        price = np.log(2 + weights.sum())
         return LabelModel(priors, joint, _spanning_forest(evidence - price))
 
     def posteriors(self, votes: np.ndarray) -> np.ndarray:
         """The probability of class 1 for each row of votes."""
+        scores = self._log_joint(votes)
+        return np.exp(scores[1] - np.logaddexp(*scores))
+
+    def _log_joint(self, votes: np.ndarray) -> np.ndarray:
         voters = np.arange(len(self.parents))
         pairs = self.joint[:, self.parents, voters]
         given_parent = pairs / pairs.sum(axis=3, keepdims=True)
         is_root = (self.parents == voters)[:, None, None]
         tables = np.log(np.where(is_root, pairs.sum(axis=2, keepdims=True), given_parent))
         scores = tables[:, voters, votes[:, self.parents], votes].sum(axis=2)
-        scores += np.log(self.priors)[:, None]
-        return np.exp(scores[1] - np.logaddexp(*scores))
+        return scores + np.log(self.priors)[:, None]
 
     def vote_rates(self) -> np.ndarray:
         """How often each voter (column) votes 1 in each class (row)."""
