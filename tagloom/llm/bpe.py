@@ -28,8 +28,8 @@ from tagloom.llm.vocabularies import read_ranks
 
 Tokens = tuple[int, ...]
 
-# Subtrees of up to this many bytes recur often enough to be remembered, so many at a time.
-_SUBTREE_BYTES, _MAX_SUBTREES = 8, 200_000
+# Subtrees and windows recur, so they are remembered until they add up to this many bytes.
+_REMEMBERED_BYTES = 3 * 2**19
 
 
 class TreeCodec:
@@ -40,6 +40,7 @@ class TreeCodec:
         self.leaves = pa.array(self.tokens, pa.large_binary())
         self.ranks = {token: rank for rank, token in enumerate(tokens)}
         self.subtrees: dict[bytes, Tokens] = {}
+        self.subtree_bytes = 0
         self.splitter = Splitter()
         self.memo = Memo(self._encode_pretokens)
 
@@ -66,11 +67,11 @@ class TreeCodec:
         """Encode non-empty bytes by encoding their halves and joining the results."""
         if len(piece) == 1:
             return (self.ranks[piece],)
-        if known := self.subtrees.get(piece):
-            return known
-        middle = len(piece) // 2
-        joined = self.join(self.reduce(piece[:middle]), self.reduce(piece[middle:]))
-        return self._remember(piece, joined)
+        left, right = piece[: len(piece) // 2], piece[len(piece) // 2 :]
+        return self.join(
+            self.subtrees.get(left) or self._remember(left, self.reduce(left)),
+            self.subtrees.get(right) or self._remember(right, self.reduce(right)),
+        )
 
     def join(self, left: Tokens, right: Tokens) -> Tokens:
         """The encoding of two encodings' bytes. A side of the window doubles until it is stable."""
@@ -117,10 +118,10 @@ class TreeCodec:
         return tuple(self.ranks[window[start:end]] for start, end in end_of.items())
 
     def _remember(self, piece: bytes, ids: Tokens) -> Tokens:
-        if len(piece) <= _SUBTREE_BYTES:
-            if len(self.subtrees) >= _MAX_SUBTREES:
-                self.subtrees.clear()
-            self.subtrees[piece] = ids
+        if self.subtree_bytes > _REMEMBERED_BYTES:
+            self.subtrees, self.subtree_bytes = {}, 0
+        self.subtrees[piece] = ids
+        self.subtree_bytes += len(piece)
         return ids
 
 

@@ -19,6 +19,7 @@ from tagloom.llm.ragged import run_offsets
 from tagloom.llm.words import combine, mix
 
 _FAR = 2**30
+_WINDOWS_AT_ONCE = 2**16
 _NAME_BITS, _CONTEXT_BITS = 48, 10
 _NO_ANCHOR = np.uint64(2**64 - 1)
 
@@ -93,10 +94,19 @@ def window_anchors(words: np.ndarray, window: int, anchor_words: int) -> np.ndar
     """
     if not 0 < anchor_words <= 2 ** (64 - _NAME_BITS - _CONTEXT_BITS):
         raise ValueError("anchor_words must be from 1 to 64")
+    anchors = np.empty(len(words), np.int64)
+    for start in range(0, len(words), _WINDOWS_AT_ONCE):
+        end = start + _WINDOWS_AT_ONCE
+        best = _best_symbols(words[start : end + window - 1], window, anchor_words)
+        anchors[start:end] = best[:_WINDOWS_AT_ONCE]
+    return anchors
+
+
+def _best_symbols(words: np.ndarray, window: int, anchor_words: int) -> np.ndarray:
     # Row k holds offers to the 2**k windows from each start; two such offers cover any range.
     offers = np.full((window.bit_length(), len(words)), _NO_ANCHOR)
     sums = np.cumsum(np.insert(words, 0, 0))
-    for symbols in settled_symbols(words, window) if len(words) else ():
+    for symbols in settled_symbols(words, window):
         shortfall = (anchor_words - symbols.sizes).clip(min=0)
         context = (symbols.context_ends - symbols.context_starts).clip(max=2**_CONTEXT_BITS - 1)
         rank = (shortfall << _CONTEXT_BITS | context).astype(np.uint64)

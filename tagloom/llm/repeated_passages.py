@@ -30,9 +30,6 @@ from tagloom.sources.scratch import keeps_only_result, materialize
 _PASSAGES = "anchor bigint, digest bigint, doc_id bigint, text_hash bigint, start int, end int"
 _CUT = "n_words bigint, n_removed bigint, text binary"
 
-# Recompression holds several numbers per word and level, so it takes small batches.
-_BATCH_BYTES = 2**19
-
 
 def _words(texts: Ragged) -> Words:
     return split_words(texts, WHITE_SPACE, fold_case=False)
@@ -63,7 +60,7 @@ def _passages(texts: DataFrame, window: int, anchor_words: int) -> DataFrame:
         firsts, lasts = starts.values[runs[:-1]], starts.values[runs[1:] - 1]
         return _describe(words, keys, anchors[runs[:-1]], firsts, lasts + window)
 
-    return map_texts(texts, find_passages, _PASSAGES, _BATCH_BYTES)
+    return map_texts(texts, find_passages, _PASSAGES)
 
 
 def _windows(texts: DataFrame, passages: DataFrame, window: int) -> DataFrame:

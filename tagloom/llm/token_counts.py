@@ -34,6 +34,9 @@ class TokenCounter:
         self.pairs = pd.Index(lefts << 32 | rights)
         self.unranked = len(merges)
         self.byte_ids = np.array([ids[character] for character in BYTE_CHARACTERS])
+        self.can_join = np.zeros((256, 256), bool)
+        for seam in {(left[-1], right[0]) for left, right in tokenizer.merges}:
+            self.can_join[tuple(map(BYTE_CHARACTERS.index, seam))] = True
         self.specials = pa.array(list(tokenizer.specials), pa.binary())
         self.splitter = Splitter(list(tokenizer.specials))
         self.memo = Memo(self._count_pretokens)
@@ -46,7 +49,13 @@ class TokenCounter:
 
     def _count_pretokens(self, pretokens: pa.Array) -> pa.Array:
         spellings = Ragged.from_arrow(pretokens)
-        counts = self._surviving(Ragged(self.byte_ids[spellings.values], spellings.offsets))
+        # Cutting where no merge can cross keeps the rounds of a very long pre-token few.
+        data, opens = spellings.values, np.ones(len(spellings.values) + 1, bool)
+        opens[1:-1] = ~self.can_join[data[:-1], data[1:]]
+        opens[spellings.offsets] = True
+        cuts = np.flatnonzero(opens)
+        of_parts = self._surviving(Ragged(self.byte_ids[data], cuts))
+        counts = Ragged(of_parts, np.searchsorted(cuts, spellings.offsets)).sums()
         return pc.if_else(pc.is_in(pretokens, self.specials), 1, counts)
 
     def _surviving(self, symbols: Ragged) -> np.ndarray:

@@ -76,7 +76,7 @@ def test_odd_rows_and_the_exact_window(spark):
     rows = odd_documents() + [(100, passage), (100, passage), (None, passage), (101, passage)]
     rows += [(101, passage), (101, f"x {passage} y"), (102, passage.rsplit(maxsplit=1)[0])]
     rows += [(103, passage.upper()), (104, f"{prose(2, 60)} {prose(2, 60)}")]
-    rows += [(105, long_text[-900:])]
+    rows += [(105, long_text[-900:]), (106, long_text[3333:])]
     assert_same_rows(cut(spark, rows, 50), brute_force(rows, 50))
     assert cut(spark, [], 50) == []
 
