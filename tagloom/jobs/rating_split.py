@@ -5,11 +5,18 @@ from pyspark.sql import functions as F
 
 from tagloom.functions.hashing import DEFAULT_SEED
 from tagloom.operators.ratings import TEST, TRAIN, random_line_split
+from tagloom.session import overridden
 from tagloom.sources import files
 from tagloom.sources.lines import read_lines
 
 DEFAULT_SHARES = (0.8, 0.2)
 
+# With these, files are cut into the same splits on a cluster of any size.
+_FIXED_SPLITS = {
+    "spark.sql.files.maxPartitionBytes": "64m",
+    "spark.sql.files.openCostInBytes": "64m",
+}
+
 
 def split_rating_files(
     spark: SparkSession,
@@ -29,7 +36,8 @@ def split_rating_files(
     folder = files.join(output_dir, "lines")
     split = random_line_split(read_lines(spark, input_path), train / (train + test), seed)
     writer = split.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy("split").text(folder)
+    with overridden(spark, _FIXED_SPLITS):
+        writer.partitionBy("split").text(folder)
 
     def written(side: str) -> DataFrame:
         side_folder = files.join(folder, f"split={side}")

@@ -14,7 +14,7 @@ from tagloom.operators.chains import uncut_edges
 from tagloom.operators.graph import follow_to_roots, strongest_edges
 from tagloom.operators.similarity import DEFAULT_THRESHOLD, SimilarityGraph, check_threshold
 from tagloom.operators.spelling import fuzzy_pairs
-from tagloom.sources.scratch import materialize
+from tagloom.sources.scratch import keeps_only_result, materialize
 
 
 def merge_tags(edges: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
@@ -34,6 +34,7 @@ def _merge_into_parents(parents: DataFrame) -> DataFrame:
     return named.select("threshold", "tag", "parent", "canonical_tag", "hops", "strength")
 
 
+@keeps_only_result
 def merge_by_usage(item_tags: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """The ``tag, canonical_tag`` mapping of tags that are used on the same items."""
     edges = SimilarityGraph(item_tags, threshold).merge_edges()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tagloom.operators.skew import HotKeys
 from tagloom.sources.scratch import materialize
-from tagloom.tuning import Setting, shuffle_width
+from tagloom.tuning import BROADCAST_BYTES, Setting, shuffle_width
 
 Order = Sequence[Column | str]
 
@@ -115,8 +115,10 @@ def _number_runs(rows: DataFrame, run: list[str], name: str, start: int) -> Data
     )
     shift = pc.subtract(pc.cumulative_sum(runs["n_rows"]), runs["last_serial"])
     shifts = rows.sparkSession.createDataFrame(runs.select(run).append_column("shift", shift))
+    if runs.nbytes <= BROADCAST_BYTES.of(rows):
+        shifts = F.broadcast(shifts)
     return (
-        serialised.join(F.broadcast(shifts), run)
+        serialised.join(shifts, run)
         .withColumn(name, F.col("serial") + F.col("shift") + (start - 1))
         .drop(*run, "serial", "shift")
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tagloom.functions.hashing import DEFAULT_SEED, percent_bucket, uniform
 from tagloom.functions.parsing import is_finite
 from tagloom.operators.ranking import number_in_group
-from tagloom.operators.skew import HotKeys, repeat_rows
+from tagloom.operators.skew import HotKeys
 from tagloom.parallel import map_concurrently
 
 TRAIN = "train"
@@ -88,10 +88,10 @@ def latest_holdout(ratings: DataFrame, one_in: int = 5) -> DataFrame:
 
 
 def random_line_split(lines: DataFrame, train_share: float, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Send each raw line to a side at random, copies of a line independently of each other.
+    """Send each scanned line to a side at random, copies of a line independently of each other.
 
-    The draw is a hash of the text and of which copy it is. Unlike ``randomSplit`` it does not
-    depend on how the files are cut into tasks, so it repeats on a cluster of another size.
+    The draw is a hash of the text and of its place in the scan. It needs no shuffle, a retried task
+    repeats it, and so does another run that cuts the same files into the same splits.
     """
-    copies = repeat_rows(lines.groupBy("line").count(), "count", "copy")
-    return copies.select("line", _split(uniform(seed, "line", "copy") < train_share))
+    draw = uniform(seed, "line", F.monotonically_increasing_id())
+    return lines.select("line", _split(draw < train_share))

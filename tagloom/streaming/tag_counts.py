@@ -75,7 +75,9 @@ class WeeklyTagCounts(UpsertJob):
         schema = "week_start date, tag string, item_id bigint, occurrence binary"
         counted = self._table("counted", schema, appending(*facts.columns))
         in_weeks = F.col("week_start").between(first, last)
-        counted.upsert(number, facts.subtract(counted.read_unfolded(before=number).where(in_weeks)))
+        # Intersecting first lets a small batch be broadcast, so that history is not shuffled.
+        repeated = counted.read_unfolded(before=number).where(in_weeks).intersect(facts)
+        counted.upsert(number, facts.subtract(repeated))
         increments = counted.changes(number).groupBy("week_start", "tag").agg(
             F.count("occurrence").alias("n_occurrences"),
             F.count_if(F.isnull("occurrence")).alias("n_items"),
