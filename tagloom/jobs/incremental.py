@@ -19,7 +19,7 @@ from tagloom.parallel import run_together
 from tagloom.sources import files
 from tagloom.sources.exchange import ITEM_TAGS, SIMILARITY_EDGES, TAG_MAPPING, USER_TAGS
 from tagloom.sources.scratch import materialize, scratch_scope, write_table
-from tagloom.sources.upserts import UpsertTable, latest, summing
+from tagloom.sources.upserts import UpsertTable, appending, latest, summing
 
 
 def quarters_of(rows: DataFrame) -> list[date]:
@@ -135,7 +135,7 @@ class DictionaryStore:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         schema = "tag string, tag_id bigint, first_load date"
-        self.entries = UpsertTable(spark, folder, schema, fold=lambda rows: rows)
+        self.entries = UpsertTable(spark, folder, schema, appending())
 
     def apply(self, load_day: date, tags: DataFrame) -> None:
         """Give the load's unseen tags the next free ids, in code-point order."""

@@ -87,8 +87,10 @@ class HotKeys:
         """
         if not self:
             return rows.join(table, self.keys, how)
-        matches = materialize(table.join(self.listed, self.keys, "left_semi"))
-        if _measure(matches, F.octet_length(F.to_json(F.struct("*")))) <= BROADCAST_BYTES.of(rows):
+        matches = table.join(self.listed, self.keys, "left_semi")
+        size = F.sum(F.octet_length(F.to_json(F.struct(*table.columns))))
+        matches, (n_bytes,) = materialize_observed(matches, size)
+        if (n_bytes or 0) <= BROADCAST_BYTES.of(rows):
             return self._join_apart(rows, table, F.broadcast(matches), how)
         banded = self.spread(rows, *rows.columns)
         return banded.join(self.replicate(table), [*self.keys, "band"], how).drop("band")
@@ -176,11 +178,7 @@ def fits_broadcast(rows: DataFrame, row_bytes: Column) -> bool:
     """Measure a table against the broadcast limit. A session that forbids broadcasts is obeyed."""
     if rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return False
-    return _measure(rows, row_bytes) <= BROADCAST_BYTES.of(rows)
-
-
-def _measure(rows: DataFrame, row_bytes: Column) -> int:
-    return rows.agg(F.sum(row_bytes)).first()[0] or 0
+    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES.of(rows)
 
 
 def fan_out_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
