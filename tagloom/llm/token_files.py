@@ -10,12 +10,14 @@ before they are sorted, so the only large shuffle moves compressed ids. A shard
     has_id        u8 per document; 0 stands for a null id
     code lengths  u8 per id of the vocabulary, which determine the canonical code
     checkpoints   i64 per block: the bit where it starts in its document's payload
-    payloads      each document's codes, padded to whole bytes; before them their sizes as i64
+    sizes         i64 per document: the bytes of its payload
+    payloads      each document's codes, most significant bit first, padded to whole bytes
 
 Tasks write shards under unique names, and Spark commits the ``manifest`` table that lists them. So
 whatever a lost or repeated task leaves behind is never read.
 """
 
+import posixpath
 import struct
 import uuid
 import zlib
@@ -125,7 +127,7 @@ def read_token_files(spark: SparkSession, folder: str, packed: bool = False) ->
     def read_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         system, path = FileSystem.from_uri(shard_folder)
         for shard in (row for batch in batches for row in batch.to_pylist()):
-            with system.open_input_stream(files.join(path, shard["shard"])) as stream:
+            with system.open_input_stream(posixpath.join(path, shard["shard"])) as stream:
                 doc_ids, ids = decode_shard(stream.read())
             values = ids.to_binary() if packed else ids.to_lists()
             yield doc_ids, shard["start"] + ids.starts, ids.lengths, values
@@ -162,7 +164,7 @@ def _write_shards(coded: DataFrame, folder: str, code: HuffmanCode, shard_bytes:
         for number, shard in enumerate(_cut_into_shards(batches, shard_bytes)):
             part, n_tokens = shard["part"][0].as_py(), shard["n_tokens"].to_numpy().sum()
             name = f"{part:06d}-{number:06d}-{uuid.uuid4().hex}.huff"
-            with system.open_output_stream(files.join(path, name)) as stream:
+            with system.open_output_stream(posixpath.join(path, name)) as stream:
                 stream.write(_encode_shard(shard, code))
             yield [part], [name], [start], [n_tokens], [len(shard)]
             start += n_tokens
