@@ -53,6 +53,12 @@ def share(value: object) -> Broadcast:
     return SparkSession.active().sparkContext.broadcast(_WithCode(value))
 
 
+def _release_memory() -> None:
+    """Hand freed memory back, which an idle worker would otherwise hold while the JVM needs it."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def _cuts(sequences: Ragged, batch_bytes: int) -> Iterator[tuple[int, int]]:
     return pairwise(run_offsets(sequences.starts * sequences.values.itemsize // batch_bytes))
 
@@ -71,6 +77,8 @@ def column_function(
             columns = list(map(Ragged.from_arrow, batch if isinstance(batch, tuple) else [batch]))
             for first, end in _cuts(columns[0], batch_bytes):
                 yield shared.value(*(column.between(first, end) for column in columns))
+            del batch, columns
+        _release_memory()
 
     apply.__name__ = compute.__name__
     return F.arrow_udf(apply, returns)
@@ -85,6 +93,7 @@ def map_tasks(
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in shared.value(batches):
             yield pa.record_batch(list(columns), names=arrow_schema.names).cast(arrow_schema)
+        _release_memory()
 
     apply.__name__ = compute.__name__
     return rows.mapInArrow(apply, schema)
