@@ -49,7 +49,7 @@ class WindowNetwork:
             (width, 1),
             (2, self.side, width),
         ]
-        self.offsets = offsets_of([np.prod(shape) for shape in self.shapes])
+        self.offsets = offsets_of([np.prod(shape) for shape in self.shapes]).tolist()
 
     def initial_weights(self, seed: int) -> np.ndarray:
         """All parameters as one vector."""
@@ -83,14 +83,14 @@ class WindowNetwork:
         gradient = np.zeros_like(weights)
         d_embeddings, d_hidden_layer, d_bias, d_outputs = self._layers(gradient)
         for target, part in zip(d_embeddings, d_embedded):
-            np.add.at(target, ids, part)
+            target[:] = np.bincount(ids, part, len(target))
         d_hidden_layer[:], d_bias[:, 0] = d_shared @ context.T, d_shared.sum(axis=1)
         d_outputs[:] = errors @ hidden.transpose(0, 2, 1)
         return gradient
 
     def _layers(self, weights: np.ndarray) -> list[np.ndarray]:
-        parts = np.split(weights, self.offsets[1:-1])
-        return [part.reshape(shape) for part, shape in zip(parts, self.shapes)]
+        parts = zip(self.offsets, self.offsets[1:], self.shapes)
+        return [weights[start:end].reshape(shape) for start, end, shape in parts]
 
     def _forward(self, weights: np.ndarray, stretch: Stretch) -> tuple[np.ndarray, ...]:
         embeddings, hidden_layer, bias, outputs = self._layers(weights)
@@ -98,9 +98,10 @@ class WindowNetwork:
         ids = np.concatenate([stretch.inputs, self.n_inputs + rows])
         embedded = embeddings.take(ids, axis=1)
         context = np.concatenate([embedded[:, shift : shift + n] for shift in self.shifts])
-        shared = hidden_layer @ context + bias
-        hidden = np.maximum([shared, shared + embedded[:, -n:]], 0)
-        logits = outputs @ hidden
+        hidden = np.empty((2, self.width, n), weights.dtype)
+        np.add(hidden_layer @ context, bias, out=hidden[0])
+        np.add(hidden[0], embedded[:, -n:], out=hidden[1])
+        logits = outputs @ np.maximum(hidden, 0, out=hidden)
         logits[0] += self.row_priors
         logits[1] += self.column_priors.take(rows, axis=1)
         logits -= logits.max(axis=1, keepdims=True)
