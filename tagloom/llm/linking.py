@@ -10,8 +10,13 @@ from pyspark.sql import functions as F
 
 from tagloom.llm.ragged import Ragged, run_offsets
 from tagloom.llm.tasks import Columns, map_tasks
-from tagloom.operators.skew import HotKeys
-from tagloom.sources.scratch import LatestTable, keeps_only_result, materialize
+from tagloom.operators.skew import HotKeys, store_groups
+from tagloom.sources.scratch import (
+    LatestTable,
+    keeps_only_result,
+    materialize,
+    materialize_observed,
+)
 from tagloom.tuning import TILE_ROWS
 
 # Takes the payloads of a tile and tells for every two of them whether they are linked.
@@ -20,6 +25,9 @@ Relation = Callable[[Ragged], np.ndarray]
 # How many members of a large group are shown to all of its chunks.
 _PIVOTS = 16
 
+_MEMBER = ["group", "node", "weight", "in_crowd"]
+_LINKS = "group bigint, node bigint, weight bigint, in_crowd boolean, root bigint"
+
 
 @keeps_only_result
 def components_within_groups(
@@ -36,20 +44,18 @@ def components_within_groups(
     tested against all others, in tiles, so no link that could join two components is skipped.
     """
     totals = members.groupBy("group").agg(*_totals())
-    groups = materialize(totals.where(F.col("n_rows") > 1))
+    groups, hot_groups = store_groups(totals.where(F.col("n_rows") > 1), ["group"])
     n_chunks = _count_chunks(F.col("n_rows"), F.col("load"), TILE_ROWS.of(members))
-    members = HotKeys.from_counts(groups, ["group"]).lookup(members, groups)
-    members = materialize(members.withColumn("n_chunks", n_chunks))
+    members = hot_groups.lookup(members, groups).withColumn("in_crowd", n_chunks > 1)
 
-    n_pivots = F.least(F.lit(_PIVOTS), F.col("n_rows") / F.col("n_chunks"))
+    n_pivots = F.least(F.lit(_PIVOTS), F.col("n_rows") / n_chunks)
     is_pivot = F.pmod(F.xxhash64("node"), "n_rows") < n_pivots
-    every_chunk = F.sequence(F.lit(0), F.col("n_chunks") - 1)
-    tiles = F.when(is_pivot, every_chunk).otherwise(F.array(_chunk(F.col("n_chunks"))))
-    links = materialize(_link_tiles(members, payloads, tiles, is_pivot, linked))
-
-    crowded = members.where(F.col("n_chunks") > 1).select("group", "node", "weight")
-    if not crowded.isEmpty():
-        links = links.union(materialize(_link_strays(crowded, links, payloads, linked)))
+    every_chunk = F.sequence(F.lit(0), n_chunks - 1)
+    tiles = F.when(is_pivot, every_chunk).otherwise(F.array(_chunk(n_chunks)))
+    links = _link_tiles(members, payloads, tiles, is_pivot & F.col("in_crowd"), linked)
+    links, (n_in_crowds,) = materialize_observed(links, F.count_if("in_crowd"))
+    if n_in_crowds:
+        links = links.union(_link_strays(links.where("in_crowd"), payloads, linked))
     return connected_components(links.select("node", "root"))
 
 
@@ -65,18 +71,14 @@ def _chunk(n_chunks: Column) -> Column:
     return F.pmod(F.xxhash64("group", "node"), n_chunks)
 
 
-def _link_strays(
-    members: DataFrame, links: DataFrame, payloads: DataFrame, linked: Relation
-) -> DataFrame:
+def _link_strays(links: DataFrame, payloads: DataFrame, linked: Relation) -> DataFrame:
     """Test the members that ``links`` leave outside their group's main component against all."""
-    roots = links.groupBy("group", "node").agg(F.min("root").alias("root"))
-    members = materialize(members.join(roots, ["group", "node"]))
+    members = materialize(links.groupBy(*_MEMBER).agg(F.min("root").alias("root")))
     parts = members.groupBy("group", "root").agg(*_totals())
     main = F.max(F.struct("load", "n_rows", "root")).alias("main")
     sums = [F.sum(name).alias(name) for name in ("n_rows", "load")]
-    groups = parts.groupBy("group").agg(main, *sums)
-    groups = materialize(groups.where(F.col("n_rows") > F.col("main.n_rows")))
-    members = materialize(HotKeys.from_counts(groups, ["group"]).lookup(members, groups))
+    groups = parts.groupBy("group").agg(main, *sums).where("n_rows > main.n_rows")
+    groups, hot_groups = store_groups(groups, ["group"])
 
     # The chunks of strays come first. A tile is a pair of chunks of which one or both hold strays.
     n_rows, load, tile_rows = F.col("main.n_rows"), F.col("main.load"), TILE_ROWS.of(members)
@@ -86,14 +88,13 @@ def _link_strays(
     own = F.when(is_stray, _chunk(n_stray)).otherwise(n_stray + _chunk(n_main))
     others = F.sequence(F.lit(0), n_stray + F.when(is_stray, n_main).otherwise(0) - 1)
     tiles = F.transform(others, lambda other: F.least(own, other) * 2**32 + F.greatest(own, other))
-    links = _link_tiles(members, payloads, tiles, ~is_stray, linked)
-    return links.where(F.col("node") != F.col("root"))
+    return _link_tiles(hot_groups.lookup(members, groups), payloads, tiles, ~is_stray, linked)
 
 
 def _link_tiles(
     members: DataFrame, payloads: DataFrame, tiles: Column, leads: Column, linked: Relation
 ) -> DataFrame:
-    """``group, node, root`` for each member of each of its ``tiles``; roots are leading members."""
+    """Each member once for each of its ``tiles``, with its ``root`` there: a leader if it can."""
 
     def link_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch, offsets in _whole_tiles(batches):
@@ -102,15 +103,15 @@ def _link_tiles(
                 first + _first_reachable(linked(loaded.between(first, end)))
                 for first, end in pairwise(offsets)
             ]
-            yield batch["group"], batch["node"], batch["node"].take(np.concatenate(roots))
+            yield *batch.select(_MEMBER).columns, batch["node"].take(np.concatenate(roots))
 
     tiled = (
         members.join(payloads, "node")
-        .select("group", F.explode(tiles).alias("tile"), leads.alias("leads"), "node", "payload")
+        .select(*_MEMBER, F.explode(tiles).alias("tile"), leads.alias("leads"), "payload")
         .repartition("group", "tile")
         .sortWithinPartitions("group", "tile", F.desc("leads"), "node")
     )
-    return map_tasks(tiled, link_tiles, "group bigint, node bigint, root bigint")
+    return map_tasks(tiled, link_tiles, _LINKS)
 
 
 def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[int]]]:
@@ -152,8 +153,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = edge_passes.store(edges.where(node != parent).select(*downward).distinct())
         ends = edges.union(edges.select(parent, parent))
         summary = F.min(parent).alias("lowest"), F.count("*").alias("n_rows")
-        nodes = node_passes.store(ends.groupBy(node).agg(*summary))
-        if nodes.where((F.col("lowest") < node) & (F.col("n_rows") > 1)).isEmpty():
+        inner = F.count_if((F.col("lowest") < node) & (F.col("n_rows") > 1))
+        nodes = ends.groupBy(node).agg(*summary)
+        nodes, (n_inner,) = materialize_observed(nodes, inner, store=node_passes.store)
+        if not n_inner:
             return nodes.select(node, F.col("lowest").alias("component"))
 
         parents = nodes.toDF("parent", "grandparent", "n_rows")

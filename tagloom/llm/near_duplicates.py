@@ -24,7 +24,7 @@ from tagloom.llm.linking import components_within_groups
 from tagloom.llm.minhash import MinHasher, intersection_sizes, shingle_sets
 from tagloom.llm.ragged import Ragged, offsets_of
 from tagloom.llm.tasks import column_function, document_key, record, text_column
-from tagloom.operators.skew import HotKeys
+from tagloom.operators.skew import store_groups
 from tagloom.sources.scratch import keeps_only_result, materialize
 
 # A full set weighs as much in a tile as this many signatures, and one more per so many shingles.
@@ -56,12 +56,13 @@ def near_duplicate_groups(
     linked = materialize(nodes.join(_confirmed_components(sets, threshold), "node"))
 
     summary = _first_key().alias("head"), F.count("*").alias("n_rows")
-    heads = materialize(linked.groupBy("component").agg(*summary))
-    linked = HotKeys.from_counts(heads, ["component"]).lookup(linked.drop("n_rows"), heads)
+    heads, large_components = store_groups(linked.groupBy("component").agg(*summary), ["component"])
+    linked = large_components.lookup(linked.drop("n_rows"), heads)
     nodes = nodes.join(linked.select("node", "head"), "node", "left")
-    nodes = materialize(nodes.select("fingerprint", "n_rows", F.nvl("head", "key").alias("head")))
-    rows = sketches.select("key", "n_shingles", "fingerprint")
-    rows = HotKeys.from_counts(nodes, ["fingerprint"]).lookup(rows, nodes, "left")
+    nodes = nodes.where(F.isnotnull("head") | (F.col("n_rows") > 1))
+    nodes = nodes.select("fingerprint", "n_rows", F.nvl("head", "key").alias("head"))
+    nodes, common_sets = store_groups(nodes, ["fingerprint"])
+    rows = common_sets.lookup(sketches.select("key", "n_shingles", "fingerprint"), nodes, "left")
     head = F.nvl("head", "key")
     return rows.select(
         "key.doc_id", "n_shingles", head.doc_id.alias("component_id"), "key", head.alias("head")
