@@ -1,6 +1,7 @@
 """Connected components of a relation that is tested within groups, without listing its pairs."""
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -22,16 +23,22 @@ from tagloom.tuning import TILE_ROWS
 # Takes the payloads of a tile and tells for every two of them whether they are linked.
 Relation = Callable[[Ragged], np.ndarray]
 
+# Takes ``node, root`` for the members of some groups, with one root per group, and gives edges.
+Settlement = Callable[[DataFrame], DataFrame]
+
 # How many members of a large group are shown to all of its chunks.
 _PIVOTS = 16
 
+# A group is loose if the members outside its main component fill more than this many chunks.
+_STRAY_CHUNKS = 4
+
 _MEMBER = ["group", "node", "weight", "in_crowd"]
 _LINKS = "group bigint, node bigint, weight bigint, in_crowd boolean, root bigint"
 
 
 @keeps_only_result
 def components_within_groups(
-    members: DataFrame, payloads: DataFrame, linked: Relation
+    members: DataFrame, payloads: DataFrame, linked: Relation, settle: Settlement | None = None
 ) -> DataFrame:
     """``node, component`` for each node with a link; a component is named by its smallest node.
 
@@ -39,9 +46,13 @@ def components_within_groups(
     ``group, node, weight`` and ``payloads`` has ``node, payload``.
 
     A tile, whose weights add up to about ``TILE_ROWS``, yields one edge per member at most. A
-    heavier group is cut into chunks that all get the same few pivots. If its members are alike,
-    that one pass connects them. Those that it leaves outside the group's main component are then
-    tested against all others, in tiles, so no link that could join two components is skipped.
+    heavier group is cut into chunks that all get the same few pivots, among them the node that the
+    group is named by, if any. If its members are alike, that one pass connects them. Those that it
+    leaves outside the group's main component are then tested against all others, in tiles, so no
+    link that could join two components is skipped.
+
+    That would be quadratic in a loose group, which has many such strays. If ``settle`` is given, it
+    supplies the edges of loose groups instead, and the work here is linear.
     """
     totals = members.groupBy("group").agg(*_totals())
     groups, hot_groups = store_groups(totals.where(F.col("n_rows") > 1), ["group"])
@@ -49,14 +60,15 @@ def components_within_groups(
     members = hot_groups.lookup(members, groups).withColumn("in_crowd", n_chunks > 1)
 
     n_pivots = F.least(F.lit(_PIVOTS), F.col("n_rows") / n_chunks)
-    is_pivot = F.pmod(F.xxhash64("node"), "n_rows") < n_pivots
+    is_pivot = (F.pmod(F.xxhash64("node"), "n_rows") < n_pivots) | (F.col("node") == F.col("group"))
     every_chunk = F.sequence(F.lit(0), n_chunks - 1)
     tiles = F.when(is_pivot, every_chunk).otherwise(F.array(_chunk(n_chunks)))
     links = _link_tiles(members, payloads, tiles, is_pivot & F.col("in_crowd"), linked)
     links, (n_in_crowds,) = materialize_observed(links, F.count_if("in_crowd"))
+    edges = [links.select("node", "root")]
     if n_in_crowds:
-        links = links.union(_link_strays(links.where("in_crowd"), payloads, linked))
-    return connected_components(links.select("node", "root"))
+        edges += _stray_edges(links.where("in_crowd"), payloads, linked, settle)
+    return connected_components(reduce(DataFrame.union, edges))
 
 
 def _totals() -> list[Column]:
@@ -71,24 +83,39 @@ def _chunk(n_chunks: Column) -> Column:
     return F.pmod(F.xxhash64("group", "node"), n_chunks)
 
 
-def _link_strays(links: DataFrame, payloads: DataFrame, linked: Relation) -> DataFrame:
-    """Test the members that ``links`` leave outside their group's main component against all."""
+def _stray_edges(
+    links: DataFrame, payloads: DataFrame, linked: Relation, settle: Settlement | None
+) -> Iterator[DataFrame]:
+    """Tables of edges for the members that ``links`` leave outside their group's main component."""
     members = materialize(links.groupBy(*_MEMBER).agg(F.min("root").alias("root")))
     parts = members.groupBy("group", "root").agg(*_totals())
     main = F.max(F.struct("load", "n_rows", "root")).alias("main")
     sums = [F.sum(name).alias(name) for name in ("n_rows", "load")]
     groups = parts.groupBy("group").agg(main, *sums).where("n_rows > main.n_rows")
-    groups, hot_groups = store_groups(groups, ["group"])
 
-    # The chunks of strays come first. A tile is a pair of chunks of which one or both hold strays.
     n_rows, load, tile_rows = F.col("main.n_rows"), F.col("main.load"), TILE_ROWS.of(members)
     n_main = _count_chunks(n_rows, load, tile_rows)
     n_stray = _count_chunks(F.col("n_rows") - n_rows, F.col("load") - load, tile_rows)
-    is_stray = F.col("root") != F.col("main.root")
+    is_loose = n_stray > _STRAY_CHUNKS if settle else F.lit(False)
+    tallies = F.count("*"), F.count_if(is_loose)
+    groups, (n_groups, n_loose) = materialize_observed(groups, *tallies)
+    if not n_groups:
+        return
+    members = HotKeys.from_counts(groups, ["group"]).lookup(members, groups)
+    if n_loose:
+        yield settle(members.where(is_loose).select("node", "main.root"))
+    if n_loose < n_groups:
+        is_stray = F.col("root") != F.col("main.root")
+        tiles = _stray_tiles(is_stray, n_stray, n_main)
+        tested = _link_tiles(members.where(~is_loose), payloads, tiles, ~is_stray, linked)
+        yield tested.select("node", "root")
+
+
+def _stray_tiles(is_stray: Column, n_stray: Column, n_main: Column) -> Column:
+    """The chunks of strays come first. A tile is two chunks of which one or both hold strays."""
     own = F.when(is_stray, _chunk(n_stray)).otherwise(n_stray + _chunk(n_main))
     others = F.sequence(F.lit(0), n_stray + F.when(is_stray, n_main).otherwise(0) - 1)
-    tiles = F.transform(others, lambda other: F.least(own, other) * 2**32 + F.greatest(own, other))
-    return _link_tiles(hot_groups.lookup(members, groups), payloads, tiles, ~is_stray, linked)
+    return F.transform(others, lambda other: F.least(own, other) * 2**32 + F.greatest(own, other))
 
 
 def _link_tiles(

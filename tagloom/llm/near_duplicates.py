@@ -9,7 +9,9 @@ linked if the Jaccard similarity of their sets reaches the threshold.
    signatures differ estimates their similarity, and those that might be linked form clusters.
 3. Only the members of clusters are shingled again, and their links confirmed on the full sets.
 
-Neither step lists pairs; see ``components_within_groups``.
+Neither step lists pairs; see ``components_within_groups``. Pages that share a template fill the
+same bands without being linked. Such a bucket becomes one cluster untested, and is taken apart by
+its members' rarest shingles before their links are confirmed.
 """
 
 from fractions import Fraction
@@ -23,6 +25,7 @@ from pyspark.sql import functions as F
 from tagloom.llm.linking import components_within_groups
 from tagloom.llm.minhash import MinHasher, intersection_sizes, shingle_sets
 from tagloom.llm.ragged import Ragged, offsets_of
+from tagloom.llm.rare_shingles import group_by_rare_shingles
 from tagloom.llm.tasks import column_function, document_key, record, text_column
 from tagloom.operators.skew import store_groups
 from tagloom.sources.scratch import keeps_only_result, materialize
@@ -118,7 +121,7 @@ def _likely_clusters(nodes: DataFrame, hasher: MinHasher) -> DataFrame:
 
     buckets = nodes.select(F.explode("bands").alias("group"), "node", F.lit(1).alias("weight"))
     signatures = nodes.select("node", F.col("signature").alias("payload"))
-    return components_within_groups(buckets, signatures, may_be_similar)
+    return components_within_groups(buckets, signatures, may_be_similar, lambda stars: stars)
 
 
 def _full_sets(texts: DataFrame, clustered: DataFrame, shingle_words: int) -> DataFrame:
@@ -143,4 +146,11 @@ def _confirmed_components(sets: DataFrame, threshold: float) -> DataFrame:
 
     weight = _SET_WEIGHT + F.floor(F.octet_length("payload") / (8 * _SHINGLES_PER_WEIGHT))
     members = sets.select("group", "node", weight.alias("weight"))
-    return components_within_groups(members, sets.select("node", "payload"), are_similar)
+    payloads = sets.select("node", "payload")
+
+    def take_apart(loose: DataFrame) -> DataFrame:
+        groups = group_by_rare_shingles(payloads.join(loose, "node", "left_semi"), share)
+        regrouped = members.drop("group").join(groups, "node")
+        return components_within_groups(regrouped, payloads, are_similar)
+
+    return components_within_groups(members, payloads, are_similar, take_apart)
