@@ -2,13 +2,14 @@
 
 Each task builds a suffix array for one shard of documents after another and binary-searches every
 suffix of every benchmark item in it. That gives the longest verbatim match of each suffix, and for
-matches of a whole window all their locations. The corpus is never shuffled.
+matches of a whole window all their locations.
 
 Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z lowered. A word that the
 benchmark lacks can be part of no match, so it ends a suffix like the end of a document does.
 
 The benchmark, a table of ``item_id, text``, is broadcast in blocks of measured size, and the corpus
-is read once per block.
+is read once per block. With one block nothing is shuffled. Of any further ones only the hits are
+stored, and joined to the documents once at the end.
 """
 
 from collections.abc import Iterator
@@ -23,12 +24,13 @@ from pyspark.sql import functions as F
 
 from tagloom.llm.ragged import Ragged, covered, offsets_of, ranges, run_offsets
 from tagloom.llm.suffix_array import STOP, Patterns, SuffixArray
-from tagloom.llm.tasks import Columns, column_function, map_texts, record, text_column
+from tagloom.llm.tasks import Columns, column_function, document_key, map_texts, record, text_column
 from tagloom.llm.words import ASCII_NON_ALPHANUMERICS, Words, split_words
 from tagloom.operators.ranking import first_per_group
 from tagloom.sources.scratch import LatestTable, materialize
 
 _OVERLAP = "n_words bigint, hit_words array<int>, item_ids array<string>"
+_HIT_LISTS = ("hit_words", "item_ids")
 _MATCH = "item_id string, n_words bigint, doc_id bigint, doc_start bigint, item_start bigint"
 
 
@@ -137,20 +139,34 @@ def _blocks(benchmark: DataFrame, search: Search) -> Iterator[_Block]:
 
 
 def _with_overlap(rows: DataFrame, text: Column, benchmark: DataFrame, search: Search) -> DataFrame:
-    """Add the struct ``overlap``. Between blocks the rows are stored with what was found so far."""
-    passes = LatestTable(rows.sparkSession)
-    for number, block in enumerate(_blocks(benchmark, search)):
-        # Marked as not repeatable, so that a filter on the result does not search a second time.
-        find = column_function(block.overlap, _OVERLAP, search.shard_bytes).asNondeterministic()
-        if not number:
-            rows = rows.withColumn("overlap", find(text))
-            continue
-        merged = F.col("more")
-        for field in ("hit_words", "item_ids"):
-            merged = merged.withField(field, F.array_union(f"overlap.{field}", f"more.{field}"))
-        rows = passes.store(rows).withColumn("more", find(text))
-        rows = rows.withColumn("overlap", merged).drop("more")
-    return rows
+    """Add the struct ``overlap`` to rows that have a ``document_key``."""
+    # Marked as not repeatable, so that a filter on the result does not search a second time.
+    searches = (
+        column_function(block.overlap, _OVERLAP, search.shard_bytes).asNondeterministic()(text)
+        for block in _blocks(benchmark, search)
+    )
+    searched = rows.withColumn("overlap", next(searches))
+    further_hits = _stored_hits(rows, searches)
+    if further_hits is None:
+        return searched
+    overlap = F.col("overlap")
+    for field in _HIT_LISTS:
+        own = F.col(f"overlap.{field}")
+        overlap = overlap.withField(field, F.coalesce(F.array_union(own, field), own))
+    return searched.join(further_hits, "key", "left").withColumn("overlap", overlap)
+
+
+def _stored_hits(rows: DataFrame, searches: Iterator[Column]) -> DataFrame | None:
+    """One row ``key, hit_words, item_ids`` for each document in which any search finds a window."""
+    passes, hits = LatestTable(rows.sparkSession), None
+    united = [F.array_distinct(F.flatten(F.collect_list(name))).alias(name) for name in _HIT_LISTS]
+    for overlap in searches:
+        found = rows.select("key", overlap.alias("overlap")).select("key", "overlap.*")
+        found = found.where(F.size("hit_words") > 0).select("key", *_HIT_LISTS).distinct()
+        if hits is not None:
+            found = hits.union(found).groupBy("key").agg(*united)
+        hits = passes.store(found)
+    return hits
 
 
 def _is_contaminated(min_percent: float) -> Column:
@@ -168,8 +184,8 @@ def find_contamination(
     not listed. A document is contaminated if some words are hit, and at least ``min_percent`` of
     them. Null and empty texts, in either table, have no words and match nothing.
     """
-    rows = _with_overlap(docs.select("doc_id", text_column()), F.col("text"), benchmark, search)
-    return rows.select(
+    rows = docs.select("doc_id", document_key(), text_column())
+    return _with_overlap(rows, F.col("text"), benchmark, search).select(
         "doc_id",
         "overlap.n_words",
         F.sort_array("overlap.hit_words").alias("hit_words"),
@@ -182,8 +198,8 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, min_percent: float = 5, search: Search = Search()
 ) -> DataFrame:
     """The rows, unchanged, that ``find_contamination`` does not call contaminated."""
-    rows, text = docs.select(F.struct("*").alias("row")), F.col("row.text").cast("string")
-    rows = _with_overlap(rows, text, benchmark, search)
+    rows = docs.select(document_key(), F.struct("*").alias("row"))
+    rows = _with_overlap(rows, F.col("row.text").cast("string"), benchmark, search)
     return rows.where(~_is_contaminated(min_percent)).select("row.*")
 
 

@@ -13,6 +13,7 @@ from tagloom.llm.decontamination import (
     longest_matches,
 )
 from tagloom.llm.suffix_array import Patterns, SuffixArray
+from tagloom.sources.scratch import LatestTable
 from tests.llm.corpora import documents, odd_documents, prose
 from tests.support import assert_same_rows, frame, records
 
@@ -72,6 +73,24 @@ def test_dense_overlaps_equal_brute_force_in_any_blocks_and_shards(spark, search
     assert_same_rows(found, brute_force(rows, items, 5))
 
 
+def test_only_hits_are_stored_between_blocks(spark, monkeypatch):
+    items, stored, store = [(n, prose(500 + n, 13)) for n in range(8)], [], LatestTable.store
+
+    def recording(self, rows):
+        table = store(self, rows)
+        stored.append((table.columns, table.count()))
+        return table
+
+    clean = [(n, prose(n, 100)) for n in range(50)] + [(None, None)]
+    leaking = [(1, " ".join(text for _, text in items))] * 2 + [(None, text) for _, text in items]
+    docs, benchmark = documents(spark, clean + leaking), frame(spark, items, BENCHMARK)
+    monkeypatch.setattr(LatestTable, "store", recording)
+    kept = drop_contaminated(docs, benchmark, search=Search(block_bytes=250))
+    assert_same_rows(records(kept), records(documents(spark, clean)))
+    assert [columns for columns, _ in stored] == [["key", "hit_words", "item_ids"]] * 2
+    assert all(n_rows < len(leaking) for _, n_rows in stored)
+
+
 def test_odd_rows_in_both_tables(spark):
     rows, tail = odd_documents(), " ".join(prose(0, 150_000).split()[-20:])
     items = [(1, None), (2, ""), (3, "..."), (9, "TRAILING, spaces"), (10, "spaces"), (11, tail)]
