@@ -6,6 +6,9 @@ is the product over its words. Words are the pre-tokens that have letters, with
 
 The probabilities are learned by expectation maximisation. The corpus is read once, to count each
 language's words; the iterations run on those counts. Prediction shuffles nothing.
+
+Some learned language is always the likeliest, also for a text in none of them. So one more model
+stands for all other languages. It favours the pieces that the learned ones hardly ever use.
 """
 
 from collections.abc import Iterator
@@ -38,13 +41,19 @@ UNDETERMINED = "und"
 # A longer run of letters is read as several words, which bounds the steps of the forward algorithm.
 MAX_WORD_BYTES = 256
 
+# The prior probability that a text is in none of the learned languages.
+_OTHER_PRIOR = 0.01
+
 # Bytes of words in one lattice, times the models that are run on it.
 _LATTICE_CELLS = 2**18
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Log-probabilities of each language, and of each piece (row) in each language (column)."""
+    """Log-probabilities of each language, and of each piece (row) in each language (column).
+
+    ``log_probabilities`` has one more column, the last, for all other languages together.
+    """
 
     languages: list[str]
     log_priors: np.ndarray
@@ -91,16 +100,16 @@ def fit_language_model(
         counted = pairs.group_by(pairs.column_names, use_threads=False)
         return [column.combine_chunks() for column in counted.aggregate([([], "count_all")])]
 
-    log_probabilities = np.full((trie.n_pieces, len(languages)), -np.log(trie.n_pieces), np.float32)
+    expected = np.ones((trie.n_pieces, len(languages)))
     if languages:
         with scratch_scope(docs.sparkSession):
             partial = map_texts(labelled, count_words, "word binary, language int, n bigint")
             counts = materialize(partial.groupBy("word", "language").agg(F.sum("n").alias("n")))
             for _ in range(iterations):
-                expected = _expected_piece_counts(counts, trie, log_probabilities)
-                log_probabilities = _smoothed(expected, smoothing)
+                learned = _smoothed(expected, smoothing)[:, :-1].copy()
+                expected = _expected_piece_counts(counts, trie, learned)
     log_priors = np.log(n_documents / n_documents.sum())
-    return LanguageModel(languages, log_priors, log_probabilities, trie)
+    return LanguageModel(languages, log_priors, _smoothed(expected, smoothing), trie)
 
 
 def _expected_piece_counts(counts: DataFrame, trie: PieceTrie, model: np.ndarray) -> np.ndarray:
@@ -117,9 +126,14 @@ def _expected_piece_counts(counts: DataFrame, trie: PieceTrie, model: np.ndarray
 
 
 def _smoothed(expected: np.ndarray, smoothing: float) -> np.ndarray:
-    """A piece that no language has seen gets the same probability in all, so it tells nothing."""
-    own = expected / np.maximum(expected.sum(axis=0), 1)
-    common = (own.mean(axis=1, keepdims=True) + 1 / len(own)) / 2
+    """A column per language, and one for all others.
+
+    A piece that no language has seen gets the same probability in all, so it tells none apart.
+    """
+    own, even = expected / np.maximum(expected.sum(axis=0), 1), 1 / len(expected)
+    common = (own.sum(axis=1, keepdims=True) / max(own.shape[1], 1) + even) / 2
+    is_unused = own.max(axis=1, initial=0) < smoothing * even / 2
+    own = np.column_stack([own, is_unused / max(is_unused.sum(), 1)])
     return np.log((1 - smoothing) * own + smoothing * common).astype(np.float32)
 
 
@@ -130,45 +144,51 @@ class _Identifier:
     def identify(self, texts: Ragged) -> pa.Array:
         words, offsets = _words(self.splitter, texts)
         n_words, n_languages = np.diff(offsets), len(self.model.languages)
-        best, score = np.full(len(texts), n_languages), np.zeros(len(texts))
+        best, (score, known) = np.full(len(texts), n_languages), np.zeros((2, len(texts)))
         if n_languages:
             scores, which = self.memo.lookup(words)
-            by_language = scores.flatten().to_numpy().reshape(-1, n_languages).T
-            sums = [Ragged(own.astype(float)[which], offsets).sums() for own in by_language]
-            joint = (np.column_stack(sums) + self.model.log_priors)[n_words > 0]
-            best[n_words > 0] = joint.argmax(axis=1)
-            score[n_words > 0] = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
+            by_model = scores.flatten().to_numpy().reshape(-1, n_languages + 1).T
+            *sums, other = [Ragged(own.astype(float)[which], offsets).sums() for own in by_model]
+            worded = n_words > 0
+            joint = (np.column_stack(sums) + self.model.log_priors)[worded]
+            best[worded] = joint.argmax(axis=1)
+            score[worded] = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
+            evidence = other[worded] - np.logaddexp.reduce(joint, axis=1)
+            log_odds = evidence + np.log(_OTHER_PRIOR / (1 - _OTHER_PRIOR))
+            known[worded] = np.exp(-np.logaddexp(0, log_odds))
         names = pa.array([*self.model.languages, UNDETERMINED])
-        return record(lang_pred=names.take(best), score=score, n_words=n_words)
+        return record(lang_pred=names.take(best), score=score, n_words=n_words, known=known)
 
     def _score_words(self, words: pa.Array) -> pa.Array:
-        model, n_languages = self.model, len(self.model.languages)
-        batches = text_batches([pa.record_batch({"word": words})], _LATTICE_CELLS // n_languages)
+        model, n_models = self.model, self.model.log_probabilities.shape[1]
+        batches = text_batches([pa.record_batch({"word": words})], _LATTICE_CELLS // n_models)
         scores = [model.trie.lattice(w).log_marginals(model.log_probabilities) for (w,) in batches]
         flat = np.concatenate([model.log_probabilities[:0], *scores]).ravel()
-        return pa.FixedSizeListArray.from_arrays(flat, n_languages)
+        return pa.FixedSizeListArray.from_arrays(flat, n_models)
 
 
 def language_of(text: Column, model: LanguageModel) -> Column:
-    """A struct of ``lang_pred``, its posterior probability ``score``, and ``n_words``.
+    """A struct of ``lang_pred, score, n_words, known``.
 
-    A text without letters, and any text under a model without languages, is ``und`` with score 0.
-    Of equally likely languages the first by name wins.
+    ``known`` is the probability that the text is in any learned language, and ``score`` that of
+    ``lang_pred`` if it is. A text without letters, and any text under a model without languages, is
+    ``und`` with both at 0. Of equally likely languages the first by name wins.
     """
-    fields = "lang_pred string, score double, n_words bigint"
+    fields = "lang_pred string, score double, n_words bigint, known double"
     return column_function(_Identifier(model).identify, fields)(text)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``doc_id`` and the fields of ``language_of`` for every row."""
+    """``doc_id, lang_pred, score, n_words`` for every row, as ``language_of`` gives them."""
     found = language_of(text_column(), model).alias("found")
-    return docs.select("doc_id", found).select("doc_id", "found.*")
+    return docs.select("doc_id", found).select("doc_id", "found.*").drop("known")
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The rows, unchanged, that have letters and whose language is at least this certain.
+def keep_identified(docs: DataFrame, model: LanguageModel, min_known: float = 0.5) -> DataFrame:
+    """The rows, unchanged, that have letters and are this likely to be in a learned language.
 
-    A model without languages cannot doubt any text, and rejects only those without letters.
+    A text that suits several of them equally well stays. A model without languages cannot doubt any
+    text, and rejects only those without letters.
     """
     found = language_of(text_column(), model)
-    return docs.where((found.n_words > 0) & (found.score >= (min_score if model.languages else 0)))
+    return docs.where((found.n_words > 0) & (found.known >= (min_known if model.languages else 0)))

@@ -81,6 +81,20 @@ def test_the_filter_keeps_known_languages_unchanged(spark, model):
     assert records(keep_identified(docs, model)) == records(docs.where("doc_id = 1"))
 
 
+def test_the_filter_rejects_other_languages_also_if_only_one_is_learned(spark, ranks_file):
+    rows = [(n, speak("ka", n), "ka") for n in range(20)]
+    model = fit_language_model(documents(spark, rows, LABELLED), ranks_file, iterations=1)
+    foreign = [(1, speak("ru", 1, 300)), (2, speak("th", 2)), (3, "xq zzj qwv pfft")]
+    docs = documents(spark, [*foreign, (4, speak("ka", 40)), (5, f"{speak('ka', 50)} Москва")])
+    assert {row["score"] for row in records(identify_languages(docs, model))} == {1.0}
+    assert_same_rows(keep_identified(docs, model).select("doc_id"), [(4,), (5,)])
+
+
+def test_the_filter_keeps_a_text_that_suits_several_languages(spark, ranks_file):
+    docs = documents(spark, [(1, "same words", lang) for lang in ("aa", "bb", "cc")], LABELLED)
+    assert keep_identified(docs, fit_language_model(docs, ranks_file, iterations=1)).count() == 3
+
+
 def test_without_labels_nothing_is_identified_or_doubted(spark, ranks_file):
     docs = documents(spark, [(1, "words", None), (2, "123", None)], LABELLED)
     model = fit_language_model(docs, ranks_file)
