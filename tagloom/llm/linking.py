@@ -1,6 +1,7 @@
 """Connected components of a relation that is tested within groups, without listing its pairs."""
 
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 from functools import reduce
 from itertools import pairwise
 
@@ -23,22 +24,27 @@ from tagloom.tuning import TILE_ROWS
 # Takes the payloads of a tile and tells for every two of them whether they are linked.
 Relation = Callable[[Ragged], np.ndarray]
 
-# Takes ``node, root`` for the members of some groups, with one root per group, and gives edges.
-Settlement = Callable[[DataFrame], DataFrame]
-
 # How many members of a large group are shown to all of its chunks.
 _PIVOTS = 16
 
-# A group is loose if the members outside its main component fill more than this many chunks.
-_STRAY_CHUNKS = 4
-
 _MEMBER = ["group", "node", "weight", "in_crowd"]
 _LINKS = "group bigint, node bigint, weight bigint, in_crowd boolean, root bigint"
 
 
+@dataclass(frozen=True)
+class LooseGroups:
+    """What to do with groups whose members outside the main component fill over ``stray_chunks``.
+
+    ``settle`` takes ``node, root`` for all their members, with one root per group, and gives edges.
+    """
+
+    stray_chunks: int
+    settle: Callable[[DataFrame], DataFrame]
+
+
 @keeps_only_result
 def components_within_groups(
-    members: DataFrame, payloads: DataFrame, linked: Relation, settle: Settlement | None = None
+    members: DataFrame, payloads: DataFrame, linked: Relation, loose: LooseGroups | None = None
 ) -> DataFrame:
     """``node, component`` for each node with a link; a component is named by its smallest node.
 
@@ -51,8 +57,8 @@ def components_within_groups(
     leaves outside the group's main component are then tested against all others, in tiles, so no
     link that could join two components is skipped.
 
-    That would be quadratic in a loose group, which has many such strays. If ``settle`` is given, it
-    supplies the edges of loose groups instead, and the work here is linear.
+    That would be quadratic in a group with many such strays. If ``loose`` is given, it supplies the
+    edges of those groups instead, and the work here is linear.
     """
     totals = members.groupBy("group").agg(*_totals())
     groups, hot_groups = store_groups(totals.where(F.col("n_rows") > 1), ["group"])
@@ -67,7 +73,7 @@ def components_within_groups(
     links, (n_in_crowds,) = materialize_observed(links, F.count_if("in_crowd"))
     edges = [links.select("node", "root")]
     if n_in_crowds:
-        edges += _stray_edges(links.where("in_crowd"), payloads, linked, settle)
+        edges += _stray_edges(links.where("in_crowd"), payloads, linked, loose)
     return connected_components(reduce(DataFrame.union, edges))
 
 
@@ -84,7 +90,7 @@ def _chunk(n_chunks: Column) -> Column:
 
 
 def _stray_edges(
-    links: DataFrame, payloads: DataFrame, linked: Relation, settle: Settlement | None
+    links: DataFrame, payloads: DataFrame, linked: Relation, loose: LooseGroups | None
 ) -> Iterator[DataFrame]:
     """Tables of edges for the members that ``links`` leave outside their group's main component."""
     members = materialize(links.groupBy(*_MEMBER).agg(F.min("root").alias("root")))
@@ -96,14 +102,14 @@ def _stray_edges(
     n_rows, load, tile_rows = F.col("main.n_rows"), F.col("main.load"), TILE_ROWS.of(members)
     n_main = _count_chunks(n_rows, load, tile_rows)
     n_stray = _count_chunks(F.col("n_rows") - n_rows, F.col("load") - load, tile_rows)
-    is_loose = n_stray > _STRAY_CHUNKS if settle else F.lit(False)
+    is_loose = n_stray > loose.stray_chunks if loose else F.lit(False)
     tallies = F.count("*"), F.count_if(is_loose)
     groups, (n_groups, n_loose) = materialize_observed(groups, *tallies)
     if not n_groups:
         return
     members = HotKeys.from_counts(groups, ["group"]).lookup(members, groups)
     if n_loose:
-        yield settle(members.where(is_loose).select("node", "main.root"))
+        yield loose.settle(members.where(is_loose).select("node", "main.root"))
     if n_loose < n_groups:
         is_stray = F.col("root") != F.col("main.root")
         tiles = _stray_tiles(is_stray, n_stray, n_main)

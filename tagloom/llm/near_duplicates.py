@@ -22,17 +22,25 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagloom.llm.linking import components_within_groups
+from tagloom.llm.linking import LooseGroups, components_within_groups
 from tagloom.llm.minhash import MinHasher, intersection_sizes, shingle_sets
 from tagloom.llm.ragged import Ragged, offsets_of
 from tagloom.llm.rare_shingles import group_by_rare_shingles
 from tagloom.llm.tasks import column_function, document_key, record, text_column
 from tagloom.operators.skew import store_groups
 from tagloom.sources.scratch import keeps_only_result, materialize
+from tagloom.tuning import Setting
 
 # A full set weighs as much in a tile as this many signatures, and one more per so many shingles.
 _SET_WEIGHT, _SHINGLES_PER_WEIGHT = 4, 256
 
+# A cluster with more chunks of unconnected members is taken apart. That shuffles every shingle as a
+# row of its own, several times, which pays only once it saves each set dozens of tiles.
+STRAY_CHUNKS = Setting("spark.tagloom.strayChunks", 32)
+
+# The same for a bucket. It is lower because a signature is in one bucket of every band.
+_STRAY_CHUNKS_OF_BUCKET = 4
+
 
 @keeps_only_result
 def near_duplicate_groups(
@@ -121,7 +129,8 @@ def _likely_clusters(nodes: DataFrame, hasher: MinHasher) -> DataFrame:
 
     buckets = nodes.select(F.explode("bands").alias("group"), "node", F.lit(1).alias("weight"))
     signatures = nodes.select("node", F.col("signature").alias("payload"))
-    return components_within_groups(buckets, signatures, may_be_similar, lambda stars: stars)
+    kept_whole = LooseGroups(_STRAY_CHUNKS_OF_BUCKET, settle=lambda stars: stars)
+    return components_within_groups(buckets, signatures, may_be_similar, kept_whole)
 
 
 def _full_sets(texts: DataFrame, clustered: DataFrame, shingle_words: int) -> DataFrame:
@@ -153,4 +162,5 @@ def _confirmed_components(sets: DataFrame, threshold: float) -> DataFrame:
         regrouped = members.drop("group").join(groups, "node")
         return components_within_groups(regrouped, payloads, are_similar)
 
-    return components_within_groups(members, payloads, are_similar, take_apart)
+    taken_apart = LooseGroups(STRAY_CHUNKS.of(sets), take_apart)
+    return components_within_groups(members, payloads, are_similar, taken_apart)
