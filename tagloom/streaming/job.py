@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 
 from tagloom.session import overridden
 from tagloom.sources import files
-from tagloom.sources.lines import named_lines
+from tagloom.sources.lines import named_lines, require_visible
 from tagloom.sources.scratch import scratch_scope
 from tagloom.sources.upserts import Fold, UpsertTable
 from tagloom.tuning import SHUFFLE_PARTITIONS, shuffle_width
@@ -25,10 +25,11 @@ _starting = Lock()
 class StreamJob(ABC):
     """Streaming queries that read inbox folders and keep results and checkpoints in ``output_dir``.
 
-    Files must appear in an inbox atomically. ``max_files_per_batch`` bounds the work of one batch,
-    which matters when a job starts on a backlog. Every sink is keyed by the batch number, so a
-    batch that is repeated after a crash has no second effect. ``snapshot_every`` and
-    ``keep_snapshots`` are those of ``UpsertTable``.
+    Files must appear in an inbox atomically. A job refuses to start while an inbox has a file that
+    Spark would skip for its name. ``max_files_per_batch`` bounds the work of one batch, which
+    matters when a job starts on a backlog. Every sink is keyed by the batch number, so a batch that
+    is repeated after a crash has no second effect. ``snapshot_every`` and ``keep_snapshots`` are
+    those of ``UpsertTable``.
     """
 
     spark: SparkSession
@@ -111,6 +112,7 @@ class StreamJob(ABC):
 
     def _reader(self, inbox: str) -> DataStreamReader:
         files.make_folder(self.spark, inbox)
+        require_visible(self.spark, inbox)
         return self.spark.readStream.options(
             recursiveFileLookup=True, maxFilesPerTrigger=self.max_files_per_batch
         )

@@ -73,6 +73,12 @@ def test_item_tag_counts_survive_a_crash(spark, stop_words, inbox, folders, monk
     assert tuples(spark.read.parquet(job.folder("quarantine")).select("line")) == [("header",)]
 
 
+def test_a_hidden_file_in_the_inbox_stops_the_start(spark, stop_words, inbox, folders):
+    write_lines(inbox / "_b.csv", ["1,5,fog,30"])
+    with pytest.raises(ValueError, match="_b.csv"):
+        ItemTagCounts(spark, **folders, stop_words=stop_words).catch_up()
+
+
 def test_user_tag_weights_count_a_repeated_batch_once(spark, inbox, folders, monkeypatch):
     item_tags = frame(spark, [(5, "fog", 2)], "item_id bigint, tag string, freq bigint")
     job = UserTagWeights(spark, **folders, item_tags=item_tags)
