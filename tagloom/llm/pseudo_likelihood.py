@@ -5,11 +5,12 @@ is the sum of those log-probabilities. Tokens are the pre-tokens of byte-level t
 numbers, runs of punctuation and of white space.
 
 The network predicts a token's cell. Frequent tokens have a cell each. Rarer ones share a cell in
-proportion to their counts, and all tokens beyond the vocabulary share the last one equally.
+proportion to their counts. Workers hold only the most frequent tokens, the vocabulary. All others,
+the tail, share the last cell, and their counts stay in a table that is joined to the documents.
 
 The counts and the training cover every token of the corpus. In each round of training, tasks run
-stochastic gradient descent on their own documents, and their weights are then averaged. Only
-counts and weights are shuffled.
+stochastic gradient descent on their own documents, and their weights are then averaged. Counts,
+weights and scores are shuffled, but no texts.
 """
 
 from collections.abc import Iterator
@@ -21,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagloom.llm.pretokens import Splitter
+from tagloom.llm.pretokens import Pretokens, Splitter
 from tagloom.llm.ragged import Ragged, offsets_of, ranges
 from tagloom.llm.tasks import (
     Columns,
@@ -32,9 +33,10 @@ from tagloom.llm.tasks import (
     text_column,
 )
 from tagloom.llm.window_network import Stretch, WindowNetwork
-from tagloom.sources.scratch import materialize, scratch_scope
+from tagloom.operators.skew import HotKeys
+from tagloom.sources.scratch import materialize, materialize_observed
 
-# Longer tokens stay out of the vocabulary, which bounds its size in bytes.
+# Longer tokens belong to the tail, which bounds the vocabulary's size in bytes.
 _MAX_TOKEN_BYTES = 64
 
 
@@ -52,9 +54,9 @@ class Design:
 
 
 class Vocabulary:
-    """Known tokens, the most frequent first, and then one entry for all ``n_other`` others."""
+    """Tokens, the most frequent first, and then one entry for a single occurrence in the tail."""
 
-    def __init__(self, tokens: pa.Array, counts: np.ndarray, n_other: int, design: Design):
+    def __init__(self, tokens: pa.Array, counts: np.ndarray, design: Design):
         self.tokens, self.radius, self.splitter = tokens, design.radius, Splitter()
         n_cells = design.grid_side**2
         n_own = min(3 * n_cells // 4, len(tokens))
@@ -63,7 +65,7 @@ class Vocabulary:
         self.cells = np.concatenate([np.arange(n_own), n_own + shared, [n_cells - 1]])
         self.cell_counts = np.bincount(self.cells, counts).clip(min=1e-6)
         self.log_shares = np.log(counts / self.cell_counts[self.cells])
-        self.log_shares[-1] -= np.log(n_other)
+        self.log_shares[-1] -= np.log(counts[-1])
 
         # A token without an embedding of its own uses its cell's. The last input is "no token".
         ranks = np.arange(len(counts))
@@ -72,10 +74,24 @@ class Vocabulary:
 
     def entries(self, texts: Ragged) -> Ragged:
         """Each text's tokens as entries of the vocabulary."""
-        pretokens = self.splitter.split(texts)
+        return self.entries_of(self.splitter.split(texts))
+
+    def entries_of(self, pretokens: Pretokens) -> Ragged:
+        """The same for texts that are already split."""
         found = pc.index_in(pretokens.spellings.to_binary(), self.tokens)
         return pretokens.by_text(found.fill_null(len(self.tokens)).to_numpy())
 
+    def tail_uses(self, pretokens: Pretokens, entries: Ragged) -> pa.Array:
+        """For each text, a list of its distinct tokens of the tail, as ``token, n_uses``."""
+        places = np.flatnonzero(entries.values == len(self.tokens))
+        encoded = pretokens.spellings.to_binary().take(places).dictionary_encode()
+        pairs = entries.owners_at(places) << 32 | encoded.indices.to_numpy()
+        pairs, n_uses = np.unique(pairs, return_counts=True)
+        owners, numbers = np.divmod(pairs, 2**32)
+        uses = record(token=encoded.dictionary.take(numbers), n_uses=n_uses)
+        offsets = np.searchsorted(owners, np.arange(len(entries) + 1))
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), uses)
+
     def stretch(self, entries: Ragged) -> Stretch:
         """The texts end to end, with gaps so that none sees another."""
         places = ranges(offsets_of(entries.lengths + self.radius)[:-1], entries.lengths)
@@ -89,16 +105,30 @@ class Vocabulary:
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """A vocabulary and a network. ``state`` holds the weights and AdaGrad's sums of squares."""
+    """A vocabulary and a network. ``state`` holds the weights and AdaGrad's sums of squares.
+
+    ``counts`` is a stored table ``token, n`` of every token of the corpus.
+    """
 
     design: Design
     vocabulary: Vocabulary
     network: WindowNetwork
     state: np.ndarray
+    counts: DataFrame
+
+    def __getstate__(self) -> dict:
+        """Workers get the model without its table."""
+        return {name: value for name, value in vars(self).items() if name != "counts"}
 
     def token_scores(self, texts: Ragged) -> Ragged:
-        """For each text, the log-probability of every token given its neighbours."""
-        entries = self.vocabulary.entries(texts)
+        """For each text, the log-probability of every token given its neighbours.
+
+        That of a token of the tail lacks the log of its count, which ``score_documents`` adds.
+        """
+        return self.entry_scores(self.vocabulary.entries(texts))
+
+    def entry_scores(self, entries: Ragged) -> Ragged:
+        """The same for texts that are already looked up in the vocabulary."""
         stretch = self.vocabulary.stretch(entries)
         parts = stretch.cut(self.design.step_tokens)
         of_cells = np.concatenate([self.network.log_probabilities(self.state[0], p) for p in parts])
@@ -125,13 +155,15 @@ def fit_masked_model(
     """Train on every token of every row, once per epoch. An epoch is split into ``rounds``.
 
     The weights depend somewhat on how the rows are partitioned, and not on which tasks are retried.
+    The counts are an intermediate table, so a model fitted in a ``scratch_scope`` ends with it.
     """
     texts = docs.select(text_column())
-    vocabulary = _count_vocabulary(texts, design)
+    vocabulary, counts = _count_vocabulary(texts, design)
     grid = vocabulary.cell_counts.reshape(design.grid_side, -1)
     network = WindowNetwork(vocabulary.n_inputs, grid, design.radius, design.width)
     weights = network.initial_weights(seed)
-    model = MaskedModel(design, vocabulary, network, np.stack([weights, np.ones_like(weights)]))
+    state = np.stack([weights, np.ones_like(weights)])
+    model = MaskedModel(design, vocabulary, network, state, counts)
     for number in range(epochs * rounds):
         share = texts.where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == number % rounds)
         total = sum_over_tasks(share, model.train, model.state.size + 1)
@@ -140,22 +172,22 @@ def fit_masked_model(
     return model
 
 
-def _count_vocabulary(texts: DataFrame, design: Design) -> Vocabulary:
+def _count_vocabulary(texts: DataFrame, design: Design) -> tuple[Vocabulary, DataFrame]:
     splitter = Splitter()
 
     def count_tokens(batch: Ragged) -> Columns:
         return splitter.split(batch).spellings.to_binary().value_counts().flatten()
 
-    with scratch_scope(texts.sparkSession):
-        partial = map_texts(texts, count_tokens, "token binary, n bigint")
-        counts = materialize(partial.groupBy("token").agg(F.sum("n").alias("n")))
-        n_distinct, n_total = counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-        eligible = counts.where(F.length("token") <= _MAX_TOKEN_BYTES)
-        top = eligible.orderBy(F.desc("n"), "token").limit(design.vocabulary_size).toArrow()
+    partial = map_texts(texts, count_tokens, "token binary, n bigint")
+    counts, (n_total,) = materialize_observed(
+        partial.groupBy("token").agg(F.sum("n").alias("n")), F.coalesce(F.sum("n"), F.lit(0))
+    )
+    eligible = counts.where(F.length("token") <= _MAX_TOKEN_BYTES)
+    top = eligible.orderBy(F.desc("n"), "token").limit(design.vocabulary_size).toArrow()
     # One more token is reckoned with than was seen, so that an unseen one is not impossible.
     known = top["n"].to_numpy()
-    counts, n_other = np.append(known, n_total - known.sum() + 1), n_distinct - len(known) + 1
-    return Vocabulary(top["token"].combine_chunks(), counts, n_other, design)
+    of_entries = np.append(known, n_total - known.sum() + 1)
+    return Vocabulary(top["token"].combine_chunks(), of_entries, design), counts
 
 
 def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
@@ -166,10 +198,33 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
     """
 
     def score(texts: Ragged) -> pa.Array:
-        scores = model.token_scores(texts)
-        return record(n_tokens=scores.lengths, log_likelihood=scores.sums())
-
-    scored = column_function(score, "n_tokens bigint, log_likelihood double")(text_column())
+        pretokens = model.vocabulary.splitter.split(texts)
+        entries = model.vocabulary.entries_of(pretokens)
+        scores, tail = model.entry_scores(entries), model.vocabulary.tail_uses(pretokens, entries)
+        return record(n_tokens=scores.lengths, base=scores.sums(), tail=tail)
+
+    schema = "n_tokens bigint, base double, tail array<struct<token: binary, n_uses: bigint>>"
+    scored = docs.select("doc_id", column_function(score, schema)(text_column()).alias("scored"))
+    # Ids may be null or repeated. The serial number is stored, so that no retry can change it.
+    serial = F.monotonically_increasing_id().alias("serial")
+    rows = materialize(scored.select("doc_id", "scored.*", serial))
+    log_likelihood = F.col("base") + F.coalesce("log_counts", F.lit(0.0))
     perplexity = F.exp(-F.col("log_likelihood") / F.greatest("n_tokens", F.lit(1)))
-    rows = docs.select("doc_id", scored.alias("scored")).select("doc_id", "scored.*")
-    return rows.withColumn("perplexity", perplexity)
+    return (
+        rows.join(_tail_log_counts(rows, model.counts), "serial", "left")
+        .select("doc_id", "n_tokens", log_likelihood.alias("log_likelihood"))
+        .withColumn("perplexity", perplexity)
+    )
+
+
+def _tail_log_counts(rows: DataFrame, counts: DataFrame) -> DataFrame:
+    """``serial, log_counts``: the summed logs of how often the corpus has a row's tail tokens."""
+    # A token that was seen once, as an unseen one is taken to be, would add log 1 = 0.
+    recurring = counts.where(F.col("n") > 1)
+    # A token that is in the tail for its length can be very frequent.
+    hot_tokens = HotKeys.from_counts(recurring.withColumnRenamed("n", "n_rows"), ["token"])
+    return (
+        hot_tokens.lookup(rows.select("serial", F.inline("tail")), recurring)
+        .groupBy("serial")
+        .agg(F.sum(F.col("n_uses") * F.log("n")).alias("log_counts"))
+    )

@@ -8,8 +8,9 @@ import pytest
 from tagloom.llm import queries
 from tagloom.llm.pseudo_likelihood import Design, fit_masked_model, score_documents
 from tagloom.llm.window_network import Stretch, WindowNetwork
+from tagloom.session import overridden
 from tests.llm.corpora import batch, documents, odd_documents
-from tests.support import assert_same_rows, records
+from tests.support import TINY_LIMITS, assert_same_rows, records
 
 SMALL = Design(vocabulary_size=30, grid_side=6, step_tokens=128)
 LETTERS = "abcdefghijkl"
@@ -47,6 +48,29 @@ def test_the_probabilities_of_a_hidden_token_add_up_to_one(model):
     assert np.exp(scores.values[scores.starts + 2]).sum() == pytest.approx(1, abs=1e-4)
 
 
+@pytest.mark.parametrize("limits", [{}, TINY_LIMITS])
+def test_tokens_beyond_the_vocabulary_are_as_likely_as_their_counts(spark, limits):
+    tail = {" once": 1, " twice": 2, " often": 9, " " + "long" * 20: 300}
+    corpus = [rhyme(n) for n in range(30)] + [token * n for token, n in tail.items()]
+    tokens = [" unseen", *tail, *(f" {x}{end}" for x in LETTERS for end in "ao")]
+    rows = [(n, f" ba bo{token} co da") for n, token in enumerate(tokens)]
+    rows += [(None, " often twice often")] * 2
+    with overridden(spark, limits):
+        design = replace(SMALL, vocabulary_size=24)
+        model = fit_masked_model(documents(spark, enumerate(corpus)), design, rounds=1)
+        scored = records(score_documents(documents(spark, [*rows, (-1, " p q r")]), model))
+    scores = {row["doc_id"]: row["log_likelihood"] for row in scored}
+    odds = [math.exp(scores[tokens.index(token)] - scores[0]) for token in tail]
+    assert odds == pytest.approx(list(tail.values()), rel=1e-3)
+    repeated = [row["log_likelihood"] - scores[-1] for row in scored if row["doc_id"] is None]
+    assert np.exp(repeated) == pytest.approx([9 * 2 * 9] * 2, rel=1e-3)
+
+    apart = model.token_scores(batch(text for _, text in rows[: len(tokens)]))
+    of_neighbours = apart.sums() - apart.values[apart.starts + 2]
+    hidden = [scores[n] for n in range(len(tokens))] - of_neighbours
+    assert np.exp(hidden).sum() == pytest.approx(1, abs=1e-4)
+
+
 def test_tokens_are_predicted_from_both_sides(model):
     held_out = batch([rhyme(5000, 500)])
     scores = model.token_scores(held_out).values
