@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tagloom.llm.ragged import Ragged, offsets_of
 from tagloom.llm.tasks import Columns, map_texts
 from tagloom.llm.words import ASCII_NON_ALPHANUMERICS, hash_strings, leading_bytes, split_words
+from tagloom.sources.scratch import keeps_only_result
 
 _STEM_BYTES = range(3, 9)
 
@@ -24,6 +25,9 @@ _MAX_USES_PER_TEXT, _FULL_SHARE = 5, 0.003
 
 _BATCH_BYTES = 2**20
 
+# Terms worth counting are marked by their remainder for this prime. A clash only costs work.
+_SIEVE_SLOTS = 2**22 - 3
+
 
 def _distinct_words(texts: Ragged) -> tuple[Ragged, np.ndarray]:
     """Each text's words as rows of a matrix, which holds a word's terms, or 0 for none."""
@@ -55,8 +59,9 @@ def find_terms(texts: Ragged, lexicons: Sequence[np.ndarray]) -> tuple[np.ndarra
     return words.lengths, found
 
 
-def _tally_terms(texts: Ragged, labels: pa.Array) -> Columns:
+def _tally_terms(texts: Ragged, labels: pa.Array, weights: pa.Array, sieve: np.ndarray) -> Columns:
     words, terms = _distinct_words(texts)
+    terms = terms * sieve[terms % len(sieve)]
     numbers, distinct = pd.factorize(terms[terms != 0])
     used = Ragged(numbers, offsets_of((terms != 0).sum(axis=1))).take(words.values)
     pairs = words.owners().repeat(used.lengths) << 32 | used.values
@@ -64,30 +69,63 @@ def _tally_terms(texts: Ragged, labels: pa.Array) -> Columns:
     docs, numbers = np.divmod(pairs, 2**32)
     fullness = (n_uses / words.lengths[docs] / _FULL_SHARE).clip(max=1)
     label, uses = labels.to_numpy()[docs], n_uses.clip(max=_MAX_USES_PER_TEXT) * fullness
-    amounts = label, uses, label * uses
+    amounts = np.stack([label, uses, label * uses]) * weights.to_numpy()[docs]
     return distinct, *(np.bincount(numbers, amount, len(distinct)) for amount in amounts)
 
 
+def _term_totals(examples: DataFrame, sieve: np.ndarray) -> DataFrame:
+    def tally(texts: Ragged, labels: pa.Array, weights: pa.Array) -> Columns:
+        return _tally_terms(texts, labels, weights, sieve)
+
+    schema = "term bigint, n_texts double, uses double, marked double"
+    tallies = map_texts(examples.select("text", "label", "weight"), tally, schema, _BATCH_BYTES)
+    return tallies.groupBy("term").agg(*(F.sum(name).alias(name) for name in tallies.columns[1:]))
+
+
 def learn_lexicon(
-    examples: DataFrame, max_terms: int, min_precision: float = 0.7, min_evidence: float = 12
+    examples: DataFrame, max_terms: int | None, min_precision: float = 0.7, min_evidence: float = 12
 ) -> np.ndarray:
-    """The terms that mark texts of class 1, the surest first, from rows ``text, label``.
+    """The terms that mark texts of class 1, the surest first, from rows ``text, label, weight``.
 
     Labels may be probabilities. A term needs two such texts, ``min_precision`` of its uses in them,
     and a log-likelihood ratio of ``min_evidence`` against being spread evenly over all texts.
     """
-    base = examples.agg((F.sum("label") + 1) / (F.count("*") + 2)).first()[0] or 0.5
-    schema = "term bigint, n_texts double, uses double, marked double"
-    tallies = map_texts(examples.select("text", "label"), _tally_terms, schema, _BATCH_BYTES)
-    totals = tallies.groupBy("term").agg(*(F.sum(name).alias(name) for name in tallies.columns[1:]))
+    share = (F.sum(F.col("label") * F.col("weight")) + 1) / (F.sum("weight") + 2)
+    base = examples.agg(share).first()[0] or 0.5
+    demands = base, max(min_precision, base), min_evidence
+    sieve = np.zeros(_SIEVE_SLOTS, bool)
+    sieve[_promising_slots(examples, *demands).toArrow()["slot"].to_numpy()] = True
+    telling = _telling_terms(_term_totals(examples, sieve), *demands)
+    order = [("evidence", "descending"), ("term", "ascending")]
+    chosen = telling.toArrow().sort_by(order)[:max_terms]
+    return _without_loose_stems(chosen["term"].to_numpy(), chosen["marked"].to_numpy())
 
+
+@keeps_only_result
+def _promising_slots(
+    examples: DataFrame, base: float, min_precision: float, min_evidence: float
+) -> DataFrame:
+    """The ``slot`` of every term that can meet the demands, found from the likelier texts alone.
+
+    If a term is precise enough, texts with labels under half that precision add at most
+    ``1 - min_precision`` to each of its other marked uses. A use gives at most ``-log(base)``.
+    """
+    totals = _term_totals(examples.where(F.col("label") >= min_precision / 2), np.ones(1, bool))
+    most_evidence = F.col("marked") * (2 - min_precision) * -F.log(F.lit(base))
+    slot = F.pmod("term", F.lit(_SIEVE_SLOTS)).cast("int").alias("slot")
+    return totals.where(most_evidence >= min_evidence).select(slot).distinct()
+
+
+@keeps_only_result
+def _telling_terms(
+    totals: DataFrame, base: float, min_precision: float, min_evidence: float
+) -> DataFrame:
     marked, unmarked = F.col("marked"), F.col("uses") - F.col("marked")
     precision = (marked + base) / (F.col("uses") + 1)
     evidence = marked * F.log(precision / base) + unmarked * F.log((1 - precision) / (1 - base))
-    is_telling = (precision >= max(min_precision, base)) & (evidence >= min_evidence)
-    chosen = totals.where(is_telling & (F.col("n_texts") > 1.5)).orderBy(evidence.desc(), "term")
-    chosen = chosen.limit(max_terms).toArrow()
-    return _without_loose_stems(chosen["term"].to_numpy(), chosen["marked"].to_numpy())
+    is_telling = (precision >= min_precision) & (evidence >= min_evidence)
+    telling = totals.where(is_telling & (F.col("n_texts") > 1.5))
+    return telling.select("term", "marked", evidence.alias("evidence"))
 
 
 def _without_loose_stems(terms: np.ndarray, uses: np.ndarray) -> np.ndarray:

@@ -4,8 +4,8 @@
    lexicons of words and stems learned from the documents that have a label, in any language.
 2. A generative label model learns from the counts of the vote patterns how accurate each voter is
    and which of them echo each other. Known labels anchor it, but it needs none.
-3. Its posteriors label the documents. They select the classifier's own, wider vocabulary, and a
-   logistic regression on the densities of those terms is fitted to them.
+3. Its posteriors label the documents. All of them select further terms, and a logistic regression
+   on the densities of the listed, the learned and those terms is fitted to a sample.
 
 Scoring is one pass over the documents with a small broadcast model, and shuffles nothing.
 """
@@ -13,6 +13,7 @@ Scoring is one pass over the documents with a small broadcast model, and shuffle
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -23,9 +24,8 @@ from tagloom.llm.label_model import LabelModel
 from tagloom.llm.lexicons import find_terms, learn_lexicon, terms_of
 from tagloom.llm.ragged import Ragged, offsets_of
 from tagloom.llm.tasks import column_function, record, text_column
-from tagloom.operators.skew import lookup
-from tagloom.sources.scratch import materialize, scratch_scope
-from tagloom.tuning import at_full_width
+from tagloom.operators.skew import fits_broadcast, lookup, store_groups
+from tagloom.sources.scratch import keeps_only_result, materialize, scratch_scope
 
 # Abusive English words, by kind. Each list is one voter.
 WORD_LISTS = {
@@ -62,6 +62,9 @@ _LEAST_WORDS = 50
 # Where the weights of the bias, the total density and the number of hits stay without evidence.
 _DEFAULT_WEIGHTS = np.array([-4.0, 4.0, 0.5])
 
+# What a text's hash, label and weight take in a broadcast table.
+_FACT_BYTES = 64
+
 
 def _density(n_hits: np.ndarray, n_words: np.ndarray) -> np.ndarray:
     return 100 * n_hits / n_words.clip(min=_LEAST_WORDS)
@@ -114,58 +117,98 @@ class ToxicityModel:
 
 
 def fit_toxicity_model(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_terms: int = 2000
+    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_terms: int | None = None
 ) -> ToxicityModel:
     """Learn from ``docs`` and from the rows ``doc_id, toxic`` of ``labels`` that belong to them.
 
-    The label model sees the votes on all documents. The learned lexicon and the classifier are each
-    fitted to a sample of about ``max_examples`` distinct texts, and hold ``max_terms`` at most.
+    The learned lexicon comes from all labelled texts, and the label model and the further terms
+    from all documents. Both lists keep every telling term, unless ``max_terms`` is given. Only the
+    classifier's weights are fitted to a sample, of about ``max_examples`` distinct texts.
     Null labels, and labels that contradict each other, are ignored. With nothing to learn from, the
     classifier goes by the density of the ``WORD_LISTS``.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), text_column())
+    texts = texts.withColumn("text_hash", F.xxhash64("text"))
     label = F.avg((F.col("toxic").cast("int") == 1).cast("double")).alias("label")
     with scratch_scope(docs.sparkSession):
         known = materialize(labels.groupBy("doc_id").agg(label).where(F.col("label").isin(0, 1)))
-        labelled = _sampled(texts, max_examples / max(known.count(), 1)).join(known, "doc_id")
-        learned = learn_lexicon(materialize(_distinct_texts(labelled)), max_terms)
-        label_model, n_documents = _fit_label_model(texts, known, learned)
-
-        def posterior(batch: Ragged) -> pa.Array:
-            return pa.array(label_model.posteriors(cast_votes(batch, learned)))
-
-        examples = _sampled(texts, max_examples / max(n_documents, 1)).join(known, "doc_id", "left")
-        label = F.coalesce("label", column_function(posterior, "double")("text"))
-        examples = materialize(_distinct_texts(examples).withColumn("label", label))
+        copies = lookup(texts.drop("text"), known, ["doc_id"], "left").groupBy("text_hash")
+        distinct, hot_texts = store_groups(
+            copies.agg(F.count("*").alias("n_rows"), F.avg("label").alias("label")), ["text_hash"]
+        )
+
+        def texts_with(facts: DataFrame) -> DataFrame:
+            if fits_broadcast(facts, F.lit(_FACT_BYTES)):
+                return texts.join(F.broadcast(facts), "text_hash")
+            return hot_texts.lookup(texts, facts)
+
+        def learn(judged: DataFrame) -> np.ndarray:
+            # The copies of a text count as one together.
+            facts = judged.select("text_hash", "label", (1 / F.col("n_rows")).alias("weight"))
+            return learn_lexicon(texts_with(facts), max_terms)
+
+        learned = learn(distinct.where(F.isnotnull("label")))
+        label_model, posteriors = _fit_label_model(texts, known, learned)
+        guesses = {"is_known": F.isnotnull("label"), "label": F.coalesce("label", "posterior")}
+        judged = materialize(distinct.join(posteriors, "text_hash").withColumns(guesses))
         listed = terms_of(" ".join(WORD_LISTS.values()).split())
-        vocabulary = np.concatenate([listed, learn_lexicon(examples, max_terms)])
+        vocabulary = pd.unique(np.concatenate([listed, learn(judged), learned]))
+        sample = materialize(_stratified_sample(judged, max_examples))
+        examples = _distinct_texts(texts_with(sample))
         return ToxicityModel(vocabulary, _fit_weights(examples, vocabulary), label_model)
 
 
-def _sampled(texts: DataFrame, share: float) -> DataFrame:
-    return texts.where(uniform(DEFAULT_SEED, "text") < share)
+def _stratified_sample(judged: DataFrame, size: int) -> DataFrame:
+    """About ``size`` rows ``text_hash, label, weight``: half of each class, known labels first.
+
+    A class leaves to the other what it cannot fill. The weights restore the sizes of the classes.
+    """
+    is_toxic = F.col("label") >= 0.5
+    counts = np.zeros((2, 2))
+    for toxic, is_known, n_texts in judged.groupBy(is_toxic, "is_known").count().collect():
+        counts[int(toxic), int(is_known)] = n_texts
+
+    def of_class(toxic: bool) -> DataFrame:
+        n_guessed, n_known = counts[int(toxic)].tolist()
+        room = max(size / 2, size - float(counts[int(not toxic)].sum()), 1)
+        share = F.when(F.col("is_known"), room / max(n_known, 1))
+        share = share.otherwise((room - n_known) / max(n_guessed, 1))
+        weight = F.lit(max((n_guessed + n_known) / room, 1.0)).alias("weight")
+        drawn = judged.where((is_toxic == toxic) & (uniform(DEFAULT_SEED, "text_hash") < share))
+        return drawn.select("text_hash", "label", weight)
 
+    return of_class(True).union(of_class(False))
 
+
+@keeps_only_result
 def _distinct_texts(examples: DataFrame) -> DataFrame:
-    distinct = examples.groupBy("text").agg(F.avg("label").alias("label"))
-    return at_full_width(distinct, F.xxhash64("text"))
+    return examples.select("text", "label", "weight").distinct()
 
 
 def _fit_label_model(
     texts: DataFrame, known: DataFrame, learned: np.ndarray
-) -> tuple[LabelModel, int]:
-    """Only the counts of vote patterns are collected, and few voters can form few patterns."""
+) -> tuple[LabelModel, DataFrame]:
+    """The model, and the ``posterior`` that it gives each distinct ``text_hash``.
+
+    Only the counts of vote patterns are collected, and few voters can form few patterns.
+    """
     bits = np.arange(len(VOTERS))
 
     def vote(batch: Ragged) -> pa.Array:
         return pa.array((cast_votes(batch, learned) << bits).sum(axis=1))
 
     pattern = column_function(vote, "bigint")("text")
-    votes = materialize(texts.select("doc_id", pattern.alias("votes")))
+    votes = materialize(texts.select("doc_id", "text_hash", pattern.alias("votes")))
     tallies = lookup(votes, known, ["doc_id"], "left").groupBy("votes", "label").count().toArrow()
     tallies = tallies.sort_by([("votes", "ascending"), ("label", "ascending")])
     patterns, labels, counts = (column.to_numpy() for column in tallies)
-    return LabelModel.fit(patterns[:, None] >> bits & 1, counts, labels), int(counts.sum())
+    model = LabelModel.fit(patterns[:, None] >> bits & 1, counts, labels)
+
+    def judge(batch: Ragged) -> pa.Array:
+        return pa.array(model.posteriors(batch.values[:, None] >> bits & 1))
+
+    posterior = column_function(judge, "double")(F.array("votes")).alias("posterior")
+    return model, votes.select("text_hash", "votes").distinct().select("text_hash", posterior)
 
 
 def _fit_weights(
@@ -178,12 +221,13 @@ def _fit_weights(
         return record(positions=positions.to_lists(), values=values.to_lists())
 
     features = column_function(describe, "positions array<bigint>, values array<double>")("text")
-    rows = examples.select(features.alias("features"), "label").toArrow()
+    rows = examples.select(features.alias("features"), "label", "weight").toArrow()
     positions, values = map(Ragged.from_arrow, rows["features"].combine_chunks().flatten())
     defaults = np.append(_DEFAULT_WEIGHTS, np.zeros(len(vocabulary)))
     weights, squares, labels = defaults.copy(), 1e-9, rows["label"].to_numpy()
+    n_texts = rows["weight"].to_numpy()
     for _ in range(steps):
-        errors = (_predict(weights, positions, values) - labels).repeat(values.lengths)
+        errors = (n_texts * (_predict(weights, positions, values) - labels)).repeat(values.lengths)
         gradient = penalty * (weights - defaults)
         gradient += np.bincount(positions.values, errors * values.values, len(weights))
         squares += gradient**2

@@ -5,11 +5,12 @@ import random
 import numpy as np
 import pytest
 
-from tagloom.llm import queries
+from tagloom.llm import lexicons, queries
 from tagloom.llm.label_model import LabelModel
 from tagloom.llm.toxicity import VOTERS, cast_votes, fit_toxicity_model, score_toxicity
+from tagloom.session import overridden
 from tests.llm.corpora import batch, documents, odd_documents, prose, table_rows
-from tests.support import frame, records, tuples
+from tests.support import TINY_LIMITS, frame, records, tuples
 
 LABELS = "doc_id bigint, toxic int"
 
@@ -62,6 +63,25 @@ def test_without_labels_the_classifier_goes_beyond_its_voters(spark):
     assert unlisted > 0.5 and clean < 0.1
 
 
+@pytest.mark.parametrize(("n_labels", "limits"), [(30, {}), (1000, TINY_LIMITS)])
+def test_rare_abuse_is_learned_however_small_the_sample(spark, n_labels, limits):
+    insults = [f"grob{ending}" for ending in "a e i o u an en in on un".split()]
+    rows = [(n, insulting(n, insults) if n < 6 else prose(n, 150)) for n in range(1000)]
+    labels = frame(spark, [(n, int(n < 6)) for n in range(n_labels)], LABELS)
+    with overridden(spark, limits):
+        model = fit_toxicity_model(documents(spark, rows + rows[:1] * 9), labels, max_examples=40)
+    abusive, clean = model.score(batch([insulting(2000, insults), prose(2001, 150)])).tolist()
+    assert abusive > 0.5 and clean < 0.02
+
+
+def test_a_term_is_kept_that_needs_the_evidence_of_unlikely_texts(spark):
+    # The sure texts alone could give an evidence of 907; with the others it is 963.
+    rows = [("ab", 1.0, 100.0), ("ab", 0.34, 40.0), ("cd", 0.0, 1e6)]
+    examples = frame(spark, rows, "text string, label double, weight double")
+    learned = lexicons.learn_lexicon(examples, 10, min_evidence=935)
+    assert learned.tolist() == lexicons.terms_of(["ab"]).tolist()
+
+
 @pytest.mark.parametrize("corpus", [odd_documents(), []])
 def test_odd_rows_and_an_empty_corpus(spark, corpus):
     labels = frame(spark, [(doc_id, 0) for doc_id, _ in corpus], LABELS)
