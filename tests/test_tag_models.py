@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -91,3 +92,18 @@ def test_tastes_ignore_scale_zero_profiles_and_opposites(spark):
     assert {user: row[0] for user, row in members.items()} == {1: 2, 2: 3, 4: 1, 5: 1}
     assert members[1][1] == members[2][1] and len({row[1] for row in members.values()}) == 3
     assert all(row[2] == 0 for row in members.values())
+
+
+def test_the_search_for_similar_users_widens_where_sketches_mislead(spark):
+    # Profiles that barely overlap, so that the noise of the sketches drowns their cosines.
+    rng, profiles = random.Random(3), np.zeros((120, 2000))
+    for user, profile in enumerate(profiles):
+        profile[rng.sample(range(2000), 300 if user < 3 else 60)] = 1.0
+    rows = [(user, f"tag {tag}", 1.0) for user, tag in np.argwhere(profiles).tolist()]
+    with overridden(spark, {"spark.tagloom.hotKeyRows": "100"}):
+        space = TasteSpace(frame(spark, rows, "user_id bigint, tag string, weight double"))
+        found = tuples(space.similar_users())
+    profiles /= np.linalg.norm(profiles, axis=1, keepdims=True)
+    cosines = profiles @ profiles.T - np.eye(len(profiles))
+    assert all(cosine == pytest.approx(cosines[user, other]) for user, _, other, cosine in found)
+    assert sum(row[3] for row in found) / np.sort(cosines)[:, -5:].sum() >= 0.9
