@@ -90,7 +90,12 @@ def _sliced_running_total(
 def number_rows(rows: DataFrame, order: Order, name: str, start: int = 1) -> DataFrame:
     """Number a whole table consecutively in ``order``."""
     in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return _number_runs(in_order.withColumn("run", F.spark_partition_id()), ["run"], name, start)
+    return number_in_place(in_order, name, start)
+
+
+def number_in_place(rows: DataFrame, name: str, start: int = 1) -> DataFrame:
+    """Store a table and number its rows consecutively as they lie, without a shuffle."""
+    return _number_runs(rows.withColumn("run", F.spark_partition_id()), ["run"], name, start)
 
 
 def number_lines(text: DataFrame, name: str) -> DataFrame:
