@@ -52,7 +52,7 @@ def _tag_clouds(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _split_ratings(spark: SparkSession, args: argparse.Namespace) -> None:
     """Split raw rating files at random into train and test files."""
-    split_rating_files(spark, args.ratings, args.output, tuple(args.shares), args.seed)
+    split_rating_files(spark, args.ratings, args.output, args.shares, args.seed)
 
 
 def _search_grid(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -135,7 +135,8 @@ def _add_batch_commands(commands: argparse.Action) -> None:
     sub.add_argument("--size", type=int, default=CLOUD_SIZE, help="tags per cloud")
 
     sub = _add_command(commands, "split-ratings", _split_ratings, ratings=ratings)
-    sub.add_argument("--shares", type=float, nargs=2, default=DEFAULT_SHARES)
+    sides = "weights of train and test, or of train, validation and test"
+    sub.add_argument("--shares", type=float, nargs="+", default=DEFAULT_SHARES, help=sides)
     sub.add_argument("--seed", type=int, default=DEFAULT_SEED)
 
     sub = _add_command(commands, "search-grid", _search_grid, ratings=ratings)

@@ -6,10 +6,15 @@ from pyspark.sql import functions as F
 DEFAULT_SEED = 42
 
 
+def portable_hash(seed: int, *values: Column | str) -> Column:
+    """A number under 2**32 that any tool with MD5 can reproduce from ``seed:value:value``."""
+    digest = F.md5(F.concat_ws(":", F.lit(seed), *values))
+    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint")
+
+
 def percent_bucket(seed: int, *ids: str) -> Column:
-    """A bucket from 0 to 99 that any tool with MD5 can reproduce from ``seed:id:id``."""
-    digest = F.md5(F.concat_ws(":", F.lit(seed), *ids))
-    return (F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") % 100).cast("int")
+    """A bucket from 0 to 99, by the ``portable_hash`` of the ids."""
+    return (portable_hash(seed, *ids) % 100).cast("int")
 
 
 def uniform(seed: int, *columns: Column | str) -> Column:

@@ -1,47 +1,52 @@
-"""Splitting raw rating files into a train and a test folder."""
+"""Splitting raw rating files into a train and a test folder, and a validation folder if wanted."""
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.functions.hashing import DEFAULT_SEED
-from tagloom.operators.ratings import TEST, TRAIN, random_line_split
-from tagloom.session import overridden
+from tagloom.operators.ratings import DEFAULT_SHARES, named_shares, random_split
 from tagloom.sources import files
 from tagloom.sources.lines import read_lines
 
-DEFAULT_SHARES = (0.8, 0.2)
-
-# With these, files are cut into the same splits on a cluster of any size.
-_FIXED_SPLITS = {
-    "spark.sql.files.maxPartitionBytes": "64m",
-    "spark.sql.files.openCostInBytes": "64m",
-}
-
 
 def split_rating_files(
     spark: SparkSession,
     input_path: str,
     output_dir: str,
-    shares: tuple[float, float] = DEFAULT_SHARES,
+    shares: Sequence[float] = DEFAULT_SHARES,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Write every line, unparsed, to ``lines/split=train`` or ``lines/split=test``.
 
-    One write replaces both folders, so they always belong to the same run. Returns the written
-    rows as ``line, split``.
+    The middle one of three ``shares`` goes to ``lines/split=validation``. The same lines and seed
+    give the same split, in whatever files and order they come. One write replaces all folders, so
+    they always belong to the same run. ``summary.json`` is empty until that write has finished,
+    and then has the seed and each side's share and count. Returns the written ``line, split``.
     """
-    train, test = shares
-    if min(train, test) < 0 or train + test <= 0:
-        raise ValueError(f"shares must not be negative or both zero: {shares}")
-    folder = files.join(output_dir, "lines")
-    split = random_line_split(read_lines(spark, input_path), train / (train + test), seed)
+    sides = named_shares(shares)
+    folder, summary = files.join(output_dir, "lines"), files.join(output_dir, "summary.json")
+    split = random_split(read_lines(spark, input_path).select("line"), shares, seed)
+    counted = Observation()
+    split = split.observe(counted, *(F.count_if(split.split == side).alias(side) for side in sides))
+
+    files.write_note(spark, summary, "")
     writer = split.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    with overridden(spark, _FIXED_SPLITS):
-        writer.partitionBy("split").text(folder)
+    writer.partitionBy("split").text(folder)
+    for side in sides:
+        files.make_folder(spark, _side_folder(folder, side))
+    facts = {"seed": seed, "shares": sides, "n_lines": counted.get}
+    files.write_note(spark, summary, json.dumps(facts, indent=2))
 
     def written(side: str) -> DataFrame:
-        side_folder = files.join(folder, f"split={side}")
-        files.make_folder(spark, side_folder)
-        return spark.read.text(side_folder).select("value", F.lit(side)).toDF("line", "split")
+        lines = spark.read.text(_side_folder(folder, side))
+        return lines.select("value", F.lit(side)).toDF("line", "split")
+
+    return reduce(DataFrame.union, map(written, sides))
+
 
-    return written(TRAIN).union(written(TEST))
+def _side_folder(folder: str, side: str) -> str:
+    return files.join(folder, f"split={side}")

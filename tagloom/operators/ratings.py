@@ -1,17 +1,23 @@
 """Which ratings count, and the ways to hold some of them out."""
 
+import math
+from collections.abc import Sequence
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagloom.functions.hashing import DEFAULT_SEED, percent_bucket, uniform
+from tagloom.functions.hashing import DEFAULT_SEED, percent_bucket, portable_hash
 from tagloom.functions.parsing import is_finite
 from tagloom.operators.ranking import number_in_group
-from tagloom.operators.skew import HotKeys
+from tagloom.operators.skew import HotKeys, repeat_rows
 from tagloom.parallel import map_concurrently
 
 TRAIN = "train"
+VALIDATION = "validation"
 TEST = "test"
 TRAIN_PERCENT = 80
+DEFAULT_SHARES = (0.8, 0.2)
 
 
 def is_usable() -> Column:
@@ -87,11 +93,27 @@ def latest_holdout(ratings: DataFrame, one_in: int = 5) -> DataFrame:
     return numbered.select("*", _split(F.col("pos") <= n_train)).drop("group_size")
 
 
-def random_line_split(lines: DataFrame, train_share: float, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Send each scanned line to a side at random, copies of a line independently of each other.
+def named_shares(shares: Sequence[float]) -> dict[str, float]:
+    """The weights of train and test, or of train, validation and test, as shares of one."""
+    sides = {2: (TRAIN, TEST), 3: (TRAIN, VALIDATION, TEST)}.get(len(shares))
+    if not sides or min(shares) < 0 or not 0 < sum(shares) < math.inf:
+        raise ValueError(f"needs two or three shares, none negative and not all zero: {shares}")
+    return {side: share / sum(shares) for side, share in zip(sides, shares)}
+
+
+def random_split(
+    rows: DataFrame, shares: Sequence[float] = DEFAULT_SHARES, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Add ``split``: each row's side, drawn by the ``named_shares``, copies independently.
 
-    The draw is a hash of the text and of its place in the scan. It needs no shuffle, a retried task
-    repeats it, and so does another run that cuts the same files into the same splits.
+    The draw is a hash of the row's values and of its number among its copies. So it depends on
+    neither order nor partitioning, a retried task repeats it, and new rows move no old row.
+    Copies are counted before they are shuffled, and a flood of them is dealt out to many tasks.
     """
-    draw = uniform(seed, "line", F.monotonically_increasing_id())
-    return lines.select("line", _split(draw < train_share))
+    sides, values = named_shares(shares), [f"value_{n}" for n in range(len(rows.columns))]
+    distinct = rows.toDF(*values).groupBy(*values).agg(F.count("*").alias("n_copies"))
+    draw = portable_hash(seed, "copy", *(F.col(value).cast("string") for value in values))
+    drawn = repeat_rows(distinct, "n_copies", "copy").withColumn("draw", draw / 2**32)
+    bounds = zip(list(sides)[:-1], accumulate(sides.values()))
+    side = F.coalesce(*(F.when(F.col("draw") < bound, name) for name, bound in bounds), F.lit(TEST))
+    return drawn.select(*values, side).toDF(*rows.columns, "split")

@@ -113,6 +113,15 @@ def weights_of(ratings: str, item_tags: str) -> str:
     FROM ({ratings}) JOIN ({item_tags}) USING (item_id) GROUP BY ALL"""
 
 
+def randomly_split(rows: str, columns: str) -> str:
+    """The rows with their side of the random split, for values that both engines spell alike."""
+    return f"""
+    SELECT {columns},
+           if(('0x' || md5(concat_ws(':', 42, copy, {columns}))[:8])::BIGINT < 0.8 * 2 ** 32,
+              'train', 'test') AS split
+    FROM (SELECT *, row_number() OVER (PARTITION BY {columns}) AS copy FROM ({rows}))"""
+
+
 OCCURRENCES = occurrences_of("FROM tag_events")
 ITEM_TAGS = item_tags_of("FROM tag_events")
 MERGED_ITEM_TAGS = merged_item_tags_of(ITEM_TAGS)

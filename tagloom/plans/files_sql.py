@@ -5,6 +5,7 @@ from tagloom.plans.catalogue_sql import (
     WEIGHTS,
     item_tags_of,
     merged_item_tags_of,
+    randomly_split,
     weights_of,
 )
 
@@ -79,6 +80,8 @@ TAG_PROFILE_JOB = f"""
 SELECT user_id, tag, weight
 FROM ({weights_of(INGEST_RATING_FILES, merged_item_tags_of(item_tags_of(INGEST_TAG_FILES)))})"""
 
+RATING_SPLIT_JOB = randomly_split("FROM rating_lines", "line")
+
 RMSE_CURVES_JOB = f"""
 SELECT file_name, reg_param,
        row_number() OVER (PARTITION BY file_name, reg_param ORDER BY rank, rmse) AS pos, rank, rmse

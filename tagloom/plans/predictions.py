@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tagloom.operators.baselines import baseline_errors, fit_biases, mean_ratings
 from tagloom.operators.evaluation import cold_start_counts, prediction_errors
-from tagloom.operators.ratings import keyed_split, latest_holdout, train_and_test
+from tagloom.operators.ratings import keyed_split, latest_holdout, random_split, train_and_test
 from tagloom.operators.tag_predictions import predict_from_profiles, predict_new_items
 from tagloom.plans.catalogue import Catalogue
 from tagloom.sources.scratch import materialize, write_table
@@ -20,6 +20,14 @@ def keyed_rating_split(
     return stored.drop("load_date")
 
 
+def random_rating_split(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """A repeatable 80 to 20 split of single rows, copies apart, written as a table per side."""
+    data = Catalogue(spark, data_dir, output_dir)
+    return write_table(random_split(data.ratings), data.output("ratings"), partition_by="split")
+
+
 def latest_rating_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's ratings in time order, with the latest fifth held out."""
     split = latest_holdout(Catalogue(spark, data_dir).ratings.drop("load_date"))

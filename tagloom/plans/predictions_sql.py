@@ -1,6 +1,6 @@
 """What the splitting and averaging queries return, as DuckDB SQL."""
 
-from tagloom.plans.catalogue_sql import ITEM_TAGS, RATINGS, weights_of
+from tagloom.plans.catalogue_sql import ITEM_TAGS, RATINGS, randomly_split, weights_of
 
 KEYED_RATING_SPLIT = f"""
 SELECT user_id, item_id, rating, ts,
@@ -8,6 +8,8 @@ SELECT user_id, item_id, rating, ts,
        if(bucket < 80, 'train', 'test') AS split
 {RATINGS}"""
 
+RANDOM_RATING_SPLIT = randomly_split(RATINGS, "user_id, item_id, rating, ts, load_date")
+
 TRAIN = f"FROM ({KEYED_RATING_SPLIT}) WHERE split = 'train'"
 TEST = f"FROM ({KEYED_RATING_SPLIT}) WHERE split = 'test'"
 
