@@ -8,12 +8,15 @@ from tagloom.llm.decontamination import find_contamination
 from tagloom.llm.language_id import fit_language_model, identify_languages
 from tagloom.llm.near_duplicates import near_duplicate_groups
 from tagloom.llm.pseudo_likelihood import fit_masked_model, score_documents
+from tagloom.llm.quality import judge_quality
 from tagloom.llm.repeated_passages import cut_repeats
 from tagloom.llm.token_counts import count_tokens
 from tagloom.llm.token_files import read_token_files, write_token_files
 from tagloom.llm.toxicity import fit_toxicity_model, score_toxicity
 from tagloom.llm.vector_search import nearest_neighbours
+from tagloom.llm.vectors import fixed_point, is_finite_vector
 from tagloom.llm.vocabularies import BYTE_LEVEL_TOKENIZER, MULTILINGUAL_RANKS, tokenizer_file
+from tagloom.llm.whitening import fit_whitening, whiten
 from tagloom.sources import files
 from tagloom.sources.scratch import new_folder
 
@@ -112,3 +115,37 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the bytes and tokens of every document, and mark those that overflow a context."""
     counts = count_tokens(read_corpus_table(spark, data_dir), tokenizer_file(BYTE_LEVEL_TOKENIZER))
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count what shows a text's form, and reject the outliers of each language and source."""
+    judged = judge_quality(read_corpus_table(spark, data_dir))
+    counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    return judged.select("doc_id", *counts, "base_failed", "kept", "distance")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whiten all embeddings, in 256ths, and list the first four components of each.
+
+    ``deviation`` is a vector's squared distance from the mean of the ``n`` distinct ones, times
+    ``n`` squared. It is an exact integer, and null where that needs more than 64 bits.
+    """
+    finite = read_corpus_table(spark, data_dir, "embeddings").where(is_finite_vector("embedding"))
+    points = finite.select("vec_id", fixed_point("embedding", 256).alias("vector"))
+    model = fit_whitening(points, n_components=4)
+
+    n, sums = F.lit(model.n).cast("bigint"), F.lit(model.sums.tolist()).try_cast("array<bigint>")
+    gaps = F.zip_with("vector", sums, lambda x, total: F.try_subtract(F.try_multiply(n, x), total))
+    squares = F.transform(gaps, lambda gap: F.try_multiply(gap, gap))
+    deviation = F.aggregate(squares, F.lit(0).cast("bigint"), F.try_add)
+    whitened = whiten(points.withColumn("deviation", deviation), model)
+    explained = F.lit(model.explained.tolist()).cast("array<double>")
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.get(explained, "pos").alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
