@@ -1,6 +1,8 @@
 """From a table of documents to token ids that are ready for training.
 
 Each stage takes what the one before it kept. All but the last return the columns of ``documents``.
+Every stage reads each text whole, however long, and makes an empty table of an empty one. Further
+columns, whatever their names, pass through all but the last stage unchanged.
 
     spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR
 """
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tagloom.llm.bpe import encode_and_decode
 from tagloom.llm.decontamination import drop_contaminated
-from tagloom.llm.language_id import fit_language_model, keep_identified
+from tagloom.llm.language_filter import verify_languages
 from tagloom.llm.near_duplicates import drop_near_duplicates
 from tagloom.llm.queries import read_corpus_table
 from tagloom.llm.repeated_passages import without_repeats
@@ -22,27 +24,45 @@ from tagloom.sources.scratch import LatestTable, scratch_scope
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters, and those that no language of the corpus accounts for."""
-    return keep_identified(docs, fit_language_model(docs, tokenizer_file(MULTILINGUAL_RANKS)))
+    """Drop documents in no language of the corpus, and put a wrong or null ``lang`` right.
+
+    It learns from the column ``lang``. Null and empty texts go, like all without letters. Texts
+    and languages that are too small to be doubted stay. Repeated rows share their fate.
+    """
+    return verify_languages(docs, tokenizer_file(MULTILINGUAL_RANKS))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of documents that share 80% of their five-word shingles."""
+    """Keep the first of each group of documents that share 80% of their five-word shingles.
+
+    First is the smallest id, and a null id is last. A repeated row stays once. A null or wordless
+    text is like no other.
+    """
     return drop_near_duplicates(docs, threshold=0.8, shingle_words=5)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 50 words that an earlier document has; a document with nothing left goes."""
+    """Cut passages of 50 words that an earlier document has; a document with nothing left goes.
+
+    ``n_chars`` follows the cut. Rows with the same id take nothing from each other, and one with a
+    null id or text stays as it is.
+    """
     return without_repeats(docs, window=50, length_column="n_chars")
 
 
 def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents of which a twentieth or more is text from the benchmark."""
+    """Drop documents of which a twentieth or more is text from the benchmark.
+
+    Each row is judged by its own text, whatever its id. A null or wordless text stays.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id, n_tokens, ids``, and a digest of what the ids decode to."""
+    """``doc_id, n_tokens, ids``, and a digest of what the ids decode to.
+
+    Every row gives one, also with a null or repeated id. A null text is encoded as an empty one.
+    """
     return encode_and_decode(docs, tokenizer_file(MULTILINGUAL_RANKS)).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),

@@ -1,16 +1,18 @@
-"""Balanced centroids on the unit sphere, and a graph for finding those near a point."""
+"""Balanced centroids on the unit sphere, the lists of a point, and a graph for searching them."""
 
-from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 
 from tagloom.llm.ragged import Ragged, offsets_of, run_offsets
+from tagloom.llm.vectors import blocks
+from tagloom.llm.words import mix
 
 _REFINEMENTS = 8
-_CELLS_AT_ONCE = 2**21
 
 # Ratios to the nearest distance must mean something also for a point that lies on a centroid.
 _LEAST_DISTANCE = 1e-3
+_TIE_BREAK = 1e-9 / 2**64
 
 
 def balanced_centroids(points: np.ndarray, n: int) -> np.ndarray:
@@ -25,13 +27,38 @@ def balanced_centroids(points: np.ndarray, n: int) -> np.ndarray:
     return np.concatenate([balanced_centroids(near, n // 2), balanced_centroids(far, n - n // 2)])
 
 
-def blocks(n_rows: int, n_columns: int) -> Iterator[slice]:
-    """Slices of rows, each few enough for a matrix with this many columns."""
-    size = max(_CELLS_AT_ONCE // max(n_columns, 1), 1)
-    return (slice(start, start + size) for start in range(0, max(n_rows, 1), size))
+def _distances(dots: np.ndarray) -> np.ndarray:
+    return np.sqrt((2 - 2 * dots).clip(min=_LEAST_DISTANCE**2))
 
 
-def paired_dots(
+def choose_lists(
+    points: np.ndarray, hashes: np.ndarray, centroids: np.ndarray, max_replicas: int, ratio: float
+) -> Ragged:
+    """For each point its nearest centroid, and then those across a boundary that it lies on.
+
+    These are at most ``ratio`` times as far. One that is nearer to an already chosen centroid than
+    to the point is rejected: whoever reads it reads the chosen one too. Centroids that coincide
+    share their points evenly, by the points' 64-bit ``hashes``.
+    """
+    gaps, n = _distances(centroids @ centroids.T), len(centroids)
+    lots, n_tried = mix(np.arange(1, n + 1, dtype=np.uint64)) | 1, min(2 * max_replicas, n)
+    lists, n_lists = [], []
+    for part in blocks(len(points), 2 * n):
+        distances = _distances(points[part] @ centroids.T)
+        distances += _TIE_BREAK * (hashes[part, None] * lots)
+        tried = np.argpartition(distances, range(n_tried), axis=1)[:, :n_tried]
+        distances = np.take_along_axis(distances, tried, axis=1)
+        chosen = distances <= ratio * distances[:, :1]
+        for place in range(1, n_tried):
+            is_beside = gaps[tried[:, :place], tried[:, [place]]] <= distances[:, [place]]
+            chosen[:, place] &= ~(chosen[:, :place] & is_beside).any(axis=1)
+        chosen &= chosen.cumsum(axis=1) <= max_replicas
+        lists.append(tried[chosen])
+        n_lists.append(chosen.sum(axis=1))
+    return Ragged(np.concatenate(lists), offsets_of(np.concatenate(n_lists)))
+
+
+def _paired_dots(
     left: np.ndarray, rows: np.ndarray, right: np.ndarray, others: np.ndarray
 ) -> np.ndarray:
     """``left[rows[i]] @ right[others[i]]``, the same to the last bit wherever a pair stands."""
@@ -39,21 +66,25 @@ def paired_dots(
     return np.concatenate([(left[rows[part]] * right[others[part]]).sum(axis=1) for part in parts])
 
 
+@dataclass(frozen=True)
 class CentroidGraph:
     """Each centroid links to its nearest ones, and to those 1, 2, 4, ... places on.
 
     The long links connect the graph, and cross it in a logarithmic number of steps.
     """
 
-    def __init__(self, centroids: np.ndarray, degree: int = 16):
-        self.centroids, n = centroids, len(centroids)
-        degree = min(degree, n)
+    centroids: np.ndarray
+    links: np.ndarray
+
+    @staticmethod
+    def over(centroids: np.ndarray, degree: int = 16) -> "CentroidGraph":
+        n, degree = len(centroids), min(degree, len(centroids))
         nearest = [
             np.argpartition(-centroids[part] @ centroids.T, degree - 1, axis=1)[:, :degree].copy()
             for part in blocks(n, n)
         ]
         far = (np.arange(n)[:, None] + 2 ** np.arange(n.bit_length())) % n
-        self.links = np.hstack([np.concatenate(nearest), far])
+        return CentroidGraph(centroids, np.hstack([np.concatenate(nearest), far]))
 
     def search(
         self, points: np.ndarray, ratio: float, sizes: np.ndarray, enough: int
@@ -77,8 +108,7 @@ class CentroidGraph:
         kept, distances, fresh = np.zeros(0, np.int64), np.zeros(0), np.arange(len(points)) * n
         while len(fresh):
             seen[fresh] = True
-            dots = paired_dots(points, fresh // n, self.centroids, fresh % n)
-            measured = np.sqrt((2 - 2 * dots).clip(min=_LEAST_DISTANCE**2))
+            measured = _distances(_paired_dots(points, fresh // n, self.centroids, fresh % n))
             n_old = len(kept)
             kept, distances = np.append(kept, fresh), np.append(distances, measured)
 

@@ -182,7 +182,8 @@ def find_contamination(
     ``hit_words`` numbers, from 0, the words inside any occurrence of a window. ``item_ids`` are the
     items of those windows, once each, sorted as strings; an item without an id hits words but is
     not listed. A document is contaminated if some words are hit, and at least ``min_percent`` of
-    them. Null and empty texts, in either table, have no words and match nothing.
+    them. Null and empty texts, in either table, have no words and match nothing. A very long item
+    is searched whole, in time that grows little faster than its length.
     """
     rows = docs.select("doc_id", document_key(), text_column())
     return _with_overlap(rows, F.col("text"), benchmark, search).select(

@@ -5,7 +5,8 @@ likelihood is that of all its segmentations together, which the forward algorith
 is the product over its words. Words are the pre-tokens that have letters, with A-Z lowered.
 
 The probabilities are learned by expectation maximisation. The corpus is read once, to count each
-language's words; the iterations run on those counts. Prediction shuffles nothing.
+language's words; the iterations run on those counts. The result is a sparse table. Languages are
+fitted and compared a block at a time, so there may be any number. Prediction shuffles no text.
 
 Some learned language is always the likeliest, also for a text in none of them. So one more model
 stands for all other languages. It favours the pieces that the learned ones hardly ever use.
@@ -17,7 +18,6 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +27,7 @@ from tagloom.llm.ragged import Ragged, offsets_of, ranges
 from tagloom.llm.tasks import (
     Columns,
     column_function,
+    document_key,
     map_texts,
     record,
     sum_over_tasks,
@@ -34,7 +35,17 @@ from tagloom.llm.tasks import (
     text_column,
 )
 from tagloom.llm.vocabularies import read_ranks
-from tagloom.sources.scratch import materialize, scratch_scope
+from tagloom.operators.ranking import number_rows
+from tagloom.operators.skew import HotKeys, lookup
+from tagloom.sources.scratch import (
+    LatestTable,
+    keeps_only_result,
+    materialize,
+    new_folder,
+    scratch_scope,
+    write_table,
+)
+from tagloom.sources.tables import empty_table
 
 UNDETERMINED = "und"
 
@@ -44,21 +55,42 @@ MAX_WORD_BYTES = 256
 # The prior probability that a text is in none of the learned languages.
 _OTHER_PRIOR = 0.01
 
-# Bytes of words in one lattice, times the models that are run on it.
-_LATTICE_CELLS = 2**18
+# Bytes of words in one lattice, and the same times the models that are run on it.
+_LATTICE_BYTES, _LATTICE_CELLS = 2**18, 2**19
+
+# Bytes of text that are scored at once, times the models.
+_BATCH_CELLS = 2**25
+
+_LANGUAGES = "lang string, block int, n_documents bigint, pieces array<int>, shares array<float>"
+
+
+@dataclass(frozen=True)
+class Training:
+    """``smoothing`` is the share of each model that is common to all languages.
+
+    The driver and each worker hold ``block_languages`` models at a time. That changes no result.
+    """
+
+    iterations: int = 3
+    smoothing: float = 0.01
+    block_languages: int = 128
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Log-probabilities of each language, and of each piece (row) in each language (column).
+    """An intermediate table of the ``languages``, with the ``shares`` of their ``pieces``.
 
-    ``log_probabilities`` has one more column, the last, for all other languages together.
+    A model fitted in a ``scratch_scope`` ends with it. ``common`` is what all languages are
+    smoothed with, and ``other`` the model of those that were not learned.
     """
 
-    languages: list[str]
-    log_priors: np.ndarray
-    log_probabilities: np.ndarray
+    languages: DataFrame
+    n_blocks: int
+    n_documents: int
+    common: np.ndarray
+    other: np.ndarray
     trie: PieceTrie
+    smoothing: float
 
 
 def _words(splitter: Splitter, texts: Ragged) -> tuple[pa.Array, np.ndarray]:
@@ -75,120 +107,173 @@ def _words(splitter: Splitter, texts: Ragged) -> tuple[pa.Array, np.ndarray]:
 
 
 def fit_language_model(
-    docs: DataFrame,
-    ranks_file: str | Path,
-    iterations: int = 3,
-    smoothing: float = 0.01,
-    max_languages: int = 256,
+    docs: DataFrame, ranks_file: str | Path, training: Training = Training()
 ) -> LanguageModel:
-    """Learn from the whole ``text`` of every row that has a ``lang``.
-
-    ``smoothing`` is the share of each model that is common to all languages. The model is
-    broadcast, so more than ``max_languages`` labels are an error.
-    """
-    trie, splitter = PieceTrie(read_ranks(ranks_file)), Splitter()
+    """Learn from the whole ``text`` of every row that has a ``lang``, however many there are."""
+    trie = PieceTrie(read_ranks(ranks_file))
     labelled = docs.select(text_column(), F.col("lang").cast("string")).dropna(subset="lang")
-    sizes = sorted(labelled.groupBy("lang").count().take(max_languages + 1))
-    if len(sizes) > max_languages:
-        raise ValueError(f"the documents have more than {max_languages} languages")
-    languages, n_documents = [size[0] for size in sizes], np.array([size[1] for size in sizes])
+    languages = _fit_languages(labelled, trie, training)
+    totals = F.count("*"), F.max("block") + 1, F.sum("n_documents")
+    n_languages, n_blocks, n_documents = (total or 1 for total in languages.agg(*totals).first())
+
+    uses = languages.select(F.inline(F.arrays_zip("pieces", "shares"))).groupBy("pieces")
+    pieces, *summary = uses.agg(F.sum("shares"), F.max("shares")).toArrow().columns
+    summed, largest = (np.bincount(pieces, column, trie.n_pieces) for column in summary)
+    # A piece that no language has seen gets the same probability in all, so it tells none apart.
+    common = (summed / n_languages + 1 / trie.n_pieces) / 2
+    is_unused = largest < training.smoothing / trie.n_pieces / 2
+    other = is_unused / max(is_unused.sum(), 1)
+    return LanguageModel(languages, n_blocks, n_documents, common, other, trie, training.smoothing)
+
+
+def _fit_languages(labelled: DataFrame, trie: PieceTrie, training: Training) -> DataFrame:
+    spark, folder = labelled.sparkSession, new_folder(labelled.sparkSession, "table")
+    write_table(empty_table(spark, _LANGUAGES), folder)
+    with scratch_scope(spark):
+        counts = _count_words(labelled)
+        sizes = counts.groupBy("lang").agg(F.count("*").alias("n_rows"))
+        documents = labelled.groupBy("lang").agg(F.count("*").alias("n_documents"))
+        sizes = materialize(documents.join(sizes, "lang", "left").fillna(0))
+        block = F.floor(F.col("number") / training.block_languages).cast("int")
+        sizes = materialize(number_rows(sizes, ["lang"], "number", 0).withColumn("block", block))
+
+        places = sizes.select("lang", "block", sizes.number % training.block_languages)
+        counts = HotKeys.from_counts(sizes, ["lang"]).lookup(counts, places).drop("lang")
+        counts = counts.toDF("word", "n", "block", "column")
+        counts = write_table(counts, new_folder(spark, "table"), partition_by="block")
+        for number in range(-(-sizes.count() // training.block_languages)):
+            in_block = F.col("block") == number
+            own = sizes.where(in_block).toArrow().sort_by("number")
+            shares = _fit_block(counts.where(in_block).drop("block"), len(own), trie, training)
+            fitted = own.select(["lang", "block", "n_documents"])
+            for name, column in zip(["pieces", "shares"], _sparse(shares)):
+                fitted = fitted.append_column(name, column.to_lists())
+            spark.createDataFrame(fitted).coalesce(1).write.mode("append").parquet(folder)
+    return spark.read.schema(_LANGUAGES).parquet(folder)
+
+
+@keeps_only_result
+def _count_words(labelled: DataFrame) -> DataFrame:
+    splitter = Splitter()
 
     def count_words(texts: Ragged, labels: pa.Array) -> Columns:
-        words, offsets = _words(splitter, texts)
-        numbers = pc.index_in(labels, pa.array(languages)).to_numpy().repeat(np.diff(offsets))
-        pairs = pa.table({"word": words, "language": numbers})
-        counted = pairs.group_by(pairs.column_names, use_threads=False)
-        return [column.combine_chunks() for column in counted.aggregate([([], "count_all")])]
-
-    expected = np.ones((trie.n_pieces, len(languages)))
-    if languages:
-        with scratch_scope(docs.sparkSession):
-            partial = map_texts(labelled, count_words, "word binary, language int, n bigint")
-            counts = materialize(partial.groupBy("word", "language").agg(F.sum("n").alias("n")))
-            for _ in range(iterations):
-                learned = _smoothed(expected, smoothing)[:, :-1].copy()
-                expected = _expected_piece_counts(counts, trie, learned)
-    log_priors = np.log(n_documents / n_documents.sum())
-    return LanguageModel(languages, log_priors, _smoothed(expected, smoothing), trie)
+        (words, offsets), labels = _words(splitter, texts), labels.dictionary_encode()
+        numbers = labels.indices.to_numpy().repeat(np.diff(offsets))
+        pairs = pa.table({"word": words, "lang": numbers})
+        counted = pairs.group_by(["word", "lang"], use_threads=False).aggregate([([], "count_all")])
+        words, numbers, counts = (column.combine_chunks() for column in counted)
+        return words, labels.dictionary.take(numbers), counts
+
+    partial = map_texts(labelled, count_words, "word binary, lang string, n bigint")
+    return partial.groupBy("word", "lang").agg(F.sum("n").alias("n"))
+
+
+def _fit_block(counts: DataFrame, size: int, trie: PieceTrie, training: Training) -> np.ndarray:
+    """For each of a block's languages, the share of each piece in its words."""
+    shares = np.full((size, trie.n_pieces), 1 / trie.n_pieces)
+    for _ in range(training.iterations):
+        smoothed = (1 - training.smoothing) * shares + training.smoothing / trie.n_pieces
+        shares = _expected_piece_counts(counts, trie, np.log(smoothed, dtype=np.float32))
+        shares /= shares.sum(axis=1, keepdims=True).clip(min=1)
+    return shares
 
 
 def _expected_piece_counts(counts: DataFrame, trie: PieceTrie, model: np.ndarray) -> np.ndarray:
     def expect(batches: Iterator[tuple]) -> Iterator[np.ndarray]:
         expected = np.zeros(model.size)
-        for words, languages, n in batches:
+        for words, n, languages in batches:
             lattice = trie.lattice(words)
-            cells = lattice.pieces * model.shape[1] + languages.to_numpy()[lattice.words]
+            cells = languages.to_numpy()[lattice.words] * trie.n_pieces + lattice.pieces
             uses = lattice.edge_posteriors(model.ravel()[cells]) * n.to_numpy()[lattice.words]
             np.add.at(expected, cells, uses)
         yield expected
 
-    return sum_over_tasks(counts, expect, model.size, _LATTICE_CELLS).reshape(model.shape)
+    return sum_over_tasks(counts, expect, model.size, _LATTICE_BYTES).reshape(model.shape)
 
 
-def _smoothed(expected: np.ndarray, smoothing: float) -> np.ndarray:
-    """A column per language, and one for all others.
+def _sparse(shares: np.ndarray) -> tuple[Ragged, Ragged]:
+    (rows, pieces), offsets = np.nonzero(shares), offsets_of(np.count_nonzero(shares, axis=1))
+    values = shares[rows, pieces].astype(np.float32)
+    return Ragged(pieces.astype(np.int32), offsets), Ragged(values, offsets)
 
-    A piece that no language has seen gets the same probability in all, so it tells none apart.
-    """
-    own, even = expected / np.maximum(expected.sum(axis=0), 1), 1 / len(expected)
-    common = (own.sum(axis=1, keepdims=True) / max(own.shape[1], 1) + even) / 2
-    is_unused = own.max(axis=1, initial=0) < smoothing * even / 2
-    own = np.column_stack([own, is_unused / max(is_unused.sum(), 1)])
-    return np.log((1 - smoothing) * own + smoothing * common).astype(np.float32)
 
+class _Block:
+    """The models of one block of languages, then that of all others and that of even chances."""
+
+    FIELDS = """best struct<cost: double, lang: string>, total double, other double, chance double,
+        n_words bigint"""
 
-class _Identifier:
-    def __init__(self, model: LanguageModel):
-        self.model, self.splitter, self.memo = model, Splitter(), Memo(self._score_words)
+    def __init__(self, model: LanguageModel, number: int):
+        rows = model.languages.where(F.col("block") == number).toArrow().sort_by("lang")
+        pieces, shares = (Ragged.from_arrow(rows[n].combine_chunks()) for n in ("pieces", "shares"))
+        own = np.zeros((model.trie.n_pieces, len(rows) + 2), np.float32)
+        own[pieces.values, pieces.owners()], own[:, -2] = shares.values, model.other
+        own = (1 - model.smoothing) * own + np.float32(model.smoothing * model.common[:, None])
+        own[:, -1] = 1 / len(own)
+        self.log_probabilities, self.trie = np.log(own), model.trie
+        self.names = pa.array([*rows["lang"].to_pylist(), UNDETERMINED])
+        self.log_priors = np.log(rows["n_documents"].to_numpy() / model.n_documents)
+        self.splitter, self.memo = Splitter(), Memo(self._score_words)
+
+    def judge(self, docs: DataFrame) -> DataFrame:
+        """The ``FIELDS`` in place of ``text``. All numbers but ``n_words`` are logarithms."""
+        batch_bytes = _BATCH_CELLS // max(self.log_probabilities.shape[1], 8)
+        found = column_function(self.identify, self.FIELDS, batch_bytes)("text")
+        return docs.withColumn("text", found).select(*docs.drop("text").columns, "text.*")
 
     def identify(self, texts: Ragged) -> pa.Array:
         words, offsets = _words(self.splitter, texts)
-        n_words, n_languages = np.diff(offsets), len(self.model.languages)
-        best, (score, known) = np.full(len(texts), n_languages), np.zeros((2, len(texts)))
-        if n_languages:
-            scores, which = self.memo.lookup(words)
-            by_model = scores.flatten().to_numpy().reshape(-1, n_languages + 1).T
-            *sums, other = [Ragged(own.astype(float)[which], offsets).sums() for own in by_model]
-            worded = n_words > 0
-            joint = (np.column_stack(sums) + self.model.log_priors)[worded]
-            best[worded] = joint.argmax(axis=1)
-            score[worded] = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
-            evidence = other[worded] - np.logaddexp.reduce(joint, axis=1)
-            log_odds = evidence + np.log(_OTHER_PRIOR / (1 - _OTHER_PRIOR))
-            known[worded] = np.exp(-np.logaddexp(0, log_odds))
-        names = pa.array([*self.model.languages, UNDETERMINED])
-        return record(lang_pred=names.take(best), score=score, n_words=n_words, known=known)
+        scores, which = self.memo.lookup(words)
+        by_model = scores.flatten().to_numpy().reshape(-1, self.log_probabilities.shape[1]).T
+        *sums, other, chance = [Ragged(m.astype(float)[which], offsets).sums() for m in by_model]
+        joint = np.column_stack([*map(np.add, sums, self.log_priors), np.full(len(texts), -np.inf)])
+        return record(
+            best=record(cost=-joint.max(axis=1), lang=self.names.take(joint.argmax(axis=1))),
+            total=np.logaddexp.reduce(joint, axis=1),
+            other=other,
+            chance=chance,
+            n_words=np.diff(offsets),
+        )
 
     def _score_words(self, words: pa.Array) -> pa.Array:
-        model, n_models = self.model, self.model.log_probabilities.shape[1]
+        models, n_models = self.log_probabilities, self.log_probabilities.shape[1]
         batches = text_batches([pa.record_batch({"word": words})], _LATTICE_CELLS // n_models)
-        scores = [model.trie.lattice(w).log_marginals(model.log_probabilities) for (w,) in batches]
-        flat = np.concatenate([model.log_probabilities[:0], *scores]).ravel()
+        scores = [self.trie.lattice(batch).log_marginals(models) for (batch,) in batches]
+        flat = np.concatenate([models[:0], *scores]).ravel()
         return pa.FixedSizeListArray.from_arrays(flat, n_models)
 
 
-def language_of(text: Column, model: LanguageModel) -> Column:
-    """A struct of ``lang_pred, score, n_words, known``.
+def language_findings(docs: DataFrame, model: LanguageModel, *carried: Column) -> DataFrame:
+    """For every row its ``document_key``, the ``carried`` columns and what the model finds.
 
     ``known`` is the probability that the text is in any learned language, and ``score`` that of
-    ``lang_pred`` if it is. A text without letters, and any text under a model without languages, is
-    ``und`` with both at 0. Of equally likely languages the first by name wins.
+    ``lang_pred`` if it is. ``cost`` is the text's negative log-probability in that language, and
+    ``chance_cost`` the same if all pieces were alike. A text without letters has no ``n_words``.
+    It, and any text under a model without languages, is ``und`` with ``known`` and ``score`` at 0.
+    Of equally likely languages the first by name wins.
     """
-    fields = "lang_pred string, score double, n_words bigint, known double"
-    return column_function(_Identifier(model).identify, fields)(text)
+    texts, passes = docs.select(document_key(), text_column()), LatestTable(docs.sparkSession)
+    found = _Block(model, 0).judge(docs.select(document_key(), text_column(), *carried))
+    for number in range(1, model.n_blocks):
+        rivals = _Block(model, number).judge(texts).groupBy("key")
+        rivals = materialize(rivals.agg(F.min("best").alias("rival"), F.min("total").alias("more")))
+        total = F.greatest("total", "more") + F.log1p(F.exp(-F.abs(F.col("total") - F.col("more"))))
+        merged = {"best": F.least("best", "rival"), "total": total}
+        found = lookup(passes.store(found), rivals, ["key"])
+        found = found.withColumns(merged).drop("rival", "more")
+
+    is_judged = (F.col("n_words") > 0) & (F.col("total") > -np.inf)
+    other_odds = F.exp(F.col("other") - F.col("total")) * _OTHER_PRIOR / (1 - _OTHER_PRIOR)
+    verdicts = {
+        "lang_pred": F.when(is_judged, F.col("best.lang")).otherwise(UNDETERMINED),
+        "score": F.when(is_judged, F.exp(-F.col("best.cost") - F.col("total"))).otherwise(0.0),
+        "known": F.when(is_judged, 1 / (1 + other_odds)).otherwise(0.0),
+        "cost": F.col("best.cost"),
+        "chance_cost": -F.col("chance"),
+    }
+    return found.withColumns(verdicts).drop("best", "total", "other", "chance")
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``doc_id, lang_pred, score, n_words`` for every row, as ``language_of`` gives them."""
-    found = language_of(text_column(), model).alias("found")
-    return docs.select("doc_id", found).select("doc_id", "found.*").drop("known")
-
-
-def keep_identified(docs: DataFrame, model: LanguageModel, min_known: float = 0.5) -> DataFrame:
-    """The rows, unchanged, that have letters and are this likely to be in a learned language.
-
-    A text that suits several of them equally well stays. A model without languages cannot doubt any
-    text, and rejects only those without letters.
-    """
-    found = language_of(text_column(), model)
-    return docs.where((found.n_words > 0) & (found.known >= (min_known if model.languages else 0)))
+    """``doc_id, lang_pred, score, n_words`` for every row, as in ``language_findings``."""
+    return language_findings(docs, model).select("key.doc_id", "lang_pred", "score", "n_words")

@@ -2,6 +2,7 @@
 
 Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z lowered. A term is a
 number that stands for a whole word, or for a stem: the first few bytes that inflections share.
+A lexicon is a table of terms. Tasks get a filter of it, and only what passes is joined with it.
 """
 
 from collections.abc import Sequence
@@ -12,10 +13,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagloom.llm.filters import BloomFilter
 from tagloom.llm.ragged import Ragged, offsets_of
-from tagloom.llm.tasks import Columns, map_texts
+from tagloom.llm.tasks import Columns, column_function, map_texts, record
 from tagloom.llm.words import ASCII_NON_ALPHANUMERICS, hash_strings, leading_bytes, split_words
-from tagloom.sources.scratch import keeps_only_result
+from tagloom.operators.skew import lookup
+from tagloom.sources.scratch import keeps_only_result, materialize
 
 _STEM_BYTES = range(3, 9)
 
@@ -25,43 +28,63 @@ _MAX_USES_PER_TEXT, _FULL_SHARE = 5, 0.003
 
 _BATCH_BYTES = 2**20
 
-# Terms worth counting are marked by their remainder for this prime. A clash only costs work.
-_SIEVE_SLOTS = 2**22 - 3
 
-
-def _distinct_words(texts: Ragged) -> tuple[Ragged, np.ndarray]:
+def distinct_words(texts: Ragged) -> tuple[Ragged, np.ndarray]:
     """Each text's words as rows of a matrix, which holds a word's terms, or 0 for none."""
     words = split_words(texts, ASCII_NON_ALPHANUMERICS, fold_case=True)
     encoded = words.spellings.to_binary().dictionary_encode()
     distinct = Ragged.from_arrow(encoded.dictionary)
     stems = [leading_bytes(distinct, n) for n in _STEM_BYTES]
-    terms = np.column_stack([*stems, hash_strings(distinct)]).view(np.int64)
+    terms = np.column_stack([*stems, hash_strings(encoded.dictionary)]).view(np.int64)
     return words.by_text(encoded.indices.to_numpy()), terms
 
 
 def terms_of(words: Sequence[str]) -> np.ndarray:
     """The terms that stand for exactly these lower-case words."""
-    return hash_strings(Ragged.from_arrow(pa.array(words, pa.string()))).view(np.int64)
-
-
-def find_terms(texts: Ragged, lexicons: Sequence[np.ndarray]) -> tuple[np.ndarray, list[Ragged]]:
-    """Each text's number of words and, per lexicon, the first entry that each matching word has."""
-    words, terms = _distinct_words(texts)
-    listed = pd.Index(np.unique(np.concatenate(lexicons)))
-    places = listed.get_indexer(terms.ravel()).reshape(terms.shape)
-    hits = words.where((places >= 0).any(axis=1).take(words.values))
-    found = []
-    for lexicon in lexicons:
-        entry_at = np.full(len(listed) + 1, len(lexicon))
-        np.minimum.at(entry_at, listed.get_indexer(lexicon), np.arange(len(lexicon)))
-        entries = entry_at[places[hits.values]].min(axis=1)
-        found.append(Ragged(entries, hits.offsets).where(entries < len(lexicon)))
-    return words.lengths, found
-
-
-def _tally_terms(texts: Ragged, labels: pa.Array, weights: pa.Array, sieve: np.ndarray) -> Columns:
-    words, terms = _distinct_words(texts)
-    terms = terms * sieve[terms % len(sieve)]
+    return hash_strings(pa.array(words, pa.binary())).view(np.int64)
+
+
+def find_terms(rows: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """In place of ``text``: ``n_words`` and the ``hits`` in a stored ``term, priority, weight``.
+
+    A word counts for that of its terms which has the least priority. ``hits`` is an array of
+    ``term, weight, n_uses`` in the order of the terms.
+    """
+    wanted = BloomFilter.of(lexicon.select("term"))
+
+    def find_suspects(texts: Ragged) -> pa.Array:
+        words, terms = distinct_words(texts)
+        is_suspect = wanted.may_hold(terms) & (terms != 0)
+        found = words.where(is_suspect.any(axis=1).take(words.values))
+        pairs, n_uses = np.unique(found.owners() << 32 | found.values, return_counts=True)
+        docs, numbers = np.divmod(pairs, 2**32)
+        pair, kind = np.nonzero(is_suspect[numbers])
+        uses = record(word=numbers[pair], term=terms[numbers[pair], kind], n_uses=n_uses[pair])
+        offsets = pa.array(docs[pair].searchsorted(range(len(texts) + 1)), pa.int32())
+        return record(n_words=words.lengths, uses=pa.ListArray.from_arrays(offsets, uses))
+
+    fields = "n_words bigint, uses array<struct<word: bigint, term: bigint, n_uses: bigint>>"
+    read = rows.withColumn("text", column_function(find_suspects, fields)("text"))
+    serial = F.monotonically_increasing_id().alias("serial")
+    read = materialize(read.select("*", "text.*", serial).drop("text"))
+    uses = lookup(read.select("serial", F.inline("uses")), lexicon, ["term"]).repartition("serial")
+    hits = (
+        uses.groupBy("serial", "word", "n_uses")
+        .agg(F.min_by(F.struct("term", "weight"), "priority").alias("entry"))
+        .groupBy("serial", "entry.term", "entry.weight")
+        .agg(F.sum("n_uses").alias("n_uses"))
+        .groupBy("serial")
+        .agg(F.sort_array(F.collect_list(F.struct("term", "weight", "n_uses"))).alias("hits"))
+    )
+    found = read.drop("uses").join(hits, "serial", "left").drop("serial")
+    return found.withColumn("hits", F.coalesce("hits", F.array()))
+
+
+def _tally_terms(
+    texts: Ragged, labels: pa.Array, weights: pa.Array, only: BloomFilter | None
+) -> Columns:
+    words, terms = distinct_words(texts)
+    terms = terms * only.may_hold(terms) if only else terms
     numbers, distinct = pd.factorize(terms[terms != 0])
     used = Ragged(numbers, offsets_of((terms != 0).sum(axis=1))).take(words.values)
     pairs = words.owners().repeat(used.lengths) << 32 | used.values
@@ -73,19 +96,20 @@ def _tally_terms(texts: Ragged, labels: pa.Array, weights: pa.Array, sieve: np.n
     return distinct, *(np.bincount(numbers, amount, len(distinct)) for amount in amounts)
 
 
-def _term_totals(examples: DataFrame, sieve: np.ndarray) -> DataFrame:
+def _term_totals(examples: DataFrame, only: BloomFilter | None = None) -> DataFrame:
     def tally(texts: Ragged, labels: pa.Array, weights: pa.Array) -> Columns:
-        return _tally_terms(texts, labels, weights, sieve)
+        return _tally_terms(texts, labels, weights, only)
 
     schema = "term bigint, n_texts double, uses double, marked double"
     tallies = map_texts(examples.select("text", "label", "weight"), tally, schema, _BATCH_BYTES)
     return tallies.groupBy("term").agg(*(F.sum(name).alias(name) for name in tallies.columns[1:]))
 
 
+@keeps_only_result
 def learn_lexicon(
-    examples: DataFrame, max_terms: int | None, min_precision: float = 0.7, min_evidence: float = 12
-) -> np.ndarray:
-    """The terms that mark texts of class 1, the surest first, from rows ``text, label, weight``.
+    examples: DataFrame, min_precision: float = 0.7, min_evidence: float = 12
+) -> DataFrame:
+    """``term, evidence`` for all terms that mark class 1, from rows ``text, label, weight``.
 
     Labels may be probabilities. A term needs two such texts, ``min_precision`` of its uses in them,
     and a log-likelihood ratio of ``min_evidence`` against being spread evenly over all texts.
@@ -93,27 +117,22 @@ def learn_lexicon(
     share = (F.sum(F.col("label") * F.col("weight")) + 1) / (F.sum("weight") + 2)
     base = examples.agg(share).first()[0] or 0.5
     demands = base, max(min_precision, base), min_evidence
-    sieve = np.zeros(_SIEVE_SLOTS, bool)
-    sieve[_promising_slots(examples, *demands).toArrow()["slot"].to_numpy()] = True
-    telling = _telling_terms(_term_totals(examples, sieve), *demands)
-    order = [("evidence", "descending"), ("term", "ascending")]
-    chosen = telling.toArrow().sort_by(order)[:max_terms]
-    return _without_loose_stems(chosen["term"].to_numpy(), chosen["marked"].to_numpy())
+    promising = BloomFilter.of(_promising_terms(examples, *demands), slots_each=0.5)
+    return _without_loose_stems(_telling_terms(_term_totals(examples, promising), *demands))
 
 
 @keeps_only_result
-def _promising_slots(
+def _promising_terms(
     examples: DataFrame, base: float, min_precision: float, min_evidence: float
 ) -> DataFrame:
-    """The ``slot`` of every term that can meet the demands, found from the likelier texts alone.
+    """Every ``term`` that can meet the demands, found from the likelier texts alone.
 
     If a term is precise enough, texts with labels under half that precision add at most
     ``1 - min_precision`` to each of its other marked uses. A use gives at most ``-log(base)``.
     """
-    totals = _term_totals(examples.where(F.col("label") >= min_precision / 2), np.ones(1, bool))
+    totals = _term_totals(examples.where(F.col("label") >= min_precision / 2))
     most_evidence = F.col("marked") * (2 - min_precision) * -F.log(F.lit(base))
-    slot = F.pmod("term", F.lit(_SIEVE_SLOTS)).cast("int").alias("slot")
-    return totals.where(most_evidence >= min_evidence).select(slot).distinct()
+    return totals.where(most_evidence >= min_evidence).select("term")
 
 
 @keeps_only_result
@@ -125,13 +144,14 @@ def _telling_terms(
     evidence = marked * F.log(precision / base) + unmarked * F.log((1 - precision) / (1 - base))
     is_telling = (precision >= min_precision) & (evidence >= min_evidence)
     telling = totals.where(is_telling & (F.col("n_texts") > 1.5))
-    return telling.select("term", "marked", evidence.alias("evidence"))
+    return telling.select("term", "marked", F.round(evidence, 6).alias("evidence"))
 
 
-def _without_loose_stems(terms: np.ndarray, uses: np.ndarray) -> np.ndarray:
+def _without_loose_stems(terms: DataFrame) -> DataFrame:
     """Drop a stem if one longer stem has nearly all its uses: it would only match other words."""
-    of_longer = np.zeros(len(terms) + 1)
-    for n_bytes in _STEM_BYTES[:-1]:
-        stems = terms & (256**n_bytes - 1)
-        np.maximum.at(of_longer, pd.Index(terms).get_indexer(stems), uses * (stems != terms))
-    return terms[of_longer[:-1] < 0.9 * uses]
+    stems = F.array(*(F.col("term").bitwiseAND(256**n_bytes - 1) for n_bytes in _STEM_BYTES[:-1]))
+    stem = F.explode(F.array_remove(stems, F.col("term"))).alias("term")
+    shortened = terms.select(stem, "marked")
+    longer = shortened.groupBy("term").agg(F.max("marked").alias("of_longer"))
+    compared = terms.join(longer, "term", "left").fillna(0.0, "of_longer")
+    return compared.where(F.col("of_longer") < 0.9 * F.col("marked")).select("term", "evidence")

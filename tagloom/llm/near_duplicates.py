@@ -22,11 +22,12 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tagloom.llm.filters import split_by_keys
 from tagloom.llm.linking import LooseGroups, components_within_groups
 from tagloom.llm.minhash import MinHasher, intersection_sizes, shingle_sets
 from tagloom.llm.ragged import Ragged, offsets_of
 from tagloom.llm.rare_shingles import group_by_rare_shingles
-from tagloom.llm.tasks import column_function, document_key, record, text_column
+from tagloom.llm.tasks import column_function, document_key, keyed_rows, record, text_column
 from tagloom.operators.skew import store_groups
 from tagloom.sources.scratch import keeps_only_result, materialize
 from tagloom.tuning import Setting
@@ -83,11 +84,16 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5
 ) -> DataFrame:
-    """The row with the smallest id of each group, unchanged. A repeated row stays once."""
+    """The row with the smallest id of each group, unchanged. A repeated row stays once.
+
+    The decision is made on keys. Only the rows that go, or are repeated, are shuffled to meet it.
+    """
     groups = near_duplicate_groups(docs, threshold, shingle_words)
-    heads = groups.where(F.col("key") == F.col("head")).select("key").distinct()
-    rows = docs.select(document_key(), F.struct("*").alias("row"))
-    return rows.dropDuplicates(["key"]).join(heads, "key", "left_semi").select("row.*")
+    fates = groups.groupBy("key", (F.col("key") == F.col("head")).alias("stays")).count()
+    fates = materialize(fates.where(~F.col("stays") | (F.col("count") > 1)))
+    concerned, others = split_by_keys(keyed_rows(docs), fates)
+    kept = concerned.dropDuplicates(["key"]).join(fates.where("NOT stays"), "key", "left_anti")
+    return kept.union(others).select("row.*")
 
 
 def _first_key() -> Column:
@@ -139,7 +145,7 @@ def _full_sets(texts: DataFrame, clustered: DataFrame, shingle_words: int) -> Da
         return Ragged(np.concatenate(sets), offsets_of(list(map(len, sets)))).to_binary()
 
     wanted = clustered.select("key", "node", F.col("component").alias("group"))
-    found = texts.join(wanted, "key").dropDuplicates(["node"])
+    found = split_by_keys(texts, wanted)[0].join(wanted, "key").dropDuplicates(["node"])
     payload = column_function(shingle, "binary")("text")
     return found.select("group", "node", payload.alias("payload"))
 

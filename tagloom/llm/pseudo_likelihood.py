@@ -8,13 +8,16 @@ The network predicts a token's cell. Frequent tokens have a cell each. Rarer one
 proportion to their counts. Workers hold only the most frequent tokens, the vocabulary. All others,
 the tail, share the last cell, and their counts stay in a table that is joined to the documents.
 
-The counts and the training cover every token of the corpus. In each round of training, tasks run
-stochastic gradient descent on their own documents, and their weights are then averaged. Counts,
-weights and scores are shuffled, but no texts.
+The counts cover every token of the corpus, and the training every distinct passage. Passages are
+dealt into shards, and ordered there, by a hash of their content. In each round some shards run
+stochastic gradient descent from the same weights, which are then averaged. Each round has as many
+shards as all before it: the first steps follow each other, and the last ones use the whole cluster.
+So the data alone defines the training. Token numbers are shuffled for it, but no texts.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +37,14 @@ from tagloom.llm.tasks import (
 )
 from tagloom.llm.window_network import Stretch, WindowNetwork
 from tagloom.operators.skew import HotKeys
-from tagloom.sources.scratch import materialize, materialize_observed
+from tagloom.sources.scratch import (
+    materialize,
+    materialize_observed,
+    new_folder,
+    scratch_scope,
+    write_table,
+)
+from tagloom.tuning import shuffle_width
 
 # Longer tokens belong to the tail, which bounds the vocabulary's size in bytes.
 _MAX_TOKEN_BYTES = 64
@@ -42,7 +52,11 @@ _MAX_TOKEN_BYTES = 64
 
 @dataclass(frozen=True)
 class Design:
-    """The sizes of a model. ``radius`` tokens are seen on each side of the hidden one."""
+    """The sizes of a model. ``radius`` tokens are seen on each side of the hidden one.
+
+    A step of training sees ``step_tokens``, and a shard about ``shard_tokens`` between two
+    averages.
+    """
 
     vocabulary_size: int = 2**16
     own_embeddings: int = 2048
@@ -50,6 +64,7 @@ class Design:
     radius: int = 2
     width: int = 16
     step_tokens: int = 2048
+    shard_tokens: int = 2**19
     learning_rate: float = 0.2
 
 
@@ -71,6 +86,9 @@ class Vocabulary:
         ranks = np.arange(len(counts))
         self.inputs = np.where(ranks < design.own_embeddings, n_cells + ranks, self.cells)
         self.n_inputs = n_cells + design.own_embeddings + 1
+        self.input_type = np.min_scalar_type(self.n_inputs)
+        self.cell_of_input = np.zeros(self.n_inputs, np.int64)
+        self.cell_of_input[self.inputs] = self.cells
 
     def entries(self, texts: Ragged) -> Ragged:
         """Each text's tokens as entries of the vocabulary."""
@@ -102,6 +120,23 @@ class Vocabulary:
         cells[places], counted[places] = self.cells.take(entries.values), True
         return Stretch(inputs, cells, counted)
 
+    def passages(self, entries: Ragged, size: int) -> Ragged:
+        """The texts' inputs in runs of ``size`` at most, each with its neighbours on both sides."""
+        n_passages = -(-entries.lengths // size)
+        firsts = offsets_of(entries.lengths + self.radius)[:-1]
+        starts = ranges(firsts, n_passages, step=size)
+        lengths = ((firsts + entries.lengths).repeat(n_passages) - starts).clip(max=size)
+        inputs, lengths = self.stretch(entries).inputs, lengths + 2 * self.radius
+        return Ragged(inputs.astype(self.input_type)[ranges(starts, lengths)], offsets_of(lengths))
+
+    def joined(self, passages: list[np.ndarray]) -> Stretch:
+        """The bytes of such passages end to end. Their margins are seen but not predicted."""
+        inputs = np.concatenate(passages).view(self.input_type).astype(np.int64)
+        offsets = offsets_of(list(map(len, passages))) // self.input_type.itemsize
+        counted, inner = np.zeros(len(inputs), bool), slice(self.radius, -self.radius)
+        counted[ranges(offsets[:-1] + self.radius, np.diff(offsets) - 2 * self.radius)] = True
+        return Stretch(inputs, self.cell_of_input.take(inputs[inner]), counted[inner])
+
 
 @dataclass(frozen=True)
 class MaskedModel:
@@ -136,25 +171,24 @@ class MaskedModel:
         return Ragged(of_cells[stretch.counted] + in_cells, entries.offsets)
 
     def train(self, batches: Iterator[tuple]) -> Iterator[np.ndarray]:
-        """The state after a pass over some texts times their number of tokens, and that number."""
-        weights, squares = state = self.state.copy()
-        n_tokens = 0
-        for (texts,) in batches:
-            entries = self.vocabulary.entries(texts)
-            n_tokens += len(entries.values)
-            for part in self.vocabulary.stretch(entries).cut(self.design.step_tokens):
+        """For each shard of passages, the state after it times its tokens, and their number."""
+        rows = (row for passages, shards in batches for row in zip(shards.to_pylist(), passages))
+        for _, own in groupby(rows, key=lambda row: row[0]):
+            stretch = self.vocabulary.joined([passage for _, passage in own])
+            weights, squares = state = self.state.copy()
+            for part in stretch.cut(self.design.step_tokens):
                 gradient = self.network.gradient(weights, part)
                 squares += gradient * gradient
                 weights -= self.design.learning_rate * gradient / np.sqrt(squares)
-        yield np.append(state, 1.0) * n_tokens
+            yield np.append(state.astype(np.float64), 1) * stretch.counted.sum()
 
 
 def fit_masked_model(
-    docs: DataFrame, design: Design = Design(), rounds: int = 3, epochs: int = 1, seed: int = 42
+    docs: DataFrame, design: Design = Design(), epochs: int = 1, seed: int = 42
 ) -> MaskedModel:
-    """Train on every token of every row, once per epoch. An epoch is split into ``rounds``.
+    """Count every token of every row, and train on every distinct passage once per epoch.
 
-    The weights depend somewhat on how the rows are partitioned, and not on which tasks are retried.
+    The same rows give the same model, however they are partitioned and whichever tasks are retried.
     The counts are an intermediate table, so a model fitted in a ``scratch_scope`` ends with it.
     """
     texts = docs.select(text_column())
@@ -164,14 +198,40 @@ def fit_masked_model(
     weights = network.initial_weights(seed)
     state = np.stack([weights, np.ones_like(weights)])
     model = MaskedModel(design, vocabulary, network, state, counts)
-    for number in range(epochs * rounds):
-        share = texts.where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == number % rounds)
-        total = sum_over_tasks(share, model.train, model.state.size + 1)
-        if n_tokens := total[-1]:
-            model = replace(model, state=(total[:-1] / n_tokens).astype(np.float32).reshape(2, -1))
+
+    n_shards = int(grid.sum()) // design.shard_tokens + 1
+    bounds = sorted({n_shards >> halvings for halvings in range(64)})
+    with scratch_scope(docs.sparkSession):
+        passages = _dealt_passages(texts, model, bounds)
+        for number, (first, end) in epochs * list(enumerate(pairwise(bounds), 1)):
+            model = _train_round(passages.where(F.col("round") == number), model, end - first)
     return model
 
 
+def _dealt_passages(texts: DataFrame, model: MaskedModel, bounds: list[int]) -> DataFrame:
+    """Every distinct ``passage`` with its ``shard``, stored by the ``round`` of that shard."""
+
+    def cut_passages(batch: Ragged) -> Columns:
+        entries = model.vocabulary.entries(batch)
+        return [model.vocabulary.passages(entries, model.design.step_tokens).to_binary()]
+
+    passages = map_texts(texts, cut_passages, "passage binary").distinct()
+    dealt = passages.withColumn("shard", F.pmod(F.xxhash64("passage"), F.lit(bounds[-1])))
+    number = F.size(F.filter(F.lit(bounds), lambda bound: bound <= F.col("shard")))
+    folder = new_folder(texts.sparkSession, "table")
+    return write_table(dealt.withColumn("round", number), folder, partition_by="round")
+
+
+def _train_round(passages: DataFrame, model: MaskedModel, n_shards: int) -> MaskedModel:
+    n_tasks = min(n_shards, shuffle_width(passages.sparkSession))
+    dealt = passages.select("passage", "shard").repartitionById(n_tasks, F.col("shard").cast("int"))
+    in_order = dealt.sortWithinPartitions("shard", F.xxhash64("passage"))
+    total = sum_over_tasks(in_order, model.train, model.state.size + 1)
+    if not (n_tokens := total[-1]):
+        return model
+    return replace(model, state=(total[:-1] / n_tokens).astype(np.float32).reshape(2, -1))
+
+
 def _count_vocabulary(texts: DataFrame, design: Design) -> tuple[Vocabulary, DataFrame]:
     splitter = Splitter()
 

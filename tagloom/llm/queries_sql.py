@@ -72,3 +72,25 @@ SELECT doc_id, len(w) AS n_words, len(w) - coalesce(n, 0) AS n_removed,
     sha256(coalesce(text, '')) AS kept_sha256
 FROM docs LEFT JOIN kept USING (doc_id)
 """
+
+# The columns of ``document_quality`` up to ``base_failed``. The verdict comes from a fitted model.
+DOCUMENT_QUALITY_COUNTS = f"""
+WITH docs AS ({_words("documents", "doc_id, text", _UNSPACED_RUN, fold_case=False)}),
+runs AS (
+    SELECT doc_id, unnest(range(1, len(w) - 3)) AS first_word,
+        unnest([w[p:p + 4] FOR p IN range(1, len(w) - 3)]) AS run
+    FROM docs),
+repeated AS (
+    SELECT DISTINCT doc_id, unnest(range(first_word, first_word + 5)) AS place
+    FROM (FROM runs QUALIFY count(*) OVER (PARTITION BY doc_id, run) > 1)),
+lines AS (
+    FROM (SELECT doc_id, unnest(string_split(text, chr(10))) AS line FROM docs)
+    WHERE regexp_matches(line, '{_UNSPACED_RUN}'))
+SELECT doc_id, len(w) AS n_words, coalesce(length(array_to_string(w, '')), 0) AS word_chars,
+    coalesce(len(regexp_extract_all(text, '[#*$%&|<>]')), 0) AS n_symbols,
+    (SELECT count(*) - count(DISTINCT line) FROM lines l WHERE l.doc_id = d.doc_id) AS n_dup_lines,
+    (SELECT count(*) FROM repeated r WHERE r.doc_id = d.doc_id) AS n_repeat_words,
+    len(w) < 10 OR 5 * (SELECT count(*) FROM repeated r WHERE r.doc_id = d.doc_id) > len(w)
+        AS base_failed
+FROM docs d
+"""

@@ -7,35 +7,39 @@ every machine names alike without a shared dictionary.
 
 Whether a symbol forms depends on a few neighbours. The words that settle it are its *context*. A
 window of text that holds a symbol's whole context has that symbol wherever the window occurs.
+
+So a span of words spells itself in its own symbols: high ones inside, lower ones towards its edges.
+Two spans are equal exactly if those sequences are, and they are compared by a digest of them.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import count
 
 import numpy as np
 
-from tagloom.llm.ragged import run_offsets
-from tagloom.llm.words import combine, mix
+from tagloom.llm.ragged import Ragged, offsets_of, ranges, run_offsets
+from tagloom.llm.words import GOLDEN, combine, mix
 
 _FAR = 2**30
 _WINDOWS_AT_ONCE = 2**16
 _NAME_BITS, _CONTEXT_BITS = 48, 10
 _NO_ANCHOR = np.uint64(2**64 - 1)
+_GOLDEN_INVERSE = np.uint64(pow(int(GOLDEN), -1, 2**64))
 
 
 @dataclass(frozen=True)
 class Symbols:
-    """Symbols with the number of words that each stands for, and the span of its context."""
+    """Symbols with how many words each stands for, the first of them, and its context's span."""
 
     names: np.ndarray
     sizes: np.ndarray
+    starts: np.ndarray
     context_starts: np.ndarray
     context_ends: np.ndarray
 
     def take(self, rows: np.ndarray) -> "Symbols":
-        starts, ends = self.context_starts[rows], self.context_ends[rows]
-        return Symbols(self.names[rows], self.sizes[rows], starts, ends)
+        return Symbols(*(column[rows] for column in vars(self).values()))
 
     def _wider_context(self) -> tuple[np.ndarray, np.ndarray]:
         """Where each left neighbour's context starts, and each right neighbour's ends."""
@@ -43,17 +47,18 @@ class Symbols:
         starts[0], ends[-1] = -_FAR, _FAR - 1
         return starts, ends
 
-    def with_runs_named(self) -> tuple["Symbols", np.ndarray]:
-        """The next level and its new symbols. A run is settled by the symbols on both sides."""
+    def with_runs_named(self) -> tuple["Symbols", np.ndarray, Ragged]:
+        """The next level, its new symbols and their parts. A run is settled by both neighbours."""
         runs = run_offsets(self.names)
         firsts, lengths = runs[:-1], np.diff(runs)
         names, sizes, new = self.names[firsts], self.sizes[firsts], np.flatnonzero(lengths > 1)
         names[new] = combine(names[new], lengths[new].view(np.uint64))
         sizes[new] *= lengths[new]
         starts, ends = self._wider_context()
-        return Symbols(names, sizes, starts[firsts], ends[runs[1:] - 1]), new
+        level = Symbols(names, sizes, self.starts[firsts], starts[firsts], ends[runs[1:] - 1])
+        return level, new, Ragged(ranges(firsts[new], lengths[new]), offsets_of(lengths[new]))
 
-    def with_pairs_named(self, seed: np.ndarray) -> tuple["Symbols", np.ndarray]:
+    def with_pairs_named(self, seed: np.ndarray) -> tuple["Symbols", np.ndarray, Ragged]:
         """The same for pairs. A symbol that stays single is settled by the neighbour it faces."""
         is_left = (self.names * (seed | 1)).view(np.int64) < 0
         pairs = np.flatnonzero(is_left[:-1] & ~is_left[1:])
@@ -62,62 +67,87 @@ class Symbols:
         ends = np.where(is_left, ends, self.context_ends)
         stays = np.ones(len(is_left), bool)
         stays[pairs + 1] = False
-        level = Symbols(self.names, self.sizes, starts, ends).take(np.flatnonzero(stays))
+        level = replace(self, context_starts=starts, context_ends=ends).take(np.flatnonzero(stays))
         new = pairs - np.arange(len(pairs))
         level.names[new] = combine(self.names[pairs], self.names[pairs + 1])
         level.sizes[new] += self.sizes[pairs + 1]
-        return level, new
-
-
-def settled_symbols(words: np.ndarray, window: int) -> Iterator[Symbols]:
-    """Level by level, the symbols whose context fits in ``window`` words, from hashed words up."""
-    positions = np.arange(len(words), dtype=np.int32)
-    level = Symbols(words, np.ones_like(positions), positions, positions + 1)
-    yield level
-    for step in count():
-        if step % 2:
-            level, new = level.with_pairs_named(mix(np.array([step], np.uint64)))
-        else:
-            level, new = level.with_runs_named()
-        fits = level.context_ends - level.context_starts <= window
-        if not fits.any():
-            return
-        yield level.take(new[fits[new]])
-
-
-def window_anchors(words: np.ndarray, window: int, anchor_words: int) -> np.ndarray:
-    """For the window that starts at each word, the best symbol that the window itself settles.
-
-    Equal windows get equal anchors. Larger symbols are better, up to ``anchor_words``, since fewer
-    unrelated windows have them; then those with less context, since more adjacent windows do. The
-    words of the context go into the anchor too, so that small symbols seldom match by chance.
+        parts = (pairs[:, None] + [0, 1]).ravel()
+        return level, new, Ragged(parts, np.arange(0, len(parts) + 1, 2))
+
+
+def _powers(base: np.uint64, n: int) -> np.ndarray:
+    return np.cumprod(np.full(n, base))
+
+
+class Parse:
+    """All symbols of some hashed words whose context fits in ``window`` words, level by level.
+
+    A sequence of symbols has the *value* of their names, each times a power for its first word. A
+    symbol's ``gain`` is what that value changes by when the symbol takes the place of its parts.
     """
-    if not 0 < anchor_words <= 2 ** (64 - _NAME_BITS - _CONTEXT_BITS):
-        raise ValueError("anchor_words must be from 1 to 64")
-    anchors = np.empty(len(words), np.int64)
-    for start in range(0, len(words), _WINDOWS_AT_ONCE):
-        end = start + _WINDOWS_AT_ONCE
-        best = _best_symbols(words[start : end + window - 1], window, anchor_words)
-        anchors[start:end] = best[:_WINDOWS_AT_ONCE]
-    return anchors
-
-
-def _best_symbols(words: np.ndarray, window: int, anchor_words: int) -> np.ndarray:
-    # Row k holds offers to the 2**k windows from each start; two such offers cover any range.
-    offers = np.full((window.bit_length(), len(words)), _NO_ANCHOR)
-    sums = np.cumsum(np.insert(words, 0, 0))
-    for symbols in settled_symbols(words, window):
-        shortfall = (anchor_words - symbols.sizes).clip(min=0)
-        context = (symbols.context_ends - symbols.context_starts).clip(max=2**_CONTEXT_BITS - 1)
-        rank = (shortfall << _CONTEXT_BITS | context).astype(np.uint64)
-        names = combine(symbols.names, sums[symbols.context_ends] - sums[symbols.context_starts])
-        anchors = rank << _NAME_BITS | names >> (64 - _NAME_BITS)
-        firsts, ends = (symbols.context_ends - window).clip(min=0), symbols.context_starts + 1
-        rows = np.frexp(ends - firsts)[1].astype(np.int64) - 1
-        for starts in (firsts, ends - (1 << rows)):
-            np.minimum.at(offers.ravel(), rows * len(words) + starts, anchors)
-    for row in range(len(offers) - 1, 0, -1):
-        wide, narrow, half = offers[row], offers[row - 1], 1 << (row - 1)
-        np.minimum(narrow, wide, out=narrow)
-        np.minimum(narrow[half:], wide[:-half], out=narrow[half:])
-    return offers[0].view(np.int64)
+
+    def __init__(self, words: np.ndarray, window: int):
+        self.words, self.window, self.levels = words, window, []
+        positions, powers = np.arange(len(words), dtype=np.int32), _powers(GOLDEN, len(words))
+        level = Symbols(words, np.ones_like(positions), positions, positions, positions + 1)
+        self.levels.append((level, words * powers))
+        for step in count():
+            if step % 2:
+                above, new, parts = level.with_pairs_named(mix(np.array([step], np.uint64)))
+            else:
+                above, new, parts = level.with_runs_named()
+            fits = above.context_ends - above.context_starts <= window
+            if not fits.any():
+                break
+            replaced = level.names[parts.values] * powers[level.starts[parts.values]]
+            gains = above.names[new] * powers[above.starts[new]]
+            gains -= Ragged(replaced, parts.offsets).sums()
+            if fits[new].any():
+                self.levels.append((above.take(new[fits[new]]), gains[fits[new]]))
+            level = above
+
+    def digests(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """For each span of words, the value of the highest symbols that the span itself settles."""
+        values = np.zeros(len(starts), np.uint64)
+        for symbols, gains in self.levels:
+            firsts = symbols.context_starts.searchsorted(starts.astype(np.int32))
+            lasts = symbols.context_ends.searchsorted(ends.astype(np.int32), "right")
+            totals = np.cumsum(np.append(np.uint64(0), gains))
+            values += totals[np.maximum(firsts, lasts)] - totals[firsts]
+        return (values * _powers(_GOLDEN_INVERSE, len(self.words))[starts]).view(np.int64)
+
+    def anchors(self, anchor_words: int) -> np.ndarray:
+        """For the window that starts at each word, the best symbol that the window settles.
+
+        Equal windows get equal anchors. Larger symbols are better, up to ``anchor_words``, since
+        fewer unrelated windows have them; then those with less context, since more adjacent windows
+        do. The words of the context go into the anchor too, so small symbols seldom match by
+        chance.
+        """
+        if not 0 < anchor_words <= 2 ** (64 - _NAME_BITS - _CONTEXT_BITS):
+            raise ValueError("anchor_words must be from 1 to 64")
+        n_words, sums = len(self.words), np.cumsum(np.insert(self.words, 0, 0))
+        # Row k holds offers to the 2**k windows from each start; two such offers cover any range.
+        offers = np.full((self.window.bit_length(), n_words), _NO_ANCHOR)
+        for symbols, _ in self.levels:
+            starts, ends = symbols.context_starts, symbols.context_ends
+            shortfall = (anchor_words - symbols.sizes).clip(min=0)
+            rank = shortfall << _CONTEXT_BITS | (ends - starts).clip(max=2**_CONTEXT_BITS - 1)
+            names = combine(symbols.names, sums[ends] - sums[starts])
+            anchors = rank.astype(np.uint64) << _NAME_BITS | names >> (64 - _NAME_BITS)
+            firsts = (ends - self.window).clip(min=0)
+            rows = np.frexp(starts + 1 - firsts)[1].astype(np.int64) - 1
+            for places in (firsts, starts + 1 - (1 << rows)):
+                np.minimum.at(offers.ravel(), rows * n_words + places, anchors)
+        for row in range(len(offers) - 1, 0, -1):
+            wide, narrow, half = offers[row], offers[row - 1], 1 << (row - 1)
+            np.minimum(narrow, wide, out=narrow)
+            np.minimum(narrow[half:], wide[:-half], out=narrow[half:])
+        return offers[0].view(np.int64)
+
+
+def parsed_windows(texts: Ragged, window: int) -> Iterator[tuple[Parse, int, np.ndarray]]:
+    """Parse hashed words by stretches, each with its offset and where its windows start in it."""
+    starts = ranges(texts.starts, (texts.lengths - window + 1).clip(min=0))
+    for own in Ragged(starts, run_offsets(starts // _WINDOWS_AT_ONCE)):
+        yield Parse(texts.values[own[0] : own[-1] + window], window), own[0], own - own[0]

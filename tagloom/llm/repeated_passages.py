@@ -6,26 +6,49 @@ consecutive words that also occurs in a document with a smaller id.
 1. Every window gets an anchor: a high-level symbol that equal windows are certain to share.
    Adjacent windows with the same anchor are one passage, and only passages become rows.
 2. Anchors that a single document has are done with. That is nearly all of the fresh text.
-3. A passage that equals an earlier document's, by anchor and a hash of its bytes, is removed whole.
-4. Where different passages share an anchor, the first copy of each is verified window by window.
-
-Each comparison is with the smallest id of a group, so thousands of copies cost no pairs.
+3. A passage with the same anchor and the same sequence of symbols as an earlier document's is
+   removed whole.
+4. Where different passages share an anchor, the first copy of each is compared window by window,
+   again by the windows' symbols.
+
+Each comparison is with the smallest id of a group, so thousands of copies cost no pairs. Only the
+documents that share an anchor are shuffled, once; all findings about them then come to where they
+are.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-import xxhash
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tagloom.llm.filters import split_by_keys
 from tagloom.llm.ragged import Ragged, covered, offsets_of, ranges, run_offsets
-from tagloom.llm.recompression import window_anchors
-from tagloom.llm.tasks import Columns, column_function, document_key, map_texts, record, text_column
+from tagloom.llm.recompression import parsed_windows
+from tagloom.llm.tasks import (
+    Columns,
+    column_function,
+    keyed_rows,
+    map_tasks,
+    record,
+    text_batches,
+    text_column,
+)
 from tagloom.llm.words import WHITE_SPACE, Words, split_words
 from tagloom.operators.skew import HotKeys
-from tagloom.sources.scratch import keeps_only_result, materialize
+from tagloom.sources.scratch import (
+    keeps_only_result,
+    materialize,
+    new_folder,
+    scratch_scope,
+    write_table,
+)
+from tagloom.tuning import at_full_width
+
+# Trades the number of passages against chance matches of their anchors, and changes no result.
+ANCHOR_WORDS = 5
 
 _PASSAGES = "anchor bigint, digest bigint, doc_id bigint, text_hash bigint, start int, end int"
 _CUT = "n_words bigint, n_removed bigint, text binary"
@@ -35,47 +58,45 @@ def _words(texts: Ragged) -> Words:
     return split_words(texts, WHITE_SPACE, fold_case=False)
 
 
-def _describe(
-    words: Words, keys: pa.Array, anchors: np.ndarray, starts: np.ndarray, ends: np.ndarray
-) -> Columns:
-    """Rows of ``_PASSAGES`` for spans of a batch's words."""
-    spellings = words.spellings
-    spaced = memoryview(np.insert(spellings.values, spellings.ends, ord(" ")))
-    bounds = [(spellings.offsets[side] + side).tolist() for side in (starts, ends)]
-    digests = [xxhash.xxh3_64_intdigest(spaced[start:end]) for start, end in zip(*bounds)]
-    docs = words.positions.owners_at(starts)
-    before = words.positions.starts[docs]
-    digests = np.array(digests, np.uint64).view(np.int64)
-    return anchors, digests, *keys.take(docs).flatten(), starts - before, ends - before
+def _texts(rows: DataFrame) -> DataFrame:
+    return rows.select("row.text", "key").select(text_column(), "key")
 
 
-def _passages(texts: DataFrame, window: int, anchor_words: int) -> DataFrame:
-    def find_passages(batch: Ragged, keys: pa.Array) -> Columns:
-        words = _words(batch)
-        hashes = words.hashes()
-        n_windows = (hashes.lengths - window + 1).clip(min=0)
-        starts = Ragged(ranges(hashes.starts, n_windows), offsets_of(n_windows))
-        anchors = window_anchors(hashes.values, window, anchor_words)[starts.values]
-        runs = run_offsets(anchors, starts.owners())
-        firsts, lasts = starts.values[runs[:-1]], starts.values[runs[1:] - 1]
-        return _describe(words, keys, anchors[runs[:-1]], firsts, lasts + window)
+def _passages(rows: DataFrame, window: int, anchor_words: int) -> DataFrame:
+    def find_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for texts, keys in text_batches(batches):
+            words = _words(texts).hashes()
+            for parse, offset, windows in parsed_windows(words, window):
+                anchors = parse.anchors(anchor_words)[windows]
+                docs = words.owners_at(offset + windows)
+                runs = run_offsets(anchors, docs)
+                starts, ends = windows[runs[:-1]], windows[runs[1:] - 1] + window
+                anchors, docs = anchors[runs[:-1]], docs[runs[:-1]]
+                spans = np.stack([starts, ends]) + offset - words.starts[docs]
+                yield anchors, parse.digests(starts, ends), *keys.take(docs).flatten(), *spans
 
-    return map_texts(texts, find_passages, _PASSAGES)
+    return map_tasks(_texts(rows).where(F.isnotnull("key.doc_id")), find_passages, _PASSAGES)
 
 
-def _windows(texts: DataFrame, passages: DataFrame, window: int) -> DataFrame:
+def _windows(rows: DataFrame, passages: DataFrame, window: int) -> DataFrame:
     """Each window of the given passages, as a passage of its own."""
 
-    def list_windows(batch: Ragged, keys: pa.Array, *lists: pa.Array) -> Columns:
-        words = _words(batch)
-        anchors, starts, ends = map(Ragged.from_arrow, lists)
-        n_windows = ends.values - starts.values - window + 1
-        starts = ranges(words.positions.starts[starts.owners()] + starts.values, n_windows)
-        return _describe(words, keys, anchors.values.repeat(n_windows), starts, starts + window)
+    def list_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for texts, keys, *lists in text_batches(batches):
+            words, (anchors, starts, ends) = _words(texts).hashes(), map(Ragged.from_arrow, lists)
+            docs, lengths = starts.owners(), ends.values - starts.values
+            places = ranges(words.starts[docs] + starts.values, lengths)
+            wanted = Ragged(words.values[places], offsets_of(lengths))
+            for parse, offset, windows in parsed_windows(wanted, window):
+                own = wanted.owners_at(offset + windows)
+                digests = parse.digests(windows, windows + window)
+                firsts = places[offset + windows] - words.starts[docs[own]]
+                key = keys.take(docs[own]).flatten()
+                yield anchors.values[own], digests, *key, firsts, firsts + window
 
     wanted = materialize(_by_document(passages, "anchor", "start", "end"))
-    found = texts.join(wanted, "key").select("text", "key", "anchors", "starts", "ends")
-    return map_texts(found, list_windows, _PASSAGES)
+    found = _texts(rows).join(wanted.hint("shuffle_hash"), "key")
+    return map_tasks(found.select("text", *wanted.columns), list_windows, _PASSAGES)
 
 
 def _by_document(spans: DataFrame, *fields: str) -> DataFrame:
@@ -96,24 +117,20 @@ def _with_first(rows: DataFrame, keys: Sequence[str], *totals: Column, how: str)
 
 
 @keeps_only_result
-def _shared_passages(texts: DataFrame, window: int, anchor_words: int) -> DataFrame:
-    passages = materialize(_passages(texts, window, anchor_words))
+def _shared_passages(rows: DataFrame, window: int, anchor_words: int) -> DataFrame:
+    passages = materialize(_passages(rows, window, anchor_words))
     varies = (F.min("digest") < F.max("digest")).alias("varies")
     return _with_first(passages, ["anchor"], varies, how="inner").drop("first")
 
 
 @keeps_only_result
-def repeated_spans(docs: DataFrame, window: int = 50, anchor_words: int = 5) -> DataFrame:
-    """Per ``document_key`` with repeats, the ``starts`` and ``ends`` of their spans of words.
-
-    ``anchor_words`` trades the number of passages against chance matches, and changes no result.
-    """
-    texts = docs.select(text_column(), document_key()).where(F.isnotnull("key.doc_id"))
+def _repeated_spans(rows: DataFrame, shared: DataFrame, window: int) -> DataFrame:
+    """Per ``key`` with repeats, the ``starts`` and ``ends`` of their spans of words."""
     is_later, identity = F.col("doc_id") > F.col("first"), ["anchor", "digest"]
-    passages = _with_first(_shared_passages(texts, window, anchor_words), identity, how="left")
+    passages = _with_first(shared, identity, how="left")
     passages = materialize(passages.withColumn("is_copy", is_later.eqNullSafe(True)))
     originals = passages.where(F.col("varies") & ~F.col("is_copy"))
-    windows = materialize(_windows(texts, originals, window))
+    windows = materialize(_windows(rows, originals, window))
     repeats = _with_first(windows, identity, how="inner").where(is_later)
     repeats = repeats.unionByName(passages.where("is_copy").select(*repeats.columns))
     return _by_document(repeats, "start", "end")
@@ -132,23 +149,40 @@ def _cut(texts: Ragged, starts: Ragged, ends: Ragged) -> pa.Array:
     return record(n_words=positions.lengths, n_removed=n_removed, text=kept.to_binary())
 
 
-def _with_cut(rows: DataFrame, text: Column, spans: DataFrame) -> DataFrame:
+def _store_cut(
+    docs: DataFrame, window: int, anchor_words: int, finish: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Store what ``finish`` makes of every ``row`` and its ``cut``."""
     # Marked as not repeatable, so that a filter on the result does not cut a second time.
     cut = column_function(_cut, _CUT).asNondeterministic()
-    return rows.join(spans, "key", "left").withColumn("cut", cut(text, "starts", "ends"))
-
-
-def cut_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
+    rows, folder = keyed_rows(docs), new_folder(docs.sparkSession, "table")
+    with scratch_scope(docs.sparkSession):
+        shared = _shared_passages(rows, window, anchor_words)
+        keys = shared.select(F.struct("doc_id", "text_hash").alias("key")).distinct()
+        sharing, others = split_by_keys(rows, materialize(keys))
+        # The cache keeps its partitioning for both joins. A lost part is read again.
+        sharing = at_full_width(sharing, "key").persist(StorageLevel.DISK_ONLY)
+        try:
+            sharing.count()
+            spans = _repeated_spans(sharing, shared, window).hint("shuffle_hash")
+            rows = sharing.join(spans, "key", "left").unionByName(others, allowMissingColumns=True)
+            rows = rows.withColumn("cut", cut(F.col("row.text").cast("string"), "starts", "ends"))
+            return write_table(finish(rows), folder)
+        finally:
+            sharing.unpersist()
+
+
+def cut_repeats(docs: DataFrame, window: int = 50, anchor_words: int = ANCHOR_WORDS) -> DataFrame:
     """``doc_id, n_words, n_removed`` and the remaining ``text`` for every row.
 
     Windows are judged on the input, not on what is left. Repeats within a document stay, and so
     do those between rows with the same id. A row without an id neither loses nor removes anything.
     A null text comes out empty.
     """
-    rows = docs.select(document_key(), text_column())
-    rows = _with_cut(rows, F.col("text"), repeated_spans(docs, window))
     text = F.col("cut.text").cast("string").alias("text")
-    return rows.select("key.doc_id", "cut.n_words", "cut.n_removed", text)
+    columns = "key.doc_id", "cut.n_words", "cut.n_removed", text
+    texts = docs.select("doc_id", "text")
+    return _store_cut(texts, window, anchor_words, lambda rows: rows.select(*columns))
 
 
 def without_repeats(
@@ -158,12 +192,13 @@ def without_repeats(
 
     A row without repeats is unchanged. In the others ``length_column`` is set to the new length.
     """
-    rows = docs.select(document_key(), F.struct("*").alias("row"))
-    rows = _with_cut(rows, F.col("row.text").cast("string"), repeated_spans(docs, window))
     is_cut, text = F.col("cut.n_removed") > 0, F.col("cut.text").cast("string")
-    rows = rows.where(~is_cut | (F.col("cut.n_removed") < F.col("cut.n_words")))
-    row = F.col("row")
+    stays, row = ~is_cut | (F.col("cut.n_removed") < F.col("cut.n_words")), F.col("row")
     for name, value in {"text": text, length_column: F.length(text)}.items():
         if name in docs.columns:
             row = row.withField(name, F.when(is_cut, value).otherwise(F.col("row")[name]))
-    return rows.select(row.alias("row")).select("row.*")
+
+    def finish(rows: DataFrame) -> DataFrame:
+        return rows.where(stays).select(row.alias("row")).select("row.*")
+
+    return _store_cut(docs, window, ANCHOR_WORDS, finish)

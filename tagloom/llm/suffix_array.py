@@ -3,12 +3,17 @@
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 
 from tagloom.llm.ragged import run_offsets
 
 # The id that ends a suffix. It is smaller than all others and occurs in no pattern.
 STOP = 0
 
+# Naming all runs costs about as much as comparing every id this many times.
+_NAMING_COST = 32
+_LONGEST_STRIDE = 32
+
 
 @dataclass(frozen=True)
 class Patterns:
@@ -22,12 +27,35 @@ class Patterns:
         return Patterns(self.ids, self.starts[rows], self.lengths[rows])
 
 
+class _RunNames:
+    """Names for all runs of 1, 2, 4, ... ids in a text and some patterns; equal runs share one."""
+
+    def __init__(self, text: np.ndarray, pattern_ids: np.ndarray):
+        self.pattern_ids, self.shift, self.levels = pattern_ids, len(text), []
+        names = np.concatenate([text, pattern_ids, [STOP]]).astype(np.int64)
+        while (width := 2 ** len(self.levels)) <= len(pattern_ids):
+            self.levels.append(names.astype(np.int32))
+            following = names.take(np.arange(width, width + len(names)), mode="clip")
+            names = pd.factorize(names << 32 | following)[0]
+            if not np.isin(names[self.shift :], names[: self.shift], kind="table").any():
+                break
+
+    def common(self, patterns: Patterns, suffixes: np.ndarray) -> np.ndarray:
+        """The length of each pattern's common prefix with its suffix, bit by bit."""
+        common = np.zeros(len(suffixes), np.int64)
+        for level, names in reversed(list(enumerate(self.levels))):
+            agree = names[suffixes + common] == names[self.shift + patterns.starts + common]
+            common += 2**level * (agree & (common + 2**level <= patterns.lengths))
+        return common
+
+
 class SuffixArray:
     """The suffixes of ``ids``, which end with ``STOP``, sorted as far as their first ``STOP``."""
 
     def __init__(self, ids: np.ndarray):
         self.ids = ids
         self.suffixes = _sort_suffixes(ids)
+        self._n_compared, self._names = 0, None
 
     def longest_matches(self, patterns: Patterns) -> tuple[np.ndarray, np.ndarray]:
         """How much of each pattern's beginning occurs in the text, and one place where it does."""
@@ -57,17 +85,32 @@ class SuffixArray:
         return bounds[0]
 
     def _common(self, patterns: Patterns, suffixes: np.ndarray, known: np.ndarray) -> np.ndarray:
-        """The length of each pattern's common prefix with its suffix, in growing strides."""
+        """The length of each pattern's common prefix with its suffix, in growing strides.
+
+        All suffixes of one long match would take quadratic time so. Once the comparisons have cost
+        as much as naming all runs would, long matches are measured by those names instead.
+        """
         common, rows, stride = known.copy(), np.arange(len(known)), 1
+        allowance = _NAMING_COST * (len(self.ids) + len(patterns.ids))
         while len(rows):
+            if stride == _LONGEST_STRIDE:
+                self._n_compared += stride * len(rows)
+                if self._n_compared > allowance:
+                    common[rows] = self._named(patterns).common(patterns.take(rows), suffixes[rows])
+                    break
             steps = common[rows] + np.arange(stride)[:, None]
             found = self.ids.take(suffixes[rows] + steps, mode="clip")
             wanted = patterns.ids.take(patterns.starts[rows] + steps, mode="clip")
             agree = np.logical_and.accumulate((found == wanted) & (steps < patterns.lengths[rows]))
             common[rows] += agree.sum(axis=0)
-            rows, stride = rows[agree[-1]], min(2 * stride, 32)
+            rows, stride = rows[agree[-1]], min(2 * stride, _LONGEST_STRIDE)
         return common
 
+    def _named(self, patterns: Patterns) -> _RunNames:
+        if not self._names or self._names.pattern_ids is not patterns.ids:
+            self._names = _RunNames(self.ids, patterns.ids)
+        return self._names
+
 
 def _sort_suffixes(ids: np.ndarray) -> np.ndarray:
     """Prefix doubling. Each round sorts only the suffixes that are still tied."""

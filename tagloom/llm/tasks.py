@@ -13,12 +13,16 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tagloom.llm.ragged import Ragged, run_offsets
+from tagloom.tuning import Setting, shuffle_width
 
 BATCH_BYTES = 4 * 2**20
 
 # Numbers in one row of a vector that is summed across tasks.
 _SEGMENT = 1024
 
+# The tasks of a sum fall into one lane for every so many shuffle partitions, and so on with lanes.
+SUM_FAN_IN = Setting("spark.tagloom.sumFanIn", 256)
+
 Columns = Sequence[np.ndarray | pa.Array | list]
 
 
@@ -33,6 +37,11 @@ def document_key() -> Column:
     return F.struct(doc_id, F.xxhash64(text_column()).alias("text_hash")).alias("key")
 
 
+def keyed_rows(docs: DataFrame) -> DataFrame:
+    """The ``document_key`` and the whole ``row``, whose column names then clash with no others."""
+    return docs.select(document_key(), F.struct("*").alias("row"))
+
+
 def record(**fields: np.ndarray | pa.Array) -> pa.Array:
     """Equally long columns as one struct column."""
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
@@ -129,7 +138,8 @@ def sum_over_tasks(
 ) -> np.ndarray:
     """Add up the vectors of ``size`` numbers that tasks compute from their ``text_batches``.
 
-    The vectors are added in segments on the executors, so only the total is collected.
+    The vectors are added in segments on the executors, in a tree that is the deeper the wider the
+    session's shuffles are. Only the total is collected.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -147,7 +157,11 @@ def sum_over_tasks(
             yield list(totals), list(totals.values())
 
     schema = "start bigint, numbers array<double>"
-    summed = map_tasks(map_tasks(rows, cut, schema).repartition("start"), add, schema).toArrow()
+    segments, n_lanes = map_tasks(rows, cut, schema), shuffle_width(rows.sparkSession)
+    while (n_lanes := n_lanes // max(SUM_FAN_IN.of(rows), 2)) > 1:
+        in_lanes = segments.withColumn("lane", F.spark_partition_id() % n_lanes)
+        segments = map_tasks(in_lanes.repartition("start", "lane"), add, schema)
+    summed = map_tasks(segments.repartition("start"), add, schema).toArrow()
     total = np.zeros(size)
     for start, numbers in zip(summed["start"].to_pylist(), summed["numbers"].to_numpy()):
         total[start : start + len(numbers)] = numbers

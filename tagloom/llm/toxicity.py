@@ -1,194 +1,98 @@
 """A toxicity classifier trained by weak supervision.
 
-1. Many cheap voters judge every training document: fixed lexicons and patterns for English, and
+1. Many cheap voters judge every training text: fixed lexicons and patterns for English, and
    lexicons of words and stems learned from the documents that have a label, in any language.
 2. A generative label model learns from the counts of the vote patterns how accurate each voter is
    and which of them echo each other. Known labels anchor it, but it needs none.
-3. Its posteriors label the documents. All of them select further terms, and a logistic regression
-   on the densities of the listed, the learned and those terms is fitted to a sample.
+3. Its posteriors label the texts. All of them select further terms, and a logistic regression on
+   the densities of the listed, the learned and those terms is fitted to a sample.
 
-Scoring is one pass over the documents with a small broadcast model, and shuffles nothing.
+The training texts are shuffled once, to merge copies and meet their labels. Their votes are stored
+beside them, so each later pass has a text's posterior at hand. Lexicons are tables of any size.
+Scoring reads the documents in place, and joins only the words that may be in the vocabulary.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.functions.hashing import DEFAULT_SEED, uniform
+from tagloom.llm.filters import BloomFilter
 from tagloom.llm.label_model import LabelModel
 from tagloom.llm.lexicons import find_terms, learn_lexicon, terms_of
-from tagloom.llm.ragged import Ragged, offsets_of
-from tagloom.llm.tasks import column_function, record, text_column
-from tagloom.operators.skew import fits_broadcast, lookup, store_groups
-from tagloom.sources.scratch import keeps_only_result, materialize, scratch_scope
-
-# Abusive English words, by kind. Each list is one voter.
-WORD_LISTS = {
-    "insults": "idiot idiots moron morons imbecile cretin fool loser losers jerk clown creep freak",
-    "contempt": "stupid dumb pathetic worthless useless disgusting vile ugly brainless ignorant",
-    "dehumanising": "scum scumbag trash garbage filth vermin parasite parasites subhuman",
-    "profanity": "fuck fucking fucker shit bullshit asshole bitch bastard crap prick",
-}
-
-# Abusive turns of phrase and manners of writing. Each pattern is one voter.
-PATTERNS = {
-    "attack": r"(?i)\byou(?: are|'re)? (?:an? |so |such an? )?(?:idiot|moron|loser|stupid|dumb)",
-    "threat": r"(?i)\b(?:kill|hurt|beat|destroy) (?:you|yourself)\b|\bhope you die\b",
-    "dismissal": r"(?i)\b(?:shut up|go to hell|get lost|drop dead|nobody likes you|i hate you)\b",
-    "masked_swearing": r"(?i)\b(?:f[*#@]{1,2}c?k|sh[*#!1]t|b[*!1]tch|a[*$]{2}hole)",
-    "shouting": r"(?:[A-Z]{3,} ){2}[A-Z]{3,}!",
-}
-
-# A lexicon votes if it has this percentage of a text's words. The learned one is dealt out to
-# several such voters, and as a whole votes at each of these levels of hits and percentage.
-_VOTING_DENSITY, _LEARNED_PARTS = 0.1, 4
-_LEARNED_LEVELS = ((8, 0.2), (4, 0.4), (2, 0.8))
-
-VOTERS = (
-    *WORD_LISTS,
-    *(f"learned_part_{part}" for part in range(_LEARNED_PARTS)),
-    *(f"learned_at_{density}%" for _, density in _LEARNED_LEVELS),
-    *PATTERNS,
+from tagloom.llm.ragged import Ragged
+from tagloom.llm.tasks import column_function, text_column
+from tagloom.llm.voters import LEAST_WORDS, VOTERS, WORD_LISTS, cast_votes
+from tagloom.operators.skew import lookup
+from tagloom.sources.scratch import (
+    keeps_only_result,
+    materialize,
+    materialize_observed,
+    new_folder,
+    scratch_scope,
+    write_table,
 )
 
-# A shorter text counts as this long, so that one word does not make it dense.
-_LEAST_WORDS = 50
-
 # Where the weights of the bias, the total density and the number of hits stay without evidence.
 _DEFAULT_WEIGHTS = np.array([-4.0, 4.0, 0.5])
 
-# What a text's hash, label and weight take in a broadcast table.
-_FACT_BYTES = 64
-
-
-def _density(n_hits: np.ndarray, n_words: np.ndarray) -> np.ndarray:
-    return 100 * n_hits / n_words.clip(min=_LEAST_WORDS)
-
-
-def _logistic(margins: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -margins))
-
-
-def cast_votes(texts: Ragged, learned: np.ndarray) -> np.ndarray:
-    """A row per text, with a 0 or 1 for each of the ``VOTERS``."""
-    lexicons = [terms_of(words.split()) for words in WORD_LISTS.values()]
-    lexicons += [learned[part::_LEARNED_PARTS] for part in range(_LEARNED_PARTS)]
-    n_words, (*of_each, of_learned) = find_terms(texts, [*lexicons, learned])
-    votes = [_density(hits.lengths, n_words) >= _VOTING_DENSITY for hits in of_each]
-    n_hits, density = of_learned.lengths, _density(of_learned.lengths, n_words)
-    votes += [(n_hits >= n) & (density >= least) for n, least in _LEARNED_LEVELS]
-    votes += [pc.match_substring_regex(texts.to_binary(), pattern) for pattern in PATTERNS.values()]
-    return np.column_stack(votes).astype(np.int64)
-
-
-def _features(texts: Ragged, vocabulary: np.ndarray) -> tuple[Ragged, Ragged]:
-    """Sparse rows, as positions and values: three for all terms together, then one for each."""
-    n_words, (hits,) = find_terms(texts, [vocabulary])
-    pairs, n_uses = np.unique(hits.owners() * len(vocabulary) + hits.values, return_counts=True)
-    docs, terms = np.divmod(pairs, len(vocabulary))
-    n_terms = np.bincount(docs, minlength=len(texts))
-    overall = [np.ones(len(texts)), *np.log1p([_density(hits.lengths, n_words), hits.lengths])]
-    before = offsets_of(n_terms)[:-1].repeat(len(overall))
-    positions = np.insert(terms + len(overall), before, np.tile(range(len(overall)), len(texts)))
-    values = np.insert(np.log1p(_density(n_uses, n_words[docs])), before, np.ravel(overall, "F"))
-    offsets = offsets_of(n_terms + len(overall))
-    return Ragged(positions, offsets), Ragged(values, offsets)
-
-
-def _predict(weights: np.ndarray, positions: Ragged, values: Ragged) -> np.ndarray:
-    return _logistic(Ragged(weights[positions.values] * values.values, values.offsets).sums())
-
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The classifier, and the ``label_model`` of the ``VOTERS`` that taught it."""
+    """The classifier, and the ``label_model`` of the ``VOTERS`` that taught it.
 
-    vocabulary: np.ndarray
+    ``vocabulary`` is an intermediate table ``term, priority, weight``, so a model fitted in a
+    ``scratch_scope`` ends with it. ``weights`` are those of the bias and of all terms together.
+    """
+
+    vocabulary: DataFrame
     weights: np.ndarray
     label_model: LabelModel
 
-    def score(self, texts: Ragged) -> pa.Array:
-        return pa.array(_predict(self.weights, *_features(texts, self.vocabulary)))
-
 
 def fit_toxicity_model(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_terms: int | None = None
+    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_features: int = 2**22
 ) -> ToxicityModel:
     """Learn from ``docs`` and from the rows ``doc_id, toxic`` of ``labels`` that belong to them.
 
     The learned lexicon comes from all labelled texts, and the label model and the further terms
-    from all documents. Both lists keep every telling term, unless ``max_terms`` is given. Only the
-    classifier's weights are fitted to a sample, of about ``max_examples`` distinct texts.
-    Null labels, and labels that contradict each other, are ignored. With nothing to learn from, the
+    from all texts, copies counting once. Every telling term is kept. Only the classifier's weights
+    are fitted to a sample, of about ``max_examples`` texts and ``max_features`` hits in all. Null
+    labels, and labels that contradict each other, are ignored. With nothing to learn from, the
     classifier goes by the density of the ``WORD_LISTS``.
     """
-    texts = docs.select(F.col("doc_id").cast("bigint"), text_column())
-    texts = texts.withColumn("text_hash", F.xxhash64("text"))
-    label = F.avg((F.col("toxic").cast("int") == 1).cast("double")).alias("label")
+    folder = new_folder(docs.sparkSession, "table")
     with scratch_scope(docs.sparkSession):
-        known = materialize(labels.groupBy("doc_id").agg(label).where(F.col("label").isin(0, 1)))
-        copies = lookup(texts.drop("text"), known, ["doc_id"], "left").groupBy("text_hash")
-        distinct, hot_texts = store_groups(
-            copies.agg(F.count("*").alias("n_rows"), F.avg("label").alias("label")), ["text_hash"]
-        )
-
-        def texts_with(facts: DataFrame) -> DataFrame:
-            if fits_broadcast(facts, F.lit(_FACT_BYTES)):
-                return texts.join(F.broadcast(facts), "text_hash")
-            return hot_texts.lookup(texts, facts)
-
-        def learn(judged: DataFrame) -> np.ndarray:
-            # The copies of a text count as one together.
-            facts = judged.select("text_hash", "label", (1 / F.col("n_rows")).alias("weight"))
-            return learn_lexicon(texts_with(facts), max_terms)
-
-        learned = learn(distinct.where(F.isnotnull("label")))
-        label_model, posteriors = _fit_label_model(texts, known, learned)
-        guesses = {"is_known": F.isnotnull("label"), "label": F.coalesce("label", "posterior")}
-        judged = materialize(distinct.join(posteriors, "text_hash").withColumns(guesses))
-        listed = terms_of(" ".join(WORD_LISTS.values()).split())
-        vocabulary = pd.unique(np.concatenate([listed, learn(judged), learned]))
-        sample = materialize(_stratified_sample(judged, max_examples))
-        examples = _distinct_texts(texts_with(sample))
-        return ToxicityModel(vocabulary, _fit_weights(examples, vocabulary), label_model)
-
-
-def _stratified_sample(judged: DataFrame, size: int) -> DataFrame:
-    """About ``size`` rows ``text_hash, label, weight``: half of each class, known labels first.
-
-    A class leaves to the other what it cannot fill. The weights restore the sizes of the classes.
-    """
-    is_toxic = F.col("label") >= 0.5
-    counts = np.zeros((2, 2))
-    for toxic, is_known, n_texts in judged.groupBy(is_toxic, "is_known").count().collect():
-        counts[int(toxic), int(is_known)] = n_texts
+        texts = _distinct_texts(docs, labels).withColumn("weight", F.lit(1.0))
+        learned = learn_lexicon(texts.where(F.isnotnull("label")))
+        label_model, judged = _judge(texts, BloomFilter.of(learned.select("term")))
+        vocabulary = materialize(_vocabulary(learn_lexicon(judged), learned))
+        examples = _features(_stratified_sample(judged, max_examples), vocabulary)
+        weights, of_terms = _fit_weights(_at_most(examples, max_features))
+        of_terms = docs.sparkSession.createDataFrame(of_terms)
+        weighted = vocabulary.drop("weight").join(of_terms, "term", "left").fillna(0.0, "weight")
+        return ToxicityModel(write_table(weighted, folder), weights, label_model)
 
-    def of_class(toxic: bool) -> DataFrame:
-        n_guessed, n_known = counts[int(toxic)].tolist()
-        room = max(size / 2, size - float(counts[int(not toxic)].sum()), 1)
-        share = F.when(F.col("is_known"), room / max(n_known, 1))
-        share = share.otherwise((room - n_known) / max(n_guessed, 1))
-        weight = F.lit(max((n_guessed + n_known) / room, 1.0)).alias("weight")
-        drawn = judged.where((is_toxic == toxic) & (uniform(DEFAULT_SEED, "text_hash") < share))
-        return drawn.select("text_hash", "label", weight)
 
-    return of_class(True).union(of_class(False))
+@keeps_only_result
+def _distinct_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``text_hash, text, label``. Merging and joining share one shuffle of the texts."""
 
+    def agreed(rows: DataFrame, key: str, label: Column) -> DataFrame:
+        return rows.groupBy(key).agg(F.avg(label).alias("label")).where(F.col("label").isin(0, 1))
 
-@keeps_only_result
-def _distinct_texts(examples: DataFrame) -> DataFrame:
-    return examples.select("text", "label", "weight").distinct()
+    texts = docs.select(F.col("doc_id").cast("bigint"), text_column())
+    texts = texts.withColumn("text_hash", F.xxhash64("text"))
+    known = materialize(agreed(labels, "doc_id", (F.col("toxic").cast("int") == 1).cast("double")))
+    known = agreed(lookup(texts.drop("text"), known, ["doc_id"]), "text_hash", F.col("label"))
+    return texts.drop("doc_id").dropDuplicates(["text_hash"]).join(known, "text_hash", "left")
 
 
-def _fit_label_model(
-    texts: DataFrame, known: DataFrame, learned: np.ndarray
-) -> tuple[LabelModel, DataFrame]:
-    """The model, and the ``posterior`` that it gives each distinct ``text_hash``.
+def _judge(texts: DataFrame, learned: BloomFilter) -> tuple[LabelModel, DataFrame]:
+    """The label model, and the texts with its posterior as ``label`` unless that ``is_known``.
 
     Only the counts of vote patterns are collected, and few voters can form few patterns.
     """
@@ -197,45 +101,98 @@ def _fit_label_model(
     def vote(batch: Ragged) -> pa.Array:
         return pa.array((cast_votes(batch, learned) << bits).sum(axis=1))
 
-    pattern = column_function(vote, "bigint")("text")
-    votes = materialize(texts.select("doc_id", "text_hash", pattern.alias("votes")))
-    tallies = lookup(votes, known, ["doc_id"], "left").groupBy("votes", "label").count().toArrow()
+    voted = materialize(texts.withColumn("votes", column_function(vote, "bigint")("text")))
+    tallies = voted.groupBy("votes", "label").count().toArrow()
     tallies = tallies.sort_by([("votes", "ascending"), ("label", "ascending")])
     patterns, labels, counts = (column.to_numpy() for column in tallies)
     model = LabelModel.fit(patterns[:, None] >> bits & 1, counts, labels)
 
-    def judge(batch: Ragged) -> pa.Array:
+    def weigh_votes(batch: Ragged) -> pa.Array:
         return pa.array(model.posteriors(batch.values[:, None] >> bits & 1))
 
-    posterior = column_function(judge, "double")(F.array("votes")).alias("posterior")
-    return model, votes.select("text_hash", "votes").distinct().select("text_hash", posterior)
+    label = F.coalesce("label", column_function(weigh_votes, "double")(F.array("votes")))
+    return model, voted.withColumns({"is_known": F.isnotnull("label"), "label": label})
+
+
+def _vocabulary(*lexicons: DataFrame) -> DataFrame:
+    """The listed words, then the terms of each lexicon by falling evidence, all of weight 0."""
+    listed = terms_of(" ".join(WORD_LISTS.values()).split())
+    entries = lexicons[0].sparkSession.createDataFrame(pa.table({"term": listed}))
+    entries = entries.withColumns({"source": F.lit(0), "doubt": F.lit(0.0)})
+    for source, lexicon in enumerate(lexicons, 1):
+        entries = entries.union(lexicon.select("term", F.lit(source), -F.col("evidence")))
+    priority = F.min(F.struct("source", "doubt", "term")).alias("priority")
+    return entries.groupBy("term").agg(priority, F.lit(0.0).alias("weight"))
+
+
+def _stratified_sample(judged: DataFrame, size: int) -> DataFrame:
+    """About ``size`` of the texts: half of each class, known labels first.
+
+    A class leaves to the other what it cannot fill. ``n_texts`` is how many a text stands for.
+    """
+    is_toxic = F.col("label") >= 0.5
+    counts = np.zeros((2, 2))
+    for toxic, is_known, n_texts in judged.groupBy(is_toxic, "is_known").count().collect():
+        counts[int(toxic), int(is_known)] = n_texts
+    (n_guessed, n_known), n_texts = counts.T, counts.sum(axis=1)
+    room = (size - n_texts[::-1]).clip(min=max(size / 2, 1))
+
+    def of_class(values: np.ndarray) -> Column:
+        return F.lit(values.tolist())[is_toxic.cast("int")]
+
+    share = F.when(F.col("is_known"), of_class(room / n_known.clip(min=1)))
+    share = share.otherwise(of_class((room - n_known) / n_guessed.clip(min=1)))
+    return judged.where(uniform(DEFAULT_SEED, "text_hash") < share).select(
+        "text_hash", "text", "label", of_class((n_texts / room).clip(min=1)).alias("n_texts")
+    )
+
+
+def _features(rows: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """In place of ``text``: its ``hits``, their ``values``, and the ``overall`` values."""
+
+    def log_density(n_uses: Column) -> Column:
+        return F.log1p(100 * n_uses / F.greatest("n_words", F.lit(LEAST_WORDS)))
+
+    n_hits = F.aggregate("hits.n_uses", F.lit(0.0), lambda total, n_uses: total + n_uses)
+    overall = F.array(F.lit(1.0), log_density(n_hits), F.log1p(n_hits))
+    values = F.transform("hits.n_uses", log_density)
+    return find_terms(rows, vocabulary).withColumns({"overall": overall, "values": values})
+
+
+def _at_most(examples: DataFrame, max_features: int) -> pa.Table:
+    """Measure the examples, and collect as large a share of them as has that many hits."""
+    examples, (n_hits,) = materialize_observed(examples, F.sum(F.size("hits")))
+    drawn = examples.where(uniform(DEFAULT_SEED + 1, "text_hash") * (n_hits or 0) < max_features)
+    columns = "text_hash", "label", "n_texts", "overall", "hits.term", "values"
+    return drawn.select(*columns).toArrow().sort_by("text_hash")
 
 
 def _fit_weights(
-    examples: DataFrame, vocabulary: np.ndarray, penalty: float = 0.5, steps: int = 400
-) -> np.ndarray:
-    """Logistic regression on probabilities as labels, by AdaGrad on the whole sample."""
-
-    def describe(batch: Ragged) -> pa.Array:
-        positions, values = _features(batch, vocabulary)
-        return record(positions=positions.to_lists(), values=values.to_lists())
-
-    features = column_function(describe, "positions array<bigint>, values array<double>")("text")
-    rows = examples.select(features.alias("features"), "label", "weight").toArrow()
-    positions, values = map(Ragged.from_arrow, rows["features"].combine_chunks().flatten())
-    defaults = np.append(_DEFAULT_WEIGHTS, np.zeros(len(vocabulary)))
-    weights, squares, labels = defaults.copy(), 1e-9, rows["label"].to_numpy()
-    n_texts = rows["weight"].to_numpy()
+    examples: pa.Table, penalty: float = 0.5, steps: int = 400
+) -> tuple[np.ndarray, pa.Table]:
+    """Logistic regression on probabilities as labels, by AdaGrad: overall and ``term, weight``."""
+    overall, hits, values = (
+        Ragged.from_arrow(examples[name].combine_chunks()) for name in ("overall", "term", "values")
+    )
+    n, (terms, numbers) = len(_DEFAULT_WEIGHTS), np.unique(hits.values, return_inverse=True)
+    labels, n_texts = examples["label"].to_numpy(), examples["n_texts"].to_numpy()
+    dense, defaults = overall.values.reshape(-1, n), np.pad(_DEFAULT_WEIGHTS, (0, len(terms)))
+    weights, squares = defaults.copy(), 1e-9
     for _ in range(steps):
-        errors = (n_texts * (_predict(weights, positions, values) - labels)).repeat(values.lengths)
-        gradient = penalty * (weights - defaults)
-        gradient += np.bincount(positions.values, errors * values.values, len(weights))
+        of_terms = Ragged(weights[n + numbers] * values.values, hits.offsets).sums()
+        errors = n_texts * (np.exp(-np.logaddexp(0, -dense @ weights[:n] - of_terms)) - labels)
+        by_term = np.bincount(numbers, errors.repeat(hits.lengths) * values.values, len(terms))
+        gradient = penalty * (weights - defaults) + np.append(errors @ dense, by_term)
         squares += gradient**2
         weights -= gradient / np.sqrt(squares)
-    return weights
+    return weights[:n], pa.table({"term": terms, "weight": weights[n:]})
 
 
+@keeps_only_result
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id, score`` for every row. A null or empty text scores like any harmless one."""
-    score = column_function(model.score, "double")(text_column())
-    return docs.select("doc_id", score.alias("score"))
+    weights = F.concat(F.lit(model.weights.tolist()), F.col("hits.weight"))
+    products = F.zip_with(weights, F.concat("overall", "values"), lambda weight, x: weight * x)
+    margin = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+    described = _features(docs.select("doc_id", text_column()), model.vocabulary)
+    return described.select("doc_id", (1 / (1 + F.exp(-margin))).alias("score"))

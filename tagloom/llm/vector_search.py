@@ -1,205 +1,201 @@
 """Nearest neighbours by inner product, from balanced posting lists.
 
-Centroids of equally large clusters are fitted to a sample and held in memory as a graph. Every
-vector is posted to its nearest centroid, and one near a boundary also to the next few. A query
-reads the lists whose centroids are within some ratio of its nearest one's distance. That ratio is
-widened until the recall, measured against brute force on a sample of the queries, is high enough.
+Every vector is posted to its nearest centroid, and one on a boundary also across it. A query walks
+the graphs of the centroids, level by level, and reads the lists that are within some ratio of the
+nearest one's distance. That ratio is chosen so that the recall, measured against brute force on a
+sample of the queries, is high enough. However many of a vector's lists a query reads, it scores the
+vector once, so a search never takes more inner products than brute force.
 
-Vectors get one more coordinate that gives them all the same length, and queries a zero there. The
-nearest vector is then the one with the largest inner product, whatever the lengths were.
+The index is a few stored tables. A task holds one graph, or one tile of lists and their queries.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagloom.functions.hashing import DEFAULT_SEED, uniform
-from tagloom.llm.centroids import CentroidGraph, balanced_centroids, blocks, paired_dots
-from tagloom.llm.ragged import Ragged, ranges, run_offsets
-from tagloom.llm.tasks import Columns, column_function, map_tasks
+from tagloom.llm.posting_lists import (
+    Layout,
+    PostingLists,
+    build_posting_lists,
+    child_node,
+    graph_of,
+)
+from tagloom.llm.ragged import Ragged, offsets_of
+from tagloom.llm.tasks import Columns, map_tasks
+from tagloom.llm.tiles import even_tile_rows, scan_tiles
+from tagloom.llm.vectors import best_products, is_finite_vector, matrix
 from tagloom.operators.ranking import top_per_group
-from tagloom.operators.skew import cut_into_tiles
-from tagloom.sources.scratch import keeps_only_result, materialize
-from tagloom.sources.tables import empty_table
-from tagloom.tuning import at_full_width
+from tagloom.operators.skew import lookup
+from tagloom.sources.scratch import keeps_only_result, materialize, materialize_observed
 
 _PAIRS = "query_id bigint, vec_id bigint, score double"
-_MAX_HELD_PAIRS = 2**19
-
-
-@dataclass(frozen=True)
-class Layout:
-    """How an index is built and read.
-
-    Centroids are fitted to ``sample_per_list`` vectors each, and to ``max_sample_numbers`` numbers
-    in all. Beyond that, lists grow longer than ``list_vectors``. A task scans one tile at a time:
-    adjacent lists, or part of a long one, of about ``tile_numbers`` numbers.
-    """
-
-    list_vectors: int = 128
-    max_replicas: int = 4
-    replica_ratio: float = 1.1
-    beam: int = 12
-    sample_per_list: int = 32
-    max_sample_numbers: int = 2**24
-    tile_numbers: int = 2**21
-    recall_queries: int = 400
-
-
-def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return np.stack(vectors.to_numpy(zero_copy_only=False)).astype(np.float64)
-
-
-def _lifted(vectors: np.ndarray, max_norm: float) -> np.ndarray:
-    scaled = vectors / max_norm
-    return np.column_stack([scaled, np.sqrt((1 - (scaled * scaled).sum(axis=1)).clip(min=0))])
-
-
-class _Ranking:
-    """The best ``k`` of some vectors for each of some queries, both as tables of ``id, vector``."""
-
-    def __init__(self, queries: pa.Table, vectors: pa.Table | pa.RecordBatch, k: int):
-        self.queries, self.query_ids = _matrix(queries["vector"]), queries["id"].to_numpy()
-        self.vectors, self.ids, self.k = _matrix(vectors["vector"]), vectors["id"].to_numpy(), k
-        self.floors, self.held = np.full(len(queries), -np.inf), [np.zeros(0, np.int64)]
-        # A matrix product rounds unevenly, so it only shortlists, with this allowance for ties.
-        longest = np.linalg.norm(self.vectors, axis=1).max()
-        self.slack = 1e-12 * longest * np.linalg.norm(self.queries, axis=1)
-
-    def compare(self, query_rows: np.ndarray, rows: np.ndarray) -> None:
-        for part in blocks(len(query_rows), len(rows)):
-            asking = query_rows[part]
-            scores = self.queries[asking] @ self.vectors[rows].T
-            scores[self.query_ids[asking, None] == self.ids[rows]] = -np.inf
-            if len(rows) >= self.k:
-                kth = np.partition(scores, -self.k, axis=1)[:, -self.k]
-                self.floors[asking] = np.maximum(self.floors[asking], kth)
-            which, found = np.nonzero(scores > (self.floors - self.slack)[asking, None])
-            self.held.append(asking[which] * len(self.ids) + rows[found])
-            if sum(map(len, self.held)) > _MAX_HELD_PAIRS + self.k * len(self.queries):
-                asked, found, _ = self.best()
-                self.held = [asked * len(self.ids) + found]
-
-    def best(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Query rows, vector rows and exact scores. Ties go to the smaller id."""
-        asked, found = np.divmod(np.unique(np.concatenate(self.held)), len(self.ids))
-        scores = paired_dots(self.queries, asked, self.vectors, found)
-        order, runs = np.lexsort([self.ids[found], -scores, asked]), run_offsets(asked)
-        order = order[ranges(runs[:-1], np.diff(runs).clip(max=self.k))]
-        return asked[order], found[order], scores[order]
-
-
-@dataclass(frozen=True)
-class _Router:
-    """Chooses a query's lists: those within a ratio, and in any case ``enough`` vectors' worth."""
-
-    graph: CentroidGraph
-    home_sizes: np.ndarray
-    enough: int
-
-    def lists(self, queries: np.ndarray, ratio: float) -> Ragged:
-        directions = queries / np.linalg.norm(queries, axis=1, keepdims=True)
-        points = np.column_stack([directions, np.zeros(len(queries))])
-        return self.graph.search(points, ratio, self.home_sizes, self.enough)[0]
+_VISIT = ["id", "vector", "root", "node", "ratio", "nearest"]
 
 
 @dataclass(frozen=True)
 class PostingIndex:
-    """``postings`` has a row ``id, vector, lists`` per vector; its home list stands first."""
+    """Posting lists to search. Both vectors and queries are stored tables of ``id, vector``."""
 
-    postings: DataFrame
-    graph: CentroidGraph
-    home_sizes: np.ndarray
+    tables: PostingLists
     layout: Layout
 
     @staticmethod
     def build(vectors: DataFrame, layout: Layout = Layout()) -> "PostingIndex":
-        """Index every row of a non-empty table of ``usable_vectors``."""
-        squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
-        summary = F.count("*"), F.max(F.size("vector")), F.sqrt(F.max(squares))
-        n_vectors, dimension, max_norm = vectors.agg(*summary).first()
-        most_lists = layout.max_sample_numbers // (dimension * layout.sample_per_list)
-        n_lists = max(min(n_vectors // layout.list_vectors, most_lists), 1)
-        sample = _matrix(_sample(vectors, n_lists * layout.sample_per_list)["vector"])
-        graph = CentroidGraph(balanced_centroids(_lifted(sample, max_norm), n_lists))
-
-        def post(batch: Ragged) -> pa.Array:
-            points = _lifted(batch.values.reshape(len(batch), -1).astype(np.float64), max_norm)
-            lists, distances = graph.search(points, 0, np.ones(n_lists, np.int64), layout.beam)
-            nearest = lists.starts.repeat(lists.lengths)
-            is_close = distances.values <= layout.replica_ratio * distances.values[nearest]
-            is_early = np.arange(len(nearest)) - nearest < layout.max_replicas
-            return lists.where(is_close & is_early).to_lists()
-
-        lists = column_function(post, "array<bigint>")("vector")
-        postings = materialize(at_full_width(vectors, "id").withColumn("lists", lists))
-        homes = postings.groupBy(F.col("lists")[0]).count().toArrow()
-        home_sizes = np.bincount(homes[0], homes[1], n_lists).astype(np.int64)
-        return PostingIndex(postings, graph, home_sizes, layout)
+        """Index every row."""
+        return PostingIndex(build_posting_lists(vectors, layout), layout)
 
     def calibrate(self, queries: DataFrame, k: int, recall: float) -> tuple[float, float]:
         """A distance ratio that reaches ``recall`` on a sample of queries, and the recall there."""
-        sample, router = _sample(queries, self.layout.recall_queries), self._router(k)
-
-        def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-            for batch in batches:
-                ranking = _Ranking(sample, batch, k)
-                ranking.compare(np.arange(len(sample)), np.arange(len(batch)))
-                asked, found, scores = ranking.best()
-                yield asked, ranking.ids[found], scores, batch["lists"].take(found)
-
-        if not len(sample):
+        sample = _sample(queries, self.layout.recall_queries)
+        truth = materialize(_brute_force(sample, self.tables.postings, k))
+        sample = queries.sparkSession.createDataFrame(sample)
+
+        def ratios_needed(ratio: float) -> np.ndarray:
+            probes = self._route(sample, k, ratio).withColumnRenamed("id", "query_id")
+            holding = F.filter("read", lambda probe: F.array_contains("lists", probe["list"]))
+            least = F.coalesce(F.array_min(holding["ratio"]), F.lit(math.inf))
+            needed = truth.join(probes, ["query_id", "node"], "left").select(least)
+            return np.sort(needed.toArrow()[0].to_numpy())
+
+        needed = ratios_needed(math.inf)
+        if not len(needed):
             return 1.0, 1.0
-        exact = map_tasks(self.postings, brute_force, f"{_PAIRS}, lists array<bigint>")
-        truth = _top(exact, k).toArrow()
-        holders, n_lists = Ragged.from_arrow(truth["lists"].combine_chunks()), len(self.home_sizes)
-        needed = truth["query_id"].to_numpy()[holders.owners()] * n_lists + holders.values
-        margin = 2**-10
-        while True:
-            probed = router.lists(_matrix(sample["vector"]), 1 + margin)
-            is_read = np.isin(needed, probed.owners() * n_lists + probed.values)
-            missed = (Ragged(is_read, holders.offsets).sums() == 0).sum() / max(len(truth), 1)
-            if 1 - missed >= recall:
-                return 1 + margin, float(1 - missed)
-            margin *= 1.1 if missed < 0.2 else 1.5
-
-    def search(self, queries: DataFrame, k: int, ratio: float) -> DataFrame:
-        """``query_id, vec_id, score, pos``: each query's best ``k`` in the lists that it reads."""
-        router = self._router(k)
-
-        def route(batch: Ragged) -> pa.Array:
-            vectors = batch.values.reshape(len(batch), -1).astype(np.float64)
-            return router.lists(vectors, ratio).to_lists()
-
-        def scan_tile(asking: pa.Table, posted: pa.Table) -> pa.Table:
-            if not len(asking) or not len(posted):
-                return pa.table({})
-            ranking, readers = _Ranking(asking, posted, k), _rows_by_list(asking)
-            for number, rows in _rows_by_list(posted).items():
-                if number in readers:
-                    ranking.compare(readers[number], rows)
-            asked, found, scores = ranking.best()
-            query_ids, ids = ranking.query_ids[asked], ranking.ids[found]
-            return pa.table({"query_id": query_ids, "vec_id": ids, "score": scores})
-
-        tile_rows = max(self.layout.tile_numbers // self.graph.centroids.shape[1], 1)
-        per_shard = max(int(tile_rows / (self.layout.max_replicas * self.home_sizes.mean())), 1)
-        lists = column_function(route, "array<bigint>", batch_bytes=2**18)("vector")
-        probes = materialize(at_full_width(queries, "id").withColumn("lists", lists))
-        sides = _by_shard(probes, per_shard), _by_shard(self.postings, per_shard)
-        asking, posted, tile = cut_into_tiles(*sides, "shard", ("id", "id"), tile_rows)
-        asking, posted = (at_full_width(side, *tile).groupBy(*tile) for side in (asking, posted))
-        found = asking.cogroup(posted).applyInArrow(scan_tile, _PAIRS)
-        # Replicas of one vector may be found in several tiles.
-        return _top(found.repartition("query_id").distinct(), k)
-
-    def _router(self, k: int) -> _Router:
-        beam_vectors = int(self.layout.beam * self.home_sizes.mean())
-        return _Router(self.graph, self.home_sizes, max(k + 1, beam_vectors))
+        # A narrower walk can miss a list that is within its ratio, so the ratio is tried out.
+        least, margin = max(needed[math.ceil(recall * len(needed)) - 1], 1.0), 2**-8
+        while (reached := np.isfinite(ratios_needed(least * (1 + margin))).mean()) < recall:
+            margin *= 4
+        return float(least * (1 + margin)), float(reached)
+
+    def search(self, queries: DataFrame, k: int, ratio: float) -> tuple[DataFrame, int]:
+        """Each query's best ``k`` as ``query_id, vec_id, score, pos``, and the products taken."""
+        tile_rows = self.layout.tile_rows(self.tables.dimension)
+        shard_rows = even_tile_rows(queries.sparkSession, self.tables.n_vectors, tile_rows // 2)
+        shard_lists = math.ceil(shard_rows / self.layout.list_vectors)
+
+        def scan_lists(asking: pa.Table, posted: pa.Table) -> Columns:
+            return _scan(asking, posted, shard_lists, k)
+
+        probes = self._route(queries, k, ratio).withColumn("lists", F.col("read.list"))
+        sides = materialize(probes.drop("read")), self.tables.postings
+        turn = F.shiftright("shard.node", 1) + F.col("shard.number")
+        found = scan_tiles(
+            *(_by_shard(side, shard_lists) for side in sides),
+            key="shard",
+            tile_rows=tile_rows,
+            scan=scan_lists,
+            schema=f"{_PAIRS}, n_products bigint",
+            turn=turn,
+        )
+        found, (n_products,) = materialize_observed(found, F.sum("n_products"))
+        return _top(found.drop("n_products"), k), n_products or 0
+
+    def _route(self, queries: DataFrame, k: int, ratio: float) -> DataFrame:
+        """``id, vector, node, read``: each ``list`` to read, with the least ``ratio`` that does.
+
+        The nearest lists that together have ``k`` vectors are read at any ratio, and need 0.
+        """
+        tile_rows = self.layout.tile_rows(self.tables.dimension)
+        tile_rows = even_tile_rows(queries.sparkSession, queries.count(), tile_rows)
+        start = {"root": F.col("node"), "ratio": F.lit(0.0), "nearest": F.lit(math.inf)}
+        sized = queries.withColumn("dimension", F.size("vector"))
+        visits = sized.join(self.tables.roots, "dimension").withColumns(start).select(*_VISIT)
+        schema = f"""{visits.schema.toNullable().toDDL()},
+            lists array<int>, distances array<double>, is_split array<boolean>, n_sure int"""
+        beam, probes = self.layout.beam, []
+
+        def walk_graph(arriving: pa.Table, node: pa.Table) -> Columns:
+            return _walk(arriving, node, ratio, k, beam)
+
+        for level in self.tables.levels:
+            found = scan_tiles(visits, level, "node", tile_rows, walk_graph, schema, ("id", "node"))
+            nearest = F.least("nearest", F.col("distances")[0])
+            if probes:
+                nearest = F.min(nearest).over(Window.partitionBy("id", "root"))
+            found = _within(found.withColumn("nearest", nearest), ratio)
+            found = found if level is self.tables.levels[-1] else materialize(found)
+            probes.append(found.where(F.size("read") > 0).select("id", "vector", "node", "read"))
+            deeper = found.drop("ratio").select("*", F.inline("entered"))
+            node = child_node(F.col("node"), F.col("list"))
+            visits = deeper.withColumn("node", node).select(*_VISIT)
+        return reduce(DataFrame.union, probes)
+
+
+def _walk(visits: pa.Table, node: pa.Table, ratio: float, enough: int, beam: int) -> Columns:
+    """The visits with a node's near lists, and how many of the first are read in any case."""
+    graph, (numbers, n_homes) = graph_of(node), node["sizes"][0].values.flatten()
+    sizes = np.bincount(numbers, n_homes, len(graph.centroids)).astype(np.int64)
+    queries = matrix(visits["vector"])
+    queries /= np.abs(queries).max(axis=1, keepdims=True)
+    points = np.pad(queries / np.linalg.norm(queries, axis=1, keepdims=True), [(0, 0), (0, 1)])
+    lists, distances = graph.search(points, ratio, sizes, max(enough, beam * sizes.mean()))
+
+    passed = offsets_of(sizes[lists.values])
+    is_sure = passed[:-1] - passed[lists.starts].repeat(lists.lengths) < enough
+    is_split = Ragged(np.isin(lists.values, node["split"][0].values), lists.offsets)
+    found = (column.to_lists() for column in (lists, distances, is_split))
+    return *visits.select(_VISIT).columns, *found, Ragged(is_sure, lists.offsets).sums()
+
+
+def _within(found: DataFrame, ratio: float) -> DataFrame:
+    """The visits with their lists within the ratio: those ``read``, and those ``entered``."""
+    probes = F.transform(
+        F.arrays_zip("lists", "distances", "is_split"),
+        lambda near, place: F.struct(
+            near["lists"].alias("list"),
+            F.when((place < F.col("n_sure")) & (F.col("ratio") == 0), 0.0)
+            .otherwise(F.greatest("ratio", near["distances"] / F.col("nearest")))
+            .alias("ratio"),
+            near["is_split"].alias("is_split"),
+        ),
+    )
+    near = found.withColumn("probes", F.filter(probes, lambda probe: probe["ratio"] <= ratio))
+    return near.select(
+        *_VISIT,
+        F.filter("probes", lambda probe: ~probe["is_split"]).alias("read"),
+        F.filter("probes", lambda probe: probe["is_split"]).alias("entered"),
+    )
+
+
+def _by_shard(rows: DataFrame, shard_lists: int) -> DataFrame:
+    """Each row once for every run of adjacent lists of its node in which it has any."""
+    numbers = F.array_distinct(F.transform("lists", lambda number: F.floor(number / shard_lists)))
+    numbered = rows.withColumn("number", F.explode(numbers))
+    return numbered.select("id", "vector", "lists", F.struct("node", "number").alias("shard"))
+
+
+def _scan(asking: pa.Table, posted: pa.Table, shard_lists: int, k: int) -> Columns:
+    """Each query's best in one shard. A vector counts in the first of its lists that is read."""
+    vectors, ids = matrix(posted["vector"]), posted["id"].to_numpy()
+    probed, held = (Ragged.from_arrow(side["lists"].combine_chunks()) for side in (asking, posted))
+    n_lists = max(probed.values.max(), held.values.max()) + 1
+    places = np.flatnonzero(held.values // shard_lists == posted["shard"][0]["number"].as_py())
+    places = places[np.argsort(held.values[places], kind="stable")]
+    entries = Ragged(np.arange(len(places)), held.values[places].searchsorted(range(n_lists + 1)))
+    rows = held.owners_at(places)
+    before = places - np.arange(1, held.lengths.max())[:, None]
+    earlier_lists = np.where(before >= held.starts[rows], held.values[before], n_lists)
+
+    found = []
+    for query_id, query, lists in zip(asking["id"].to_numpy(), matrix(asking["vector"]), probed):
+        is_read, read = np.zeros(n_lists + 1, bool), entries.take(lists).values
+        is_read[lists] = True
+        scored = rows[read[~is_read[earlier_lists[:, read]].any(axis=0)]]
+        if not len(scored):
+            continue
+        scores = np.einsum("ij,j->i", vectors.take(scored, axis=0), query)
+        kth = max(len(scores) - k, 0)
+        best = np.flatnonzero(~(scores < np.partition(scores, kth)[kth]))
+        best = best[np.lexsort([ids[scored[best]], -scores[best]])[:k]]
+        n_products = (np.arange(len(best)) == 0) * len(scored)
+        found.append((np.full(len(best), query_id), ids[scored[best]], scores[best], n_products))
+    return [np.concatenate(parts) for parts in zip(*found)] or [np.zeros(0, np.int64)] * 4
 
 
 def _sample(vectors: DataFrame, n: int) -> pa.Table:
@@ -209,22 +205,27 @@ def _sample(vectors: DataFrame, n: int) -> pa.Table:
     return vectors.where(likely).orderBy(chance).limit(n).toArrow()
 
 
-def _top(pairs: DataFrame, k: int) -> DataFrame:
-    return top_per_group(pairs, ["query_id"], [F.desc("score"), "vec_id"], k)
+def _brute_force(sample: pa.Table, postings: DataFrame, k: int) -> DataFrame:
+    """The true best ``k`` of a few queries, but for themselves, with their ``node, lists``."""
 
+    def compare_all(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        dimensions = sample["vector"].combine_chunks().value_lengths().to_numpy()
+        for batch in batches:
+            own_dimensions = batch["vector"].value_lengths().to_numpy()
+            for dimension in np.intersect1d(dimensions, own_dimensions):
+                asking = sample.filter(dimensions == dimension)
+                rows = batch.filter(own_dimensions == dimension).sort_by("id")
+                sides = matrix(asking["vector"]), matrix(rows["vector"])
+                asked, found, scores = best_products(*sides, k)
+                ids, *place = rows.select(["id", "node", "lists"]).take(found).columns
+                yield asking["id"].to_numpy()[asked], ids, scores, *place
 
-def _by_shard(rows: DataFrame, lists_per_shard: int) -> DataFrame:
-    """Each row once per run of adjacent lists that it has any of, with its lists there."""
-    shards = F.transform("lists", lambda number: F.floor(number / lists_per_shard))
-    own = F.filter("lists", lambda number: F.floor(number / lists_per_shard) == F.col("shard"))
-    return rows.withColumn("shard", F.explode(F.array_distinct(shards))).withColumn("lists", own)
+    best = _top(map_tasks(postings, compare_all, f"{_PAIRS}, node bigint, lists array<int>"), k)
+    return best.where(F.col("query_id") != F.col("vec_id"))
 
 
-def _rows_by_list(rows: pa.Table) -> dict[int, np.ndarray]:
-    lists = Ragged.from_arrow(rows["lists"].combine_chunks())
-    order = np.argsort(lists.values, kind="stable")
-    grouped = Ragged(lists.owners()[order], run_offsets(lists.values[order]))
-    return dict(zip(lists.values[order[grouped.starts]].tolist(), grouped))
+def _top(pairs: DataFrame, k: int) -> DataFrame:
+    return top_per_group(pairs, ["query_id"], [F.desc("score"), "vec_id"], k)
 
 
 def usable_vectors(rows: DataFrame) -> DataFrame:
@@ -233,9 +234,9 @@ def usable_vectors(rows: DataFrame) -> DataFrame:
     Those are rows without an id, and vectors that are null, all zero, or hold a null or a number
     that is not finite. Rows with the same id count as one, with the smallest of their vectors.
     """
-    is_finite = F.forall("embedding", lambda x: (F.abs(x) < float("inf")).eqNullSafe(True))
-    usable = F.isnotnull("vec_id") & is_finite & F.exists("embedding", lambda x: x != 0)
-    by_id = rows.where(usable).groupBy(F.col("vec_id").cast("bigint").alias("id"))
+    has_direction = is_finite_vector("embedding") & F.exists("embedding", lambda x: x != 0)
+    usable = rows.where(F.isnotnull("vec_id") & has_direction)
+    by_id = usable.groupBy(F.col("vec_id").cast("bigint").alias("id"))
     return by_id.agg(F.min("embedding").alias("vector"))
 
 
@@ -245,19 +246,26 @@ def nearest_neighbours(
 ) -> DataFrame:
     """``query_id, rank, vec_id, score``: for each query its ``k`` nearest found, or all if fewer.
 
-    Both tables have ``vec_id, embedding``. Only ``usable_vectors`` of the most common dimension
-    take part, and a query never finds its own id. Scores are exact inner products in double
-    precision; ties go to the smaller id. ``sampled_recall`` is what the calibration measured.
+    Both tables have ``vec_id, embedding``; other columns are ignored. All ``usable_vectors`` take
+    part. A query meets those of its own dimension, and never finds its own id. Scores are inner
+    products in double precision; ties go to the smaller id. Equal vectors share one entry of the
+    index. ``sampled_recall`` is what the calibration measured. An empty table gives no row.
     """
     if k < 1 or not 0 < recall <= 1:
         raise ValueError("needs at least one neighbour and a recall in (0, 1]")
-    vectors, size = materialize(usable_vectors(vectors)), F.size("vector").alias("size")
-    commonest = vectors.groupBy(size).count().orderBy(F.desc("count"), "size").first()
-    found, measured = empty_table(vectors.sparkSession, f"{_PAIRS}, pos int"), 1.0
-    if commonest:
-        index = PostingIndex.build(vectors.where(size == commonest["size"]), layout)
-        queries = materialize(usable_vectors(queries).where(size == commonest["size"]))
-        ratio, measured = index.calibrate(queries, k, recall)
-        found = index.search(queries, k, ratio)
+    # Of equal vectors, only these can be in a result: the first k, and one in place of the query.
+    equal = top_per_group(usable_vectors(vectors), ["vector"], ["id"], k + 1).groupBy("vector")
+    distinct, (n_shared,) = materialize_observed(
+        equal.agg(F.min("id").alias("id"), F.collect_list("id").alias("ids")),
+        F.count_if(F.size("ids") > 1),
+    )
+    index, queries = PostingIndex.build(distinct, layout), materialize(usable_vectors(queries))
+    ratio, measured = index.calibrate(queries, k + 1, recall)
+    found, _ = index.search(queries, k + 1, ratio)
+    if n_shared:
+        shared = distinct.where(F.size("ids") > 1).select(F.col("id").alias("vec_id"), "ids")
+        found = lookup(materialize(found), shared, ["vec_id"], "left")
+        found = found.withColumn("vec_id", F.explode(F.coalesce("ids", F.array("vec_id"))))
+    others = _top(found.where(F.col("query_id") != F.col("vec_id")), k)
     rank, measured = F.col("pos").alias("rank"), F.lit(measured).alias("sampled_recall")
-    return found.select("query_id", rank, "vec_id", "score", measured)
+    return others.select("query_id", rank, "vec_id", "score", measured)

@@ -3,8 +3,10 @@
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+import xxhash
 
-from tagloom.llm.ragged import Ragged, offsets_of, ranges
+from tagloom.llm.ragged import Ragged, offsets_of
 
 WHITE_SPACE = b" \t\n\v\f\r"
 ASCII_NON_ALPHANUMERICS = bytes(code for code in range(128) if not chr(code).isalnum())
@@ -29,7 +31,8 @@ class Words:
 
     def hashes(self) -> Ragged:
         """For each text, 64-bit hashes of its words."""
-        return self.by_text(hash_strings(self.spellings))
+        encoded = self.spellings.to_binary().dictionary_encode()
+        return self.by_text(hash_strings(encoded.dictionary).take(encoded.indices.to_numpy()))
 
 
 def split_words(texts: Ragged, separators: bytes, fold_case: bool) -> Words:
@@ -72,10 +75,7 @@ def leading_bytes(strings: Ragged, n: int) -> np.ndarray:
     return leading * (strings.lengths >= n)
 
 
-def hash_strings(strings: Ragged) -> np.ndarray:
-    """A 64-bit hash of each byte string, the same on every machine."""
-    n_chunks = (strings.lengths + 7) >> 3
-    positions = ranges(strings.starts, n_chunks, step=8)
-    remaining = np.repeat(strings.ends, n_chunks) - positions
-    chunks = _eight_bytes_at(strings.values, positions) & _LOW_BYTES.take(remaining, mode="clip")
-    return Ragged(combine(remaining.view(np.uint64), chunks), offsets_of(n_chunks)).sums()
+def hash_strings(strings: pa.Array) -> np.ndarray:
+    """The 64-bit XXH3 hash of each whole byte string."""
+    hashes = map(xxhash.xxh3_64_intdigest, strings.to_numpy(zero_copy_only=False))
+    return np.fromiter(hashes, np.uint64, len(strings))

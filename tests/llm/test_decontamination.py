@@ -1,11 +1,14 @@
 import random
 import re
+import time
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tagloom.llm import suffix_array
 from tagloom.llm.decontamination import (
     Search,
     drop_contaminated,
@@ -53,6 +56,9 @@ def test_searches_agree_with_scanning(text, pattern):
     index, ids = SuffixArray(np.array(text, np.int32)), np.array(pattern, np.int32)
     lengths, places = index.longest_matches(Patterns(ids, starts, len(pattern) - starts))
     firsts, ends = index.intervals(Patterns(ids, starts, lengths))
+    with patch.multiple(suffix_array, _NAMING_COST=0, _LONGEST_STRIDE=1):
+        by_names, _ = index.longest_matches(Patterns(ids, starts, len(pattern) - starts))
+    assert by_names.tolist() == lengths.tolist()
 
     def occurrences(wanted: list[int]) -> list[int]:
         return [at for at in range(len(text)) if text[at : at + len(wanted)] == wanted]
@@ -122,3 +128,25 @@ def test_longest_matches_and_their_places(spark, search):
     benchmark = frame(spark, [(1, "a b c d e"), (2, "unseen"), (3, "p q"), (4, "y a")], BENCHMARK)
     expected = [("1", 3, 4, 2, 1), ("3", 1, None, 0, 1), ("4", 1, 2, 0, 1)]
     assert_same_rows(longest_matches(docs, benchmark, search), expected)
+
+
+@pytest.mark.parametrize("vocabulary", [1, 5000])
+def test_a_very_long_leak_takes_nearly_linear_time(vocabulary):
+    def seconds(n_words: int) -> float:
+        ids = np.random.default_rng(0).integers(1, vocabulary + 1, n_words)
+        starts, began = np.arange(n_words), time.process_time()
+        index = SuffixArray(np.append(ids, 0))
+        lengths, _ = index.longest_matches(Patterns(ids, starts, n_words - starts))
+        assert (lengths == n_words - starts).all()
+        return time.process_time() - began
+
+    assert seconds(100_000) < 40 * seconds(10_000)
+
+
+def test_a_very_long_item_is_found_whole(spark):
+    leaked = prose(0, 100_000)
+    docs = documents(spark, [(1, f"so {leaked}")])
+    benchmark = frame(spark, [(7, leaked)], BENCHMARK)
+    assert_same_rows(longest_matches(docs, benchmark), [("7", 100_000, 1, 1, 0)])
+    found = find_contamination(docs, benchmark).selectExpr("size(hit_words)", "item_ids")
+    assert_same_rows(found, [(100_000, ["7"])])

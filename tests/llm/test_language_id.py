@@ -4,14 +4,18 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tagloom.llm import queries
-from tagloom.llm.language_id import fit_language_model, identify_languages, keep_identified
+from tagloom.llm.language_filter import keep_identified, verify_languages
+from tagloom.llm.language_id import Training, fit_language_model, identify_languages
 from tagloom.llm.lattice import PieceTrie
+from tagloom.llm.pretokens import SPLIT_PATTERN
+from tagloom.llm.vocabularies import read_ranks
 from tests.llm.corpora import batch, documents, odd_documents, table_rows
-from tests.support import assert_same_rows, records
+from tests.support import assert_same_rows, records, tuples
 
 LABELLED = "doc_id bigint, text string, lang string"
 PIECES = [b"a", b"b", b"ab", b"ba", b"aab", b"abab"]
@@ -83,7 +87,7 @@ def test_the_filter_keeps_known_languages_unchanged(spark, model):
 
 def test_the_filter_rejects_other_languages_also_if_only_one_is_learned(spark, ranks_file):
     rows = [(n, speak("ka", n), "ka") for n in range(20)]
-    model = fit_language_model(documents(spark, rows, LABELLED), ranks_file, iterations=1)
+    model = fit_language_model(documents(spark, rows, LABELLED), ranks_file, Training(iterations=1))
     foreign = [(1, speak("ru", 1, 300)), (2, speak("th", 2)), (3, "xq zzj qwv pfft")]
     docs = documents(spark, [*foreign, (4, speak("ka", 40)), (5, f"{speak('ka', 50)} Москва")])
     assert {row["score"] for row in records(identify_languages(docs, model))} == {1.0}
@@ -92,7 +96,8 @@ def test_the_filter_rejects_other_languages_also_if_only_one_is_learned(spark, r
 
 def test_the_filter_keeps_a_text_that_suits_several_languages(spark, ranks_file):
     docs = documents(spark, [(1, "same words", lang) for lang in ("aa", "bb", "cc")], LABELLED)
-    assert keep_identified(docs, fit_language_model(docs, ranks_file, iterations=1)).count() == 3
+    model = fit_language_model(docs, ranks_file, Training(iterations=1))
+    assert keep_identified(docs, model).count() == 3
 
 
 def test_without_labels_nothing_is_identified_or_doubted(spark, ranks_file):
@@ -102,12 +107,69 @@ def test_without_labels_nothing_is_identified_or_doubted(spark, ranks_file):
     assert_same_rows(keep_identified(docs, model).select("doc_id"), [(1,)])
 
 
-def test_a_tie_goes_to_the_first_name_and_the_languages_are_bounded(spark, ranks_file):
+@pytest.mark.parametrize("block_languages", [1, 2])
+def test_a_tie_goes_to_the_first_name(spark, ranks_file, block_languages):
     docs = documents(spark, [(1, "same words", "zz"), (2, "same words", "aa")], LABELLED)
-    found = identify_languages(docs, fit_language_model(docs, ranks_file, iterations=1))
+    training = Training(iterations=1, block_languages=block_languages)
+    found = identify_languages(docs, fit_language_model(docs, ranks_file, training))
     assert_same_rows(found, [(1, "aa", 0.5, 2), (2, "aa", 0.5, 2)])
-    with pytest.raises(ValueError, match="more than 1 languages"):
-        fit_language_model(docs, ranks_file, max_languages=1)
+
+
+def test_a_thousand_languages(spark, ranks_file):
+    words = [p.decode() for p in read_ranks(ranks_file) if regex.fullmatch(b" [a-z]{7}", p)]
+    rows = [(n, 3 * word, f"l{n}") for n, word in enumerate(words[:1000])]
+    docs = documents(spark, rows, LABELLED)
+    found = identify_languages(docs, fit_language_model(docs, ranks_file, Training(iterations=1)))
+    assert_same_rows(found.select("doc_id", "lang_pred"), [(n, f"l{n}") for n in range(1000)])
+
+
+def test_fitting_and_predicting_in_blocks_equal_plain_enumeration(spark, ranks_file):
+    pieces = set(read_ranks(ranks_file))
+    taught = [("Kato kami", "a"), ("to mi", "a"), ("tomato", "b"), ("mika 12", "c")]
+    asked = ["kato", "mika to", "ma", "ma", "zebra"]
+
+    def ways(word: bytes) -> list[list[bytes]]:
+        cuts = [n for n in range(1, len(word) + 1) if word[:n] in pieces]
+        return [[word[:n], *rest] for n in cuts for rest in ways(word[n:])] if word else [[]]
+
+    def weighed(text: str, own: Counter, common: Counter, even: float) -> list[list[tuple]]:
+        def chance(way: list[bytes]) -> float:
+            return math.prod(0.99 * own[p] + 0.01 * (common[p] + even / len(pieces)) for p in way)
+
+        words = [w for w in regex.findall(SPLIT_PATTERN, text.lower()) if w.strip().isalpha()]
+        return [[(way, chance(way)) for way in ways(word.encode())] for word in words]
+
+    shares = {lang: Counter(dict.fromkeys(pieces, 1 / len(pieces))) for lang in "abc"}
+    for lang in "abc" * 2:
+        uses, texts = Counter(), [text for text, own in taught if own == lang]
+        for word in (w for text in texts for w in weighed(text, shares[lang], Counter(), 1)):
+            for way, chance in word:
+                uses.update({p: way.count(p) * chance / sum(c for _, c in word) for p in way})
+        shares[lang] = Counter({piece: n / uses.total() for piece, n in uses.items()})
+    common = Counter({piece: n / 6 for piece, n in sum(shares.values(), Counter()).items()})
+
+    docs = documents(spark, [(0, *row) for row in taught], LABELLED)
+    model = fit_language_model(docs, ranks_file, Training(iterations=2, block_languages=2))
+    rows = [(asked.index(text), text) for text in asked]
+    found = sorted(tuples(identify_languages(documents(spark, rows), model)))
+    for text, (_, lang_pred, score, _) in zip(asked, found, strict=True):
+        joint = Counter(lang for _, lang in taught)
+        for lang in joint:
+            for word in weighed(text, shares[lang], common, 0.5):
+                joint[lang] *= sum(chance for _, chance in word)
+        ((best, most),) = joint.most_common(1)
+        assert (lang_pred, score) == (best, pytest.approx(most / joint.total(), rel=1e-4))
+
+
+def test_labels_are_corrected_and_foreign_texts_dropped(spark, ranks_file):
+    right = [(n, speak(lang, n), lang) for n in range(400) for lang in ("ka", "th")]
+    right += [(900, speak("th", 900, 3), "ka"), (901, " ".join(["日本語"] * 40), "rare")]
+    wrong = [(1000, speak("ka", 1000), "th"), (None, speak("ka", 1001), None)] * 2
+    foreign = [(n, speak("ru", n), "th") for n in range(2000, 2010)]
+    foreign += [(3000, "αβγ δεζ " * 20, None), (3001, None, "ka"), (3002, "12 !", "th")]
+    kept = verify_languages(documents(spark, right + wrong + foreign, LABELLED), ranks_file)
+    expected = right + [(doc_id, text, "ka") for doc_id, text, _ in wrong]
+    assert_same_rows(kept, tuples(documents(spark, expected, LABELLED)))
 
 
 def test_query_is_right_on_held_out_documents(spark, medium_tables):

@@ -1,16 +1,19 @@
 import math
 import random
+from collections import Counter
 from dataclasses import replace
 
 import numpy as np
 import pytest
+import regex
 
 from tagloom.llm import queries
+from tagloom.llm.pretokens import SPLIT_PATTERN
 from tagloom.llm.pseudo_likelihood import Design, fit_masked_model, score_documents
 from tagloom.llm.window_network import Stretch, WindowNetwork
 from tagloom.session import overridden
-from tests.llm.corpora import batch, documents, odd_documents
-from tests.support import TINY_LIMITS, assert_same_rows, records
+from tests.llm.corpora import batch, documents, odd_documents, table_rows
+from tests.support import TINY_LIMITS, assert_same_rows, records, tuples
 
 SMALL = Design(vocabulary_size=30, grid_side=6, step_tokens=128)
 LETTERS = "abcdefghijkl"
@@ -57,7 +60,7 @@ def test_tokens_beyond_the_vocabulary_are_as_likely_as_their_counts(spark, limit
     rows += [(None, " often twice often")] * 2
     with overridden(spark, limits):
         design = replace(SMALL, vocabulary_size=24)
-        model = fit_masked_model(documents(spark, enumerate(corpus)), design, rounds=1)
+        model = fit_masked_model(documents(spark, enumerate(corpus)), design)
         scored = records(score_documents(documents(spark, [*rows, (-1, " p q r")]), model))
     scores = {row["doc_id"]: row["log_likelihood"] for row in scored}
     odds = [math.exp(scores[tokens.index(token)] - scores[0]) for token in tail]
@@ -91,7 +94,7 @@ def test_scores_are_sums_that_no_other_document_affects(spark, model):
 
 @pytest.mark.parametrize("corpus", [odd_documents(), []])
 def test_odd_rows_and_an_empty_corpus(spark, corpus):
-    model, rows = fit_masked_model(documents(spark, corpus), rounds=1), odd_documents()
+    model, rows = fit_masked_model(documents(spark, corpus)), odd_documents()
     scored = records(score_documents(documents(spark, rows), model))
     empty = [tuple(row.values()) for row in scored if not row["n_tokens"]]
     assert_same_rows(empty, [(doc_id, 0, 0.0, 1.0) for doc_id, text in rows if not text])
@@ -99,7 +102,56 @@ def test_odd_rows_and_an_empty_corpus(spark, corpus):
     assert score_documents(documents(spark, []), model).collect() == []
 
 
-def test_query(spark, small_tables):
-    scored = records(queries.pseudo_likelihood_scores(spark, small_tables))
-    assert len(scored) == queries.read_corpus_table(spark, small_tables).count()
-    assert all(-math.inf < row["log_likelihood"] < 0 for row in scored)
+def test_the_model_does_not_depend_on_the_partitioning(spark, small_tables):
+    docs = queries.read_corpus_table(spark, small_tables)
+
+    def perplexities(n_partitions: int, width: int) -> list[float]:
+        limits = {"spark.sql.shuffle.partitions": str(width), "spark.tagloom.sumFanIn": "4"}
+        with overridden(spark, limits):
+            model = fit_masked_model(docs.repartition(n_partitions), Design(shard_tokens=2**13))
+            scored = score_documents(docs, model).select("doc_id", "perplexity")
+        return [perplexity for _, perplexity in sorted(tuples(scored))]
+
+    assert perplexities(4, 2) == pytest.approx(perplexities(64, 11), rel=1e-5)
+
+
+def plain_log_likelihood(tokens: list[bytes], counts: Counter, model) -> float:
+    """One token at a time, from the model's weights and its table of cells alone."""
+    design, vocabulary, sizes = model.design, model.vocabulary, model.network.shapes
+    parts = np.split(model.state[0].astype(float), np.cumsum([math.prod(s) for s in sizes])[:-1])
+    embeddings, layer, bias, (to_row, to_column) = map(np.reshape, parts, sizes)
+    ranks = {token: rank for rank, token in enumerate(vocabulary.tokens.to_pylist())}
+    in_cells = np.zeros(design.grid_side**2)
+    for token, n in [*counts.items(), (None, 1)]:
+        in_cells[vocabulary.cells[ranks.get(token, -1)]] += n
+    grid = in_cells.reshape(design.grid_side, -1)
+
+    def chance(which: int, prior: np.ndarray, logits: np.ndarray) -> float:
+        return prior[which] * math.exp(logits[which]) / (prior * np.exp(logits)).sum()
+
+    total, gap = 0.0, [vocabulary.n_inputs - 1] * design.radius
+    inputs = gap + [vocabulary.inputs[ranks.get(token, -1)] for token in tokens] + gap
+    for at, token in enumerate(tokens, design.radius):
+        around = inputs[at - design.radius : at] + inputs[at + 1 : at + design.radius + 1]
+        hidden = layer @ np.concatenate([embeddings[:, n] for n in around]) + bias[:, 0]
+        row, column = divmod(vocabulary.cells[ranks.get(token, -1)], design.grid_side)
+        knowing_row = hidden + embeddings[:, vocabulary.n_inputs + row]
+        total += math.log(chance(row, grid.sum(axis=1), to_row @ hidden.clip(min=0)))
+        total += math.log(chance(column, grid[row], to_column @ knowing_row.clip(min=0)))
+        total += math.log(counts[token] / grid[row, column])
+    return total
+
+
+def test_query_equals_plain_loops_and_beats_the_counts_alone(spark, small_tables):
+    texts = table_rows(small_tables, "documents", "doc_id", "text")
+    tokens = {n: [t.encode() for t in regex.findall(SPLIT_PATTERN, text)] for n, text in texts}
+    counts = Counter(token for own in tokens.values() for token in own)
+    scored = tuples(queries.pseudo_likelihood_scores(spark, small_tables))
+    assert {row[0]: row[1] for row in scored} == {n: len(own) for n, own in tokens.items()}
+    by_counts = sum(n * math.log(n / counts.total()) for n in counts.values())
+    assert by_counts < sum(row[2] for row in scored) < 0
+
+    model = fit_masked_model(queries.read_corpus_table(spark, small_tables))
+    for doc_id, _, log_likelihood, _ in sorted(scored)[:25]:
+        expected = plain_log_likelihood(tokens[doc_id], counts, model)
+        assert log_likelihood == pytest.approx(expected, rel=1e-4)

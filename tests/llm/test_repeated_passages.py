@@ -5,7 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tagloom.llm.recompression import window_anchors
+from tagloom.llm.recompression import Parse
 from tagloom.llm.repeated_passages import cut_repeats, without_repeats
 from tagloom.llm.words import mix
 from tests.llm.corpora import documents, odd_documents, prose
@@ -40,17 +40,25 @@ def cut(spark, rows: list[tuple], window: int) -> list[tuple]:
     st.integers(1, 50),
 )
 @settings(max_examples=300, deadline=None)
-def test_an_anchor_depends_on_its_window_alone(phrases, repeats, window):
+def test_anchors_and_digests_depend_on_their_window_alone(phrases, repeats, window):
     text = [word for which, times in repeats for word in phrases[which % len(phrases)] * times]
-    words = mix(np.array(text, np.uint64))
-    anchors = window_anchors(words, window, 5)
-    for start in range(0, len(text) - window + 1, 7):
-        assert anchors[start] == window_anchors(words[start : start + window], window, 5)[0]
+    words, starts = mix(np.array([*text, 4], np.uint64)), np.arange(len(text) - window + 1)
+    parse = Parse(words, window)
+    anchors, digests = parse.anchors(5), parse.digests(starts, starts + window)
+    for start in starts[::7]:
+        alone = Parse(words[start : start + window], window)
+        assert anchors[start] == alone.anchors(5)[0]
+        assert digests[start] == alone.digests(starts[:1], starts[:1] + window)[0]
+
+    spans = [(start, end) for start in starts for end in (start + window, len(text))]
+    spelled = [tuple(text[start:end]) for start, end in spans]
+    digests = parse.digests(*np.array(spans, int).reshape(-1, 2).T)
+    assert len(set(spelled)) == len(set(digests)) == len(set(zip(spelled, digests)))
 
 
 def test_unrelated_texts_have_few_passages_and_no_anchor_in_common():
     texts = mix(np.random.default_rng(0).zipf(1.1, (2, 100_000)).astype(np.uint64))
-    one, other = (window_anchors(words, 50, 5)[:-49] for words in texts)
+    one, other = (Parse(words, 50).anchors(5)[:-49] for words in texts)
     assert np.count_nonzero(np.diff(one)) < len(one) / 15
     assert set(one).isdisjoint(other)
 

@@ -45,9 +45,9 @@ def test_words_are_the_runs_between_separators(texts):
 
 def test_hashes_depend_on_every_byte_and_on_nothing_else():
     strings = ["a", "a\x00", "a" * 8, "a" * 9, "a" * 8 + "b" * 8, "b" * 8 + "a" * 8, "a" * 99 + "b"]
-    hashes = hash_strings(batch(strings))
+    hashes = hash_strings(batch(strings).to_binary())
     assert len(set(hashes)) == len(strings)
-    assert hash_strings(batch(strings[::-1])).tolist() == hashes[::-1].tolist()
+    assert hash_strings(batch(strings[::-1]).to_binary()).tolist() == hashes[::-1].tolist()
 
 
 def test_memo_computes_each_string_once_and_stays_bounded():

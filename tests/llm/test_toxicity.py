@@ -1,14 +1,21 @@
 """All abusive text here, and the language of ``grob``, is made up for the tests."""
 
+import math
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 
 from tagloom.llm import lexicons, queries
+from tagloom.llm.filters import BloomFilter
 from tagloom.llm.label_model import LabelModel
-from tagloom.llm.toxicity import VOTERS, cast_votes, fit_toxicity_model, score_toxicity
+from tagloom.llm.toxicity import fit_toxicity_model, score_toxicity
+from tagloom.llm.voters import VOTERS, cast_votes
 from tagloom.session import overridden
+from tagloom.sources import scratch
 from tests.llm.corpora import batch, documents, odd_documents, prose, table_rows
 from tests.support import TINY_LIMITS, frame, records, tuples
 
@@ -19,6 +26,21 @@ def insulting(seed: int, insults: list[str]) -> str:
     return f"{prose(seed, 150)} {' '.join(random.Random(seed).sample(insults, 4))}"
 
 
+def scores(spark, model, texts: list[str | None]) -> list[float]:
+    scored = score_toxicity(documents(spark, enumerate(texts)), model)
+    return [score for _, score in sorted(tuples(scored))]
+
+
+def plain_terms(text: str | None) -> list[dict[int, bytes | None]]:
+    """For each word its terms, with the stem that each stands for."""
+    found = []
+    for word in re.findall(rb"[a-z0-9\x80-\xff]+", (text or "").encode().lower()):
+        stems = [word[:n] for n in range(3, 9) if n <= len(word)]
+        found.append({int.from_bytes(stem, "little", signed=True): stem for stem in stems})
+        found[-1][int.from_bytes(xxhash.xxh3_64_digest(word), "big", signed=True)] = None
+    return found
+
+
 def test_accuracies_and_an_echo_are_recovered_without_labels():
     chance = np.random.default_rng(0)
     truth = chance.random(50_000) < 0.2
@@ -38,7 +60,7 @@ def test_accuracies_and_an_echo_are_recovered_without_labels():
 
 def test_voters_see_whole_words_and_phrases():
     texts = ["You are an IDIOT, shut up!", "a foolproof scumble", "what the f**k", None]
-    votes = cast_votes(batch(texts), np.zeros(0, np.int64))
+    votes = cast_votes(batch(texts), BloomFilter(np.zeros(1, np.uint64)))
     named = [{VOTERS[voter] for voter in np.flatnonzero(row)} for row in votes]
     assert named == [{"insults", "attack", "dismissal"}, set(), {"masked_swearing"}, set()]
 
@@ -50,7 +72,7 @@ def test_stems_of_an_unknown_language_are_learned_from_a_few_labels(spark):
     model = fit_toxicity_model(documents(spark, rows), frame(spark, labels, LABELS))
     texts = [f"{prose(900, 150)} Grobest groblin grobby", f"{prose(901, 30_000)} groba", "", None]
     texts += [f"{prose(902, 30_000)} {'groba ' * 800}", "groups grow on good ground"]
-    is_toxic = model.score(batch(texts)).to_numpy() >= 0.3
+    is_toxic = np.array(scores(spark, model, texts)) >= 0.3
     assert is_toxic.tolist() == [True, False, False, False, True, False]
 
 
@@ -59,7 +81,7 @@ def test_without_labels_the_classifier_goes_beyond_its_voters(spark):
     rows = [(n, insulting(n, insults) if n % 8 == 0 else prose(n, 150)) for n in range(400)]
     model = fit_toxicity_model(documents(spark, rows), frame(spark, [], LABELS))
     texts = prose(900, 100) + " grobnak" * 3, prose(901, 100)
-    unlisted, clean = model.score(batch(texts)).tolist()
+    unlisted, clean = scores(spark, model, texts)
     assert unlisted > 0.5 and clean < 0.1
 
 
@@ -70,7 +92,7 @@ def test_rare_abuse_is_learned_however_small_the_sample(spark, n_labels, limits)
     labels = frame(spark, [(n, int(n < 6)) for n in range(n_labels)], LABELS)
     with overridden(spark, limits):
         model = fit_toxicity_model(documents(spark, rows + rows[:1] * 9), labels, max_examples=40)
-    abusive, clean = model.score(batch([insulting(2000, insults), prose(2001, 150)])).tolist()
+    abusive, clean = scores(spark, model, [insulting(2000, insults), prose(2001, 150)])
     assert abusive > 0.5 and clean < 0.02
 
 
@@ -78,8 +100,67 @@ def test_a_term_is_kept_that_needs_the_evidence_of_unlikely_texts(spark):
     # The sure texts alone could give an evidence of 907; with the others it is 963.
     rows = [("ab", 1.0, 100.0), ("ab", 0.34, 40.0), ("cd", 0.0, 1e6)]
     examples = frame(spark, rows, "text string, label double, weight double")
-    learned = lexicons.learn_lexicon(examples, 10, min_evidence=935)
-    assert learned.tolist() == lexicons.terms_of(["ab"]).tolist()
+    learned = lexicons.learn_lexicon(examples, min_evidence=935)
+    assert [term for term, _ in tuples(learned)] == lexicons.terms_of(["ab"]).tolist()
+
+
+def test_the_lexicon_equals_plain_tallies_also_through_a_full_filter(spark):
+    insults = "grobnak grobnik grobnok zut zutre quarg".split()
+    rows = [(prose(n, 80), 0.01) if n % 6 else (insulting(n, insults), 0.9) for n in range(150)]
+    n_texts, uses, marked, stems = Counter(), Counter(), Counter(), {}
+    for text, label in rows:
+        words = plain_terms(text)
+        stems |= {term: stem for word in words for term, stem in word.items() if stem}
+        for term, n in Counter(term for word in words for term in word).items():
+            amount = min(n, 5) * min(n / len(words) / 0.003, 1)
+            n_texts[term] += label
+            uses[term] += amount
+            marked[term] += label * amount
+
+    base, telling = (sum(label for _, label in rows) + 1) / (len(rows) + 2), {}
+    for term, n in uses.items():
+        precision = (marked[term] + base) / (n + 1)
+        evidence = marked[term] * math.log(precision / base)
+        evidence += (n - marked[term]) * math.log((1 - precision) / (1 - base))
+        if precision >= 0.7 and evidence >= 12 and n_texts[term] > 1.5:
+            telling[term] = evidence
+    stems = {term: stems[term] for term in telling.keys() & stems}
+    for short, long in ((a, b) for a in stems for b in stems if a != b):
+        if stems[long].startswith(stems[short]) and marked[long] >= 0.9 * marked[short]:
+            telling.pop(short, None)
+
+    examples = frame(spark, rows, "text string, label double").selectExpr("*", "1D AS weight")
+    for n_bytes in (2**20, 16):
+        with overridden(spark, {"spark.tagloom.broadcastBytes": str(n_bytes)}):
+            assert dict(tuples(lexicons.learn_lexicon(examples))) == pytest.approx(telling)
+
+
+def test_scores_equal_plain_loops_and_texts_are_shuffled_once(spark, monkeypatch):
+    exchanges, write_table = [], scratch.write_table
+
+    def note_exchanges(rows, folder):
+        plan = spark._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+        exchanges.extend(re.findall(r"\) Exchange\nInput.*", plan))
+        return write_table(rows, folder)
+
+    insults = "idiot moron scum grobnak grobnik".split()
+    texts = [insulting(n, insults) if n % 8 == 0 else prose(n, 20 + n) for n in range(160)]
+    labels = frame(spark, [(n, int(n % 8 == 0)) for n in range(80)], LABELS)
+    monkeypatch.setattr(scratch, "write_table", note_exchanges)
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        docs = frame(spark, enumerate(texts), "doc_id bigint, text string")
+        model = fit_toxicity_model(docs, labels)
+        scored = sorted(tuples(score_toxicity(docs, model)))
+    assert sum(bool(re.search(r"\b(text|first)#", inputs)) for inputs in exchanges) == 1
+
+    entries = {row.term: row for row in model.vocabulary.collect()}
+    for text, (_, score) in zip(texts, scored, strict=True):
+        words = [word.keys() & entries for word in plain_terms(text)]
+        hits = Counter(min(word, key=lambda term: entries[term].priority) for word in words if word)
+        scale = 100 / max(len(words), 50)
+        margin = model.weights @ [1, math.log1p(scale * hits.total()), math.log1p(hits.total())]
+        margin += sum(entries[term].weight * math.log1p(scale * n) for term, n in hits.items())
+        assert score == pytest.approx(1 / (1 + math.exp(-margin)))
 
 
 @pytest.mark.parametrize("corpus", [odd_documents(), []])

@@ -1,11 +1,13 @@
 import math
+from collections import Counter
 
 import numpy as np
 import pytest
 
 from tagloom.llm import queries
-from tagloom.llm.centroids import CentroidGraph, balanced_centroids
+from tagloom.llm.centroids import CentroidGraph, balanced_centroids, choose_lists
 from tagloom.llm.vector_search import Layout, PostingIndex, nearest_neighbours, usable_vectors
+from tagloom.sources.scratch import materialize
 from tests.llm.corpora import documents, table_rows
 from tests.support import assert_same_rows, tuples
 
@@ -42,7 +44,7 @@ def test_the_graph_finds_near_centroids_of_even_clusters():
     nearest = (points @ centroids.T).argmax(axis=1)
     assert np.bincount(nearest).max() < 2 * 32
 
-    found, distances = CentroidGraph(centroids).search(points, 1.2, np.ones(250, int), 4)
+    found, distances = CentroidGraph.over(centroids).search(points, 1.2, np.ones(250, int), 4)
     assert np.mean(found.values[found.starts] == nearest) > 0.99
     assert all(len(own) >= 4 and (own[4:] <= 1.2 * own[0]).all() for own in distances)
 
@@ -51,12 +53,69 @@ def test_boundary_vectors_are_replicated_and_most_lists_are_pruned(spark):
     vectors = unit(np.random.default_rng(1).normal(size=(4000, 4)))
     usable = usable_vectors(documents(spark, enumerate(vectors.tolist()), EMBEDDINGS))
     index = PostingIndex.build(usable, Layout(list_vectors=32))
-    replicas = [len(lists) for (lists,) in tuples(index.postings.select("lists"))]
+    replicas = [len(lists) for (lists,) in tuples(index.tables.postings.select("lists"))]
     assert len(replicas) == 4000 and min(replicas) == 1 and 1 < max(replicas) <= 4
     ratio, recall = index.calibrate(usable, 10, 0.95)
     assert recall >= 0.95 and ratio < 1.5
 
 
+def test_only_a_replica_across_another_boundary_is_kept():
+    centroids = unit(np.array([[1, 0.3, 0], [1, 0.301, 0], [1, -0.302, 0], [1, 0, 0.9]]))
+    lists = choose_lists(np.array([[1.0, 0, 0]]), np.ones(1, np.uint64), centroids, 4, 1.1)
+    assert lists.values.tolist() == [0, 2]
+
+
+def searched(spark, vectors: np.ndarray, layout: Layout) -> tuple[PostingIndex, float, float]:
+    """The index, and its recall and share of brute force's inner products for 200 queries."""
+    usable = materialize(usable_vectors(documents(spark, enumerate(vectors.tolist()), EMBEDDINGS)))
+    query_ids = range(0, len(vectors), len(vectors) // 200)
+    index, asking = PostingIndex.build(usable, layout), usable.where(f"id % {query_ids.step} = 0")
+    found, n_products = index.search(asking, 21, index.calibrate(asking, 21, 0.97)[0])
+    exact = brute_force(vectors, query_ids, 20)
+    recall = len(exact.keys() & tuples(found.select("query_id", "vec_id"))) / len(exact)
+    nodes = [node for level in index.tables.levels for node in tuples(level.select("links"))]
+    n_centroids = sum(len(links) for (links,) in nodes)
+    return index, recall, (n_products / len(query_ids) + n_centroids) / len(vectors)
+
+
+def clusters(n: int, n_clusters: int, dimension: int) -> np.ndarray:
+    chance = np.random.default_rng(3)
+    centres = chance.normal(size=(n_clusters, dimension))[chance.integers(n_clusters, size=n)]
+    return unit(centres + 0.2 * chance.normal(size=(n, dimension)))
+
+
+def test_uniform_vectors_cost_less_than_brute_force(spark):
+    vectors = unit(np.random.default_rng(4).normal(size=(8000, 64)))
+    _, recall, work = searched(spark, vectors, Layout())
+    assert recall >= 0.9 and work < 1
+
+
+def test_clusters_are_pruned_even_beside_one_very_long_vector(spark):
+    vectors = clusters(20_000, 60, 32)
+    vectors[7] *= 1000
+    _, recall, work = searched(spark, vectors, Layout())
+    assert recall >= 0.9 and work < 0.1
+
+
+def test_lists_stay_short_under_a_tiny_sample_and_a_flood_of_near_copies(spark):
+    vectors = clusters(6000, 40, 8)
+    vectors[1::3] = vectors[1] + 1e-9 * vectors[1::3]
+    layout = Layout(list_vectors=16, max_sample_numbers=8 * 32 * 20)
+    index, recall, work = searched(spark, vectors, layout)
+    postings = tuples(index.tables.postings.select("id", "node", "lists"))
+    lengths = Counter((node, number) for _, node, lists in postings for number in lists)
+    assert sorted(row[0] for row in postings) == list(range(6000))
+    assert len(index.tables.levels) > 1 and max(lengths.values()) <= 4 * 16
+    assert recall >= 0.9 and work < 0.3
+
+
+def test_queries_of_a_rarer_dimension_search_their_own(spark):
+    vectors = [[1.0], [2.0], [3.0], [1.0, 1.0], [0.0, 5.0]]
+    rows = documents(spark, enumerate(vectors), EMBEDDINGS)
+    found = nearest_neighbours(rows, rows.where("vec_id % 3 = 0"), 1)
+    assert_same_rows(found, [(0, 1, 2, 3.0, 1.0), (3, 1, 4, 5.0, 1.0)])
+
+
 def test_recall_with_uneven_lengths_and_a_third_of_equal_vectors(spark):
     chance = np.random.default_rng(2)
     vectors = chance.normal(size=(6000, 24)) * chance.lognormal(0, 0.3, (6000, 1))
