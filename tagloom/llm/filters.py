@@ -35,26 +35,6 @@ class BloomFilter:
 
     slots: np.ndarray
 
-    @staticmethod
-    def of(numbers: DataFrame, slots_each: float = 4) -> "BloomFilter":
-        """Hold the one column of a stored table. The filter stays within the broadcast limit.
-
-        It admits a millionth of the strangers at four slots for each number, and 1% at a quarter.
-        """
-        most_slots = BROADCAST_BYTES.of(numbers) // _SLOT_BYTES
-        n_slots = min(int(slots_each * numbers.count()) + 1024, max(most_slots, 1))
-
-        def place(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-            for batch in batches:
-                places, hashes = _places(batch[0].to_numpy(), n_slots)
-                yield places, _masks(hashes).view(np.int64)
-
-        placed = map_tasks(numbers, place, "slot int, mask bigint")
-        filled = placed.groupBy("slot").agg(F.bit_or("mask")).toArrow()
-        slots = np.zeros(n_slots, np.int64)
-        slots[filled[0].to_numpy()] = filled[1].to_numpy()
-        return BloomFilter(slots.view(np.uint64))
-
     def may_hold(self, numbers: np.ndarray) -> np.ndarray:
         """False where a number is certainly no member."""
         places, hashes = _places(numbers, len(self.slots))
@@ -64,12 +44,32 @@ class BloomFilter:
         return admitted
 
 
+def bloom_filter(numbers: DataFrame, slots_each: float = 4) -> BloomFilter:
+    """Hold the one column of a stored table. The filter stays within the broadcast limit.
+
+    It admits a millionth of the strangers at four slots for each number, and 1% at a quarter.
+    """
+    most_slots = BROADCAST_BYTES.of(numbers) // _SLOT_BYTES
+    n_slots = min(int(slots_each * numbers.count()) + 1024, max(most_slots, 1))
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            places, hashes = _places(batch[0].to_numpy(), n_slots)
+            yield places, _masks(hashes).view(np.int64)
+
+    placed = map_tasks(numbers, place, "slot int, mask bigint")
+    filled = placed.groupBy("slot").agg(F.bit_or("mask")).toArrow()
+    slots = np.zeros(n_slots, np.int64)
+    slots[filled[0].to_numpy()] = filled[1].to_numpy()
+    return BloomFilter(slots.view(np.uint64))
+
+
 def split_by_keys(rows: DataFrame, findings: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows whose ``key`` may be in a stored table, and those that need not move to learn it.
 
     With tens of millions of findings the filter fills up, and more rows take the first way.
     """
-    wanted = BloomFilter.of(findings.select(F.xxhash64("key")), slots_each=0.25)
+    wanted = bloom_filter(findings.select(F.xxhash64("key")), slots_each=0.25)
 
     def may_be_found(hashes: Ragged) -> pa.Array:
         return pa.array(wanted.may_hold(hashes.values))

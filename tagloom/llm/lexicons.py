@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagloom.llm.filters import BloomFilter
+from tagloom.llm.filters import BloomFilter, bloom_filter
 from tagloom.llm.ragged import Ragged, offsets_of
 from tagloom.llm.tasks import Columns, column_function, map_texts, record
 from tagloom.llm.words import ASCII_NON_ALPHANUMERICS, hash_strings, leading_bytes, split_words
@@ -50,7 +50,7 @@ def find_terms(rows: DataFrame, lexicon: DataFrame) -> DataFrame:
     A word counts for that of its terms which has the least priority. ``hits`` is an array of
     ``term, weight, n_uses`` in the order of the terms.
     """
-    wanted = BloomFilter.of(lexicon.select("term"))
+    wanted = bloom_filter(lexicon.select("term"))
 
     def find_suspects(texts: Ragged) -> pa.Array:
         words, terms = distinct_words(texts)
@@ -117,7 +117,7 @@ def learn_lexicon(
     share = (F.sum(F.col("label") * F.col("weight")) + 1) / (F.sum("weight") + 2)
     base = examples.agg(share).first()[0] or 0.5
     demands = base, max(min_precision, base), min_evidence
-    promising = BloomFilter.of(_promising_terms(examples, *demands), slots_each=0.5)
+    promising = bloom_filter(_promising_terms(examples, *demands), slots_each=0.5)
     return _without_loose_stems(_telling_terms(_term_totals(examples, promising), *demands))
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.functions.hashing import DEFAULT_SEED, uniform
-from tagloom.llm.filters import BloomFilter
+from tagloom.llm.filters import BloomFilter, bloom_filter
 from tagloom.llm.label_model import LabelModel
 from tagloom.llm.lexicons import find_terms, learn_lexicon, terms_of
 from tagloom.llm.ragged import Ragged
@@ -68,7 +68,7 @@ def fit_toxicity_model(
     with scratch_scope(docs.sparkSession):
         texts = _distinct_texts(docs, labels).withColumn("weight", F.lit(1.0))
         learned = learn_lexicon(texts.where(F.isnotnull("label")))
-        label_model, judged = _judge(texts, BloomFilter.of(learned.select("term")))
+        label_model, judged = _judge(texts, bloom_filter(learned.select("term")))
         vocabulary = materialize(_vocabulary(learn_lexicon(judged), learned))
         examples = _features(_stratified_sample(judged, max_examples), vocabulary)
         weights, of_terms = _fit_weights(_at_most(examples, max_features))

@@ -1,12 +1,12 @@
 import numpy as np
 
-from tagloom.llm.filters import BloomFilter, split_by_keys
+from tagloom.llm.filters import bloom_filter, split_by_keys
 from tagloom.session import overridden
 from tests.support import tuples
 
 
 def test_no_member_is_denied_and_few_strangers_are_admitted(spark):
-    held = BloomFilter.of(spark.range(-5000, 5000))
+    held = bloom_filter(spark.range(-5000, 5000))
     assert held.may_hold(np.arange(-5000, 5000)).all()
     assert held.may_hold(np.arange(5000, 1_000_000)).mean() < 1e-4
 
