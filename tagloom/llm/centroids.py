@@ -32,13 +32,14 @@ def _distances(dots: np.ndarray) -> np.ndarray:
 
 
 def choose_lists(
-    points: np.ndarray, hashes: np.ndarray, centroids: np.ndarray, max_replicas: int, ratio: float
+    points: np.ndarray, hashes: np.ndarray, centroids: np.ndarray, max_replicas: int, margin: float
 ) -> Ragged:
     """For each point its nearest centroid, and then those across a boundary that it lies on.
 
-    These are at most ``ratio`` times as far. One that is nearer to an already chosen centroid than
-    to the point is rejected: whoever reads it reads the chosen one too. Centroids that coincide
-    share their points evenly, by the points' 64-bit ``hashes``.
+    These are farther by at most the share ``margin`` of the gap to the last centroid that is tried,
+    which unlike a ratio means the same in any dimension. One that is nearer to an already chosen
+    centroid than to the point is rejected: whoever reads it reads the chosen one too. Centroids
+    that coincide share their points evenly, by the points' 64-bit ``hashes``.
     """
     gaps, n = _distances(centroids @ centroids.T), len(centroids)
     lots, n_tried = mix(np.arange(1, n + 1, dtype=np.uint64)) | 1, min(2 * max_replicas, n)
@@ -48,7 +49,8 @@ def choose_lists(
         distances += _TIE_BREAK * (hashes[part, None] * lots)
         tried = np.argpartition(distances, range(n_tried), axis=1)[:, :n_tried]
         distances = np.take_along_axis(distances, tried, axis=1)
-        chosen = distances <= ratio * distances[:, :1]
+        detours = distances - distances[:, :1]
+        chosen = detours <= margin * detours[:, -1:]
         for place in range(1, n_tried):
             is_beside = gaps[tried[:, :place], tried[:, [place]]] <= distances[:, [place]]
             chosen[:, place] &= ~(chosen[:, :place] & is_beside).any(axis=1)

@@ -33,8 +33,8 @@ class Layout:
     """How an index is built and read.
 
     A list is meant for ``list_vectors``, and is split if it gets ``overflow`` times as many. A
-    vector has up to ``max_replicas`` postings, in lists at most ``replica_ratio`` times as far as
-    its own. A node's centroids are fitted to about ``sample_per_list`` vectors each and
+    vector has up to ``max_replicas`` postings, across the boundaries within ``replica_margin`` of
+    it. A node's centroids are fitted to about ``sample_per_list`` vectors each and
     ``max_sample_numbers`` numbers in all; a lower limit makes more levels, not longer lists. A
     search of the graph follows at least ``beam`` centroids. A task holds about ``tile_numbers`` of
     vectors and as many of queries.
@@ -43,7 +43,7 @@ class Layout:
     list_vectors: int = 128
     overflow: int = 4
     max_replicas: int = 4
-    replica_ratio: float = 1.02
+    replica_margin: float = 0.25
     beam: int = 12
     sample_per_list: int = 32
     max_sample_numbers: int = 2**22
@@ -133,7 +133,7 @@ def _post(rows: DataFrame, layout: Layout, tile_rows: int) -> tuple[DataFrame, D
     def post_vectors(members: pa.Table, node: pa.Table) -> Columns:
         points, centroids = _lifted(members), graph_of(node).centroids
         hashes = combine(*(members[name].to_numpy().view(np.uint64) for name in ("node", "id")))
-        lists = choose_lists(points, hashes, centroids, layout.max_replicas, layout.replica_ratio)
+        lists = choose_lists(points, hashes, centroids, layout.max_replicas, layout.replica_margin)
         return *members.select(["id", "vector", "scale", "node"]).columns, lists.to_lists()
 
     n_wanted = F.greatest(F.col("n_lists") * layout.sample_per_list, F.lit(_LEAST_SAMPLE))

@@ -61,7 +61,7 @@ def test_boundary_vectors_are_replicated_and_most_lists_are_pruned(spark):
 
 def test_only_a_replica_across_another_boundary_is_kept():
     centroids = unit(np.array([[1, 0.3, 0], [1, 0.301, 0], [1, -0.302, 0], [1, 0, 0.9]]))
-    lists = choose_lists(np.array([[1.0, 0, 0]]), np.ones(1, np.uint64), centroids, 4, 1.1)
+    lists = choose_lists(np.array([[1.0, 0, 0]]), np.ones(1, np.uint64), centroids, 4, 0.25)
     assert lists.values.tolist() == [0, 2]
 
 
