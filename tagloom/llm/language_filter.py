@@ -27,15 +27,16 @@ class Scrutiny:
     That takes a text of ``min_words``, and ``min_language_words`` under its label in the other
     half; for a text without a label, under all labels. It is relabelled if another language has
     ``min_score``. It is dropped if it is less likely than ``min_known`` to be in a learned
-    language, or if its best model saves less than ``min_saving`` of the share of bits that it
-    usually saves.
+    language, or if it surprises its best model by ``max_surprise`` more than that model's texts do
+    on the whole. Surprise is a share of the bits that guessing would take; a quarter more means
+    that the average piece is about fifteen times rarer.
     """
 
     min_words: int = 10
     min_language_words: int = 1000
     min_score: float = 0.99
     min_known: float = 0.5
-    min_saving: float = 0.4
+    max_surprise: float = 0.25
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_known: float = 0.5) -> DataFrame:
@@ -80,12 +81,12 @@ def _changes(docs: DataFrame, ranks_file: str | Path, scrutiny: Scrutiny) -> Dat
 
     found = DataFrame.union(*map_concurrently(docs.sparkSession, judge, [False, True]))
     found = found.withColumn("half", F.col("key.text_hash") < 0)
-    found = _with_usual_saving(_with_words_learned(found))
+    found = _with_usual_surprise(_with_words_learned(found))
 
     is_doubted = F.col("n_learned") >= scrutiny.min_language_words
     is_doubted &= F.col("n_words") >= scrutiny.min_words
-    saving = 1 - F.try_divide("cost", "chance_cost")
-    is_foreign = (saving < scrutiny.min_saving * F.col("usual_saving")).eqNullSafe(True)
+    surprise = F.try_divide("cost", "chance_cost") - F.col("usual_surprise")
+    is_foreign = (surprise > scrutiny.max_surprise).eqNullSafe(True)
     is_foreign |= F.col("known") < scrutiny.min_known
     is_wrong = (F.col("lang") != F.col("lang_pred")) & (F.col("score") >= scrutiny.min_score)
     changes = found.select(
@@ -105,10 +106,10 @@ def _with_words_learned(found: DataFrame) -> DataFrame:
     return lookup(asking, materialize(learned), ["topic", "half"], "left").fillna(0, "n_learned")
 
 
-def _with_usual_saving(found: DataFrame) -> DataFrame:
-    """Add ``usual_saving``: the share of bits that a row's best model saves on all that it wins."""
+def _with_usual_surprise(found: DataFrame) -> DataFrame:
+    """Add ``usual_surprise``: that of a row's best model at all the texts that it wins."""
     found = materialize(found)
-    saving = (1 - F.try_divide(F.sum("cost"), F.sum("chance_cost"))).alias("usual_saving")
-    usual = found.groupBy("lang_pred", "half").agg(F.count("*").alias("n_rows"), saving)
+    surprise = F.try_divide(F.sum("cost"), F.sum("chance_cost")).alias("usual_surprise")
+    usual = found.groupBy("lang_pred", "half").agg(F.count("*").alias("n_rows"), surprise)
     usual, hot_languages = store_groups(usual, ["lang_pred", "half"])
     return hot_languages.lookup(found, usual)
