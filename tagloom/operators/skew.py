@@ -88,11 +88,12 @@ class HotKeys:
         if not self:
             return rows.join(table, self.keys, how)
         matches = table.join(self.listed, self.keys, "left_semi")
-        size = F.sum(F.octet_length(F.to_json(F.struct(*table.columns))))
-        matches, (n_bytes,) = materialize_observed(matches, size)
+        matches, (n_bytes,) = materialize_observed(matches, _size_of(table))
         if (n_bytes or 0) <= BROADCAST_BYTES.of(rows):
             return self._join_apart(rows, table, F.broadcast(matches), how)
-        banded = self.spread(rows, *rows.columns)
+        # A stored serial number parts identical rows too, and a retried task sees the same one.
+        numbered = materialize(rows.withColumn("row_serial", F.monotonically_increasing_id()))
+        banded = self.spread(numbered, "row_serial").drop("row_serial")
         return banded.join(self.replicate(table), [*self.keys, "band"], how).drop("band")
 
     def spread(self, rows: DataFrame, *by: str) -> DataFrame:
@@ -124,6 +125,39 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return HotKeys.find(rows, keys).lookup(rows, table, how)
 
 
+class KeySet:
+    """The values of a table's one column, as a filter for any rows that have that column.
+
+    They are broadcast if they measure little enough, and else looked up. Null is never among them.
+    """
+
+    def __init__(self, values: DataFrame):
+        (self._key,) = values.columns
+        self.values, (n_bytes,) = materialize_observed(values.dropna().distinct(), _size_of(values))
+        self._is_small = (n_bytes or 0) <= BROADCAST_BYTES.of(values)
+
+    def holding(self, rows: DataFrame) -> DataFrame:
+        """The rows that have one of the values."""
+        return self._join(rows.where(F.isnotnull(self._key)), "left_semi")
+
+    def lacking(self, rows: DataFrame) -> DataFrame:
+        """All other rows."""
+        if self._is_small:
+            return self._join(rows, "left_anti")
+        has_key = F.isnotnull(self._key)
+        return self._join(rows.where(has_key), "left_anti").union(rows.where(~has_key))
+
+    def _join(self, rows: DataFrame, how: str) -> DataFrame:
+        if self._is_small:
+            return rows.join(F.broadcast(self.values), self._key, how).select(*rows.columns)
+        return lookup(rows, self.values, [self._key], how).select(*rows.columns)
+
+
+def _size_of(table: DataFrame) -> Column:
+    """Aggregate: about as many bytes as the rows take in a broadcast."""
+    return F.sum(F.octet_length(F.to_json(F.struct(*table.columns))))
+
+
 def lookup_each(rows: DataFrame, tables: Mapping[str, DataFrame], how: str = "inner") -> DataFrame:
     """Store ``rows`` and look up several of their columns, such as both ends of edges."""
     joined, n_rows = materialize_counted(rows)

@@ -16,6 +16,7 @@ from tagloom.operators.ranking import (
 )
 from tagloom.operators.skew import (
     HotKeys,
+    KeySet,
     anchored,
     cut_into_tiles,
     fits_broadcast,
@@ -135,3 +136,21 @@ def test_lines_are_numbered_across_files_and_splits(spark, tmp_path):
     with overridden(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
         numbered = number_lines(spark.read.text(str(tmp_path)), "pos")
     assert_same_rows(numbered, [(str(n), n) for n in range(1, 901)])
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["1000", "0"])
+def test_a_key_set_parts_the_rows_and_spreads_a_flood_of_copies(spark, broadcast_bytes):
+    rows = spark.range(0, 3000, 1, 8).selectExpr("'x' other", "if(id % 3 = 0, nullif(id, 0), 1) key")
+    settings = {
+        "spark.tagloom.broadcastBytes": broadcast_bytes,
+        "spark.tagloom.hotKeyRows": "50",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with overridden(spark, settings):
+        keys = KeySet(frame(spark, [(1,), (1,), (6,), (None,), (-5,)], "key bigint"))
+        held = tuples(keys.holding(rows).select("*", F.spark_partition_id()))
+        others = tuples(keys.lacking(rows))
+    assert Counter(row[:2] for row in held) == {("x", 1): 2000, ("x", 6): 1}
+    assert max(Counter(row[2] for row in held).values()) < 700
+    assert len(others) == 999 and ("x", None) in others
