@@ -24,6 +24,7 @@ from tagloom.tuning import at_full_width
 
 WEIGHT_COLUMNS = ("user_id", "tag", "weight")
 CLOUD_SIZE = 200
+PAGE_SIZE = 256
 
 _ITEM_TAG_OVERHEAD_BYTES = 48
 
@@ -80,17 +81,41 @@ def strongest_tags(weights: DataFrame) -> DataFrame:
 
 def gather_profiles(weights: DataFrame) -> DataFrame:
     """One record per user for serving: the ``profile`` by rising weight, and as a map."""
-    entries = F.transform("by_weight", lambda entry: F.struct(entry["tag"], entry["weight"]))
-    return (
-        weights.groupBy("user_id")
-        .agg(
-            F.count("*").alias("n_tags"),
-            F.sort_array(F.collect_list(F.struct("weight", "tag"))).alias("by_weight"),
-        )
-        .withColumn("profile", entries.cast("array<struct<tag:string,weight:double>>"))
-        .withColumn("weight_by_tag", F.map_from_entries("profile"))
-        .drop("by_weight")
-    )
+    gathered = weights.groupBy("user_id").agg(F.count("*").alias("n_tags"), _profile())
+    return gathered.withColumn("weight_by_tag", F.map_from_entries("profile"))
+
+
+def paged_profiles(weights: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+    """The same profiles, from stored weights, as ``user_id, page, n_pages, n_tags, profile``.
+
+    Pages count from 1, and all but a user's last have ``page_size`` tags. No task holds the whole
+    of a very large profile.
+    """
+    if page_size < 1:
+        raise ValueError(f"a page needs at least one tag, not {page_size}")
+    numbered = number_in_group(weights.select(*WEIGHT_COLUMNS), ["user_id"], ["weight", "tag"])
+    return numbered.groupBy(
+        "user_id",
+        F.ceil(F.col("pos") / page_size).alias("page"),
+        F.ceil(F.col("group_size") / page_size).alias("n_pages"),
+        F.col("group_size").alias("n_tags"),
+    ).agg(_profile())
+
+
+def _profile() -> Column:
+    """Aggregate: the group's pairs of tag and weight, by rising weight and then by tag."""
+    by_weight = F.sort_array(F.collect_list(F.struct("weight", "tag")))
+    entries = F.transform(by_weight, lambda entry: F.struct(entry["tag"], entry["weight"]))
+    return entries.cast("array<struct<tag:string,weight:double>>").alias("profile")
+
+
+def weight_changes(old: DataFrame, new: DataFrame, tolerance: float = 1e-6) -> DataFrame:
+    """``user_id, tag, old_weight, new_weight`` where a weight appears, vanishes or moves."""
+    before = old.select("user_id", "tag", F.col("weight").alias("old_weight"))
+    after = new.select("user_id", "tag", F.col("weight").alias("new_weight"))
+    stays = (F.abs(F.col("new_weight") - F.col("old_weight")) <= tolerance).eqNullSafe(True)
+    stays |= F.col("new_weight").eqNullSafe(F.col("old_weight"))
+    return before.join(after, ["user_id", "tag"], "full").where(~stays)
 
 
 def profile_of(weights: DataFrame, user_id: int) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tagloom.operators import profiles, tag_statistics
-from tagloom.operators.profiles import WEIGHT_COLUMNS
+from tagloom.operators.profiles import PAGE_SIZE, WEIGHT_COLUMNS
 from tagloom.operators.tastes import TasteSpace
 from tagloom.plans.catalogue import Catalogue
 from tagloom.sources.scratch import materialize, write_table
@@ -41,6 +41,15 @@ def user_profiles(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return stored.drop("weight_by_tag")
 
 
+def user_profile_pages(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, page_size: int = PAGE_SIZE
+) -> DataFrame:
+    """Every user's whole profile in pages of 256 tags, so that no row grows with their activity."""
+    data = Catalogue(spark, data_dir, output_dir)
+    pages = profiles.paged_profiles(materialize(data.weights), page_size)
+    return write_table(pages, data.output("pages"))
+
+
 def user_profile_lookup(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, user_id: int = 593
 ) -> DataFrame:

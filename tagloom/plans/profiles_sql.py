@@ -32,6 +32,16 @@ SELECT user_id, count(*) AS n_tags,
        list(struct_pack(tag, weight) ORDER BY weight, tag) AS profile
 FROM ({WEIGHTS}) GROUP BY ALL"""
 
+USER_PROFILE_PAGES = f"""
+WITH numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY weight, tag) AS pos,
+           count(*) OVER (PARTITION BY user_id) AS n_tags
+    FROM ({WEIGHTS})
+)
+SELECT user_id, (pos + 255) // 256 AS page, (n_tags + 255) // 256 AS n_pages, n_tags,
+       list(struct_pack(tag, weight) ORDER BY pos) AS profile
+FROM numbered GROUP BY ALL"""
+
 USER_PROFILE_LOOKUP = f"""
 SELECT row_number() OVER (ORDER BY weight, tag) AS pos, tag, weight
 FROM ({WEIGHTS}) WHERE user_id = 593"""

@@ -1,8 +1,9 @@
-from tagloom.operators.profiles import rated_item_tags
+from tagloom.operators.profiles import paged_profiles, rated_item_tags, weight_changes
 from tagloom.operators.vocabulary import paged_index
 from tests.support import assert_same_rows, frame
 
 ITEM_TAGS = "item_id bigint, tag string, freq bigint"
+WEIGHTS = "user_id bigint, tag string, weight double"
 
 
 def test_each_rated_item_contributes_its_ratings_times_the_count_of_a_tag(spark):
@@ -22,3 +23,19 @@ def test_pages_of_the_index_are_full_and_in_item_order(spark):
     pages = paged_index(frame(spark, postings, ITEM_TAGS), page_size=2)
     expected = [("fog", 1, 2, [-1, 4]), ("fog", 2, 2, [30, 100]), ("fog", 3, 1, [2**40])]
     assert_same_rows(pages, [*expected, ("sea", 1, 1, [7])])
+
+
+def test_pages_of_a_profile_join_up_in_weight_order_also_for_a_hot_user(spark, tiny_limits):
+    hot = [("z", -1.0), *((f"t{n:02}", float(n // 4)) for n in range(21)), ("é", 5.0)]
+    rows = [(1, *entry) for entry in reversed(hot)] + [(2, tag, 0.0) for tag in "cab"]
+    entries = [{"tag": tag, "weight": weight} for tag, weight in hot]
+    expected = [(1, page + 1, 8, 23, entries[3 * page : 3 * page + 3]) for page in range(8)]
+    expected += [(2, 1, 1, 3, [{"tag": tag, "weight": 0.0} for tag in "abc"])]
+    assert_same_rows(paged_profiles(frame(spark, rows, WEIGHTS), page_size=3), expected)
+
+
+def test_a_weight_changes_if_it_comes_or_goes_even_at_zero(spark):
+    old = frame(spark, [(1, "a", 0.0), (1, "b", 2.0), (1, "c", 3.0), (2, "a", 1e999)], WEIGHTS)
+    new = frame(spark, [(1, "d", 0.0), (1, "b", 2.1), (1, "c", 3 + 1e-7), (2, "a", 1e999)], WEIGHTS)
+    expected = [(1, "a", 0.0, None), (1, "b", 2.0, 2.1), (1, "d", None, 0.0)]
+    assert_same_rows(weight_changes(old, new), expected)
