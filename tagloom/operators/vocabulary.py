@@ -17,6 +17,12 @@ def count_item_tags(occurrences: DataFrame) -> DataFrame:
     return occurrences.groupBy("item_id", "tag").agg(F.count("*").alias("freq"))
 
 
+def subtract_item_tags(item_tags: DataFrame, lost: DataFrame) -> DataFrame:
+    """The counts without those of some of their occurrences. A tag with none left goes."""
+    signed = item_tags.unionByName(lost.withColumn("freq", -F.col("freq")))
+    return signed.groupBy("item_id", "tag").agg(F.sum("freq").alias("freq")).where("freq > 0")
+
+
 def count_items(item_tags: DataFrame) -> int:
     """The number of items that carry a tag."""
     return item_tags.select("item_id").distinct().count()

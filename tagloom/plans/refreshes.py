@@ -1,11 +1,12 @@
-"""Queries that store a result, bring it up to date one quarter at a time and report the change."""
+"""Queries that store a result, bring it up to date with loads or erasures and report the change."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagloom.jobs.erasure import TagStore, erase_users
 from tagloom.jobs.incremental import (
     DictionaryStore,
     MappingStore,
@@ -72,6 +73,20 @@ def mapping_release_upsert(spark: SparkSession, data_dir: str, cutoff: date = CU
     return store.publish(2, new)
 
 
+def user_erasure_job(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    user_ids: Iterable[int] = (208, 593),
+) -> DataFrame:
+    """Erase users from a store of the events and tag tables, and list the others' moved weights."""
+    data = Catalogue(spark, data_dir, output_dir)
+    folder = data.output("store")
+    if not TagStore.exists(spark, folder):
+        TagStore.build(folder, *map(data.table, ["tag_events", "ratings", "stop_words"]))
+    return erase_users(spark, folder, user_ids)
+
+
 def _quarterly_loads(rows: DataFrame, since: date | None = None) -> Iterator[tuple[date, Column]]:
     """Each quarter with rows since a day, and a date range for it that a scan can skip by."""
     load_date = F.col("load_date")

@@ -9,6 +9,7 @@ from tagloom.plans.catalogue_sql import (
     edges_of,
     item_tags_of,
     merged_along,
+    merged_item_tags_of,
     weights_of,
 )
 
@@ -40,3 +41,12 @@ SELECT tag,
 FROM ({merged_along(edges_of(_OLD_ITEM_TAGS))}) a
 FULL JOIN ({merged_along(edges_of(ITEM_TAGS))}) b USING (tag)
 WHERE a.canonical_tag IS DISTINCT FROM b.canonical_tag"""
+
+_REMAINS = "(user_id IS NULL OR user_id NOT IN (208, 593))"
+_REMAINING_ITEM_TAGS = merged_item_tags_of(item_tags_of(f"FROM tag_events WHERE {_REMAINS}"))
+
+USER_ERASURE_JOB = f"""
+SELECT user_id, tag, a.weight AS old_weight, b.weight AS new_weight
+FROM ({weights_of(f"{RATINGS} AND {_REMAINS}", merged_item_tags_of(ITEM_TAGS))}) a
+FULL JOIN ({weights_of(f"{RATINGS} AND {_REMAINS}", _REMAINING_ITEM_TAGS)}) b USING (user_id, tag)
+WHERE coalesce(abs(a.weight - b.weight) > 0.000001, true)"""
