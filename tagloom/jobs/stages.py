@@ -19,13 +19,18 @@ def table_fingerprint(rows: DataFrame) -> str:
     return rows.distinct().agg(set_fingerprint(*rows.columns)).first()[0]
 
 
-def files_fingerprint(spark: SparkSession, path: str) -> str:
+def listing_fingerprint(spark: SparkSession, path: str) -> str:
     """The same for the names, sizes and times of the files under a path. No content is read."""
-    require_visible(spark, path)
     listing = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
     return table_fingerprint(listing.drop("content"))
 
 
+def files_fingerprint(spark: SparkSession, path: str) -> str:
+    """The same for a delivery of raw files, none of which may be hidden."""
+    require_visible(spark, path)
+    return listing_fingerprint(spark, path)
+
+
 @dataclass(frozen=True)
 class Finished:
     """A finished stage. As an input of a later stage it stands for all that it was made from."""

@@ -22,9 +22,14 @@ TABLE_SCHEMAS = {
 }
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """``<data_dir>/<name>.parquet``, which may be one file or a folder of files."""
+    return files.join(data_dir, f"{name}.parquet")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan ``<data_dir>/<name>.parquet``, which may be one file or a folder of files."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(files.join(data_dir, f"{name}.parquet"))
+    """Scan one of the input tables."""
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def column_names(schema: str) -> list[str]:
