@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tagloom.operators import merging
 from tagloom.operators.dictionary import build_dictionary, decode_clusters, encode_clusters
 from tagloom.operators.graph import link_edges, strongest_edges, tag_families
+from tagloom.operators.merge_audit import audit_merges
 from tagloom.operators.similarity import DEFAULT_THRESHOLD
 from tagloom.plans.catalogue import Catalogue
 from tagloom.sources.exchange import ITEM_TAGS, TAG_MAPPING
@@ -55,6 +56,12 @@ def merge_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return merging.threshold_sweep(Catalogue(spark, data_dir).item_tags, SWEPT_THRESHOLDS)
 
 
+def merge_synonym_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each pair of the editors' synonyms, whether merging unites it, or where it is lost."""
+    data = Catalogue(spark, data_dir)
+    return audit_merges(data.table("tag_synonyms"), data.item_tags, data.mapping)
+
+
 def strongest_tag_link(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one supplied link along which each tag could merge."""
     return strongest_edges(_supplied_edges(spark, data_dir))

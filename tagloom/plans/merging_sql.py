@@ -5,6 +5,7 @@ from tagloom.plans.catalogue_sql import (
     MERGED_ITEM_TAGS,
     edges_of,
     merged_along,
+    scored_pairs_of,
     strongest_of,
 )
 from tagloom.plans.similarity_sql import FUZZY_TAG_PAIRS, TAG_SIMILARITY_EDGES
@@ -79,3 +80,22 @@ reached AS (
 )
 SELECT tag, first(other ORDER BY length(other), other) AS family, count(*) AS family_size
 FROM reached GROUP BY ALL"""
+
+MERGE_SYNONYM_AUDIT = f"""
+WITH listed(src, dst) AS (FROM tag_synonyms UNION SELECT preferred_tag, tag FROM tag_synonyms),
+used AS (
+    SELECT DISTINCT tag, coalesce(canonical_tag, tag) AS canonical
+    FROM ({ITEM_TAGS}) LEFT JOIN ({TAG_MERGE_MAPPING}) USING (tag)
+)
+SELECT src, dst, a.canonical AS src_canonical, b.canonical AS dst_canonical,
+       coalesce(scored.n_both, 0) AS n_both, sim,
+       CASE WHEN a.canonical IS NULL OR b.canonical IS NULL THEN 'unused'
+            WHEN a.canonical = b.canonical THEN 'merged'
+            WHEN scored.n_both IS NULL THEN 'no_shared_item'
+            WHEN round(sim, 12) > 0.6 THEN 'split'
+            ELSE 'weak' END AS outcome
+FROM listed
+LEFT JOIN ({scored_pairs_of(ITEM_TAGS)}) scored USING (src, dst)
+LEFT JOIN used a ON a.tag = src
+LEFT JOIN used b ON b.tag = dst
+WHERE src <> dst AND (length(src), src) > (length(dst), dst)"""
