@@ -1,8 +1,10 @@
-"""Queries that hold ratings out and predict them without a factor model."""
+"""Queries that select ratings, hold some out and predict them without a factor model."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagloom.jobs.neighbour_model import build_neighbour_model
+from tagloom.jobs.rating_core import publish_rating_core
 from tagloom.operators.baselines import baseline_errors, fit_biases, mean_ratings
 from tagloom.operators.evaluation import cold_start_counts, prediction_errors
 from tagloom.operators.ratings import keyed_split, latest_holdout, random_split, train_and_test
@@ -11,6 +13,12 @@ from tagloom.plans.catalogue import Catalogue
 from tagloom.sources.scratch import materialize, write_table
 
 
+def rating_core_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The ratings among the most users and items that each have ten of the others."""
+    data = Catalogue(spark, data_dir, output_dir)
+    return publish_rating_core(data.table("ratings"), data.output())
+
+
 def keyed_rating_split(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -62,6 +70,14 @@ def rating_bias_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return side("user", model.users).union(side("item", model.items))
 
 
+def item_neighbour_model_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Held-out ratings, predicted from how the user rated each item's fifty stored neighbours."""
+    data = Catalogue(spark, data_dir, output_dir)
+    return build_neighbour_model(data.table("ratings"), data.output()).drop("baseline")
+
+
 def tag_based_rating_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out ratings, predicted from how the user rated other items with the same tags."""
     data = Catalogue(spark, data_dir)

@@ -91,3 +91,51 @@ WITH matches AS (
 )
 SELECT user_id, item_id, rating, coalesce(n_tags, 0) AS n_tags, prediction
 FROM ({TEST}) LEFT JOIN matches USING (user_id, item_id)"""
+
+ITEM_NEIGHBOUR_MODEL_JOB = f"""
+WITH valued AS (SELECT user_id, item_id, avg(rating) AS value {TRAIN} GROUP BY ALL),
+means AS (SELECT item_id, avg(value) AS mean FROM valued GROUP BY ALL),
+deviations AS (SELECT user_id, item_id, value - mean AS d FROM valued JOIN means USING (item_id)),
+lengths AS (
+    SELECT item_id, sqrt(sum(d * d)) AS length FROM deviations GROUP BY ALL HAVING length >= 1e-6
+),
+products AS (
+    SELECT a.item_id, b.item_id AS other_id, sum(a.d * b.d) AS product
+    FROM deviations a JOIN deviations b ON a.user_id = b.user_id AND a.item_id <> b.item_id
+    GROUP BY ALL HAVING count(*) >= 3
+),
+neighbours AS (
+    SELECT p.item_id, other_id, product / (a.length * b.length) AS sim
+    FROM products p JOIN lengths a USING (item_id) JOIN lengths b ON b.item_id = other_id
+    WHERE round(sim, 9) > 0
+    QUALIFY row_number() OVER (PARTITION BY p.item_id ORDER BY round(sim, 9) DESC, other_id) <= 50
+),
+shifts AS (
+    SELECT t.user_id, t.item_id, count(*) AS n, sum(sim * d) / sum(sim) AS shift
+    FROM (SELECT DISTINCT user_id, item_id {TEST}) t
+    JOIN neighbours USING (item_id)
+    JOIN deviations own ON own.user_id = t.user_id AND own.item_id = other_id
+    GROUP BY ALL
+)
+SELECT user_id, item_id, rating, coalesce(n, 0) AS n_neighbours,
+       mean + coalesce(shift, 0) AS prediction
+FROM ({TEST}) JOIN means USING (item_id) LEFT JOIN shifts USING (user_id, item_id)"""
+
+
+def core_of(min_items: int, min_users: int) -> str:
+    """The ratings that are left when thinning out users and items removes no more."""
+    return f"""
+    WITH RECURSIVE thinned AS (
+        SELECT DISTINCT user_id, item_id, NULL::BIGINT AS n_before {RATINGS}
+        UNION ALL
+        SELECT user_id, item_id, count(*) OVER () FROM thinned
+        QUALIFY count(*) OVER () IS DISTINCT FROM n_before
+            AND count(*) OVER (PARTITION BY user_id) >= {min_items}
+            AND count(*) OVER (PARTITION BY item_id) >= {min_users}
+    )
+    FROM ({RATINGS})
+    SEMI JOIN (FROM thinned QUALIFY count(*) OVER (PARTITION BY n_before) = n_before)
+    USING (user_id, item_id)"""
+
+
+RATING_CORE_JOB = core_of(10, 10)
