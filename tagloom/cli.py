@@ -4,17 +4,23 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
+from datetime import date
 from functools import partial
 
 from pyspark.sql import SparkSession
 
 from tagloom.functions.hashing import DEFAULT_SEED
+from tagloom.jobs.backtest import Backtest, run_backtest
+from tagloom.jobs.erasure import TagStore, erase_users
 from tagloom.jobs.grid_search import DEFAULT_RANKS, DEFAULT_REG_PARAMS, search_grid
 from tagloom.jobs.ingest import ingest_files
+from tagloom.jobs.neighbour_model import build_neighbour_model
+from tagloom.jobs.rating_core import publish_rating_core
 from tagloom.jobs.rating_split import DEFAULT_SHARES, split_rating_files
 from tagloom.jobs.rmse_curves import build_rmse_curves
 from tagloom.jobs.tag_profiles import build_tag_profiles
 from tagloom.operators.factorization import FactorModel, settings_grid
+from tagloom.operators.item_neighbours import NeighbourSettings
 from tagloom.operators.profiles import CLOUD_SIZE, tag_clouds
 from tagloom.operators.similarity import DEFAULT_THRESHOLD
 from tagloom.operators.tuning_logs import CHARTED_REG_PARAMS
@@ -26,6 +32,7 @@ from tagloom.sources.exchange import ITEM_TAGS, USER_TAGS
 from tagloom.sources.feeds import FEEDS
 from tagloom.sources.lines import read_stop_words
 from tagloom.sources.scratch import scratch_scope, write_table
+from tagloom.sources.tables import read_table
 from tagloom.streaming.job import StreamJob
 from tagloom.streaming.matches import TagRatingMatches
 from tagloom.streaming.ratings import CurrentRatings, PredictionError, UserTagWeights
@@ -71,6 +78,35 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     ingest_files(spark, FEEDS[args.feed], args.input, args.output)
 
 
+def _rating_core(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the ratings among well-connected users and items, and set the others aside."""
+    ratings = read_table(spark, args.data, "ratings")
+    publish_rating_core(ratings, args.output, args.min_items, args.min_users)
+
+
+def _item_neighbours(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store each item's most alike items, and predict held-out ratings from them."""
+    settings = NeighbourSettings(args.neighbours, args.min_users)
+    build_neighbour_model(read_table(spark, args.data, "ratings"), args.output, settings)
+
+
+def _backtest(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Judge three recommenders by what users liked from a cutoff on."""
+    run_backtest(spark, args.data, args.output, args.cutoff, Backtest(args.size, args.liked_rating))
+
+
+def _build_store(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store the events and their tag tables so that users can be erased from them."""
+    tables = (read_table(spark, args.data, name) for name in ("tag_events", "ratings", "stop_words"))
+    TagStore.build(args.output, *tables, args.threshold, args.buckets)
+
+
+def _erase_users(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Erase users from the store in OUTPUT, and list the weights that moved in OUTPUT/changes."""
+    users = args.users or spark.read.csv(args.users_file, "user_id bigint", mode="FAILFAST")
+    erase_users(spark, args.output, users)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query over a folder of tables and write OUTPUT/result."""
     rows = run_query(spark, args.name, args.data, args.output)
@@ -152,7 +188,34 @@ def _add_batch_commands(commands: argparse.Action) -> None:
     sub = _add_command(commands, "ingest", _ingest, input="file or folder of raw lines")
     sub.add_argument("feed", choices=sorted(FEEDS))
 
-    sub = _add_command(commands, "query", _query, data="folder of NAME.parquet tables")
+
+def _add_table_commands(commands: argparse.Action) -> None:
+    data = "folder of NAME.parquet tables"
+
+    sub = _add_command(commands, "rating-core", _rating_core, data=data)
+    sub.add_argument("--min-items", type=int, default=10, help="items that a user needs")
+    sub.add_argument("--min-users", type=int, default=10, help="raters that an item needs")
+
+    sub = _add_command(commands, "item-neighbours", _item_neighbours, data=data)
+    sub.add_argument("--neighbours", type=int, default=NeighbourSettings.k, help="per item")
+    shared = "raters that neighbours must share"
+    sub.add_argument("--min-users", type=int, default=NeighbourSettings.min_users, help=shared)
+
+    sub = _add_command(commands, "backtest", _backtest, data=data)
+    sub.add_argument("--cutoff", type=date.fromisoformat, required=True, help="as YYYY-MM-DD")
+    sub.add_argument("--size", type=int, default=Backtest.k, help="items per list")
+    sub.add_argument("--liked-rating", type=float, default=Backtest.liked_rating)
+
+    sub = _add_command(commands, "build-store", _build_store, data=data)
+    sub.add_argument("--threshold", type=float, default=DEFAULT_THRESHOLD)
+    sub.add_argument("--buckets", type=int, help="per table (default: the shuffle partitions)")
+
+    sub = _add_command(commands, "erase-users", _erase_users)
+    users = sub.add_mutually_exclusive_group(required=True)
+    users.add_argument("--users", type=int, nargs="+", help="user ids")
+    users.add_argument("--users-file", help="file or folder with one user id per line")
+
+    sub = _add_command(commands, "query", _query, data=data)
     sub.add_argument("name", choices=sorted(all_queries()), metavar="NAME")
     sub.epilog, sub.formatter_class = _describe_queries(), argparse.RawDescriptionHelpFormatter
 
@@ -186,6 +249,7 @@ def build_parser() -> argparse.ArgumentParser:
     )
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     _add_batch_commands(commands)
+    _add_table_commands(commands)
     _add_stream_commands(commands)
     return parser
 
