@@ -97,7 +97,7 @@ def _backtest(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _build_store(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store the events and their tag tables so that users can be erased from them."""
-    tables = (read_table(spark, args.data, name) for name in ("tag_events", "ratings", "stop_words"))
+    tables = map(partial(read_table, spark, args.data), ["tag_events", "ratings", "stop_words"])
     TagStore.build(args.output, *tables, args.threshold, args.buckets)
 
 

@@ -57,7 +57,8 @@ class Core:
         usable = RatingRows(ratings.where(is_usable())).join(self.users, self.items, "left")
         no_user, no_item = F.isnull("n_items"), F.isnull("n_users")
         reason = F.when(no_user & no_item, "sparse_both").when(no_user, "sparse_user")
-        judged = usable.select(*ratings.columns, reason.when(no_item, "sparse_item").alias("reason"))
+        reason = reason.when(no_item, "sparse_item")
+        judged = usable.select(*ratings.columns, reason.alias("reason"))
         return judged.union(ratings.where(~is_usable()).withColumn("reason", F.lit("unusable")))
 
 
@@ -110,9 +111,9 @@ class _Graph:
 
     def __init__(self, ratings: DataFrame):
         user, item = _node(_USER, "user_id"), _node(_ITEM, "item_id")
-        ways = [F.struct(a.alias("node"), b.alias("other")) for a, b in [(user, item), (item, user)]]
+        ways = F.arrays_zip(F.array(user, item), F.array(item, user))
         pairs = ratings.select("user_id", "item_id").distinct()
-        self._links = materialize(pairs.select(F.inline(F.array(*ways))))
+        self._links = materialize(pairs.select(F.inline(ways)).toDF("node", "other"))
         degrees = self._links.groupBy("node").agg(F.count("*").alias("n_rows"))
         self.degrees, self._hubs = store_groups(degrees, ["node"])
 

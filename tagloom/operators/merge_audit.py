@@ -37,7 +37,8 @@ def audit_merges(
     listed = synonyms.where(F.col("tag") != F.col("preferred_tag"))
     pairs = listed.select(*oriented("tag", "preferred_tag")).distinct().toDF("one", "other")
     used = tag_totals(item_tags).join(mapping, "tag", "left")
-    used = materialize(used.select("tag", "n_items", F.coalesce("canonical_tag", "tag").alias("to")))
+    canonical = F.coalesce("canonical_tag", "tag").alias("canonical")
+    used = materialize(used.select("tag", "n_items", canonical))
     ends = {end: used.toDF(end, f"n_{end}", f"{end}_canonical") for end in pairs.columns}
 
     one_is_rarer = F.col("n_one") <= F.col("n_other")

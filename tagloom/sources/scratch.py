@@ -87,6 +87,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope_folder.reset(token)
 
 
+@contextmanager
+def tidy_scope(spark: SparkSession) -> Iterator[None]:
+    """A ``scratch_scope`` in which every query also gives up its shuffle files as it ends."""
+    with scratch_scope(spark), overridden(spark, _PROMPT_SHUFFLE_CLEANUP):
+        yield
+
+
 def keeps_only_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Make an operator store its result and remove the other tables that it wrote on the way."""
 
@@ -94,7 +101,7 @@ def keeps_only_result(operator: Callable[..., DataFrame]) -> Callable[..., DataF
     def run(rows: DataFrame, *arguments: object, **options: object) -> DataFrame:
         spark = rows.sparkSession
         folder = new_folder(spark, "table")
-        with scratch_scope(spark), overridden(spark, _PROMPT_SHUFFLE_CLEANUP):
+        with tidy_scope(spark):
             return write_table(operator(rows, *arguments, **options), folder)
 
     return run

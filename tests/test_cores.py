@@ -87,5 +87,6 @@ def test_a_chain_of_thousands_takes_a_few_passes(spark, monkeypatch):
 def test_a_chain_too_large_for_a_task_or_a_broadcast_is_still_exact(spark, tiny_limits):
     pairs = set(product(range(-3, 0), range(-3, 0)))
     pairs |= {(n, item) for n in range(9) for item in (n, n + 1, -1)}
-    with overridden(spark, {"spark.tagloom.blockRatings": "6", "spark.tagloom.broadcastBytes": "99"}):
+    limits = {"spark.tagloom.blockRatings": "6", "spark.tagloom.broadcastBytes": "99"}
+    with overridden(spark, limits):
         assert_core(spark, pairs, min_items=3, min_users=2)

@@ -96,7 +96,7 @@ def test_an_erasure_changes_merges_and_a_second_one_nothing(spark, store, data_d
     assert_same_rows(store.last_changes(), WITHOUT_USER_1)
 
 
-def test_a_user_who_never_tagged_moves_nobody_and_needs_no_merge(spark, store, data_dir, monkeypatch):
+def test_a_user_who_never_tagged_needs_no_new_merge(spark, store, data_dir, monkeypatch):
     monkeypatch.setattr(erasure, "merge_by_usage", crash)
     untouched = all_files(store, "tag_events") | all_files(store, "item_tags")
     assert erase_users(spark, store.folder, [5]).isEmpty()

@@ -56,7 +56,8 @@ def test_neighbours_equal_dense_cosines_beside_users_who_rate_everything(spark,
     for item, rounded in enumerate(sims.round(9)):
         others = np.flatnonzero((rounded > 0) & (n_common[item] >= min_users)).tolist()
         best = sorted(set(others) - {item}, key=lambda other: (-rounded[other], other))[:4]
-        expected += [(item, n, b, sims[item, b], int(n_common[item, b])) for n, b in enumerate(best, 1)]
+        for pos, other in enumerate(best, 1):
+            expected.append((item, pos, other, sims[item, other], int(n_common[item, other])))
     rows = [(user, item, values[user, item]) for user, item in np.argwhere(is_rated).tolist()]
     with overridden(spark, limits):
         model = fit_neighbours(frame(spark, rows, RATINGS), NeighbourSettings(4, min_users))

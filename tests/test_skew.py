@@ -140,7 +140,8 @@ def test_lines_are_numbered_across_files_and_splits(spark, tmp_path):
 
 @pytest.mark.parametrize("broadcast_bytes", ["1000", "0"])
 def test_a_key_set_parts_the_rows_and_spreads_a_flood_of_copies(spark, broadcast_bytes):
-    rows = spark.range(0, 3000, 1, 8).selectExpr("'x' other", "if(id % 3 = 0, nullif(id, 0), 1) key")
+    key = "if(id % 3 = 0, nullif(id, 0), 1) key"
+    rows = spark.range(0, 3000, 1, 8).selectExpr("'x' other", key)
     settings = {
         "spark.tagloom.broadcastBytes": broadcast_bytes,
         "spark.tagloom.hotKeyRows": "50",
