@@ -10,9 +10,10 @@ from collections.abc import Sequence
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tagloom.functions.hashing import DEFAULT_SEED, uniform
 from tagloom.llm.filters import BloomFilter, bloom_filter
 from tagloom.llm.ragged import Ragged, offsets_of
 from tagloom.llm.tasks import Columns, column_function, map_texts, record
@@ -26,7 +27,7 @@ _STEM_BYTES = range(3, 9)
 # of its words: a long text has a little of everything.
 _MAX_USES_PER_TEXT, _FULL_SHARE = 5, 0.003
 
-_BATCH_BYTES = 2**20
+_BATCH_BYTES = 2**21
 
 
 def distinct_words(texts: Ragged) -> tuple[Ragged, np.ndarray]:
@@ -125,14 +126,21 @@ def learn_lexicon(
 def _promising_terms(
     examples: DataFrame, base: float, min_precision: float, min_evidence: float
 ) -> DataFrame:
-    """Every ``term`` that can meet the demands, found from the likelier texts alone.
+    """Every ``term`` that can meet the demands, from the likelier texts and about as many others.
 
-    If a term is precise enough, texts with labels under half that precision add at most
-    ``1 - min_precision`` to each of its other marked uses. A use gives at most ``-log(base)``.
+    The texts that are left out have labels under half the precision. So they can only lower that of
+    a term, and if it is precise enough add at most ``1 - min_precision`` to each of its marked
+    uses. A use gives at most ``-log(base)``. The others are there to rule out ordinary words.
     """
-    totals = _term_totals(examples.where(F.col("label") >= min_precision / 2))
+    is_read = (F.col("label") >= min_precision / 2) | (uniform(DEFAULT_SEED, "text") < base)
+    totals = _term_totals(examples.where(is_read))
     most_evidence = F.col("marked") * (2 - min_precision) * -F.log(F.lit(base))
-    return totals.where(most_evidence >= min_evidence).select("term")
+    can_tell = (most_evidence >= min_evidence) & (_precision(base) >= min_precision)
+    return totals.where(can_tell).select("term")
+
+
+def _precision(base: float) -> Column:
+    return (F.col("marked") + base) / (F.col("uses") + 1)
 
 
 @keeps_only_result
@@ -140,7 +148,7 @@ def _telling_terms(
     totals: DataFrame, base: float, min_precision: float, min_evidence: float
 ) -> DataFrame:
     marked, unmarked = F.col("marked"), F.col("uses") - F.col("marked")
-    precision = (marked + base) / (F.col("uses") + 1)
+    precision = _precision(base)
     evidence = marked * F.log(precision / base) + unmarked * F.log((1 - precision) / (1 - base))
     is_telling = (precision >= min_precision) & (evidence >= min_evidence)
     telling = totals.where(is_telling & (F.col("n_texts") > 1.5))

@@ -7,9 +7,9 @@
 3. Its posteriors label the texts. All of them select further terms, and a logistic regression on
    the densities of the listed, the learned and those terms is fitted to a sample.
 
-The training texts are shuffled once, to merge copies and meet their labels. Their votes are stored
-beside them, so each later pass has a text's posterior at hand. Lexicons are tables of any size.
-Scoring reads the documents in place, and joins only the words that may be in the vocabulary.
+Only the training texts that have a label or copies are shuffled, once. All are stored with their
+votes, so each later pass has a text's posterior at hand. Lexicons are tables of any size. Scoring
+reads the documents in place, and joins only the words that may be in the vocabulary.
 """
 
 from dataclasses import dataclass
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.functions.hashing import DEFAULT_SEED, uniform
-from tagloom.llm.filters import BloomFilter, bloom_filter
+from tagloom.llm.filters import BloomFilter, bloom_filter, split_by_keys
 from tagloom.llm.label_model import LabelModel
 from tagloom.llm.lexicons import find_terms, learn_lexicon, terms_of
 from tagloom.llm.ragged import Ragged
@@ -28,11 +28,13 @@ from tagloom.llm.tasks import column_function, text_column
 from tagloom.llm.voters import LEAST_WORDS, VOTERS, WORD_LISTS, cast_votes
 from tagloom.operators.skew import lookup
 from tagloom.sources.scratch import (
+    LatestTable,
+    Store,
     keeps_only_result,
     materialize,
     materialize_observed,
     new_folder,
-    scratch_scope,
+    tidy_scope,
     write_table,
 )
 
@@ -65,10 +67,12 @@ def fit_toxicity_model(
     classifier goes by the density of the ``WORD_LISTS``.
     """
     folder = new_folder(docs.sparkSession, "table")
-    with scratch_scope(docs.sparkSession):
-        texts = _distinct_texts(docs, labels).withColumn("weight", F.lit(1.0))
-        learned = learn_lexicon(texts.where(F.isnotnull("label")))
-        label_model, judged = _judge(texts, bloom_filter(learned.select("term")))
+    with tidy_scope(docs.sparkSession):
+        store_texts = LatestTable(docs.sparkSession).store
+        merged, others = _distinct_texts(docs, labels, store_texts)
+        learned = learn_lexicon(merged.where(F.isnotnull("label")))
+        texts = merged.unionByName(others, allowMissingColumns=True)
+        label_model, judged = _judge(texts, bloom_filter(learned.select("term")), store_texts)
         vocabulary = materialize(_vocabulary(learn_lexicon(judged), learned))
         examples = _features(_stratified_sample(judged, max_examples), vocabulary)
         weights, of_terms = _fit_weights(_at_most(examples, max_features))
@@ -77,21 +81,27 @@ def fit_toxicity_model(
         return ToxicityModel(write_table(weighted, folder), weights, label_model)
 
 
-@keeps_only_result
-def _distinct_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``text_hash, text, label``. Merging and joining share one shuffle of the texts."""
+def _distinct_texts(
+    docs: DataFrame, labels: DataFrame, store: Store
+) -> tuple[DataFrame, DataFrame]:
+    """``text_hash, text, weight``: the stored texts with a ``label`` or copies, and all others."""
 
     def agreed(rows: DataFrame, key: str, label: Column) -> DataFrame:
-        return rows.groupBy(key).agg(F.avg(label).alias("label")).where(F.col("label").isin(0, 1))
+        label = F.when(F.avg(label).isin(0, 1), F.avg(label)).alias("label")
+        return rows.groupBy(key).agg(label, F.count("*").alias("n_copies"))
 
-    texts = docs.select(F.col("doc_id").cast("bigint"), text_column())
-    texts = texts.withColumn("text_hash", F.xxhash64("text"))
-    known = materialize(agreed(labels, "doc_id", (F.col("toxic").cast("int") == 1).cast("double")))
-    known = agreed(lookup(texts.drop("text"), known, ["doc_id"]), "text_hash", F.col("label"))
-    return texts.drop("doc_id").dropDuplicates(["text_hash"]).join(known, "text_hash", "left")
+    texts = docs.select(F.col("doc_id").cast("bigint"), text_column(), F.lit(1.0).alias("weight"))
+    texts = texts.withColumn("key", F.xxhash64("text"))
+    known = agreed(labels, "doc_id", (F.col("toxic").cast("int") == 1).cast("double"))
+    keys, known = materialize(texts.select("doc_id", "key")), materialize(known.drop("n_copies"))
+    known = agreed(lookup(keys, known, ["doc_id"], "left"), "key", F.col("label"))
+    known = materialize(known.where("label IS NOT NULL OR n_copies > 1").drop("n_copies"))
+    concerned, others = split_by_keys(texts.drop("doc_id"), known)
+    merged = store(concerned.dropDuplicates(["key"]).join(known, "key", "left"))
+    return tuple(rows.withColumnRenamed("key", "text_hash") for rows in (merged, others))
 
 
-def _judge(texts: DataFrame, learned: BloomFilter) -> tuple[LabelModel, DataFrame]:
+def _judge(texts: DataFrame, learned: BloomFilter, store: Store) -> tuple[LabelModel, DataFrame]:
     """The label model, and the texts with its posterior as ``label`` unless that ``is_known``.
 
     Only the counts of vote patterns are collected, and few voters can form few patterns.
@@ -101,7 +111,7 @@ def _judge(texts: DataFrame, learned: BloomFilter) -> tuple[LabelModel, DataFram
     def vote(batch: Ragged) -> pa.Array:
         return pa.array((cast_votes(batch, learned) << bits).sum(axis=1))
 
-    voted = materialize(texts.withColumn("votes", column_function(vote, "bigint")("text")))
+    voted = store(texts.withColumn("votes", column_function(vote, "bigint")("text")))
     tallies = voted.groupBy("votes", "label").count().toArrow()
     tallies = tallies.sort_by([("votes", "ascending"), ("label", "ascending")])
     patterns, labels, counts = (column.to_numpy() for column in tallies)
