@@ -3,7 +3,8 @@
 The operators take a table of documents with an integer ``doc_id`` and a ``text``. Unless one says
 otherwise, a null text is an empty text, every input row gives one output row whatever its id, other
 columns are ignored whatever their names, and an empty table gives an empty result. A text is always
-processed whole, by one task, which needs some twenty bytes of memory for each of its bytes.
+processed whole, by one task, which needs some twenty bytes of memory for each of its bytes, and up
+to sixty if it is one unbroken word.
 """
 
 import sys

@@ -8,15 +8,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagloom.llm.ragged import Ragged
-from tagloom.llm.tasks import Columns, column_function, map_tasks
+from tagloom.llm.tasks import Columns, map_tasks
 from tagloom.llm.words import mix
+from tagloom.sources.scratch import materialize
 from tagloom.tuning import BROADCAST_BYTES
 
 _BITS_PER_NUMBER = 5
+_SPARE_SLOTS = 1024
 
-# A slot is 8 bytes in the filter, and about twice that on its way to the driver.
-_SLOT_BYTES = 16
+# A slot is 8 bytes in the filter, but more on its way to the driver and in a join's hash table.
+_SLOT_BYTES, _JOINED_SLOT_BYTES = 16, 48
 
 
 def _places(numbers: np.ndarray, n_slots: int) -> tuple[np.ndarray, np.ndarray]:
@@ -50,7 +51,7 @@ def bloom_filter(numbers: DataFrame, slots_each: float = 4) -> BloomFilter:
     It admits a millionth of the strangers at four slots for each number, and 1% at a quarter.
     """
     most_slots = BROADCAST_BYTES.of(numbers) // _SLOT_BYTES
-    n_slots = min(int(slots_each * numbers.count()) + 1024, max(most_slots, 1))
+    n_slots = min(int(slots_each * numbers.count()) + _SPARE_SLOTS, max(most_slots, 1))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
@@ -67,12 +68,19 @@ def bloom_filter(numbers: DataFrame, slots_each: float = 4) -> BloomFilter:
 def split_by_keys(rows: DataFrame, findings: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows whose ``key`` may be in a stored table, and those that need not move to learn it.
 
-    With tens of millions of findings the filter fills up, and more rows take the first way.
+    The same kind of filter is joined as a table here, so the rows never leave the JVM. With tens of
+    millions of findings it fills up, and more rows take the first way.
     """
-    wanted = bloom_filter(findings.select(F.xxhash64("key")), slots_each=0.25)
-
-    def may_be_found(hashes: Ragged) -> pa.Array:
-        return pa.array(wanted.may_hold(hashes.values))
-
-    is_concerned = column_function(may_be_found, "boolean")(F.array(F.xxhash64("key")))
-    return rows.where(is_concerned), rows.where(~is_concerned)
+    most_slots = max(BROADCAST_BYTES.of(rows) // _JOINED_SLOT_BYTES, 1)
+    n_slots = min(findings.count() // 4 + _SPARE_SLOTS, most_slots)
+    slot = F.pmod(F.shiftright("key_hash", 32), F.lit(n_slots))
+    bits = (f"shiftleft(1L, int(key_hash >> {6 * n} & 63))" for n in range(_BITS_PER_NUMBER))
+    mask = F.expr(" | ".join(bits))
+
+    def placed(keyed: DataFrame) -> DataFrame:
+        return keyed.withColumn("key_hash", F.xxhash64("key")).withColumn("slot", slot)
+
+    slots = materialize(placed(findings).groupBy("slot").agg(F.bit_or(mask).alias("filled")))
+    met = placed(rows).join(F.broadcast(slots), "slot", "left")
+    is_concerned = F.col("filled").bitwiseAND(mask).eqNullSafe(mask)
+    return tuple(met.where(side).select(*rows.columns) for side in (is_concerned, ~is_concerned))
