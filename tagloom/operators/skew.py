@@ -14,12 +14,22 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagloom.functions.hashing import band_of, count_bands, every_band
+from tagloom.functions.hashing import DEFAULT_SEED, band_of, count_bands, every_band
 from tagloom.sources.scratch import Store, materialize, materialize_counted, materialize_observed
-from tagloom.tuning import BROADCAST_BYTES, HOT_KEY_ROWS, MAX_HOT_KEYS, TILE_ROWS, at_full_width
+from tagloom.tuning import (
+    BROADCAST_BYTES,
+    HOT_KEY_ROWS,
+    MAX_HOT_KEYS,
+    TILE_ROWS,
+    at_full_width,
+    shuffle_width,
+)
+
+_SAMPLED_ROWS_PER_HOT_KEY = 50
+_LEAST_SHARE_ROWS = 1000
 
 
 @dataclass(frozen=True)
@@ -46,6 +56,20 @@ class HotKeys:
         limit = HOT_KEY_ROWS.of(rows)
         return HotKeys.find(rows, keys) if n_rows > limit else HotKeys(list(keys), limit)
 
+    @staticmethod
+    def estimate(rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
+        """The same for a stored table of mostly rare keys, which would be costly to count.
+
+        A sample shows the keys that are hot or have more than a task's share. One with twice that
+        is practically never missed, and no result depends on it.
+        """
+        share = max(rows.count() // shuffle_width(rows.sparkSession), _LEAST_SHARE_ROWS)
+        min_rows = min(HOT_KEY_ROWS.of(rows), share)
+        rate = min(_SAMPLED_ROWS_PER_HOT_KEY / min_rows, 1.0)
+        counts = rows.sample(rate, DEFAULT_SEED).groupBy(*keys)
+        counts = counts.agg(F.ceil(F.count("*") / rate).alias("n_rows"))
+        return HotKeys.from_counts(counts, keys, min_rows)
+
     @staticmethod
     def from_counts(
         counts: DataFrame, keys: Sequence[str], min_rows: int | None = None, *facts: str
@@ -174,6 +198,17 @@ def with_group_totals(rows: DataFrame, key: str, *totals: Column) -> DataFrame:
     return hot_keys.lookup(rows, groups)
 
 
+def with_key_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
+    """The same for stored rows in mostly tiny groups, in one shuffle. Hot keys stay in place."""
+    hot_keys, group = HotKeys.estimate(rows, keys), Window.partitionBy(*keys)
+    cold = hot_keys.cold(rows).withColumns({name: totals[name].over(group) for name in totals})
+    if not hot_keys:
+        return cold
+    hot = hot_keys.hot(rows)
+    sums = hot.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items()))
+    return cold.unionByName(hot_keys.lookup(hot, materialize(sums)))
+
+
 def store_groups(
     groups: DataFrame, keys: Sequence[str], store: Store = materialize
 ) -> tuple[DataFrame, HotKeys]:

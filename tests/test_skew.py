@@ -23,6 +23,7 @@ from tagloom.operators.skew import (
     lookup,
     repeat_rows,
     tiled_join,
+    with_key_totals,
 )
 from tagloom.session import overridden
 from tests.support import assert_same_rows, frame, tuples, write_lines
@@ -155,3 +156,13 @@ def test_a_key_set_parts_the_rows_and_spreads_a_flood_of_copies(spark, broadcast
     assert Counter(row[:2] for row in held) == {("x", 1): 2000, ("x", 6): 1}
     assert max(Counter(row[2] for row in held).values()) < 700
     assert len(others) == 999 and ("x", None) in others
+
+
+def test_totals_of_tiny_groups_leave_a_hot_key_spread_out(spark):
+    rows = spark.range(0, 30_000, 1, 8).selectExpr("if(id % 3 = 0, -1, id div 3) key", "id")
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        summed = with_key_totals(rows, ["key"], first=F.min("id"))
+        found = tuples(summed.select("id", "first", F.spark_partition_id()))
+    expected = [(n, n % 3 and n - n % 3 + 1) for n in range(30_000)]
+    assert sorted(row[:2] for row in found) == expected
+    assert max(Counter(row[2] for row in found).values()) < 4000
