@@ -1,6 +1,9 @@
+from datetime import date
+
 import pytest
 
 from tagloom import cli
+from tests.odd_tables import write_tables
 from tests.support import tuples, write_lines, written_lines
 
 
@@ -69,3 +72,16 @@ def test_help(capsys, command, mention):
     with pytest.raises(SystemExit):
         cli.main(command.split())
     assert mention in capsys.readouterr().out
+
+
+def test_commands_build_a_store_and_erase_the_users_of_a_file(spark, run, tmp_path):
+    events = [(user, 10, "fog", 0, date(2024, 1, 1)) for user in (1, 2)]
+    ratings = [(user, 10, 3.0, 0, date(2024, 1, 1)) for user in (1, 2)]
+    data = write_tables(tmp_path / "data", {"tag_events": events, "ratings": ratings})
+    write_lines(tmp_path / "users.txt", ["1", "7"])
+    run(f"build-store --data {data} --buckets 2 --output {tmp_path}/store")
+    run(f"erase-users --users-file {tmp_path}/users.txt --output {tmp_path}/store")
+    assert tuples(spark.read.parquet(f"{tmp_path}/store/changes")) == [(2, "fog", 6.0, 3.0)]
+
+    run(f"rating-core --data {data} --min-items 1 --min-users 2 --output {tmp_path}/dense")
+    assert tuples(spark.read.parquet(f"{tmp_path}/dense/items")) == [(10, 2)]
