@@ -16,18 +16,19 @@ documents that share an anchor are shuffled, once; all findings about them then
 are.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.llm.filters import split_by_keys
 from tagloom.llm.ragged import Ragged, covered, offsets_of, ranges, run_offsets
 from tagloom.llm.recompression import parsed_windows
 from tagloom.llm.tasks import (
+    SMALL_BATCH_BYTES,
     Columns,
     column_function,
     keyed_rows,
@@ -37,7 +38,7 @@ from tagloom.llm.tasks import (
     text_column,
 )
 from tagloom.llm.words import WHITE_SPACE, Words, split_words
-from tagloom.operators.skew import HotKeys
+from tagloom.operators.skew import with_key_totals
 from tagloom.sources.scratch import (
     keeps_only_result,
     materialize,
@@ -64,7 +65,7 @@ def _texts(rows: DataFrame) -> DataFrame:
 
 def _passages(rows: DataFrame, window: int, anchor_words: int) -> DataFrame:
     def find_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for texts, keys in text_batches(batches):
+        for texts, keys in text_batches(batches, SMALL_BATCH_BYTES):
             words = _words(texts).hashes()
             for parse, offset, windows in parsed_windows(words, window):
                 anchors = parse.anchors(anchor_words)[windows]
@@ -82,7 +83,7 @@ def _windows(rows: DataFrame, passages: DataFrame, window: int) -> DataFrame:
     """Each window of the given passages, as a passage of its own."""
 
     def list_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for texts, keys, *lists in text_batches(batches):
+        for texts, keys, *lists in text_batches(batches, SMALL_BATCH_BYTES):
             words, (anchors, starts, ends) = _words(texts).hashes(), map(Ragged.from_arrow, lists)
             docs, lengths = starts.owners(), ends.values - starts.values
             places = ranges(words.starts[docs] + starts.values, lengths)
@@ -108,31 +109,29 @@ def _by_document(spans: DataFrame, *fields: str) -> DataFrame:
     return distinct.groupBy("doc_id", "text_hash").agg(gathered).select(key, *lists)
 
 
-def _with_first(rows: DataFrame, keys: Sequence[str], *totals: Column, how: str) -> DataFrame:
-    """Join, where several documents have a key, the ``first`` of them and other aggregates."""
-    ids = F.min("doc_id").alias("first"), F.max("doc_id").alias("last")
-    groups = rows.groupBy(*keys).agg(*ids, F.count("*").alias("n_rows"), *totals)
-    shared = materialize(groups.where(F.col("first") < F.col("last")))
-    return HotKeys.from_counts(shared, keys).lookup(rows, shared.drop("last", "n_rows"), how)
+def _with_copies_marked(spans: DataFrame) -> DataFrame:
+    """Add ``is_copy``: whether an earlier document has the same anchor and symbols."""
+    compared = with_key_totals(spans, ["digest", "anchor"], first=F.min("doc_id"))
+    return compared.withColumn("is_copy", F.col("doc_id") > F.col("first"))
 
 
 @keeps_only_result
 def _shared_passages(rows: DataFrame, window: int, anchor_words: int) -> DataFrame:
+    """The passages whose anchor several documents have, and whether its passage ``varies``."""
     passages = materialize(_passages(rows, window, anchor_words))
-    varies = (F.min("digest") < F.max("digest")).alias("varies")
-    return _with_first(passages, ["anchor"], varies, how="inner").drop("first")
+    ids = {"first": F.min("doc_id"), "last": F.max("doc_id")}
+    digests = {"least": F.min("digest"), "greatest": F.max("digest")}
+    shared = with_key_totals(passages, ["anchor"], **ids, **digests).where("first < last")
+    return shared.select(*passages.columns, (F.col("least") < F.col("greatest")).alias("varies"))
 
 
 @keeps_only_result
 def _repeated_spans(rows: DataFrame, shared: DataFrame, window: int) -> DataFrame:
     """Per ``key`` with repeats, the ``starts`` and ``ends`` of their spans of words."""
-    is_later, identity = F.col("doc_id") > F.col("first"), ["anchor", "digest"]
-    passages = _with_first(shared, identity, how="left")
-    passages = materialize(passages.withColumn("is_copy", is_later.eqNullSafe(True)))
+    passages = materialize(_with_copies_marked(shared))
     originals = passages.where(F.col("varies") & ~F.col("is_copy"))
-    windows = materialize(_windows(rows, originals, window))
-    repeats = _with_first(windows, identity, how="inner").where(is_later)
-    repeats = repeats.unionByName(passages.where("is_copy").select(*repeats.columns))
+    windows = _with_copies_marked(materialize(_windows(rows, originals, window)))
+    repeats = windows.unionByName(passages.drop("varies")).where("is_copy")
     return _by_document(repeats, "start", "end")
 
 
@@ -154,7 +153,7 @@ def _store_cut(
 ) -> DataFrame:
     """Store what ``finish`` makes of every ``row`` and its ``cut``."""
     # Marked as not repeatable, so that a filter on the result does not cut a second time.
-    cut = column_function(_cut, _CUT).asNondeterministic()
+    cut = column_function(_cut, _CUT, SMALL_BATCH_BYTES).asNondeterministic()
     rows, folder = keyed_rows(docs), new_folder(docs.sparkSession, "table")
     with scratch_scope(docs.sparkSession):
         shared = _shared_passages(rows, window, anchor_words)
