@@ -23,13 +23,13 @@ from pyspark.sql import functions as F
 
 from tagloom.llm.pretokens import Memo, Splitter
 from tagloom.llm.ragged import Ragged, offsets_of, ranges
-from tagloom.llm.tasks import column_function, record, text_column
+from tagloom.llm.tasks import SMALL_BATCH_BYTES, column_function, record, text_column
 from tagloom.llm.vocabularies import read_ranks
 
 Tokens = tuple[int, ...]
 
 # Subtrees and windows recur, so they are remembered until they add up to this many bytes.
-_REMEMBERED_BYTES = 3 * 2**19
+_REMEMBERED_BYTES = 2**20
 
 
 class TreeCodec:
@@ -157,5 +157,6 @@ def encode_and_decode(docs: DataFrame, ranks_file: str | Path) -> DataFrame:
         ids = codec.encode(texts)
         return record(ids=ids.to_lists(), decoded=codec.decode(ids).to_binary())
 
-    both = column_function(round_trip, "ids array<int>, decoded binary")(text_column())
+    schema = "ids array<int>, decoded binary"
+    both = column_function(round_trip, schema, SMALL_BATCH_BYTES)(text_column())
     return docs.select("doc_id", both.alias("both")).select("doc_id", "both.*")

@@ -24,7 +24,15 @@ from pyspark.sql import functions as F
 
 from tagloom.llm.ragged import Ragged, covered, offsets_of, ranges, run_offsets
 from tagloom.llm.suffix_array import STOP, Patterns, SuffixArray
-from tagloom.llm.tasks import Columns, column_function, document_key, map_texts, record, text_column
+from tagloom.llm.tasks import (
+    SMALL_BATCH_BYTES,
+    Columns,
+    column_function,
+    document_key,
+    map_texts,
+    record,
+    text_column,
+)
 from tagloom.llm.words import ASCII_NON_ALPHANUMERICS, Words, split_words
 from tagloom.operators.ranking import first_per_group
 from tagloom.sources.scratch import LatestTable, materialize
@@ -36,12 +44,20 @@ _MATCH = "item_id string, n_words bigint, doc_id bigint, doc_start bigint, item_
 
 @dataclass(frozen=True)
 class Search:
-    """A window is ``window_words`` consecutive words of an item, or all of a shorter item."""
+    """A window is ``window_words`` consecutive words of an item, or all of a shorter item.
+
+    The benchmark is searched in blocks of ``block_bytes``, and the corpus in shards of at most
+    ``shard_bytes``. Neither changes a result.
+    """
 
     window_words: int = 13
     block_bytes: int = 4 * 2**20
     shard_bytes: int = 8 * 2**20
 
+    def shard_bytes_for(self, block: "_Block") -> int:
+        """No more than it takes for a shard's index to cost more than searching it does."""
+        return min(max(32 * len(block.owners), 2 * SMALL_BATCH_BYTES), self.shard_bytes)
+
 
 def _words(texts: Ragged) -> Words:
     return split_words(texts, ASCII_NON_ALPHANUMERICS, fold_case=True)
@@ -140,11 +156,12 @@ def _blocks(benchmark: DataFrame, search: Search) -> Iterator[_Block]:
 
 def _with_overlap(rows: DataFrame, text: Column, benchmark: DataFrame, search: Search) -> DataFrame:
     """Add the struct ``overlap`` to rows that have a ``document_key``."""
-    # Marked as not repeatable, so that a filter on the result does not search a second time.
-    searches = (
-        column_function(block.overlap, _OVERLAP, search.shard_bytes).asNondeterministic()(text)
+    finders = (
+        column_function(block.overlap, _OVERLAP, search.shard_bytes_for(block))
         for block in _blocks(benchmark, search)
     )
+    # Marked as not repeatable, so that a filter on the result does not search a second time.
+    searches = (find.asNondeterministic()(text) for find in finders)
     searched = rows.withColumn("overlap", next(searches))
     further_hits = _stored_hits(rows, searches)
     if further_hits is None:

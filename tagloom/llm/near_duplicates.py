@@ -27,7 +27,14 @@ from tagloom.llm.linking import LooseGroups, components_within_groups
 from tagloom.llm.minhash import MinHasher, intersection_sizes, shingle_sets
 from tagloom.llm.ragged import Ragged, offsets_of
 from tagloom.llm.rare_shingles import group_by_rare_shingles
-from tagloom.llm.tasks import column_function, document_key, keyed_rows, record, text_column
+from tagloom.llm.tasks import (
+    SMALL_BATCH_BYTES,
+    column_function,
+    document_key,
+    keyed_rows,
+    record,
+    text_column,
+)
 from tagloom.operators.skew import store_groups
 from tagloom.sources.scratch import keeps_only_result, materialize
 from tagloom.tuning import Setting
@@ -120,7 +127,8 @@ def _sketches(texts: DataFrame, hasher: MinHasher, shingle_words: int) -> DataFr
         )
 
     fields = "n_shingles bigint, fingerprint binary, signature binary, bands array<bigint>"
-    sketched = texts.select("key", column_function(sketch, fields)("text").alias("sketch"))
+    sketches = column_function(sketch, fields, SMALL_BATCH_BYTES)("text")
+    sketched = texts.select("key", sketches.alias("sketch"))
     # Empty sets match nothing, so each gets a fingerprint of its own and they do not pile up.
     unmatched = F.xxhash64("key").cast("string").cast("binary")
     fingerprint = F.when(F.col("n_shingles") > 0, F.col("fingerprint")).otherwise(unmatched)
@@ -146,7 +154,7 @@ def _full_sets(texts: DataFrame, clustered: DataFrame, shingle_words: int) -> Da
 
     wanted = clustered.select("key", "node", F.col("component").alias("group"))
     found = split_by_keys(texts, wanted)[0].join(wanted, "key").dropDuplicates(["node"])
-    payload = column_function(shingle, "binary")("text")
+    payload = column_function(shingle, "binary", SMALL_BATCH_BYTES)("text")
     return found.select("group", "node", payload.alias("payload"))
 
 

@@ -17,6 +17,11 @@ from tagloom.tuning import Setting, shuffle_width
 
 BATCH_BYTES = 4 * 2**20
 
+# For work that gains nothing from merging the words of a larger batch.
+SMALL_BATCH_BYTES = 2**20
+
+_HANDED_OVER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # Numbers in one row of a vector that is summed across tasks.
 _SEGMENT = 1024
 
@@ -77,9 +82,11 @@ def column_function(
 ) -> Callable[..., Column]:
     """Make a column function of ``compute``, which gets a ``Ragged`` for each argument.
 
-    The first argument decides how many rows make a batch.
+    The first argument decides how many rows make a batch. A session that has no limit of its own
+    is also told to hand over ``BATCH_BYTES`` at a time, since both sides hold copies of them.
     """
-    shared = share(compute)
+    shared, settings = share(compute), SparkSession.active().conf
+    settings.set(_HANDED_OVER_BYTES, settings.get(_HANDED_OVER_BYTES, str(BATCH_BYTES)))
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
