@@ -113,6 +113,10 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
     ratings = [event(rng.choice(stars)) for _ in range(300)]
     ratings += [(9, 96, 4.0, 1_718_841_600, date(2024, 6, 20))] * 40
     ratings += [(77, 47, 0.0, None, date(2024, 6, 20)), (78, 47, -1.0, 5, date(2024, 7, 1))]
+    # Just dense enough for a core, once the last user and then the last item have gone.
+    dense = [(user, item) for user in range(11) for item in range(11) if abs(user - item) < 10]
+    dense.remove((10, 1))
+    ratings += [(500 + u, 500 + i, (u * i % 9 + 1) / 2, None, date(2024, 6, 20)) for u, i in dense]
 
     sims = [0.3, 0.6, 0.7, 0.75, 0.8, 0.9, 0.95, 1.0] * 3 + [0.0, -1.0, 85.0, float("nan"), None]
     links = [(_skewed(rng, words), rng.choice(words), rng.choice(sims)) for _ in range(70)]
