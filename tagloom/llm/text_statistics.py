@@ -1,6 +1,7 @@
 """Counts that describe the form of a text, from Spark's own functions alone."""
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,6 +13,11 @@ _SYMBOL = r"[#*$%&|<>]"
 _CAPITAL = r"\p{Lu}"
 _NON_LETTER = r"[^\p{L}\p{M}\x20\x09-\x0D]"
 
+# Most of a text is none of the above, and is cut out once before they are counted.
+_PLAIN = r"[a-z ]+"
+
+_PLACE_BITS = 31
+
 
 def text_statistics(text: Column) -> Column:
     """A struct of counts over a whole text, in which a word is a run without ASCII white space.
@@ -31,22 +37,27 @@ def text_statistics(text: Column) -> Column:
     """
     text = F.coalesce(text, F.lit(""))
 
-    def count(words: Column, lines: Column) -> Column:
+    def count(parts: Column) -> Column:
+        words, lines, marks = parts["words"], parts["lines"], parts["marks"]
         counts = {
             "n_words": F.size(words),
             "word_chars": F.length(F.concat_ws("", words)),
-            "n_symbols": F.regexp_count(text, F.lit(_SYMBOL)),
-            "n_capitals": F.regexp_count(text, F.lit(_CAPITAL)),
-            "n_non_letters": F.regexp_count(text, F.lit(_NON_LETTER)),
+            "n_symbols": F.regexp_count(marks, F.lit(_SYMBOL)),
+            "n_capitals": F.regexp_count(marks, F.lit(_CAPITAL)),
+            "n_non_letters": F.regexp_count(marks, F.lit(_NON_LETTER)),
             "n_lines": F.size(lines),
-            "n_dup_lines": _n_repeats(lines),
+            "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": _n_repeat_words(words),
         }
         return F.struct(*(value.cast("bigint").alias(name) for name, value in counts.items()))
 
-    all_words = F.regexp_extract_all(text, F.lit(_WORD), 0)
-    all_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD))
-    return _let(all_words, lambda words: _let(all_lines, lambda lines: count(words, lines)))
+    spaced = F.regexp_replace(text, r"[\x09-\x0D]", " ")
+    all_parts = F.struct(
+        F.array_remove(F.split(spaced, " "), "").alias("words"),
+        F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD)).alias("lines"),
+        F.regexp_replace(text, _PLAIN, "").alias("marks"),
+    )
+    return _let(all_parts, count)
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -54,28 +65,41 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def _n_repeats(values: Column) -> Column:
-    return F.size(values) - F.size(F.array_distinct(values))
+def _n_repeat_words(words: Column) -> Column:
+    """Runs are sorted by a hash first, and only those that share one are spelled out."""
 
+    def spelled(key: Column) -> Column:
+        start = key.bitwiseAND(2**_PLACE_BITS - 1).cast("int")
+        run = F.concat_ws(" ", F.slice(words, start + 1, REPEAT_WORDS))
+        return F.struct(run.alias("run"), start.alias("start"))
 
-def _n_repeat_words(words: Column) -> Column:
-    def covered(runs: Column) -> Column:
-        placed = F.transform(runs, lambda run, at: F.struct(run.alias("run"), at.alias("start")))
-        starts = _let(F.sort_array(placed), _starts_of_twins)
-        return F.when(_n_repeats(runs) > 0, _let(starts, _n_covered)).otherwise(0)
-
-    n_runs = F.size(words) - (REPEAT_WORDS - 1)
-    all_runs = F.transform(
-        F.sequence(F.lit(1), n_runs), lambda at: F.concat_ws(" ", F.slice(words, at, REPEAT_WORDS))
-    )
-    return F.when(n_runs > 1, _let(all_runs, covered)).otherwise(0)
+    keys = _let(F.transform(words, lambda word: F.hash(word).cast("bigint")), _run_keys)
+    suspects = _with_twins(keys, lambda key: F.shiftright(key, _PLACE_BITS))
+    repeated = _with_twins(F.transform(suspects, spelled), lambda placed: placed["run"])
+    return _let(F.sort_array(repeated["start"]), _n_covered)
+
+
+def _run_keys(hashes: Column) -> Column:
+    """For each run of words one number: a hash of the run, and below it the run's place."""
+
+    def key(last: Column, at: Column) -> Column:
+        earlier = (F.shiftleft(hashes[at + n], n + 1) for n in range(REPEAT_WORDS - 1))
+        return F.shiftleft(reduce(lambda a, b: a.bitwiseXOR(b), earlier, last), _PLACE_BITS) + at
+
+    return F.transform(F.slice(hashes, REPEAT_WORDS, F.size(hashes)), key)
+
+
+def _with_twins(values: Column, identity: Callable[[Column], Column]) -> Column:
+    """The values that share their ``identity``, by which they must sort first, with another."""
 
+    def keep_twins(in_order: Column) -> Column:
+        def has_twin(own: Column, at: Column) -> Column:
+            before, after = (identity(F.get(in_order, at + step)) for step in (-1, 1))
+            return (identity(own) == before) | (identity(own) == after)
 
-def _starts_of_twins(in_order: Column) -> Column:
-    def has_twin(own: Column, at: Column) -> Column:
-        return own["run"].isin(F.get(in_order, at - 1)["run"], F.get(in_order, at + 1)["run"])
+        return F.filter(in_order, has_twin)
 
-    return F.sort_array(F.filter(in_order, has_twin)["start"])
+    return _let(F.sort_array(values), keep_twins)
 
 
 def _n_covered(starts: Column) -> Column:
