@@ -60,7 +60,7 @@ def choose_lists(
     return Ragged(np.concatenate(lists), offsets_of(np.concatenate(n_lists)))
 
 
-def _paired_dots(
+def paired_dots(
     left: np.ndarray, rows: np.ndarray, right: np.ndarray, others: np.ndarray
 ) -> np.ndarray:
     """``left[rows[i]] @ right[others[i]]``, the same to the last bit wherever a pair stands."""
@@ -110,7 +110,7 @@ class CentroidGraph:
         kept, distances, fresh = np.zeros(0, np.int64), np.zeros(0), np.arange(len(points)) * n
         while len(fresh):
             seen[fresh] = True
-            measured = _distances(_paired_dots(points, fresh // n, self.centroids, fresh % n))
+            measured = _distances(paired_dots(points, fresh // n, self.centroids, fresh % n))
             n_old = len(kept)
             kept, distances = np.append(kept, fresh), np.append(distances, measured)
 

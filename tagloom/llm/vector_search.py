@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagloom.functions.hashing import DEFAULT_SEED, uniform
+from tagloom.llm.centroids import paired_dots
 from tagloom.llm.posting_lists import (
     Layout,
     PostingLists,
@@ -27,10 +28,10 @@ from tagloom.llm.posting_lists import (
     child_node,
     graph_of,
 )
-from tagloom.llm.ragged import Ragged, offsets_of
+from tagloom.llm.ragged import Ragged, offsets_of, run_offsets
 from tagloom.llm.tasks import Columns, map_tasks
 from tagloom.llm.tiles import even_tile_rows, scan_tiles
-from tagloom.llm.vectors import best_products, is_finite_vector, matrix
+from tagloom.llm.vectors import best_products, blocks, is_among_largest, is_finite_vector, matrix
 from tagloom.operators.ranking import top_per_group
 from tagloom.operators.skew import lookup
 from tagloom.sources.scratch import keeps_only_result, materialize, materialize_observed
@@ -170,32 +171,55 @@ def _by_shard(rows: DataFrame, shard_lists: int) -> DataFrame:
     return numbered.select("id", "vector", "lists", F.struct("node", "number").alias("shard"))
 
 
+class _Shard:
+    """The vectors of some adjacent lists, in the order of their ids."""
+
+    def __init__(self, posted: pa.Table, shard_lists: int):
+        posted, number = posted.sort_by("id"), posted["shard"][0]["number"].as_py()
+        self.ids, self.vectors = posted["id"].to_numpy(), matrix(posted["vector"])
+        self.held = held = Ragged.from_arrow(posted["lists"].combine_chunks())
+        places = np.flatnonzero(held.values // shard_lists == number)
+        places = places[np.argsort(held.values[places], kind="stable")]
+        self.places_by_list = Ragged(places, run_offsets(held.values[places]))
+
+    def scores(self, queries: np.ndarray, probed: Ragged) -> tuple[np.ndarray, np.ndarray]:
+        """A row of products for each query, and which of them were taken.
+
+        A vector counts in the first of its lists that is read. So a list's readers meet those at
+        home there in one matrix product, and a replica only if they read none of its earlier lists.
+        """
+        held, shape = self.held, (len(queries), len(self.ids))
+        is_read = np.zeros((len(queries), max(probed.values.max(), held.values.max()) + 2), bool)
+        is_read[probed.owners(), probed.values] = True
+        scores, is_taken = np.full(shape, -np.inf), np.zeros(shape, bool)
+        for places in self.places_by_list:
+            readers = np.flatnonzero(is_read[:, held.values[places[0]]])
+            rows = held.owners_at(places)
+            is_home = places == held.starts[rows]
+            cells = np.ix_(readers, rows[is_home])
+            scores[cells], is_taken[cells] = queries[readers] @ self.vectors[rows[is_home]].T, True
+
+            places, rows = places[~is_home], rows[~is_home]
+            before = places - np.arange(1, held.lengths.max())[:, None]
+            earlier = np.where(before >= held.starts[rows], held.values[before], -1)
+            asked, found = np.nonzero(~is_read[readers][:, earlier].any(axis=1))
+            cells = readers[asked], rows[found]
+            scores[cells] = paired_dots(queries, cells[0], self.vectors, cells[1])
+            is_taken[cells] = True
+        return scores, is_taken
+
+
 def _scan(asking: pa.Table, posted: pa.Table, shard_lists: int, k: int) -> Columns:
-    """Each query's best in one shard. A vector counts in the first of its lists that is read."""
-    vectors, ids = matrix(posted["vector"]), posted["id"].to_numpy()
-    probed, held = (Ragged.from_arrow(side["lists"].combine_chunks()) for side in (asking, posted))
-    n_lists = max(probed.values.max(), held.values.max()) + 1
-    places = np.flatnonzero(held.values // shard_lists == posted["shard"][0]["number"].as_py())
-    places = places[np.argsort(held.values[places], kind="stable")]
-    entries = Ragged(np.arange(len(places)), held.values[places].searchsorted(range(n_lists + 1)))
-    rows = held.owners_at(places)
-    before = places - np.arange(1, held.lengths.max())[:, None]
-    earlier_lists = np.where(before >= held.starts[rows], held.values[before], n_lists)
-
-    found = []
-    for query_id, query, lists in zip(asking["id"].to_numpy(), matrix(asking["vector"]), probed):
-        is_read, read = np.zeros(n_lists + 1, bool), entries.take(lists).values
-        is_read[lists] = True
-        scored = rows[read[~is_read[earlier_lists[:, read]].any(axis=0)]]
-        if not len(scored):
-            continue
-        scores = np.einsum("ij,j->i", vectors.take(scored, axis=0), query)
-        kth = max(len(scores) - k, 0)
-        best = np.flatnonzero(~(scores < np.partition(scores, kth)[kth]))
-        best = best[np.lexsort([ids[scored[best]], -scores[best]])[:k]]
-        n_products = (np.arange(len(best)) == 0) * len(scored)
-        found.append((np.full(len(best), query_id), ids[scored[best]], scores[best], n_products))
-    return [np.concatenate(parts) for parts in zip(*found)] or [np.zeros(0, np.int64)] * 4
+    """Each query's best in one shard. The first row of a block has the products that it took."""
+    shard, found = _Shard(posted, shard_lists), []
+    for part in blocks(len(asking), len(shard.ids)):
+        own = asking[part]
+        queries, probed = matrix(own["vector"]), Ragged.from_arrow(own["lists"].combine_chunks())
+        scores, is_taken = shard.scores(queries, probed)
+        asked, best = np.nonzero(is_among_largest(scores, k) & is_taken)
+        n_taken = (np.arange(len(best)) == 0) * is_taken.sum()
+        found.append((own["id"].to_numpy()[asked], shard.ids[best], scores[asked, best], n_taken))
+    return [np.concatenate(parts) for parts in zip(*found)]
 
 
 def _sample(vectors: DataFrame, n: int) -> pa.Table:

@@ -38,6 +38,15 @@ def blocks(n_rows: int, n_columns: int) -> Iterator[slice]:
     return (slice(start, start + size) for start in range(0, max(n_rows, 1), size))
 
 
+def is_among_largest(numbers: np.ndarray, k: int) -> np.ndarray:
+    """Marks the ``k`` largest in each row of a matrix. Ties go to the earlier column."""
+    k = min(k, numbers.shape[1])
+    kth = np.partition(numbers, -k, axis=1)[:, [-k]]
+    above, tied = numbers > kth, numbers == kth
+    room = k - above.sum(axis=1, keepdims=True)
+    return above | (tied & (tied.cumsum(axis=1) <= room))
+
+
 def best_products(
     left: np.ndarray, right: np.ndarray, k: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -45,12 +54,9 @@ def best_products(
 
     Ties go to the earlier right row.
     """
-    found, k = [], min(k, len(right))
+    found = []
     for part in blocks(len(left), len(right)):
         products = left[part] @ right.T
-        kth = np.partition(products, -k, axis=1)[:, [-k]]
-        above, tied = products > kth, products == kth
-        room = k - above.sum(axis=1, keepdims=True)
-        rows, others = np.nonzero(above | (tied & (tied.cumsum(axis=1) <= room)))
+        rows, others = np.nonzero(is_among_largest(products, k))
         found.append((rows + part.start, others, products[rows, others]))
     return tuple(map(np.concatenate, zip(*found)))
