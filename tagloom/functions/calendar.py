@@ -24,6 +24,11 @@ def event_week() -> Column:
     return F.trunc(F.date_from_unix_date(_event_day().cast("int")), "week")
 
 
+def week_number(ts: Column) -> Column:
+    """The week of a time in seconds. Weeks start on Mondays, and week 0 has the first of 1970."""
+    return F.floor((F.floor(ts / SECONDS_PER_DAY) + 3) / 7)
+
+
 def load_quarter() -> Column:
     """The first day of the calendar quarter of ``load_date``."""
     return F.trunc("load_date", "quarter")

@@ -41,9 +41,9 @@ def latest(keys: Sequence[str], values: Sequence[str]) -> Fold:
     )
 
 
-def appending(*order: str) -> Fold:
-    """A fold that keeps every row, and sorts snapshots so that a range of rows is cheap to read."""
-    return lambda rows: rows.orderBy(*order) if order else rows
+def appending() -> Fold:
+    """A fold that keeps every row."""
+    return lambda rows: rows
 
 
 @dataclass(frozen=True)

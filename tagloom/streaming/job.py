@@ -1,18 +1,20 @@
 """What all streaming jobs share: file sources, checkpoints and the two ways to run.
 
 Whatever a job must remember lives in stored tables. None keeps streaming state or a watermark, so
-no result depends on the order in which files arrive or on how they are cut into batches.
+no result depends on the order in which files arrive or on how they are cut into batches, unless a
+job is told to forget old weeks.
 """
 
 from abc import ABC, abstractmethod
 from dataclasses import KW_ONLY, dataclass, field
 from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from tagloom.session import overridden
 from tagloom.sources import files
+from tagloom.sources.history import History
 from tagloom.sources.lines import named_lines, require_visible
 from tagloom.sources.scratch import scratch_scope
 from tagloom.sources.upserts import Fold, UpsertTable
@@ -123,3 +125,33 @@ class UpsertJob(StreamJob):
     """A job that reads one ``inbox``."""
 
     inbox: str
+
+
+@dataclass(kw_only=True)
+class RememberingJob(StreamJob):
+    """A job that compares each batch with the earlier rows of the same weeks.
+
+    It remembers every week, or with ``keep_weeks`` that many, counted back from the newest that has
+    an on-time row. A row that would need a forgotten week goes to ``too_late`` and has no effect.
+    Three weeks suffice if rows arrive in ``load_date`` order. Every ``merge_every`` small pieces of
+    a week are merged.
+    """
+
+    keep_weeks: int | None = None
+    merge_every: int = 16
+
+    def _history(self, name: str, schema: str, week: Column, *order: str) -> History:
+        upkeep = self.merge_every, self.keep_weeks
+        return History(self.spark, self.folder(name), schema, week, order, *upkeep)
+
+    @property
+    @abstractmethod
+    def history(self) -> History:
+        """The remembered rows: one object for all batches, which knows what it may remove."""
+
+    def _within_memory(self, rows: DataFrame, first_week: Column, number: int) -> DataFrame:
+        """The rows whose ``first_week``, the oldest they need, is remembered."""
+        if (horizon := self.history.horizon(number)) is None:
+            return rows
+        self._set_aside(rows.where(first_week < horizon), number, "too_late")
+        return rows.where(first_week >= horizon)

@@ -1,18 +1,20 @@
 """Pairing tags with the ratings that were given at about the same time."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tagloom.functions.calendar import is_on_time
+from tagloom.functions.calendar import is_on_time, week_number
 from tagloom.operators.ratings import usable_ratings
 from tagloom.operators.skew import lookup, repeat_rows, tiled_join
+from tagloom.sources.history import History
 from tagloom.sources.scratch import materialize, materialize_observed
 from tagloom.sources.tables import RATINGS_SCHEMA, TAG_EVENTS_SCHEMA
 from tagloom.sources.upserts import UpsertTable, appending
-from tagloom.streaming.job import StreamJob
+from tagloom.streaming.job import RememberingJob
 
 _PAIR = ["user_id", "item_id"]
 _EVENTS_SCHEMA = (
@@ -24,11 +26,12 @@ _MATCHES_SCHEMA = (
 
 
 @dataclass(kw_only=True)
-class TagRatingMatches(StreamJob):
+class TagRatingMatches(RememberingJob):
     """Append every pair of a tag and a rating that one user gave one item close in time.
 
     Close means within ``max_gap`` seconds, and only on-time rows count. Either stream may run ahead
     by any distance: rows wait in ``events``, of which a batch reads only the times that it touches.
+    ``keep_weeks`` must also cover the lead of one stream over the other.
     """
 
     tags_inbox: str
@@ -38,6 +41,10 @@ class TagRatingMatches(StreamJob):
     def table(self) -> UpsertTable:
         return self._table("matches", _MATCHES_SCHEMA, appending())
 
+    @cached_property
+    def history(self) -> History:
+        return self._history("events", _EVENTS_SCHEMA, week_number(F.col("ts")), "ts", *_PAIR)
+
     def writers(self) -> dict[str, DataStreamWriter]:
         tags = self._arriving_rows(self.tags_inbox, TAG_EVENTS_SCHEMA)
         tags = tags.dropna(subset=[*_PAIR, "tag"])
@@ -46,13 +53,13 @@ class TagRatingMatches(StreamJob):
         return {"matches": self._applying(both)}
 
     def _apply(self, batch: DataFrame, number: int) -> None:
+        batch = self._within_memory(batch, week_number(F.col("ts") - self.max_gap), number)
         counted = batch.groupBy(*_PAIR, "tag", "rating", "ts").count()
         reach = F.min("ts") - self.max_gap, F.max("ts") + self.max_gap
-        new, (first, last) = materialize_observed(counted, *reach)
-        events = self._table("events", _EVENTS_SCHEMA, appending("ts", *_PAIR))
-        events.upsert(number, new)
+        new, (first, last, *weeks) = materialize_observed(counted, *reach, *map(week_number, reach))
+        self.history.append(number, new)
 
-        in_reach = events.read_unfolded(before=number).where(F.col("ts").between(first, last))
+        in_reach = self.history.earlier(number, *weeks).where(F.col("ts").between(first, last))
         old = lookup(in_reach, new.select(*_PAIR).distinct(), _PAIR, "left_semi")
         new, old = new.withColumn("is_new", F.lit(True)), old.withColumn("is_new", F.lit(False))
         self.table().upsert(number, self._new_matches(materialize(new.unionByName(old))))

@@ -1,18 +1,20 @@
 """Tag counts that follow the arriving tags."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tagloom.functions.calendar import event_week, is_on_time
+from tagloom.functions.calendar import SECONDS_PER_DAY, event_week, is_on_time, week_number
 from tagloom.operators.cleaning import clean_tags
 from tagloom.sources.feeds import TAGS
+from tagloom.sources.history import History
 from tagloom.sources.scratch import materialize_observed
 from tagloom.sources.tables import TAG_EVENTS_SCHEMA
-from tagloom.sources.upserts import UpsertTable, appending, summing
-from tagloom.streaming.job import UpsertJob
+from tagloom.sources.upserts import UpsertTable, summing
+from tagloom.streaming.job import RememberingJob, UpsertJob
 
 
 def _fold_item_tags(rows: DataFrame) -> DataFrame:
@@ -46,7 +48,7 @@ class ItemTagCounts(UpsertJob):
 
 
 @dataclass(kw_only=True)
-class WeeklyTagCounts(UpsertJob):
+class WeeklyTagCounts(UpsertJob, RememberingJob):
     """Count occurrences and distinct items per tag and week of event time.
 
     Events that are not on time go to ``off_time``, and copies of the others are dropped. What has
@@ -63,22 +65,25 @@ class WeeklyTagCounts(UpsertJob):
             summing(["week_start", "tag"], ["n_occurrences", "n_items"]),
         )
 
+    @cached_property
+    def history(self) -> History:
+        schema = "week_start date, tag string, item_id bigint, occurrence binary"
+        week = week_number(F.unix_date("week_start").cast("bigint") * SECONDS_PER_DAY)
+        return self._history("counted", schema, week, "tag", "item_id")
+
     def writers(self) -> dict[str, DataStreamWriter]:
         return {"weekly_counts": self._applying(self._arriving_rows(self.inbox, TAG_EVENTS_SCHEMA))}
 
     def _apply(self, batch: DataFrame, number: int) -> None:
         self._set_aside(batch.where(~is_on_time()), number, "off_time")
-        week = F.unix_date("week_start")
-        facts, weeks = materialize_observed(self._facts(batch), F.min(week), F.max(week))
-        first, last = (F.date_from_unix_date(F.lit(day).cast("int")) for day in weeks)
+        events = self._within_memory(batch.where(is_on_time()), week_number(F.col("ts")), number)
+        week = self.history.period
+        facts, weeks = materialize_observed(self._facts(events), F.min(week), F.max(week))
 
-        schema = "week_start date, tag string, item_id bigint, occurrence binary"
-        counted = self._table("counted", schema, appending(*facts.columns))
-        in_weeks = F.col("week_start").between(first, last)
         # Intersecting first lets a small batch be broadcast, so that history is not shuffled.
-        repeated = counted.read_unfolded(before=number).where(in_weeks).intersect(facts)
-        counted.upsert(number, facts.subtract(repeated))
-        increments = counted.changes(number).groupBy("week_start", "tag").agg(
+        repeated = self.history.earlier(number, *weeks).intersect(facts)
+        self.history.append(number, facts.subtract(repeated))
+        increments = self.history.last_added().groupBy("week_start", "tag").agg(
             F.count("occurrence").alias("n_occurrences"),
             F.count_if(F.isnull("occurrence")).alias("n_items"),
         )
@@ -87,8 +92,7 @@ class WeeklyTagCounts(UpsertJob):
     def _facts(self, events: DataFrame) -> DataFrame:
         """Every term yields two: that this event has it, and, as null, that the item has it."""
         origin = {"event": F.to_json(F.struct("user_id", "tag", "ts")), "week_start": event_week()}
-        on_time = events.where(is_on_time()).withColumns(origin)
         occurrence = F.unhex(F.md5(F.concat_ws("/", "event", "term_pos")))
         both = F.explode(F.array(occurrence, F.lit(None))).alias("occurrence")
-        terms = clean_tags(on_time, self.stop_words)
+        terms = clean_tags(events.withColumns(origin), self.stop_words)
         return terms.select("week_start", "tag", "item_id", both).distinct()

@@ -129,13 +129,39 @@ def test_weekly_counts_lose_nothing_to_scrambled_file_times(spark, stop_words, i
     assert_same_rows(job.result(), [(day(0), "fog", 1, 1), (day(70), "fog", 2, 2)])
 
 
+def test_events_of_forgotten_weeks_are_set_aside(spark, stop_words, inbox, folders):
+    for numbers in [0], [14, 21], [0, 13, 14]:
+        deliver(inbox, [(1, 5, "fog", at(n), day(n)) for n in numbers], TAG_EVENTS_SCHEMA)
+    job = WeeklyTagCounts(
+        spark, **folders, stop_words=stop_words, max_files_per_batch=1, keep_weeks=2
+    )
+    job.catch_up()
+    assert_same_rows(job.result(), [(day(n), "fog", 1, 1) for n in (0, 14, 21)])
+    too_late = spark.read.parquet(job.folder("too_late"))
+    assert_same_rows(too_late.select("load_date"), [(day(0),), (day(13),)])
+    assert len(job.history.pieces()) == 2
+
+
+def test_a_row_that_reaches_into_a_forgotten_week_is_set_aside(spark, tmp_path):
+    folders = {name: str(tmp_path / name) for name in ("tags_inbox", "ratings_inbox", "output_dir")}
+    job = TagRatingMatches(spark, **folders, keep_weeks=1)
+    tags = [(1, 5, "Fog", at(7, seconds), day(7)) for seconds in (-1, 0)]
+    deliver(tmp_path / "tags_inbox", tags, TAG_EVENTS_SCHEMA)
+    job.catch_up()
+    ratings = [(1, 5, 4.0, at(7, seconds), day(7)) for seconds in (3599, 3600)]
+    deliver(tmp_path / "ratings_inbox", ratings, RATINGS_SCHEMA)
+    job.catch_up()
+    assert_same_rows(job.result(), [(1, 5, "Fog", at(7), 4.0, at(7, 3600))])
+    assert tuples(spark.read.parquet(job.folder("too_late")).select("ts")) == [(at(7, 3599),)]
+
+
 def test_matches_lose_nothing_to_scrambled_file_times(spark, tmp_path, monkeypatch):
     folders = {name: str(tmp_path / name) for name in ("tags_inbox", "ratings_inbox", "output_dir")}
     for tagged, rated in (90, 40), (40, 0), (0, 90), (90, 90):
         tag, rating = (1, 5, "Fog", at(tagged), day(tagged)), (1, 5, 4.0, at(rated, 9), day(rated))
         deliver(tmp_path / "tags_inbox", [tag], TAG_EVENTS_SCHEMA)
         deliver(tmp_path / "ratings_inbox", [rating], RATINGS_SCHEMA)
-    job = TagRatingMatches(spark, **folders, max_files_per_batch=1)
+    job = TagRatingMatches(spark, **folders, max_files_per_batch=1, merge_every=2)
     with crashing_after_upsert(monkeypatch):
         job.catch_up()
     job.catch_up()
