@@ -5,6 +5,8 @@ before they are sorted, so the only large shuffle moves compressed ids. A shard
 
     header        8 magic bytes; u32 ids in the vocabulary, ids per block, documents, and the
                   CRC-32 of all that follows
+    place         i64 each: the part (a range of documents), its ids before this shard, and the
+                  ids of this shard
     doc_ids       i64 per document
     n_tokens      i64 per document
     has_id        u8 per document; 0 stands for a null id
@@ -12,22 +14,20 @@ before they are sorted, so the only large shuffle moves compressed ids. A shard
     checkpoints   i64 per block: the bit where it starts in its document's payload
     sizes         i64 per document: the bytes of its payload
     payloads      each document's codes, most significant bit first, padded to whole bytes
+    end           one line feed
 
-Tasks write shards under unique names, and Spark commits the ``manifest`` table that lists them. So
-whatever a lost or repeated task leaves behind is never read.
+Spark itself writes, commits and reads the shards, one to a file, so they can be on any file system
+that it reaches. The ``manifest`` table is written last. It names their folder and gives each part's
+start, so whatever a lost task or a failed run leaves behind is never read.
 """
 
-import posixpath
 import struct
-import uuid
 import zlib
 from collections.abc import Iterable, Iterator
 from pathlib import Path
-from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -45,14 +45,16 @@ from tagloom.llm.tasks import (
 )
 from tagloom.llm.vocabularies import BYTE_CHARACTERS, TokenizerFile
 from tagloom.sources import files
-from tagloom.sources.scratch import LatestTable, materialize, scratch_scope
-from tagloom.tuning import at_full_width
+from tagloom.sources.scratch import LatestTable, scratch_scope
+from tagloom.sources.tables import empty_table
 
-MANIFEST_SCHEMA = "shard string, start bigint, n_tokens bigint, n_documents bigint"
+MANIFEST_SCHEMA = "folder string, part bigint, start bigint, n_tokens bigint, n_shards bigint"
 
-_MAGIC = b"HUFFIDS1"
+_MAGIC = b"HUFFIDS2"
 _HEADER = "<8sIIII"
 _HEADER_BYTES = struct.calcsize(_HEADER)
+_PLACE = "<qqq"
+_END = "\n"
 _INDEX_BYTES_PER_DOCUMENT = 33
 
 
@@ -113,33 +115,36 @@ def write_token_files(
         counts = sum_over_tasks(tokenized.select("ids"), count_ids, n_ids).astype(np.int64)
         code = HuffmanCode(code_lengths(counts, max_code_bits), block_ids)
         coded = tables.store(_coded_documents(tokenized, id_type, code))
-        shards = materialize(_write_shards(coded, _shard_folder(spark, folder), code, shard_bytes))
-        _with_global_starts(shards).write.parquet(files.join(folder, "manifest"))
+        shard_folder = files.unused_path(folder, "shards")
+        _write_shards(_encoded_shards(coded, code, shard_bytes), shard_folder)
+    _manifest_of(spark, shard_folder).write.parquet(files.join(folder, "manifest"))
 
 
 def read_token_files(spark: SparkSession, folder: str, packed: bool = False) -> DataFrame:
     """``doc_id, start, n_tokens, ids``, where ``start`` counts the ids of all earlier documents.
 
-    ``ids`` is a list, or if ``packed`` its little-endian 32-bit form. A damaged shard is an error.
+    ``ids`` is a list, or if ``packed`` its little-endian 32-bit form. A damaged or missing shard is
+    an error.
     """
-    shard_folder = _shard_folder(spark, folder)
-
-    def read_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        system, path = FileSystem.from_uri(shard_folder)
-        for shard in (row for batch in batches for row in batch.to_pylist()):
-            with system.open_input_stream(posixpath.join(path, shard["shard"])) as stream:
-                doc_ids, ids = decode_shard(stream.read())
-            values = ids.to_binary() if packed else ids.to_lists()
-            yield doc_ids, shard["start"] + ids.starts, ids.lengths, values
-
-    manifest = spark.read.schema(MANIFEST_SCHEMA).parquet(files.join(folder, "manifest"))
     ids_type = "binary" if packed else "array<int>"
     schema = f"doc_id bigint, start bigint, n_tokens bigint, ids {ids_type}"
-    return map_tasks(at_full_width(manifest, "shard"), read_shards, schema)
+    parts = spark.read.schema(MANIFEST_SCHEMA).parquet(files.join(folder, "manifest")).collect()
+    if not parts:
+        return empty_table(spark, schema)
+    shards = _scan_shards(spark, files.join(folder, parts[0].folder))
+    n_written = sum(part.n_shards for part in parts)
+    if (n_found := shards.count()) != n_written:
+        raise ValueError(f"{folder} should hold {n_written} token shards, but has {n_found}")
+    part_starts = {part.part: part.start for part in parts}
 
+    def read_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for content in (shard.as_py() for batch in batches for shard in batch["content"]):
+            doc_ids, ids = decode_shard(content)
+            part, start, _ = struct.unpack_from(_PLACE, content, _HEADER_BYTES)
+            values = ids.to_binary() if packed else ids.to_lists()
+            yield doc_ids, part_starts[part] + start + ids.starts, ids.lengths, values
 
-def _shard_folder(spark: SparkSession, folder: str) -> str:
-    return files.full_uri(spark, files.join(folder, "shards"))
+    return map_tasks(shards, read_shards, schema)
 
 
 def _coded_documents(tokenized: DataFrame, id_type: np.dtype, code: HuffmanCode) -> DataFrame:
@@ -155,26 +160,34 @@ def _coded_documents(tokenized: DataFrame, id_type: np.dtype, code: HuffmanCode)
     return tokenized.select("doc_id", tie_break, coded).select("*", serial, "coded.*").drop("coded")
 
 
-def _write_shards(coded: DataFrame, folder: str, code: HuffmanCode, shard_bytes: int) -> DataFrame:
-    """One row per shard written, with its ``start`` within the ``part`` that one task sorted."""
+def _encoded_shards(coded: DataFrame, code: HuffmanCode, shard_bytes: int) -> DataFrame:
+    """The ``content`` of every shard, in order. Each task sorts and cuts one part."""
 
-    def write_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        system, path = FileSystem.from_uri(folder)
+    def encode_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         start = 0
-        for number, shard in enumerate(_cut_into_shards(batches, shard_bytes)):
-            part, n_tokens = shard["part"][0].as_py(), shard["n_tokens"].to_numpy().sum()
-            name = f"{part:06d}-{number:06d}-{uuid.uuid4().hex}.huff"
-            with system.open_output_stream(posixpath.join(path, name)) as stream:
-                stream.write(_encode_shard(shard, code))
-            yield [part], [name], [start], [n_tokens], [len(shard)]
+        for shard in _cut_into_shards(batches, shard_bytes):
+            n_tokens = shard["n_tokens"].to_numpy().sum()
+            place = struct.pack(_PLACE, shard["part"][0].as_py(), start, n_tokens)
+            yield [[_encode_shard(shard, place, code)]]
             start += n_tokens
 
-    files.make_folder(coded.sparkSession, unquote(folder))
     # The serial number lets a cut fall within a flood of identical rows.
     order = [F.col("doc_id").asc_nulls_last(), "tie_break", "serial"]
     in_order = coded.repartitionByRange(*order).sortWithinPartitions(*order)
     numbered = in_order.withColumn("part", F.spark_partition_id())
-    return map_tasks(numbered, write_shards, f"part int, {MANIFEST_SCHEMA}")
+    return map_tasks(numbered, encode_shards, "content binary")
+
+
+def _write_shards(shards: DataFrame, folder: str) -> None:
+    """Spark has no binary sink, but its text sink writes any bytes as they are, plus ``_END``."""
+    as_lines = shards.select(F.col("content").cast("string"))
+    as_lines.write.option("maxRecordsPerFile", 1).text(folder, compression="none", lineSep=_END)
+
+
+def _scan_shards(spark: SparkSession, folder: str) -> DataFrame:
+    found = spark.read.format("binaryFile").load(folder, pathGlobFilter="part-*")
+    # The first task leaves a file even if it has no rows.
+    return found.where(F.col("length") > 0).select("content")
 
 
 def _cut_into_shards(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -192,18 +205,25 @@ def _cut_into_shards(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[p
         yield pa.concat_batches(held)
 
 
-def _with_global_starts(shards: DataFrame) -> DataFrame:
-    """Add the ids of all earlier parts. One number per task leaves the executors."""
-    totals = shards.groupBy("part").agg(F.sum("n_tokens").alias("total")).toArrow().sort_by("part")
-    before = pa.table({"part": totals["part"], "before": offsets_of(totals["total"])[:-1]})
-    return (
-        shards.join(F.broadcast(shards.sparkSession.createDataFrame(before)), "part")
-        .withColumn("start", F.col("start") + F.col("before"))
-        .drop("part", "before")
-    )
+def _manifest_of(spark: SparkSession, shard_folder: str) -> DataFrame:
+    """Total the committed shards by part. One row per writing task leaves the executors."""
+
+    def read_places(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            yield Ragged.from_arrow(batch["place"]).values.view("<i8").reshape(-1, 3).T
+
+    place = F.substring("content", _HEADER_BYTES + 1, struct.calcsize(_PLACE)).alias("place")
+    places = _scan_shards(spark, shard_folder).select(place)
+    shards = map_tasks(places, read_places, "part bigint, start bigint, n_tokens bigint")
+    sums = F.sum("n_tokens").alias("n_tokens"), F.count("*").alias("n_shards")
+    parts = shards.groupBy("part").agg(*sums).toArrow().sort_by("part")
+    parts = parts.add_column(1, "start", pa.array(offsets_of(parts["n_tokens"])[:-1]))
+    name = F.lit(shard_folder.rpartition("/")[2]).alias("folder")
+    return spark.createDataFrame(parts).select(name, "*").coalesce(1)
 
 
-def _encode_shard(documents: pa.RecordBatch, code: HuffmanCode) -> bytes:
+def _encode_shard(documents: pa.RecordBatch, place: bytes, code: HuffmanCode) -> bytes:
+    """All of a shard but its ``_END``, which the sink adds."""
     payloads = Ragged.from_arrow(documents["payload"])
     sections = [
         np.asarray(documents["doc_id"].fill_null(0), "<i8"),
@@ -214,9 +234,9 @@ def _encode_shard(documents: pa.RecordBatch, code: HuffmanCode) -> bytes:
         np.asarray(payloads.lengths, "<i8"),
         payloads.values,
     ]
-    body = b"".join(section.tobytes() for section in sections)
+    body = place + b"".join(section.tobytes() for section in sections)
     sizes = len(code.lengths), code.block_ids, len(documents)
-    return struct.pack(_HEADER, _MAGIC, *sizes, zlib.crc32(body)) + body
+    return struct.pack(_HEADER, _MAGIC, *sizes, zlib.crc32(body + _END.encode())) + body
 
 
 def decode_shard(content: bytes) -> tuple[pa.Array, Ragged]:
@@ -226,6 +246,7 @@ def decode_shard(content: bytes) -> tuple[pa.Array, Ragged]:
     if magic != _MAGIC or checksum != zlib.crc32(body):
         raise ValueError("not a token shard, or a damaged one")
     reader = pa.BufferReader(body)
+    reader.seek(struct.calcsize(_PLACE))
 
     def section(kind: str, count: int) -> np.ndarray:
         return np.frombuffer(reader.read_buffer(count * np.dtype(kind).itemsize), kind)

@@ -7,13 +7,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tagloom.llm import queries
+from tagloom.llm import queries, token_files
 from tagloom.llm.huffman import Coded, HuffmanCode, code_lengths
 from tagloom.llm.ragged import Ragged
 from tagloom.llm.token_files import decode_shard, read_token_files, write_token_files
 from tagloom.session import overridden
 from tests.llm.corpora import documents, odd_documents, prose, table_rows
-from tests.support import assert_same_rows, records
+from tests.support import assert_same_rows, crash, records
 
 
 def sequences(lists: list[list[int]]) -> Ragged:
@@ -72,7 +72,7 @@ def test_odd_rows_come_back_in_order_across_shards(spark, json_file, library, tm
     assert [row["doc_id"] for row in read] == ordered_ids
     assert [row["start"] for row in read] == [0, *np.cumsum([len(r["ids"]) for r in read[:-1]])]
 
-    shards = [decode_shard(path.read_bytes()) for path in sorted(folder.glob("shards/*.huff"))]
+    shards = [decode_shard(path.read_bytes()) for path in sorted(folder.glob("shards-*/part-*"))]
     assert len(shards) > 8
     assert [doc_id for doc_ids, _ in shards for doc_id in doc_ids.to_pylist()] == ordered_ids
 
@@ -87,7 +87,7 @@ def test_corpora_without_text(spark, json_file, tmp_path, rows):
 def test_leftovers_are_ignored_and_damage_is_noticed(spark, json_file, tmp_path):
     docs = documents(spark, [(1, "some text")])
     write_token_files(docs, str(tmp_path), json_file)
-    (shard,) = tmp_path.glob("shards/*.huff")
+    (shard,) = tmp_path.glob("shards-*/part-*")
     shard.with_name("from-a-lost-task.huff").write_bytes(shard.read_bytes())
     assert read_token_files(spark, str(tmp_path)).count() == 1
     with pytest.raises(FileExistsError):
@@ -98,6 +98,29 @@ def test_leftovers_are_ignored_and_damage_is_noticed(spark, json_file, tmp_path)
             decode_shard(damaged)
 
 
+def test_a_lost_shard_is_noticed(spark, json_file, tmp_path):
+    docs = documents(spark, [(n, prose(n, 40)) for n in range(3)])
+    write_token_files(docs, str(tmp_path), json_file, shard_bytes=1)
+    # One shard is emptied on purpose, for this test.
+    min(tmp_path.glob("shards-*/part-*")).write_bytes(b"")
+    with pytest.raises(ValueError, match="should hold 3 token shards, but has 2"):
+        read_token_files(spark, str(tmp_path))
+
+
+def test_a_failed_run_is_repeated_on_a_file_system_that_only_spark_reaches(
+    spark, json_file, library, tmp_path, monkeypatch
+):
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    hadoop.set("fs.viewfs.mounttable.corpus.link./mounted", tmp_path.as_uri())
+    folder = "viewfs://corpus/mounted/tokens"
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="injected"):
+        patch.setattr(token_files, "_manifest_of", crash)
+        write_token_files(documents(spark, [(1, "never committed")]), folder, json_file)
+    write_token_files(documents(spark, [(2, "some text")]), folder, json_file)
+    ids = [*library.encode("some text").ids, 0]
+    assert_same_rows(read_token_files(spark, folder), [(2, 0, len(ids), ids)])
+
+
 def test_query(spark, small_tables, library):
     expected, start = [], 0
     for doc_id, text in sorted(table_rows(small_tables, "documents", "doc_id", "text")):
