@@ -15,12 +15,6 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def full_uri(spark: SparkSession, path: str) -> str:
-    """The path with its scheme, so that it means the same on every machine."""
-    system, location = _resolve(spark, path)
-    return system.makeQualified(location).toUri().toASCIIString()
-
-
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     system, location = _resolve(spark, folder)
