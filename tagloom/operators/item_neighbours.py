@@ -4,23 +4,26 @@ A user's *value* for an item is the mean of their ratings of it, and their *devi
 item's mean value. Two items are alike by the cosine of their deviations over all users (Sarwar,
 Karypis, Konstan and Riedl, 2001).
 
-The neighbours are exact, yet the table of all item pairs is never stored or shuffled. Each user's
-deviations travel as packed lists to the items that they rated, and an item's task adds them up and
-keeps the best. Two kinds of item go another way:
+The neighbours are exact, yet the table of all item pairs is never stored or shuffled. The items are
+dealt into blocks, and every two blocks meet in a task that adds up their products and keeps the
+best. A deviation travels once per block in which its user rated. Two kinds of item go another way:
 
-- One with too many lists for a task is summed where the lists are, and the sums are shuffled.
+- One with more raters than a block holds is summed where their lists are; the sums are shuffled.
 - Neighbours must share ``min_users``, so all but one of that many users of an item are not needed
   to find its candidates. Where those have far longer lists than the rest, they are *deferred*:
   looked up for the candidates only. So a user who rated everything does not pair everything.
 """
 
 import json
+import math
 from dataclasses import asdict, dataclass
-from functools import partial
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tagloom.functions.co_ratings import best_products
 from tagloom.functions.hashing import band_of, count_bands
 from tagloom.functions.scores import comparable
 from tagloom.operators.ranking import top_per_group
@@ -28,13 +31,14 @@ from tagloom.operators.skew import HotKeys, lookup, store_groups, tiled_join, wi
 from tagloom.parallel import run_together
 from tagloom.sources import files
 from tagloom.sources.scratch import keeps_only_result, materialize, write_table
-from tagloom.tuning import HOT_KEY_ROWS, TILE_ROWS, at_full_width
+from tagloom.tuning import BLOCK_RATINGS, TILE_ROWS, at_full_width
 
 MEANS_SCHEMA = "item_id bigint, n_users bigint, mean double"
 NEIGHBOURS_SCHEMA = "item_id bigint, pos int, other_id bigint, sim double, n_common bigint"
 
 _SETTINGS_FILE = "settings.json"
 _PAIR = ["user_id", "item_id"]
+_PRODUCTS = "item_id bigint, other_id bigint, n_common bigint, sim double"
 
 # An item whose deviations are shorter than this is like no other.
 _LEAST_LENGTH = 1e-6
@@ -45,6 +49,12 @@ _DECIMALS = 9
 # So many products, which are added up in place, cost about as much as one shuffled row.
 _PRODUCTS_PER_ROW = 20
 
+# A packed deviation is so small that a task holds this many in the place of one rating.
+_ENTRIES_PER_RATING = 3
+
+# Blocks meet in waves, each of which puts at most about this many copies of the entries on disk.
+_COPIES_PER_WAVE = 6
+
 
 @dataclass(frozen=True)
 class NeighbourSettings:
@@ -73,15 +83,20 @@ class NeighbourModel:
         they rated in ``history``, weighted by similarity. Any usable ratings can be the history, so
         a new user needs no new fit. Rows with an unknown item are left out; repeated rows stay.
         """
-        near = F.collect_list(F.struct("other_id", "sim")).alias("near")
-        asked = materialize(rows.select(*_PAIR).distinct())
-        asked = lookup(asked, self.neighbours.groupBy("item_id").agg(near), ["item_id"])
+        near = self.neighbours.groupBy("item_id").agg(F.collect_list("other_id").alias("near"))
+        asked = lookup(materialize(rows.select(*_PAIR).distinct()), near, ["item_id"])
         own = lookup(materialize(_values(history)), self.means, ["item_id"])
-        own = own.select(*_PAIR, F.col("value") - F.col("mean")).toDF("user_id", "other_id", "by")
+        own = materialize(own.select(*_PAIR, (F.col("value") - F.col("mean")).alias("unit")))
+        own = _lists(with_group_totals(own, "user_id").withColumnRenamed("n_rows", "n_rated"))
+        # Both lists stay packed, so only the neighbours that the user rated ever become rows.
+        rated = F.explode(F.array_intersect("other_ids", "near"))
+        by = F.element_at("other_units", F.expr("int(array_position(other_ids, other_id))"))
+        met = tiled_join(asked, own, "user_id", ("item_id", "part")).withColumn("other_id", rated)
+        met = materialize(met.select(*_PAIR, "other_id", by.alias("by")))
         shift = F.sum(F.col("sim") * F.col("by")) / F.sum("sim")
+        sims = self.neighbours.select("item_id", "other_id", "sim")
         shifts = (
-            asked.select(*_PAIR, F.inline("near"))
-            .join(own, ["user_id", "other_id"])
+            lookup(met, sims, ["item_id", "other_id"])
             .groupBy(*_PAIR)
             .agg(F.count("*").alias("n_neighbours"), shift.alias("shift"))
         )
@@ -142,15 +157,17 @@ def _nearest_items(entries: DataFrame, settings: NeighbourSettings) -> DataFrame
         return top.select("item_id", "pos", "other_id", "sim", "n_common")
 
     products = CoRatings(materialize(entries), settings.min_users)
-    routes = run_together(entries.sparkSession, products.of_plain_items, products.of_other_items)
-    return DataFrame.union(*map(best, routes))
+    of_plain_items = partial(products.of_plain_items, settings.k)
+    routes = run_together(entries.sparkSession, of_plain_items, products.of_other_items)
+    return best(DataFrame.unionByName(*routes))
 
 
 class CoRatings:
     """Inner products between the items of stored ``user_id, item_id, unit`` entries.
 
-    Both routes give ``item_id, other_id, n_common, sim``, at least for all pairs that share
-    ``min_users``. ``items`` has each item's ``deferred`` users, and its products as ``n_rows``.
+    Both routes give ``item_id, other_id, n_common, sim``, and together they have each item's best
+    pairs that share ``min_users``. ``items`` has each item's ``deferred`` users, its ``n_users``,
+    and its products as ``n_rows``.
     """
 
     def __init__(self, entries: DataFrame, min_users: int):
@@ -158,17 +175,59 @@ class CoRatings:
         sized = with_group_totals(entries, "user_id").withColumnRenamed("n_rows", "n_rated")
         self._entries = materialize(sized)
         self._lists, self.items = run_together(entries.sparkSession, self._pack, self._plan)
-        n_task_products = _PRODUCTS_PER_ROW * HOT_KEY_ROWS.of(entries)
-        self._is_plain = (F.size("deferred") == 0) & (F.col("n_rows") <= n_task_products)
-        self._busy_items = HotKeys.from_counts(self.items, ["item_id"])
-
-    def of_plain_items(self) -> DataFrame:
-        """The pairs of items that one task can sum, which stay in that task."""
-        return _sum_products(at_full_width(self._meet(self.items.where(self._is_plain)), "item_id"))
+        self._block_entries = _ENTRIES_PER_RATING * BLOCK_RATINGS.of(entries)
+        self._fits_block = F.col("n_users") <= self._block_entries
+        self._is_plain = (F.size("deferred") == 0) & self._fits_block
+        counts = self.items.select("item_id", F.col("n_users").alias("n_rows"))
+        self._hot_items = HotKeys.from_counts(counts, ["item_id"])
+        self._busy_items = HotKeys.from_counts(self.items.where(~self._is_plain), ["item_id"])
+
+    def of_plain_items(self, k: int) -> DataFrame:
+        """For the items that fit a block and defer nobody, the ``k`` best pairs in every block."""
+        min_users, context = self._min_users, self._entries.sparkSession.sparkContext
+        n_needed = math.ceil(self._entries.count() / self._block_entries)
+        n_blocks = max(n_needed, math.isqrt(2 * context.defaultParallelism))
+        n_tiles, n_waves = math.comb(n_blocks + 1, 2), math.ceil(n_blocks / _COPIES_PER_WAVE)
+        lists = self._by_block(n_blocks).withColumn("other_block", F.explode("blocks"))
+        high, low = F.greatest("block", "other_block"), F.least("block", "other_block")
+        tile = F.shiftright(high.cast("bigint") * (high + 1), 1) + low
+
+        def search(tile_lists: pa.Table) -> pa.Table:
+            return best_products(tile_lists, k, min_users, _DECIMALS)
+
+        def wave(number: int) -> DataFrame:
+            tiles = lists.drop("blocks").where(tile % n_waves == number)
+            tiles = tiles.withColumn("tile", (tile / n_waves).cast("int"))
+            tiles = tiles.repartitionById(math.ceil(n_tiles / n_waves), "tile").groupBy("tile")
+            return materialize(tiles.applyInArrow(search, _PRODUCTS))
+
+        return reduce(DataFrame.union, map(wave, range(n_waves)))
 
     def of_other_items(self) -> DataFrame:
-        """The pairs of very busy items, and of those with deferred users."""
-        items = self.items.where(~self._is_plain)
+        """The pairs of all other items, and those of plain items with the ones in no block."""
+        pairs = self._sum_in_shuffle(self.items.where(~self._is_plain))
+        pairs = materialize(pairs.where(F.col("n_common") >= self._min_users))
+        outside = self.items.where(~self._fits_block).select("item_id")
+        mirrored = self._busy_items.lookup(pairs, outside, "left_semi")
+        mirrored = mirrored.toDF("other_id", "item_id", "n_common", "sim")
+        plain = self.items.where(self._is_plain)
+        return pairs.unionByName(mirrored.join(plain, "item_id", "left_semi"))
+
+    def _by_block(self, n_blocks: int) -> DataFrame:
+        """Each user's entries as a list per ``block``, with all the ``blocks`` they rated in."""
+        items = self.items.where(self._fits_block).select("item_id", self._is_plain.alias("asks"))
+        entries = self._hot_items.lookup(self._entries.where("n_rated > 1"), items)
+        own = F.collect_list(F.struct("item_id", "unit", "asks")).alias("own")
+        blocks = F.collect_list("block").over(Window.partitionBy("user_id"))
+        return materialize(
+            at_full_width(entries, "user_id")
+            .groupBy("user_id", band_of(F.lit(n_blocks), "item_id").alias("block"))
+            .agg(own)
+            .select("user_id", "block", blocks, "own.item_id", "own.unit", "own.asks")
+            .toDF("user_id", "block", "blocks", "item_ids", "units", "asks")
+        )
+
+    def _sum_in_shuffle(self, items: DataFrame) -> DataFrame:
         found = _sum_products(self._meet(items))
         found = found.where(F.col("n_common") + F.col("n_deferred") >= self._min_users)
         asking = self._busy_items.lookup(materialize(found), items.select("item_id", "deferred"))
@@ -185,12 +244,7 @@ class CoRatings:
         )
 
     def _pack(self) -> DataFrame:
-        """Each user's entries as lists, in as many parts as keep a list short."""
-        part = band_of(count_bands("n_rated", TILE_ROWS.of(self._entries)), "item_id").alias("part")
-        own = F.collect_list(F.struct("item_id", "unit")).alias("own")
-        packed = self._entries.groupBy("user_id", part).agg(own)
-        packed = packed.select("user_id", "part", "own.item_id", "own.unit")
-        return materialize(packed.toDF("user_id", "part", "other_ids", "other_units"))
+        return materialize(_lists(self._entries))
 
     def _plan(self) -> DataFrame:
         order, n_spare = [F.desc("n_rated"), "user_id"], self._min_users - 1
@@ -198,11 +252,13 @@ class CoRatings:
             F.collect_list(F.struct("user_id", "unit")).alias("busiest"),
             F.sum("n_rated").alias("n_theirs"),
         )
-        items = self._entries.groupBy("item_id").agg(F.sum("n_rated").alias("n_all"))
+        totals = F.sum("n_rated").alias("n_all"), F.count("*").alias("n_users")
+        items = self._entries.groupBy("item_id").agg(*totals)
         n_others = F.col("n_all") - F.col("n_theirs")
         defers = F.col("n_theirs") > _PRODUCTS_PER_ROW * n_others
         planned = items.join(busiest, "item_id", "left").select(
             "item_id",
+            "n_users",
             F.when(defers, F.col("busiest")).otherwise(F.array()).alias("deferred"),
             F.when(defers, n_others).otherwise(F.col("n_all")).alias("n_rows"),
         )
@@ -211,12 +267,22 @@ class CoRatings:
     def _meet(self, items: DataFrame) -> DataFrame:
         """Each entry of these items, unless it is deferred, with every list of its user."""
         deferred = items.select("item_id", F.col("deferred.user_id").alias("deferred"))
-        entries = self._busy_items.lookup(self._entries, deferred)
+        entries = self._hot_items.lookup(self._entries, deferred)
         entries = entries.where(~F.array_contains("deferred", F.col("user_id")))
         entries = entries.select(*_PAIR, "unit", F.size("deferred").alias("n_deferred"))
         return tiled_join(materialize(entries), self._lists, "user_id", ("item_id", "part"))
 
 
+def _lists(entries: DataFrame) -> DataFrame:
+    """Each user's ``n_rated`` entries as lists, in as many parts as keep a list short."""
+    part = band_of(count_bands("n_rated", TILE_ROWS.of(entries)), "item_id")
+    parts = at_full_width(entries.withColumn("part", part), "user_id", "part")
+    own = F.collect_list(F.struct("item_id", "unit")).alias("own")
+    packed = parts.groupBy("user_id", "part").agg(own)
+    packed = packed.select("user_id", "part", "own.item_id", "own.unit")
+    return packed.toDF("user_id", "part", "other_ids", "other_units")
+
+
 def _sum_products(met: DataFrame) -> DataFrame:
     others = F.posexplode("other_ids").alias("place", "other_id")
     product = F.col("unit") * F.col("other_units")[F.col("place")]
