@@ -76,3 +76,12 @@ def test_neighbours_are_the_same_in_waves_and_beside_an_item_that_fits_no_block(
     assert any(other == 0 for _, _, other, *_ in expected)
     with overridden(spark, {"spark.tagloom.blockRatings": "10"}):
         assert_same_rows(fit_neighbours(ratings, NeighbourSettings(k=3)).neighbours, expected)
+
+
+def test_a_fit_solves_short_histories_and_gives_up_its_half_steps(spark, shuffle_bytes):
+    chance = random.Random(6)
+    pairs = [(user, chance.randrange(300)) for user in range(1500) for _ in range(user % 4 + 1)]
+    rows = [(*pair, chance.randint(1, 10) / 2) for pair in pairs]
+    model = fit_factors(frame(spark, rows, RATINGS), FactorSettings(rank=30))
+    assert shuffle_bytes() < 1500 * 30 * 4 * 3
+    assert_same_vectors(vectors(model.users), best_user_vectors(rows, vectors(model.items), 0.1))
