@@ -85,3 +85,15 @@ def test_a_fit_solves_short_histories_and_gives_up_its_half_steps(spark, shuffle
     model = fit_factors(frame(spark, rows, RATINGS), FactorSettings(rank=30))
     assert shuffle_bytes() < 1500 * 30 * 4 * 3
     assert_same_vectors(vectors(model.users), best_user_vectors(rows, vectors(model.items), 0.1))
+
+
+def test_further_regions_return_only_what_can_enter_a_list(spark):
+    points = np.random.default_rng(7).normal(size=(1600, 5)).astype(np.float32)
+    targets = frame(spark, enumerate(points.tolist()), "target_id bigint, vector array<float>")
+    queries = materialize(targets.selectExpr("target_id query_id", "vector", "10 wanted"))
+    with overridden(spark, {"spark.tagloom.cellVectors": "16"}):
+        hits = tuples(highest_products(queries, targets, k=10, recall=1.0))
+    best = np.argsort(-points @ points.T)[:, :10].tolist()
+    true = {(query, target) for query, own in enumerate(best) for target in own}
+    assert len(true & {hit[:2] for hit in hits}) >= 0.99 * len(true)
+    assert len(hits) < 3.5 * len(true)
