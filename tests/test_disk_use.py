@@ -97,3 +97,8 @@ def test_further_regions_return_only_what_can_enter_a_list(spark):
     true = {(query, target) for query, own in enumerate(best) for target in own}
     assert len(true & {hit[:2] for hit in hits}) >= 0.99 * len(true)
     assert len(hits) < 3.5 * len(true)
+
+
+def test_a_backtest_gives_up_the_shuffles_of_its_stages(spark, tables, tmp_path, shuffle_bytes):
+    run_backtest(spark, tables, str(tmp_path), date(2024, 7, 1))
+    assert shuffle_bytes() < 250 * N_USERS
