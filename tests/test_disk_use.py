@@ -102,3 +102,15 @@ def test_further_regions_return_only_what_can_enter_a_list(spark):
 def test_a_backtest_gives_up_the_shuffles_of_its_stages(spark, tables, tmp_path, shuffle_bytes):
     run_backtest(spark, tables, str(tmp_path), date(2024, 7, 1))
     assert shuffle_bytes() < 250 * N_USERS
+
+
+def test_similar_users_are_the_same_in_waves_and_leave_no_shuffle(spark, shuffle_bytes):
+    chance = random.Random(8)
+    tags = [(user, tag) for user in range(60) for tag in chance.sample(range(30), 5 + user % 20)]
+    rows = [(user, f"tag {tag}", chance.random()) for user, tag in tags]
+    space = TasteSpace(frame(spark, rows, "user_id bigint, tag string, weight double"))
+    expected = tuples(space.similar_users())
+    wave_bytes = 30_000 // spark.sparkContext.defaultParallelism
+    with overridden(spark, {"spark.tagloom.waveBytes": str(wave_bytes)}):
+        assert_same_rows(space.similar_users(), expected)
+    assert shuffle_bytes() < 10_000
