@@ -8,6 +8,7 @@ from itertools import chain
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from tagloom.operators.alternation import fits_at_once
 from tagloom.operators.evaluation import error_summary, errors_against_baseline
 from tagloom.operators.factorization import (
     DEFAULT_SETTINGS,
@@ -18,9 +19,9 @@ from tagloom.operators.factorization import (
     trainer_for,
 )
 from tagloom.operators.ratings import RatingRows, keyed_split, train_and_test
-from tagloom.parallel import map_concurrently
+from tagloom.parallel import DEFAULT_PARALLELISM, map_concurrently
 from tagloom.sources import files
-from tagloom.sources.scratch import materialize, scratch_scope, write_table
+from tagloom.sources.scratch import materialize, new_folder, tidy_scope, write_table
 
 RELEASE_GRID = settings_grid((4, 10), (0.01, 0.1, 1.0))
 FIT_PERCENT = 60
@@ -49,7 +50,7 @@ def release_model(
         error = errors[settings].rmse
         return math.inf if error is None else error, settings.rank, -settings.reg_param
 
-    with scratch_scope(spark):
+    with tidy_scope(spark):
         train, test = train_and_test(_bucketed(ratings))
         validation = RatingRows(train.where(F.col("bucket") >= FIT_PERCENT))
         with trainer_for(train.where(F.col("bucket") < FIT_PERCENT)) as trainer:
@@ -71,15 +72,21 @@ def cross_validate(
     ratings: DataFrame, n_folds: int = 5, settings: FactorSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """For each fold, the error of a model fitted to the others, next to that of item means."""
-    folded = _bucketed(ratings).withColumn("fold", F.floor(F.col("bucket") * n_folds / 100))
+    spark = ratings.sparkSession
+    folders = [new_folder(spark, "fold") for _ in range(n_folds)]
 
     def score(fold: int) -> DataFrame:
-        model = fit_factors(folded.where(F.col("fold") != fold), settings)
-        scored = model.predict(RatingRows(folded.where(F.col("fold") == fold)), keep_unknown=True)
-        errors = scored.agg(F.count("*").alias("n_test"), *errors_against_baseline())
-        return materialize(errors.select(F.lit(fold).alias("fold"), "*"))
-
-    return reduce(DataFrame.union, map_concurrently(ratings.sparkSession, score, range(n_folds)))
+        with tidy_scope(spark):
+            model = fit_factors(folded.where(F.col("fold") != fold), settings)
+            held_out = RatingRows(folded.where(F.col("fold") == fold))
+            scored = model.predict(held_out, keep_unknown=True)
+            errors = scored.agg(F.count("*").alias("n_test"), *errors_against_baseline())
+            return write_table(errors.select(F.lit(fold).alias("fold"), "*"), folders[fold])
+
+    with tidy_scope(spark):
+        folded = _bucketed(ratings).withColumn("fold", F.floor(F.col("bucket") * n_folds / 100))
+        at_once = fits_at_once(folded, DEFAULT_PARALLELISM)
+        return reduce(DataFrame.union, map_concurrently(spark, score, range(n_folds), at_once))
 
 
 def _bucketed(ratings: DataFrame) -> DataFrame:

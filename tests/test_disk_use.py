@@ -114,3 +114,10 @@ def test_similar_users_are_the_same_in_waves_and_leave_no_shuffle(spark, shuffle
     with overridden(spark, {"spark.tagloom.waveBytes": str(wave_bytes)}):
         assert_same_rows(space.similar_users(), expected)
     assert shuffle_bytes() < 10_000
+
+
+def test_cross_validation_keeps_only_the_errors_of_its_folds(spark, tables):
+    earlier = set(Path(shared_folder(spark)).iterdir())
+    errors = cross_validate(read_table(spark, tables, "ratings"), 2, FactorSettings(iterations=1))
+    assert sum(n_test for _, n_test, *_ in tuples(errors)) == 3 * N_USERS
+    assert len(set(Path(shared_folder(spark)).iterdir()) - earlier) == 2
