@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 
 from tagloom.functions.calendar import load_quarter
 from tagloom.operators.dictionary import build_dictionary
-from tagloom.operators.profiles import rated_item_tags
+from tagloom.operators.profiles import rated_item_tags, user_tag_weights
 from tagloom.operators.similarity import DEFAULT_THRESHOLD, SimilarityGraph
 from tagloom.operators.skew import lookup
 from tagloom.operators.vocabulary import count_item_tags
 from tagloom.parallel import run_together
 from tagloom.sources import files
 from tagloom.sources.exchange import ITEM_TAGS, SIMILARITY_EDGES, TAG_MAPPING, USER_TAGS
-from tagloom.sources.scratch import materialize, scratch_scope, write_table
+from tagloom.sources.scratch import materialize, scratch_scope, tidy_scope, write_table
 from tagloom.sources.upserts import UpsertTable, appending, latest, summing
 
 
@@ -110,13 +110,15 @@ class ProfileStore:
             return
         if interrupted := set(self._rating_sums.versions()) - {*finished, load}:
             raise ValueError(f"load {min(interrupted)} was interrupted and must be applied first")
-        self._rating_sums.upsert(load, self._rating_sums.fold(ratings))
-        self._item_tags.upsert(load, count_item_tags(occurrences))
-        with scratch_scope(ratings.sparkSession):
+        with tidy_scope(ratings.sparkSession):
+            self._rating_sums.upsert(load, self._rating_sums.fold(ratings))
+            self._item_tags.upsert(load, count_item_tags(occurrences))
             self.weights.upsert(load, self._weight_changes(load))
 
     def _weight_changes(self, load: int) -> DataFrame:
         new_ratings, new_tags = self._rating_sums.changes(load), self._item_tags.changes(load)
+        if not self.weights.versions():
+            return user_tag_weights(new_ratings, new_tags)
         # The product is linear in both factors, so their stored parts need no folding first.
         all_tags = self._item_tags.read_unfolded(before=load + 1)
         old_ratings = self._rating_sums.read_unfolded(before=load)

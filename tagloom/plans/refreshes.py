@@ -18,6 +18,7 @@ from tagloom.jobs.incremental import (
 )
 from tagloom.parallel import map_concurrently
 from tagloom.plans.catalogue import CUTOFF, Catalogue
+from tagloom.sources.scratch import prompt_cleanup
 
 _INITIAL_LOAD = 0
 
@@ -50,7 +51,8 @@ def incremental_profile_refresh(
     for quarter, in_load in _quarterly_loads(arrivals, since=cutoff):
         ratings, occurrences = data.ratings.where(in_load), data.occurrences.where(in_load)
         store.apply(load_number(quarter), ratings, occurrences)
-    store.weights.compact()
+    with prompt_cleanup(spark):
+        store.weights.compact()
     both = store.weights.read().join(old, ["user_id", "tag"], "left")
     return both.select("user_id", "tag", "old_weight", "weight")
 

@@ -121,3 +121,11 @@ def test_cross_validation_keeps_only_the_errors_of_its_folds(spark, tables):
     errors = cross_validate(read_table(spark, tables, "ratings"), 2, FactorSettings(iterations=1))
     assert sum(n_test for _, n_test, *_ in tuples(errors)) == 3 * N_USERS
     assert len(set(Path(shared_folder(spark)).iterdir()) - earlier) == 2
+
+
+def test_a_load_of_profiles_leaves_no_shuffle(spark, tables, tmp_path, shuffle_bytes):
+    store = ProfileStore(spark, str(tmp_path))
+    with overridden(spark, LARGE_CATALOGUE):
+        store.apply(1, *(read_table(spark, tables, name) for name in ("ratings", "tag_events")))
+    assert shuffle_bytes() < N_WEIGHTS
+    assert store.weights.read().count() == N_WEIGHTS
