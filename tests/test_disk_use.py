@@ -129,3 +129,18 @@ def test_a_load_of_profiles_leaves_no_shuffle(spark, tables, tmp_path, shuffle_b
         store.apply(1, *(read_table(spark, tables, name) for name in ("ratings", "tag_events")))
     assert shuffle_bytes() < N_WEIGHTS
     assert store.weights.read().count() == N_WEIGHTS
+
+
+@pytest.mark.parametrize(
+    "name, n_rows",
+    [
+        ("user_taste_segments", N_USERS),
+    ],
+)
+def test_weights_of_a_large_catalogue_do_not_pile_up_in_shuffles(
+    spark, tables, shuffle_bytes, name, n_rows
+):
+    with overridden(spark, LARGE_CATALOGUE):
+        result = all_queries()[name](spark, tables)
+        assert len(result.toArrow()) == n_rows
+    assert shuffle_bytes() < 4 * N_WEIGHTS
