@@ -30,8 +30,8 @@ def merged_user_tag_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_effect_on_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and strongest tag of each user's profile before and after tag merging."""
     data = Catalogue(spark, data_dir)
-    merged = profiles.user_tag_weights(data.ratings, data.merged_item_tags)
-    return profiles.compare_profiles(data.weights, merged)
+    merged = profiles.build_profiles(data.ratings, data.merged_item_tags)
+    return profiles.compare_profiles(data.profiles, merged)
 
 
 def user_profiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -135,6 +135,7 @@ def test_a_load_of_profiles_leaves_no_shuffle(spark, tables, tmp_path, shuffle_b
     "name, n_rows",
     [
         ("user_taste_segments", N_USERS),
+        ("merge_effect_on_profiles", N_USERS),
     ],
 )
 def test_weights_of_a_large_catalogue_do_not_pile_up_in_shuffles(
