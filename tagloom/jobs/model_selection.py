@@ -53,8 +53,10 @@ def release_model(
     with tidy_scope(spark):
         train, test = train_and_test(_bucketed(ratings))
         validation = RatingRows(train.where(F.col("bucket") >= FIT_PERCENT))
-        with trainer_for(train.where(F.col("bucket") < FIT_PERCENT)) as trainer:
-            errors = dict(chain(*map_concurrently(spark, validate, families(grid))))
+        fitted = train.where(F.col("bucket") < FIT_PERCENT)
+        with trainer_for(fitted, grid) as trainer:
+            at_once = fits_at_once(fitted, DEFAULT_PARALLELISM)
+            errors = dict(chain(*map_concurrently(spark, validate, families(grid), at_once)))
         chosen = min(grid, key=preference)
         stored = fit_factors(train, chosen).save(files.join(output_dir, "model"))
         tested = error_summary(stored.predict(RatingRows(test))).first()

@@ -131,6 +131,12 @@ def test_a_load_of_profiles_leaves_no_shuffle(spark, tables, tmp_path, shuffle_b
     assert store.weights.read().count() == N_WEIGHTS
 
 
+def test_a_release_gives_up_the_shuffles_of_its_fits(spark, tables, tmp_path, shuffle_bytes):
+    grid = [FactorSettings(rank=20, iterations=4)]
+    assert release_model(read_table(spark, tables, "ratings"), str(tmp_path), grid).first().chosen
+    assert shuffle_bytes() < 300 * N_USERS
+
+
 @pytest.mark.parametrize(
     "name, n_rows",
     [
