@@ -333,13 +333,32 @@ def explain_strongest_tags(ratings: DataFrame, item_tags: DataFrame) -> DataFram
     )
 
 
-def distinctive_tags(weights: DataFrame, k: int = 10) -> DataFrame:
-    """Each user's ``k`` best tags by weight times inverse user frequency."""
-    all_users = weights.select("user_id").distinct().count()
-    counted = with_group_totals(weights, "tag").withColumnRenamed("n_rows", "n_users")
-    scored = counted.withColumn("score", F.col("weight") * F.log(all_users / F.col("n_users")))
-    best = top_per_group(scored, ["user_id"], [comparable("score", decimals=6).desc(), "tag"], k)
-    return best.select("user_id", "pos", "tag", "n_users", "score")
+def distinctive_tags(ratings: DataFrame, item_tags: DataFrame, k: int = 10) -> DataFrame:
+    """Each user's ``k`` best tags by weight times inverse user frequency.
+
+    The profiles are built twice, the second time from a catalogue that has each tag's ``n_users``.
+    That moves far less than joining every weight with its tag.
+    """
+    weights = user_tag_weights(ratings, item_tags)
+    counts = weights.groupBy("tag").agg(F.count("*").alias("n_users"))
+    counts = counts.withColumn("all_users", weights.agg(F.count_distinct("user_id")).scalar())
+    counts = materialize(counts)
+    all_users = counts.agg(F.max("all_users")).first()[0] or 0
+    counted = materialize(lookup(item_tags, counts.drop("all_users"), ["tag"]))
+
+    def score(entry: Column | DataFrame) -> Column:
+        return entry["weight"] * F.log(all_users / entry["n_users"])
+
+    def rounded(entry: Column | DataFrame) -> Column:
+        return comparable(score(entry), decimals=6)
+
+    def scored(best: DataFrame) -> DataFrame:
+        return best.select("user_id", "pos", "tag", "n_users", score(best).alias("score"))
+
+    return build_profiles(ratings, counted, ["n_users"]).each(
+        lambda rows: scored(top_per_group(rows, ["user_id"], [rounded(rows).desc(), "tag"], k)),
+        lambda packed: scored(_first_entries(packed, _keyed(rounded), k)),
+    )
 
 
 def tag_audiences(weights: DataFrame, k: int = 20) -> DataFrame:

@@ -80,7 +80,8 @@ def profile_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinctive_user_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten tags that set each user apart, discounting those that nearly everyone has."""
-    return profiles.distinctive_tags(_stored_weights(spark, data_dir))
+    data = Catalogue(spark, data_dir)
+    return profiles.distinctive_tags(data.ratings, data.item_tags)
 
 
 def top_tag_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
