@@ -62,7 +62,7 @@ def user_profile_lookup(
 
 def tag_cloud_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table behind every user's word cloud: 200 tags, scaled to the strongest."""
-    return profiles.tag_clouds(user_tag_weights(spark, data_dir))
+    return profiles.tag_clouds(Catalogue(spark, data_dir).profiles)
 
 
 def normalized_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
