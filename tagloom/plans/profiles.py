@@ -46,7 +46,7 @@ def user_profile_pages(
 ) -> DataFrame:
     """Every user's whole profile in pages of 256 tags, so that no row grows with their activity."""
     data = Catalogue(spark, data_dir, output_dir)
-    pages = profiles.paged_profiles(materialize(data.weights), page_size)
+    pages = profiles.paged_profiles(data.profiles.with_stored_rows(), page_size)
     return write_table(pages, data.output("pages"))
 
 
