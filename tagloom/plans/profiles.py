@@ -55,8 +55,7 @@ def user_profile_lookup(
 ) -> DataFrame:
     """One user's profile, from weights stored in user order so that the scan skips the rest."""
     data = Catalogue(spark, data_dir, output_dir)
-    ranges = materialize(data.weights).repartitionByRange("user_id", "tag")
-    by_user = ranges.sortWithinPartitions("user_id")
+    by_user = profiles.in_user_order(data.profiles.with_stored_rows())
     return profiles.profile_of(write_table(by_user, data.output("weights")), user_id)
 
 
