@@ -151,6 +151,7 @@ def test_a_release_gives_up_the_shuffles_of_its_fits(spark, tables, tmp_path, sh
         ("top_tag_recommendations", N_USERS),
         ("user_tag_weights", N_WEIGHTS),
         ("user_profile_lookup", 300),
+        ("tag_audiences", 20 * 1000),
     ],
 )
 def test_weights_of_a_large_catalogue_do_not_pile_up_in_shuffles(
