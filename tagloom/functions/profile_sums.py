@@ -1,70 +1,141 @@
-"""The tag profiles of one bundle of users, from their ratings and the tags of the rated items."""
+"""The tag profiles of one bundle of users, from their ratings and the tags of the rated items.
+
+A bundle comes as parcels of ``ratings``, with ``user_id, item_id, rating``, and of ``tags``, with
+``item_id, tag, freq`` and any facts about the tag.
+"""
 
 import sys
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
 
+from tagloom.functions.parcels import Batches, dense_ranks, open_tables, run_starts
+
 # This code travels with the tasks, so executors need numpy but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _CONTRIBUTIONS_AT_ONCE = 2**16
 
 
-def sum_profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``user_id, entries`` in user order, a few users at a time.
+@dataclass(frozen=True)
+class Contributions:
+    """For a few users, one contribution per distinct item and tag of it, by user and then by tag.
 
-    A row of the input is either a rating, as ``user_id, item_id, rating``, or an ``item_id`` with
-    a list of some of its ``tags``. Those have ``tag, freq`` and any facts about the tag.
+    The ``rows`` of each distinct user and item begin at ``pairs``. A contribution has its ``pair``
+    and ``freq``. Those of one user and tag make an *entry*, with ``starts, users, codes``; a code
+    is a row of the ``vocabulary``.
     """
-    ratings, lists = [], []
-    for batch in batches:
-        is_list = batch["tags"].is_valid()
-        ratings.append(batch.drop_columns("tags").filter(pc.invert(is_list)))
-        lists.append(batch.select(["item_id", "tags"]).filter(is_list))
-    if not sum(map(len, lists)):
+
+    rows: pa.Table
+    pairs: np.ndarray
+    pair: np.ndarray
+    freq: np.ndarray
+    starts: np.ndarray
+    users: np.ndarray
+    codes: np.ndarray
+    vocabulary: pa.RecordBatch
+
+    def over_rows(self, values: pa.ChunkedArray) -> np.ndarray:
+        """For each contribution, the sum of a value over the rows of its pair."""
+        return np.add.reduceat(values.to_numpy(), self.pairs)[self.pair]
+
+    def rating_sums(self) -> np.ndarray:
+        """The sum of each contribution's ratings."""
+        return self.over_rows(self.rows["rating"].fill_null(0.0))
+
+    def n_ratings(self) -> np.ndarray:
+        """Their number."""
+        return self.over_rows(self.rows["rating"].is_valid().cast(pa.int64()))
+
+    def per_entry(self, values: np.ndarray) -> np.ndarray:
+        """For each entry, the sum of a value over its contributions."""
+        return np.add.reduceat(values, self.starts)
+
+    def sizes(self) -> np.ndarray:
+        """How many contributions each entry has."""
+        return np.diff(self.starts, append=len(self.pair))
+
+    def weights(self) -> np.ndarray:
+        """The weight of each entry."""
+        return self.per_entry(self.rating_sums() * self.freq) + 0.0
+
+
+def contributions(tables: dict[str, pa.Table]) -> Iterator[Contributions]:
+    """Take a bundle's tables out of ``tables``, and go through its users in order."""
+    if "tags" not in tables:
         return
-    lists = pa.Table.from_batches(lists).sort_by("item_id")
-    listed, tags = lists["item_id"].to_numpy(), pc.list_flatten(lists["tags"]).combine_chunks()
-    offsets = np.append(0, pc.list_value_length(lists["tags"]).to_numpy().cumsum())
-    codes = tags.field("tag").dictionary_encode(null_encoding="encode").indices.to_numpy()
-    freqs, facts = tags.field("freq").to_numpy(), tags.type.names[2:]
-
-    ratings = pa.Table.from_batches(ratings)
-    ratings = ratings.filter(pc.is_in(ratings["item_id"], lists["item_id"]))
+    listed, offsets, codes, freqs, vocabulary = _indexed(tables.pop("tags"))
+    ratings = tables.pop("ratings")
+    ratings = ratings.filter(pc.is_in(ratings["item_id"], pa.array(listed)))
     ratings = ratings.sort_by([("user_id", "ascending"), ("item_id", "ascending")])
-    users, items, stars = (ratings[name].to_numpy() for name in ("user_id", "item_id", "rating"))
-    ends = offsets[np.searchsorted(listed, items, side="right")]
-    sizes = ends - offsets[np.searchsorted(listed, items)]
-    firsts = _starts(users)
-    cuts = firsts[_starts((sizes.cumsum() - sizes)[firsts] // _CONTRIBUTIONS_AT_ONCE)]
+    users, items = (ratings[name].to_numpy() for name in ("user_id", "item_id"))
+    lists = np.searchsorted(listed, items)
+    ends, sizes = offsets[lists + 1], np.diff(offsets)[lists]
+    firsts = run_starts(users)
+    cuts = firsts[run_starts((sizes.cumsum() - sizes)[firsts] // _CONTRIBUTIONS_AT_ONCE)]
     for some in map(slice, cuts, [*cuts[1:], len(users)]):
-        pairs = _starts(users[some], items[some])
+        pairs = run_starts(users[some], items[some])
         user_ids, owners = np.unique(users[some][pairs], return_inverse=True)
         n = sizes[some][pairs]
         places = (ends[some][pairs] - n.cumsum()).repeat(n) + np.arange(n.sum())
         keys = (owners << 32).repeat(n) | codes[places]
         order = np.argsort(keys)
-        keys, places, rated = keys[order], places[order], np.arange(len(n)).repeat(n)[order]
-        rating_sums = np.add.reduceat(stars[some], pairs)[rated]
-        n_ratings, starts = np.diff(pairs, append=len(users[some]))[rated], _starts(keys)
+        keys, places, pair = keys[order], places[order], np.arange(len(n)).repeat(n)[order]
+        starts = run_starts(keys)
+        entries = starts, user_ids[keys[starts] >> 32], codes[places[starts]]
+        yield Contributions(ratings[some], pairs, pair, freqs[places], *entries, vocabulary)
+
+
+def _indexed(tags: pa.Table) -> tuple:
+    """The items, where their tags begin, the codes and freqs of those, and each code's tag."""
+    items, codes = tags["item_id"].to_numpy(), dense_ranks(tags["tag"])
+    examples = np.empty(codes.max() + 1, np.int64)
+    examples[codes] = np.arange(len(codes))
+    vocabulary = tags.drop_columns(["item_id", "freq"]).take(examples).combine_chunks()
+    order = np.argsort(items, kind="stable")
+    firsts, freqs = run_starts(items[order]), tags["freq"].to_numpy()[order]
+    offsets = np.append(firsts, len(items))
+    return items[order[firsts]], offsets, codes[order], freqs, vocabulary.to_batches()[0]
+
+
+def sum_profiles(parcels: Batches) -> Batches:
+    """``user_id, entries`` in user order."""
+    for some in contributions(open_tables(parcels)):
+        tags, n_ratings = some.vocabulary.take(some.codes), some.n_ratings()
         fields = {
-            "tag": tags.field("tag").take(places[starts]),
-            "weight": np.add.reduceat(rating_sums * freqs[places], starts) + 0.0,
-            "exposure": np.add.reduceat(n_ratings * freqs[places], starts),
-            "n_ratings": np.add.reduceat(n_ratings, starts),
-            "n_items": np.diff(starts, append=len(keys)),
-            **{fact: tags.field(fact).take(places[starts]) for fact in facts},
+            "tag": tags["tag"],
+            "weight": some.weights(),
+            "exposure": some.per_entry(n_ratings * some.freq),
+            "n_ratings": some.per_entry(n_ratings),
+            "n_items": some.sizes(),
+            **{fact: tags[fact] for fact in tags.column_names[1:]},
         }
-        bounds = np.append(_starts(keys[starts] >> 32), len(starts)).astype(np.int32)
+        firsts = run_starts(some.users)
+        bounds = np.append(firsts, len(some.users)).astype(np.int32)
         entries = pa.ListArray.from_arrays(bounds, pa.record_batch(fields).to_struct_array())
-        yield pa.record_batch({"user_id": user_ids, "entries": entries})
+        yield pa.record_batch({"user_id": some.users[firsts], "entries": entries})
 
 
-def _starts(*columns: np.ndarray) -> np.ndarray:
-    """Where each run of equal rows begins."""
-    changes = np.any([column[1:] != column[:-1] for column in columns], axis=0)
-    return np.flatnonzero(np.append(True, changes))
+def explain_profiles(parcels: Batches) -> Batches:
+    """``user_id, item_id, tag, freq, n_ratings, contribution`` for each user's strongest tag."""
+    for some in contributions(open_tables(parcels)):
+        weights, firsts = some.weights(), run_starts(some.users)
+        highest = np.maximum.reduceat(weights, firsts).repeat(np.diff(firsts, append=len(weights)))
+        # As in Spark's order, NaN is above every number.
+        tied = np.flatnonzero((weights == highest) | np.isnan(weights))
+        strongest = tied[run_starts(some.users[tied])]
+        entry = np.arange(len(weights)).repeat(some.sizes())
+        kept = np.flatnonzero(np.isin(entry, strongest))
+        columns = {
+            "user_id": some.users[entry[kept]],
+            "item_id": some.rows["item_id"].take(some.pairs[some.pair[kept]]).combine_chunks(),
+            "tag": some.vocabulary["tag"].take(some.codes[entry[kept]]),
+            "freq": some.freq[kept],
+            "n_ratings": some.n_ratings()[kept],
+            "contribution": some.rating_sums()[kept] * some.freq[kept],
+        }
+        yield pa.record_batch(columns)

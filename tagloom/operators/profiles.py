@@ -3,7 +3,6 @@
 ``ratings`` are usable ratings, and ``weights`` the result of ``user_tag_weights`` or ``Profiles``.
 """
 
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
@@ -11,9 +10,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagloom.functions.hashing import band_of
-from tagloom.functions.profile_sums import sum_profiles
+from tagloom.functions.profile_sums import explain_profiles, sum_profiles
 from tagloom.functions.scores import comparable
+from tagloom.operators.bundles import Bundles
 from tagloom.operators.ranking import first_per_group, number_in_group, number_rows, top_per_group
 from tagloom.operators.ratings import rated_items
 from tagloom.operators.skew import (
@@ -24,8 +23,8 @@ from tagloom.operators.skew import (
     tiled_join,
     with_group_totals,
 )
-from tagloom.sources.scratch import materialize, materialize_observed
-from tagloom.tuning import BLOCK_RATINGS, CROWD_SIZE, HOT_KEY_ROWS, at_full_width, shuffle_width
+from tagloom.sources.scratch import materialize
+from tagloom.tuning import at_full_width
 
 WEIGHT_COLUMNS = ("user_id", "tag", "weight")
 CLOUD_SIZE = 200
@@ -33,12 +32,6 @@ PAGE_SIZE = 256
 
 _ITEM_TAG_OVERHEAD_BYTES = 48
 
-# The most lists of tags that go into one packed profile.
-_LISTS_PER_PROFILE = 5000
-
-# Ratings, and tags of rated items, that a bundle of users holds, in multiples of ``BLOCK_RATINGS``.
-_BUNDLE_RATINGS, _BUNDLE_TAGS = 4, 8
-
 Step = Callable[[DataFrame], DataFrame]
 
 
@@ -103,31 +96,28 @@ def build_profiles(ratings: DataFrame, item_tags: DataFrame, facts: Sequence[str
     broadcast for that. Of a larger one, each bundle of users gets the items that it rated, once.
     """
     item_tags = item_tags.select("item_id", "tag", "freq", *facts)
-
-    def summed(contributions: DataFrame) -> DataFrame:
-        return contributions.groupBy("user_id", "tag").agg(
-            F.sum("contribution").alias("weight"),
-            F.sum(F.col("n_ratings") * F.col("freq")).alias("exposure"),
-            F.sum("n_ratings").alias("n_ratings"),
-            F.count("*").alias("n_items"),
-            *(F.max(fact).alias(fact) for fact in facts),
-        )
-
     if _is_small(item_tags):
-        return Profiles(reduce(DataFrame.union, map(summed, _by_broadcast(ratings, item_tags))))
-    crowded = HotKeys.find(item_tags, ["item_id"], CROWD_SIZE.of(item_tags))
-    lists = crowded.with_band_count(ratings).groupBy("user_id")
-    limit = min(HOT_KEY_ROWS.of(ratings), _LISTS_PER_PROFILE)
-    hot_users = HotKeys.from_counts(lists.agg(F.sum("n_bands").alias("n_rows")), ["user_id"], limit)
-    entry = summed(_contributing(rated_items(ratings).join(item_tags, "item_id"))).drop("user_id")
-    schema = f"user_id bigint, entries array<{entry.schema.simpleString()}>"
-    bundles, n_bundles = _in_bundles(hot_users.cold(ratings), item_tags, crowded)
-    packed = bundles.mapInArrow(sum_profiles, schema)
-    if not hot_users:
+        parts = [_summed(part, facts) for part in _by_broadcast(ratings, item_tags)]
+        return Profiles(reduce(DataFrame.union, parts))
+    bundles = Bundles(ratings, item_tags)
+    entry = _summed(_contributing(rated_items(ratings).join(item_tags, "item_id")), facts)
+    schema = f"user_id bigint, entries array<{entry.drop('user_id').schema.simpleString()}>"
+    packed = bundles.by_hash().mapInArrow(sum_profiles, schema)
+    if not bundles.hot_users:
         return Profiles(None, packed)
     # Both kinds of user end in equally many tasks, or the hot ones would leave slivers of files.
-    hot = summed(_by_tiles(hot_users.hot(ratings), item_tags)).coalesce(n_bundles)
-    return Profiles(hot, packed)
+    hot = _summed(_by_tiles(bundles.hot_users.hot(ratings), item_tags), facts)
+    return Profiles(hot.coalesce(bundles.count), packed)
+
+
+def _summed(contributions: DataFrame, facts: Sequence[str] = ()) -> DataFrame:
+    return contributions.groupBy("user_id", "tag").agg(
+        F.sum("contribution").alias("weight"),
+        F.sum(F.col("n_ratings") * F.col("freq")).alias("exposure"),
+        F.sum("n_ratings").alias("n_ratings"),
+        F.count("*").alias("n_items"),
+        *(F.max(fact).alias(fact) for fact in facts),
+    )
 
 
 def _is_small(item_tags: DataFrame) -> bool:
@@ -153,30 +143,6 @@ def _by_tiles(ratings: DataFrame, item_tags: DataFrame) -> DataFrame:
     return _contributing(tiled_join(rated, item_tags, "item_id", ("user_id", "tag")))
 
 
-def _in_bundles(
-    ratings: DataFrame, item_tags: DataFrame, crowded: HotKeys
-) -> tuple[DataFrame, int]:
-    """Partitions of users with their ratings and their items' ``tags``, and how many there are."""
-    spark, block = ratings.sparkSession, BLOCK_RATINGS.of(ratings)
-    tags = F.collect_list(F.struct(*item_tags.drop("item_id").columns)).alias("tags")
-    lists = crowded.spread(item_tags, "tag").groupBy("item_id", "band")
-    lists = lists.agg(tags, F.count("*").alias("n_tags"))
-    lists, (n_tags,) = materialize_observed(lists, F.coalesce(F.sum("n_tags"), F.lit(0)))
-    votes = ratings.selectExpr("bigint(user_id) user_id", "item_id", "double(rating) rating")
-    n_cores = min(spark.sparkContext.defaultParallelism, shuffle_width(spark))
-    n_bundles = n_cores * max(math.ceil(votes.count() / (_BUNDLE_RATINGS * block * n_cores)), 1)
-    while True:
-        votes = votes.withColumn("bundle", band_of(F.lit(n_bundles), "user_id"))
-        sent = votes.select("bundle", "item_id").distinct().join(lists.hint("merge"), "item_id")
-        if n_tags <= _BUNDLE_TAGS * block:
-            break
-        if (sent.agg(F.sum("n_tags")).first()[0] or 0) <= _BUNDLE_TAGS * block * n_bundles:
-            break
-        n_bundles *= 2
-    both = votes.unionByName(sent.select("bundle", "item_id", "tags"), allowMissingColumns=True)
-    return both.repartitionById(n_bundles, "bundle").drop("bundle"), n_bundles
-
-
 def _strongest_first() -> list[Column | str]:
     return [F.desc("weight"), "tag"]
 
@@ -325,17 +291,21 @@ def normalize_profiles(weights: DataFrame | Profiles) -> DataFrame:
 
 
 def explain_strongest_tags(ratings: DataFrame, item_tags: DataFrame) -> DataFrame:
-    """The rated items behind each user's strongest tag, with what each contributes."""
-    strongest = materialize(
-        strongest_tags(build_profiles(ratings, item_tags)).select("user_id", "tag")
-    )
-    return (
-        HotKeys.find(ratings, ["user_id"])
-        .lookup(rated_items(ratings), strongest)
-        .join(item_tags, ["item_id", "tag"])
-        .withColumn("contribution", F.col("rating_sum") * F.col("freq"))
-        .select("user_id", "item_id", "tag", "freq", "n_ratings", "contribution")
-    )
+    """The rated items behind each user's strongest tag, with what each contributes.
+
+    The task that sums an ordinary user's profile still has these, so they need no join.
+    """
+    columns = ["user_id", "item_id", "tag", "freq", "n_ratings", "contribution"]
+    item_tags = item_tags.select("item_id", "tag", "freq")
+    bundles = Bundles(ratings, item_tags)
+    schema = _contributing(rated_items(bundles.votes).join(item_tags, "item_id"))[columns].schema
+    explained = bundles.by_hash().mapInArrow(explain_profiles, schema)
+    if not bundles.hot_users:
+        return explained
+    hot = _by_tiles(bundles.hot_users.hot(ratings), item_tags)
+    strongest = materialize(strongest_tags(_summed(hot)).selectExpr("user_id", "tag strongest"))
+    hot = bundles.hot_users.lookup(hot, strongest).where("tag = strongest")
+    return explained.unionByName(hot[columns])
 
 
 def distinctive_tags(ratings: DataFrame, item_tags: DataFrame, k: int = 10) -> DataFrame:

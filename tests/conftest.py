@@ -1,5 +1,5 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
@@ -33,6 +33,24 @@ def tiny_limits(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def shuffle_bytes(spark) -> Callable[[], int]:
+    """The size of the shuffle files that the test has written and that are still there."""
+    folders = list(spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString())
+
+    def paths() -> set[Path]:
+        return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
+
+    def size(path: Path) -> int:
+        try:
+            return path.stat().st_size
+        except FileNotFoundError:
+            return 0
+
+    earlier = paths()
+    return lambda: sum(map(size, paths() - earlier))
+
+
 def _tables(size: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
         pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)

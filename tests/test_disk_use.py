@@ -2,7 +2,6 @@
 
 import hashlib
 import random
-from collections.abc import Callable
 from datetime import date
 from pathlib import Path
 
@@ -27,24 +26,6 @@ N_USERS, N_WEIGHTS = 2000, 600_000
 LARGE_CATALOGUE = {"spark.tagloom.broadcastBytes": "10000"}
 
 
-@pytest.fixture
-def shuffle_bytes(spark) -> Callable[[], int]:
-    """The size of the shuffle files that the test has written and that are still there."""
-    folders = list(spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString())
-
-    def paths() -> set[Path]:
-        return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
-
-    def size(path: Path) -> int:
-        try:
-            return path.stat().st_size
-        except FileNotFoundError:
-            return 0
-
-    earlier = paths()
-    return lambda: sum(map(size, paths() - earlier))
-
-
 @pytest.fixture(scope="module")
 def tables(spark, tmp_path_factory) -> str:
     """Each user rated three even items of 100 tags. The next odd item has the same tags."""
