@@ -16,6 +16,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 Batches = Iterator[pa.RecordBatch]
 
 _BYTES_AT_ONCE = 32 * 2**20
+_ROWS_AT_ONCE = 2**16
 
 
 def pack(name: str, batches: Batches) -> Batches:
@@ -45,6 +46,16 @@ def open_tables(batches: Batches) -> dict[str, pa.Table]:
     return {name: pa.concat_tables(own) for name, own in parts.items()}
 
 
+def sum_parcels(keys: list[str], measures: list[str], batches: Batches) -> Batches:
+    """The sums of each key in a task's parcels, with equal texts together so that they compress."""
+    for rows in open_tables(batches).values():
+        sums = rows.group_by(keys, use_threads=False).aggregate([(m, "sum") for m in measures])
+        columns = [sums[key] for key in keys] + [sums[f"{name}_sum"] for name in measures]
+        texts_last = sorted(keys, key=lambda key: sums[key].type == pa.string())
+        order = np.lexsort([dense_ranks(sums[key]) for key in texts_last])
+        yield from pa.table(columns, names=keys + measures).take(order).to_batches(_ROWS_AT_ONCE)
+
+
 def dense_ranks(values: pa.ChunkedArray) -> np.ndarray:
     """Each value's place among the distinct ones, from 0: null first, text in code-point order."""
     encoded = values.combine_chunks().dictionary_encode(null_encoding="encode")

@@ -28,7 +28,7 @@ from tagloom.operators.skew import KeySet
 from tagloom.operators.vocabulary import canonicalize_tags, count_item_tags, subtract_item_tags
 from tagloom.parallel import map_concurrently, run_together
 from tagloom.sources import files
-from tagloom.sources.buckets import BucketedTable
+from tagloom.sources.buckets import BucketedTable, unsorted_writes
 from tagloom.sources.exchange import ITEM_TAGS, TAG_MAPPING, USER_TAGS
 from tagloom.sources.scratch import materialize, materialize_counted, scratch_scope, write_table
 from tagloom.sources.tables import RATINGS_SCHEMA, TAG_EVENTS_SCHEMA, empty_table
@@ -89,7 +89,7 @@ class TagStore:
             map_concurrently(spark, lambda name: store.table(name).write(derived[name]), derived)
             return derived["item_tags"]
 
-        with scratch_scope(spark):
+        with scratch_scope(spark), unsorted_writes(spark):
             store_ratings = partial(store.table("ratings").write, ratings)
             item_tags, stored_ratings = run_together(spark, store_tags, store_ratings)
             weights = user_tag_weights(usable_ratings(stored_ratings), item_tags)
@@ -153,7 +153,7 @@ def erase_users(
     if not isinstance(user_ids, DataFrame):
         user_ids = spark.createDataFrame(pa.table({"user_id": pa.array(user_ids, pa.int64())}))
     staging, has_changed = files.OwnPath(spark, store.path(_STAGED)), _finish_pending(store)
-    with scratch_scope(spark):
+    with scratch_scope(spark), unsorted_writes(spark):
         buckets = _Staging(store, KeySet(user_ids.select("user_id"))).run()
     if buckets:
         files.write_note(spark, store.path(_PENDING), json.dumps(buckets))
@@ -170,7 +170,8 @@ def _finish_pending(store: TagStore) -> bool:
         store.table(name).replace(pending[name], store.table(name, staged=True).read())
 
     if pending:
-        map_concurrently(store.spark, replace, pending)
+        with unsorted_writes(store.spark):
+            map_concurrently(store.spark, replace, pending)
         files.write_note(store.spark, store.path(_PENDING), "")
     return bool(pending)
 

@@ -23,6 +23,7 @@ from tagloom.operators.skew import (
     tiled_join,
     with_group_totals,
 )
+from tagloom.parcels import sum_stored
 from tagloom.sources.scratch import materialize
 from tagloom.tuning import at_full_width
 
@@ -244,12 +245,13 @@ def in_user_order(weights: DataFrame | Profiles) -> DataFrame:
 
 
 def weight_changes(old: DataFrame, new: DataFrame, tolerance: float = 1e-6) -> DataFrame:
-    """``user_id, tag, old_weight, new_weight`` where a weight appears, vanishes or moves."""
+    """``user_id, tag, old_weight, new_weight`` where a stored weight comes, goes or moves."""
     before = old.select("user_id", "tag", F.col("weight").alias("old_weight"))
     after = new.select("user_id", "tag", F.col("weight").alias("new_weight"))
     stays = (F.abs(F.col("new_weight") - F.col("old_weight")) <= tolerance).eqNullSafe(True)
     stays |= F.col("new_weight").eqNullSafe(F.col("old_weight"))
-    return before.join(after, ["user_id", "tag"], "full").where(~stays)
+    both = before.unionByName(after, allowMissingColumns=True)
+    return sum_stored(both, ["user_id", "tag"], ["old_weight", "new_weight"]).where(~stays)
 
 
 def profile_of(weights: DataFrame, user_id: int) -> DataFrame:

@@ -3,11 +3,19 @@
 In a shuffle of such rows, most bytes are padding and repeated text. A parcel holds them by column.
 """
 
+import math
+from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tagloom.functions.parcels import pack
+from tagloom.functions.hashing import band_of
+from tagloom.functions.parcels import pack, sum_parcels
+from tagloom.tuning import BLOCK_RATINGS, HOT_KEY_ROWS, shuffle_width
+
+# Rows that one task sums, in multiples of ``BLOCK_RATINGS``.
+_SUMMED_ROWS = 2
 
 
 def in_parcels(rows: DataFrame, name: str = "rows") -> DataFrame:
@@ -19,3 +27,19 @@ def deliver(n_addresses: int, **tables: DataFrame) -> DataFrame:
     """The parcels of the named tables, in one partition per ``address`` and in its order."""
     parcels = reduce(DataFrame.union, [in_parcels(rows, name) for name, rows in tables.items()])
     return parcels.repartitionById(n_addresses, "address")
+
+
+def sum_stored(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """Sum by key over a few stored tables of distinct keys, so that no sum can precede the shuffle.
+
+    The rows travel in parcels, to as many tasks as it takes for each to hold its share in memory.
+    """
+    plain = rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in measures))
+    spark, n_rows = rows.sparkSession, rows.count()
+    if n_rows <= HOT_KEY_ROWS.of(rows):
+        return plain
+    n_cores = min(spark.sparkContext.defaultParallelism, shuffle_width(spark))
+    n_tasks = max(math.ceil(n_rows / (_SUMMED_ROWS * BLOCK_RATINGS.of(rows))), n_cores)
+    addressed = rows.select(*keys, *measures, band_of(F.lit(n_tasks), *keys).alias("address"))
+    summed = partial(sum_parcels, list(keys), list(measures))
+    return deliver(n_tasks, rows=addressed).mapInArrow(summed, plain.schema)

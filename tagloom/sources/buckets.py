@@ -1,13 +1,17 @@
 """Parquet tables that are divided by a hash of one column, so that a change rewrites few files."""
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.functions.hashing import band_of
+from tagloom.functions.parcels import unpack
 from tagloom.parallel import map_concurrently
+from tagloom.parcels import in_parcels
+from tagloom.session import overridden
 from tagloom.sources import files
 from tagloom.sources.scratch import write_table
 from tagloom.sources.tables import column_names, empty_table
@@ -17,6 +21,14 @@ _BUCKET = "bucket"
 # The names under which Spark keeps files until a write is committed.
 _UNCOMMITTED = (".spark-staging", "_temporary")
 
+# A task with more buckets than this has only slivers of them, which are cheap to sort.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "64"}
+
+
+def unsorted_writes(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which tasks write their few buckets side by side, without a sort that spills."""
+    return overridden(spark, _OPEN_FILES)
+
 
 @dataclass(frozen=True)
 class BucketedTable:
@@ -55,11 +67,15 @@ class BucketedTable:
         return self.read()
 
     def replace(self, buckets: Sequence[int], rows: DataFrame) -> None:
-        """Make stored ``rows`` the content of these buckets. It can be repeated after a stop."""
+        """Make ``rows`` the content of these buckets. It can be repeated after a stop.
+
+        They are a scan of a table with the same buckets, so they are copied as they lie.
+        """
+        placed = rows.select(*column_names(self.schema), self.bucket())
         if len(buckets) == self.n_buckets:
-            self.write(rows)
+            write_table(placed, self.folder, _BUCKET)
         elif buckets:
-            writer = self._placed(rows).write.option("partitionOverwriteMode", "dynamic")
+            writer = placed.write.option("partitionOverwriteMode", "dynamic")
             writer.parquet(self.folder, mode="overwrite", partitionBy=_BUCKET)
             map_concurrently(self.spark, self._write_empty, {*buckets} - {*self._buckets_of(rows)})
 
@@ -72,4 +88,6 @@ class BucketedTable:
 
     def _placed(self, rows: DataFrame) -> DataFrame:
         """Gather each bucket's rows. Adaptive execution shares a large bucket between tasks."""
-        return rows.select(*column_names(self.schema), self.bucket()).hint("rebalance", _BUCKET)
+        rows = rows.select(*column_names(self.schema))
+        parcels = in_parcels(rows.withColumn("address", self.bucket())).hint("rebalance", "address")
+        return parcels.mapInArrow(unpack, rows.schema).select("*", self.bucket())

@@ -12,6 +12,8 @@ from tagloom.functions.parcels import unpack
 from tagloom.operators import profiles
 from tagloom.parcels import deliver
 from tagloom.session import overridden
+from tagloom.sources.buckets import BucketedTable
+from tagloom.sources.exchange import USER_TAGS
 from tagloom.sources.scratch import materialize
 from tests.support import assert_same_rows, frame, tuples
 
@@ -70,6 +72,12 @@ def busy(spark) -> Shop:
     return Shop(spark, n_users=1000, n_rated=60, n_items=2000, n_tags=3)
 
 
+@pytest.fixture(scope="module")
+def wide(spark) -> Shop:
+    """Few ratings of items with many tags, so that the weights dwarf both."""
+    return Shop(spark, n_users=1500, n_rated=3, n_items=60, n_tags=40)
+
+
 def test_parcels_bring_any_values_unchanged_to_their_address(spark):
     values = [(-(2**63), "", -0.5, date(1, 1, 1)), (None,) * 4, (2**63 - 1, "é\0😀", 1e300, None)]
     rows = [(address, address, *row) for address in (0, 2) for row in values * 2]
@@ -91,3 +99,13 @@ def test_explanations_move_each_rating_once(busy, moved):
     explained = profiles.explain_strongest_tags(busy.ratings, busy.item_tags)
     assert_same_rows(explained, explanations(busy))
     assert moved() < 12 * len(busy.votes)
+
+
+def test_weights_are_bucketed_compared_and_replaced_in_few_bytes(spark, wide, tmp_path, moved):
+    old, new = (BucketedTable(spark, str(tmp_path / n), USER_TAGS.schema, "tag", 4) for n in "ab")
+    weights = frame(spark, wide.weight_rows, USER_TAGS.schema).coalesce(1)
+    changes = profiles.weight_changes(old.write(weights), new.write(weights.where("user_id > 0")))
+    assert_same_rows(changes, [(*row, None) for row in wide.weight_rows if row[0] == 0])
+    old.replace(range(4), new.read())
+    assert sorted(tuples(old.read())) == [row for row in wide.weight_rows if row[0] > 0]
+    assert moved() < 18 * len(wide.weights)
