@@ -369,13 +369,13 @@ def recommend_by_strongest_tag(ratings: DataFrame, item_tags: DataFrame, k: int
     """For each user, the ``k`` unrated items on which their strongest tag is most frequent.
 
     A user who rated ``n`` of a tag's items finds the answer among its first ``k + n`` items, so
-    nobody is paired with the rest of a popular tag's list.
+    nobody is paired with the rest of a popular tag's list. Only those ``n`` need to be ruled out.
     """
-    strongest = strongest_tags(build_profiles(ratings, item_tags))
-    depths = materialize(strongest.select("user_id", "tag", (F.col("n_items") + k).alias("depth")))
+    rated = materialize(explain_strongest_tags(ratings, item_tags)["user_id", "item_id", "tag"])
+    depths = materialize(rated.groupBy("user_id", "tag").agg((F.count("*") + k).alias("depth")))
     ranked = number_in_group(item_tags, ["tag"], [F.desc("freq"), "item_id"])
     ranked = ranked.select("tag", F.col("pos").alias("place"), "item_id", "freq")
     candidates = lookup(repeat_rows(depths, "depth", "place"), ranked, ["tag", "place"])
-    unrated = candidates.join(rated_items(ratings), ["user_id", "item_id"], "left_anti")
+    unrated = candidates.join(rated, ["user_id", "item_id"], "left_anti")
     best = top_per_group(unrated, ["user_id"], ["place"], k)
     return best.select("user_id", "pos", "item_id", "tag", "freq")

@@ -109,3 +109,13 @@ def test_weights_are_bucketed_compared_and_replaced_in_few_bytes(spark, wide, tm
     old.replace(range(4), new.read())
     assert sorted(tuples(old.read())) == [row for row in wide.weight_rows if row[0] > 0]
     assert moved() < 18 * len(wide.weights)
+
+
+def test_recommendations_rule_out_only_the_rated_items_of_the_strongest_tag(busy, moved):
+    rated, expected = {vote[:2] for vote in busy.votes}, []
+    for user, tag in busy.strongest.items():
+        items = [(-own[tag], item) for item, own in enumerate(busy.tags) if tag in own]
+        best = sorted(entry for entry in items if (user, entry[1]) not in rated)[:2]
+        expected += [(user, pos, item, tag, -freq) for pos, (freq, item) in enumerate(best, 1)]
+    assert_same_rows(profiles.recommend_by_strongest_tag(busy.ratings, busy.item_tags, 2), expected)
+    assert moved() < 12 * len(busy.votes)
