@@ -8,7 +8,7 @@ from tagloom.jobs.ingest import ingest_afresh, read_ingested
 from tagloom.jobs.stages import Finished, Stages, files_fingerprint, table_fingerprint
 from tagloom.operators.cleaning import clean_tags
 from tagloom.operators.merging import merge_tags
-from tagloom.operators.profiles import WEIGHT_COLUMNS, user_tag_weights
+from tagloom.operators.profiles import ordered_weights
 from tagloom.operators.similarity import DEFAULT_THRESHOLD, SimilarityGraph, check_threshold
 from tagloom.operators.vocabulary import canonicalize_tags, count_item_tags
 from tagloom.parallel import run_together
@@ -50,8 +50,8 @@ def build_tag_profiles(
 
         def write_user_tags(folder: str) -> None:
             accepted = read_ingested(spark, feeds.RATINGS, ratings.folder)
-            weights = user_tag_weights(accepted, _handed_over(stages, "item_tags"))
-            USER_TAGS.write(weights.select(*WEIGHT_COLUMNS), folder)
+            weights = ordered_weights(accepted, _handed_over(stages, "item_tags"))
+            USER_TAGS.write(weights, folder, is_ordered=True)
 
         user_tags = stages.run("user_tags", (item_tags, ratings), write_user_tags)
     return USER_TAGS.read(spark, user_tags.folder)

@@ -11,11 +11,13 @@ import pytest
 from tagloom.functions.parcels import unpack
 from tagloom.operators import profiles
 from tagloom.parcels import deliver
+from tagloom.plans.files import user_tag_file_handoff
 from tagloom.session import overridden
 from tagloom.sources.buckets import BucketedTable
 from tagloom.sources.exchange import USER_TAGS
 from tagloom.sources.scratch import materialize
-from tests.support import assert_same_rows, frame, tuples
+from tagloom.sources.tables import TABLE_SCHEMAS
+from tests.support import assert_same_rows, frame, tuples, write_parquet
 
 RATINGS = "user_id bigint, item_id bigint, rating double"
 ITEM_TAGS = "item_id bigint, tag string, freq bigint"
@@ -78,6 +80,20 @@ def wide(spark) -> Shop:
     return Shop(spark, n_users=1500, n_rated=3, n_items=60, n_tags=40)
 
 
+@pytest.fixture(scope="module")
+def wide_tables(wide, tmp_path_factory) -> str:
+    folder, days = tmp_path_factory.mktemp("shop"), [date(2024, 1, day) for day in (1, 2, 3)]
+    uses = [(item, tag) for item, own in enumerate(wide.tags) for tag in Counter(own).elements()]
+    rows = {
+        "ratings": [(*vote, 0, days[n % 3]) for n, vote in enumerate(wide.votes)],
+        "tag_events": [(0, *use, 0, days[0]) for use in uses],
+        "stop_words": [("the",)],
+    }
+    for name, own in rows.items():
+        write_parquet(folder / f"{name}.parquet", own, TABLE_SCHEMAS[name])
+    return str(folder)
+
+
 def test_parcels_bring_any_values_unchanged_to_their_address(spark):
     values = [(-(2**63), "", -0.5, date(1, 1, 1)), (None,) * 4, (2**63 - 1, "é\0😀", 1e300, None)]
     rows = [(address, address, *row) for address in (0, 2) for row in values * 2]
@@ -119,3 +135,21 @@ def test_recommendations_rule_out_only_the_rated_items_of_the_strongest_tag(busy
         expected += [(user, pos, item, tag, -freq) for pos, (freq, item) in enumerate(best, 1)]
     assert_same_rows(profiles.recommend_by_strongest_tag(busy.ratings, busy.item_tags, 2), expected)
     assert moved() < 12 * len(busy.votes)
+
+
+def test_a_handoff_moves_little_but_its_text(spark, wide, wide_tables, tmp_path, moved):
+    lines = sorted(tuples(user_tag_file_handoff(spark, wide_tables, str(tmp_path))))
+    assert lines == [(*row, pos) for pos, row in enumerate(wide.weight_rows, 1)]
+    assert moved() < 1.2 * sum(part.stat().st_size for part in tmp_path.glob("user_tags/part-*"))
+
+
+def test_hot_users_keep_their_place_in_the_order_and_are_shared_between_tasks(spark):
+    tags = [*WORDS[:298], "\uffff", "😀"]
+    item_tags = frame(spark, [(item, tag, 2) for item, tag in enumerate(tags)], ITEM_TAGS)
+    votes = [(user, item, 1.5) for user in range(-5, 56) for item in range(297, 300)]
+    votes += [(user, item, 1.5) for user in (-5, 20, 55) for item in range(297)]
+    with overridden(spark, {"spark.tagloom.hotKeyRows": "50", "spark.tagloom.blockRatings": "50"}):
+        ordered = profiles.ordered_weights(frame(spark, votes, RATINGS), item_tags)
+    rows = tuples(ordered.selectExpr("*", "spark_partition_id() task"))
+    assert [row[:3] for row in rows] == sorted((user, tags[item], 3.0) for user, item, _ in votes)
+    assert len({task for user, *_, task in rows if user == 20}) > 1
