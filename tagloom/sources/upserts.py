@@ -16,6 +16,7 @@ from math import inf
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagloom.parcels import sum_stored
 from tagloom.sources import files
 from tagloom.sources.tables import column_names, empty_table
 
@@ -29,9 +30,18 @@ _COMMITS = "_commits"
 _MIN_CHANGED_SHARE = 0.1
 
 
+@dataclass(frozen=True)
+class _Summing:
+    keys: Sequence[str]
+    measures: Sequence[str]
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.keys).agg(*[F.sum(name).alias(name) for name in self.measures])
+
+
 def summing(keys: Sequence[str], measures: Sequence[str]) -> Fold:
     """A fold that adds up the measures of each key."""
-    return lambda rows: rows.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in measures])
+    return _Summing(keys, measures)
 
 
 def latest(keys: Sequence[str], values: Sequence[str]) -> Fold:
@@ -103,7 +113,7 @@ class UpsertTable:
     def compact(self) -> None:
         """Write the current rows as a snapshot, unless they are in one folder already."""
         if len(self._parts()) > 1:
-            self._commit(_SNAPSHOT, self.versions()[-1], self.read())
+            self._commit(_SNAPSHOT, self.versions()[-1], self._read_whole())
             for folder in self.expired():
                 for path in self._written.pop(folder, []):
                     path.remove()
@@ -114,6 +124,12 @@ class UpsertTable:
         kinds = (_CHANGES, _SNAPSHOT)
         return [self._path(kind, old) for kind in kinds for old in self._committed(kind, horizon)]
 
+    def _read_whole(self) -> DataFrame:
+        """The current rows by a smaller shuffle, through which no filter could be pushed."""
+        if isinstance(self.fold, _Summing):
+            return sum_stored(self.read_unfolded(), self.fold.keys, self.fold.measures)
+        return self.read()
+
     def _horizon(self) -> float:
         """The version of the oldest snapshot that is kept."""
         if self.keep_snapshots and len(kept := self._committed(_SNAPSHOT)) >= self.keep_snapshots:
@@ -150,7 +166,7 @@ class UpsertTable:
         if self.keep_snapshots:
             own = [files.OwnPath(self.spark, path) for path in (marker, folder)]
             self._written[folder] = own if all(path.is_new for path in own) else []
-        stamped.write.mode("overwrite").parquet(folder)
+        stamped.write.mode("overwrite").parquet(folder, compression="zstd")
         files.write_note(self.spark, marker, "")
 
     def _scan(self, parts: list[str]) -> DataFrame:

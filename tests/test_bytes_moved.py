@@ -12,6 +12,7 @@ from tagloom.functions.parcels import unpack
 from tagloom.operators import profiles
 from tagloom.parcels import deliver
 from tagloom.plans.files import user_tag_file_handoff
+from tagloom.plans.streams import stream_user_tag_weights
 from tagloom.session import overridden
 from tagloom.sources.buckets import BucketedTable
 from tagloom.sources.exchange import USER_TAGS
@@ -153,3 +154,9 @@ def test_hot_users_keep_their_place_in_the_order_and_are_shared_between_tasks(sp
     rows = tuples(ordered.selectExpr("*", "spark_partition_id() task"))
     assert [row[:3] for row in rows] == sorted((user, tags[item], 3.0) for user, item, _ in votes)
     assert len({task for user, *_, task in rows if user == 20}) > 1
+
+
+def test_a_stream_folds_its_weights_in_few_bytes(spark, wide, wide_tables, moved):
+    weights = stream_user_tag_weights(spark, wide_tables).drop("n_ratings")
+    assert sorted(tuples(weights)) == wide.weight_rows
+    assert moved() < 12 * len(wide.weights)
