@@ -6,8 +6,11 @@ from collections import Counter
 from collections.abc import Callable, Iterator
 from datetime import date
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from tagloom.functions.least_squares import Objective, pack_bundle, solve_bundle
 from tagloom.functions.parcels import unpack
 from tagloom.operators import profiles
 from tagloom.parcels import deliver
@@ -160,3 +163,17 @@ def test_a_stream_folds_its_weights_in_few_bytes(spark, wide, wide_tables, moved
     weights = stream_user_tag_weights(spark, wide_tables).drop("n_ratings")
     assert sorted(tuples(weights)) == wide.weight_rows
     assert moved() < 12 * len(wide.weights)
+
+
+def test_vectors_travel_in_less_than_four_bytes_a_number_and_arrive_exactly():
+    ids, objective = np.arange(2000), Objective(rank=10, reg_params=(0.1,), seed=1)
+    zeros, ones = np.zeros_like(ids), np.ones_like(ids)
+    entries = {"own": ids, "other": ids, "n": ones, "weight": ones * 1.0, "target": ids % 9 - 2.5}
+    entries |= {"block": zeros, "other_block": zeros}
+    entries |= {"is_split": zeros > 0, "other_is_split": zeros > 0}
+    packed = pa.Table.from_batches(pack_bundle([pa.record_batch(entries)], n_bundles=1))
+    messages = solve_bundle(objective, packed, None, keep=False, n_receivers=1)
+    vectors = solve_bundle(objective, packed, None, keep=True, n_receivers=0)
+    assert sum(map(len, messages["packed"].to_pylist())) < 3.5 * 10 * len(ids)
+    from_messages = solve_bundle(objective, packed, messages.drop_columns("vector"), True, 0)
+    assert from_messages.equals(solve_bundle(objective, packed, vectors, True, 0))
