@@ -157,3 +157,24 @@ def list_weights(parcels: Batches) -> Batches:
             n_listed = n_due
         yield from rows.to_batches(_CONTRIBUTIONS_AT_ONCE)
     yield from others[n_listed:].to_batches(_CONTRIBUTIONS_AT_ONCE)
+
+
+def match_profiles(parcels: Batches) -> Batches:
+    """``user_id, item_id, n_tags, weight, exposure`` for each pair that has a row without a rating.
+
+    The sums are over the item's tags in the user's profile. A pair without any is left out.
+    """
+    for some in contributions(open_tables(parcels)):
+        n_ratings, entry = some.n_ratings(), np.arange(len(some.starts)).repeat(some.sizes())
+        is_asked = some.over_rows(some.rows["rating"].is_null().cast(pa.int64())) > 0
+        shared = np.flatnonzero(is_asked & (some.per_entry(n_ratings) > 0)[entry])
+        if not len(shared):
+            continue
+        pairs, pair, n_tags = np.unique(some.pair[shared], return_inverse=True, return_counts=True)
+        matches = some.rows.select(["user_id", "item_id"]).take(some.pairs[pairs])
+        matches = matches.append_column("n_tags", pa.array(n_tags))
+        profile = {"weight": some.weights(), "exposure": some.per_entry(n_ratings * some.freq)}
+        for name, values in profile.items():
+            sums = np.bincount(pair, some.freq[shared] * values[entry[shared]].astype(np.float64))
+            matches = matches.append_column(name, pa.array(sums))
+        yield from matches.to_batches()

@@ -108,7 +108,7 @@ def build_profiles(ratings: DataFrame, item_tags: DataFrame, facts: Sequence[str
     if not bundles.hot_users:
         return Profiles(None, packed)
     # Both kinds of user end in equally many tasks, or the hot ones would leave slivers of files.
-    hot = _summed(_by_tiles(bundles.hot_users.hot(ratings), item_tags), facts)
+    hot = hot_user_weights(bundles.hot_users.hot(ratings), item_tags, facts)
     return Profiles(hot.coalesce(bundles.count), packed)
 
 
@@ -121,11 +121,18 @@ def ordered_weights(ratings: DataFrame, item_tags: DataFrame) -> DataFrame:
     item_tags = item_tags.select("item_id", "tag", "freq")
     bundles, hot = Bundles(ratings, item_tags), empty_table(ratings.sparkSession, schema)
     if bundles.hot_users:
-        hot = _summed(_by_tiles(bundles.hot_users.hot(ratings), item_tags))
+        hot = hot_user_weights(bundles.hot_users.hot(ratings), item_tags)
         hot = materialize(hot.selectExpr("user_id", "tag", "double(weight) weight"))
     return bundles.by_range(hot).mapInArrow(list_weights, schema)
 
 
+def hot_user_weights(
+    ratings: DataFrame, item_tags: DataFrame, facts: Sequence[str] = ()
+) -> DataFrame:
+    """``user_tag_weights`` for users who are too large for one task, and so are spread by item."""
+    return _summed(_by_tiles(ratings, item_tags), facts)
+
+
 def _summed(contributions: DataFrame, facts: Sequence[str] = ()) -> DataFrame:
     return contributions.groupBy("user_id", "tag").agg(
         F.sum("contribution").alias("weight"),

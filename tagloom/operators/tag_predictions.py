@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagloom.functions.profile_sums import match_profiles
 from tagloom.operators.baselines import fit_biases
-from tagloom.operators.profiles import user_tag_weights
+from tagloom.operators.bundles import Bundles
+from tagloom.operators.profiles import hot_user_weights
 from tagloom.operators.ratings import RatingRows
 from tagloom.operators.skew import lookup, tiled_join, with_group_totals
 from tagloom.sources.scratch import materialize
@@ -16,11 +18,25 @@ def _with_tag_match(rows: DataFrame, train: DataFrame, item_tags: DataFrame) ->
     """Add how each row's item matches its user's profile, over the ``n_tags`` that they share.
 
     ``weight`` and ``exposure`` are the profile's, multiplied by the item's ``freq`` and summed.
+    An ordinary user's items go to the task that sums the profile, so no weight is shuffled.
     """
-    profiles = user_tag_weights(train, item_tags)
+    item_tags = item_tags.select("item_id", "tag", "freq")
+    both = train.select(*PAIR, "rating").unionByName(rows[PAIR].dropna(), allowMissingColumns=True)
+    bundles = Bundles(both, item_tags)
+    sums = "0L n_tags", "0D weight", "0D exposure"
+    schema = bundles.votes.selectExpr(*PAIR, *sums).schema
+    matches = bundles.by_hash().mapInArrow(match_profiles, schema)
+    if hot_users := bundles.hot_users:
+        matches = matches.union(_join_matches(hot_users.hot(rows), hot_users.hot(train), item_tags))
+    return lookup(rows, materialize(matches), PAIR, "left").fillna(0, "n_tags")
+
+
+def _join_matches(rows: DataFrame, train: DataFrame, item_tags: DataFrame) -> DataFrame:
+    """The matches of users who are too large for one task."""
+    profiles = hot_user_weights(train, item_tags)
     pairs = materialize(rows.select(*PAIR).distinct())
     asked = materialize(tiled_join(pairs, item_tags, "item_id", ("user_id", "tag")))
-    matches = (
+    return (
         lookup(asked, profiles, ["user_id", "tag"])
         .groupBy(*PAIR)
         .agg(
@@ -29,7 +45,6 @@ def _with_tag_match(rows: DataFrame, train: DataFrame, item_tags: DataFrame) ->
             F.sum(F.col("freq") * F.col("exposure")).alias("exposure"),
         )
     )
-    return lookup(rows, materialize(matches), PAIR, "left").fillna(0, "n_tags")
 
 
 def predict_from_profiles(train: DataFrame, test: DataFrame, item_tags: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ import pytest
 from tagloom.functions.least_squares import Objective, pack_bundle, solve_bundle
 from tagloom.functions.parcels import unpack
 from tagloom.operators import profiles
+from tagloom.operators.tag_predictions import predict_from_profiles
 from tagloom.parcels import deliver
 from tagloom.plans.files import user_tag_file_handoff
 from tagloom.plans.streams import stream_user_tag_weights
@@ -177,3 +178,15 @@ def test_vectors_travel_in_less_than_four_bytes_a_number_and_arrive_exactly():
     assert sum(map(len, messages["packed"].to_pylist())) < 3.5 * 10 * len(ids)
     from_messages = solve_bundle(objective, packed, messages.drop_columns("vector"), True, 0)
     assert from_messages.equals(solve_bundle(objective, packed, vectors, True, 0))
+
+
+def test_items_are_matched_with_profiles_that_never_move(spark, wide, moved):
+    asked, expected = [(user, user % 60) for user in range(1501)] + [(0, 0), (None, 0)], []
+    for user, item in asked:
+        shared = {tag: n for tag, n in wide.tags[item].items() if (user, tag) in wide.weights}
+        weight = sum(n * wide.weights[user, tag] for tag, n in shared.items())
+        exposure = sum(n * wide.exposures[user, tag] for tag, n in shared.items())
+        expected.append((user, item, len(shared), weight / exposure if shared else None))
+    rows = frame(spark, asked, "user_id bigint, item_id bigint")
+    assert_same_rows(predict_from_profiles(wide.ratings, rows, wide.item_tags), expected)
+    assert moved() < 4 * len(wide.weights)
