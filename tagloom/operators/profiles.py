@@ -17,6 +17,7 @@ from tagloom.operators.ranking import first_per_group, number_in_group, number_r
 from tagloom.operators.ratings import rated_items
 from tagloom.operators.skew import (
     HotKeys,
+    KeySet,
     fits_broadcast,
     lookup,
     repeat_rows,
@@ -130,7 +131,7 @@ def hot_user_weights(
     ratings: DataFrame, item_tags: DataFrame, facts: Sequence[str] = ()
 ) -> DataFrame:
     """``user_tag_weights`` for users who are too large for one task, and so are spread by item."""
-    return _summed(_by_tiles(ratings, item_tags), facts)
+    return _summed(_of_hot_users(ratings, item_tags), facts)
 
 
 def _summed(contributions: DataFrame, facts: Sequence[str] = ()) -> DataFrame:
@@ -166,6 +167,11 @@ def _by_tiles(ratings: DataFrame, item_tags: DataFrame) -> DataFrame:
     return _contributing(tiled_join(rated, item_tags, "item_id", ("user_id", "tag")))
 
 
+def _of_hot_users(ratings: DataFrame, item_tags: DataFrame) -> DataFrame:
+    """The same for a few users, whose items are a small part of the catalogue."""
+    return _by_tiles(ratings, KeySet(ratings.select("item_id")).holding(item_tags))
+
+
 def _strongest_first() -> list[Column | str]:
     return [F.desc("weight"), "tag"]
 
@@ -326,7 +332,7 @@ def explain_strongest_tags(ratings: DataFrame, item_tags: DataFrame) -> DataFram
     explained = bundles.by_hash().mapInArrow(explain_profiles, schema)
     if not bundles.hot_users:
         return explained
-    hot = _by_tiles(bundles.hot_users.hot(ratings), item_tags)
+    hot = _of_hot_users(bundles.hot_users.hot(ratings), item_tags)
     strongest = materialize(strongest_tags(_summed(hot)).selectExpr("user_id", "tag strongest"))
     hot = bundles.hot_users.lookup(hot, strongest).where("tag = strongest")
     return explained.unionByName(hot[columns])

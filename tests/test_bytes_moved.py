@@ -190,3 +190,18 @@ def test_items_are_matched_with_profiles_that_never_move(spark, wide, moved):
     rows = frame(spark, asked, "user_id bigint, item_id bigint")
     assert_same_rows(predict_from_profiles(wide.ratings, rows, wide.item_tags), expected)
     assert moved() < 4 * len(wide.weights)
+
+
+@pytest.fixture(scope="module")
+def vast(spark) -> Shop:
+    """A catalogue that is larger than its ratings."""
+    return Shop(spark, n_users=2000, n_rated=3, n_items=1500, n_tags=30)
+
+
+def test_a_large_catalogue_travels_in_parcels_and_not_again_for_a_hot_user(spark, vast, moved):
+    ratings = vast.ratings.union(frame(spark, [(-1, 0, 1.0)] * 200, RATINGS))
+    with overridden(spark, {"spark.tagloom.hotKeyRows": "100"}):
+        weights = profiles.user_tag_weights(ratings, vast.item_tags)[profiles.WEIGHT_COLUMNS]
+    of_hot_user = sorted((-1, tag, 200.0 * freq) for tag, freq in vast.tags[0].items())
+    assert sorted(tuples(weights)) == of_hot_user + vast.weight_rows
+    assert moved() < 35 * 1500 * 30
