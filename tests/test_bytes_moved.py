@@ -13,6 +13,7 @@ import pytest
 from tagloom.functions.least_squares import Objective, pack_bundle, solve_bundle
 from tagloom.functions.parcels import unpack
 from tagloom.operators import profiles
+from tagloom.operators.alternation import SparseMatrix
 from tagloom.operators.tag_predictions import predict_from_profiles
 from tagloom.parcels import deliver
 from tagloom.plans.files import user_tag_file_handoff
@@ -205,3 +206,9 @@ def test_a_large_catalogue_travels_in_parcels_and_not_again_for_a_hot_user(spark
     of_hot_user = sorted((-1, tag, 200.0 * freq) for tag, freq in vast.tags[0].items())
     assert sorted(tuples(weights)) == of_hot_user + vast.weight_rows
     assert moved() < 35 * 1500 * 30
+
+
+def test_a_matrix_is_dealt_into_blocks_in_few_bytes(busy, moved):
+    entries = busy.ratings.toDF("row", "column", "target").selectExpr("*", "1L n", "1D weight")
+    with SparseMatrix(entries).in_blocks():
+        assert moved() < 30 * len(busy.votes)
