@@ -14,6 +14,7 @@ from tagloom.functions.least_squares import Objective, pack_bundle, solve_bundle
 from tagloom.functions.parcels import unpack
 from tagloom.operators import profiles
 from tagloom.operators.alternation import SparseMatrix
+from tagloom.operators.evaluation import ranking_quality
 from tagloom.operators.tag_predictions import predict_from_profiles
 from tagloom.parcels import deliver
 from tagloom.plans.files import user_tag_file_handoff
@@ -212,3 +213,9 @@ def test_a_matrix_is_dealt_into_blocks_in_few_bytes(busy, moved):
     entries = busy.ratings.toDF("row", "column", "target").selectExpr("*", "1L n", "1D weight")
     with SparseMatrix(entries).in_blocks():
         assert moved() < 30 * len(busy.votes)
+
+
+def test_held_out_items_are_shuffled_once_for_all_orderings(busy, moved):
+    scored = busy.ratings.selectExpr("*", "rating + sin(item_id) / 9 prediction", "rating baseline")
+    assert_same_rows(ranking_quality(scored), [(user, 60, 1.0, 1.0) for user in range(1000)])
+    assert moved() < 40 * len(busy.votes)
